@@ -43,6 +43,11 @@ def display_title(title: str = "title", movie_id: str = "movie_id") -> Column:
     return F.expr(f"coalesce({title}, concat('Movie ', {movie_id}))")
 
 
+def words(text: str) -> Column:
+    """The lower-cased runs of letters in a text, as an array."""
+    return F.expr(rf"regexp_extract_all(lower({text}), r'\p{{L}}+', 0)")
+
+
 def category(text: str) -> Column:
     """A free-text category, trimmed and lower-cased; 'unknown' if nothing is left."""
     return F.expr(f"coalesce(nullif(lower(trim({text})), ''), 'unknown')")

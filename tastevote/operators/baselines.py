@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tastevote.functions.scores import rounded
 from tastevote.operators.frames import aggregate
 from tastevote.operators.graph import stack_entities
 from tastevote.workspace import cached, materialize
@@ -20,6 +21,12 @@ def with_majority_votes(rows: DataFrame, train: DataFrame) -> DataFrame:
     return rows
 
 
+def with_movie_means(rows: DataFrame, train: DataFrame, column: str, default: float) -> DataFrame:
+    """Add `movie_mean`: the mean of `column` over the movie's training rows, or `default` if it has none."""
+    means = aggregate(train, ["movie_id"], movie_mean=f"avg({column})")
+    return rows.join(means, "movie_id", "left").fillna({"movie_mean": default})
+
+
 def rating_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
     """Each user's and movie's `bias` from the mean rating, fitted in turns, movies first.
 
@@ -46,4 +53,4 @@ def rating_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -
             movies = fit(residuals, "movie_id")
             if sweep == sweeps or sweep % _SWEEPS_PER_PLAN == 0:
                 movies = materialize(movies)
-    return stack_entities(fit(less_movie_bias(offsets, movies), "user_id"), movies)
+    return stack_entities(fit(less_movie_bias(offsets, movies), "user_id"), movies).withColumn("bias", rounded("bias"))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastevote.functions.attributes import words
 from tastevote.functions.scores import probability, rounded
 from tastevote.functions.vectors import dot, elementwise, norm
 from tastevote.operators.frames import aggregate, salted_lookup
@@ -25,8 +26,8 @@ def unit_embeddings(content: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame
 
 def word_vectors(content: DataFrame) -> DataFrame:
     """Each synopsis as a sparse TF-IDF `vector` of length 1 over its `terms`, the lower-cased words."""
-    words = content.selectExpr("movie_id", r"explode(regexp_extract_all(lower(synopsis), r'\p{L}+', 0)) AS word")
-    counts = materialize(aggregate(words, ["movie_id", "word"], n_uses="count(*)"))
+    uses = content.select("movie_id", F.explode(words("synopsis")).alias("word"))
+    counts = materialize(aggregate(uses, ["movie_id", "word"], n_uses="count(*)"))
     n_documents = counts.select("movie_id").distinct().count()
     rarity = aggregate(counts, ["word"], rarity=f"ln({n_documents} / count(*))")
     entries = "sort_array(collect_list(struct(word, n_uses * rarity AS weight)))"

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() counts a task's rows, from 0, in its low bits.
+ROW_COUNTER_BITS = 33
+ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << ROW_COUNTER_BITS) - 1})"
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
     """Group by columns and compute the named SQL aggregates."""

@@ -16,12 +16,18 @@ from tastevote.operators.votes import Votes
 from tastevote.settings import SEED
 from tastevote.workspace import materialize
 
+PILOT_RATINGS = 20_000
+
 _HASH_RANGE = 1 << 62
 _PILOT_GROWTH = 4
 
 
 def recommend_from_shortlist(
-    votes: Votes, rules: ListRules = DEFAULT_RULES, recall: float = 0.96, pilot_ratings: int = 20_000, seed: int = SEED
+    votes: Votes,
+    rules: ListRules = DEFAULT_RULES,
+    recall: float = 0.96,
+    pilot_ratings: int = PILOT_RATINGS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Like `recommend` for every user, with about `recall` or more of the entries of the exact lists."""
     votes = votes.materialized()

@@ -15,6 +15,7 @@ from tastevote.plans import (
     maintenance,
     predictions,
     recommendations,
+    rivals,
     serving,
     splitting,
     streams,
@@ -34,6 +35,7 @@ _MODULES = (
     maintenance,
     audience,
     content,
+    rivals,
     streams,
 )
 

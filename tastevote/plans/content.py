@@ -9,10 +9,13 @@ from tastevote.operators.content import EMBEDDING_SIZE
 from tastevote.operators.dataset import valid_ratings
 from tastevote.operators.nearest import nearest_by_vector
 from tastevote.operators.scoring import score_pairs
+from tastevote.operators.text_encoding import encode_pretrained, encode_self_trained, movie_descriptions
 from tastevote.plans.inputs import read_all_votes, read_current_ratings
+from tastevote.reporting import report
 from tastevote.settings import LIST_LENGTH
+from tastevote.sources.store import open_snapshot, publish
 from tastevote.sources.tables import read_table
-from tastevote.workspace import map_concurrently, materialize
+from tastevote.workspace import map_concurrently, materialize, scratch_scope
 
 
 def similar_movies_by_embedding(
@@ -27,12 +30,35 @@ def similar_movies_by_synopsis(spark: SparkSession, data_dir: str, length: int =
     return content.similar_by_synopsis(read_table(spark, data_dir, "movie_content"), length)
 
 
+def embed_synopses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder_dir: str | None = None
+) -> DataFrame:
+    """Turn each movie's genres and synopsis into a vector, and store the `embeddings` for `hybrid_predictions`.
+
+    `encoder_dir` holds a pretrained sentence encoder. None ships with this package; without one, word vectors
+    are learned from the synopses themselves, which know only what the catalogue's own texts tell.
+    """
+    with scratch_scope(spark):
+        texts = movie_descriptions(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "movie_content"))
+        embeddings = encode_pretrained(texts, encoder_dir) if encoder_dir else encode_self_trained(texts, EMBEDDING_SIZE)
+        encoder = {"encoder": encoder_dir or "word2vec learned from the catalogue"}
+        report("Embedding synopses", encoder)
+        return publish(spark, output_dir, {"embeddings": embeddings}, encoder).table("embeddings")
+
+
 def hybrid_predictions(
-    spark: SparkSession, data_dir: str, content_share: float = 0.5, embedding_size: int = EMBEDDING_SIZE
+    spark: SparkSession, data_dir: str, content_share: float = 0.5, embeddings_dir: str | None = None
 ) -> DataFrame:
-    """Score each request by a blend of the like probability and the movie's closeness to what the user liked."""
+    """Score each request by a blend of the like probability and the movie's closeness to what the user liked.
+
+    Closeness is measured on the vendor's vectors, or on those that `embed_synopses` stored at `embeddings_dir`.
+    """
+    vectors, embedding_size = read_table(spark, data_dir, "movie_content"), EMBEDDING_SIZE
+    if embeddings_dir:
+        vectors = open_snapshot(spark, embeddings_dir).table("embeddings")
+        embedding_size = vectors.selectExpr("max(size(embedding))").first()[0] or EMBEDDING_SIZE
     votes = read_all_votes(spark, data_dir)
-    embeddings = content.unit_embeddings(read_table(spark, data_dir, "movie_content"), embedding_size)
+    embeddings = content.unit_embeddings(vectors, embedding_size)
     profiles = content.content_profiles(votes.ratings, embeddings, embedding_size)
     requests = content.with_similarity(read_table(spark, data_dir, "score_requests"), profiles, embeddings)
     blended = content.with_hybrid_score(score_pairs(votes, materialize(requests)), content_share)

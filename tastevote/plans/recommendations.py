@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import PAIR, with_titles
 from tastevote.operators.ranking import ListRules, best_audiences, follow_up_movies, recommend, recommend_per_genre
-from tastevote.operators.shortlist import recommend_from_shortlist
+from tastevote.operators.shortlist import PILOT_RATINGS, recommend_from_shortlist
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_all_votes, read_split
 from tastevote.settings import DEFAULT_SETTINGS, LIST_LENGTH, MIN_PROBABILITY, SMOOTHING, ModelSettings
@@ -37,11 +37,13 @@ def approx_recommendations(
     data_dir: str,
     length: int = LIST_LENGTH,
     min_probability: float = MIN_PROBABILITY,
+    pilot_ratings: int = PILOT_RATINGS,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Make nearly the same lists as `recommend_all_users`, scoring only movies that tend to reach a list."""
     votes = count_votes(read_split(spark, data_dir, settings).train)
-    lists = recommend_from_shortlist(votes, ListRules(length, min_probability, settings.smoothing), seed=settings.seed)
+    rules = ListRules(length, min_probability, settings.smoothing)
+    lists = recommend_from_shortlist(votes, rules, pilot_ratings=pilot_ratings, seed=settings.seed)
     return lists.select(*PAIR, "rank", "log_odds")
 
 

@@ -1,10 +1,7 @@
-WITH $kept
-SELECT p.user_id, p.movie_id, j.movie_id AS history_movie_id, j.liked AS history_liked, count(*) AS n_shared,
-       count(*) FILTER (other_j.liked = j.liked) AS n_agree,
-       count(*) FILTER (other_j.liked = j.liked AND other_m.liked = 1) AS n_high,
-       count(*) FILTER (other_j.liked = j.liked AND other_m.liked = 0) AS n_low
-FROM (SELECT DISTINCT user_id, movie_id FROM score_requests) p
-JOIN kept j ON j.user_id = p.user_id
-JOIN kept other_m ON other_m.movie_id = p.movie_id AND other_m.user_id != p.user_id
-JOIN kept other_j ON other_j.movie_id = j.movie_id AND other_j.user_id = other_m.user_id
+WITH $others
+SELECT user_id, movie_id, history_movie_id, history_liked, count(*) AS n_shared,
+       count(*) FILTER (agrees) AS n_agree,
+       count(*) FILTER (agrees AND other_liked = 1) AS n_high,
+       count(*) FILTER (agrees AND other_liked = 0) AS n_low
+FROM others
 GROUP BY ALL

@@ -1,12 +1,9 @@
-WITH $kept,
-weighed AS MATERIALIZED (SELECT *, pow(0.5, (max(rated_at) OVER () - rated_at) / 86400 / 180) AS weight FROM kept),
+WITH $others,
 evidence AS (
-    SELECT p.user_id, p.movie_id, j.movie_id AS history_movie_id, j.weight,
-           sum(other_m.weight * other_m.liked) AS high, sum(other_m.weight * (1 - other_m.liked)) AS low
-    FROM (SELECT DISTINCT user_id, movie_id FROM score_requests) p
-    JOIN weighed j ON j.user_id = p.user_id
-    JOIN weighed other_m ON other_m.movie_id = p.movie_id AND other_m.user_id != p.user_id
-    JOIN weighed other_j ON other_j.movie_id = j.movie_id AND other_j.liked = j.liked AND other_j.user_id = other_m.user_id
+    SELECT user_id, movie_id, history_movie_id, weight,
+           sum(other_weight * other_liked) AS high, sum(other_weight * (1 - other_liked)) AS low
+    FROM others
+    WHERE agrees
     GROUP BY ALL
 ),
 sums AS (SELECT user_id, movie_id, count(*) AS n, sum(weight * ln((high + 0.1) / (low + 0.1))) AS z FROM evidence GROUP BY ALL)

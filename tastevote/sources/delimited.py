@@ -9,18 +9,15 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastevote.functions.attributes import GENRE_FLAGS
 from tastevote.functions.parsing import age_field, flag_field, long_field, rating_field, text_field
+from tastevote.operators.frames import ROW_COUNTER_BITS, ROW_IN_TASK, union_all
 from tastevote.sources.tables import read_path, stream_path
 
-# monotonically_increasing_id() counts a task's rows in this many low bits.
-_ROW_COUNTER_BITS = 33
-
 
 @dataclass(frozen=True)
 class Field:
@@ -174,14 +171,14 @@ def _read_in_order(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
             f"{index} AS location_no",
             "_metadata.file_path",
             "_metadata.file_block_start",
-            f"monotonically_increasing_id() & {(1 << _ROW_COUNTER_BITS) - 1} AS row_no",
+            f"{ROW_IN_TASK} AS row_no",
         )
         for index, location in enumerate(locations)
     ]
-    lines = reduce(DataFrame.unionByName, scans)
+    lines = union_all(scans)
     block = ["location_no", "file_path", "file_block_start"]
     block_no = f"CAST(row_number() OVER (ORDER BY {', '.join(block)}) AS BIGINT) AS block_no"
     blocks = lines.select(*block).distinct().selectExpr(*block, block_no)
     return lines.join(blocks, block).selectExpr(
-        f"shiftleft(block_no, {_ROW_COUNTER_BITS}) + row_no AS line_id", "file_name", "line"
+        f"shiftleft(block_no, {ROW_COUNTER_BITS}) + row_no AS line_id", "file_name", "line"
     )

@@ -41,7 +41,7 @@ def track_latest_ratings(events: DataFrame, location: str, pace: Pace = DEFAULT_
     """Keep each pair's newest valid event in `ratings`, and the invalid events in `rejected`."""
 
     def handle(state: Snapshot, changed: DataFrame, invalid: DataFrame) -> dict:
-        return {"ratings": Upsert(changed, PAIR), "rejected": Append(invalid)}
+        return {"ratings": Upsert(changed, PAIR), "rejected": _set_aside(invalid)}
 
     latest = "max(struct(rated_at, event_id, rating, liked))"
     changed = aggregate(distinct_events(valid_ratings(events), pace), PAIR, latest=latest, n_events="count(*)")
@@ -49,7 +49,7 @@ def track_latest_ratings(events: DataFrame, location: str, pace: Pace = DEFAULT_
         "changed": changed.select(
             *PAIR, "latest.rating", "latest.rated_at", "latest.liked", "latest.event_id", "n_events"
         ),
-        "invalid": distinct_events(invalid_events(events), pace),
+        "invalid": invalid_events(events),
     }
     return run_streams(streams, handle, location, pace)
 
@@ -63,14 +63,14 @@ def track_daily_counts(
     """
 
     def handle(state: Snapshot, changed: DataFrame, late: DataFrame) -> dict:
-        return {"daily_counts": Upsert(changed, ["rating_day", "movie_id"]), "late_events": Append(late)}
+        return {"daily_counts": Upsert(changed, ["rating_day", "movie_id"]), "late_events": _set_aside(late)}
 
     valid = valid_ratings(events)
     is_late = unix_seconds("arrived_at") - F.col("rated_at") > max_delay_hours * SECONDS_PER_HOUR
     on_time = distinct_events(valid.where(~is_late), pace).withColumn("rating_day", utc_day("rated_at"))
     streams = {
         "changed": aggregate(on_time, ["rating_day", "movie_id"], n_ratings="count(*)", n_liked="sum(liked)"),
-        "late": distinct_events(valid.where(is_late), pace),
+        "late": valid.where(is_late),
     }
     return run_streams(streams, handle, location, pace)
 
@@ -90,3 +90,8 @@ def track_survey_profiles(answers: DataFrame, location: str, pace: Pace = DEFAUL
 def distinct_events(events: DataFrame, pace: Pace) -> DataFrame:
     """A stream of rating events without redeliveries."""
     return pace.drop_redeliveries(events, "event_id", "arrived_at")
+
+
+def _set_aside(events: DataFrame) -> Upsert:
+    """The table's key absorbs redeliveries. State of its own would let a quiet side stream stall the watermark."""
+    return Upsert(events.distinct(), ["event_id"])

@@ -24,7 +24,17 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement as tuples."""
+    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
+
+
+def shared_rows(data_dir: str, name: str, columns: str) -> list[tuple]:
+    """The rows of one of the tables that the statements share, such as 'kept' or 'listed'."""
+    return sql_rows(data_dir, f"WITH {statement(f'shared/{name}')} SELECT {columns} FROM {name}")
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
