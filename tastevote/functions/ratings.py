@@ -20,4 +20,5 @@ def liked(rating: str = "rating", threshold: float = LIKE_THRESHOLD) -> Column:
 
 def rating_text(rating: str = "rating") -> Column:
     """A rating as rating files write it: whole stars have no decimal point."""
-    return F.expr(rf"regexp_replace(CAST({rating} AS STRING), r'\.0$', '')")
+    whole = f"try_cast({rating} AS INT)"
+    return F.expr(f"IF({whole} = {rating}, CAST({whole} AS STRING), CAST({rating} AS STRING))")

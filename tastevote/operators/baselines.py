@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tastevote.functions.scores import rounded
-from tastevote.operators.frames import aggregate
+from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.graph import stack_entities
 from tastevote.workspace import cached, materialize
 
@@ -35,14 +35,15 @@ def rating_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, got {sweeps}")
     ratings = materialize(ratings.select("user_id", "movie_id", "rating"))
-    mean = ratings.selectExpr("coalesce(avg(rating), 0)").first()[0]
+    mean, n_movies = ratings.selectExpr("coalesce(avg(rating), 0)", "count(DISTINCT movie_id)").first()
     offsets = ratings.selectExpr("user_id", "movie_id", f"rating - {mean!r}D AS offset")
 
     def fit(residuals: DataFrame, key: str) -> DataFrame:
         return aggregate(residuals, [key], n_ratings="count(*)", bias=f"sum(residual) / (count(*) + {damping}D)")
 
     def less_movie_bias(rows: DataFrame, movies: DataFrame) -> DataFrame:
-        return rows.join(movies, "movie_id").selectExpr(*rows.columns, "offset - bias AS residual")
+        matched = rows.join(broadcast_if_few(movies, n_movies), "movie_id", "left")
+        return matched.selectExpr(*rows.columns, "offset - bias AS residual")
 
     # With the ratings partitioned by user, a user's bias is a local window and only movie sums are shuffled.
     user_bias = f"sum(residual) OVER (PARTITION BY user_id) / (count(*) OVER (PARTITION BY user_id) + {damping}D)"

@@ -36,7 +36,8 @@ class LikeClassifier:
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace `features` by the like `probability`, which is one half under an empty model."""
         probability = vector_to_array("probability")[1] if self.model.stages else F.lit(0.5)
-        return self.model.transform(examples).select(*examples.drop("features").columns, probability.alias("probability"))
+        inputs = examples.drop("features").columns
+        return self.model.transform(examples).select(*inputs, probability.alias("probability"))
 
 
 def factor_features(pairs: DataFrame, factors: Factors) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.attributes import display_title, genre_names
 from tastevote.functions.ratings import is_valid_rating, liked
+from tastevote.operators.frames import aggregate
 from tastevote.operators.ordering import latest_per_key
 from tastevote.settings import DEFAULT_SETTINGS, LIKE_THRESHOLD, MIN_SUPPORT, ModelSettings
 from tastevote.workspace import materialize
@@ -54,21 +55,31 @@ def only_listed(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> Data
     )
 
 
-def supported_ids(ratings: DataFrame, key: str, minimum: int) -> DataFrame:
-    """The values of `key` that have at least `minimum` rows."""
-    return ratings.groupBy(key).count().where(f"count >= {minimum:d}").select(key)
+def with_user_support(ratings: DataFrame) -> DataFrame:
+    """Add `user_support`, the number of the user's rows, to ratings that hold each pair once."""
+    return ratings.selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS user_support")
+
+
+def with_movie_support(ratings: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add `movie_support`, the number of the movie's rows in `counted`; null if it has none.
+
+    A popular movie has too many rows for a window. The counts are written out instead, so that Spark sees
+    their true size and can broadcast them rather than shuffle the ratings.
+    """
+    return ratings.join(materialize(aggregate(counted, ["movie_id"], movie_support="count(*)")), "movie_id", "left")
 
 
 def filter_support(
     ratings: DataFrame, min_user_ratings: int = MIN_SUPPORT, min_movie_ratings: int = MIN_SUPPORT
 ) -> DataFrame:
-    """Drop sparse users and movies in one pass.
+    """Drop sparse users and movies, in one pass, from ratings that hold each pair once.
 
     Both counts are taken before either filter, so a user or movie may end up below its minimum.
     `graph.k_core` repeats the filter until none does.
     """
-    users = supported_ids(ratings, "user_id", min_user_ratings)
-    return only_listed(ratings, users, supported_ids(ratings, "movie_id", min_movie_ratings))
+    counted = materialize(with_user_support(ratings))
+    supported = f"user_support >= {min_user_ratings:d} AND movie_support >= {min_movie_ratings:d}"
+    return with_movie_support(counted, counted).where(supported).select(*ratings.columns)
 
 
 def listed_ratings(data: RatingData, like_threshold: float = LIKE_THRESHOLD) -> DataFrame:
@@ -78,7 +89,7 @@ def listed_ratings(data: RatingData, like_threshold: float = LIKE_THRESHOLD) ->
 
 def supported_ratings(data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows of the dataset, without the user and movie fields."""
-    listed = materialize(listed_ratings(data, settings.like_threshold))
+    listed = listed_ratings(data, settings.like_threshold)
     return filter_support(listed, settings.min_user_ratings, settings.min_movie_ratings)
 
 

@@ -90,7 +90,8 @@ def factorize_each(ratings: DataFrame, candidates: Sequence[FactorSettings]) ->
 
     max_raters = min(settings.max_raters for settings in candidates)
     movies = aggregate(ratings, ["movie_id"], n_raters="count(*)", n_parts=f"ceil(count(*) / {max_raters:d})")
-    tables = [ratings.select("user_id").distinct(), movies.selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part")]
+    each_part = "explode(sequence(0L, n_parts - 1)) AS part"
+    tables = [ratings.select("user_id").distinct(), movies.selectExpr("*", each_part)]
     users, parts = map_concurrently(spark, _with_int_ids, tables)
     # Each movie divides its raters differently, or the parts would be learned in unrelated spaces.
     part = "pmod(xxhash64(user_id, movie_id), n_parts) AS part"
@@ -107,7 +108,8 @@ def factorize_each(ratings: DataFrame, candidates: Sequence[FactorSettings]) ->
     def fit(settings: FactorSettings) -> Factors:
         als = ALS(rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularization, seed=settings.seed)
         model = als.setNumBlocks(n_blocks).fit(samples)
-        user_vectors = users.join(model.userFactors, "id").selectExpr("user_id", "CAST(features AS ARRAY<DOUBLE>) AS vector")
+        as_doubles = "CAST(features AS ARRAY<DOUBLE>) AS vector"
+        user_vectors = users.join(model.userFactors, "id").selectExpr("user_id", as_doubles)
         damped = elementwise(f"avg(features[{{i}}] * (n_raters / (n_raters + {settings.damping}D)))", settings.rank)
         movie_vectors = aggregate(parts.join(model.itemFactors, "id"), ["movie_id"], vector=damped)
         return Factors(*map_concurrently(spark, materialize, [user_vectors, movie_vectors]), mean, settings)

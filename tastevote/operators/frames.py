@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 ROW_COUNTER_BITS = 33
 ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << ROW_COUNTER_BITS) - 1})"
 
+_MAX_BROADCAST_ROWS = 1_000_000
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
     """Group by columns and compute the named SQL aggregates."""
@@ -28,6 +30,11 @@ def union_labelled(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
 
+def upserted(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`stored` with the `changed` rows added, or put in place of those with the same `keys`."""
+    return changed.unionByName(stored.join(changed.select(*keys), list(keys), "left_anti"))
+
+
 def combinations(spark: SparkSession, **values: Sequence) -> DataFrame:
     """One row for each combination of a few literal values: the rows that a report must always have."""
     rows = spark.sql("SELECT 1 AS seed")
@@ -46,6 +53,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Ask for a broadcast of a narrow table that is known to have at most `n_rows` rows, if those are few.
+
+    Spark cannot tell that an aggregate of a huge table is small until it has begun to shuffle the other side
+    of the join. A larger table is left to a shuffled join.
+    """
+    return rows.hint("broadcast") if n_rows <= _MAX_BROADCAST_ROWS else rows
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table with one row per `key` to rows in which one key, or null, may be very frequent.
 

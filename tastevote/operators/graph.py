@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tastevote.operators.dataset import supported_ids
-from tastevote.operators.frames import aggregate, union_labelled
+from tastevote.operators.dataset import with_movie_support, with_user_support
+from tastevote.operators.frames import aggregate, broadcast_if_few, union_labelled
 from tastevote.settings import MIN_SUPPORT
 from tastevote.workspace import cached, fixed_point, materialize
 
@@ -17,12 +17,9 @@ def k_core(ratings: DataFrame, min_user_ratings: int = MIN_SUPPORT, min_movie_ra
     """The largest subset of the rows in which every user and every movie has its minimum number of rows."""
 
     def peel(rows: DataFrame) -> DataFrame:
-        return (
-            rows.join(supported_ids(rows, "movie_id", min_movie_ratings), "movie_id", "left_semi")
-            .selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS _support")
-            .where(f"_support >= {min_user_ratings:d}")
-            .select(*ratings.columns)
-        )
+        of_supported_movies = with_movie_support(rows, rows).where(f"movie_support >= {min_movie_ratings:d}")
+        supported = with_user_support(of_supported_movies).where(f"user_support >= {min_user_ratings:d}")
+        return supported.select(*rows.columns)
 
     return fixed_point(peel, ratings, "count(*)")
 
@@ -35,26 +32,26 @@ def coreness(pairs: DataFrame) -> DataFrame:
     only the movies' estimates are carried from pass to pass.
     """
     pairs = materialize(pairs)
+    start = materialize(aggregate(pairs, ["movie_id"], degree="count(*)", core_number="count(*)"))
+    n_movies = start.count()
 
-    def with_user_cores(edges: DataFrame, movies: DataFrame) -> DataFrame:
+    def with_reach(edges: DataFrame, movies: DataFrame) -> DataFrame:
+        """A user's h-index is the highest `reach` among their edges."""
         strongest_first = "PARTITION BY user_id ORDER BY core_number DESC"
-        return (
-            edges.join(movies, "movie_id")
-            .selectExpr("*", f"least(core_number, row_number() OVER ({strongest_first})) AS reach")
-            .selectExpr("*", "max(reach) OVER (PARTITION BY user_id) AS user_core")
-        )
+        estimates = edges.join(broadcast_if_few(movies, n_movies), "movie_id", "left")
+        return estimates.selectExpr("*", f"least(core_number, row_number() OVER ({strongest_first})) AS reach")
 
     def tighten(edges: DataFrame, movies: DataFrame) -> DataFrame:
         # A movie's raters are reduced to a histogram of their cores first, however many there are.
-        levels = aggregate(with_user_cores(edges, movies), ["movie_id", "user_core"], n="count(*)")
-        at_least = "sum(n) OVER (PARTITION BY movie_id ORDER BY user_core DESC)"
-        reached = levels.selectExpr("movie_id", "n", f"least(user_core, {at_least}) AS reach")
+        level = "least(core_number, max(reach) OVER (PARTITION BY user_id)) AS level"
+        levels = aggregate(with_reach(edges, movies).selectExpr("movie_id", level), ["movie_id", "level"], n="count(*)")
+        at_least = "sum(n) OVER (PARTITION BY movie_id ORDER BY level DESC ROWS UNBOUNDED PRECEDING)"
+        reached = levels.selectExpr("movie_id", "n", f"least(level, {at_least}) AS reach")
         return aggregate(reached, ["movie_id"], degree="sum(n)", core_number="max(reach)")
 
-    start = aggregate(pairs, ["movie_id"], degree="count(*)", core_number="count(*)")
     with cached(pairs.repartition("user_id")) as edges:
-        movies = fixed_point(lambda estimates: tighten(edges, estimates), start, "sum(core_number)")
-    users = aggregate(with_user_cores(pairs, movies), ["user_id"], degree="count(*)", core_number="max(reach)")
+        movies = fixed_point(lambda estimates: tighten(edges, tighten(edges, estimates)), start, "sum(core_number)")
+    users = aggregate(with_reach(pairs, movies), ["user_id"], degree="count(*)", core_number="max(reach)")
     return stack_entities(users, movies)
 
 
@@ -67,21 +64,22 @@ def components(pairs: DataFrame) -> DataFrame:
     anchored = materialize(pairs.selectExpr("*", "min(movie_id) OVER (PARTITION BY user_id) AS anchor"))
     links = anchored.where("movie_id != anchor").selectExpr("movie_id AS high", "anchor AS low").distinct()
     stars = fixed_point(_contract, links, "struct(count(*), sum(CAST(high AS DECIMAL(28)) + low))")
-    users = anchored.where("movie_id = anchor").selectExpr("user_id", "anchor AS high")
-    movies = anchored.select("movie_id").distinct().selectExpr("movie_id", "movie_id AS high")
-    members = materialize(
-        stack_entities(users, movies)
-        .join(stars, "high", "left")
-        .selectExpr("kind", "entity_id", "coalesce(low, high) AS component_id")
+    movies = (
+        aggregate(anchored, ["movie_id"], n_anchored="count_if(movie_id = anchor)")
+        .join(stars.withColumnRenamed("high", "movie_id"), "movie_id", "left")
+        .selectExpr("movie_id", "n_anchored", "coalesce(low, movie_id) AS component_id")
     )
-    sizes = aggregate(members, ["component_id"], n_users="count_if(kind = 'user')", n_movies="count_if(kind = 'movie')")
-    return members.join(sizes, "component_id").select(*members.columns, "n_users", "n_movies")
+    sizes = aggregate(movies, ["component_id"], n_users="sum(n_anchored)", n_movies="count(*)")
+    movies = materialize(movies.join(sizes, "component_id").select("movie_id", *sizes.columns))
+    users = anchored.where("movie_id = anchor").join(movies, "movie_id", "left").select("user_id", *sizes.columns)
+    return stack_entities(users, movies)
 
 
 def stack_entities(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Tables of users and of movies as one, with a `kind` and an `entity_id`."""
     tables = {"user": users, "movie": movies}
-    return union_labelled({kind: rows.withColumnRenamed(f"{kind}_id", "entity_id") for kind, rows in tables.items()}, "kind")
+    renamed = {kind: rows.withColumnRenamed(f"{kind}_id", "entity_id") for kind, rows in tables.items()}
+    return union_labelled(renamed, "kind")
 
 
 def _contract(links: DataFrame) -> DataFrame:

@@ -83,11 +83,11 @@ def _candidates(profiles: DataFrame, min_similarity: float, recall: float, seed:
         .selectExpr("profile", "size", f"{tokens} AS tokens")
         .mapInArrow(sign, "profile BIGINT, size BIGINT, bucket BIGINT")
     )
-    others = buckets.selectExpr("profile AS other_profile", "size AS other_size", "bucket")
     return (
-        buckets.join(others.hint("merge"), "bucket")
-        .where(f"profile < other_profile AND least(size, other_size) / greatest(size, other_size) >= {min_similarity}D")
-        .select("profile", "other_profile")
+        buckets.alias("a")
+        .join(buckets.alias("b").hint("merge"), "bucket")
+        .where(f"a.profile < b.profile AND least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
+        .selectExpr("a.profile", "b.profile AS other_profile")
         .distinct()
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tastevote.functions.ratings import is_valid_rating
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS, valid_ratings
+from tastevote.operators.frames import upserted
 from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.votes import CELL, vote_changes
 from tastevote.workspace import materialize
@@ -61,11 +62,6 @@ def rank_changes(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
     return old.join(new, PAIR, "full").where("old_rank IS DISTINCT FROM new_rank")
 
 
-def upserted(stored: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """`stored` with the `changed` rows added or put in place."""
-    return stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-
-
 def with_change_types(merged: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Mark every row of a merged table as 'inserted', 'updated' or 'unchanged'."""
     return merged.join(changes.select(*keys, "change_type"), keys, "left").fillna({"change_type": "unchanged"})

@@ -23,6 +23,7 @@ from tastevote.operators.scoring import with_verdict
 from tastevote.operators.votes import (
     COLUMN_SCHEMA,
     RatingSize,
+    about_rated_movies,
     ballots,
     collect_histories,
     merge_columns,
@@ -51,7 +52,8 @@ def score_over_time(
     if not 1 <= n_periods <= MAX_PERIODS:
         raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods, got {n_periods}")
     versions = materialize(_with_validity(ratings, recency, n_periods))
-    grid = vote_grid(versions, RatingSize.of(versions))
+    size = RatingSize.of(versions)
+    grid = vote_grid(versions, size)
     histories = collect_histories(versions, history_strips=grid.strip_of(), since="since", until="until")
     changes = grid.reduce(
         grid.scatter(histories, "user_id", "array_distinct(history_strips)"),
@@ -60,9 +62,12 @@ def score_over_time(
         COLUMN_SCHEMA,
     )
 
-    answerable = questions.join(versions.select("movie_id").distinct(), "movie_id", "left_semi")
+    answerable = about_rated_movies(questions, versions, size)
     asked = aggregate(
-        answerable, ["user_id"], targets="collect_set(struct(movie_id, period))", strips=f"collect_set({grid.strip_of()})"
+        answerable,
+        ["user_id"],
+        targets="collect_set(struct(movie_id, period))",
+        strips=f"collect_set({grid.strip_of()})",
     ).selectExpr("user_id", "targets.movie_id AS target_ids", "targets.period AS target_periods", "strips")
     askers = grid.scatter(asked.join(histories, "user_id"), "user_id", "strips").drop("strips", "history_strips")
     scores = grid.combine(changes, askers, partial(_score, n_periods=n_periods, smoothing=smoothing), _SCORE_SCHEMA)

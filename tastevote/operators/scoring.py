@@ -22,7 +22,7 @@ from tastevote.functions.scores import decision, probability, rounded
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Rows
-from tastevote.operators.votes import Votes, ballots, opinion_matrix
+from tastevote.operators.votes import Votes, about_rated_movies, ballots, opinion_matrix
 from tastevote.settings import EVALUATION_SMOOTHING, SMOOTHING, check_smoothing
 
 _EVIDENCE_SCHEMA = (
@@ -169,8 +169,7 @@ def _map_evidence(votes: Votes, pairs: DataFrame, emit: Callable[[Evidence], Row
     """Send each asker's history to the strips that hold their targets, and look the evidence up there."""
     n_pairs = pairs.count()
     grid = votes.grid_for(n_pairs + min(votes.size.n_ratings, n_pairs * votes.size.n_movies))
-    # Leaving out unrated movies bounds a user's set of targets by the catalogue, whatever they ask for.
-    answerable = pairs.join(votes.ratings.select("movie_id").distinct(), "movie_id", "left_semi")
+    answerable = about_rated_movies(pairs, votes.ratings, votes.size)
     questions = aggregate(
         answerable, ["user_id"], target_ids="collect_set(movie_id)", strips=f"collect_set({grid.strip_of()})"
     )

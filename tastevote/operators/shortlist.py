@@ -6,8 +6,6 @@ and everyone is then scored, exactly, on those alone.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from tastevote.operators.frames import aggregate

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tastevote.functions.attributes import display_title
 from tastevote.functions.dates import utc_day, utc_month
 from tastevote.functions.ratings import is_valid_rating, liked
-from tastevote.operators.dataset import PAIR, RatingData, movie_genres
-from tastevote.operators.frames import aggregate, union_all, union_labelled, with_all_groups
+from tastevote.operators.dataset import PAIR, RatingData, movie_genres, with_movie_support, with_user_support
+from tastevote.operators.frames import aggregate, union_labelled, with_all_groups
 from tastevote.settings import DEFAULT_SETTINGS, MIN_SUPPORT, ModelSettings
 from tastevote.workspace import materialize
 
@@ -83,8 +83,9 @@ def drop_outcomes(data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS)
         aggregate(flagged, PAIR, n_valid="count_if(valid)", n_invalid="count_if(NOT valid)")
         .join(data.movies.selectExpr("movie_id", "true AS movie_listed"), "movie_id", "left")
         .join(data.users.selectExpr("user_id", "true AS user_listed"), "user_id", "left")
+        .selectExpr("*", "n_valid > 0 AND user_listed AND movie_listed AS counts")
+        .selectExpr("*", "count_if(counts) OVER (PARTITION BY user_id) AS user_support")
     )
-    counted = pairs.where("n_valid > 0 AND user_listed AND movie_listed")
     fate_of_latest = f"""
         CASE WHEN user_listed IS NULL THEN 'unknown_user'
              WHEN movie_listed IS NULL THEN 'unknown_movie'
@@ -93,7 +94,7 @@ def drop_outcomes(data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS)
              ELSE 'kept'
         END"""
     fates = f"'invalid_rating', n_invalid, 'superseded', n_valid - 1, {fate_of_latest}, least(n_valid, 1)"
-    outcomes = _with_support(pairs, counted).selectExpr(*PAIR, f"stack(3, {fates}) AS (outcome, n)")
+    outcomes = with_movie_support(pairs, pairs.where("counts")).selectExpr(*PAIR, f"stack(3, {fates}) AS (outcome, n)")
     totals = aggregate(
         outcomes.where("n > 0"),
         ["outcome"],
@@ -116,8 +117,8 @@ def survivors_by_threshold(pairs: DataFrame, thresholds: Sequence[int]) -> DataF
         return f"CASE {reached} END"
 
     levels = ["user_level", "movie_level"]
-    pairs = materialize(pairs)
-    rows = _with_support(pairs, pairs).selectExpr(
+    counted = materialize(with_user_support(pairs))
+    rows = with_movie_support(counted, counted).selectExpr(
         *PAIR, f"{level('user_support')} AS user_level", f"{level('movie_support')} AS movie_level"
     )
     best_levels = {name: f"max({name})" for name in levels}
@@ -195,9 +196,3 @@ def _pair_summaries(ratings: DataFrame) -> DataFrame:
     candidates = ratings.withColumn("entry", F.when(is_valid_rating(), F.expr("struct(rated_at, line_no, rating)")))
     pairs = aggregate(candidates, PAIR, n_rows="count(*)", latest="max(entry)")
     return pairs.select(*PAIR, "n_rows", "latest.rating", "latest.rated_at").withColumn("liked", liked())
-
-
-def _with_support(rows: DataFrame, counted: DataFrame) -> DataFrame:
-    by_movie = aggregate(counted, ["movie_id"], movie_support="count(*)")
-    by_user = aggregate(counted, ["user_id"], user_support="count(*)")
-    return rows.join(by_movie, "movie_id", "left").join(by_user, "user_id", "left")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastevote.functions.arrays import SparseRows, flatten, owners, positions_by_value
-from tastevote.operators.frames import aggregate
+from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.grid import Grid, Rows, strip_capacity
 from tastevote.workspace import map_concurrently, materialize
 
@@ -36,7 +36,7 @@ _NO_STRIP = -1
 
 @dataclass(frozen=True)
 class RatingSize:
-    """How many ratings there are, about how many movies they cover, and how many of those get a column."""
+    """How many ratings there are, how many movies they cover, and how many of those get a column."""
 
     n_ratings: int
     n_movies: int
@@ -44,7 +44,7 @@ class RatingSize:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingSize:
-        n_ratings, n_movies = ratings.selectExpr("count(*)", "approx_count_distinct(movie_id)").first()
+        n_ratings, n_movies = ratings.selectExpr("count(*)", "count(DISTINCT movie_id)").first()
         return cls(n_ratings, n_movies, n_movies)
 
 
@@ -133,6 +133,12 @@ def vote_grid(ratings: DataFrame, size: RatingSize) -> Grid:
     return Grid.sized(spark, max(needed, preferred), size.n_ratings)
 
 
+def about_rated_movies(questions: DataFrame, ratings: DataFrame, size: RatingSize) -> DataFrame:
+    """Drop the questions about movies without ratings. This bounds a user's targets, whatever they ask for."""
+    rated = broadcast_if_few(ratings.select("movie_id").distinct(), size.n_movies)
+    return questions.join(rated, "movie_id", "left_semi")
+
+
 def collect_histories(ratings: DataFrame, **extra: str) -> DataFrame:
     """One row per user, with their movies, labels and any `extra` SQL values as arrays in movie order."""
     fields = {"history_ids": "movie_id", "history_liked": "CAST(liked AS TINYINT)", **extra}

@@ -22,7 +22,8 @@ def genre_likes_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_genre_profiles(spark: SparkSession, data_dir: str, smoothing: float = SMOOTHING) -> DataFrame:
     """Rank each user's genres by how often they liked them."""
-    return tastes.genre_profiles(read_current_ratings(spark, data_dir), read_table(spark, data_dir, "movies"), smoothing)
+    movies = read_table(spark, data_dir, "movies")
+    return tastes.genre_profiles(read_current_ratings(spark, data_dir), movies, smoothing)
 
 
 def user_taste_drift(spark: SparkSession, data_dir: str, min_ratings: int = MIN_SUPPORT) -> DataFrame:

@@ -40,7 +40,10 @@ def embed_synopses(
     """
     with scratch_scope(spark):
         texts = movie_descriptions(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "movie_content"))
-        embeddings = encode_pretrained(texts, encoder_dir) if encoder_dir else encode_self_trained(texts, EMBEDDING_SIZE)
+        if encoder_dir:
+            embeddings = encode_pretrained(texts, encoder_dir)
+        else:
+            embeddings = encode_self_trained(texts, EMBEDDING_SIZE)
         encoder = {"encoder": encoder_dir or "word2vec learned from the catalogue"}
         report("Embedding synopses", encoder)
         return publish(spark, output_dir, {"embeddings": embeddings}, encoder).table("embeddings")

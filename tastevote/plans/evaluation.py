@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastevote.functions.attributes import age_decade, category
 from tastevote.operators.dataset import PAIR, movie_genres
@@ -79,7 +78,8 @@ def metrics_by_user_segment(
 ) -> DataFrame:
     """Measure quality per gender, occupation and age decade, to find groups that are served badly."""
     segments = {"gender": category("gender"), "occupation": category("occupation"), "age": age_decade()}
-    rows = _scored(spark, data_dir, settings).join(read_table(spark, data_dir, "users").withColumns(segments), "user_id")
+    users = read_table(spark, data_dir, "users").withColumns(segments)
+    rows = _scored(spark, data_dir, settings).join(users, "user_id")
     by_segment = rows.unpivot(["liked", "prediction"], list(segments), "dimension", "segment")
     keys = ["dimension", "segment"]
     return classification_metrics(by_segment, keys).select(*keys, "n_test", *METRICS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tastevote.operators.dataset import PAIR, filter_support, listed_ratings, su
 from tastevote.operators.frames import union_labelled
 from tastevote.operators.metrics import METRICS, classification_metrics, roc_points
 from tastevote.operators.scoring import Variant, score_variants
-from tastevote.operators.splits import Split, hash_split, temporal_split, with_folds
+from tastevote.operators.splits import Split, hash_split, is_held_out, temporal_split, with_folds
 from tastevote.operators.visitors import most_rated_movies
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_current_ratings, read_rating_data, read_split, score_test_side
@@ -66,7 +67,9 @@ def leave_one_out_evaluation(
 def baseline_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Set the model beside always predicting a like, and beside each movie's and each user's majority."""
     split = read_split(spark, data_dir, settings)
-    scored = score_test_side(split, settings.smoothing).selectExpr(*PAIR, "liked", "prediction AS bayes", "1 AS always_like")
+    scored = score_test_side(split, settings.smoothing).selectExpr(
+        *PAIR, "liked", "prediction AS bayes", "1 AS always_like"
+    )
     models = ["bayes", "always_like", "movie_majority", "user_majority"]
     predictions = with_majority_votes(scored, split.train).unpivot("liked", models, "model", "prediction")
     return classification_metrics(predictions, {"model": models}).select("model", "n_test", *METRICS)
@@ -123,7 +126,7 @@ def user_holdout_evaluation(
     )
     numbered = materialize(numbered)
     splits = {
-        holdout.name: Split.where(numbered, F.expr(f"active AND user_ordinal BETWEEN {holdout.start} AND {holdout.stop}"))
+        holdout.name: Split.where(numbered, F.col("active") & is_held_out(numbered, replace(holdout, limit=0)))
         for holdout in STANDARD_HOLDOUTS
     }
     scored = _score_splits(spark, splits, "holdout", smoothing)

@@ -77,7 +77,8 @@ def approx_support_quantiles(
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each genre's audience per month and overall, from stored `sketches` that merge across months."""
-    sketches = statistics.audience_sketches(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    sketches = statistics.audience_sketches(ratings, movies)
     return statistics.audience_estimates(publish(spark, output_dir, {"sketches": sketches}).table("sketches"))
 
 

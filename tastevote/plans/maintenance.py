@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.functions.scores import vote_weight
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS, filter_support
+from tastevote.operators.frames import upserted
 from tastevote.operators.merging import (
     catalog_changes,
     cell_changes,
     invalid_events,
     rank_changes,
     rating_changes,
-    upserted,
     with_change_types,
 )
 from tastevote.operators.ranking import recommend
@@ -64,7 +64,8 @@ def update_votes(spark: SparkSession, store_dir: str, events_path: str) -> DataF
         cells = stored.table("votes").drop("weight")
         changes = materialize(cell_changes(cells, stored.table("ratings"), changed_ratings))
         new_cells = changes.selectExpr(*CELL, "new_high AS n_high", "new_low AS n_low")
-        votes = upserted(cells.hint("merge"), new_cells, CELL).where("n_high + n_low > 0").withColumn("weight", vote_weight())
+        merged = upserted(cells.hint("merge"), new_cells, CELL)
+        votes = merged.where("n_high + n_low > 0").withColumn("weight", vote_weight())
         return stored.commit({**tables, "votes": votes, "changed_votes": changes}).table("changed_votes")
 
 

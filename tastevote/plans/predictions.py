@@ -66,4 +66,5 @@ def explain_predictions(
     weighed = evidence.withColumn("weight", rounded(vote_weight(smoothing=smoothing)))
     reasons = top_per_group(weighed, PAIR, ["abs(weight) DESC", "history_movie_id"], n_reasons)
     titled = with_titles(reasons, read_table(spark, data_dir, "movies"), "history_movie_id", "history_title")
-    return titled.select(*PAIR, "rank", "history_movie_id", "history_title", "history_liked", "n_high", "n_low", "weight")
+    history_movie = ["history_movie_id", "history_title", "history_liked"]
+    return titled.select(*PAIR, "rank", *history_movie, "n_high", "n_low", "weight")

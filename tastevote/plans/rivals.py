@@ -61,7 +61,8 @@ def factorization_recommendations(
     with scratch_scope(spark):
         train = read_split(spark, data_dir, settings).train
         factors = factorize(train, factor_settings)
-        return publish(spark, output_dir, {"lists": factors.recommend(train)}, factor_properties(factors)).table("lists")
+        stored = publish(spark, output_dir, {"lists": factors.recommend(train)}, factor_properties(factors))
+    return stored.table("lists")
 
 
 def neural_like_predictions(
@@ -84,7 +85,8 @@ def neural_like_predictions(
             {"neural": ("probability", "probability >= 0.5"), "movie_like_share": ("movie_mean", "movie_mean >= 0.5")},
         )
         properties = factor_properties(factors) | {"hidden_layers": list(hidden_layers), "iterations": iterations}
-        return _publish(output_dir, predictions, metrics, factor_tables(factors) | classifier_files(network), properties)
+        model = factor_tables(factors) | classifier_files(network)
+        return _publish(output_dir, predictions, metrics, model, properties)
 
 
 def side_feature_predictions(

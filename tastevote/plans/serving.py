@@ -119,7 +119,8 @@ def validate_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Model:
     if model_dir:
         return load_model(spark, model_dir)
-    return Model.from_training(read_split(spark, data_dir, DEFAULT_SETTINGS).train, read_table(spark, data_dir, "movies"))
+    train = read_split(spark, data_dir, DEFAULT_SETTINGS).train
+    return Model.from_training(train, read_table(spark, data_dir, "movies"))
 
 
 def _titled_lists(model: Model, profiles: DataFrame, length: int, min_probability: float) -> DataFrame:

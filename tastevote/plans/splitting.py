@@ -36,7 +36,7 @@ def holdout_split(
 def write_five_folds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """Cut the stored ratings into consecutive test blocks, write `u1.base`, `u1.test` and so on, and return the folds."""
+    """Cut the stored ratings into consecutive test blocks, and write the sets `u1.base`, `u1.test` and so on."""
     folded = materialize(with_folds(read_table(spark, data_dir, "ratings"), n_folds))
     is_test = {f"u{fold}": F.expr(f"fold = {fold}") for fold in range(1, n_folds + 1)}
     publish(spark, output_dir, {"sets": export_rating_sets(folded, is_test)})

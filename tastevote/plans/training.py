@@ -102,7 +102,7 @@ def evaluate_saved_model(
         test = read_split(spark, data_dir, model.settings).test
         sample = materialize(sample_rows(test, n_rows, model.settings.seed))
         if not model.ratings.join(sample, PAIR, "left_semi").isEmpty():
-            raise ModelError("The model was trained on rows of this test side: the data has changed since. Train again.")
+            raise ModelError("The model was trained on rows of this test side, so the data has changed. Train again.")
         scored = materialize(_score_few(model.ratings, sample, smoothing))
         reports = {
             "metrics": lambda: classification_metrics(scored, auc_of="log_odds"),

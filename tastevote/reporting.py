@@ -13,7 +13,7 @@ log = logging.getLogger("tastevote")
 
 def report(title: str, figures: Mapping[str, Any]) -> None:
     """Log named figures on one line, with fractions to four decimals."""
-    shown = (f"{name} {value:.4f}" if isinstance(value, float) else f"{name} {value}" for name, value in figures.items())
+    shown = (f"{name} {value:{'.4f' if isinstance(value, float) else ''}}" for name, value in figures.items())
     log.info("%s: %s", title, ", ".join(shown) or "none")
 
 

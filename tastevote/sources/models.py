@@ -111,4 +111,4 @@ def _check_columns(name: str, rows: DataFrame, subject: str) -> None:
 
 def _refuse_repeated_pairs(ratings: DataFrame) -> None:
     if repeated := ratings.groupBy(*PAIR).count().where("count > 1").first():
-        raise ModelError(f"A model may hold a pair once, but user {repeated.user_id} rates movie {repeated.movie_id} more often.")
+        raise ModelError(f"A model holds a pair once, but user {repeated[0]} rates movie {repeated[1]} more often.")

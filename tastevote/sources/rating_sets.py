@@ -26,7 +26,6 @@ def export_rating_sets(ratings: DataFrame, is_test: Mapping[str, Column]) -> Exp
 
     def write(folder: str) -> None:
         with cached(ratings.orderBy(*PAIR, "line_no").withColumn("_line", line)) as in_order:
-            in_order.count()
             map_concurrently(
                 ratings.sparkSession,
                 lambda name: in_order.where(sets[name]).select("_line").write.text(f"{folder}/{name}"),

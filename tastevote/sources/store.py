@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastevote.filesystem import FileSystem
+from tastevote.operators.frames import upserted
 from tastevote.operators.ordering import latest_per_key
 from tastevote.workspace import map_concurrently, output_folder
 
@@ -72,9 +73,12 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         """The rows of a table in this version. Later versions do not affect them."""
         folders, entry = self.folders(name), self.tables[name]
-        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
-        if entry["keys"] and len(folders) > 1:
-            rows = latest_per_key(rows, entry["keys"], [_VERSION])
+        read, keys = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet, entry["keys"]
+        if not keys:
+            return read(*folders)
+        rows = read(folders[0])
+        if updates := folders[1:]:
+            rows = upserted(rows, latest_per_key(read(*updates), keys, [_VERSION]), keys)
         return rows.drop(_VERSION)
 
     def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ class Snapshot:
                 return {"folders": [folder]}
             case Upsert(rows, keys):
                 if len(earlier) >= _COMPACT_AFTER:
-                    rows, earlier = rows.unionByName(self.table(name).join(rows, list(keys), "left_anti")), []
+                    rows, earlier = upserted(self.table(name), rows, keys), []
                 rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
             case Append():
                 rows = change.rows

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tastevote.functions.dates import SECONDS_PER_HOUR, unix_seconds, utc_day
 from tastevote.functions.ratings import liked
 from tastevote.operators.dataset import PAIR, valid_ratings
-from tastevote.operators.frames import aggregate
-from tastevote.operators.merging import invalid_events, upserted
+from tastevote.operators.frames import aggregate, upserted
+from tastevote.operators.merging import invalid_events
 from tastevote.operators.visitors import check_answers, settle_questions, survey_profiles
 from tastevote.sources.delimited import RATING_FILE, good_rows, parse_lines, rejected_lines
 from tastevote.sources.store import Append, Snapshot, Upsert

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.functions.dates import SECONDS_PER_HOUR, unix_seconds
-from tastevote.operators.dataset import PAIR, rated_pairs, valid_ratings
-from tastevote.operators.frames import aggregate, union_all
-from tastevote.operators.merging import upserted
+from tastevote.operators.dataset import PAIR, RATING_COLUMNS, rated_pairs, valid_ratings
+from tastevote.operators.frames import aggregate, union_all, upserted
 from tastevote.operators.metrics import METRICS, classification_metrics
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.outcomes import first_rating_after
@@ -50,7 +49,8 @@ def track_support_milestones(
             .where(f"n_stored < {min_support:d}")
         )
         keys = [*_ENTITY, "partner_id"]
-        earlier = state.table_or_empty("additions", changed).join(changed.select(*_ENTITY).distinct(), _ENTITY, "left_semi")
+        touched = changed.select(*_ENTITY).distinct()
+        earlier = state.table_or_empty("additions", changed).join(touched, _ENTITY, "left_semi")
         milestones = _milestones(upserted(earlier, changed, keys), min_support)
         return {"additions": Upsert(changed, keys), "milestones": Upsert(milestones, _ENTITY)}
 
@@ -116,7 +116,7 @@ def _milestones(additions: DataFrame, min_support: int) -> DataFrame:
 
 
 def _model_rows(ratings: DataFrame, serial: str, arrival_day: str) -> DataFrame:
-    return ratings.selectExpr(*PAIR, "rating", "rated_at", "liked", f"{serial} AS serial", f"{arrival_day} AS arrival_day")
+    return ratings.selectExpr(*RATING_COLUMNS, f"{serial} AS serial", f"{arrival_day} AS arrival_day")
 
 
 def _daily_metrics(model: DataFrame, days: tuple[datetime.date, ...]) -> DataFrame:

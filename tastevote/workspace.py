@@ -75,6 +75,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows`, and the way they are partitioned, on the executors while the block runs."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

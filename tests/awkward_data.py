@@ -149,7 +149,7 @@ def _answers(rng: random.Random) -> list[tuple]:
     bad = [None, "", ".", "6", "0.5", "-1", "nan", "inf", "4,5", "4f", "4d", "0x4", "1e", "4.5.", "٤", "4\u0085"]
     respondents = [*range(2000, 2025), *USERS[:8]]
     rows = [
-        (answer_id, rng.choice(respondents), rng.choice([*MOVIES, *[HOT_MOVIE] * 5]), rng.choice(good + bad), FEED_START)
+        (answer_id, rng.choice(respondents), rng.choice(MOVIES + [HOT_MOVIE] * 5), rng.choice(good + bad), FEED_START)
         for answer_id in range(900)
     ]
     rows += [(1000, 3000, HOT_MOVIE, "0", FEED_START), (1001, 3000, HOT_MOVIE, "5", FEED_START)]
@@ -170,7 +170,8 @@ def _rating_lines(rng: random.Random) -> list[str]:
 
 def _user_lines() -> list[str]:
     lines = [f"{user}|{20 + user}|F|cook|0{user}" for user in range(1, 32)]
-    return [*lines, "", "  ", "1| 007 | m |élève|A1B\r", "2||||", "3|1000|F|x|1", '4|-1|"F|x"|1', "x|1|F|x|1", "5|1|F|x"]
+    corrections = ["1| 007 | m |élève|A1B\r", "2||||", "3|1000|F|x|1", '4|-1|"F|x"|1']
+    return [*lines, "", "  ", *corrections, "x|1|F|x|1", "5|1|F|x"]
 
 
 def _movie_lines(rng: random.Random) -> list[str]:

@@ -52,7 +52,8 @@ def test_best_in_rows_is_a_stable_sort(scores, count):
 
 def test_positions_by_value_respects_the_mask():
     values = np.array([5, 3, 5, 9])
-    assert [(value, found.tolist()) for value, found in positions_by_value(values, values < 9)] == [(3, [1]), (5, [0, 2])]
+    groups = [(value, found.tolist()) for value, found in positions_by_value(values, values < 9)]
+    assert groups == [(3, [1]), (5, [0, 2])]
     assert list(positions_by_value(values, values > 9)) == []
 
 

@@ -29,7 +29,8 @@ def test_settings_objects_and_lists_are_parsed():
     holdouts = parse(["write_user_holdouts", "data", "--holdouts", "name=uc,start=3,stop=4,limit=-1"]).holdouts
     assert holdouts == [UserHoldout("uc", 3, 4, -1)]
     assert parse(["smoothing_sweep", "data", "--alphas", "1", "0.5"]).alphas == [1.0, 0.5]
-    assert parse(["stream_latest_ratings", "data", "--pace", "files_per_batch=2,interval=1 minute"]).pace == Pace(2, "1 minute")
+    pace = parse(["stream_latest_ratings", "data", "--pace", "files_per_batch=2,interval=1 minute"]).pace
+    assert pace == Pace(2, "1 minute")
 
 
 @pytest.mark.parametrize(("settings", "message"), [("sead=1", "unknown sead"), ("smoothing=0", "must be positive")])

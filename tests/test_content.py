@@ -20,7 +20,9 @@ def protobuf(*fields):
         return bytes([value] if value < 128 else [value % 128 + 128, value // 128])
 
     return b"".join(
-        varint(number * 8) + varint(value) if isinstance(value, int) else varint(number * 8 + 2) + varint(len(value)) + value
+        varint(number * 8) + varint(value)
+        if isinstance(value, int)
+        else varint(number * 8 + 2) + varint(len(value)) + value
         for number, value in fields
     )
 
@@ -46,7 +48,9 @@ def one_hot_encoder(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("name", ["similar_movies_by_embedding", "similar_movies_by_synopsis", "recommend_unrated_movies"])
+@pytest.mark.parametrize(
+    "name", ["similar_movies_by_embedding", "similar_movies_by_synopsis", "recommend_unrated_movies"]
+)
 def test_neighbours_do_not_depend_on_the_grid(spark, awkward_dir, fine_grid, set_conf, name):
     set_conf("spark.tastevote.valuesPerShard", 150 if "synopsis" in name else 700)
     assert_matches_sql(getattr(content, name)(spark, awkward_dir), awkward_dir, name)
@@ -71,4 +75,4 @@ def test_stored_embeddings_feed_the_hybrid_scorer(spark, awkward_dir, one_hot_en
     embeddings = content.embed_synopses(spark, awkward_dir, output_dir, one_hot_encoder)
     assert tuples(embeddings.selectExpr("size(embedding)").distinct()) == [(3,)]
     compared = content.hybrid_predictions(spark, awkward_dir, 1.0, output_dir).dropna().collect()
-    assert compared and all(row.hybrid == pytest.approx((1 + row.similarity) / 2) and row.hybrid > 0.5 for row in compared)
+    assert compared and all(0.5 < row.hybrid == pytest.approx((1 + row.similarity) / 2) for row in compared)

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -48,7 +48,8 @@ def test_lookalikes_at_the_threshold_and_in_a_crowd_of_copies(spark):
     ratings += [(-101, movie, 5) for movie in range(25)] + [(-102, movie, 1) for movie in range(20)]
     for couple in range(100):
         movies = [(movie, rng.randint(1, 5)) for movie in rng.sample(range(300), 40)]
-        ratings += [(2 * couple, *rating) for rating in movies[:30]] + [(2 * couple + 1, *rating) for rating in movies[10:]]
+        ratings += [(2 * couple, *rating) for rating in movies[:30]]
+        ratings += [(2 * couple + 1, *rating) for rating in movies[10:]]
     assert_finds_lookalikes(tuples(lookalike_users(labelled(spark, ratings))), ratings)
 
 
@@ -66,7 +67,7 @@ def test_distinct_raters_are_within_five_percent(spark, data_dir):
 
 def test_support_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
     quantiles = tuples(approx_support_quantiles(spark, data_dir))
-    assert [row[:2] for row in quantiles] == [(kind, pct) for kind in ("movie", "user") for pct in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in quantiles] == list(product(["movie", "user"], [10, 25, 50, 75, 90, 99]))
     for kind, pct, n_ratings in quantiles:
         counts = sorted(Counter(shared_rows(data_dir, "kept", f"{kind}_id")).values())
         rank, slack = math.ceil(pct * len(counts) / 100), math.ceil(len(counts) / 1000)

@@ -45,7 +45,8 @@ def test_dataset_and_model_from_raw_files(spark, raw_folders, awkward_dir, tmp_p
 
 
 def test_bad_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
-    (tmp_path / "a.tsv").write_bytes(b"1\t2\t4\t9\r\n\n  \n1\t2\t4\nx\t2\t4\t9\n1\t2\t6\t9\n1\t\xff\t4\t9\n 3 \t4\t3.5\t0")
+    lines = b"1\t2\t4\t9\r\n\n  \n1\t2\t4\nx\t2\t4\t9\n1\t2\t6\t9\n1\t\xff\t4\t9\n 3 \t4\t3.5\t0"
+    (tmp_path / "a.tsv").write_bytes(lines)
     output_dir = str(tmp_path / "out")
     for _ in range(2):
         loaded = load_files(spark, "ratings", str(tmp_path / "a.tsv"), output_dir)

@@ -1,6 +1,7 @@
 """Every job with a fixed result agrees with its SQL statement, and every job survives empty input."""
 
 import inspect
+from itertools import product
 
 import pytest
 
@@ -43,7 +44,7 @@ def job_results(request, spark, data_root, awkward_dir, empty_dir):
         yield results
 
 
-@pytest.mark.parametrize(("data", "name"), [(data, name) for data in ("awkward", "sample") for name in statement_names()])
+@pytest.mark.parametrize(("data", "name"), list(product(["awkward", "sample"], statement_names())))
 def test_job_matches_its_sql(job_results, data, name):
     folder, result = job_results[data, name].result()
     assert len(result) > 0 or data == "sample"

@@ -26,7 +26,8 @@ def side(data_dir, name, columns):
 
 
 def auc(predictions):
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="liked", numBins=0).evaluate(predictions)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="liked", numBins=0)
+    return evaluator.evaluate(predictions)
 
 
 def test_factors_beat_movie_means_and_load_again(spark, data_dir, tmp_path):
@@ -42,7 +43,9 @@ def test_factors_beat_movie_means_and_load_again(spark, data_dir, tmp_path):
 
 
 def test_factors_cope_with_huge_ids_split_movies_and_strangers(spark):
-    ratings = [(2**62 + user, -(2**62) - movie, 5 if (user + movie) % 2 else 1) for user in range(120) for movie in range(8)]
+    ratings = [
+        (2**62 + user, -(2**62) - movie, 5 if (user + movie) % 2 else 1) for user in range(120) for movie in range(8)
+    ]
     factors = factorize(labelled(spark, ratings[1:]), FactorSettings(rank=2, max_raters=50))
     asked = [ratings[0][:2], ratings[1][:2], (7, ratings[0][1]), (ratings[0][0], 7)]
     predicted = {row[:2]: row[2] for row in tuples(factors.predict(pairs(spark, asked)))}
@@ -91,8 +94,11 @@ def test_dirty_fields_lose_no_row(spark, awkward_dir, job):
 
 def test_tuned_factors_are_at_least_as_accurate_as_votes(spark, data_dir, tmp_path):
     rows = tuples(rivals.model_comparison(spark, data_dir, str(tmp_path)))
-    by_votes = sql_rows(data_dir, f"SELECT user_id, movie_id, liked, prediction FROM ({statement('holdout_predictions')})")
+    scored = statement("holdout_predictions")
+    by_votes = sql_rows(data_dir, f"SELECT user_id, movie_id, liked, prediction FROM ({scored})")
     assert [row[:4] for row in rows] == sorted(by_votes)
-    accuracy = {name: np.mean([row[2] == row[column] for row in rows]) for name, column in (("bayes", 3), ("factors", 4))}
+    liked, bayes, factors = np.array(rows)[:, 2:].T
+    accuracy = {"bayes": (bayes == liked).mean(), "factors": (factors == liked).mean()}
     assert accuracy["factors"] >= accuracy["bayes"]
-    assert dict(tuples(open_snapshot(spark, str(tmp_path)).table("metrics"), "model", "accuracy")) == pytest.approx(accuracy)
+    reported = open_snapshot(spark, str(tmp_path)).table("metrics")
+    assert dict(tuples(reported, "model", "accuracy")) == pytest.approx(accuracy)

@@ -16,7 +16,8 @@ def merged_dir(awkward_dir, tmp_path_factory):
     """A data folder whose stored ratings already include the awkward events."""
     columns = "row_number() OVER () AS line_no, user_id, movie_id, rating, rated_at"
     ratings = run_sql(awkward_dir, f"SELECT {columns} FROM ({statement('upsert_rating_events')})")
-    return write_tables(tmp_path_factory.mktemp("merged"), {"ratings": ratings, "rating_events": table("rating_events", [])})
+    tables = {"ratings": ratings, "rating_events": table("rating_events", [])}
+    return write_tables(tmp_path_factory.mktemp("merged"), tables)
 
 
 def test_merging_events_twice_changes_no_rating(spark, awkward_dir, tmp_path):
@@ -54,7 +55,8 @@ def test_refreshed_lists_equal_a_rebuild(spark, awkward_dir, merged_dir, tmp_pat
     maintenance.refresh_recommendations(spark, awkward_dir, refreshed)
     assert maintenance.update_lists(spark, refreshed, f"{awkward_dir}/rating_events.parquet").isEmpty()
     maintenance.refresh_recommendations(spark, merged_dir, rebuilt)
-    assert tuples(open_snapshot(spark, refreshed).table("lists")) == tuples(open_snapshot(spark, rebuilt).table("lists"))
+    lists = [tuples(open_snapshot(spark, location).table("lists")) for location in (refreshed, rebuilt)]
+    assert lists[0] == lists[1]
 
 
 def test_merging_a_delivery_twice_changes_no_movie(spark, awkward_dir, tmp_path):

@@ -13,7 +13,8 @@ EXAMPLE = [(1, 0.9, 1), (1, 0.8, 1), (0, 0.7, 1), (1, 0.5, 1), (0, 0.5, 0), (1,
 def test_metrics_of_a_worked_example(spark):
     metrics = classification_metrics(frame(spark, EXAMPLE, SCHEMA), auc_of="log_odds").first().asDict()
     counts = {"tp": 3, "fp": 1, "fn": 2, "tn": 2, "n_test": 8}
-    assert metrics == pytest.approx({**counts, "accuracy": 0.625, "precision": 0.75, "recall": 0.6, "f1": 2 / 3, "auc": 0.6})
+    shares = {"accuracy": 0.625, "precision": 0.75, "recall": 0.6, "f1": 2 / 3, "auc": 0.6}
+    assert metrics == pytest.approx(counts | shares)
 
 
 def test_one_class_gives_zero_metrics_and_no_auc(spark):

@@ -13,7 +13,15 @@ from tests.awkward_data import FEED_START, table, write_tables
 from tests.helpers import SMALL_RATINGS, frame, labelled, tuples
 
 # Made-up answers, as (respondent, movie, text) in the order of typing.
-ANSWERS = [(100, 10, "six"), (100, 10, "5"), (100, 10, "1"), (100, 70, "5"), (101, 10, "0"), (1, 30, "4"), (102, 40, "5")]
+ANSWERS = [
+    (100, 10, "six"),
+    (100, 10, "5"),
+    (100, 10, "1"),
+    (100, 70, "5"),
+    (101, 10, "0"),
+    (1, 30, "4"),
+    (102, 40, "5"),
+]
 
 
 @pytest.fixture

@@ -26,7 +26,8 @@ def exact_odds(opinions, user, movie, smoothing=Fraction(1, 10)):
     """The odds of a like as a fraction, and the number of history movies with witnesses."""
     odds, n_evidence = Fraction(1), 0
     for seen, label in opinions.get(user, {}).items():
-        votes = [own[movie] for other, own in opinions.items() if other != user and own.get(seen) == label and movie in own]
+        like_minded = [own for other, own in opinions.items() if other != user and own.get(seen) == label]
+        votes = [own[movie] for own in like_minded if movie in own]
         odds *= (votes.count(True) + smoothing) / (votes.count(False) + smoothing)
         n_evidence += bool(votes)
     return odds, n_evidence
@@ -145,7 +146,8 @@ def test_profiles_need_not_be_in_the_model(spark):
 
 def test_vote_changes_turn_the_old_table_into_the_new(spark, fine_grid):
     old, new = labelled(spark, random_ratings(5)), labelled(spark, random_ratings(6))
-    summed = vote_cells(count_votes(old).columns).unionByName(vote_changes(old, new)).groupBy(*CELL).sum("n_high", "n_low")
+    cells = vote_cells(count_votes(old).columns).unionByName(vote_changes(old, new))
+    summed = cells.groupBy(*CELL).sum("n_high", "n_low")
     assert [cell for cell in tuples(summed) if any(cell[3:])] == tuples(vote_cells(count_votes(new).columns))
 
 

@@ -75,7 +75,9 @@ def test_folds_are_consecutive_blocks(spark):
     assert [fold for _, fold in folds] == [1, 1, 1, 2, 2, 3, 3]
 
 
-@pytest.mark.parametrize(("limit", "held_out"), [(0, [3, 4, 5, 7]), (-1, [3, 4, 5, 7]), (3, [3, 4, 5]), (9, [3, 4, 5, 7])])
+@pytest.mark.parametrize(
+    ("limit", "held_out"), [(0, [3, 4, 5, 7]), (-1, [3, 4, 5, 7]), (3, [3, 4, 5]), (9, [3, 4, 5, 7])]
+)
 def test_user_holdout_stops_at_its_limit(spark, limit, held_out):
     numbered = with_user_ordinals(frame(spark, SEVEN_LINES, LINES))
     test = numbered.where(is_held_out(numbered, UserHoldout("x", 2, 3, limit)))
@@ -89,14 +91,16 @@ def test_fold_files_are_sorted_across_parts_and_complete(spark, awkward_dir, tmp
     for fold in range(1, 6):
         for side in ("base", "test"):
             written = [tuple(map(int, line.split("\t")[:2])) for line in read_set(spark, tmp_path, f"u{fold}.{side}")]
-            assert written == sorted((row.user_id, row.movie_id) for row in folds if (row.fold == fold) == (side == "test"))
+            members = [row for row in folds if (row.fold == fold) == (side == "test")]
+            assert written == sorted((row.user_id, row.movie_id) for row in members)
 
 
 def test_holdout_files_keep_bad_ratings_and_a_rerun_replaces_them(spark, tmp_path):
     rows = [(1, 10, 5, 4.0, 100), (2, 9, 5, 3.5, 101), (3, 10, 4, None, 102), (4, 9, 30, float("nan"), 103)]
     data_dir, output_dir = write_tables(tmp_path / "data", {"ratings": table("ratings", rows)}), str(tmp_path / "out")
     write_user_holdouts(spark, data_dir, output_dir)
-    assert read_set(spark, output_dir, "ua.test") == ["9\t5\t3.5\t101", "9\t30\tNaN\t103", "10\t4\t\t102", "10\t5\t4\t100"]
+    in_order = ["9\t5\t3.5\t101", "9\t30\tNaN\t103", "10\t4\t\t102", "10\t5\t4\t100"]
+    assert read_set(spark, output_dir, "ua.test") == in_order
     write_user_holdouts(spark, data_dir, output_dir, [UserHoldout("ua", 2, 2, limit=1)])
     assert read_set(spark, output_dir, "ua.test") == ["10\t4\t\t102"]
     assert len(read_set(spark, output_dir, "ua.base")) == 3 and read_set(spark, output_dir, "ub.base") == []

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastevote.plans import streams
+from tastevote.plans.catalog import jobs
 from tastevote.plans.training import fit_model
 from tastevote.sources.models import ModelError
 from tastevote.sources.store import Snapshot, open_snapshot
@@ -21,7 +22,7 @@ from tests.comparison import assert_matches_sql
 from tests.helpers import run_ahead, tuples
 
 FEEDS = ("rating_events", "score_requests", "login_requests", "survey_answers", "rating_lines")
-JOBS = [name for name in vars(streams) if name.startswith("stream_") and getattr(streams, name).__module__ == streams.__name__]
+JOBS = [name for name in jobs() if name.startswith("stream_")]
 MODEL_JOBS = ("stream_score_requests", "stream_login_recommendations")
 START = int(FEED_START.replace(tzinfo=dt.UTC).timestamp())
 
@@ -95,7 +96,8 @@ def test_late_events_go_to_a_side_table(spark, tmp_path):
 
 
 def test_bounded_disorder_moves_a_watermark_and_still_drops_copies(spark, tmp_path):
-    for events in ([(1, 4.0, 0, 0), (2, None, 0, 0)], [(3, 2.0, 9, 0), (1, 4.0, 0, 0)], [(4, 5.0, 8, 0), (1, 4.0, 0, 0)]):
+    repeated = (1, 4.0, 0, 0)
+    for events in ([repeated, (2, None, 0, 0)], [(3, 2.0, 9, 0), repeated], [(4, 5.0, 8, 0), repeated]):
         land_events(tmp_path, *events)
         ratings = streams.stream_latest_ratings(spark, str(tmp_path), f"{tmp_path}/out", Pace(max_disorder="2 days"))
     assert tuples(ratings, "event_id", "n_events") == [(3, 3)]
