@@ -21,6 +21,11 @@ def owners(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_parent_indices(lists).to_numpy()
 
 
+def occurs_in(lists: pa.ChunkedArray, values: pa.ChunkedArray) -> np.ndarray:
+    """For each flattened entry, whether it is one of `values`."""
+    return pc.is_in(pc.list_flatten(lists), values).to_numpy()
+
+
 def positions_by_value(values: np.ndarray, keep: np.ndarray | None = None) -> Iterator[tuple]:
     """Each distinct value, rising, with the positions that hold it. The mask `keep` limits the positions."""
     positions = np.arange(len(values)) if keep is None else np.flatnonzero(keep)
@@ -48,7 +53,7 @@ class SparseRows:
         self.n_tags = n_tags
         self.n_codes = (len(self.vocabulary) + 1) * n_tags
         key_codes = pc.index_in(flat_keys, self.vocabulary).fill_null(len(self.vocabulary))
-        self.codes = key_codes.to_numpy().astype(np.int64) * n_tags + (0 if tags is None else flatten(tags))
+        self.codes = key_codes.to_numpy() * n_tags + (0 if tags is None else flatten(tags))
         self.lengths = pc.list_value_length(keys).to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
@@ -64,6 +69,12 @@ class SparseRows:
         shifts = self.starts[rows] - (np.cumsum(lengths) - lengths)
         return np.arange(len(index)) + shifts[index], index
 
+    def entries_in_blocks(self, items: np.ndarray, row_of: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Cut `items` into blocks that fit the processor's cache, each with the `entries` of its rows."""
+        block_no = np.cumsum(self.lengths[row_of[items]]) // _CACHE_SIZED_BLOCK
+        for block in np.split(items, np.flatnonzero(block_no[1:] != block_no[:-1]) + 1):
+            yield block, *self.entries(row_of[block])
+
     def dense_row(self, row: int, values: np.ndarray) -> np.ndarray:
         """One row as a vector indexed by code; `values` has one value per flat entry."""
         span = slice(self.starts[row], self.starts[row] + self.lengths[row])

@@ -28,7 +28,11 @@ _SIZES = {
     "spark.tastevote.valuesPerShard": 1 << 25,
     "spark.tastevote.bytesPerChunk": 1 << 25,
 }
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 1 << 20
 _MIN_VALUES_PER_SHARD = 1 << 14
+# Beyond this many tasks, shards grow longer instead. They are streamed, so that costs time but no memory.
+_MAX_TASKS = 1 << 17
 _MERGE_FAN_IN = 32
 
 
@@ -43,7 +47,7 @@ class Grid:
     def sized(cls, spark: SparkSession, min_strips: float, streamed_values: int) -> Grid:
         """A grid with enough shards to bound each task's work and to keep every core busy."""
         cores, strips = spark.sparkContext.defaultParallelism, max(math.ceil(min_strips), 1)
-        shards_for_size = math.ceil(streamed_values / _size(spark, "valuesPerShard"))
+        shards_for_size = min(math.ceil(streamed_values / _size(spark, "valuesPerShard")), _MAX_TASKS // strips)
         shards_for_cores = min(cores // strips, streamed_values // _MIN_VALUES_PER_SHARD)
         return cls(strips, max(shards_for_size, shards_for_cores, 1))
 
@@ -92,20 +96,20 @@ class Grid:
             f"{self.strip_of()} AS strip",
             f"explode(sequence(0, {self.shards - 1})) AS shard",
             f"struct({', '.join(movies.columns)}) AS held",
+            f"{_blank_row(scattered)} AS streamed",
         )
-        streamed = scattered.selectExpr("strip", "shard", "struct(*) AS streamed")
-        cells = self._into_cells(held.unionByName(streamed, allowMissingColumns=True))
+        streamed = scattered.selectExpr("strip", "shard", f"{_blank_row(movies)} AS held", "struct(*) AS streamed")
+        cells = self._into_cells(held.union(streamed))
         output, chunk_bytes = _arrow_schema(schema), _size(movies.sparkSession, "bytesPerChunk")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strip: list[pa.RecordBatch] = []
             for chunk in _chunks(_set_aside_held(batches, strip), chunk_bytes):
                 results = compute(pa.Table.from_batches(strip), chunk) if strip else ()
-                for table in _chunks(_to_batches(results, output), chunk_bytes):
-                    yield from table.to_batches()
+                yield from _to_batches(results, output)
 
         held_first = cells["held.movie_id"].asc_nulls_last()
-        return cells.select("held", "streamed").sortWithinPartitions(held_first).mapInArrow(run, schema)
+        return _map_in_arrow(cells.select("held", "streamed").sortWithinPartitions(held_first), run, schema)
 
     def _into_cells(self, rows: DataFrame) -> DataFrame:
         """One partition per cell. Hash partitioning would leave some tasks with several and some idle."""
@@ -120,10 +124,9 @@ class Grid:
             for chunk in _chunks(batches, chunk_bytes):
                 part = list(_to_batches(summarize(chunk), output))
                 total = list(_to_batches(merge(pa.Table.from_batches(total + part)), output)) if total else part
-            for table in _chunks(total, chunk_bytes):
-                yield from table.to_batches()
+            yield from total
 
-        return self._into_cells(rows).mapInArrow(run, schema)
+        return _map_in_arrow(self._into_cells(rows), run, schema)
 
 
 def strip_capacity(spark: SparkSession) -> int:
@@ -136,6 +139,31 @@ def _size(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(key, None) or _SIZES[key])
 
 
+def _map_in_arrow(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` with modest batches in both directions, unless the session has chosen a batch size.
+
+    Rows full of arrays reach Spark's default of 64 MB, and each copy of such a batch on its way to Python
+    takes fresh memory outside the heap: hundreds of megabytes per task, and most of its time.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+    def rebatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _chunks(run(batches), _ARROW_BATCH_BYTES):
+            yield from table.to_batches()
+
+    return rows.mapInArrow(rebatched, schema)
+
+
+def _blank_row(rows: DataFrame) -> str:
+    """SQL for a placeholder struct. Its arrays are empty, as Arrow takes quadratic time to write runs of null lists."""
+    blanks = (
+        f"CAST({'array()' if sql_type.startswith('array') else 'NULL'} AS {sql_type}) AS {name}"
+        for name, sql_type in rows.dtypes
+    )
+    return f"struct({', '.join(blanks)})"
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -160,7 +188,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
 def _set_aside_held(batches: Iterable[pa.RecordBatch], held: list) -> Iterator[pa.RecordBatch]:
     """Collect a cell's leading held rows in `held`, and pass on the streamed rows that follow."""
     for batch in batches:
-        n_held = len(batch) - batch["held"].null_count
+        n_held = len(batch) - batch["held"].field("movie_id").null_count
         if n_held:
             held.append(pa.RecordBatch.from_struct_array(batch["held"][:n_held]))
         if n_held < len(batch):

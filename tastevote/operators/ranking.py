@@ -24,8 +24,10 @@ from tastevote.operators.votes import Votes, collect_histories, opinion_matrix,
 from tastevote.settings import LIST_LENGTH, MIN_PROBABILITY, SCORE_DECIMALS, SMOOTHING, check_smoothing
 from tastevote.workspace import materialize
 
-SCORES_PER_BLOCK = 1 << 21
+SCORES_PER_BLOCK = 1 << 17
 
+# A block must hold many more users than an audience does, or picking its leaders would discard little.
+_SCORES_PER_AUDIENCE_BLOCK = 1 << 21
 _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, log_odds DOUBLE"
 _BEST_MOVIE_FIRST = ["log_odds DESC", "movie_id"]
 
@@ -76,47 +78,45 @@ def recommend(votes: Votes, rules: ListRules = DEFAULT_RULES, profiles: DataFram
     Lists are made for everyone who voted, or for the users in `profiles`: labelled ratings that serve as
     their whole history, whether or not the model knows them. Equal scores go to the lower movie id.
     """
-    length = rules.length
 
     def pick(block: _Block) -> Iterator[Rows]:
-        yield block.rows(*best_in_rows(block.log_odds, length))
+        yield block.rows(*best_in_rows(block.log_odds, rules.length))
 
     leaders = _map_blocks(votes, profiles, rules, pick, _SCORE_SCHEMA)
-    lists = top_per_group(leaders, ["user_id"], _BEST_MOVIE_FIRST, length)
+    lists = top_per_group(leaders, ["user_id"], _BEST_MOVIE_FIRST, rules.length)
     return lists.withColumn("probability", probability())
 
 
 def recommend_per_genre(votes: Votes, movies: DataFrame, rules: ListRules) -> DataFrame:
     """Like `recommend`, with a separate list for each `genre`."""
-    length = rules.length
 
     def pick(block: _Block) -> Iterator[Rows]:
         genres = block.movies["genres"]
         for genre, entries in positions_by_value(flatten(genres)):
             members = owners(genres)[entries]
-            users, best = best_in_rows(block.log_odds[:, members], length)
+            users, best = best_in_rows(block.log_odds[:, members], rules.length)
             yield {**block.rows(users, members[best]), "genre": pa.repeat(genre, len(users))}
 
     columns = votes.columns.join(movies.select("movie_id", genre_names().alias("genres")), "movie_id")
     leaders = _map_blocks(replace(votes, columns=columns), None, rules, pick, f"{_SCORE_SCHEMA}, genre STRING")
-    lists = top_per_group(leaders, ["user_id", "genre"], _BEST_MOVIE_FIRST, length)
+    lists = top_per_group(leaders, ["user_id", "genre"], _BEST_MOVIE_FIRST, rules.length)
     return lists.withColumn("probability", probability())
 
 
 def best_audiences(votes: Votes, rules: ListRules) -> DataFrame:
     """Each movie's likeliest fans among those who have not rated it; `n_candidates` counts all of them."""
-    length = rules.length
 
     def pick(block: _Block) -> Iterator[Rows]:
-        movies, users = best_in_rows(block.log_odds.T, length)
+        movies, users = best_in_rows(block.log_odds.T, rules.length)
         # The block's count for a movie travels on the first of its leaders.
         is_first = np.diff(movies, prepend=-1) != 0
         n_candidates = np.isfinite(block.log_odds).sum(axis=0)
         yield {**block.rows(users, movies), "n_candidates": n_candidates[movies] * is_first}
 
-    leaders = materialize(_map_blocks(votes, None, rules, pick, f"{_SCORE_SCHEMA}, n_candidates BIGINT"))
+    schema = f"{_SCORE_SCHEMA}, n_candidates BIGINT"
+    leaders = materialize(_map_blocks(votes, None, rules, pick, schema, _SCORES_PER_AUDIENCE_BLOCK))
     totals = aggregate(leaders, ["movie_id"], n_candidates="sum(n_candidates)")
-    audiences = top_per_group(leaders.drop("n_candidates"), ["movie_id"], ["log_odds DESC", "user_id"], length)
+    audiences = top_per_group(leaders.drop("n_candidates"), ["movie_id"], ["log_odds DESC", "user_id"], rules.length)
     return audiences.join(totals, "movie_id").withColumn("probability", probability())
 
 
@@ -138,29 +138,29 @@ def _map_blocks(
     rules: ListRules,
     pick: Callable[[_Block], Iterable[Rows]],
     schema: str,
+    block_size: int = SCORES_PER_BLOCK,
 ) -> DataFrame:
     if profiles is None:
         histories, grid = votes.histories, votes.grid_for(votes.size.n_ratings)
     else:
         histories, grid = collect_histories(profiles), votes.grid_for(profiles.count())
-    smoothing, min_log_odds = rules.smoothing, rules.min_log_odds
 
     def compute(columns: pa.Table, users: pa.Table) -> Iterator[Rows]:
-        for block in _score_blocks(columns, users, smoothing, min_log_odds):
+        for block in _score_blocks(columns, users, rules, block_size):
             yield from pick(block)
 
     return grid.combine(votes.columns, grid.scatter(histories, "user_id"), compute, schema)
 
 
-def _score_blocks(columns: pa.Table, users: pa.Table, smoothing: float, minimum: float) -> Iterator[_Block]:
+def _score_blocks(columns: pa.Table, users: pa.Table, rules: ListRules, block_size: int) -> Iterator[_Block]:
     histories = opinion_matrix(users)
-    terms = np.log((flatten(columns["high"]) + smoothing) / (flatten(columns["low"]) + smoothing))
+    terms = np.log((flatten(columns["high"]) + rules.smoothing) / (flatten(columns["low"]) + rules.smoothing))
     terms_by_opinion = opinion_matrix(columns, like=histories).dense_transpose(terms)
     weights = flatten(users["history_weights"]) if "history_weights" in users.column_names else None
     user_ids, seen_ids = users["user_id"].to_numpy(), flatten(users["history_ids"])
-    for rows in split_rows(np.argsort(user_ids), len(columns), SCORES_PER_BLOCK):
+    for rows in split_rows(np.argsort(user_ids), len(columns), block_size):
         log_odds = histories.multiply(rows, terms_by_opinion, weights).round(SCORE_DECIMALS)
-        log_odds[log_odds < minimum] = -np.inf
+        log_odds[log_odds < rules.min_log_odds] = -np.inf
         entries, row = histories.entries(rows)
         exclude(log_odds, columns["movie_id"].to_numpy(), row, seen_ids[entries])
         yield _Block(user_ids[rows], columns, log_odds)

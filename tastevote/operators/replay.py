@@ -1,8 +1,8 @@
-"""Score questions against the model as it stood in the period when each was asked.
+"""Score against a sequence of similar models in one pass: the model of each day, or of each fold.
 
-Counting the votes anew for every period would repeat nearly all the work. Instead each rating carries the
-span of periods in which it was current, the vote columns record how their counts *change* from period to
-period, and a running sum restores any period's counts. So a backlog of periods costs about as much as one.
+Counting the votes anew for every *period* of the sequence would repeat nearly all the work. Instead each rating
+carries the span of periods in which it counts, the vote columns record how their counts change from one period
+to the next, and a running sum restores any period's counts.
 """
 
 from __future__ import annotations
@@ -14,27 +14,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastevote.functions.arrays import flatten, owners, positions_by_value
+from tastevote.functions.arrays import flatten, owners
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Rows
 from tastevote.operators.ordering import latest_per_key
-from tastevote.operators.scoring import with_verdict
+from tastevote.operators.scoring import questions_by_movie, with_verdict
 from tastevote.operators.votes import (
     COLUMN_SCHEMA,
     RatingSize,
+    Terms,
     about_rated_movies,
     ballots,
     collect_histories,
     merge_columns,
     opinion_matrix,
-    sum_into_column,
+    tally_strip,
     vote_grid,
 )
 from tastevote.settings import SMOOTHING, check_smoothing
 from tastevote.workspace import materialize
 
-# A column entry's one-byte tag holds its label and its period, as label + 2 * period.
+# A column entry's one-byte tag holds both its label and its period, as label * n_periods + period.
 MAX_PERIODS = 64
 
 _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, period INT, n_evidence DOUBLE, log_odds DOUBLE"
@@ -43,18 +44,40 @@ _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, period INT, n_evidence DOUBLE,
 def score_over_time(
     ratings: DataFrame, recency: Sequence[str], questions: DataFrame, n_periods: int, smoothing: float = SMOOTHING
 ) -> DataFrame:
-    """Like `score_pairs` for `questions` that each have a `period` from 0 to `n_periods` - 1.
+    """Like `score_pairs` for `questions` that are each asked in a `period` from 0 to `n_periods` - 1.
 
-    The labelled `ratings` may repeat a pair. Each is known `since` some period, and of a pair's known
-    ratings the last by the columns `recency` counts.
+    The labelled `ratings` may repeat a pair. Each is known `since` some period, and of a pair's known ratings
+    the last by the columns `recency` counts.
     """
+    age, timeline = f"struct({', '.join(recency)})", "OVER (PARTITION BY user_id, movie_id ORDER BY since)"
+    spans = (
+        latest_per_key(ratings.where(f"since < {n_periods}"), [*PAIR, "since"], recency)
+        .selectExpr("*", f"{age} = max({age}) {timeline} AS takes_over")
+        .where("takes_over")
+        .selectExpr(*PAIR, "liked", "since", f"lead(since, 1, {n_periods}) {timeline} AS until")
+    )
+    return _score_spans(materialize(spans), questions, n_periods, smoothing)
+
+
+def score_folds(ratings: DataFrame, n_folds: int, smoothing: float = SMOOTHING) -> DataFrame:
+    """Score each rating that has a `fold`, from 1 to `n_folds`, from all ratings outside that fold.
+
+    Ratings whose fold is null are only learned from. They should all be a stored or materialized table.
+    """
+    around_fold = f"stack(2, 0, coalesce(fold - 1, {n_folds:d}), fold, {n_folds:d}) AS (since, until)"
+    spans = ratings.selectExpr(*PAIR, "liked", around_fold).where("since < until")
+    questions = ratings.where("fold IS NOT NULL").selectExpr("*", "fold - 1 AS period")
+    return _score_spans(spans, questions, n_folds, smoothing).drop("period")
+
+
+def _score_spans(spans: DataFrame, questions: DataFrame, n_periods: int, smoothing: float) -> DataFrame:
+    """`spans` are labelled ratings that count from period `since` up to, but not including, `until`."""
     check_smoothing(smoothing)
     if not 1 <= n_periods <= MAX_PERIODS:
-        raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods, got {n_periods}")
-    versions = materialize(_with_validity(ratings, recency, n_periods))
-    size = RatingSize.of(versions)
-    grid = vote_grid(versions, size)
-    histories = collect_histories(versions, history_strips=grid.strip_of(), since="since", until="until")
+        raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods or folds, got {n_periods}")
+    size = RatingSize.of(spans)
+    grid = vote_grid(spans, size)
+    histories = collect_histories(spans, history_strips=grid.strip_of(), since="tinyint(since)", until="tinyint(until)")
     changes = grid.reduce(
         grid.scatter(histories, "user_id", "array_distinct(history_strips)"),
         partial(_tally_changes, n_periods=n_periods),
@@ -62,9 +85,8 @@ def score_over_time(
         COLUMN_SCHEMA,
     )
 
-    answerable = about_rated_movies(questions, versions, size)
     asked = aggregate(
-        answerable,
+        about_rated_movies(questions, spans, size),
         ["user_id"],
         targets="collect_set(struct(movie_id, period))",
         strips=f"collect_set({grid.strip_of()})",
@@ -74,60 +96,47 @@ def score_over_time(
     return with_verdict(questions.join(scores, [*PAIR, "period"], "left").fillna(0.0, ["n_evidence", "log_odds"]))
 
 
-def _with_validity(ratings: DataFrame, recency: Sequence[str], n_periods: int) -> DataFrame:
-    """The ratings that are ever current, from period `since` up to but not including `until`."""
-    age, timeline = f"struct({', '.join(recency)})", "OVER (PARTITION BY user_id, movie_id ORDER BY since)"
-    return (
-        latest_per_key(ratings.where(f"since < {n_periods}"), [*PAIR, "since"], recency)
-        .selectExpr("*", f"{age} = max({age}) {timeline} AS takes_over")
-        .where("takes_over")
-        .selectExpr(*PAIR, "liked", "since", f"lead(since, 1, {n_periods}) {timeline} AS until")
-    )
-
-
 def _tally_changes(histories: pa.Table, n_periods: int) -> Iterator[Rows]:
-    """Two ratings of a user make a vote from when both are current, and withdraw it when either ends."""
+    """Two ratings of a user cast a vote from when both count, and withdraw it when either ends."""
     matrix, ballot = opinion_matrix(histories, n_tags=2 * n_periods), ballots(histories)
+    first_codes = matrix.codes + flatten(histories["history_liked"]) * (n_periods - 1)
     since, until = flatten(histories["since"]), flatten(histories["until"])
-    raters = owners(histories["history_ids"])
-    in_strip = flatten(histories["history_strips"]) == histories["strip"][0].as_py()
-    for movie_id, votes in positions_by_value(flatten(histories["history_ids"]), in_strip):
-        entries, vote = matrix.entries(raters[votes])
-        targets = votes[vote]
-        start, stop = np.maximum(since[entries], since[targets]), np.minimum(until[entries], until[targets])
-        cast = np.flatnonzero(start < stop)
-        withdrawn = cast[stop[cast] < n_periods]
-        both = np.concatenate([cast, withdrawn])
-        codes = matrix.codes[entries[both]] + 2 * np.concatenate([start[cast], stop[withdrawn]])
-        signs = np.repeat([1, -1], [len(cast), len(withdrawn)])
-        terms = {name: values[targets[both]] * signs for name, values in ballot.items()}
-        yield sum_into_column(movie_id, matrix, codes, terms)
+
+    def terms_of(entries: np.ndarray, votes: np.ndarray) -> Terms:
+        start, stop = np.maximum(since[entries], since[votes]), np.minimum(until[entries], until[votes])
+        overlaps, codes = start < stop, first_codes[entries]
+        withdrawn = np.flatnonzero(overlaps & (stop < n_periods))
+        cast = {name: values[votes] * overlaps for name, values in ballot.items()}
+        terms = {name: np.concatenate([values, -values[withdrawn]]) for name, values in cast.items()}
+        return np.concatenate([codes + start, (codes + stop)[withdrawn]]), terms
+
+    return tally_strip(histories, matrix, terms_of)
 
 
 def _score(changes: pa.Table, askers: pa.Table, n_periods: int, smoothing: float) -> Iterator[Rows]:
-    histories = opinion_matrix(askers, n_tags=2 * n_periods)
+    histories, own_ballots = opinion_matrix(askers), ballots(askers)
     table = opinion_matrix(changes, like=histories, n_tags=2 * n_periods)
-    own_ballots = ballots(askers)
-    steps = {name: flatten(changes[name]) for name in own_ballots}
     history_ids, since, until = (flatten(askers[name]) for name in ("history_ids", "since", "until"))
-    target_ids, target_periods = flatten(askers["target_ids"]), flatten(askers["target_periods"])
-    movie_ids, asked_by = changes["movie_id"].to_numpy(), owners(askers["target_ids"])
-
-    for movie_id, questions in positions_by_value(target_ids, np.isin(target_ids, movie_ids)):
-        entries, question = histories.entries(asked_by[questions])
-        period = target_periods[questions][question]
-        current = (since[entries] <= period) & (period < until[entries])
-        is_own = current & (history_ids[entries] == movie_id)
-        others = {}
-        for name, values in steps.items():
-            column = table.dense_row(np.searchsorted(movie_ids, movie_id), values)
-            counts = column.reshape(-1, n_periods, 2).cumsum(axis=1).ravel()
-            own_vote = np.bincount(question, own_ballots[name][entries] * is_own)
-            others[name] = (counts[histories.codes[entries] + 2 * period] - own_vote[question]) * current
-        yield {
-            "user_id": askers["user_id"].to_numpy()[asked_by[questions]],
-            "movie_id": target_ids[questions],
-            "period": target_periods[questions],
-            "n_evidence": np.bincount(question, others["high"] + others["low"] > 0),
-            "log_odds": np.bincount(question, np.log((others["high"] + smoothing) / (others["low"] + smoothing))),
-        }
+    user_ids, asked_by = askers["user_id"].to_numpy(), owners(askers["target_ids"])
+    periods = flatten(askers["target_periods"])
+
+    for movie_id, steps, all_questions in questions_by_movie(changes, askers, table):
+        column = {name: values.reshape(-1, n_periods).cumsum(axis=1).ravel() for name, values in steps.items()}
+        for questions, entries, question in histories.entries_in_blocks(all_questions, asked_by):
+            period = periods[questions][question]
+            in_history = np.flatnonzero((since[entries] <= period) & (period < until[entries]))
+            entries, question = entries[in_history], question[in_history]
+            codes = histories.codes[entries] * n_periods + period[in_history]
+            own = np.flatnonzero(history_ids[entries] == movie_id)
+            per_question = partial(np.bincount, minlength=len(questions))
+            high, low = (
+                column[name][codes] - per_question(question[own], own_ballots[name][entries[own]])[question]
+                for name in ("high", "low")
+            )
+            yield {
+                "user_id": user_ids[asked_by[questions]],
+                "movie_id": np.full(len(questions), movie_id),
+                "period": periods[questions],
+                "n_evidence": per_question(question, high + low > 0),
+                "log_odds": per_question(question, np.log((high + smoothing) / (low + smoothing))),
+            }

@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastevote.functions.arrays import flatten, owners, positions_by_value
+from tastevote.functions.arrays import SparseRows, flatten, occurs_in, owners, positions_by_value
 from tastevote.functions.dates import SECONDS_PER_DAY
 from tastevote.functions.scores import decision, probability, rounded
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Rows
-from tastevote.operators.votes import Votes, about_rated_movies, ballots, opinion_matrix
+from tastevote.operators.votes import Votes, about_rated_movies, ballots, column_counts, opinion_matrix
 from tastevote.settings import EVALUATION_SMOOTHING, SMOOTHING, check_smoothing
 
 _EVIDENCE_SCHEMA = (
@@ -181,38 +181,41 @@ def _map_evidence(votes: Votes, pairs: DataFrame, emit: Callable[[Evidence], Row
     return grid.combine(votes.columns, askers, compute, schema)
 
 
+def questions_by_movie(columns: pa.Table, askers: pa.Table, table: SparseRows) -> Iterator[tuple]:
+    """Each movie of the strip that is asked about: its id, its counts by code, and where it is in `target_ids`."""
+    counts = column_counts(columns)
+    movie_ids, targets = columns["movie_id"].to_numpy(), askers["target_ids"]
+    for movie_id, questions in positions_by_value(flatten(targets), occurs_in(targets, columns["movie_id"])):
+        row = np.searchsorted(movie_ids, movie_id)
+        yield movie_id, {name: table.dense_row(row, values) for name, values in counts.items()}, questions
+
+
 def _look_up(columns: pa.Table, askers: pa.Table) -> Iterator[Evidence]:
-    histories = opinion_matrix(askers)
-    table = opinion_matrix(columns, like=histories)
-    own_ballots = ballots(askers)
-    counts = {name: flatten(columns[name]) for name in own_ballots}
-    movie_ids, user_ids = columns["movie_id"].to_numpy(), askers["user_id"].to_numpy()
-    history_ids, history_liked = flatten(askers["history_ids"]), flatten(askers["history_liked"])
+    histories, own_ballots = opinion_matrix(askers), ballots(askers)
+    user_ids, asked_by = askers["user_id"].to_numpy(), owners(askers["target_ids"])
+    history_ids = flatten(askers["history_ids"])
     weights = flatten(askers["history_weights"]) if "history_weights" in askers.column_names else None
-    target_ids, asked_by = flatten(askers["target_ids"]), owners(askers["target_ids"])
-
-    for movie_id, questions in positions_by_value(target_ids, np.isin(target_ids, movie_ids)):
-        rows = asked_by[questions]
-        entries, asker = histories.entries(rows)
-        codes, ids = histories.codes[entries], history_ids[entries]
-        own = np.flatnonzero(ids == movie_id)
-        column, others = {}, {}
-        for name, values in counts.items():
-            column[name] = table.dense_row(np.searchsorted(movie_ids, movie_id), values)
-            own_vote = np.bincount(asker[own], own_ballots[name][entries[own]], len(rows))
-            others[name] = column[name][codes] - own_vote[asker]
-        yield Evidence(
-            movie_id=movie_id,
-            user_ids=user_ids[rows],
-            asker=asker,
-            history_ids=ids,
-            history_liked=history_liked[entries],
-            history_weights=1.0 if weights is None else weights[entries],
-            high=others["high"],
-            low=others["low"],
-            n_agree=_voters(others),
-            n_disagree=_voters(column)[codes ^ 1],
-        )
+
+    for movie_id, column, all_questions in questions_by_movie(columns, askers, opinion_matrix(columns, histories)):
+        n_voters = _voters(column)
+        for questions, entries, asker in histories.entries_in_blocks(all_questions, asked_by):
+            codes, ids = histories.codes[entries].astype(np.intp), history_ids[entries]
+            own, others = np.flatnonzero(ids == movie_id), {}
+            for name, counts in column.items():
+                own_vote = np.bincount(asker[own], own_ballots[name][entries[own]], len(questions))
+                others[name] = counts[codes] - own_vote[asker]
+            yield Evidence(
+                movie_id=movie_id,
+                user_ids=user_ids[asked_by[questions]],
+                asker=asker,
+                history_ids=ids,
+                history_liked=codes & 1,
+                history_weights=1.0 if weights is None else weights[entries],
+                high=others["high"],
+                low=others["low"],
+                n_agree=_voters(others),
+                n_disagree=n_voters[codes ^ 1],
+            )
 
 
 def _voters(counts: Mapping[str, np.ndarray]) -> np.ndarray:

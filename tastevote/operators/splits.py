@@ -7,13 +7,14 @@ row order or retried tasks, and a later job can rebuild them from the seed alone
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastevote.operators.dataset import PAIR
+from tastevote.operators.dataset import PAIR, with_user_support
 from tastevote.operators.ordering import nth_row, up_to, with_ordinals
 from tastevote.settings import SEED, TEST_FRACTION
 from tastevote.workspace import materialize
@@ -82,6 +83,23 @@ def is_held_out(numbered: DataFrame, holdout: UserHoldout) -> Column:
     return eligible & up_to(nth_row(numbered.where(eligible), ["line_no"], lambda n: min(n, holdout.limit)))
 
 
+def with_holdout_folds(ratings: DataFrame, holdouts: Sequence[UserHoldout], min_ratings: int) -> DataFrame:
+    """Add `fold`: the number, from 1, of the holdout that tests a row, or null. The holdouts' limits are ignored.
+
+    Only users with at least `min_ratings` rows are tested. Each user-movie pair must occur once, and the
+    holdouts must not overlap.
+    """
+    cases = " ".join(
+        f"WHEN user_ordinal BETWEEN {holdout.start:d} AND {holdout.stop:d} THEN {fold}"
+        for fold, holdout in enumerate(holdouts, start=1)
+    )
+    return (
+        with_user_support(ratings)
+        .selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS user_ordinal")
+        .selectExpr(*ratings.columns, f"CASE WHEN user_support < {min_ratings:d} THEN NULL {cases} END AS fold")
+    )
+
+
 def sample_users(ratings: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     """All rows of `count` random users."""
     users = ratings.select("user_id").distinct().orderBy(F.expr(_digest(seed, "user_id"))).limit(count)

@@ -10,7 +10,8 @@ The table is kept as one sparse *column* per target movie: parallel arrays `hist
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,6 +29,9 @@ COLUMN_SCHEMA = (
     "high ARRAY<DOUBLE>, low ARRAY<DOUBLE>"
 )
 
+# Codes of column entries, and by the name of each count what to add to it at those codes.
+Terms = tuple[np.ndarray, dict[str, np.ndarray]]
+
 # Up to this many, a further strip is cheaper than a further shard: histories are smaller than vote columns.
 _PREFERRED_STRIPS = 8
 _MIN_STRIP_WIDTH = 128
@@ -156,18 +160,24 @@ def opinion_matrix(rows: pa.Table, like: SparseRows | None = None, n_tags: int =
 
 def ballots(histories: pa.Table) -> dict[str, np.ndarray]:
     """What each history entry adds to the counts of the vote column of its movie."""
-    liked = flatten(histories["history_liked"]).astype(np.float64)
+    liked = flatten(histories["history_liked"])
     if "history_weights" not in histories.column_names:
         return {"high": liked, "low": 1 - liked}
     weights = flatten(histories["history_weights"])
-    return {"high": liked * weights, "low": (1 - liked) * weights, "voters": np.ones(len(liked))}
+    return {"high": liked * weights, "low": (1 - liked) * weights, "voters": np.ones_like(liked)}
+
 
+def column_counts(columns: pa.Table) -> dict[str, np.ndarray]:
+    """The counts of all entries of some vote columns, by name."""
+    return {name: flatten(columns[name]) for name in ("high", "low", "voters") if name in columns.column_names}
 
-def sum_into_column(
-    movie_id: int, matrix: SparseRows, codes: np.ndarray, terms: Mapping[str, np.ndarray]
-) -> Rows:
-    """One vote column, from terms that are addressed by the codes of `matrix`."""
-    sums = {name: np.bincount(codes, values, matrix.n_codes) for name, values in terms.items()}
+
+def sum_into_column(movie_id: int, matrix: SparseRows, blocks: Iterable[Terms]) -> Rows:
+    """One vote column, from blocks of terms that are addressed by the codes of `matrix`."""
+    sums = defaultdict(lambda: np.zeros(matrix.n_codes))
+    for codes, terms in blocks:
+        for name, values in terms.items():
+            np.add.at(sums[name], codes, values.astype(np.float64, copy=False))
     used = np.flatnonzero(np.logical_or.reduce([values != 0 for values in sums.values()]))
     history_ids, tags = matrix.decode(used)
     counts = {name: [values[used]] for name, values in sums.items()}
@@ -176,12 +186,23 @@ def sum_into_column(
 
 def merge_columns(columns: pa.Table, n_tags: int = 2) -> Iterator[Rows]:
     """Add up the partial vote columns of each movie."""
-    matrix = opinion_matrix(columns, n_tags=n_tags)
-    counts = {name: flatten(columns[name]) for name in ("high", "low", "voters") if name in columns.column_names}
+    matrix, counts = opinion_matrix(columns, n_tags=n_tags), column_counts(columns)
     for movie_id, rows in positions_by_value(columns["movie_id"].to_numpy()):
         entries, _ = matrix.entries(rows)
         terms = {name: values[entries] for name, values in counts.items()}
-        yield sum_into_column(movie_id, matrix, matrix.codes[entries], terms)
+        yield sum_into_column(movie_id, matrix, [(matrix.codes[entries], terms)])
+
+
+def tally_strip(histories: pa.Table, matrix: SparseRows, terms_of: Callable[..., Terms]) -> Iterator[Rows]:
+    """The columns of a chunk's strip. A movie's column is a sum over the histories of its raters.
+
+    `terms_of` gets the flat positions of some history entries, and for each that of its owner's vote on the movie.
+    """
+    raters = owners(histories["history_ids"])
+    in_strip = flatten(histories["history_strips"]) == histories["strip"][0].as_py()
+    for movie_id, all_votes in positions_by_value(flatten(histories["history_ids"]), in_strip):
+        blocks = matrix.entries_in_blocks(all_votes, raters)
+        yield sum_into_column(movie_id, matrix, (terms_of(entries, votes[vote]) for votes, entries, vote in blocks))
 
 
 def _tally(histories: DataFrame, grid: Grid) -> DataFrame:
@@ -192,11 +213,9 @@ def _tally(histories: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _tally_chunk(histories: pa.Table) -> Iterator[Rows]:
-    """A movie's vote column is the sum of its raters' histories, each scaled by that rater's ballot."""
     matrix, ballot = opinion_matrix(histories), ballots(histories)
-    raters = owners(histories["history_ids"])
-    in_strip = flatten(histories["history_strips"]) == histories["strip"][0].as_py()
-    for movie_id, votes in positions_by_value(flatten(histories["history_ids"]), in_strip):
-        entries, vote = matrix.entries(raters[votes])
-        terms = {name: values[votes][vote] for name, values in ballot.items()}
-        yield sum_into_column(movie_id, matrix, matrix.codes[entries], terms)
+
+    def terms_of(entries: np.ndarray, votes: np.ndarray) -> Terms:
+        return matrix.codes[entries], {name: values[votes] for name, values in ballot.items()}
+
+    return tally_strip(histories, matrix, terms_of)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,9 @@ from tastevote.operators.baselines import with_majority_votes
 from tastevote.operators.dataset import PAIR, filter_support, listed_ratings, supported_ratings
 from tastevote.operators.frames import union_labelled
 from tastevote.operators.metrics import METRICS, classification_metrics, roc_points
+from tastevote.operators.replay import score_folds
 from tastevote.operators.scoring import Variant, score_variants
-from tastevote.operators.splits import Split, hash_split, is_held_out, temporal_split, with_folds
+from tastevote.operators.splits import hash_split, temporal_split, with_folds, with_holdout_folds
 from tastevote.operators.visitors import most_rated_movies
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_current_ratings, read_rating_data, read_split, score_test_side
@@ -108,8 +108,7 @@ def cross_validation(
     """Test on each consecutive block of the ratings in turn. Fold 0 holds the mean over the folds."""
     ratings = materialize(read_current_ratings(spark, data_dir).select("line_no", *PAIR, "liked"))
     folded = materialize(with_folds(ratings, n_folds).select(*PAIR, "liked", "fold"))
-    splits = {fold: Split.where(folded, F.expr(f"fold = {fold}")) for fold in range(1, n_folds + 1)}
-    folds = classification_metrics(_score_splits(spark, splits, "fold", smoothing), {"fold": list(splits)})
+    folds = classification_metrics(score_folds(folded, n_folds, smoothing), {"fold": range(1, n_folds + 1)})
     means = (F.avg(name).alias(name) for name in METRICS)
     return folds.rollup("fold").agg(F.sum("n_test").alias("n_test"), *means).fillna({"fold": 0})
 
@@ -118,19 +117,11 @@ def user_holdout_evaluation(
     spark: SparkSession, data_dir: str, min_ratings: int = MIN_SUPPORT, smoothing: float = SMOOTHING
 ) -> DataFrame:
     """Test on ten ratings of every active user, in each of the two standard per-user holdouts."""
-    numbered = read_current_ratings(spark, data_dir).selectExpr(
-        *PAIR,
-        "liked",
-        "row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS user_ordinal",
-        f"count(*) OVER (PARTITION BY user_id) >= {min_ratings:d} AS active",
-    )
-    numbered = materialize(numbered)
-    splits = {
-        holdout.name: Split.where(numbered, F.col("active") & is_held_out(numbered, replace(holdout, limit=0)))
-        for holdout in STANDARD_HOLDOUTS
-    }
-    scored = _score_splits(spark, splits, "holdout", smoothing)
-    metrics = classification_metrics(scored, {"holdout": list(splits)}, auc_of="log_odds")
+    ratings = with_holdout_folds(read_current_ratings(spark, data_dir), STANDARD_HOLDOUTS, min_ratings)
+    names = [holdout.name for holdout in STANDARD_HOLDOUTS]
+    scored = score_folds(materialize(ratings.select(*PAIR, "liked", "fold")), len(names), smoothing)
+    named = scored.withColumn("holdout", F.element_at(F.lit(names), F.col("fold")))
+    metrics = classification_metrics(named, {"holdout": names}, auc_of="log_odds")
     return metrics.select("holdout", "n_test", *METRICS, "auc")
 
 
@@ -141,10 +132,3 @@ def temporal_holdout_evaluation(
     split = temporal_split(supported_ratings(read_rating_data(spark, data_dir), settings), settings.test_fraction)
     scored = score_test_side(split, settings.smoothing).withColumn("rating_month", utc_month("rated_at"))
     return classification_metrics(scored, ["rating_month"]).select("rating_month", "n_test", "n_no_evidence", *METRICS)
-
-
-def _score_splits(spark: SparkSession, splits: Mapping[object, Split], label: str, smoothing: float) -> DataFrame:
-    def score(split: Split) -> DataFrame:
-        return score_test_side(split, smoothing).select("liked", "log_odds", "prediction")
-
-    return union_labelled(dict(zip(splits, map_concurrently(spark, score, splits.values()))), label)

@@ -112,9 +112,10 @@ def test_shards_merge_through_several_levels(spark, set_conf):
     assert tuples(vote_cells(votes.columns)) == in_one_cell
 
 
-def test_grid_grows_with_the_data(spark):
+def test_grid_grows_with_the_data_up_to_a_task_limit(spark):
     assert Grid.sized(spark, 0, 0) == Grid(1, 1)
-    assert Grid.sized(spark, 7.5, 2**40) == Grid(8, 2**15)
+    assert Grid.sized(spark, 7.5, 2**38) == Grid(8, 2**13)
+    assert Grid.sized(spark, 7.5, 2**40) == Grid.sized(spark, 7.5, 2**50) == Grid(8, 2**14)
 
 
 @pytest.mark.parametrize("min_probability", [0.53, 0.5, 0.0])
