@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     elif result_dir:
         result.write.parquet(result_dir)
     else:
-        result.show(n_shown, truncate=60)
+        result.show(n_shown, truncate=120)
     return 0
 
 

@@ -35,6 +35,12 @@ def decision(log_odds: str = "log_odds", n_evidence: str = "n_evidence") -> Colu
     return F.expr(f"IF({n_evidence} > 0 AND {log_odds} >= 0, 1, 0)")
 
 
+def hybrid_score(content_share: str, log_odds: str = "log_odds", similarity: str = "similarity") -> Column:
+    """A weighted mean of the like probability and a cosine mapped to [0, 1]. A missing cosine counts as 0."""
+    share, closeness = F.expr(content_share), F.expr(f"(1 + coalesce({similarity}, 0)) / 2")
+    return rounded((1 - share) * probability(log_odds) + share * closeness)
+
+
 def percentage(share: str) -> Column:
     """A share as text like '91.67%'."""
     return F.expr(f"format_string('%.2f%%', bround({share} * 100, 2))")

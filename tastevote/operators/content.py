@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.functions.attributes import words
-from tastevote.functions.scores import probability, rounded
 from tastevote.functions.vectors import dot, elementwise, norm
 from tastevote.operators.frames import aggregate, salted_lookup
 from tastevote.operators.nearest import nearest_by_terms, nearest_by_vector
@@ -51,19 +50,14 @@ def similar_by_synopsis(content: DataFrame, count: int = LIST_LENGTH) -> DataFra
     return _similar_movies(word_vectors(content), nearest_by_terms, count).where("similarity > 0")
 
 
-def with_similarity(requests: DataFrame, profiles: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """Add the cosine `similarity` of the user's profile and the movie's embedding; null if either is missing."""
-    profiles = profiles.selectExpr("user_id", "vector AS profile")
-    matched = salted_lookup(requests, profiles, "user_id", "request_id").join(embeddings, "movie_id", "left")
-    return matched.select(*requests.columns, dot("profile", "vector").alias("similarity"))
-
+def with_similarity(pairs: DataFrame, profiles: DataFrame, embeddings: DataFrame, spread_by: str) -> DataFrame:
+    """Add the cosine `similarity` of the user's profile and the movie's embedding; null if either is missing.
 
-def with_hybrid_score(scored: DataFrame, content_share: float = 0.5) -> DataFrame:
-    """Add `hybrid`, a weighted mean of the like probability and the `similarity` mapped to [0, 1]."""
-    if not 0 <= content_share <= 1:
-        raise ValueError(f"content_share must lie between 0 and 1, got {content_share}")
-    hybrid = (1 - content_share) * probability() + content_share * F.expr("(1 + coalesce(similarity, 0)) / 2")
-    return scored.withColumns({"similarity": rounded("similarity"), "hybrid": rounded(hybrid)})
+    `spread_by` names a column that varies among the rows of one user.
+    """
+    profiles = profiles.selectExpr("user_id", "vector AS profile")
+    matched = salted_lookup(pairs, profiles, "user_id", spread_by).join(embeddings, "movie_id", "left")
+    return matched.select(*pairs.columns, dot("profile", "vector").alias("similarity"))
 
 
 def _similar_movies(vectors: DataFrame, nearest: Callable[..., DataFrame], count: int) -> DataFrame:

@@ -53,6 +53,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def n_even_pieces(rows: DataFrame) -> int:
+    """Into how many pieces to cut a group, so that hashing them loads all shuffle partitions about equally."""
+    return 4 * shuffle_partitions(rows)
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Ask for a broadcast of a narrow table that is known to have at most `n_rows` rows, if those are few.
 
@@ -67,6 +72,6 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
 
     The rows are salted by the column `spread_by`, and a lookup row is copied only for the salts in use.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows)}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_even_pieces(rows)}) AS _salt")
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -45,11 +45,11 @@ class Grid:
 
     @classmethod
     def sized(cls, spark: SparkSession, min_strips: float, streamed_values: int) -> Grid:
-        """A grid with enough shards to bound each task's work and to keep every core busy."""
+        """A grid with enough shards to bound each task's work and to keep every core busy; never a lone task."""
         cores, strips = spark.sparkContext.defaultParallelism, max(math.ceil(min_strips), 1)
         shards_for_size = min(math.ceil(streamed_values / _size(spark, "valuesPerShard")), _MAX_TASKS // strips)
         shards_for_cores = min(cores // strips, streamed_values // _MIN_VALUES_PER_SHARD)
-        return cls(strips, max(shards_for_size, shards_for_cores, 1))
+        return cls(strips, max(shards_for_size, shards_for_cores, 2 if strips == 1 else 1))
 
     def strip_of(self, movie_id: str = "movie_id") -> str:
         """SQL for the strip of a movie."""

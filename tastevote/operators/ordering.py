@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tastevote.operators.frames import aggregate, shuffle_partitions
+from tastevote.operators.frames import aggregate, n_even_pieces
 
 SLICE = "_slice"
 
@@ -113,7 +113,7 @@ def _histogram(rows: DataFrame, column: str, shift: int) -> list[Row]:
 
 def _with_quantile_slices(rows: DataFrame, column: str) -> DataFrame:
     """Cut the range of `column` into slices of similar size, a few for each shuffle partition."""
-    n_slices = 4 * shuffle_partitions(rows)
+    n_slices = n_even_pieces(rows)
     quantiles = rows.approxQuantile(column, [step / n_slices for step in range(n_slices)], 0.25 / n_slices)
     splits = [-math.inf, *sorted(set(quantiles or [0.0])), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)

@@ -22,15 +22,13 @@ from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.scoring import questions_by_movie, with_verdict
 from tastevote.operators.votes import (
     COLUMN_SCHEMA,
-    RatingSize,
+    Extent,
     Terms,
-    about_rated_movies,
     ballots,
     collect_histories,
     merge_columns,
     opinion_matrix,
     tally_strip,
-    vote_grid,
 )
 from tastevote.settings import SMOOTHING, check_smoothing
 from tastevote.workspace import materialize
@@ -54,6 +52,8 @@ def score_over_time(
         latest_per_key(ratings.where(f"since < {n_periods}"), [*PAIR, "since"], recency)
         .selectExpr("*", f"{age} = max({age}) {timeline} AS takes_over")
         .where("takes_over")
+        .selectExpr("*", f"liked IS DISTINCT FROM lag(liked) {timeline} AS changes_label")
+        .where("changes_label")
         .selectExpr(*PAIR, "liked", "since", f"lead(since, 1, {n_periods}) {timeline} AS until")
     )
     return _score_spans(materialize(spans), questions, n_periods, smoothing)
@@ -75,8 +75,8 @@ def _score_spans(spans: DataFrame, questions: DataFrame, n_periods: int, smoothi
     check_smoothing(smoothing)
     if not 1 <= n_periods <= MAX_PERIODS:
         raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods or folds, got {n_periods}")
-    size = RatingSize.of(spans)
-    grid = vote_grid(spans, size)
+    extent = Extent.of(spans)
+    grid = extent.grid()
     histories = collect_histories(spans, history_strips=grid.strip_of(), since="tinyint(since)", until="tinyint(until)")
     changes = grid.reduce(
         grid.scatter(histories, "user_id", "array_distinct(history_strips)"),
@@ -86,7 +86,7 @@ def _score_spans(spans: DataFrame, questions: DataFrame, n_periods: int, smoothi
     )
 
     asked = aggregate(
-        about_rated_movies(questions, spans, size),
+        extent.answerable(questions),
         ["user_id"],
         targets="collect_set(struct(movie_id, period))",
         strips=f"collect_set({grid.strip_of()})",

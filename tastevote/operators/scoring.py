@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.arrays import SparseRows, flatten, occurs_in, owners, positions_by_value
 from tastevote.functions.dates import SECONDS_PER_DAY
-from tastevote.functions.scores import decision, probability, rounded
+from tastevote.functions.scores import decision, probability, rounded, vote_weight
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Rows
-from tastevote.operators.votes import Votes, about_rated_movies, ballots, column_counts, opinion_matrix
+from tastevote.operators.ordering import top_per_group
+from tastevote.operators.votes import Votes, ballots, column_counts, opinion_matrix
 from tastevote.settings import EVALUATION_SMOOTHING, SMOOTHING, check_smoothing
 
 _EVIDENCE_SCHEMA = (
@@ -156,6 +157,16 @@ def list_evidence(votes: Votes, pairs: DataFrame) -> DataFrame:
     return _map_evidence(votes, pairs, itemize, _EVIDENCE_SCHEMA)
 
 
+def strongest_evidence(
+    evidence: DataFrame, count: int, smoothing: float = SMOOTHING, only_in_favour: bool = False
+) -> DataFrame:
+    """The rows of `list_evidence` that move each pair's log-odds most, with that `weight` and a `rank`."""
+    weighed = evidence.where("n_high > n_low" if only_in_favour else "n_agree > 0").withColumn(
+        "weight", rounded(vote_weight(smoothing=smoothing))
+    )
+    return top_per_group(weighed, PAIR, ["abs(weight) DESC", "history_movie_id"], count)
+
+
 def with_decay_weights(ratings: DataFrame, half_life_days: float) -> DataFrame:
     """Add a `weight` that is 1 for the newest rating and halves with every `half_life_days` before it."""
     if not half_life_days > 0:
@@ -167,11 +178,13 @@ def with_decay_weights(ratings: DataFrame, half_life_days: float) -> DataFrame:
 
 def _map_evidence(votes: Votes, pairs: DataFrame, emit: Callable[[Evidence], Rows], schema: str) -> DataFrame:
     """Send each asker's history to the strips that hold their targets, and look the evidence up there."""
-    n_pairs = pairs.count()
-    grid = votes.grid_for(n_pairs + min(votes.size.n_ratings, n_pairs * votes.size.n_movies))
-    answerable = about_rated_movies(pairs, votes.ratings, votes.size)
+    n_pairs, extent = pairs.count(), votes.extent
+    grid = extent.grid(n_pairs + min(extent.n_ratings, n_pairs * extent.n_movies))
     questions = aggregate(
-        answerable, ["user_id"], target_ids="collect_set(movie_id)", strips=f"collect_set({grid.strip_of()})"
+        extent.answerable(pairs),
+        ["user_id"],
+        target_ids="collect_set(movie_id)",
+        strips=f"collect_set({grid.strip_of()})",
     )
     askers = grid.scatter(questions.join(votes.histories, "user_id"), "user_id", "strips").drop("strips")
 

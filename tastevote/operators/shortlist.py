@@ -29,7 +29,7 @@ def recommend_from_shortlist(
 ) -> DataFrame:
     """Like `recommend` for every user, with about `recall` or more of the entries of the exact lists."""
     votes = votes.materialized()
-    shortlist = _shortlist(votes, rules, recall, pilot_ratings / max(votes.size.n_ratings, 1), seed)
+    shortlist = _shortlist(votes, rules, recall, pilot_ratings / max(votes.extent.n_ratings, 1), seed)
     return recommend(votes.restricted_to(shortlist), rules)
 
 

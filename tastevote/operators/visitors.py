@@ -12,6 +12,11 @@ from tastevote.operators.frames import aggregate, salted_lookup
 from tastevote.settings import LIKE_THRESHOLD, SURVEY_LENGTH
 
 
+def named_users(logins: DataFrame) -> DataFrame:
+    """The distinct ids that were typed, whether or not anyone has them."""
+    return logins.select(typed_integer("user_input").alias("user_id")).distinct()
+
+
 def check_logins(logins: DataFrame, known_users: DataFrame) -> DataFrame:
     """Add the typed `user_id` and a `status` of 'known', 'unknown' or 'malformed'.
 

@@ -39,17 +39,39 @@ _NO_STRIP = -1
 
 
 @dataclass(frozen=True)
-class RatingSize:
-    """How many ratings there are, how many movies they cover, and how many of those get a column."""
+class Extent:
+    """The size of a set of ratings, and the `targets`: those of its movies that get a vote column."""
 
     n_ratings: int
     n_movies: int
     n_targets: int
+    targets: DataFrame
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> RatingSize:
-        n_ratings, n_movies = ratings.selectExpr("count(*)", "count(DISTINCT movie_id)").first()
-        return cls(n_ratings, n_movies, n_movies)
+    def of(cls, ratings: DataFrame, wanted: DataFrame | None = None) -> Extent:
+        """Measure `ratings`. All their movies are targets, or only those that occur in `wanted`."""
+        movies = aggregate(ratings, ["movie_id"], n="count(*)")
+        if wanted is None:
+            movies = movies.selectExpr("*", "true AS is_target")
+        else:
+            movies = movies.join(wanted.selectExpr("movie_id", "true AS is_target").distinct(), "movie_id", "left")
+        totals = movies.selectExpr("coalesce(sum(n), 0)", "count(*)", "count(is_target) AS n_targets").first()
+        return cls(*totals, broadcast_if_few(movies.where("is_target").select("movie_id"), totals.n_targets))
+
+    def grid(self, n_history_entries: int | None = None) -> Grid:
+        """The grid on which histories of that total length, by default all of them, meet the vote columns.
+
+        Its strips fit in memory even if every target has votes from every movie.
+        """
+        spark = self.targets.sparkSession
+        needed = 2 * self.n_movies * self.n_targets / strip_capacity(spark)
+        preferred = min(_PREFERRED_STRIPS, spark.sparkContext.defaultParallelism, self.n_targets / _MIN_STRIP_WIDTH)
+        streamed = self.n_ratings if n_history_entries is None else n_history_entries
+        return Grid.sized(spark, max(needed, preferred), streamed)
+
+    def answerable(self, questions: DataFrame) -> DataFrame:
+        """The questions about targets. This bounds a user's set of questions, whatever ids they ask for."""
+        return questions.join(self.targets, "movie_id", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -59,22 +81,18 @@ class Votes:
     ratings: DataFrame
     histories: DataFrame
     columns: DataFrame
-    size: RatingSize
-
-    def grid_for(self, n_history_entries: int) -> Grid:
-        """The grid on which histories of that total length meet the vote columns."""
-        return vote_grid(self.ratings, replace(self.size, n_ratings=n_history_entries))
+    extent: Extent
 
     def restricted_to(self, movies: DataFrame) -> Votes:
-        """The same votes with only `movies` as targets."""
-        columns = self.columns.join(movies, "movie_id", "left_semi")
-        return replace(self, columns=columns, size=replace(self.size, n_targets=movies.count()))
+        """The same votes with fewer targets: the ids in the materialized table `movies`."""
+        extent = replace(self.extent, n_targets=movies.count(), targets=movies)
+        return replace(self, columns=extent.answerable(self.columns), extent=extent)
 
     def materialized(self) -> Votes:
         """Count now and keep the result, for callers that score more than once."""
-        parts = [self.histories, self.columns]
-        histories, columns = map_concurrently(self.ratings.sparkSession, materialize, parts)
-        return replace(self, histories=histories, columns=columns)
+        parts = [self.histories, self.columns, self.extent.targets]
+        histories, columns, targets = map_concurrently(self.ratings.sparkSession, materialize, parts)
+        return Votes(self.ratings, histories, columns, replace(self.extent, targets=targets))
 
 
 def count_votes(ratings: DataFrame, weight: str | None = None, targets: DataFrame | None = None) -> Votes:
@@ -84,21 +102,21 @@ def count_votes(ratings: DataFrame, weight: str | None = None, targets: DataFram
     the movies in that table get a column, which saves most of the work when few are asked about. The
     ratings are read more than once, so they should be a stored or materialized table.
     """
-    size = RatingSize.of(ratings)
-    grid = vote_grid(ratings, size)
+    extent = Extent.of(ratings, targets)
+    grid = extent.grid()
     entries, extra = ratings, {"history_strips": grid.strip_of()}
     if targets is not None:
-        wanted = targets.select("movie_id").distinct().selectExpr("movie_id", f"{grid.strip_of()} AS strip")
-        entries, extra = ratings.join(wanted, "movie_id", "left"), {"history_strips": f"coalesce(strip, {_NO_STRIP})"}
+        entries = ratings.join(extent.targets.selectExpr("movie_id", f"{grid.strip_of()} AS strip"), "movie_id", "left")
+        extra["history_strips"] = f"coalesce(strip, {_NO_STRIP})"
     if weight:
         extra["history_weights"] = weight
     histories = collect_histories(entries, **extra)
-    return Votes(ratings, histories.drop("history_strips"), _tally(histories, grid), size)
+    return Votes(ratings, histories.drop("history_strips"), _tally(histories, grid), extent)
 
 
 def vote_changes(old_ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
     """How the cells of the vote table move when some users' whole histories go from old to new."""
-    grid = vote_grid(new_ratings, RatingSize.of(new_ratings))
+    grid = Extent.of(new_ratings).grid()
     withdrawn = collect_histories(old_ratings, history_strips=grid.strip_of(), history_weights="-1Y")
     cast = collect_histories(new_ratings, history_strips=grid.strip_of(), history_weights="1Y")
     return vote_cells(_tally(withdrawn.unionByName(cast), grid)).where("n_high != 0 OR n_low != 0")
@@ -126,21 +144,7 @@ def votes_from_cells(cells: DataFrame, ratings: DataFrame) -> Votes:
         "CAST(entries.n_high AS ARRAY<DOUBLE>) AS high",
         "CAST(entries.n_low AS ARRAY<DOUBLE>) AS low",
     )
-    return Votes(ratings, collect_histories(ratings), columns, RatingSize.of(ratings))
-
-
-def vote_grid(ratings: DataFrame, size: RatingSize) -> Grid:
-    """A grid whose strips fit in memory even if every movie has votes from every other."""
-    spark = ratings.sparkSession
-    needed = 2 * size.n_movies * size.n_targets / strip_capacity(spark)
-    preferred = min(_PREFERRED_STRIPS, spark.sparkContext.defaultParallelism, size.n_targets / _MIN_STRIP_WIDTH)
-    return Grid.sized(spark, max(needed, preferred), size.n_ratings)
-
-
-def about_rated_movies(questions: DataFrame, ratings: DataFrame, size: RatingSize) -> DataFrame:
-    """Drop the questions about movies without ratings. This bounds a user's targets, whatever they ask for."""
-    rated = broadcast_if_few(ratings.select("movie_id").distinct(), size.n_movies)
-    return questions.join(rated, "movie_id", "left_semi")
+    return Votes(ratings, collect_histories(ratings), columns, Extent.of(ratings))
 
 
 def collect_histories(ratings: DataFrame, **extra: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastevote.functions.scores import hybrid_score, rounded
 from tastevote.operators import content
 from tastevote.operators.content import EMBEDDING_SIZE
 from tastevote.operators.dataset import valid_ratings
@@ -56,16 +57,19 @@ def hybrid_predictions(
 
     Closeness is measured on the vendor's vectors, or on those that `embed_synopses` stored at `embeddings_dir`.
     """
+    if not 0 <= content_share <= 1:
+        raise ValueError(f"content_share must lie between 0 and 1, got {content_share}")
     vectors, embedding_size = read_table(spark, data_dir, "movie_content"), EMBEDDING_SIZE
     if embeddings_dir:
         vectors = open_snapshot(spark, embeddings_dir).table("embeddings")
         embedding_size = vectors.selectExpr("max(size(embedding))").first()[0] or EMBEDDING_SIZE
-    votes = read_all_votes(spark, data_dir)
+    requests = read_table(spark, data_dir, "score_requests")
+    votes = read_all_votes(spark, data_dir, requests)
     embeddings = content.unit_embeddings(vectors, embedding_size)
     profiles = content.content_profiles(votes.ratings, embeddings, embedding_size)
-    requests = content.with_similarity(read_table(spark, data_dir, "score_requests"), profiles, embeddings)
-    blended = content.with_hybrid_score(score_pairs(votes, materialize(requests)), content_share)
-    return blended.select("request_id", "probability", "similarity", "hybrid")
+    compared = materialize(content.with_similarity(requests, profiles, embeddings, spread_by="request_id"))
+    scores = {"hybrid": hybrid_score(f"{content_share}D"), "similarity": rounded("similarity")}
+    return score_pairs(votes, compared).withColumns(scores).select("request_id", "probability", "similarity", "hybrid")
 
 
 def recommend_unrated_movies(

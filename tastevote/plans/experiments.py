@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastevote.functions.dates import utc_month
+from tastevote.functions.scores import hybrid_score
 from tastevote.operators.baselines import with_majority_votes
+from tastevote.operators.content import content_profiles, unit_embeddings, with_similarity
 from tastevote.operators.dataset import PAIR, filter_support, listed_ratings, supported_ratings
 from tastevote.operators.frames import union_labelled
 from tastevote.operators.metrics import METRICS, classification_metrics, roc_points
 from tastevote.operators.replay import score_folds
-from tastevote.operators.scoring import Variant, score_variants
+from tastevote.operators.scoring import Variant, score_pairs, score_variants, with_decay_weights
 from tastevote.operators.splits import hash_split, temporal_split, with_folds, with_holdout_folds
 from tastevote.operators.visitors import most_rated_movies
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_current_ratings, read_rating_data, read_split, score_test_side
 from tastevote.plans.splitting import N_FOLDS, STANDARD_HOLDOUTS
-from tastevote.settings import DEFAULT_SETTINGS, MIN_SUPPORT, SMOOTHING, ModelSettings
+from tastevote.settings import DEFAULT_SETTINGS, HALF_LIFE_DAYS, MIN_SUPPORT, SMOOTHING, ModelSettings
 from tastevote.sources.store import publish
+from tastevote.sources.tables import read_table
 from tastevote.workspace import map_concurrently, materialize, scratch_scope
 
 
@@ -132,3 +135,43 @@ def temporal_holdout_evaluation(
     split = temporal_split(supported_ratings(read_rating_data(spark, data_dir), settings), settings.test_fraction)
     scored = score_test_side(split, settings.smoothing).withColumn("rating_month", utc_month("rated_at"))
     return classification_metrics(scored, ["rating_month"]).select("rating_month", "n_test", "n_no_evidence", *METRICS)
+
+
+def half_life_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    half_lives: Sequence[float] = (30.0, HALF_LIFE_DAYS, 36_500.0),
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Test on the newest ratings whether letting old ones fade helps. A half-life of a century means no fading."""
+    split = temporal_split(supported_ratings(read_rating_data(spark, data_dir), settings), settings.test_fraction)
+
+    def score(days: float) -> DataFrame:
+        votes = count_votes(with_decay_weights(split.train, days), weight="weight")
+        return score_pairs(votes, split.test, settings.smoothing)
+
+    half_lives = [float(days) for days in half_lives]
+    scored = union_labelled(dict(zip(half_lives, map_concurrently(spark, score, half_lives))), "half_life_days")
+    metrics = classification_metrics(scored, {"half_life_days": half_lives}, auc_of="log_odds")
+    return metrics.select("half_life_days", "n_test", *METRICS, "auc")
+
+
+def hybrid_share_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    shares: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Test how much say content similarity should have in the hybrid score, which predicts a like from 0.5."""
+    split = read_split(spark, data_dir, settings)
+    embeddings = unit_embeddings(read_table(spark, data_dir, "movie_content"))
+    profiles = content_profiles(split.train, embeddings)
+    compared = with_similarity(score_test_side(split, settings.smoothing), profiles, embeddings, spread_by="movie_id")
+    shares = [float(share) for share in shares]
+    scored = (
+        compared.withColumn("content_share", F.explode(F.lit(shares)))
+        .withColumn("hybrid", hybrid_score("content_share"))
+        .withColumn("prediction", F.expr("IF(hybrid >= 0.5, 1, 0)"))
+    )
+    metrics = classification_metrics(scored, {"content_share": shares}, auc_of="hybrid")
+    return metrics.select("content_share", "n_test", *METRICS, "auc")

@@ -10,8 +10,16 @@ from tastevote.operators.frames import union_labelled
 from tastevote.operators.ordering import with_ordinals
 from tastevote.plans.inputs import read_rating_data, read_rating_files
 from tastevote.settings import DEFAULT_SETTINGS, ModelSettings
-from tastevote.sources.delimited import LAYOUTS, RATING_FILE, good_rows, parse_lines, read_lines, rejected_lines
-from tastevote.sources.inference import profile_fields
+from tastevote.sources.delimited import (
+    LAYOUTS,
+    RATING_FILE,
+    FileLayout,
+    good_rows,
+    parse_lines,
+    read_lines,
+    rejected_lines,
+)
+from tastevote.sources.inference import parse_inferred, profile_fields
 from tastevote.sources.store import publish
 from tastevote.sources.tables import table_path
 from tastevote.workspace import scratch_scope
@@ -22,9 +30,8 @@ def load_files(spark: SparkSession, kind: str, input_path: str, output_dir: str
 
     Every good line gives a row, repeats included. Bad lines go to the table `rejected` and stop nothing.
     """
-    if kind not in LAYOUTS:
-        raise ValueError(f"kind must be one of {list(LAYOUTS)}, got {kind!r}")
-    parsed = parse_lines(read_lines(spark, input_path, LAYOUTS[kind], ordered=False), LAYOUTS[kind])
+    layout = _layout(kind)
+    parsed = parse_lines(read_lines(spark, input_path, layout, ordered=False), layout)
     rows = good_rows(parsed).drop("line_id")
     if kind == "ratings":
         rows = rows.withColumn("liked", liked())
@@ -55,6 +62,12 @@ def infer_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(profiles, "source")
 
 
+def load_with_inferred_types(spark: SparkSession, data_dir: str, kind: str = "movies") -> DataFrame:
+    """Read the delivered lines of one kind without a declared schema, with the types that their values suggest."""
+    layout = _layout(kind)
+    return parse_inferred(read_lines(spark, table_path(data_dir, layout.line_table), layout), layout.separator)
+
+
 def number_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every delivered rating line overall, within its file, and among the lines of its first word."""
     lines = read_lines(spark, table_path(data_dir, "rating_lines"), RATING_FILE)
@@ -95,3 +108,9 @@ def build_dataset_from_files(
     """Store the dataset of the rating, user and movie lines delivered to a data folder."""
     paths = (table_path(data_dir, layout.line_table) for layout in LAYOUTS.values())
     return assemble_dataset(spark, *paths, output_dir, settings)
+
+
+def _layout(kind: str) -> FileLayout:
+    if kind not in LAYOUTS:
+        raise ValueError(f"kind must be one of {list(LAYOUTS)}, got {kind!r}")
+    return LAYOUTS[kind]

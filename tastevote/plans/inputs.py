@@ -63,9 +63,9 @@ def read_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def read_all_votes(spark: SparkSession, data_dir: str) -> Votes:
-    """The votes of all current ratings, with nothing filtered or held out."""
-    return count_votes(materialize(read_current_ratings(spark, data_dir).select(*PAIR, "liked")))
+def read_all_votes(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> Votes:
+    """The votes of all current ratings, with nothing filtered or held out, on all movies or those in `targets`."""
+    return count_votes(materialize(read_current_ratings(spark, data_dir).select(*PAIR, "liked")), targets=targets)
 
 
 def read_answers(spark: SparkSession, answers_path: str, like_threshold: float = LIKE_THRESHOLD) -> DataFrame:

@@ -110,6 +110,15 @@ def update_catalog(spark: SparkSession, store_dir: str, delivery_path: str) -> D
     return with_change_types(merged.table("movies"), merged.table("changed_movies"), ["movie_id"])
 
 
+def show_published(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    """Read a table that some job published, or without a name list the tables and the folders that hold them."""
+    stored = open_snapshot(spark, location)
+    if table:
+        return stored.table(table)
+    listing = [(stored.version, name, folder) for name in stored.tables for folder in stored.folders(name)]
+    return spark.createDataFrame(listing, "version INT, table STRING, folder STRING")
+
+
 def _merge_events(stored: Snapshot, events_path: str) -> tuple[DataFrame, dict[str, Change]]:
     """The ratings that events change, and the tables to publish for that."""
     events = read_path(stored.spark, events_path, "rating_events")

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastevote.functions.scores import rounded, vote_weight
 from tastevote.operators.dataset import PAIR, with_titles
-from tastevote.operators.ordering import top_per_group
-from tastevote.operators.scoring import list_evidence, score_likelihoods, score_pairs, with_decay_weights
+from tastevote.operators.scoring import (
+    list_evidence,
+    score_likelihoods,
+    score_pairs,
+    strongest_evidence,
+    with_decay_weights,
+)
 from tastevote.operators.votes import count_votes, votes_from_cells
 from tastevote.plans.inputs import read_all_votes, read_current_ratings
-from tastevote.settings import EVALUATION_SMOOTHING, SMOOTHING
+from tastevote.settings import EVALUATION_SMOOTHING, HALF_LIFE_DAYS, SMOOTHING
 from tastevote.sources.store import open_snapshot
 from tastevote.sources.tables import read_table
 from tastevote.workspace import materialize
 
-HALF_LIFE_DAYS = 180.0
-
 _VERDICT = ["n_evidence", "log_odds", "probability", "prediction"]
 
 
@@ -27,19 +29,19 @@ def predict_likes(
 
     With `votes_dir`, the vote table that `cooccurrence_counts` stored there is used instead of counting.
     """
+    requests = read_table(spark, data_dir, "score_requests")
     if votes_dir:
         stored = open_snapshot(spark, votes_dir)
         votes = votes_from_cells(stored.table("votes"), stored.table("ratings"))
     else:
-        votes = read_all_votes(spark, data_dir)
-    scored = score_pairs(votes, read_table(spark, data_dir, "score_requests"), smoothing)
-    return scored.select("request_id", *PAIR, *_VERDICT)
+        votes = read_all_votes(spark, data_dir, requests)
+    return score_pairs(votes, requests, smoothing).select("request_id", *PAIR, *_VERDICT)
 
 
 def class_likelihoods(spark: SparkSession, data_dir: str, smoothing: float = EVALUATION_SMOOTHING) -> DataFrame:
     """Give for each request the log-likelihoods of a like and of a dislike, and the verdict they lead to."""
     requests = read_table(spark, data_dir, "score_requests")
-    scored = score_likelihoods(read_all_votes(spark, data_dir), requests, smoothing)
+    scored = score_likelihoods(read_all_votes(spark, data_dir, requests), requests, smoothing)
     return scored.select("request_id", "log_high", "log_low", "probability", "prediction")
 
 
@@ -48,23 +50,22 @@ def time_decayed_predictions(
 ) -> DataFrame:
     """Score each request with older ratings, the user's and the witnesses', counting for less."""
     ratings = materialize(read_current_ratings(spark, data_dir).select(*PAIR, "liked", "rated_at"))
-    votes = count_votes(with_decay_weights(ratings, half_life_days), weight="weight")
-    scored = score_pairs(votes, read_table(spark, data_dir, "score_requests"), smoothing)
-    return scored.select("request_id", *_VERDICT)
+    requests = read_table(spark, data_dir, "score_requests")
+    votes = count_votes(with_decay_weights(ratings, half_life_days), weight="weight", targets=requests)
+    return score_pairs(votes, requests, smoothing).select("request_id", *_VERDICT)
 
 
 def evidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for each requested pair and history movie, the like-minded users and their votes on the target."""
-    return list_evidence(read_all_votes(spark, data_dir), read_table(spark, data_dir, "score_requests"))
+    requests = read_table(spark, data_dir, "score_requests")
+    return list_evidence(read_all_votes(spark, data_dir, requests), requests)
 
 
 def explain_predictions(
     spark: SparkSession, data_dir: str, n_reasons: int = 3, smoothing: float = SMOOTHING
 ) -> DataFrame:
     """Name the history movies that push each requested prediction hardest, in either direction."""
-    evidence = evidence_counts(spark, data_dir).where("n_agree > 0")
-    weighed = evidence.withColumn("weight", rounded(vote_weight(smoothing=smoothing)))
-    reasons = top_per_group(weighed, PAIR, ["abs(weight) DESC", "history_movie_id"], n_reasons)
+    reasons = strongest_evidence(evidence_counts(spark, data_dir), n_reasons, smoothing)
     titled = with_titles(reasons, read_table(spark, data_dir, "movies"), "history_movie_id", "history_title")
     history_movie = ["history_movie_id", "history_title", "history_liked"]
     return titled.select(*PAIR, "rank", *history_movie, "n_high", "n_low", "weight")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import PAIR, with_titles
 from tastevote.operators.ranking import ListRules, best_audiences, follow_up_movies, recommend, recommend_per_genre
+from tastevote.operators.scoring import list_evidence, strongest_evidence, with_decay_weights
 from tastevote.operators.shortlist import PILOT_RATINGS, recommend_from_shortlist
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_all_votes, read_split
-from tastevote.settings import DEFAULT_SETTINGS, LIST_LENGTH, MIN_PROBABILITY, SMOOTHING, ModelSettings
+from tastevote.settings import DEFAULT_SETTINGS, HALF_LIFE_DAYS, LIST_LENGTH, MIN_PROBABILITY, SMOOTHING, ModelSettings
 from tastevote.sources.store import publish
 from tastevote.sources.tables import read_table
-from tastevote.workspace import scratch_scope
+from tastevote.workspace import materialize, scratch_scope
 
 
 def recommend_all_users(
@@ -47,6 +48,36 @@ def approx_recommendations(
     return lists.select(*PAIR, "rank", "log_odds")
 
 
+def time_decayed_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    half_life_days: float = HALF_LIFE_DAYS,
+    length: int = LIST_LENGTH,
+    min_probability: float = MIN_PROBABILITY,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """List every user's best unseen movies by their present taste: older ratings count for less."""
+    train = with_decay_weights(read_split(spark, data_dir, settings).train, half_life_days)
+    lists = recommend(count_votes(train, weight="weight"), ListRules(length, min_probability, settings.smoothing))
+    return lists.select("user_id", "rank", "movie_id", "log_odds", "probability")
+
+
+def explain_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    length: int = LIST_LENGTH,
+    min_probability: float = MIN_PROBABILITY,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Give each list entry its "because you liked...": the history movie that speaks most strongly for it."""
+    votes = count_votes(read_split(spark, data_dir, settings).train).materialized()
+    lists = materialize(recommend(votes, ListRules(length, min_probability, settings.smoothing)))
+    reasons = strongest_evidence(list_evidence(votes, lists), 1, settings.smoothing, only_in_favour=True)
+    explained = lists.join(reasons.drop("rank").hint("merge"), PAIR, "left")
+    titled = with_titles(explained, read_table(spark, data_dir, "movies"), "history_movie_id", "history_title")
+    return titled.select("user_id", "rank", "movie_id", "history_movie_id", "history_title", "history_liked", "weight")
+
+
 def recommend_by_genre(
     spark: SparkSession,
     data_dir: str,

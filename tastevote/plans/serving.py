@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tastevote.functions.scores import percentage
 from tastevote.operators.dataset import PAIR, with_titles
 from tastevote.operators.ranking import ListRules, recommend
-from tastevote.operators.visitors import check_logins, most_rated_movies, newcomer_ratings, unserved_respondents
+from tastevote.operators.visitors import (
+    check_logins,
+    most_rated_movies,
+    named_users,
+    newcomer_ratings,
+    unserved_respondents,
+)
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_answers, read_split
 from tastevote.plans.training import fit_model
@@ -101,6 +107,13 @@ def validate_logins(spark: SparkSession, data_dir: str, model_dir: str | None =
     return logins.select("request_id", "user_id", "status")
 
 
+def login_histories(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show what the model knows about each user who logged in: the ratings that their list is based on."""
+    model = _model(spark, data_dir, model_dir)
+    histories = model.ratings.join(named_users(read_table(spark, data_dir, "login_requests")), "user_id", "left_semi")
+    return with_titles(histories, model.titles).select(*PAIR, "title", "rating", "liked")
+
+
 def survey_movies(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, survey_length: int = SURVEY_LENGTH
 ) -> DataFrame:

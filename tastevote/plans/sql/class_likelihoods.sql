@@ -1,7 +1,9 @@
 WITH $requests,
 $evidence,
 sums AS (
-    SELECT user_id, movie_id, sum(ln((n_high + 1) / (n_high + n_low + 2))) AS high, sum(ln((n_low + 1) / (n_high + n_low + 2))) AS low,
+    SELECT user_id, movie_id,
+           sum(ln((n_high + 1) / (n_high + n_low + 2))) AS high,
+           sum(ln((n_low + 1) / (n_high + n_low + 2))) AS low,
            round(high - low, 9) AS z
     FROM evidence
     WHERE n_high + n_low > 0

@@ -11,6 +11,10 @@ fates AS (
     FROM ratings
 )
 SELECT outcome, count(line_no) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
-FROM (SELECT unnest(['invalid_rating', 'superseded', 'unknown_user', 'unknown_movie', 'sparse_user', 'sparse_movie', 'kept']) AS outcome)
+FROM (
+    SELECT unnest([
+        'invalid_rating', 'superseded', 'unknown_user', 'unknown_movie', 'sparse_user', 'sparse_movie', 'kept'
+    ]) AS outcome
+)
 LEFT JOIN fates USING (outcome)
 GROUP BY outcome

@@ -27,6 +27,8 @@ counts AS (
     GROUP BY ALL
 )
 SELECT source, field_no,
-       CASE WHEN n_empty + n_number < n OR n_empty = n THEN 'string' WHEN n_number > n_integer THEN 'double' ELSE 'bigint' END AS inferred_type,
+       CASE WHEN n_empty + n_number < n OR n_empty = n THEN 'string'
+            WHEN n_number > n_integer THEN 'double'
+            ELSE 'bigint' END AS inferred_type,
        n_empty, n_integer, n_number - n_integer AS n_decimal, n - n_empty - n_number AS n_text
 FROM counts

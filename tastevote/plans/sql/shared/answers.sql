@@ -1,6 +1,10 @@
 answers AS (
     SELECT DISTINCT answer_id, user_id, movie_id,
-           try_cast(regexp_extract(answer, '^[[:space:]]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[[:space:]]*$', 1) AS DOUBLE) AS number
+           try_cast(
+               regexp_extract(
+                   answer, '^[[:space:]]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[[:space:]]*$', 1
+               ) AS DOUBLE
+           ) AS number
     FROM survey_answers
 ),
 settled AS (

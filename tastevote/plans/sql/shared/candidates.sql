@@ -3,7 +3,8 @@ $votes,
 candidates AS MATERIALIZED (
     SELECT *, 1 / (1 + exp(-log_odds)) AS probability
     FROM (
-        SELECT p.run, p.user_id, v.movie_id, round(sum(ln((n_high + 0.1::DOUBLE) / (n_low + 0.1::DOUBLE))), 9) AS log_odds
+        SELECT p.run, p.user_id, v.movie_id,
+               round(sum(ln((n_high + 0.1::DOUBLE) / (n_low + 0.1::DOUBLE))), 9) AS log_odds
         FROM profiles p JOIN votes v ON v.run = p.run AND v.history_movie_id = p.movie_id AND v.history_liked = p.liked
         GROUP BY ALL
     ) ANTI JOIN profiles USING (run, user_id, movie_id)

@@ -1,6 +1,9 @@
 $movie_text,
 file_movies AS (
-    SELECT line_id, try_cast(trim(f[1]) AS BIGINT) AS movie_id, nullif(f[2], '') AS title, nullif(f[3], '') AS release_date,
+    SELECT line_id,
+           try_cast(trim(f[1]) AS BIGINT) AS movie_id,
+           nullif(f[2], '') AS title,
+           nullif(f[3], '') AS release_date,
            nullif(f[4], '') AS video_release_date, nullif(f[5], '') AS imdb_url,
            flags[1] AS genre_unknown, flags[2] AS genre_action, flags[3] AS genre_adventure,
            flags[4] AS genre_animation, flags[5] AS genre_children, flags[6] AS genre_comedy,

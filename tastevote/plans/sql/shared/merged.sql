@@ -1,7 +1,11 @@
 $kept,
 $valid_events,
 versions AS MATERIALIZED (
-    SELECT user_id, movie_id, rating, rated_at, liked, false AS is_event, line_no AS serial, NULL::DATE AS arrival_day FROM kept
+    SELECT user_id, movie_id, rating, rated_at, liked,
+           false AS is_event,
+           line_no AS serial,
+           NULL::DATE AS arrival_day
+    FROM kept
     UNION ALL
     SELECT user_id, movie_id, rating, rated_at, liked, true, event_id, arrived_at::DATE FROM valid_events
 ),

@@ -5,7 +5,9 @@ outcomes AS (
            count(*) FILTER (liked = 1 AND prediction = 0) AS fn, count(*) FILTER (liked = 0 AND prediction = 0) AS tn,
            sum(mid_rank) FILTER (liked = 1) AS liked_ranks
     FROM (
-        SELECT *, rank() OVER (PARTITION BY part ORDER BY log_odds) + (count(*) OVER (PARTITION BY part, log_odds) - 1) / 2 AS mid_rank
+        SELECT *,
+               rank() OVER (PARTITION BY part ORDER BY log_odds)
+                   + (count(*) OVER (PARTITION BY part, log_odds) - 1) / 2 AS mid_rank
         FROM judged
     )
     GROUP BY part

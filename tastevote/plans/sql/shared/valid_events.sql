@@ -1 +1,3 @@
-valid_events AS MATERIALIZED (SELECT DISTINCT *, (rating >= 4)::INT AS liked FROM rating_events WHERE rating BETWEEN 1 AND 5)
+valid_events AS MATERIALIZED (
+    SELECT DISTINCT *, (rating >= 4)::INT AS liked FROM rating_events WHERE rating BETWEEN 1 AND 5
+)

@@ -1,6 +1,9 @@
 WITH $valid_events,
 days AS (
-    SELECT make_timestamp(rated_at * 1000000)::DATE AS rating_day, movie_id, count(*) AS n_ratings, sum(liked)::BIGINT AS n_liked
+    SELECT make_timestamp(rated_at * 1000000)::DATE AS rating_day,
+           movie_id,
+           count(*) AS n_ratings,
+           sum(liked)::BIGINT AS n_liked
     FROM valid_events
     WHERE arrived_at <= make_timestamp(rated_at * 1000000) + INTERVAL 24 HOUR
     GROUP BY ALL

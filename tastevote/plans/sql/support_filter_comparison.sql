@@ -14,5 +14,7 @@ test AS (FROM sides WHERE is_test),
 $served,
 judged AS (SELECT run AS part, * FROM scored),
 $metrics
-SELECT part AS min_support, (SELECT count(*) FROM train WHERE run = part) AS n_train, n_test, accuracy, "precision", recall, f1, auc
+SELECT part AS min_support,
+       (SELECT count(*) FROM train WHERE run = part) AS n_train,
+       n_test, accuracy, "precision", recall, f1, auc
 FROM metrics

@@ -1,10 +1,6 @@
-WITH $dataset,
-sides AS MATERIALIZED (
-    SELECT 0 AS run, *, row_number() OVER (ORDER BY rated_at DESC, line_no DESC) <= (count(*) OVER () + 4) // 5 AS is_test
-    FROM dataset
-),
-train AS (FROM sides WHERE NOT is_test),
-test AS (FROM sides WHERE is_test),
+WITH $temporal_sides,
+train AS (SELECT 0 AS run, * FROM sides WHERE NOT is_test),
+test AS (SELECT 0 AS run, * FROM sides WHERE is_test),
 $served,
 judged AS (SELECT strftime(make_timestamp(rated_at * 1000000), '%Y-%m') AS part, * FROM scored),
 $metrics

@@ -1,6 +1,8 @@
 WITH $kept,
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS ordinal, count(*) OVER (PARTITION BY user_id) AS n_rated
+    SELECT *,
+           row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS ordinal,
+           count(*) OVER (PARTITION BY user_id) AS n_rated
     FROM kept
 ),
 sides AS MATERIALIZED (

@@ -16,6 +16,9 @@ angles AS (
     )
     GROUP BY user_id
 )
-SELECT user_id, n_ratings, avg(liked) FILTER (early) AS early_liked_share, avg(liked) FILTER (NOT early) AS late_liked_share, genre_similarity
+SELECT user_id, n_ratings,
+       avg(liked) FILTER (early) AS early_liked_share,
+       avg(liked) FILTER (NOT early) AS late_liked_share,
+       genre_similarity
 FROM halves LEFT JOIN angles USING (user_id)
 GROUP BY ALL

@@ -1,6 +1,11 @@
 SELECT *,
-       CASE WHEN user_ordinal <= 10 AND count(*) FILTER (user_ordinal <= 10) OVER so_far <= 100000 THEN 'test' ELSE 'base' END AS ua,
-       CASE WHEN user_ordinal BETWEEN 11 AND 20 AND count(*) FILTER (user_ordinal BETWEEN 11 AND 20) OVER so_far <= 100000
+       CASE WHEN user_ordinal <= 10 AND count(*) FILTER (user_ordinal <= 10) OVER so_far <= 100000 THEN 'test'
+            ELSE 'base' END AS ua,
+       CASE WHEN user_ordinal BETWEEN 11 AND 20
+                 AND count(*) FILTER (user_ordinal BETWEEN 11 AND 20) OVER so_far <= 100000
             THEN 'test' ELSE 'base' END AS ub
-FROM (SELECT line_no, user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS user_ordinal FROM ratings)
+FROM (
+    SELECT line_no, user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS user_ordinal
+    FROM ratings
+)
 WINDOW so_far AS (ORDER BY line_no)

@@ -23,6 +23,8 @@ from tastevote.workspace import map_concurrently, materialize, scratch_scope
 SAMPLED_USERS = 5
 SAMPLED_ROWS = 300
 
+_SPOT_CHECK_COLUMNS = [*PAIR, "rating", "liked", "probability", "prediction"]
+
 
 def train_model(
     spark: SparkSession,
@@ -115,6 +117,28 @@ def evaluate_saved_model(
     return metrics
 
 
+def spot_check_users(
+    spark: SparkSession, data_dir: str, n_users: int = SAMPLED_USERS, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Show the predictions behind the figures of `train_model`: every test row of the sampled users."""
+    split = read_split(spark, data_dir, settings)
+    sample = materialize(sample_users(split.test, n_users, settings.seed))
+    return _score_few(split.train, sample, settings.smoothing).select(*_SPOT_CHECK_COLUMNS)
+
+
+def spot_check_rows(
+    spark: SparkSession,
+    data_dir: str,
+    n_rows: int = SAMPLED_ROWS,
+    smoothing: float = EVALUATION_SMOOTHING,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Show the predictions behind the figures of `evaluate_saved_model`: the sampled test rows."""
+    split = read_split(spark, data_dir, settings)
+    sample = materialize(sample_rows(split.test, n_rows, settings.seed))
+    return _score_few(split.train, sample, smoothing).select(*_SPOT_CHECK_COLUMNS)
+
+
 def _train(
     data: RatingData, model_dir: str | None, settings: ModelSettings, n_users: int, reports: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tastevote.filesystem import FileSystem
 from tastevote.operators.frames import upserted
 from tastevote.operators.ordering import latest_per_key
+from tastevote.reporting import log
 from tastevote.workspace import map_concurrently, output_folder
 
 _MANIFEST_NAME = re.compile(r"[0-9]{10}\.json")
@@ -73,6 +74,8 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         """The rows of a table in this version. Later versions do not affect them."""
         folders, entry = self.folders(name), self.tables[name]
+        if "schema" not in entry:
+            raise ValueError(f"'{name}' is not a table. Its files are in {folders[0]}.")
         read, keys = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet, entry["keys"]
         if not keys:
             return read(*folders)
@@ -99,6 +102,7 @@ class Snapshot:
         draft = f"{self.location}/versions/draft-{run}"
         files.create_text(draft, json.dumps(manifest))
         files.rename(draft, f"{self.location}/versions/{version:010d}.json")
+        log.info("Published %s as version %d of %s", ", ".join(changes), version, self.location)
         return Snapshot(self.spark, self.location, version, **manifest)
 
     def _write(self, name: str, change: Change, folder: str) -> dict:

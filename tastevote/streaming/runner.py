@@ -53,15 +53,16 @@ def run_streams(
     tagged = [stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items()]
     merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     spark = merged.sparkSession
+    state = open_snapshot(spark, location)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal state
         with scratch_scope(spark):
             # Spark advances its state only as a batch is read, so even a repeated batch is read in full.
             rows = materialize(batch, spark)
-            state = open_snapshot(spark, location)
             if _BATCH_ID not in state.properties or state.properties[_BATCH_ID] < batch_id:
                 parts = {name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in streams}
-                state.commit(handle(state, **parts), {_BATCH_ID: batch_id})
+                state = state.commit(handle(state, **parts), {_BATCH_ID: batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = merged.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)
@@ -71,7 +72,7 @@ def run_streams(
     finally:
         query.stop()
 
-    if _BATCH_ID not in open_snapshot(spark, location).properties:
+    if _BATCH_ID not in state.properties:
         # Nothing has landed yet. Readers should still find the tables, empty.
         publish_batch(spark.createDataFrame([], merged.schema), -1)
-    return open_snapshot(spark, location)
+    return state

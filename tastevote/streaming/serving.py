@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tastevote.functions.parsing import typed_integer
 from tastevote.operators.frames import aggregate
 from tastevote.operators.ranking import ListRules, recommend
 from tastevote.operators.scoring import score_pairs
-from tastevote.operators.visitors import check_logins
+from tastevote.operators.visitors import check_logins, named_users
 from tastevote.operators.votes import count_votes
 from tastevote.sources.models import Model
 from tastevote.sources.store import Append, Snapshot
@@ -36,8 +35,7 @@ def answer_logins(
         votes = count_votes(model.ratings).materialized()
 
         def handle(state: Snapshot, logins: DataFrame) -> dict:
-            named = logins.select(typed_integer("user_input").alias("user_id")).distinct()
-            profiles = materialize(model.ratings.join(named, "user_id", "left_semi"))
+            profiles = materialize(model.ratings.join(named_users(logins), "user_id", "left_semi"))
             in_order = "sort_array(collect_list(struct(rank, movie_id))).movie_id"
             lists = aggregate(recommend(votes, rules, profiles), ["user_id"], movie_ids=in_order)
             known_users = profiles.select("user_id").distinct().join(lists, "user_id", "left")

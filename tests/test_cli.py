@@ -50,3 +50,11 @@ def test_train_then_serve(spark, run, awkward_dir, tmp_path, capsys, caplog):
     assert run("serve_logins", tmp_path, requests, "--length", "2") == 0
     assert "confidence" in capsys.readouterr().out
     assert "accuracy 0." in caplog.text and "Refused logins: malformed" in caplog.text
+
+
+def test_published_tables_can_be_listed_and_exported(spark, run, awkward_dir, tmp_path, capsys):
+    assert run("load_users", awkward_dir, "--output-dir", tmp_path / "out", "--show", "0") == 0
+    assert run("show_published", tmp_path / "out") == 0
+    assert "rejected" in capsys.readouterr().out
+    assert run("show_published", tmp_path / "out", "--table", "rejected", "--save-result", tmp_path / "copy") == 0
+    assert spark.read.parquet(str(tmp_path / "copy")).count() == 2

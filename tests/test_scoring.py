@@ -95,7 +95,7 @@ def test_scores_equal_exact_fractions(spark, fine_grid, source):
     votes = count_votes(rows, targets=asked if source == "counted for the targets" else None)
     if source == "stored cells":
         votes = votes_from_cells(vote_cells(votes.columns), rows)
-    grid = votes.grid_for(len(ratings))
+    grid = votes.extent.grid()
     assert grid.strips > 1 and grid.shards > 1
     scored = score_pairs(votes, asked).collect()
     assert len(scored) == asked.count()
@@ -108,12 +108,12 @@ def test_shards_merge_through_several_levels(spark, set_conf):
     in_one_cell = tuples(vote_cells(count_votes(ratings).columns))
     set_conf("spark.tastevote.valuesPerShard", 8)
     votes = count_votes(ratings)
-    assert votes.grid_for(votes.size.n_ratings).shards > 32
+    assert votes.extent.grid().shards > 32
     assert tuples(vote_cells(votes.columns)) == in_one_cell
 
 
 def test_grid_grows_with_the_data_up_to_a_task_limit(spark):
-    assert Grid.sized(spark, 0, 0) == Grid(1, 1)
+    assert Grid.sized(spark, 0, 0) == Grid(1, 2)
     assert Grid.sized(spark, 7.5, 2**38) == Grid(8, 2**13)
     assert Grid.sized(spark, 7.5, 2**40) == Grid.sized(spark, 7.5, 2**50) == Grid(8, 2**14)
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,7 +32,8 @@ START = int(FEED_START.replace(tzinfo=dt.UTC).timestamp())
 def land(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def land_events(data_dir, *events):
@@ -42,6 +45,13 @@ def land_events(data_dir, *events):
     land(data_dir, "rating_events", table("rating_events", rows))
 
 
+def wait_for_batch(spark, output_dir, batch_id):
+    deadline = time.monotonic() + 120
+    while open_snapshot(spark, output_dir).properties.get("batch_id") != batch_id:
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.fixture(scope="module")
 def resumed_results(request, spark, awkward_dir, tmp_path_factory):
     tables, root, model_dir = awkward_data.tables(), tmp_path_factory.mktemp("feeds"), fit_model(spark, awkward_dir)
@@ -128,3 +138,20 @@ def test_raw_files_are_ingested_as_they_land(spark, tmp_path):
 def test_serving_needs_a_model(spark, awkward_dir, tmp_path, name):
     with pytest.raises(ModelError, match="Run train_model first"):
         getattr(streams, name)(spark, awkward_dir, model_dir=str(tmp_path))
+
+
+def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, tmp_path):
+    land_events(tmp_path, (1, 4.0, 0, 0))
+    output_dir, others = str(tmp_path / "out"), {query.id for query in spark.streams.active}
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_latest_ratings, spark, str(tmp_path), output_dir, Pace(interval="1 second"))
+        try:
+            wait_for_batch(spark, output_dir, 0)
+            land_events(tmp_path, (2, 1.0, 1, 0))
+            wait_for_batch(spark, output_dir, 1)
+        finally:
+            for query in spark.streams.active:
+                if query.id not in others:
+                    query.processAllAvailable()
+                    query.stop()
+        assert tuples(job.result(), "event_id", "n_events") == [(2, 2)]
