@@ -14,6 +14,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tastevote.plans.catalog import jobs
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = create_session(f"tastevote {name}", dict(conf))
     try:
         result = jobs()[name](spark, **options)
-    except (ModelError, FileNotFoundError, ValueError) as error:
+    except (ModelError, AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
     if not isinstance(result, DataFrame):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from tastevote.settings import DEFAULT_SETTINGS, LIKE_THRESHOLD, MIN_SUPPORT, Mo
 from tastevote.workspace import materialize
 
 PAIR = ["user_id", "movie_id"]
-RATING_COLUMNS = [*PAIR, "rating", "rated_at", "liked"]
+LABEL_COLUMNS = (*PAIR, "liked")
+RATING_COLUMNS = (*PAIR, "rating", "rated_at", "liked")
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,11 @@ def listed_ratings(data: RatingData, like_threshold: float = LIKE_THRESHOLD) ->
     return only_listed(current_ratings(data.ratings, like_threshold), data.users, data.movies)
 
 
-def supported_ratings(data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The rows of the dataset, without the user and movie fields."""
-    listed = listed_ratings(data, settings.like_threshold)
+def supported_ratings(
+    data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS, columns: Sequence[str] = RATING_COLUMNS
+) -> DataFrame:
+    """The rows of the dataset. They pass through a written table, so name only the `columns` that are needed."""
+    listed = listed_ratings(data, settings.like_threshold).select(*columns)
     return filter_support(listed, settings.min_user_ratings, settings.min_movie_ratings)
 
 

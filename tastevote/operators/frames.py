@@ -68,7 +68,7 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table with one row per `key` to rows in which one key, or null, may be very frequent.
+    """Left-join `lookup` to rows in which one value of `key`, or null, may be very frequent.
 
     The rows are salted by the column `spread_by`, and a lookup row is copied only for the salts in use.
     """

@@ -33,7 +33,7 @@ _ARROW_BATCH_BYTES = 1 << 20
 _MIN_VALUES_PER_SHARD = 1 << 14
 # Beyond this many tasks, shards grow longer instead. They are streamed, so that costs time but no memory.
 _MAX_TASKS = 1 << 17
-_MERGE_FAN_IN = 32
+_TREE_WIDTH = 32
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class Grid:
         """
         summaries, grid = self._fold(scattered, summarize, merge, schema), self
         while grid.shards > 1:
-            grid = Grid(self.strips, math.ceil(grid.shards / _MERGE_FAN_IN))
+            grid = Grid(self.strips, math.ceil(grid.shards / _TREE_WIDTH))
             placed = summaries.selectExpr(
                 "*", f"{self.strip_of()} AS strip", f"spark_partition_id() % {grid.shards} AS shard"
             )
@@ -92,12 +92,7 @@ class Grid:
         schema: str,
     ) -> DataFrame:
         """Call `compute` with each strip of `movies`, sorted by `movie_id`, and each chunk sent to it."""
-        held = movies.selectExpr(
-            f"{self.strip_of()} AS strip",
-            f"explode(sequence(0, {self.shards - 1})) AS shard",
-            f"struct({', '.join(movies.columns)}) AS held",
-            f"{_blank_row(scattered)} AS streamed",
-        )
+        held = self._copy_to_shards(movies).selectExpr("strip", "shard", "held", f"{_blank_row(scattered)} AS streamed")
         streamed = scattered.selectExpr("strip", "shard", f"{_blank_row(movies)} AS held", "struct(*) AS streamed")
         cells = self._into_cells(held.union(streamed))
         output, chunk_bytes = _arrow_schema(schema), _size(movies.sparkSession, "bytesPerChunk")
@@ -111,6 +106,17 @@ class Grid:
         held_first = cells["held.movie_id"].asc_nulls_last()
         return _map_in_arrow(cells.select("held", "streamed").sortWithinPartitions(held_first), run, schema)
 
+    def _copy_to_shards(self, movies: DataFrame) -> DataFrame:
+        """A copy of each row for every shard, made in a tree so that no task writes more than a few."""
+        copies = movies.selectExpr(f"{self.strip_of()} AS strip", "0 AS shard", "struct(*) AS held")
+        n_copies = 1
+        while n_copies < self.shards:
+            if n_copies > 1:
+                copies = Grid(self.strips, n_copies)._into_cells(copies)
+            step, n_copies = n_copies, min(n_copies * _TREE_WIDTH, self.shards)
+            copies = copies.selectExpr("strip", f"explode(sequence(shard, {n_copies - 1}, {step})) AS shard", "held")
+        return copies
+
     def _into_cells(self, rows: DataFrame) -> DataFrame:
         """One partition per cell. Hash partitioning would leave some tasks with several and some idle."""
         numbered = rows.selectExpr("*", f"strip * {self.shards} + shard AS cell")

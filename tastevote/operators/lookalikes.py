@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastevote.functions.arrays import SparseRows
-from tastevote.operators.frames import aggregate, shuffle_partitions
+from tastevote.operators.frames import aggregate, salted_lookup, shuffle_partitions
 from tastevote.settings import MIN_SUPPORT, SEED
 from tastevote.workspace import materialize
 
@@ -50,9 +50,10 @@ def lookalike_users(
     matches = _compare(candidates, profiles).where(f"similarity >= {min_similarity}D").unionByName(copies)
 
     members = users.select("fingerprint", "user_id")
+    # The users of one crowd are dealt out over all tasks before each of them is paired with the others.
+    matched_users = materialize(matches).join(members, "fingerprint").repartition(shuffle_partitions(users), "user_id")
     return (
-        matches.join(members, "fingerprint")
-        .join(_as_other(members), "other_fingerprint")
+        salted_lookup(matched_users, _as_other(members), "other_fingerprint", spread_by="user_id")
         .where("fingerprint != other_fingerprint OR user_id < other_user_id")
         .selectExpr(
             "least(user_id, other_user_id) AS user_id",

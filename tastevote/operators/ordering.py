@@ -42,16 +42,7 @@ def with_running_sums(
     `rows` need a `SLICE` column that never falls along `order_by`. Each slice is summed on its own and
     then shifted by the totals of the slices before it, so a task sees one slice or one row per slice.
     """
-    keys = [*within, SLICE]
-    partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    earlier = f"{partition} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
-    totals = aggregate(rows, keys, **{name: f"sum({term})" for name, term in sums.items()})
-    offsets = totals.selectExpr(*keys, *(f"sum({name}) OVER ({earlier}) AS _before_{name}" for name in sums))
-    return rows.join(offsets, keys).selectExpr(
-        *rows.columns,
-        *(f"coalesce(_before_{name}, 0) + sum({term}) OVER ({so_far}) AS {name}" for name, term in sums.items()),
-    )
+    return _add_running_sums(rows, _slice_offsets(rows, sums, within), order_by, sums, within)
 
 
 def with_ordinals(rows: DataFrame, order_by: str, **within: Sequence[str]) -> DataFrame:
@@ -60,9 +51,10 @@ def with_ordinals(rows: DataFrame, order_by: str, **within: Sequence[str]) -> Da
     Each keyword names a new column and gives the keys within which it counts: `position=[]` numbers the
     whole table, and `ordinal=["user_id"]` each user's rows.
     """
-    numbered = _with_quantile_slices(rows, order_by)
+    numbered = sliced = _with_quantile_slices(rows, order_by)
     for name, keys in within.items():
-        numbered = with_running_sums(numbered, order_by, {name: "1"}, keys)
+        ones = {name: "1"}
+        numbered = _add_running_sums(numbered, _slice_offsets(sliced, ones, keys), order_by, ones, keys)
     return numbered.drop(SLICE)
 
 
@@ -105,6 +97,23 @@ def up_to(last: Row | None) -> Column:
     return condition
 
 
+def _slice_offsets(rows: DataFrame, sums: Mapping[str, str], within: Sequence[str]) -> DataFrame:
+    keys = [*within, SLICE]
+    partition = f"PARTITION BY {', '.join(within)}" if within else ""
+    earlier = f"{partition} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    totals = aggregate(rows, keys, **{name: f"sum({term})" for name, term in sums.items()})
+    return totals.selectExpr(*keys, *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS _before_{name}" for name in sums))
+
+
+def _add_running_sums(
+    rows: DataFrame, offsets: DataFrame, order_by: str, sums: Mapping[str, str], within: Sequence[str]
+) -> DataFrame:
+    keys = [*within, SLICE]
+    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
+    running = (f"_before_{name} + sum({term}) OVER ({so_far}) AS {name}" for name, term in sums.items())
+    return rows.join(offsets, keys, "left").selectExpr(*rows.columns, *running)
+
+
 def _histogram(rows: DataFrame, column: str, shift: int) -> list[Row]:
     bucketed = rows.selectExpr(column, f"shiftright(CAST({column} AS BIGINT), {shift}) AS bucket")
     buckets = aggregate(bucketed, ["bucket"], n="count(*)", low=f"min({column})", high=f"max({column})")

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from tastevote.functions.arrays import best_in_rows, exclude, flatten, owners, positions_by_value, split_rows
 from tastevote.functions.attributes import genre_names
-from tastevote.functions.scores import probability, rounded, smoothed_share
+from tastevote.functions.scores import percentage, probability, rounded, smoothed_share
+from tastevote.operators.dataset import with_titles
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Rows
 from tastevote.operators.ordering import top_per_group
@@ -87,6 +88,12 @@ def recommend(votes: Votes, rules: ListRules = DEFAULT_RULES, profiles: DataFram
     return lists.withColumn("probability", probability())
 
 
+def for_display(lists: DataFrame, movies: DataFrame) -> DataFrame:
+    """Lists as users get to see them: with titles, and with the probability as a `confidence` in percent."""
+    confidence = percentage("probability").alias("confidence")
+    return with_titles(lists, movies).select("user_id", "rank", "movie_id", "title", "probability", confidence)
+
+
 def recommend_per_genre(votes: Votes, movies: DataFrame, rules: ListRules) -> DataFrame:
     """Like `recommend`, with a separate list for each `genre`."""
 

@@ -178,10 +178,9 @@ def with_decay_weights(ratings: DataFrame, half_life_days: float) -> DataFrame:
 
 def _map_evidence(votes: Votes, pairs: DataFrame, emit: Callable[[Evidence], Rows], schema: str) -> DataFrame:
     """Send each asker's history to the strips that hold their targets, and look the evidence up there."""
-    n_pairs, extent = pairs.count(), votes.extent
-    grid = extent.grid(n_pairs + min(extent.n_ratings, n_pairs * extent.n_movies))
+    grid = votes.extent.grid_for(pairs)
     questions = aggregate(
-        extent.answerable(pairs),
+        votes.extent.answerable(pairs),
         ["user_id"],
         target_ids="collect_set(movie_id)",
         strips=f"collect_set({grid.strip_of()})",

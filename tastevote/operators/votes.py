@@ -34,7 +34,9 @@ Terms = tuple[np.ndarray, dict[str, np.ndarray]]
 
 # Up to this many, a further strip is cheaper than a further shard: histories are smaller than vote columns.
 _PREFERRED_STRIPS = 8
+_MIN_STRIPS = 2
 _MIN_STRIP_WIDTH = 128
+_FEW_SHARDS = 4
 _NO_STRIP = -1
 
 
@@ -67,7 +69,13 @@ class Extent:
         needed = 2 * self.n_movies * self.n_targets / strip_capacity(spark)
         preferred = min(_PREFERRED_STRIPS, spark.sparkContext.defaultParallelism, self.n_targets / _MIN_STRIP_WIDTH)
         streamed = self.n_ratings if n_history_entries is None else n_history_entries
-        return Grid.sized(spark, max(needed, preferred), streamed)
+        return Grid.sized(spark, max(needed, preferred, _MIN_STRIPS), streamed)
+
+    def grid_for(self, questions: DataFrame) -> Grid:
+        """The grid for the askers' histories. Every shard needs a copy of the votes, so few askers get few shards."""
+        if (for_everyone := self.grid()).shards <= _FEW_SHARDS:
+            return for_everyone
+        return self.grid(min(self.n_ratings, questions.count() * self.n_movies))
 
     def answerable(self, questions: DataFrame) -> DataFrame:
         """The questions about targets. This bounds a user's set of questions, whatever ids they ask for."""

@@ -12,6 +12,7 @@ from tastevote.plans import (
     experiments,
     exploration,
     ingestion,
+    lookups,
     maintenance,
     predictions,
     recommendations,
@@ -28,6 +29,7 @@ _MODULES = (
     splitting,
     training,
     serving,
+    lookups,
     predictions,
     recommendations,
     evaluation,

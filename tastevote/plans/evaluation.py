@@ -23,7 +23,7 @@ from tastevote.operators.metrics import (
 from tastevote.operators.ranking import ListRules, recommend
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_split, score_test_side
-from tastevote.reporting import report
+from tastevote.reporting import report_rows
 from tastevote.settings import DEFAULT_SETTINGS, EVALUATION_SMOOTHING, LIST_LENGTH, MIN_PROBABILITY, ModelSettings
 from tastevote.sources.store import publish
 from tastevote.sources.tables import read_table
@@ -93,15 +93,22 @@ def metrics_by_genre(spark: SparkSession, data_dir: str, settings: ModelSettings
 
 
 def top_n_ranking_metrics(
-    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    length: int = LIST_LENGTH,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Judge each user's list by the held-out movies that they liked, and report the means."""
-    split = read_split(spark, data_dir, settings)
-    lists = recommend(count_votes(split.train), ListRules(length, smoothing=settings.smoothing))
-    quality = materialize(list_quality(lists, split.test, length))
-    means = {name: f"avg({name})" for name in ("precision", "recall", "ndcg")}
-    report("Mean list quality", aggregate(quality, [], users="count(*)", **means).first().asDict())
-    return quality
+    """Judge each user's list by the held-out movies that they liked; store that `per_user`, and the `means`."""
+    with scratch_scope(spark):
+        split = read_split(spark, data_dir, settings)
+        lists = recommend(count_votes(split.train), ListRules(length, smoothing=settings.smoothing))
+        per_user = materialize(list_quality(lists, split.test, length))
+        averages = {name: f"avg({name})" for name in ("precision", "recall", "ndcg")}
+        means = aggregate(per_user, [], n_users="count(*)", **averages)
+        stored = publish(spark, output_dir, {"per_user": per_user, "means": means})
+    report_rows("Mean list quality", stored.table("means"))
+    return stored.table("per_user")
 
 
 def recommendation_exposure(

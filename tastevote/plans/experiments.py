@@ -11,15 +11,21 @@ from tastevote.functions.dates import utc_month
 from tastevote.functions.scores import hybrid_score
 from tastevote.operators.baselines import with_majority_votes
 from tastevote.operators.content import content_profiles, unit_embeddings, with_similarity
-from tastevote.operators.dataset import PAIR, filter_support, listed_ratings, supported_ratings
+from tastevote.operators.dataset import LABEL_COLUMNS, filter_support, listed_ratings, supported_ratings
 from tastevote.operators.frames import union_labelled
 from tastevote.operators.metrics import METRICS, classification_metrics, roc_points
 from tastevote.operators.replay import score_folds
 from tastevote.operators.scoring import Variant, score_pairs, score_variants, with_decay_weights
-from tastevote.operators.splits import hash_split, temporal_split, with_folds, with_holdout_folds
+from tastevote.operators.splits import hash_split, with_folds, with_holdout_folds
 from tastevote.operators.visitors import most_rated_movies
 from tastevote.operators.votes import count_votes
-from tastevote.plans.inputs import read_current_ratings, read_rating_data, read_split, score_test_side
+from tastevote.plans.inputs import (
+    read_current_ratings,
+    read_rating_data,
+    read_split,
+    read_temporal_split,
+    score_test_side,
+)
 from tastevote.plans.splitting import N_FOLDS, STANDARD_HOLDOUTS
 from tastevote.settings import DEFAULT_SETTINGS, HALF_LIFE_DAYS, MIN_SUPPORT, SMOOTHING, ModelSettings
 from tastevote.sources.store import publish
@@ -60,7 +66,7 @@ def leave_one_out_evaluation(
 
     The gap between the two modes is how much a test on training rows flatters the model.
     """
-    ratings = materialize(supported_ratings(read_rating_data(spark, data_dir), settings).select(*PAIR, "liked"))
+    ratings = materialize(supported_ratings(read_rating_data(spark, data_dir), settings, LABEL_COLUMNS))
     variants = {"left_out": Variant(settings.smoothing, without_target=True), "seen": Variant(settings.smoothing)}
     scored = score_variants(count_votes(ratings), ratings, "mode", variants)
     metrics = classification_metrics(scored, {"mode": list(variants)}, auc_of="log_odds")
@@ -71,7 +77,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str, settings: ModelSetti
     """Set the model beside always predicting a like, and beside each movie's and each user's majority."""
     split = read_split(spark, data_dir, settings)
     scored = score_test_side(split, settings.smoothing).selectExpr(
-        *PAIR, "liked", "prediction AS bayes", "1 AS always_like"
+        *LABEL_COLUMNS, "prediction AS bayes", "1 AS always_like"
     )
     models = ["bayes", "always_like", "movie_majority", "user_majority"]
     predictions = with_majority_votes(scored, split.train).unpivot("liked", models, "model", "prediction")
@@ -88,7 +94,7 @@ def support_filter_comparison(
     """Train and test once per support threshold; store the `metrics` and the `roc_curve` of each run."""
     with scratch_scope(spark):
         listed = listed_ratings(read_rating_data(spark, data_dir), settings.like_threshold)
-        listed = materialize(listed.select(*PAIR, "liked"))
+        listed = materialize(listed.select(*LABEL_COLUMNS))
 
         def run(support: int) -> dict[str, DataFrame]:
             split = hash_split(filter_support(listed, support, support), settings.test_fraction, settings.seed)
@@ -109,8 +115,8 @@ def cross_validation(
     spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS, smoothing: float = SMOOTHING
 ) -> DataFrame:
     """Test on each consecutive block of the ratings in turn. Fold 0 holds the mean over the folds."""
-    ratings = materialize(read_current_ratings(spark, data_dir).select("line_no", *PAIR, "liked"))
-    folded = materialize(with_folds(ratings, n_folds).select(*PAIR, "liked", "fold"))
+    ratings = materialize(read_current_ratings(spark, data_dir).select("line_no", *LABEL_COLUMNS))
+    folded = materialize(with_folds(ratings, n_folds).select(*LABEL_COLUMNS, "fold"))
     folds = classification_metrics(score_folds(folded, n_folds, smoothing), {"fold": range(1, n_folds + 1)})
     means = (F.avg(name).alias(name) for name in METRICS)
     return folds.rollup("fold").agg(F.sum("n_test").alias("n_test"), *means).fillna({"fold": 0})
@@ -122,7 +128,7 @@ def user_holdout_evaluation(
     """Test on ten ratings of every active user, in each of the two standard per-user holdouts."""
     ratings = with_holdout_folds(read_current_ratings(spark, data_dir), STANDARD_HOLDOUTS, min_ratings)
     names = [holdout.name for holdout in STANDARD_HOLDOUTS]
-    scored = score_folds(materialize(ratings.select(*PAIR, "liked", "fold")), len(names), smoothing)
+    scored = score_folds(materialize(ratings.select(*LABEL_COLUMNS, "fold")), len(names), smoothing)
     named = scored.withColumn("holdout", F.element_at(F.lit(names), F.col("fold")))
     metrics = classification_metrics(named, {"holdout": names}, auc_of="log_odds")
     return metrics.select("holdout", "n_test", *METRICS, "auc")
@@ -132,7 +138,7 @@ def temporal_holdout_evaluation(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Train on the past and test on the newest ratings, month by month, to see how fast a model ages."""
-    split = temporal_split(supported_ratings(read_rating_data(spark, data_dir), settings), settings.test_fraction)
+    split = read_temporal_split(spark, data_dir, settings)
     scored = score_test_side(split, settings.smoothing).withColumn("rating_month", utc_month("rated_at"))
     return classification_metrics(scored, ["rating_month"]).select("rating_month", "n_test", "n_no_evidence", *METRICS)
 
@@ -144,7 +150,7 @@ def half_life_sweep(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Test on the newest ratings whether letting old ones fade helps. A half-life of a century means no fading."""
-    split = temporal_split(supported_ratings(read_rating_data(spark, data_dir), settings), settings.test_fraction)
+    split = read_temporal_split(spark, data_dir, settings)
 
     def score(days: float) -> DataFrame:
         votes = count_votes(with_decay_weights(split.train, days), weight="weight")

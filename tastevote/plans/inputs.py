@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tastevote.operators.dataset import PAIR, RatingData, current_ratings, supported_ratings
+from tastevote.operators.dataset import LABEL_COLUMNS, RatingData, current_ratings, supported_ratings
 from tastevote.operators.frames import union_labelled
 from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.scoring import score_pairs
-from tastevote.operators.splits import Split, hash_split
+from tastevote.operators.splits import Split, hash_split, temporal_split
 from tastevote.operators.visitors import check_answers
 from tastevote.operators.votes import Votes, count_votes
 from tastevote.settings import LIKE_THRESHOLD, SMOOTHING, ModelSettings
@@ -65,7 +67,7 @@ def read_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_all_votes(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> Votes:
     """The votes of all current ratings, with nothing filtered or held out, on all movies or those in `targets`."""
-    return count_votes(materialize(read_current_ratings(spark, data_dir).select(*PAIR, "liked")), targets=targets)
+    return count_votes(materialize(read_current_ratings(spark, data_dir).select(*LABEL_COLUMNS)), targets=targets)
 
 
 def read_answers(spark: SparkSession, answers_path: str, like_threshold: float = LIKE_THRESHOLD) -> DataFrame:
@@ -74,14 +76,22 @@ def read_answers(spark: SparkSession, answers_path: str, like_threshold: float =
     return check_answers(answers.distinct(), like_threshold)
 
 
-def split_dataset(data: RatingData, settings: ModelSettings) -> Split:
-    """Build the dataset and hold out its test side."""
-    return hash_split(supported_ratings(data, settings).drop("line_no"), settings.test_fraction, settings.seed)
+def split_dataset(data: RatingData, settings: ModelSettings, columns: Sequence[str] = LABEL_COLUMNS) -> Split:
+    """Build the dataset, by default with its labels only, and hold out its test side."""
+    return hash_split(supported_ratings(data, settings, columns), settings.test_fraction, settings.seed)
 
 
-def read_split(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Split:
+def read_split(
+    spark: SparkSession, data_dir: str, settings: ModelSettings, columns: Sequence[str] = LABEL_COLUMNS
+) -> Split:
     """The training and test side of the dataset in a data folder."""
-    return split_dataset(read_rating_data(spark, data_dir), settings)
+    return split_dataset(read_rating_data(spark, data_dir), settings, columns)
+
+
+def read_temporal_split(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Split:
+    """The older and the newest ratings of the dataset in a data folder."""
+    ratings = supported_ratings(read_rating_data(spark, data_dir), settings, [*LABEL_COLUMNS, "rated_at", "line_no"])
+    return temporal_split(ratings, settings.test_fraction)
 
 
 def score_test_side(split: Split, smoothing: float = SMOOTHING) -> DataFrame:

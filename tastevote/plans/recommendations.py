@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastevote.operators.dataset import PAIR, with_titles
+from tastevote.operators.dataset import LABEL_COLUMNS, PAIR, with_titles
 from tastevote.operators.ranking import ListRules, best_audiences, follow_up_movies, recommend, recommend_per_genre
 from tastevote.operators.scoring import list_evidence, strongest_evidence, with_decay_weights
 from tastevote.operators.shortlist import PILOT_RATINGS, recommend_from_shortlist
@@ -57,7 +57,8 @@ def time_decayed_recommendations(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """List every user's best unseen movies by their present taste: older ratings count for less."""
-    train = with_decay_weights(read_split(spark, data_dir, settings).train, half_life_days)
+    split = read_split(spark, data_dir, settings, [*LABEL_COLUMNS, "rated_at"])
+    train = with_decay_weights(split.train, half_life_days)
     lists = recommend(count_votes(train, weight="weight"), ListRules(length, min_probability, settings.smoothing))
     return lists.select("user_id", "rank", "movie_id", "log_odds", "probability")
 

@@ -25,6 +25,8 @@ FACTOR_CANDIDATES = (
     FactorSettings(rank=10, regularization=0.1),
 )
 
+_STARS_AND_LABELS = (*PAIR, "rating", "liked")
+
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
     """Tell generous raters from good movies, by fitting each one's offset from the mean rating."""
@@ -40,7 +42,7 @@ def factorization_predictions(
 ) -> DataFrame:
     """Learn and store factors, predict the held-out ratings, and set the error beside that of movie means."""
     with scratch_scope(spark):
-        split = read_split(spark, data_dir, settings)
+        split = read_split(spark, data_dir, settings, _STARS_AND_LABELS)
         factors = factorize(split.train, factor_settings)
         predictions = factors.predict(split.test.select(*PAIR, "rating"))
         metrics = with_movie_means(predictions, split.train, "rating", factors.mean).selectExpr(
@@ -59,7 +61,7 @@ def factorization_recommendations(
 ) -> DataFrame:
     """Store every training user's ten best unseen movies according to learned factors, as `lists`."""
     with scratch_scope(spark):
-        train = read_split(spark, data_dir, settings).train
+        train = read_split(spark, data_dir, settings, _STARS_AND_LABELS).train
         factors = factorize(train, factor_settings)
         stored = publish(spark, output_dir, {"lists": factors.recommend(train)}, factor_properties(factors))
     return stored.table("lists")
@@ -76,7 +78,7 @@ def neural_like_predictions(
 ) -> DataFrame:
     """Learn and store user and movie vectors and a network on top of them, and predict the held-out likes."""
     with scratch_scope(spark):
-        split = read_split(spark, data_dir, settings)
+        split = read_split(spark, data_dir, settings, _STARS_AND_LABELS)
         factors = factorize(split.train, factor_settings)
         network = classifiers.fit_network(split.train, factors, hidden_layers, iterations)
         predictions = network.predict(classifiers.factor_features(split.test.select(*PAIR, "liked"), factors))
@@ -115,7 +117,7 @@ def model_comparison(
 ) -> DataFrame:
     """Predict every test row by votes and by factors. The factor model is tuned on the training side alone."""
     with scratch_scope(spark):
-        split = read_split(spark, data_dir, settings)
+        split = read_split(spark, data_dir, settings, _STARS_AND_LABELS)
         steps = [
             lambda: choose_settings(split.train, candidates, seed=settings.seed + 1),
             lambda: materialize(score_test_side(split, settings.smoothing)),

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastevote.functions.scores import percentage
-from tastevote.operators.dataset import PAIR, with_titles
-from tastevote.operators.ranking import ListRules, recommend
+from tastevote.operators.dataset import PAIR, RATING_COLUMNS, with_titles
+from tastevote.operators.ranking import ListRules, for_display, recommend
 from tastevote.operators.visitors import (
     check_logins,
     most_rated_movies,
@@ -132,12 +131,10 @@ def validate_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Model:
     if model_dir:
         return load_model(spark, model_dir)
-    train = read_split(spark, data_dir, DEFAULT_SETTINGS).train
+    train = read_split(spark, data_dir, DEFAULT_SETTINGS, RATING_COLUMNS).train
     return Model.from_training(train, read_table(spark, data_dir, "movies"))
 
 
 def _titled_lists(model: Model, profiles: DataFrame, length: int, min_probability: float) -> DataFrame:
     rules = ListRules(length, min_probability, model.settings.smoothing)
-    lists = with_titles(recommend(count_votes(model.ratings), rules, profiles), model.titles)
-    confidence = percentage("probability").alias("confidence")
-    return materialize(lists.select("user_id", "rank", "movie_id", "title", "probability", confidence))
+    return materialize(for_display(recommend(count_votes(model.ratings), rules, profiles), model.titles))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastevote.operators.dataset import PAIR
+from tastevote.operators.dataset import PAIR, RATING_COLUMNS
 from tastevote.operators.frames import union_labelled
 from tastevote.operators.splits import UserHoldout, is_held_out, with_folds, with_user_ordinals
 from tastevote.plans.inputs import read_split
@@ -27,7 +27,7 @@ def holdout_split(
 ) -> DataFrame:
     """Store the dataset's `train` and `test` side with the seed and fraction, and return each row's side."""
     with scratch_scope(spark):
-        split = read_split(spark, data_dir, settings)
+        split = read_split(spark, data_dir, settings, RATING_COLUMNS)
         sides = {"train": split.train, "test": split.test}
         stored = publish(spark, output_dir, sides, {"seed": settings.seed, "test_fraction": settings.test_fraction})
     return union_labelled({side: stored.table(side) for side in sides}, "side").select(*PAIR, "rating", "liked", "side")

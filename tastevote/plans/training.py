@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastevote.operators.dataset import PAIR, RatingData
+from tastevote.operators.dataset import PAIR, RATING_COLUMNS, RatingData
 from tastevote.operators.metrics import METRICS, classification_metrics, confusion_cells, roc_points
 from tastevote.operators.scoring import score_pairs
 from tastevote.operators.splits import sample_rows, sample_users
@@ -59,7 +59,7 @@ def fit_model(
     """Save a model without checking its quality, and return where it is."""
     with scratch_scope(spark):
         data = read_rating_data(spark, data_dir)
-        model = Model.from_training(split_dataset(data, settings).train, data.movies, settings)
+        model = Model.from_training(split_dataset(data, settings, RATING_COLUMNS).train, data.movies, settings)
         return save_model(model, model_dir).location
 
 
@@ -121,7 +121,7 @@ def spot_check_users(
     spark: SparkSession, data_dir: str, n_users: int = SAMPLED_USERS, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Show the predictions behind the figures of `train_model`: every test row of the sampled users."""
-    split = read_split(spark, data_dir, settings)
+    split = read_split(spark, data_dir, settings, RATING_COLUMNS)
     sample = materialize(sample_users(split.test, n_users, settings.seed))
     return _score_few(split.train, sample, settings.smoothing).select(*_SPOT_CHECK_COLUMNS)
 
@@ -134,7 +134,7 @@ def spot_check_rows(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Show the predictions behind the figures of `evaluate_saved_model`: the sampled test rows."""
-    split = read_split(spark, data_dir, settings)
+    split = read_split(spark, data_dir, settings, RATING_COLUMNS)
     sample = materialize(sample_rows(split.test, n_rows, settings.seed))
     return _score_few(split.train, sample, smoothing).select(*_SPOT_CHECK_COLUMNS)
 
@@ -142,7 +142,7 @@ def spot_check_rows(
 def _train(
     data: RatingData, model_dir: str | None, settings: ModelSettings, n_users: int, reports: Mapping[str, DataFrame]
 ) -> DataFrame:
-    split = split_dataset(data, settings)
+    split = split_dataset(data, settings, RATING_COLUMNS)
     sample = materialize(sample_users(split.test, n_users, settings.seed))
     metrics = classification_metrics(_score_few(split.train, sample, settings.smoothing)).selectExpr(
         f"{split.train.count()}L AS n_train", f"{split.test.count()}L AS n_test", "n_test AS n_evaluated", *METRICS

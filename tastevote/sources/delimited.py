@@ -17,6 +17,7 @@ from tastevote.functions.attributes import GENRE_FLAGS
 from tastevote.functions.parsing import age_field, flag_field, long_field, rating_field, text_field
 from tastevote.operators.frames import ROW_COUNTER_BITS, ROW_IN_TASK, union_all
 from tastevote.sources.tables import read_path, stream_path
+from tastevote.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -178,7 +179,7 @@ def _read_in_order(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     lines = union_all(scans)
     block = ["location_no", "file_path", "file_block_start"]
     block_no = f"CAST(row_number() OVER (ORDER BY {', '.join(block)}) AS BIGINT) AS block_no"
-    blocks = lines.select(*block).distinct().selectExpr(*block, block_no)
-    return lines.join(blocks, block).selectExpr(
+    blocks = materialize(lines.select(*block).distinct().selectExpr(*block, block_no))
+    return lines.join(blocks, block, "left").selectExpr(
         f"shiftleft(block_no, {ROW_COUNTER_BITS}) + row_no AS line_id", "file_name", "line"
     )

@@ -12,7 +12,7 @@ from tastevote.functions.dates import SECONDS_PER_HOUR, unix_seconds
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS, rated_pairs, valid_ratings
 from tastevote.operators.frames import aggregate, union_all, upserted
 from tastevote.operators.metrics import METRICS, classification_metrics
-from tastevote.operators.ordering import top_per_group
+from tastevote.operators.ordering import latest_per_key, top_per_group
 from tastevote.operators.outcomes import first_rating_after
 from tastevote.operators.replay import MAX_PERIODS, score_over_time
 from tastevote.operators.statistics import degrees
@@ -90,8 +90,8 @@ def track_request_outcomes(
 def track_online_quality(ratings: DataFrame, events: DataFrame, location: str, pace: Pace = DEFAULT_PACE) -> Snapshot:
     """Keep in `metrics` how well each day's events were predicted from everything that arrived before that day.
 
-    The table `model` starts from `ratings` and gains the events with their `arrival_day`, so the model of any
-    day is each pair's newest row from before it. Events of a past day reopen that day and the later ones.
+    The table `model` starts from `ratings` and gains the events with their `arrival_day`; `model_before` reads it
+    as of any day. Events of a past day reopen that day and the later ones, whose metrics are then replaced.
     """
     start = open_snapshot(ratings.sparkSession, location)
     if "model" not in start.tables:
@@ -102,6 +102,7 @@ def track_online_quality(ratings: DataFrame, events: DataFrame, location: str, p
         first_day = arrivals.selectExpr("min(arrival_day)").first()[0]
         open_days = model.where(F.col("arrival_day") >= F.lit(first_day)).select("arrival_day").distinct()
         passes = list(batched(sorted(row.arrival_day for row in open_days.collect()), MAX_PERIODS))
+        # A batch without events is run as a day without any, which gives an empty table of the right shape.
         metrics = union_all(_daily_metrics(model, days) for days in passes or [(datetime.date.max,)])
         return {"model": Append(arrivals), "metrics": Upsert(metrics, ["arrival_day"])}
 
@@ -109,6 +110,12 @@ def track_online_quality(ratings: DataFrame, events: DataFrame, location: str, p
     return run_streams({"arrivals": arrivals}, handle, location, pace)
 
 
+def model_before(state: Snapshot, day: datetime.date) -> DataFrame:
+    """The ratings of the model kept by `track_online_quality`, once the days before `day` are merged into it."""
+    known = state.table("model").where(F.col("arrival_day").isNull() | (F.col("arrival_day") < day))
+    return latest_per_key(known, PAIR, _RECENCY).select(*RATING_COLUMNS)
+
+
 def _milestones(additions: DataFrame, min_support: int) -> DataFrame:
     totals = aggregate(additions, [*_ENTITY, "n_stored"], n_final="n_stored + count(*)")
     lifting = top_per_group(additions, _ENTITY, ["event_id"], min_support).where(f"n_stored + rank = {min_support:d}")
@@ -116,15 +123,15 @@ def _milestones(additions: DataFrame, min_support: int) -> DataFrame:
 
 
 def _model_rows(ratings: DataFrame, serial: str, arrival_day: str) -> DataFrame:
-    return ratings.selectExpr(*RATING_COLUMNS, f"{serial} AS serial", f"{arrival_day} AS arrival_day")
+    return ratings.selectExpr(
+        *RATING_COLUMNS, f"{serial} AS serial", f"{arrival_day} AS arrival_day", "arrival_day IS NOT NULL AS is_event"
+    )
 
 
 def _daily_metrics(model: DataFrame, days: tuple[datetime.date, ...]) -> DataFrame:
     """Test each of `days`, which are all the days with events in their range, in one pass."""
     day_no = F.coalesce(F.array_position(F.lit(list(days)), F.col("arrival_day")), F.lit(0)).cast("int")
-    rows = model.where(f"arrival_day IS NULL OR arrival_day <= DATE '{days[-1]}'").withColumns(
-        {"since": day_no, "is_event": F.expr("arrival_day IS NOT NULL")}
-    )
+    rows = model.where(f"arrival_day IS NULL OR arrival_day <= DATE '{days[-1]}'").withColumn("since", day_no)
     questions = rows.where("since > 0").selectExpr(*PAIR, "liked", "arrival_day", "since - 1 AS period")
     scored = score_over_time(rows, _RECENCY, questions, len(days))
     return classification_metrics(scored, ["arrival_day"]).select("arrival_day", "n_test", *METRICS)

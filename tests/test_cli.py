@@ -44,6 +44,8 @@ def test_train_then_serve(spark, run, awkward_dir, tmp_path, capsys, caplog):
     requests = f"{awkward_dir}/login_requests.parquet"
     assert run("serve_logins", tmp_path, requests) == 1
     assert "No model has been saved" in caplog.text
+    assert run("train_model", tmp_path / "nowhere") == 1
+    assert "nowhere/ratings.parquet" in caplog.text
 
     assert run("train_model", awkward_dir, "--model-dir", tmp_path, "--settings", "seed=1,smoothing=0.5") == 0
     assert load_model(spark, str(tmp_path)).settings.smoothing == 0.5

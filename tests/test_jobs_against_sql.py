@@ -21,7 +21,9 @@ ROWS_WITHOUT_INPUT = {
     "dataset_drop_report": 7,
     "evaluate_saved_model": 1,
     "explore_tables": 6,
+    "half_life_sweep": 3,
     "holdout_metrics": 1,
+    "hybrid_share_sweep": 5,
     "leave_one_out_evaluation": 2,
     "roc_curve": 1,
     "smoothing_sweep": 5,

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from tastevote.plans import lookups
 from tastevote.plans.serving import serve_logins, serve_newcomers, survey_movies
 from tastevote.plans.training import append_survey_ratings, evaluate_saved_model, fit_model
 from tastevote.settings import ModelSettings
@@ -96,6 +97,29 @@ def test_newcomers_are_served_and_the_rest_reported(spark, model_dir, visitors_d
     ]
 
 
+def test_one_user_gets_a_list_or_every_unseen_movie(spark, model_dir):
+    assert [row.movie_id for row in lookups.recommend_for_user(spark, model_dir, 1).collect()] == [30]
+    everything = lookups.recommend_for_user(spark, model_dir, 1, length=99, min_probability=0)
+    assert [row.movie_id for row in everything.collect()] == [30, 50, 60, 70, 40]
+    with pytest.raises(ValueError, match="no ratings of user 99"):
+        lookups.recommend_for_user(spark, model_dir, 99)
+
+
+def test_one_newcomer_gets_a_list(spark, model_dir):
+    listed = lookups.recommend_for_newcomer(spark, model_dir, ["5", "0", "0", "0", "0"])
+    assert [row.movie_id for row in listed.collect()] == [50, 30]
+    assert lookups.recommend_for_newcomer(spark, model_dir, ["0"]).isEmpty()
+    with pytest.raises(ValueError, match="Answer 2 is '6'"):
+        lookups.recommend_for_newcomer(spark, model_dir, ["5", "6"])
+
+
+def test_one_prediction_and_its_witnesses(spark, model_dir):
+    predicted = lookups.predict_pair(spark, model_dir, 1, 30)
+    assert tuples(predicted, "title", "probability", "prediction") == [(" Café ", 0.65625, 1)]
+    found = lookups.list_witnesses(spark, model_dir, 1, 30).collect()
+    assert [tuple(row)[2:] for row in found] == [(2, 2, 2, 1), (4, 2, 2, 0), (3, 2, 1, 1)]
+
+
 def test_survey_ratings_are_appended_once(spark, model_dir, visitors_dir):
     for _ in range(2):
         extended = append_survey_ratings(spark, visitors_dir, model_dir)

@@ -103,13 +103,14 @@ def test_scores_equal_exact_fractions(spark, fine_grid, source):
         assert_exact(row, opinions)
 
 
-def test_shards_merge_through_several_levels(spark, set_conf):
-    ratings = labelled(spark, random_ratings(2))
-    in_one_cell = tuples(vote_cells(count_votes(ratings).columns))
+def test_many_shards_are_merged_and_supplied_through_several_levels(spark, set_conf):
+    ratings = random_ratings(2)
+    in_few_shards = tuples(vote_cells(count_votes(labelled(spark, ratings)).columns))
     set_conf("spark.tastevote.valuesPerShard", 8)
-    votes = count_votes(ratings)
+    votes = count_votes(labelled(spark, ratings))
     assert votes.extent.grid().shards > 32
-    assert tuples(vote_cells(votes.columns)) == in_one_cell
+    assert tuples(vote_cells(votes.columns)) == in_few_shards
+    assert tuples(recommend(votes), "user_id", "rank", "movie_id") == leaders(exact_candidates(ratings, 0.53), 10)
 
 
 def test_grid_grows_with_the_data_up_to_a_task_limit(spark):

@@ -20,7 +20,7 @@ from tastevote.streaming import monitoring
 from tastevote.streaming.runner import Pace
 from tests import awkward_data
 from tests.awkward_data import FEED_START, table, write_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, shared_rows
 from tests.helpers import run_ahead, tuples
 
 FEEDS = ("rating_events", "score_requests", "login_requests", "survey_answers", "rating_lines")
@@ -115,9 +115,13 @@ def test_bounded_disorder_moves_a_watermark_and_still_drops_copies(spark, tmp_pa
     assert json.loads(newest_offsets.read_text().splitlines()[1])["batchWatermarkMs"] == (START + 7 * 86400) * 1000
 
 
-def test_a_long_backlog_is_evaluated_in_several_passes(spark, awkward_dir, monkeypatch):
+def test_a_long_backlog_is_evaluated_in_several_passes_and_learned(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(monitoring, "MAX_PERIODS", 2)
-    assert_matches_sql(streams.stream_online_evaluation(spark, awkward_dir), awkward_dir, "stream_online_evaluation")
+    metrics = streams.stream_online_evaluation(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(metrics, awkward_dir, "stream_online_evaluation")
+    stored, columns = open_snapshot(spark, str(tmp_path)), "user_id, movie_id, rating, rated_at, liked"
+    for day, expected in ((FEED_START.date(), "kept"), (dt.date(2026, 1, 1), "merged")):
+        assert tuples(monitoring.model_before(stored, day)) == sorted(shared_rows(awkward_dir, expected, columns))
 
 
 def test_raw_files_are_ingested_as_they_land(spark, tmp_path):
