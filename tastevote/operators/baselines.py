@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tastevote.functions.scores import rounded
+from tastevote.operators.dataset import cached_by_user
 from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.graph import stack_entities
-from tastevote.workspace import cached, materialize
+from tastevote.workspace import materialize
 
 _SWEEPS_PER_PLAN = 5
 
@@ -47,7 +48,7 @@ def rating_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -
 
     # With the ratings partitioned by user, a user's bias is a local window and only movie sums are shuffled.
     user_bias = f"sum(residual) OVER (PARTITION BY user_id) / (count(*) OVER (PARTITION BY user_id) + {damping}D)"
-    with cached(offsets.repartition("user_id").sortWithinPartitions("user_id")) as by_user:
+    with cached_by_user(offsets) as by_user:
         movies = fit(by_user.selectExpr("movie_id", "offset AS residual"), "movie_id")
         for sweep in range(2, sweeps + 1):
             residuals = less_movie_bias(by_user, movies).selectExpr("movie_id", f"offset - {user_bias} AS residual")

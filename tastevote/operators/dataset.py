@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.attributes import display_title, genre_names
 from tastevote.functions.ratings import is_valid_rating, liked
-from tastevote.operators.frames import aggregate
+from tastevote.operators.frames import aggregate, partitions_for
 from tastevote.operators.ordering import latest_per_key
 from tastevote.settings import DEFAULT_SETTINGS, LIKE_THRESHOLD, MIN_SUPPORT, ModelSettings
-from tastevote.workspace import materialize
+from tastevote.workspace import cached, materialize
 
 PAIR = ["user_id", "movie_id"]
 LABEL_COLUMNS = (*PAIR, "liked")
@@ -57,6 +58,11 @@ def only_listed(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> Data
     )
 
 
+def cached_by_user(stored: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep a stored table grouped by user while a block runs, so that no pass over it has to shuffle it."""
+    return cached(stored.repartition(partitions_for(stored), "user_id").sortWithinPartitions("user_id"))
+
+
 def with_user_support(ratings: DataFrame) -> DataFrame:
     """Add `user_support`, the number of the user's rows, to ratings that hold each pair once."""
     return ratings.selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS user_support")

@@ -13,6 +13,7 @@ ROW_COUNTER_BITS = 33
 ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << ROW_COUNTER_BITS) - 1})"
 
 _MAX_BROADCAST_ROWS = 1_000_000
+_ROWS_PER_PARTITION = 10_000_000
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
@@ -53,6 +54,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(stored: DataFrame) -> int:
+    """A partition count that suits a stored table. Cached data needs one, as Spark does not adapt it there."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // _ROWS_PER_PARTITION)
+
+
 def n_even_pieces(rows: DataFrame) -> int:
     """Into how many pieces to cut a group, so that hashing them loads all shuffle partitions about equally."""
     return 4 * shuffle_partitions(rows)

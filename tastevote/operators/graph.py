@@ -7,21 +7,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tastevote.operators.dataset import with_movie_support, with_user_support
+from tastevote.operators.dataset import PAIR, cached_by_user, with_user_support
 from tastevote.operators.frames import aggregate, broadcast_if_few, union_labelled
 from tastevote.settings import MIN_SUPPORT
-from tastevote.workspace import cached, fixed_point, materialize
+from tastevote.workspace import fixed_point, materialize
 
 
 def k_core(ratings: DataFrame, min_user_ratings: int = MIN_SUPPORT, min_movie_ratings: int = MIN_SUPPORT) -> DataFrame:
-    """The largest subset of the rows in which every user and every movie has its minimum number of rows."""
+    """The largest subset of the rows in which every user and every movie has its minimum number of rows.
 
-    def peel(rows: DataFrame) -> DataFrame:
-        of_supported_movies = with_movie_support(rows, rows).where(f"movie_support >= {min_movie_ratings:d}")
-        supported = with_user_support(of_supported_movies).where(f"user_support >= {min_user_ratings:d}")
-        return supported.select(*rows.columns)
+    The surviving movies determine the surviving users, so only the movies are carried from pass to pass.
+    """
+    ratings = materialize(ratings)
+
+    def supported_movies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("movie_id").count().where(f"count >= {min_movie_ratings:d}").select("movie_id")
+
+    def surviving(rows: DataFrame, movies: DataFrame) -> DataFrame:
+        counted = with_user_support(rows.join(movies, "movie_id", "left_semi"))
+        return counted.where(f"user_support >= {min_user_ratings:d}").select(*rows.columns)
 
-    return fixed_point(peel, ratings, "count(*)")
+    with cached_by_user(ratings.select(*PAIR)) as edges:
+        movies = fixed_point(lambda left: supported_movies(surviving(edges, left)), supported_movies(edges), "count(*)")
+    return surviving(ratings, movies)
 
 
 def coreness(pairs: DataFrame) -> DataFrame:
@@ -32,7 +40,7 @@ def coreness(pairs: DataFrame) -> DataFrame:
     only the movies' estimates are carried from pass to pass.
     """
     pairs = materialize(pairs)
-    start = materialize(aggregate(pairs, ["movie_id"], degree="count(*)", core_number="count(*)"))
+    start = aggregate(pairs, ["movie_id"], degree="count(*)", core_number="count(*)")
     n_movies = start.count()
 
     def with_reach(edges: DataFrame, movies: DataFrame) -> DataFrame:
@@ -49,7 +57,8 @@ def coreness(pairs: DataFrame) -> DataFrame:
         reached = levels.selectExpr("movie_id", "n", f"least(level, {at_least}) AS reach")
         return aggregate(reached, ["movie_id"], degree="sum(n)", core_number="max(reach)")
 
-    with cached(pairs.repartition("user_id")) as edges:
+    with cached_by_user(pairs) as edges:
+        # Two steps per pass halve the number of states that are written and checked.
         movies = fixed_point(lambda estimates: tighten(edges, tighten(edges, estimates)), start, "sum(core_number)")
     users = aggregate(with_reach(pairs, movies), ["user_id"], degree="count(*)", core_number="max(reach)")
     return stack_entities(users, movies)

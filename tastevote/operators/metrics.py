@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastevote.functions.scores import probability, ratio_or_zero, rounded
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate, with_all_groups
-from tastevote.operators.ordering import SLICE, with_running_sums
+from tastevote.operators.ordering import SLICE, with_running_sums, with_slices
 from tastevote.workspace import materialize
 
 METRICS = ["accuracy", "precision", "recall", "f1"]
@@ -21,8 +21,6 @@ _OUTCOMES = {
     "fn": "count_if(liked = 1 AND prediction = 0)",
     "tn": "count_if(liked = 0 AND prediction = 0)",
 }
-# Scores have nine decimals, so a slice this narrow holds under four million distinct ones at any data size.
-_SLICES_PER_UNIT = 256
 
 
 def classification_metrics(
@@ -147,4 +145,4 @@ def list_exposure(lists: DataFrame, ratings: DataFrame) -> DataFrame:
 def _tally_by_score(scored: DataFrame, score: str, keys: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
     """Counts per distinct score. However many rows tie, they become one row before anything is ordered."""
     tally = aggregate(scored.withColumn("threshold", rounded(score)), [*keys, "threshold"], **counts)
-    return materialize(tally.selectExpr("*", f"floor(-threshold * {_SLICES_PER_UNIT}) AS {SLICE}"))
+    return with_slices(materialize(tally), "-threshold")

@@ -34,12 +34,24 @@ def top_per_group(
     return rows.selectExpr("*", f"{number} AS {name}").where(f"{name} <= {count:d}")
 
 
+def with_slices(rows: DataFrame, position: str) -> DataFrame:
+    """Add `SLICE`, which cuts the range of the numeric SQL expression `position` into pieces of similar size.
+
+    The cuts are fixed once, from a sketch, so a row lands in the same slice however often it is computed.
+    """
+    placed, n_slices = rows.selectExpr("*", f"double({position}) AS _position"), n_even_pieces(rows)
+    quantiles = placed.approxQuantile("_position", [step / n_slices for step in range(n_slices)], 0.25 / n_slices)
+    splits = [-math.inf, *sorted(set(quantiles or [0.0])), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol=SLICE).transform(placed)
+    return sliced.selectExpr(*rows.columns, f"int({SLICE}) AS {SLICE}")
+
+
 def with_running_sums(
     rows: DataFrame, order_by: str, sums: Mapping[str, str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add running sums, current row included, for each value of the non-null keys `within`.
 
-    `rows` need a `SLICE` column that never falls along `order_by`. Each slice is summed on its own and
+    `rows` come from `with_slices`, cut in the direction of `order_by`. Each slice is summed on its own and
     then shifted by the totals of the slices before it, so a task sees one slice or one row per slice.
     """
     return _add_running_sums(rows, _slice_offsets(rows, sums, within), order_by, sums, within)
@@ -51,7 +63,7 @@ def with_ordinals(rows: DataFrame, order_by: str, **within: Sequence[str]) -> Da
     Each keyword names a new column and gives the keys within which it counts: `position=[]` numbers the
     whole table, and `ordinal=["user_id"]` each user's rows.
     """
-    numbered = sliced = _with_quantile_slices(rows, order_by)
+    numbered = sliced = with_slices(rows, order_by)
     for name, keys in within.items():
         ones = {name: "1"}
         numbered = _add_running_sums(numbered, _slice_offsets(sliced, ones, keys), order_by, ones, keys)
@@ -118,12 +130,3 @@ def _histogram(rows: DataFrame, column: str, shift: int) -> list[Row]:
     bucketed = rows.selectExpr(column, f"shiftright(CAST({column} AS BIGINT), {shift}) AS bucket")
     buckets = aggregate(bucketed, ["bucket"], n="count(*)", low=f"min({column})", high=f"max({column})")
     return sorted(buckets.collect())
-
-
-def _with_quantile_slices(rows: DataFrame, column: str) -> DataFrame:
-    """Cut the range of `column` into slices of similar size, a few for each shuffle partition."""
-    n_slices = n_even_pieces(rows)
-    quantiles = rows.approxQuantile(column, [step / n_slices for step in range(n_slices)], 0.25 / n_slices)
-    splits = [-math.inf, *sorted(set(quantiles or [0.0])), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
-    return sliced.withColumn(SLICE, F.expr(f"CAST({SLICE} AS INT)"))

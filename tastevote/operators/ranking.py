@@ -148,9 +148,9 @@ def _map_blocks(
     block_size: int = SCORES_PER_BLOCK,
 ) -> DataFrame:
     if profiles is None:
-        histories, grid = votes.histories, votes.extent.grid()
+        histories, grid = votes.histories, votes.extent.grid
     else:
-        histories, grid = collect_histories(profiles), votes.extent.grid(profiles.count())
+        histories, grid = collect_histories(profiles), votes.extent.grid_for_entries(profiles.count())
 
     def compute(columns: pa.Table, users: pa.Table) -> Iterator[Rows]:
         for block in _score_blocks(columns, users, rules, block_size):

@@ -25,10 +25,11 @@ from tastevote.operators.votes import (
     Extent,
     Terms,
     ballots,
-    collect_histories,
     merge_columns,
     opinion_matrix,
+    scatter_voters,
     tally_strip,
+    voter_histories,
 )
 from tastevote.settings import SMOOTHING, check_smoothing
 from tastevote.workspace import materialize
@@ -75,11 +76,10 @@ def _score_spans(spans: DataFrame, questions: DataFrame, n_periods: int, smoothi
     check_smoothing(smoothing)
     if not 1 <= n_periods <= MAX_PERIODS:
         raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods or folds, got {n_periods}")
-    extent = Extent.of(spans)
-    grid = extent.grid()
-    histories = collect_histories(spans, history_strips=grid.strip_of(), since="tinyint(since)", until="tinyint(until)")
+    extent = Extent.of(spans, questions)
+    grid, histories = extent.grid, voter_histories(spans, extent, since="tinyint(since)", until="tinyint(until)")
     changes = grid.reduce(
-        grid.scatter(histories, "user_id", "array_distinct(history_strips)"),
+        scatter_voters(histories, grid),
         partial(_tally_changes, n_periods=n_periods),
         partial(merge_columns, n_tags=2 * n_periods),
         COLUMN_SCHEMA,

@@ -178,7 +178,7 @@ def with_decay_weights(ratings: DataFrame, half_life_days: float) -> DataFrame:
 
 def _map_evidence(votes: Votes, pairs: DataFrame, emit: Callable[[Evidence], Rows], schema: str) -> DataFrame:
     """Send each asker's history to the strips that hold their targets, and look the evidence up there."""
-    grid = votes.extent.grid_for(pairs)
+    grid = votes.extent.grid_for_questions(pairs)
     questions = aggregate(
         votes.extent.answerable(pairs),
         ["user_id"],

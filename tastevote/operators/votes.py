@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,29 +58,30 @@ class Extent:
             movies = movies.selectExpr("*", "true AS is_target")
         else:
             movies = movies.join(wanted.selectExpr("movie_id", "true AS is_target").distinct(), "movie_id", "left")
-        totals = movies.selectExpr("coalesce(sum(n), 0)", "count(*)", "count(is_target) AS n_targets").first()
-        return cls(*totals, broadcast_if_few(movies.where("is_target").select("movie_id"), totals.n_targets))
+        totals = movies.selectExpr("coalesce(sum(n), 0)", "count(*)", "count(is_target)").first()
+        return cls(*totals, movies.where("is_target").select("movie_id"))
 
-    def grid(self, n_history_entries: int | None = None) -> Grid:
-        """The grid on which histories of that total length, by default all of them, meet the vote columns.
+    @cached_property
+    def grid(self) -> Grid:
+        """The grid on which all histories meet the vote columns. It stays fixed if the cluster is resized."""
+        return self.grid_for_entries(self.n_ratings)
 
-        Its strips fit in memory even if every target has votes from every movie.
-        """
+    def grid_for_entries(self, n_history_entries: int) -> Grid:
+        """A grid for histories of that total length, whose strips fit in memory even if no cell is empty."""
         spark = self.targets.sparkSession
         needed = 2 * self.n_movies * self.n_targets / strip_capacity(spark)
         preferred = min(_PREFERRED_STRIPS, spark.sparkContext.defaultParallelism, self.n_targets / _MIN_STRIP_WIDTH)
-        streamed = self.n_ratings if n_history_entries is None else n_history_entries
-        return Grid.sized(spark, max(needed, preferred, _MIN_STRIPS), streamed)
+        return Grid.sized(spark, max(needed, preferred, _MIN_STRIPS), n_history_entries)
 
-    def grid_for(self, questions: DataFrame) -> Grid:
-        """The grid for the askers' histories. Every shard needs a copy of the votes, so few askers get few shards."""
-        if (for_everyone := self.grid()).shards <= _FEW_SHARDS:
-            return for_everyone
-        return self.grid(min(self.n_ratings, questions.count() * self.n_movies))
+    def grid_for_questions(self, questions: DataFrame) -> Grid:
+        """A grid for the askers' histories. Every shard needs a copy of the votes, so few askers get few shards."""
+        if self.grid.shards <= _FEW_SHARDS:
+            return self.grid
+        return self.grid_for_entries(min(self.n_ratings, questions.count() * self.n_movies))
 
     def answerable(self, questions: DataFrame) -> DataFrame:
         """The questions about targets. This bounds a user's set of questions, whatever ids they ask for."""
-        return questions.join(self.targets, "movie_id", "left_semi")
+        return questions.join(broadcast_if_few(self.targets, self.n_targets), "movie_id", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -111,23 +113,17 @@ def count_votes(ratings: DataFrame, weight: str | None = None, targets: DataFram
     ratings are read more than once, so they should be a stored or materialized table.
     """
     extent = Extent.of(ratings, targets)
-    grid = extent.grid()
-    entries, extra = ratings, {"history_strips": grid.strip_of()}
-    if targets is not None:
-        entries = ratings.join(extent.targets.selectExpr("movie_id", f"{grid.strip_of()} AS strip"), "movie_id", "left")
-        extra["history_strips"] = f"coalesce(strip, {_NO_STRIP})"
-    if weight:
-        extra["history_weights"] = weight
-    histories = collect_histories(entries, **extra)
-    return Votes(ratings, histories.drop("history_strips"), _tally(histories, grid), extent)
+    weights = {"history_weights": weight} if weight else {}
+    histories = voter_histories(ratings, extent, **weights)
+    return Votes(ratings, histories.drop("history_strips"), _tally(histories, extent.grid), extent)
 
 
 def vote_changes(old_ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
     """How the cells of the vote table move when some users' whole histories go from old to new."""
-    grid = Extent.of(new_ratings).grid()
-    withdrawn = collect_histories(old_ratings, history_strips=grid.strip_of(), history_weights="-1Y")
-    cast = collect_histories(new_ratings, history_strips=grid.strip_of(), history_weights="1Y")
-    return vote_cells(_tally(withdrawn.unionByName(cast), grid)).where("n_high != 0 OR n_low != 0")
+    extent = Extent.of(new_ratings)
+    withdrawn = voter_histories(old_ratings, extent, history_weights="-1Y")
+    cast = voter_histories(new_ratings, extent, history_weights="1Y")
+    return vote_cells(_tally(withdrawn.unionByName(cast), extent.grid)).where("n_high != 0 OR n_low != 0")
 
 
 def vote_cells(columns: DataFrame) -> DataFrame:
@@ -156,7 +152,11 @@ def votes_from_cells(cells: DataFrame, ratings: DataFrame) -> Votes:
 
 
 def collect_histories(ratings: DataFrame, **extra: str) -> DataFrame:
-    """One row per user, with their movies, labels and any `extra` SQL values as arrays in movie order."""
+    """One row per user, with their movies, labels and any `extra` SQL values as arrays in movie order.
+
+    Repeated ratings must be gone by now. That bounds the arrays by the number of movies, even for a user who
+    had most of the stored rows.
+    """
     fields = {"history_ids": "movie_id", "history_liked": "CAST(liked AS TINYINT)", **extra}
     entry = ", ".join(f"{sql} AS {name}" for name, sql in fields.items())
     # A later join would add this filter to its own branch only, and then not share the shuffle with the others.
@@ -165,6 +165,20 @@ def collect_histories(ratings: DataFrame, **extra: str) -> DataFrame:
     return histories.selectExpr("user_id", *(f"entries.{name} AS {name}" for name in fields))
 
 
+def voter_histories(ratings: DataFrame, extent: Extent, **extra: str) -> DataFrame:
+    """Like `collect_histories`, with `history_strips`: the strip that counts each entry as a vote, if any does."""
+    strip = extent.grid.strip_of()
+    if extent.n_targets < extent.n_movies:
+        targets = broadcast_if_few(extent.targets.selectExpr("movie_id", "true AS is_target"), extent.n_targets)
+        ratings, strip = ratings.join(targets, "movie_id", "left"), f"IF(is_target, {strip}, {_NO_STRIP})"
+    return collect_histories(ratings, history_strips=strip, **extra)
+
+
+def scatter_voters(histories: DataFrame, grid: Grid) -> DataFrame:
+    """Send each of `voter_histories` to the strips in which it has a vote."""
+    return grid.scatter(histories, "user_id", f"array_remove(array_distinct(history_strips), {_NO_STRIP})")
+
+
 def opinion_matrix(rows: pa.Table, like: SparseRows | None = None, n_tags: int = 2) -> SparseRows:
     """Histories or vote columns as a sparse matrix over (movie, label)."""
     return SparseRows(rows["history_ids"], rows["history_liked"], n_tags, like)
@@ -220,8 +234,7 @@ def tally_strip(histories: pa.Table, matrix: SparseRows, terms_of: Callable[...,
 def _tally(histories: DataFrame, grid: Grid) -> DataFrame:
     # A weighted sum cannot tell whether anyone voted, so weighted columns also count their voters.
     schema = COLUMN_SCHEMA + (", voters ARRAY<DOUBLE>" if "history_weights" in histories.columns else "")
-    scattered = grid.scatter(histories, "user_id", f"array_remove(array_distinct(history_strips), {_NO_STRIP})")
-    return grid.reduce(scattered, _tally_chunk, merge_columns, schema)
+    return grid.reduce(scatter_voters(histories, grid), _tally_chunk, merge_columns, schema)
 
 
 def _tally_chunk(histories: pa.Table) -> Iterator[Rows]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.ratings import rating_text
 from tastevote.operators.dataset import PAIR
+from tastevote.operators.frames import partitions_for
 from tastevote.sources.store import Export
 from tastevote.workspace import cached, map_concurrently
 
@@ -19,16 +20,19 @@ def export_rating_sets(ratings: DataFrame, is_test: Mapping[str, Column]) -> Exp
     Read in the order of their names, a folder's files are sorted numerically by user, then movie. The
     ratings are sorted once, and every set is a filter of that order.
     """
-    line = F.concat_ws("\t", *PAIR, F.coalesce(rating_text(), F.lit("")), "rated_at")
-    sets = {}
-    for name, condition in is_test.items():
-        sets[f"{name}.base"], sets[f"{name}.test"] = ~condition, condition
+    line = F.concat_ws("\t", *PAIR, F.coalesce(rating_text(), F.lit("")), "rated_at").alias("line")
+    flags, sets = [], {}
+    for index, (name, condition) in enumerate(is_test.items()):
+        flags.append(condition.alias(f"test_{index}"))
+        sets |= {f"{name}.base": f"NOT test_{index}", f"{name}.test": f"test_{index}"}
 
     def write(folder: str) -> None:
-        with cached(ratings.orderBy(*PAIR, "line_no").withColumn("_line", line)) as in_order:
+        order = [*PAIR, "line_no"]
+        in_order = ratings.repartitionByRange(partitions_for(ratings), *order).sortWithinPartitions(*order)
+        with cached(in_order.select(line, *flags)) as lines:
             map_concurrently(
                 ratings.sparkSession,
-                lambda name: in_order.where(sets[name]).select("_line").write.text(f"{folder}/{name}"),
+                lambda name: lines.where(sets[name]).select("line").write.text(f"{folder}/{name}"),
                 sets,
             )
 

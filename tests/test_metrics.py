@@ -31,10 +31,10 @@ def test_roc_of_a_worked_example(spark):
     assert points == [(point, *corner) for point, corner in enumerate(corners)]
 
 
-@pytest.mark.parametrize("unit", [1.0, 1e-6], ids=["across slices", "within a slice"])
-def test_roc_drops_only_inner_points_between_equal_steps(spark, unit):
-    scored = frame(spark, [(1, 9 * unit, 1), (1, 8 * unit, 1), (1, 7 * unit, 1), (0, 6 * unit, 1)], SCHEMA)
-    assert tuples(roc_points(scored), "point", "tp", "fp") == [(0, 0, 0), (1, 1, 0), (2, 3, 0), (3, 3, 1)]
+@pytest.mark.parametrize("n_liked", [3, 500], ids=["a slice per score", "many scores per slice"])
+def test_roc_drops_only_inner_points_between_equal_steps(spark, n_liked):
+    scored = frame(spark, [(int(score > 0), score / 10, 1) for score in range(n_liked + 1)], SCHEMA)
+    assert tuples(roc_points(scored), "point", "tp", "fp") == [(0, 0, 0), (1, 1, 0), (2, n_liked, 0), (3, n_liked, 1)]
 
 
 def test_auc_equals_the_unbinned_auc_of_mllib(spark):

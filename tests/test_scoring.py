@@ -95,7 +95,7 @@ def test_scores_equal_exact_fractions(spark, fine_grid, source):
     votes = count_votes(rows, targets=asked if source == "counted for the targets" else None)
     if source == "stored cells":
         votes = votes_from_cells(vote_cells(votes.columns), rows)
-    grid = votes.extent.grid()
+    grid = votes.extent.grid
     assert grid.strips > 1 and grid.shards > 1
     scored = score_pairs(votes, asked).collect()
     assert len(scored) == asked.count()
@@ -108,7 +108,7 @@ def test_many_shards_are_merged_and_supplied_through_several_levels(spark, set_c
     in_few_shards = tuples(vote_cells(count_votes(labelled(spark, ratings)).columns))
     set_conf("spark.tastevote.valuesPerShard", 8)
     votes = count_votes(labelled(spark, ratings))
-    assert votes.extent.grid().shards > 32
+    assert votes.extent.grid.shards > 32
     assert tuples(vote_cells(votes.columns)) == in_few_shards
     assert tuples(recommend(votes), "user_id", "rank", "movie_id") == leaders(exact_candidates(ratings, 0.53), 10)
 

@@ -84,8 +84,7 @@ def test_user_holdout_stops_at_its_limit(spark, limit, held_out):
     assert tuples(test, "line_no") == [(line,) for line in held_out]
 
 
-def test_fold_files_are_sorted_across_parts_and_complete(spark, awkward_dir, tmp_path, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_fold_files_are_sorted_across_parts_and_complete(spark, awkward_dir, tmp_path):
     folds = write_five_folds(spark, awkward_dir, str(tmp_path)).collect()
     assert len(folds) == pq.read_metadata(f"{awkward_dir}/ratings.parquet").num_rows
     for fold in range(1, 6):
