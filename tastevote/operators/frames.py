@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastevote.workspace import materialize
+
 # monotonically_increasing_id() counts a task's rows, from 0, in its low bits.
 ROW_COUNTER_BITS = 33
 ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << ROW_COUNTER_BITS) - 1})"
 
-_MAX_BROADCAST_ROWS = 1_000_000
+_MAX_BROADCAST_ROWS = 500_000
 _ROWS_PER_PARTITION = 10_000_000
 
 
@@ -64,13 +66,18 @@ def n_even_pieces(rows: DataFrame) -> int:
     return 4 * shuffle_partitions(rows)
 
 
+def are_few(rows: DataFrame, n_rows: int) -> bool:
+    """Whether `n_rows` narrow rows may be broadcast in the session of `rows`."""
+    return n_rows <= int(rows.sparkSession.conf.get("spark.tastevote.maxBroadcastRows", str(_MAX_BROADCAST_ROWS)))
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Ask for a broadcast of a narrow table that is known to have at most `n_rows` rows, if those are few.
 
     Spark cannot tell that an aggregate of a huge table is small until it has begun to shuffle the other side
     of the join. A larger table is left to a shuffled join.
     """
-    return rows.hint("broadcast") if n_rows <= _MAX_BROADCAST_ROWS else rows
+    return rows.hint("broadcast") if are_few(rows, n_rows) else rows
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -81,3 +88,11 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_even_pieces(rows)}) AS _salt")
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a narrow `lookup` to rows with hot keys: by broadcast if it counts few rows, or else salted."""
+    lookup = materialize(lookup)
+    if are_few(lookup, lookup.count()):
+        return rows.join(lookup.hint("broadcast"), key, "left")
+    return salted_lookup(rows, lookup, key, spread_by)

@@ -46,6 +46,12 @@ def with_slices(rows: DataFrame, position: str) -> DataFrame:
     return sliced.selectExpr(*rows.columns, f"int({SLICE}) AS {SLICE}")
 
 
+def with_hash_slices(rows: DataFrame, position: str) -> DataFrame:
+    """Add `SLICE` for a `position` that is a 64-bit hash. Hashes are uniform, so their top bits cut evenly."""
+    bits = (n_even_pieces(rows) - 1).bit_length()
+    return rows.selectExpr("*", f"int(shiftright({position}, {64 - bits})) AS {SLICE}")
+
+
 def with_running_sums(
     rows: DataFrame, order_by: str, sums: Mapping[str, str], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -93,6 +93,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).remove(folder)
 
 
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
