@@ -103,7 +103,7 @@ def identify_languages(
                 shares[:-1, worded], scores[worded] = select_languages(likelihoods, words.counts[worded], settings)
         known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False) & bool(model.languages)
         rows, chosen = np.nonzero((shares * known).T)
-        entries = pa.StructArray.from_arrays([names[chosen].tolist(), shares[chosen, rows]], type=_SHARES)
+        entries = pa.array(zip(names[chosen].tolist(), shares[chosen, rows].tolist()), _SHARES)
         return {
             "lang_pred": names[np.where(known, shares.argmax(axis=0), -1)].tolist(),
             "score": scores.clip(0, 1) * known,

@@ -31,6 +31,11 @@ class RunLength:
         if min(self.lines, self.chars) < 1:
             raise ValueError("A run needs at least one line and one character.")
 
+    @property
+    def reach(self) -> int:
+        """How far a line is extended. At least to a neighbour, so that the runs of a longer match overlap."""
+        return max(self.lines - 1, 1)
+
     def reached_by(self, run: str) -> str:
         """SQL that tells whether an array of consecutive lines counts."""
         return f"(size({run}) >= {self.lines} OR element_at({run}, -1).end - {run}[0].start >= {self.chars})"
@@ -77,7 +82,7 @@ def repeated_runs(docs: DataFrame, min_run: RunLength = RunLength()) -> DataFram
 
 def fingerprints(docs: DataFrame, min_run: RunLength = RunLength()) -> DataFrame:
     """The lines that are the minimum of some window. Each has its neighbours as `context`, `n_before` of them first."""
-    reach, in_order = min_run.lines - 1, f"{_BY_DOCUMENT} ORDER BY line_no"
+    reach, in_order = min_run.reach, f"{_BY_DOCUMENT} ORDER BY line_no"
     lines = _hashed_lines(docs).selectExpr(
         "*",
         f"sum(chars) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS end",
@@ -85,7 +90,7 @@ def fingerprints(docs: DataFrame, min_run: RunLength = RunLength()) -> DataFrame
     )
     around = f"{in_order} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
     context = f"collect_list(struct(hash, line_no, end - chars AS start, end)) OVER ({around})"
-    window = f"filter(context, (line, i) -> i >= n_before AND line.start - (end - chars) < {min_run.chars})"
+    window = f"filter(slice(context, n_before + 1, {min_run.lines}), l -> l.start < end - chars + {min_run.chars})"
     return (
         lines.selectExpr("*", f"{context} AS context")
         .selectExpr("*", f"{window} AS window")
@@ -119,9 +124,9 @@ def _extend(positions: DataFrame, min_run: RunLength) -> DataFrame:
     """Grow each position backward and forward into the runs around it that count.
 
     Positions that still agree get one `run_hash`, so a fingerprint's occurrences are compared as groups and never
-    in pairs. Growth can stop at `min_run.lines`, because a longer match is a chain of overlapping runs of that size.
+    in pairs. Growth can stop at `min_run.reach`, because a longer match is a chain of overlapping runs of that size.
     """
-    room_ahead = f"least({min_run.lines - 1} - backward, size(context) - n_before - 1)"
+    room_ahead = f"least({min_run.reach} - backward, size(context) - n_before - 1)"
     return (
         positions.selectExpr("*", "explode(sequence(0, n_before)) AS backward")
         .selectExpr("*", f"explode(sequence(0, {room_ahead})) AS forward")
