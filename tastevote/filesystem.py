@@ -43,6 +43,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         """Move `source` to a `target` that does not exist yet."""
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):

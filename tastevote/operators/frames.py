@@ -80,19 +80,25 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.hint("broadcast") if are_few(rows, n_rows) else rows
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join `lookup` to rows in which one value of `key`, or null, may be very frequent.
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join `lookup` to rows in which one value of the column or columns `key`, or null, may be very frequent.
 
     The rows are salted by the column `spread_by`, and a lookup row is copied only for the salts in use.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_even_pieces(rows)}) AS _salt")
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a narrow `lookup` to rows with hot keys: by broadcast if it counts few rows, or else salted."""
-    lookup = materialize(lookup)
-    if are_few(lookup, lookup.count()):
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, n_rows: int | None = None) -> DataFrame:
+    """Left-join a narrow `lookup` to rows with hot keys: by broadcast if it has few rows, or else salted.
+
+    Unless `n_rows` bounds its size, the lookup is written out and counted.
+    """
+    if n_rows is None:
+        lookup = materialize(lookup)
+        n_rows = lookup.count()
+    if are_few(lookup, n_rows):
         return rows.join(lookup.hint("broadcast"), key, "left")
     return salted_lookup(rows, lookup, key, spread_by)

@@ -3,6 +3,9 @@
 A run writes its rows to new folders under `<location>/data` and then adds one numbered manifest to
 `<location>/versions`, which says what folders make up each table. Readers follow the highest manifest.
 So a stopped run leaves the earlier output readable, a rerun replaces it, and nothing is ever overwritten.
+
+A table that grows by small additions can be partitioned, by day or by a hash of its key. Then an addition reads,
+writes and compacts only the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -10,8 +13,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +31,25 @@ from tastevote.workspace import map_concurrently, output_folder
 
 _MANIFEST_NAME = re.compile(r"[0-9]{10}\.json")
 _VERSION = "_version"
+_PARTITION = "_partition"
 _COMPACT_AFTER = 16
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to a table."""
+    """Add `rows` to a table. The `partition`, SQL for an integer, is fixed when the table is first written."""
 
     rows: DataFrame
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or replace `rows` by `keys`. Only they are written; the table is compacted now and then."""
+    """Insert or replace `rows` by `keys`, which must determine any `partition`. Only these rows are written."""
 
     rows: DataFrame
     keys: Sequence[str]
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
@@ -71,29 +79,30 @@ class Snapshot:
             raise FileNotFoundError(f"No table '{name}' has been published at {self.location}.")
         return [f"{self.location}/{folder}" for folder in self.tables[name]["folders"]]
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table in this version. Later versions do not affect them."""
+    def table(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
+        """The rows of a table in this version, or only those in the partitions into which `touched_by` falls."""
         folders, entry = self.folders(name), self.tables[name]
         if "schema" not in entry:
             raise ValueError(f"'{name}' is not a table. Its files are in {folders[0]}.")
-        read, keys = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet, entry["keys"]
-        if not keys:
-            return read(*folders)
-        rows = read(folders[0])
-        if updates := folders[1:]:
-            rows = upserted(rows, latest_per_key(read(*updates), keys, [_VERSION]), keys)
+        if touched_by is not None and entry.get("partition"):
+            wanted = {str(value) for (value,) in touched_by.selectExpr(entry["partition"]).distinct().collect()}
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        if not (keys := entry["keys"]):
+            return self._read(name, folders)
+        oldest = set({_partition_of(folder): folder for folder in reversed(folders)}.values())
+        rows = self._read(name, sorted(oldest))
+        if updates := [folder for folder in folders if folder not in oldest]:
+            rows = upserted(rows, latest_per_key(self._read(name, updates), keys, [_VERSION]), keys)
         return rows.drop(_VERSION)
 
-    def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The rows of a table, or none with the columns of `like` if it has not been published yet."""
-        return self.table(name) if name in self.tables else like.limit(0)
+    def table_or_empty(self, name: str, like: DataFrame, touched_by: DataFrame | None = None) -> DataFrame:
+        """Like `table`, but no rows with the columns of `like` if it has not been published yet."""
+        return self.table(name, touched_by) if name in self.tables else like.limit(0)
 
     def commit(self, changes: Mapping[str, Change], properties: Mapping[str, Any] | None = None) -> Snapshot:
         """Publish the next version. Tables and properties that are not mentioned carry over."""
         version, run = self.version + 1, uuid.uuid4().hex[:12]
-        entries = map_concurrently(
-            self.spark, lambda name: self._write(name, changes[name], f"data/{name}/{version}-{run}"), changes
-        )
+        entries = map_concurrently(self.spark, lambda name: self._apply(name, changes[name], run), changes)
         manifest = {
             "tables": {**self.tables, **dict(zip(changes, entries))},
             "properties": {**self.properties, **(properties or {})},
@@ -105,23 +114,58 @@ class Snapshot:
         log.info("Published %s as version %d of %s", ", ".join(changes), version, self.location)
         return Snapshot(self.spark, self.location, version, **manifest)
 
-    def _write(self, name: str, change: Change, folder: str) -> dict:
+    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(part.dataType).alias(part.name) for part in schema))
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _apply(self, name: str, change: Change, run: str) -> dict:
+        entry, folder = self.tables.get(name, {}), self._new_folder(name, 0, run)
+        if isinstance(change, Export):
+            change.write(f"{self.location}/{folder}")
+            return {"folders": [folder]}
+        if isinstance(change, DataFrame):
+            entry, change = {}, Append(change)
+        keys = list(change.keys) if isinstance(change, Upsert) else entry.get("keys", [])
+        rows = change.rows.withColumn(_VERSION, F.lit(self.version + 1)) if keys else change.rows
+        partition = entry.get("partition") if entry else change.partition and f"coalesce({change.partition}, -1)"
+        folders = (self._compacted(name, run) if entry else []) + self._write(rows, folder, partition)
+        return {"folders": folders, "schema": rows.schema.jsonValue(), "keys": keys, "partition": partition}
+
+    def _write(self, rows: DataFrame, folder: str, partition: str | None) -> list[str]:
         path = f"{self.location}/{folder}"
-        earlier, keys = self.tables.get(name, {}).get("folders", []), ()
-        match change:
-            case Export(write):
-                write(path)
-                return {"folders": [folder]}
-            case Upsert(rows, keys):
-                if len(earlier) >= _COMPACT_AFTER:
-                    rows, earlier = upserted(self.table(name), rows, keys), []
-                rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
-            case Append():
-                rows = change.rows
-            case _:
-                rows, earlier = change, []
-        rows.write.parquet(path)
-        return {"folders": [*earlier, folder], "schema": rows.schema.jsonValue(), "keys": list(keys)}
+        if not partition:
+            rows.write.parquet(path)
+            return [folder]
+        spread = rows.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION)
+        spread.write.partitionBy(_PARTITION).parquet(path)
+        return [f"{folder}/{name}" for name in FileSystem(self.spark, path).list_names(path) if _partition_of(name)]
+
+    def _compacted(self, name: str, run: str) -> list[str]:
+        """Merge a partition's folders of one level into one of the next, whenever there are enough of them.
+
+        So the number of folders, and how often a row is rewritten, grow with the logarithm of the number of additions.
+        """
+        folders, keys, partition = (self.tables[name].get(part) for part in ("folders", "keys", "partition"))
+        for level in count():
+            peers = [folder for folder in folders if f"/level-{level}/" in folder]
+            n_peers = Counter(map(_partition_of, peers))
+            if not (due := {folder for folder in peers if n_peers[_partition_of(folder)] >= _COMPACT_AFTER}):
+                return folders
+            rows = self._read(name, [f"{self.location}/{folder}" for folder in sorted(due)])
+            merged = latest_per_key(rows, keys, [_VERSION]) if keys else rows
+            folders = [folder for folder in folders if folder not in due]
+            folders += self._write(merged, self._new_folder(name, level + 1, run), partition)
+
+    def _new_folder(self, name: str, level: int, run: str) -> str:
+        return f"data/{name}/level-{level}/{self.version + 1}-{run}"
+
+
+def hash_partition(spark: SparkSession, id_column: str) -> str:
+    """A `partition` for tables that are looked up by an id: `spark.tastevote.storeBuckets`, or one bucket per core."""
+    n_buckets = spark.conf.get("spark.tastevote.storeBuckets", None) or spark.sparkContext.defaultParallelism
+    return f"pmod(xxhash64(bigint({id_column})), {int(n_buckets)})"
 
 
 def open_snapshot(spark: SparkSession, location: str) -> Snapshot:
@@ -143,3 +187,18 @@ def publish(
     """Replace whatever is published at `location`. Without a location, a new shared folder is used."""
     location = output_folder(spark, location)
     return Snapshot(spark, location, open_snapshot(spark, location).version).commit(tables, properties)
+
+
+def republish(inner: Snapshot, location: str, reports: Mapping[str, Change]) -> Snapshot:
+    """Replace what is published at `location` by a version published in a folder below it, without copying rows."""
+    prefix = inner.location.removeprefix(f"{location}/")
+    tables = {
+        name: {**entry, "folders": [f"{prefix}/{folder}" for folder in entry["folders"]]}
+        for name, entry in inner.tables.items()
+    }
+    version = open_snapshot(inner.spark, location).version
+    return Snapshot(inner.spark, location, version, tables, inner.properties).commit(reports)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]

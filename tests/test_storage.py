@@ -53,6 +53,20 @@ def test_appends_accumulate_and_upserts_survive_compaction(spark, tmp_path, monk
     assert len(state.folders("latest")) <= 3
 
 
+def test_small_changes_read_and_compact_only_their_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_COMPACT_AFTER", 2)
+    state, others = open_snapshot(spark, str(tmp_path)), None
+    for step in range(9):
+        rows = frame(spark, [(key, step) for key in ([5] if step else range(8))], "key INT, value INT")
+        state = state.commit({"log": Append(rows, "key % 4"), "latest": Upsert(rows, ["key"], "key % 4")})
+        others = others or {folder for folder in state.folders("latest") if not folder.endswith("=1")}
+    assert tuples(state.table("latest")) == [(key, 8 if key == 5 else 0) for key in range(8)]
+    assert state.table("log").count() == 16 and len(state.folders("log")) == len(state.folders("latest")) == 5
+    touched = state.table("latest", touched_by=rows)
+    assert tuples(touched) == [(1, 0), (5, 8)] and all("=1/" in file for file in touched.inputFiles())
+    assert others < set(state.folders("latest")) and state.table("log", touched_by=rows.limit(0)).isEmpty()
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="'ratings'"):
         open_snapshot(spark, str(tmp_path / "nowhere")).table("ratings")
