@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +17,26 @@ from tastevote.operators.factorization import Factors
 from tastevote.operators.frames import aggregate
 from tastevote.workspace import materialize
 
-# Ample room for about a thousand combinations of a trait with a genre, and a bound should there be more.
-_HASHED_FEATURES = 1 << 14
+# MLlib broadcasts the weights, so their number is checked. About a thousand are usual.
+_MAX_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
 class LikeClassifier:
-    """A fitted MLlib model from `features` to a like probability."""
+    """A fitted MLlib model from `features`, or the `tokens` that mark them, to a like probability."""
 
     model: PipelineModel
 
     @classmethod
-    def fit(cls, estimator: Estimator, examples: DataFrame) -> LikeClassifier:
+    def fit(cls, stages: Sequence[Estimator], examples: DataFrame) -> LikeClassifier:
         """Without examples of both classes there is nothing to learn, and the model stays empty."""
         has_both_classes = examples.selectExpr("min(liked) < max(liked)").first()[0]
-        return cls(PipelineModel([estimator.fit(examples)] if has_both_classes else []))
+        return cls(Pipeline(stages=list(stages)).fit(examples) if has_both_classes else PipelineModel([]))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Replace `features` by the like `probability`, which is one half under an empty model."""
+        """Replace `features` or `tokens` by the like `probability`, which is one half under an empty model."""
         probability = vector_to_array("probability")[1] if self.model.stages else F.lit(0.5)
-        inputs = examples.drop("features").columns
+        inputs = examples.drop("features", "tokens").columns
         return self.model.transform(examples).select(*inputs, probability.alias("probability"))
 
 
@@ -52,7 +52,7 @@ def fit_network(train: DataFrame, factors: Factors, hidden_layers: Sequence[int]
     network = MultilayerPerceptronClassifier(
         labelCol="liked", layers=layers, maxIter=iterations, seed=factors.settings.seed
     )
-    return LikeClassifier.fit(network, factor_features(train, factors))
+    return LikeClassifier.fit([network], factor_features(train, factors))
 
 
 def with_traits(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -67,14 +67,16 @@ def with_traits(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFr
 
 
 def trait_features(described: DataFrame) -> DataFrame:
-    """Replace `traits` and `genres` by `features` that mark every combination of the two."""
+    """Replace `traits` and `genres` by `tokens` that name every combination of the two."""
     tokens = "flatten(transform(traits, trait -> transform(genres, genre -> concat(genre, ' for ', trait))))"
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hashing.transform(described.withColumn("tokens", F.expr(tokens))).drop("traits", "genres", "tokens")
+    return described.withColumn("tokens", F.expr(tokens)).drop("traits", "genres")
 
 
 def fit_trait_regression(described: DataFrame, regularization: float = 0.02, iterations: int = 20) -> LikeClassifier:
     """Train a logistic regression on `trait_features`. Equal examples are merged into one weighted row first."""
     merged = materialize(aggregate(described, ["traits", "genres", "liked"], weight="count(*)"))
     regression = LogisticRegression(labelCol="liked", weightCol="weight", regParam=regularization, maxIter=iterations)
-    return LikeClassifier.fit(regression, trait_features(merged))
+    one_weight_each = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_TOKENS)
+    if trait_features(merged).selectExpr("explode(tokens)").distinct().count() > _MAX_TOKENS:
+        raise ValueError(f"There are over {_MAX_TOKENS} combinations of trait and genre; clean up the occupations.")
+    return LikeClassifier.fit([one_weight_each, regression], trait_features(merged))

@@ -1,24 +1,30 @@
-"""Matrix factorisation, the usual rival of the vote-based model, on top of MLlib's ALS."""
+"""Matrix factorisation by alternating least squares, the usual rival of the vote-based model.
+
+A user is solved from their own history. A movie is solved from normal equations that are sums over its raters, and
+tasks add those up before the shuffle. So even a movie that everyone has rated is solved exactly without gathering
+its ratings anywhere. The regularization is weighted by the number of ratings (Zhou et al., 2008).
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastevote.functions.arrays import flatten, owners
 from tastevote.functions.vectors import dot, elementwise
-from tastevote.operators.frames import ROW_IN_TASK, aggregate, shuffle_partitions
+from tastevote.operators.dataset import PAIR, cached_by_user
+from tastevote.operators.frames import aggregate, join_lookup
 from tastevote.operators.nearest import nearest_by_vector
 from tastevote.operators.splits import hash_split
 from tastevote.settings import LIST_LENGTH, MAX_RATING, MIN_RATING, SEED
 from tastevote.workspace import map_concurrently, materialize
 
-_RATINGS_PER_BLOCK = 10_000_000
-_MIN_RATINGS_PER_BLOCK = 50_000
 # The predicted ratings that may serve as the line between dislike and like.
 _CUTOFFS = tuple(step / 20 for step in range(20, 101))
 
@@ -28,15 +34,12 @@ class FactorSettings:
     """How factors are learned.
 
     `damping` shrinks the vectors of movies with few raters, which would otherwise top the lists by chance.
-    ALS solves each movie in one task, so a movie with more than `max_raters` is learned in several parts,
-    from different users, and the parts are averaged.
     """
 
     rank: int = 6
     regularization: float = 0.07
     iterations: int = 8
     damping: float = 5.0
-    max_raters: int = 1_000_000
     seed: int = SEED
 
 
@@ -88,33 +91,14 @@ def factorize_each(ratings: DataFrame, candidates: Sequence[FactorSettings]) ->
         users, movies = (ratings.selectExpr(key, "array(rating) AS vector") for key in ("user_id", "movie_id"))
         return [Factors(users, movies, (MIN_RATING + MAX_RATING) / 2, settings) for settings in candidates]
 
-    max_raters = min(settings.max_raters for settings in candidates)
-    movies = aggregate(ratings, ["movie_id"], n_raters="count(*)", n_parts=f"ceil(count(*) / {max_raters:d})")
-    each_part = "explode(sequence(0L, n_parts - 1)) AS part"
-    tables = [ratings.select("user_id").distinct(), movies.selectExpr("*", each_part)]
-    users, parts = map_concurrently(spark, _with_int_ids, tables)
-    # Each movie divides its raters differently, or the parts would be learned in unrelated spaces.
-    part = "pmod(xxhash64(user_id, movie_id), n_parts) AS part"
-    samples = materialize(
-        ratings.join(parts.where("part = 0").select("movie_id", "n_parts"), "movie_id")
-        .selectExpr("user_id", "movie_id", part, f"rating - {mean!r}D AS rating")
-        .join(parts.selectExpr("movie_id", "part", "id AS item"), ["movie_id", "part"])
-        .join(users.selectExpr("user_id", "id AS user"), "user_id")
-        .select("user", "item", "rating")
-    )
-    busy_blocks = min(spark.sparkContext.defaultParallelism, n_ratings // _MIN_RATINGS_PER_BLOCK)
-    n_blocks = max(math.ceil(n_ratings / _RATINGS_PER_BLOCK), busy_blocks)
-
-    def fit(settings: FactorSettings) -> Factors:
-        als = ALS(rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularization, seed=settings.seed)
-        model = als.setNumBlocks(n_blocks).fit(samples)
-        as_doubles = "CAST(features AS ARRAY<DOUBLE>) AS vector"
-        user_vectors = users.join(model.userFactors, "id").selectExpr("user_id", as_doubles)
-        damped = elementwise(f"avg(features[{{i}}] * (n_raters / (n_raters + {settings.damping}D)))", settings.rank)
-        movie_vectors = aggregate(parts.join(model.itemFactors, "id"), ["movie_id"], vector=damped)
-        return Factors(*map_concurrently(spark, materialize, [user_vectors, movie_vectors]), mean, settings)
-
-    return map_concurrently(spark, fit, candidates)
+    with cached_by_user(ratings.selectExpr(*PAIR, f"rating - {mean!r}D AS residual")) as residuals:
+        movies = materialize(aggregate(residuals, ["movie_id"], n_raters="count(*)", offset="avg(residual)"))
+        n_movies = movies.count()
+
+        def fit(settings: FactorSettings) -> Factors:
+            return Factors(*_alternate(residuals, movies, n_movies, settings), mean, settings)
+
+        return map_concurrently(spark, fit, candidates)
 
 
 def choose_settings(
@@ -134,8 +118,64 @@ def choose_settings(
     return settings, cutoff
 
 
-def _with_int_ids(rows: DataFrame) -> DataFrame:
-    """Add a unique 32-bit `id`, which is all that ALS takes. Partitions count in step, like interleaved ranges."""
-    n = shuffle_partitions(rows)
-    laid_out = rows.repartition(n, *rows.columns).sortWithinPartitions(*rows.columns)
-    return materialize(laid_out.selectExpr("*", f"CAST({ROW_IN_TASK} * {n} + spark_partition_id() AS INT) AS id"))
+def _alternate(residuals: DataFrame, movies: DataFrame, n_movies: int, settings: FactorSettings) -> list[DataFrame]:
+    """The vectors of users and of movies. A movie starts from its mean residual and small seeded values."""
+
+    def histories(vectors: DataFrame) -> DataFrame:
+        rated = join_lookup(residuals, vectors.select("movie_id", "vector"), "movie_id", "user_id", n_values)
+        users = aggregate(rated, ["user_id"], entries="collect_list(struct(movie_id, residual, vector))")
+        return users.selectExpr("user_id", "entries.movie_id", "entries.residual", "flatten(entries.vector) AS vectors")
+
+    n_values, n_sums = n_movies * settings.rank, (settings.rank + 1) * (settings.rank + 2) // 2
+    start = f"IF({{i}} = 0, offset, 0) + xxhash64(movie_id, {{i}}, {settings.seed:d}) / pow(2, 63) / 10"
+    movies = movies.selectExpr("*", f"{elementwise(start, settings.rank)} AS vector")
+    for _ in range(settings.iterations):
+        terms = histories(movies).mapInArrow(partial(_movie_terms, settings), "movie_id BIGINT, sums ARRAY<DOUBLE>")
+        equations = aggregate(terms, ["movie_id"], sums=elementwise("sum(sums[{i}])", n_sums))
+        schema = "movie_id BIGINT, n_raters DOUBLE, vector ARRAY<DOUBLE>"
+        movies = materialize(equations.mapInArrow(partial(_solve_movies, settings), schema))
+    users = histories(movies).mapInArrow(partial(_solve_users, settings), "user_id BIGINT, vector ARRAY<DOUBLE>")
+    damped = f"transform(vector, value -> value * n_raters / (n_raters + {settings.damping}D)) AS vector"
+    return map_concurrently(residuals.sparkSession, materialize, [users, movies.selectExpr("movie_id", damped)])
+
+
+def _solve_users(settings: FactorSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for users in batches:
+        yield pa.record_batch({"user_id": users["user_id"], "vector": list(_user_vectors(users, settings))})
+
+
+def _movie_terms(settings: FactorSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve each user, and sum what they add to the equations of their movies."""
+    for users in batches:
+        movie_ids, movie_nos = np.unique(flatten(users["movie_id"]), return_inverse=True)
+        raters = _user_vectors(users, settings)[owners(users["movie_id"])]
+        sums = _normal_sums(movie_nos, raters, flatten(users["residual"]))
+        yield pa.record_batch({"movie_id": movie_ids, "sums": list(sums)})
+
+
+def _solve_movies(settings: FactorSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for movies in batches:
+        sums = flatten(movies["sums"]).reshape(len(movies), -1)
+        solved = {"n_raters": sums[:, -1], "vector": list(_solve(sums, settings))}
+        yield pa.record_batch({"movie_id": movies["movie_id"], **solved})
+
+
+def _user_vectors(users: pa.RecordBatch, settings: FactorSettings) -> np.ndarray:
+    rated = flatten(users["vectors"]).reshape(-1, settings.rank)
+    return _solve(_normal_sums(owners(users["movie_id"]), rated, flatten(users["residual"])), settings)
+
+
+def _normal_sums(groups: np.ndarray, vectors: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Per group, the upper triangle of the Gram matrix of [vector, residual], with the count in its last place."""
+    columns = np.vstack([vectors.T, residuals])
+    places = list(zip(*np.triu_indices(len(columns))))[:-1]
+    return np.stack([*(np.bincount(groups, columns[i] * columns[j]) for i, j in places), np.bincount(groups)], axis=1)
+
+
+def _solve(sums: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    rank = settings.rank
+    rows, columns = np.triu_indices(rank + 1)
+    gram = np.empty((len(sums), rank + 1, rank + 1))
+    gram[:, rows, columns] = gram[:, columns, rows] = sums
+    ridge = settings.regularization * gram[:, rank:, rank:] * np.eye(rank)
+    return np.linalg.solve(gram[:, :rank, :rank] + ridge, gram[:, :rank, rank:])[..., 0]

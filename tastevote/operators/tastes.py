@@ -12,10 +12,12 @@ from tastevote.functions.scores import rounded, smoothed_share
 from tastevote.functions.vectors import cosine, elementwise
 from tastevote.operators.dataset import movie_genres
 from tastevote.operators.frames import aggregate
+from tastevote.reporting import report
 from tastevote.settings import MIN_SUPPORT, SEED, SMOOTHING
 from tastevote.workspace import materialize
 
-_MAX_KMEANS_STEPS = 40
+# K-means always converges, so only the tolerance ends it.
+_MAX_KMEANS_STEPS = 2**31 - 1
 _KMEANS_TOLERANCE = 2e-3
 
 
@@ -87,7 +89,9 @@ def cluster_tastes(tastes: DataFrame, n_clusters: int, seed: int = SEED) -> Data
     k_means = KMeans(
         k=n_clusters, seed=seed, maxIter=_MAX_KMEANS_STEPS, tol=_KMEANS_TOLERANCE, predictionCol="cluster_id"
     )
-    return k_means.fit(points).transform(points).drop("features")
+    model = k_means.fit(points)
+    report("Taste clusters", {"steps until stable": model.summary.numIter})
+    return model.transform(points).drop("features")
 
 
 def cluster_summaries(clustered: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tastevote.plans.sql import statement
 from tastevote.sources.learned import read_classifier, read_factors
 from tastevote.sources.store import open_snapshot
 from tests.comparison import sql_rows
-from tests.helpers import labelled, pairs, tuples
+from tests.helpers import labelled, pairs, random_ratings, tuples
 
 
 @pytest.fixture
@@ -42,16 +42,26 @@ def test_factors_beat_movie_means_and_load_again(spark, data_dir, tmp_path):
     assert tuples(read_factors(stored).predict(predictions.drop("predicted_rating"))) == rows
 
 
-def test_factors_cope_with_huge_ids_split_movies_and_strangers(spark):
+def test_factors_cope_with_huge_ids_and_strangers(spark):
     ratings = [
         (2**62 + user, -(2**62) - movie, 5 if (user + movie) % 2 else 1) for user in range(120) for movie in range(8)
     ]
-    factors = factorize(labelled(spark, ratings[1:]), FactorSettings(rank=2, max_raters=50))
+    factors = factorize(labelled(spark, ratings[1:]), FactorSettings(rank=2))
     asked = [ratings[0][:2], ratings[1][:2], (7, ratings[0][1]), (ratings[0][0], 7)]
     predicted = {row[:2]: row[2] for row in tuples(factors.predict(pairs(spark, asked)))}
     assert [predicted[pair] for pair in asked] == pytest.approx([1, 5, 3, 3], abs=0.3)
 
 
+def test_factors_do_not_depend_on_how_raters_are_divided(spark, set_conf):
+    ratings, settings = labelled(spark, random_ratings(1)), FactorSettings(rank=3, iterations=2)
+    together = factorize(ratings, settings)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    set_conf("spark.tastevote.maxBroadcastRows", -1)
+    divided = factorize(ratings, settings)
+    first, second = ([row[-1] for row in tuples(factors.predict(ratings))] for factors in (together, divided))
+    assert first == pytest.approx(second, abs=1e-9)
+
+
 def test_factor_lists_are_varied_and_liked(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     seen = set(side(data_dir, "train", "user_id, movie_id"))
