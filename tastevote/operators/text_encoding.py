@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastevote.functions.arrays import flatten
 from tastevote.functions.attributes import genre_names, words
-from tastevote.functions.vectors import elementwise
+from tastevote.functions.vectors import elementwise, norm
+from tastevote.operators.frames import aggregate, join_lookup
 from tastevote.settings import SEED
 from tastevote.workspace import materialize
 
-_WORDS_PER_PARTITION = 5_000_000
+_PIECES_PER_BATCH = 32
+_RANDOM_SHARE = 0.02
 
 
 def movie_descriptions(movies: DataFrame, content: DataFrame) -> DataFrame:
@@ -40,32 +42,55 @@ def encode_pretrained(texts: DataFrame, encoder_dir: str, window: int = 256) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Transformer(SparkFiles.get(shipped_name), window)
         for batch in batches:
-            vectors = pa.array(map(encoder.embed, batch["text"].to_pylist()), pa.list_(pa.float32()))
+            vectors = pa.array(encoder.embed(batch["text"].to_pylist()), pa.list_(pa.float32()))
             yield batch.select(["movie_id"]).append_column("embedding", vectors)
 
     spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "movie_id")
     return spread.mapInArrow(encode, "movie_id BIGINT, embedding ARRAY<FLOAT>").where("embedding IS NOT NULL")
 
 
-def encode_self_trained(texts: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Each text's `embedding` under Word2Vec learned from the texts themselves, for want of a pretrained model.
+def encode_self_trained(texts: DataFrame, size: int, seed: int = SEED, passes: int = 2) -> DataFrame:
+    """A unit-length `embedding` of each text with a word, by latent semantic analysis of the texts themselves.
 
-    Mean word vectors all point much the same way, so the mean over the texts is taken out.
+    Every word starts from a seeded random vector. Summing word vectors into texts and back again turns them toward
+    the leading singular directions of the TF-IDF matrix. A little of the start is kept, so that even a word that
+    occurs nowhere else moves its text. The vocabulary stays a table, and so has no limit.
     """
-    sentences = materialize(texts.select("movie_id", words("text").alias("words")).where("size(words) > 0"))
-    n_words = sentences.selectExpr("sum(size(words))").first()[0]
-    if not n_words:
-        return sentences.selectExpr("movie_id", "CAST(array() AS ARRAY<FLOAT>) AS embedding")
-    # Raising the minimum count with the corpus keeps the vocabulary, which MLlib broadcasts, bounded.
-    scale = n_words // _WORDS_PER_PARTITION + 1
-    word2vec = Word2Vec(
-        vectorSize=size, minCount=scale, numPartitions=scale, maxIter=2, seed=seed, inputCol="words", outputCol="mean"
+    uses = aggregate(texts.select("movie_id", F.explode(words("text")).alias("word")), ["movie_id", "word"], n="count(*)")
+    uses = materialize(uses)
+    n_texts, n_words = uses.selectExpr("count(DISTINCT movie_id)", "count(DISTINCT word)").first()
+    rarity = aggregate(uses, ["word"], rarity=f"ln({n_texts + 1} / count(*))")
+    weighted = join_lookup(uses, rarity, "word", "movie_id", n_words).selectExpr("*", "(1 + ln(n)) * rarity AS raw")
+    unit_rows = "raw / sqrt(sum(raw * raw) OVER (PARTITION BY movie_id)) AS weight"
+    matrix = materialize(weighted.selectExpr("movie_id", "word", unit_rows))
+    weighted_sum = elementwise("sum(weight * vector[{i}])", size)
+
+    noise = elementwise(f"sum(weight * xxhash64(word, {{i}}, {seed:d}) / pow(2, 63)) * sqrt(3 / {size})", size)
+    start = vectors = materialize(aggregate(matrix, ["movie_id"], vector=noise))
+    for _ in range(passes if n_words else 0):
+        word_vectors = materialize(aggregate(matrix.join(vectors, "movie_id"), ["word"], vector=weighted_sum))
+        used = join_lookup(matrix, _orthonormalized(word_vectors, size), "word", "movie_id", n_words * size)
+        vectors = aggregate(used, ["movie_id"], vector=weighted_sum)
+    return (
+        vectors.join(start.withColumnRenamed("vector", "start"), "movie_id")
+        .withColumn("vector", F.expr(f"zip_with(vector, start, (a, b) -> a + {_RANDOM_SHARE}D * b)"))
+        .withColumn("length", norm("vector"))
+        .selectExpr("movie_id", f"{elementwise('float(vector[{i}] / length)', size)} AS embedding")
     )
-    means = word2vec.fit(sentences).transform(sentences)
-    vectors = materialize(means.select("movie_id", vector_to_array("mean").alias("vector")))
-    centre = vectors.selectExpr(elementwise("avg(vector[{i}])", size)).first()[0]
-    centred = F.zip_with("vector", F.lit(centre), lambda value, mean: (value - mean).cast("float"))
-    return vectors.select("movie_id", centred.alias("embedding"))
+
+
+def _orthonormalized(rows: DataFrame, size: int) -> DataFrame:
+    """Make the columns of a tall matrix orthonormal through its small Gram matrix. Dependent ones become zero."""
+    values = rows.selectExpr("vector", "posexplode(vector) AS (place, value)")
+    gram = aggregate(values, ["place"], sums=elementwise("sum(value * vector[{i}])", size))
+    scales, axes = np.linalg.eigh([sums for _, sums in sorted(gram.collect())])
+    kept = scales > 1e-9 * scales[-1]
+    whitening = axes[:, kept] / np.sqrt(scales[kept]) @ axes[:, kept].T
+
+    def whiten(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(flatten(vectors).reshape(-1, size) @ whitening))
+
+    return rows.withColumn("vector", F.arrow_udf(whiten, "ARRAY<DOUBLE>")("vector"))
 
 
 class _Transformer:
@@ -82,12 +107,23 @@ class _Transformer:
         self._tokenizer.no_padding()
         self._tokenizer.enable_truncation(window)
 
-    def embed(self, text: str) -> np.ndarray | None:
-        first = self._tokenizer.encode(text)
-        token_vectors = [self._run(piece) for piece in (first, *first.overflowing) if piece.ids]
-        return np.concatenate(token_vectors).mean(axis=0) if token_vectors else None
-
-    def _run(self, piece) -> np.ndarray:
-        known = {"input_ids": piece.ids, "attention_mask": piece.attention_mask, "token_type_ids": piece.type_ids}
-        inputs = {wanted.name: np.array([known[wanted.name]], np.int64) for wanted in self._session.get_inputs()}
-        return self._session.run(None, inputs)[0][0]
+    def embed(self, texts: Sequence[str]) -> list[np.ndarray | None]:
+        encoded = enumerate(self._tokenizer.encode_batch(texts))
+        pieces = [(row, piece) for row, first in encoded for piece in (first, *first.overflowing) if len(piece)]
+        sums, counts = [0] * len(texts), [0] * len(texts)
+        # Pieces of similar length share a batch, so that little of it is padding.
+        for batch in batched(sorted(pieces, key=lambda entry: len(entry[1])), _PIECES_PER_BATCH):
+            for (row, piece), token_vectors in zip(batch, self._run([piece for _, piece in batch])):
+                sums[row] += token_vectors[: len(piece)].sum(axis=0)
+                counts[row] += len(piece)
+        return [total / count if count else None for total, count in zip(sums, counts)]
+
+    def _run(self, pieces: Sequence) -> np.ndarray:
+        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        longest = max(map(len, pieces))
+
+        def padded(field: str) -> np.ndarray:
+            return np.array([getattr(piece, field) + [0] * (longest - len(piece)) for piece in pieces], np.int64)
+
+        inputs = {wanted.name: padded(fields[wanted.name]) for wanted in self._session.get_inputs()}
+        return self._session.run(None, inputs)[0]

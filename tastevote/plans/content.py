@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastevote.functions.attributes import words
 from tastevote.functions.scores import hybrid_score, rounded
 from tastevote.operators import content
 from tastevote.operators.content import EMBEDDING_SIZE
@@ -12,8 +14,7 @@ from tastevote.operators.nearest import nearest_by_vector
 from tastevote.operators.scoring import score_pairs
 from tastevote.operators.text_encoding import encode_pretrained, encode_self_trained, movie_descriptions
 from tastevote.plans.inputs import read_all_votes, read_current_ratings
-from tastevote.reporting import report
-from tastevote.settings import LIST_LENGTH
+from tastevote.settings import LIST_LENGTH, SEED
 from tastevote.sources.store import open_snapshot, publish
 from tastevote.sources.tables import read_table
 from tastevote.workspace import map_concurrently, materialize, scratch_scope
@@ -31,23 +32,33 @@ def similar_movies_by_synopsis(spark: SparkSession, data_dir: str, length: int =
     return content.similar_by_synopsis(read_table(spark, data_dir, "movie_content"), length)
 
 
-def embed_synopses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder_dir: str | None = None
-) -> DataFrame:
+def embed_synopses(spark: SparkSession, data_dir: str, encoder_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each movie's genres and synopsis into a vector, and store the `embeddings` for `hybrid_predictions`.
 
-    `encoder_dir` holds a pretrained sentence encoder. None ships with this package; without one, word vectors
-    are learned from the synopses themselves, which know only what the catalogue's own texts tell.
+    `encoder_dir` holds a pretrained sentence encoder. Sites without one can use `learn_synopsis_embeddings`.
+    """
+    texts = movie_descriptions(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "movie_content"))
+    tables = {"embeddings": encode_pretrained(texts, encoder_dir)}
+    return publish(spark, output_dir, tables, {"encoder": encoder_dir}).table("embeddings")
+
+
+def learn_synopsis_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = EMBEDDING_SIZE,
+    passes: int = 2,
+    seed: int = SEED,
+) -> DataFrame:
+    """Learn a vector for each synopsis from the catalogue's own words, and store them for `hybrid_predictions`.
+
+    A synopsis without words has a null embedding.
     """
+    texts = read_table(spark, data_dir, "movie_content").selectExpr("movie_id", "coalesce(synopsis, '') AS text")
+    lengths = texts.select("movie_id", F.size(words("text")).cast("long").alias("n_words"))
     with scratch_scope(spark):
-        texts = movie_descriptions(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "movie_content"))
-        if encoder_dir:
-            embeddings = encode_pretrained(texts, encoder_dir)
-        else:
-            embeddings = encode_self_trained(texts, EMBEDDING_SIZE)
-        encoder = {"encoder": encoder_dir or "word2vec learned from the catalogue"}
-        report("Embedding synopses", encoder)
-        return publish(spark, output_dir, {"embeddings": embeddings}, encoder).table("embeddings")
+        tables = {"embeddings": lengths.join(encode_self_trained(texts, size, seed, passes), "movie_id", "left")}
+        return publish(spark, output_dir, tables, {"size": size, "passes": passes, "seed": seed}).table("embeddings")
 
 
 def hybrid_predictions(
@@ -55,7 +66,7 @@ def hybrid_predictions(
 ) -> DataFrame:
     """Score each request by a blend of the like probability and the movie's closeness to what the user liked.
 
-    Closeness is measured on the vendor's vectors, or on those that `embed_synopses` stored at `embeddings_dir`.
+    Closeness is measured on the vendor's vectors, or on the embeddings stored at `embeddings_dir`.
     """
     if not 0 <= content_share <= 1:
         raise ValueError(f"content_share must lie between 0 and 1, got {content_share}")

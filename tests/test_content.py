@@ -1,13 +1,14 @@
 """Nearest neighbours on a fine grid, and text encoders."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tastevote.operators.text_encoding import encode_pretrained, encode_self_trained
 from tastevote.plans import content
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, sql_rows
 from tests.helpers import frame, tuples
 
 TEXTS = "movie_id BIGINT, text STRING"
@@ -67,12 +68,40 @@ def test_self_trained_vectors_separate_topics(spark):
     texts = [(movie, " ".join(rng.choices(topics[movie % 3], k=30))) for movie in range(150)]
     vectors = np.array([vector for _, vector in tuples(encode_self_trained(frame(spark, texts, TEXTS), 8))])
     same_topic = np.equal.outer(np.arange(150) % 3, np.arange(150) % 3)
-    assert ((vectors @ vectors.T > 0) == same_topic).all()
+    cosines = vectors @ vectors.T
+    assert cosines[same_topic].min() > abs(cosines[~same_topic]).max()
+
+
+def test_rare_words_move_their_text_and_equal_texts_agree(spark, set_conf):
+    set_conf("spark.tastevote.maxBroadcastRows", -1)
+    common = "the ship sails " * 50
+    texts = ["dragon wizard", "robot laser", common, f"{common} café", f"{common} cafe", "Dragon, wizard!"]
+    rows = [*enumerate(texts + [common] * 300), (-1, "42"), (-2, None)]
+    vectors = np.array([vector for _, vector in tuples(encode_self_trained(frame(spark, rows, TEXTS), 32))])
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx([1] * 306, abs=1e-6)
+    assert vectors[5] == pytest.approx(vectors[0], abs=1e-6)
+    assert all(np.linalg.norm(first - second) > 0.01 for first, second in combinations(vectors[:5], 2))
+
+
+def test_learned_embeddings_follow_genres_and_feed_the_hybrid_scorer(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    rows = tuples(content.learn_synopsis_embeddings(spark, data_dir, str(tmp_path)))
+    n_words = r"coalesce(len(regexp_extract_all(lower(synopsis), '\pL+')), 0)"
+    assert [row[:2] for row in rows] == sorted(sql_rows(data_dir, f"SELECT movie_id, {n_words} FROM movie_content"))
+    assert all((row[2] is None) == (row[1] == 0) for row in rows)
+
+    flags = sql_rows(data_dir, "SELECT movie_id, coalesce(COLUMNS('^genre_') = 1, false) FROM movies")
+    genres_of = {row[0]: row[1:] for row in flags if any(row[1:])}
+    judged = [(vector, genres_of[movie]) for movie, _, vector in rows if vector and movie in genres_of]
+    vectors, genres = map(np.array, zip(*judged))
+    nearest = np.argpartition(2 * np.eye(len(vectors)) - vectors @ vectors.T, 10)[:, :10]
+    assert (genres[:, None] & genres[nearest]).any(axis=2).mean() >= 0.9
+    assert not content.hybrid_predictions(spark, data_dir, embeddings_dir=str(tmp_path)).dropna().isEmpty()
 
 
 def test_stored_embeddings_feed_the_hybrid_scorer(spark, awkward_dir, one_hot_encoder, tmp_path_factory):
     output_dir = str(tmp_path_factory.mktemp("embeddings"))
-    embeddings = content.embed_synopses(spark, awkward_dir, output_dir, one_hot_encoder)
+    embeddings = content.embed_synopses(spark, awkward_dir, one_hot_encoder, output_dir)
     assert tuples(embeddings.selectExpr("size(embedding)").distinct()) == [(3,)]
     compared = content.hybrid_predictions(spark, awkward_dir, 1.0, output_dir).dropna().collect()
     assert compared and all(0.5 < row.hybrid == pytest.approx((1 + row.similarity) / 2) for row in compared)
