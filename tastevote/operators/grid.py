@@ -5,7 +5,7 @@ would emit a row per term: every pair of movies in a history, or every history m
 Here Spark instead hashes movies into *strips* and users into *shards*, and each task works on one cell of
 that grid with NumPy. A task holds one strip and streams its shard in chunks, so its memory does not grow
 with the number of users. A popular movie is spread over all shards, and a prolific user over all strips.
-Nothing is broadcast or collected, and a lost task is simply run again.
+The grid broadcasts and collects nothing, and a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ _SIZES = {
     "spark.tastevote.valuesPerShard": 1 << 25,
     "spark.tastevote.bytesPerChunk": 1 << 25,
 }
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 1 << 20
 _MIN_VALUES_PER_SHARD = 1 << 14
 # Beyond this many tasks, shards grow longer instead. They are streamed, so that costs time but no memory.
@@ -84,25 +83,38 @@ class Grid:
             summaries = grid._fold(placed, merge, merge, schema)
         return summaries
 
+    def merge(self, summaries: DataFrame, merge: Callable[[pa.Table], Iterable[Rows]], schema: str) -> DataFrame:
+        """Add up a few summaries per `movie_id`."""
+        placed = summaries.selectExpr("*", f"{self.strip_of()} AS strip", "0 AS shard")
+        return Grid(self.strips, 1)._fold(placed, merge, merge, schema)
+
     def combine(
         self,
         movies: DataFrame,
         scattered: DataFrame,
         compute: Callable[[pa.Table, pa.Table], Iterable[Rows]],
         schema: str,
+        condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
     ) -> DataFrame:
-        """Call `compute` with each strip of `movies`, sorted by `movie_id`, and each chunk sent to it."""
+        """Call `compute` with each strip of `movies`, sorted by `movie_id`, and each chunk sent to it.
+
+        With `condense`, a task keeps a running summary of its results, and emits only that.
+        """
         held = self._copy_to_shards(movies).selectExpr("strip", "shard", "held", f"{_blank_row(scattered)} AS streamed")
         streamed = scattered.selectExpr("strip", "shard", f"{_blank_row(movies)} AS held", "struct(*) AS streamed")
         cells = self._into_cells(held.union(streamed))
         output, chunk_bytes = _arrow_schema(schema), _size(movies.sparkSession, "bytesPerChunk")
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strip: list[pa.RecordBatch] = []
             for chunk in _chunks(_set_aside_held(batches, strip), chunk_bytes):
                 results = compute(pa.Table.from_batches(strip), chunk) if strip else ()
                 yield from _to_batches(results, output)
 
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            results = compute_all(batches)
+            return _summed(_chunks(results, chunk_bytes), condense, condense, output) if condense else results
+
         held_first = cells["held.movie_id"].asc_nulls_last()
         return _map_in_arrow(cells.select("held", "streamed").sortWithinPartitions(held_first), run, schema)
 
@@ -126,15 +138,25 @@ class Grid:
         output, chunk_bytes = _arrow_schema(schema), _size(rows.sparkSession, "bytesPerChunk")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total: list[pa.RecordBatch] = []
-            for chunk in _chunks(batches, chunk_bytes):
-                part = list(_to_batches(summarize(chunk), output))
-                total = list(_to_batches(merge(pa.Table.from_batches(total + part)), output)) if total else part
-            yield from total
+            return _summed(_chunks(batches, chunk_bytes), summarize, merge, output)
 
         return _map_in_arrow(self._into_cells(rows), run, schema)
 
 
+def combine_in_place(
+    movies: DataFrame, few: pa.Table, width: int, compute: Callable[[pa.Table, pa.Table], Iterable[Rows]], schema: str
+) -> DataFrame:
+    """Like `Grid.combine` for one small chunk, which travels to where `movies` lie. Strips have `width` movies."""
+    output, chunk_bytes = _arrow_schema(schema), _size(movies.sparkSession, "bytesPerChunk")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _chunks(batches, chunk_bytes):
+            for start in range(0, len(table), width):
+                yield from _to_batches(compute(table.slice(start, width).sort_by("movie_id"), few), output)
+
+    return _map_in_arrow(movies, run, schema)
+
+
 def strip_capacity(spark: SparkSession) -> int:
     """How many values of the held matrix one task may keep in memory."""
     return _size(spark, "valuesPerStrip")
@@ -146,13 +168,7 @@ def _size(spark: SparkSession, name: str) -> int:
 
 
 def _map_in_arrow(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` with modest batches in both directions, unless the session has chosen a batch size.
-
-    Rows full of arrays reach Spark's default of 64 MB, and each copy of such a batch on its way to Python
-    takes fresh memory outside the heap: hundreds of megabytes per task, and most of its time.
-    """
-    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    """`mapInArrow` that gathers small results into batches of a modest size."""
 
     def rebatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _chunks(run(batches), _ARROW_BATCH_BYTES):
@@ -191,6 +207,14 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(pending).combine_chunks()
 
 
+def _summed(chunks: Iterable[pa.Table], summarize: Callable, merge: Callable, schema: pa.Schema) -> Iterator:
+    total: list[pa.RecordBatch] = []
+    for chunk in chunks:
+        part = list(_to_batches(summarize(chunk), schema))
+        total = list(_to_batches(merge(pa.Table.from_batches(total + part)), schema)) if total else part
+    yield from total
+
+
 def _set_aside_held(batches: Iterable[pa.RecordBatch], held: list) -> Iterator[pa.RecordBatch]:
     """Collect a cell's leading held rows in `held`, and pass on the streamed rows that follow."""
     for batch in batches:

@@ -10,16 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastevote.functions.arrays import SparseRows
-from tastevote.operators.frames import aggregate, salted_lookup, shuffle_partitions
+from tastevote.operators.frames import aggregate, join_lookup, salted_lookup, shuffle_partitions
 from tastevote.settings import MIN_SUPPORT, SEED
 from tastevote.workspace import materialize
 
+BAND_WIDTH = 4
+PROFILES_PER_BLOCK = 256
+
 
 def lookalike_users(
     ratings: DataFrame,
     min_similarity: float = 0.5,
     min_ratings: int = MIN_SUPPORT,
     recall: float = 0.98,
+    band_width: int = BAND_WIDTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Pairs of active users whose sets of (movie, label) have a Jaccard similarity of `min_similarity` or more.
@@ -27,6 +31,9 @@ def lookalike_users(
     MinHash bands propose the pairs and each is then checked exactly. A pair right at the threshold is found
     with probability `recall`, and a more similar one more surely. Users with identical opinions go through
     the search as one profile, so a crowd of copies fills no bucket; they are all paired at the end.
+
+    Whether a pair is found does not depend on who else is in the table. A greater `band_width`, the number of
+    hashes in a band, proposes fewer strangers but needs twice the bands for each further hash.
     """
     if not (0 < min_similarity < 1 and 0 < recall < 1):
         raise ValueError("min_similarity and recall must lie strictly between 0 and 1")
@@ -46,7 +53,7 @@ def lookalike_users(
     copies = profiles.where("n_users > 1").selectExpr(
         "fingerprint", "fingerprint AS other_fingerprint", "size AS n_agree", "1D AS similarity"
     )
-    candidates = _candidates(profiles, min_similarity, recall, seed)
+    candidates = candidate_pairs(_signatures(profiles, min_similarity, recall, band_width, seed), min_similarity)
     matches = _compare(candidates, profiles).where(f"similarity >= {min_similarity}D").unionByName(copies)
 
     members = users.select("fingerprint", "user_id")
@@ -64,32 +71,46 @@ def lookalike_users(
     )
 
 
-def _candidates(profiles: DataFrame, min_similarity: float, recall: float, seed: int) -> DataFrame:
-    # Strangers overlap by a tenth or less. One more hash per band for every tenfold population therefore
-    # keeps the expected number of strangers in a profile's bucket at about one.
-    band_width = max(2, math.ceil(math.log10(max(profiles.count(), 1))))
+def candidate_pairs(signatures: DataFrame, min_similarity: float, block_size: int = PROFILES_PER_BLOCK) -> DataFrame:
+    """The pairs of profiles of a similar `size` that share one of their `buckets`, each from the first such band.
+
+    A large bucket is cut into blocks, and each pair of its blocks is joined on its own.
+    """
+    members = signatures.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
+    shared = aggregate(members, ["bucket"], n="count(*)", n_blocks=f"ceil(count(*) / {block_size:d})").where("n > 1")
+    # Only members of shared buckets fetch their earlier bands, so that the many others stay narrow.
+    placed = materialize(
+        join_lookup(members.select("profile", "band", "bucket"), shared, "bucket", "profile")
+        .where("n > 1")
+        .join(signatures, "profile")
+        .selectExpr("* EXCEPT (buckets)", "slice(buckets, 1, band) AS earlier", "pmod(hash(profile), n_blocks) AS block")
+    )
+    left = placed.selectExpr("*", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high")
+    right = placed.selectExpr("*", "explode(sequence(0, block)) AS low", "block AS high")
+    return (
+        left.alias("a")
+        .join(right.alias("b").hint("merge"), ["bucket", "low", "high"])
+        .where("(low < high OR a.profile < b.profile) AND NOT arrays_overlap(a.earlier, b.earlier)")
+        .where(f"least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
+        .selectExpr("a.profile", "b.profile AS other_profile")
+    )
+
+
+def _signatures(profiles: DataFrame, min_similarity: float, recall: float, band_width: int, seed: int) -> DataFrame:
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**band_width))
     keys = np.random.default_rng(seed).integers(0, 2**64, (n_bands, band_width), dtype=np.uint64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = SparseRows(batch["tokens"])
-            for band_keys in keys:
-                bucket = pa.array(_band_signature(tokens, band_keys))
-                yield batch.select(["profile", "size"]).append_column("bucket", bucket)
+            buckets = np.stack([_band_signature(tokens, band_keys) for band_keys in keys], axis=1)
+            yield batch.select(["profile", "size"]).append_column("buckets", pa.array(list(buckets)))
 
     tokens = "concat(transform(likes, id -> xxhash64(id, 1)), transform(dislikes, id -> xxhash64(id, 0)))"
-    buckets = (
+    return materialize(
         profiles.repartition(shuffle_partitions(profiles), "profile")
         .selectExpr("profile", "size", f"{tokens} AS tokens")
-        .mapInArrow(sign, "profile BIGINT, size BIGINT, bucket BIGINT")
-    )
-    return (
-        buckets.alias("a")
-        .join(buckets.alias("b").hint("merge"), "bucket")
-        .where(f"a.profile < b.profile AND least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
-        .selectExpr("a.profile", "b.profile AS other_profile")
-        .distinct()
+        .mapInArrow(sign, "profile BIGINT, size BIGINT, buckets ARRAY<BIGINT>")
     )
 
 

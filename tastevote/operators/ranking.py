@@ -19,7 +19,7 @@ from tastevote.functions.attributes import genre_names
 from tastevote.functions.scores import percentage, probability, rounded, smoothed_share
 from tastevote.operators.dataset import with_titles
 from tastevote.operators.frames import aggregate
-from tastevote.operators.grid import Rows
+from tastevote.operators.grid import Rows, combine_in_place, strip_capacity
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.votes import Votes, collect_histories, opinion_matrix, vote_cells
 from tastevote.settings import LIST_LENGTH, MIN_PROBABILITY, SCORE_DECIMALS, SMOOTHING, check_smoothing
@@ -29,6 +29,7 @@ SCORES_PER_BLOCK = 1 << 17
 
 # A block must hold many more users than an audience does, or picking its leaders would discard little.
 _SCORES_PER_AUDIENCE_BLOCK = 1 << 21
+_FEW_HISTORY_ENTRIES = 50_000
 _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, log_odds DOUBLE"
 _BEST_MOVIE_FIRST = ["log_odds DESC", "movie_id"]
 
@@ -94,6 +95,11 @@ def for_display(lists: DataFrame, movies: DataFrame) -> DataFrame:
     return with_titles(lists, movies).select("user_id", "rank", "movie_id", "title", "probability", confidence)
 
 
+def as_arrays(lists: DataFrame) -> DataFrame:
+    """One row per user, with their list as `movie_ids`."""
+    return aggregate(lists, ["user_id"], movie_ids="sort_array(collect_list(struct(rank, movie_id))).movie_id")
+
+
 def recommend_per_genre(votes: Votes, movies: DataFrame, rules: ListRules) -> DataFrame:
     """Like `recommend`, with a separate list for each `genre`."""
 
@@ -112,19 +118,31 @@ def recommend_per_genre(votes: Votes, movies: DataFrame, rules: ListRules) -> Da
 
 def best_audiences(votes: Votes, rules: ListRules) -> DataFrame:
     """Each movie's likeliest fans among those who have not rated it; `n_candidates` counts all of them."""
+    leaders = materialize(audience_leaders(votes, rules))
+    totals = aggregate(leaders, ["movie_id"], n_candidates="sum(n_candidates)")
+    audiences = top_per_group(leaders.drop("n_candidates"), ["movie_id"], ["log_odds DESC", "user_id"], rules.length)
+    return audiences.join(totals, "movie_id").withColumn("probability", probability())
+
+
+def audience_leaders(votes: Votes, rules: ListRules) -> DataFrame:
+    """One audience per movie and shard of users. The first row of each carries the shard's `n_candidates`."""
 
     def pick(block: _Block) -> Iterator[Rows]:
         movies, users = best_in_rows(block.log_odds.T, rules.length)
-        # The block's count for a movie travels on the first of its leaders.
         is_first = np.diff(movies, prepend=-1) != 0
         n_candidates = np.isfinite(block.log_odds).sum(axis=0)
         yield {**block.rows(users, movies), "n_candidates": n_candidates[movies] * is_first}
 
+    def condense(leaders: pa.Table) -> Iterator[Rows]:
+        ordered = leaders.sort_by([("movie_id", "ascending"), ("log_odds", "descending"), ("user_id", "ascending")])
+        columns = {name: ordered[name].to_numpy() for name in ordered.column_names}
+        firsts = np.searchsorted(columns["movie_id"], columns["movie_id"])
+        columns["n_candidates"] = np.bincount(firsts, columns["n_candidates"], len(firsts)).astype(np.int64)
+        kept = np.arange(len(firsts)) - firsts < rules.length
+        yield {name: values[kept] for name, values in columns.items()}
+
     schema = f"{_SCORE_SCHEMA}, n_candidates BIGINT"
-    leaders = materialize(_map_blocks(votes, None, rules, pick, schema, _SCORES_PER_AUDIENCE_BLOCK))
-    totals = aggregate(leaders, ["movie_id"], n_candidates="sum(n_candidates)")
-    audiences = top_per_group(leaders.drop("n_candidates"), ["movie_id"], ["log_odds DESC", "user_id"], rules.length)
-    return audiences.join(totals, "movie_id").withColumn("probability", probability())
+    return _map_blocks(votes, None, rules, pick, schema, _SCORES_PER_AUDIENCE_BLOCK, condense)
 
 
 def follow_up_movies(votes: Votes, rules: ListRules = DEFAULT_RULES) -> DataFrame:
@@ -146,17 +164,24 @@ def _map_blocks(
     pick: Callable[[_Block], Iterable[Rows]],
     schema: str,
     block_size: int = SCORES_PER_BLOCK,
+    condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
 ) -> DataFrame:
     if profiles is None:
-        histories, grid = votes.histories, votes.extent.grid
+        histories, n_entries = votes.histories, votes.extent.n_ratings
     else:
-        histories, grid = collect_histories(profiles), votes.extent.grid_for_entries(profiles.count())
+        histories, n_entries = collect_histories(profiles), profiles.count()
 
     def compute(columns: pa.Table, users: pa.Table) -> Iterator[Rows]:
         for block in _score_blocks(columns, users, rules, block_size):
             yield from pick(block)
 
-    return grid.combine(votes.columns, grid.scatter(histories, "user_id"), compute, schema)
+    if votes.is_stored and 0 < n_entries <= _FEW_HISTORY_ENTRIES:
+        # A few logins should not cost a shuffle of the whole vote table.
+        few = histories.toArrow().combine_chunks()
+        width = max(strip_capacity(histories.sparkSession) // opinion_matrix(few).n_codes, 1)
+        return combine_in_place(votes.columns, few, width, compute, schema)
+    grid = votes.extent.grid_for_entries(n_entries)
+    return grid.combine(votes.columns, grid.scatter(histories, "user_id"), compute, schema, condense)
 
 
 def _score_blocks(columns: pa.Table, users: pa.Table, rules: ListRules, block_size: int) -> Iterator[_Block]:

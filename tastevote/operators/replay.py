@@ -13,10 +13,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastevote.functions.arrays import flatten, owners
 from tastevote.operators.dataset import PAIR
-from tastevote.operators.frames import aggregate
+from tastevote.operators.frames import aggregate, union_all
 from tastevote.operators.grid import Rows
 from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.scoring import questions_by_movie, with_verdict
@@ -41,12 +42,17 @@ _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, period INT, n_evidence DOUBLE,
 
 
 def score_over_time(
-    ratings: DataFrame, recency: Sequence[str], questions: DataFrame, n_periods: int, smoothing: float = SMOOTHING
+    ratings: DataFrame,
+    recency: Sequence[str],
+    questions: DataFrame,
+    n_periods: int,
+    smoothing: float = SMOOTHING,
+    background: DataFrame | None = None,
 ) -> DataFrame:
     """Like `score_pairs` for `questions` that are each asked in a `period` from 0 to `n_periods` - 1.
 
     The labelled `ratings` may repeat a pair. Each is known `since` some period, and of a pair's known ratings
-    the last by the columns `recency` counts.
+    the last by the columns `recency` counts. `background` holds the vote columns of further users, who ask nothing.
     """
     age, timeline = f"struct({', '.join(recency)})", "OVER (PARTITION BY user_id, movie_id ORDER BY since)"
     spans = (
@@ -57,7 +63,7 @@ def score_over_time(
         .where("changes_label")
         .selectExpr(*PAIR, "liked", "since", f"lead(since, 1, {n_periods}) {timeline} AS until")
     )
-    return _score_spans(materialize(spans), questions, n_periods, smoothing)
+    return _score_spans(materialize(spans), questions, n_periods, smoothing, background)
 
 
 def score_folds(ratings: DataFrame, n_folds: int, smoothing: float = SMOOTHING) -> DataFrame:
@@ -65,25 +71,34 @@ def score_folds(ratings: DataFrame, n_folds: int, smoothing: float = SMOOTHING)
 
     Ratings whose fold is null are only learned from. They should all be a stored or materialized table.
     """
-    around_fold = f"stack(2, 0, coalesce(fold - 1, {n_folds:d}), fold, {n_folds:d}) AS (since, until)"
-    spans = ratings.selectExpr(*PAIR, "liked", around_fold).where("since < until")
-    questions = ratings.where("fold IS NOT NULL").selectExpr("*", "fold - 1 AS period")
-    return _score_spans(spans, questions, n_folds, smoothing).drop("period")
 
+    def one_pass(n_before: int) -> DataFrame:
+        n_periods = min(n_folds - n_before, MAX_PERIODS)
+        period = f"fold - {n_before + 1}"
+        rows = ratings.selectExpr("*", f"IF({period} BETWEEN 0 AND {n_periods - 1}, {period}, NULL) AS period")
+        around_fold = f"stack(2, 0, coalesce(period, {n_periods}), period + 1, {n_periods}) AS (since, until)"
+        spans = rows.selectExpr(*PAIR, "liked", around_fold).where("since < until")
+        return _score_spans(spans, rows.where("period IS NOT NULL"), n_periods, smoothing).drop("period")
 
-def _score_spans(spans: DataFrame, questions: DataFrame, n_periods: int, smoothing: float) -> DataFrame:
+    return union_all(map(one_pass, range(0, n_folds, MAX_PERIODS)))
+
+
+def _score_spans(
+    spans: DataFrame, questions: DataFrame, n_periods: int, smoothing: float, background: DataFrame | None = None
+) -> DataFrame:
     """`spans` are labelled ratings that count from period `since` up to, but not including, `until`."""
     check_smoothing(smoothing)
     if not 1 <= n_periods <= MAX_PERIODS:
-        raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods or folds, got {n_periods}")
-    extent = Extent.of(spans, questions)
+        raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods, got {n_periods}")
+    counted = union_all(rows.select("movie_id") for rows in (spans, background) if rows is not None)
+    extent = Extent.of(counted, questions)
     grid, histories = extent.grid, voter_histories(spans, extent, since="tinyint(since)", until="tinyint(until)")
-    changes = grid.reduce(
-        scatter_voters(histories, grid),
-        partial(_tally_changes, n_periods=n_periods),
-        partial(merge_columns, n_tags=2 * n_periods),
-        COLUMN_SCHEMA,
-    )
+    tally, merge = partial(_tally_changes, n_periods=n_periods), partial(merge_columns, n_tags=2 * n_periods)
+    changes = grid.reduce(scatter_voters(histories, grid), tally, merge, COLUMN_SCHEMA)
+    if background is not None:
+        from_the_start = F.expr(f"transform(history_liked, label -> tinyint(label * {n_periods}))")
+        constant = extent.answerable(background).withColumn("history_liked", from_the_start)
+        changes = grid.merge(changes.unionByName(constant), merge, COLUMN_SCHEMA)
 
     asked = aggregate(
         extent.answerable(questions),

@@ -20,7 +20,7 @@ from tastevote.functions.arrays import SparseRows, flatten, occurs_in, owners, p
 from tastevote.functions.dates import SECONDS_PER_DAY
 from tastevote.functions.scores import decision, probability, rounded, vote_weight
 from tastevote.operators.dataset import PAIR
-from tastevote.operators.frames import aggregate
+from tastevote.operators.frames import aggregate, salted_lookup
 from tastevote.operators.grid import Rows
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.votes import Votes, ballots, column_counts, opinion_matrix
@@ -124,7 +124,10 @@ def with_verdict(sums: DataFrame) -> DataFrame:
 
 
 def sum_evidence(votes: Votes, pairs: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
-    """Add one column per term to `pairs`: its sum over the user's history, or 0 without a history."""
+    """Add one column per term to `pairs`: its sum over the user's history, or 0 without a history.
+
+    Requests may repeat one pair, or nulls, any number of times, so rows with a `request_id` are spread by it.
+    """
 
     def add_up(found: Evidence) -> Rows:
         n_users = len(found.user_ids)
@@ -132,7 +135,10 @@ def sum_evidence(votes: Votes, pairs: DataFrame, terms: Mapping[str, Term]) -> D
         return {"user_id": found.user_ids, "movie_id": np.full(n_users, found.movie_id), **sums}
 
     schema = ", ".join(["user_id BIGINT, movie_id BIGINT", *(f"{name} DOUBLE" for name in terms)])
-    return pairs.join(_map_evidence(votes, pairs, add_up, schema), PAIR, "left").fillna(0.0, list(terms))
+    sums = _map_evidence(votes, pairs, add_up, schema)
+    if "request_id" in pairs.columns:
+        return salted_lookup(pairs, sums, PAIR, "request_id").fillna(0.0, list(terms))
+    return pairs.join(sums, PAIR, "left").fillna(0.0, list(terms))
 
 
 def list_evidence(votes: Votes, pairs: DataFrame) -> DataFrame:

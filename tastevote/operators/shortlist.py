@@ -1,49 +1,47 @@
 """Nearly exact top lists from a shortlist of movies.
 
-Most of a catalogue never reaches anyone's list. The exact lists of a small pilot group show which movies do,
-and everyone is then scored, exactly, on those alone.
+Most of a catalogue never reaches anyone's list: a movie's log-odds follow its own odds of being liked. So votes are
+counted only for the best-liked movies, and everyone is scored, exactly, on those alone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tastevote.operators.frames import aggregate
+from tastevote.functions.scores import smoothed_share
+from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.ranking import DEFAULT_RULES, ListRules, recommend
-from tastevote.operators.votes import Votes
-from tastevote.settings import SEED
-from tastevote.workspace import materialize
+from tastevote.operators.votes import Extent, count_within
+from tastevote.reporting import report
+from tastevote.workspace import map_concurrently, materialize
 
-PILOT_RATINGS = 20_000
+RECALL = 0.92
 
-_HASH_RANGE = 1 << 62
-_PILOT_GROWTH = 4
+_MOVIES_PER_LIST_ENTRY = 12
+_LIKE_SHARE_SMOOTHING = 2.0
+_GROWTH = 4
 
 
-def recommend_from_shortlist(
-    votes: Votes,
-    rules: ListRules = DEFAULT_RULES,
-    recall: float = 0.96,
-    pilot_ratings: int = PILOT_RATINGS,
-    seed: int = SEED,
-) -> DataFrame:
-    """Like `recommend` for every user, with about `recall` or more of the entries of the exact lists."""
-    votes = votes.materialized()
-    shortlist = _shortlist(votes, rules, recall, pilot_ratings / max(votes.extent.n_ratings, 1), seed)
-    return recommend(votes.restricted_to(shortlist), rules)
+def recommend_from_shortlist(ratings: DataFrame, rules: ListRules = DEFAULT_RULES, recall: float = RECALL) -> DataFrame:
+    """Like `recommend` for every user of stored `ratings`, with about `recall` or more of the exact entries.
 
-
-def _shortlist(votes: Votes, rules: ListRules, recall: float, share: float, seed: int) -> DataFrame:
-    """The movies listed for a pilot group that grows until it has seen enough of them.
-
-    The share of pilot entries whose movie occurs only once estimates the share of everyone else's entries
-    whose movie the pilot has missed (Good, 1953).
+    The shortlist grows until its better half alone fills that share of all places on the lists. Its other half
+    then adds little, and the still less liked movies that were left out would add even less.
     """
+    steps = [
+        lambda: materialize(aggregate(ratings, ["movie_id"], n="count(*)", n_liked="sum(liked)")),
+        lambda: ratings.selectExpr("count(*)", "count(DISTINCT user_id)").first(),
+    ]
+    movies, (n_ratings, n_users) = map_concurrently(ratings.sparkSession, lambda step: step(), steps)
+    best_liked = movies.orderBy(F.desc(smoothed_share("n_liked", "n", _LIKE_SHARE_SMOOTHING)), "movie_id")
+    n_movies, size = movies.count(), _MOVIES_PER_LIST_ENTRY * rules.length
     while True:
-        in_pilot = f"pmod(xxhash64(user_id, {seed:d}), {_HASH_RANGE}) < {int(min(share, 1) * _HASH_RANGE)}"
-        lists = recommend(votes, rules, profiles=votes.ratings.where(in_pilot))
-        movies = materialize(aggregate(lists, ["movie_id"], n_lists="count(*)"))
-        missed = movies.selectExpr("coalesce(count_if(n_lists = 1) / sum(n_lists), 1)").first()[0]
-        if share >= 1 or missed <= 1 - recall:
-            return movies.select("movie_id")
-        share *= _PILOT_GROWTH
+        size = min(size, n_movies)
+        shortlist, better_half = (best_liked.limit(count).select("movie_id") for count in (size, size // 2))
+        lists = materialize(recommend(count_within(Extent(n_ratings, n_movies, size, shortlist), ratings), rules))
+        settled = lists.join(broadcast_if_few(better_half, size), "movie_id", "left_semi")
+        if size == n_movies or settled.count() >= recall * n_users * rules.length:
+            report("Shortlist", {"movies scored": size, "of": n_movies})
+            return lists
+        size *= _GROWTH

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastevote.functions.arrays import SparseRows, flatten, owners, positions_by_value
-from tastevote.operators.frames import aggregate, broadcast_if_few
+from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
 from tastevote.operators.grid import Grid, Rows, strip_capacity
 from tastevote.workspace import map_concurrently, materialize
 
@@ -92,11 +92,12 @@ class Votes:
     histories: DataFrame
     columns: DataFrame
     extent: Extent
+    is_stored: bool = False
 
-    def restricted_to(self, movies: DataFrame) -> Votes:
-        """The same votes with fewer targets: the ids in the materialized table `movies`."""
-        extent = replace(self.extent, n_targets=movies.count(), targets=movies)
-        return replace(self, columns=extent.answerable(self.columns), extent=extent)
+    def asked_about(self, questions: DataFrame) -> Votes:
+        """Only the columns of the movies in `questions`, so that no others are shuffled."""
+        movies = self.extent.answerable(questions).select("movie_id").distinct()
+        return replace(self, columns=replace(self.extent, targets=movies).answerable(self.columns))
 
     def materialized(self) -> Votes:
         """Count now and keep the result, for callers that score more than once."""
@@ -112,18 +113,34 @@ def count_votes(ratings: DataFrame, weight: str | None = None, targets: DataFram
     the movies in that table get a column, which saves most of the work when few are asked about. The
     ratings are read more than once, so they should be a stored or materialized table.
     """
-    extent = Extent.of(ratings, targets)
+    return count_within(Extent.of(ratings, targets), ratings, weight)
+
+
+def count_within(extent: Extent, ratings: DataFrame, weight: str | None = None) -> Votes:
+    """Like `count_votes`, for ratings that have been measured already."""
     weights = {"history_weights": weight} if weight else {}
     histories = voter_histories(ratings, extent, **weights)
     return Votes(ratings, histories.drop("history_strips"), _tally(histories, extent.grid), extent)
 
 
+def stored_votes(columns: DataFrame, ratings: DataFrame) -> Votes:
+    """Stored vote columns, ready to score the users whose whole histories are `ratings`. No vote is counted."""
+    n_ratings, n_movies = map_concurrently(ratings.sparkSession, lambda rows: rows.count(), [ratings, columns])
+    extent = Extent(n_ratings, n_movies, n_movies, columns.select("movie_id"))
+    return Votes(ratings, collect_histories(ratings), columns, extent, is_stored=True)
+
+
 def vote_changes(old_ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
     """How the cells of the vote table move when some users' whole histories go from old to new."""
-    extent = Extent.of(new_ratings)
-    withdrawn = voter_histories(old_ratings, extent, history_weights="-1Y")
-    cast = voter_histories(new_ratings, extent, history_weights="1Y")
-    return vote_cells(_tally(withdrawn.unionByName(cast), extent.grid)).where("n_high != 0 OR n_low != 0")
+    changes = _column_changes(old_ratings, new_ratings, Extent.of(new_ratings))
+    return vote_cells(changes).where("n_high != 0 OR n_low != 0")
+
+
+def revised_columns(columns: DataFrame, old_ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
+    """Stored vote columns after some users' whole histories go from old to new. Only those users are counted."""
+    extent = Extent.of(union_all(rows.select("movie_id") for rows in (columns, old_ratings, new_ratings)))
+    parts = columns.unionByName(_column_changes(old_ratings, new_ratings, extent))
+    return extent.grid.merge(parts, merge_columns, COLUMN_SCHEMA).where("size(history_ids) > 0")
 
 
 def vote_cells(columns: DataFrame) -> DataFrame:
@@ -231,6 +248,12 @@ def tally_strip(histories: pa.Table, matrix: SparseRows, terms_of: Callable[...,
         yield sum_into_column(movie_id, matrix, (terms_of(entries, votes[vote]) for votes, entries, vote in blocks))
 
 
+def _column_changes(old_ratings: DataFrame, new_ratings: DataFrame, extent: Extent) -> DataFrame:
+    withdrawn = voter_histories(old_ratings, extent, history_weights="-1Y")
+    cast = voter_histories(new_ratings, extent, history_weights="1Y")
+    return _tally(withdrawn.unionByName(cast), extent.grid).drop("voters")
+
+
 def _tally(histories: DataFrame, grid: Grid) -> DataFrame:
     # A weighted sum cannot tell whether anyone voted, so weighted columns also count their voters.
     schema = COLUMN_SCHEMA + (", voters ARRAY<DOUBLE>" if "history_weights" in histories.columns else "")

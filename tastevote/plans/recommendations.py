@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastevote.operators.dataset import LABEL_COLUMNS, PAIR, with_titles
 from tastevote.operators.ranking import ListRules, best_audiences, follow_up_movies, recommend, recommend_per_genre
 from tastevote.operators.scoring import list_evidence, strongest_evidence, with_decay_weights
-from tastevote.operators.shortlist import PILOT_RATINGS, recommend_from_shortlist
+from tastevote.operators.shortlist import RECALL, recommend_from_shortlist
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_all_votes, read_split
 from tastevote.settings import DEFAULT_SETTINGS, HALF_LIFE_DAYS, LIST_LENGTH, MIN_PROBABILITY, SMOOTHING, ModelSettings
@@ -38,13 +38,12 @@ def approx_recommendations(
     data_dir: str,
     length: int = LIST_LENGTH,
     min_probability: float = MIN_PROBABILITY,
-    pilot_ratings: int = PILOT_RATINGS,
+    recall: float = RECALL,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Make nearly the same lists as `recommend_all_users`, scoring only movies that tend to reach a list."""
-    votes = count_votes(read_split(spark, data_dir, settings).train)
     rules = ListRules(length, min_probability, settings.smoothing)
-    lists = recommend_from_shortlist(votes, rules, pilot_ratings=pilot_ratings, seed=settings.seed)
+    lists = recommend_from_shortlist(read_split(spark, data_dir, settings).train, rules, recall)
     return lists.select(*PAIR, "rank", "log_odds")
 
 

@@ -15,6 +15,8 @@ _DEFAULTS = {
     # The jobs repeat the same stages many times; keeping their compiled code spares recompiling and rewarming it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # At Spark's default of 64 MB, copying batches full of arrays or texts to Python takes most of a task's time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
     # Split a skewed join even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

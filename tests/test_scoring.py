@@ -8,8 +8,8 @@ import pytest
 
 from tastevote.functions.scores import percentage
 from tastevote.operators.grid import Grid
-from tastevote.operators.ranking import ListRules, best_audiences, recommend
-from tastevote.operators.replay import score_over_time
+from tastevote.operators.ranking import ListRules, audience_leaders, best_audiences, recommend
+from tastevote.operators.replay import score_folds, score_over_time
 from tastevote.operators.scoring import list_evidence, score_likelihoods, score_pairs
 from tastevote.operators.votes import CELL, count_votes, vote_cells, vote_changes, votes_from_cells
 from tests.helpers import SMALL_RATINGS, frame, labelled, pairs, random_ratings, tuples
@@ -136,6 +136,22 @@ def test_audiences_equal_exact_fractions(spark, fine_grid):
     ]
 
 
+def test_a_task_keeps_one_audience_per_movie(spark, fine_grid, set_conf):
+    set_conf("spark.tastevote.valuesPerShard", 1000)
+    votes = count_votes(labelled(spark, random_ratings(4, n_users=200)))
+    sizes = audience_leaders(votes, ListRules(2)).groupBy("movie_id").count()
+    assert max(n for _, n in tuples(sizes)) == 2 * votes.extent.grid.shards
+
+
+def test_more_folds_than_one_pass_holds(spark):
+    ratings = [(*rating, index % 70 + 1) for index, rating in enumerate(random_ratings(7))]
+    rows = frame(spark, ratings, "user_id BIGINT, movie_id BIGINT, rating INT, fold INT")
+    scored = score_folds(rows.selectExpr("*", "int(rating >= 4) AS liked"), 70).collect()
+    assert len(scored) == len(ratings)
+    for row in scored:
+        assert_exact(row, opinions_of(rating[:3] for rating in ratings if rating[3] != row.fold))
+
+
 def test_profiles_need_not_be_in_the_model(spark):
     profiles = labelled(spark, [(1, 10, 5), (1, 20, 2), (100, 10, 5), (101, 12345, 5)])
     lists = recommend(count_votes(labelled(spark, SMALL_RATINGS)), profiles=profiles)
