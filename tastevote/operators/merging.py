@@ -9,6 +9,7 @@ from tastevote.operators.dataset import PAIR, RATING_COLUMNS, valid_ratings
 from tastevote.operators.frames import upserted
 from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.votes import CELL, vote_changes
+from tastevote.settings import LIKE_THRESHOLD
 from tastevote.workspace import materialize
 
 
@@ -17,12 +18,12 @@ def invalid_events(events: DataFrame) -> DataFrame:
     return events.where(~is_valid_rating())
 
 
-def rating_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
+def rating_changes(stored: DataFrame, events: DataFrame, like_threshold: float = LIKE_THRESHOLD) -> DataFrame:
     """The rows to upsert into current ratings, with a `change_type` of 'inserted' or 'updated'.
 
     A pair's latest valid event wins unless the stored rating is newer.
     """
-    latest = latest_per_key(valid_ratings(events), PAIR, ["rated_at", "event_id"])
+    latest = latest_per_key(valid_ratings(events, like_threshold), PAIR, ["rated_at", "event_id"])
     return (
         latest.join(stored.selectExpr(*PAIR, "rated_at AS stored_at"), PAIR, "left")
         .where("stored_at IS NULL OR rated_at >= stored_at")

@@ -15,7 +15,7 @@ from tastevote.workspace import materialize
 
 METRICS = ["accuracy", "precision", "recall", "f1"]
 
-_OUTCOMES = {
+OUTCOMES = {
     "tp": "count_if(liked = 1 AND prediction = 1)",
     "fp": "count_if(liked = 0 AND prediction = 1)",
     "fn": "count_if(liked = 1 AND prediction = 0)",
@@ -32,16 +32,9 @@ def classification_metrics(
     `auc_of` names a score column and adds its exact `auc`, which is null unless both classes occur.
     Rows that have `n_evidence` also give `n_no_evidence`.
     """
-    keys, counts = list(by), dict(_OUTCOMES)
+    keys, counts = list(by), dict(OUTCOMES)
     if "n_evidence" in scored.columns:
         counts["n_no_evidence"] = "count_if(n_evidence = 0)"
-    measures = {
-        "n_test": F.expr("tp + fp + fn + tn"),
-        "accuracy": ratio_or_zero("tp + tn", "tp + fp + fn + tn"),
-        "precision": ratio_or_zero("tp", "tp + fp"),
-        "recall": ratio_or_zero("tp", "tp + fn"),
-        "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
-    }
     if auc_of is None:
         totals = aggregate(scored, keys, **counts)
     else:
@@ -52,10 +45,22 @@ def classification_metrics(
             **{name: f"coalesce(sum({name}), 0)" for name in counts},
             pairs_in_order="sum((fp + tn) * (liked_so_far - (tp + fn) / 2))",
         )
-        measures["auc"] = F.expr("try_divide(pairs_in_order, CAST(tp + fn AS DOUBLE) * (fp + tn))")
     if isinstance(by, Mapping):
         totals = with_all_groups(totals, **by)
-    return totals.withColumns(measures).drop("pairs_in_order")
+    auc = {"auc": F.expr("try_divide(pairs_in_order, CAST(tp + fn AS DOUBLE) * (fp + tn))")} if auc_of else {}
+    return with_metrics(totals).withColumns(auc).drop("pairs_in_order")
+
+
+def with_metrics(totals: DataFrame) -> DataFrame:
+    """Add `n_test` and `METRICS` to rows with the counts of `OUTCOMES`."""
+    measures = {
+        "n_test": F.expr("tp + fp + fn + tn"),
+        "accuracy": ratio_or_zero("tp + tn", "tp + fp + fn + tn"),
+        "precision": ratio_or_zero("tp", "tp + fp"),
+        "recall": ratio_or_zero("tp", "tp + fn"),
+        "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
+    }
+    return totals.withColumns(measures)
 
 
 def confusion_cells(scored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ row order or retried tasks, and a later job can rebuild them from the seed alone
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,10 +26,8 @@ class Split:
 
     train: DataFrame
     test: DataFrame
-
-    @classmethod
-    def where(cls, rows: DataFrame, is_test: Column) -> Split:
-        return cls(train=rows.where(~is_test), test=rows.where(is_test))
+    n_train: int
+    n_test: int
 
 
 @dataclass(frozen=True)
@@ -51,15 +49,17 @@ def hash_split(ratings: DataFrame, test_fraction: float = TEST_FRACTION, seed: i
     prefix = f"CAST(conv(left({digest}, 15), 16, 10) AS BIGINT)"
     rows = materialize(ratings.withColumn("_prefix", F.expr(prefix))).withColumn("_digest", F.expr(digest))
     helpers = ["_prefix", "_digest"]
-    split = Split.where(rows, up_to(nth_row(rows, helpers, lambda n: _share(n, test_fraction))))
-    return Split(split.train.drop(*helpers), split.test.drop(*helpers))
+    is_test, n_test, n_train = _leading_rows(rows, helpers, lambda n: _share(n, test_fraction))
+    return Split(rows.where(~is_test).drop(*helpers), rows.where(is_test).drop(*helpers), n_train, n_test)
 
 
-def temporal_split(ratings: DataFrame, test_fraction: float = TEST_FRACTION) -> Split:
-    """Hold out the newest share of the rows, rounded up."""
+def temporal_split(
+    ratings: DataFrame, test_fraction: float = TEST_FRACTION, order_by: Sequence[str] = ("rated_at", "line_no")
+) -> Split:
+    """Hold out the newest share of the rows, rounded up. The integer columns `order_by` tell their age."""
     rows = materialize(ratings)
-    last_training_row = nth_row(rows, ["rated_at", "line_no"], lambda n: n - _share(n, test_fraction))
-    return Split.where(rows, ~up_to(last_training_row))
+    is_train, n_train, n_test = _leading_rows(rows, order_by, lambda n: n - _share(n, test_fraction))
+    return Split(rows.where(is_train), rows.where(~is_train), n_train, n_test)
 
 
 def with_folds(ratings: DataFrame, n_folds: int) -> DataFrame:
@@ -111,6 +111,17 @@ def sample_rows(ratings: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     return ratings.orderBy(F.expr(_digest(f"sample:{seed:d}", *PAIR))).limit(count)
 
 
+def _leading_rows(rows: DataFrame, order_by: Sequence[str], count_of: Callable[[int], int]) -> tuple[Column, int, int]:
+    """The condition for the first `count_of(row count)` rows, their number, and the number of the others."""
+    sizes = []
+
+    def position_of(n_rows: int) -> int:
+        sizes.extend([count_of(n_rows), n_rows - count_of(n_rows)])
+        return sizes[0]
+
+    return up_to(nth_row(rows, order_by, position_of)), *sizes
+
+
 def _digest(salt: int | str, *columns: str) -> str:
     ids = ", ".join(f"CAST({column} AS STRING)" for column in columns)
     return f"md5(concat_ws(':', '{salt}', {ids}))"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,13 @@ def check_logins(logins: DataFrame, known_users: DataFrame) -> DataFrame:
     return matched.withColumn("status", F.coalesce("status", unmatched))
 
 
-def most_rated_movies(ratings: DataFrame, count: int = SURVEY_LENGTH) -> DataFrame:
-    """The movies to ask newcomers about, with `n_ratings` and `rank`. Ties go to the lower id."""
-    counts = aggregate(ratings, ["movie_id"], n_ratings="count(*)")
+def rater_counts(ratings: DataFrame) -> DataFrame:
+    """Each movie's `n_ratings`."""
+    return aggregate(ratings, ["movie_id"], n_ratings="count(*)")
+
+
+def most_rated_movies(counts: DataFrame, count: int = SURVEY_LENGTH) -> DataFrame:
+    """The movies of `rater_counts` to ask newcomers about, with their `rank`. Ties go to the lower id."""
     leaders = counts.orderBy(F.desc("n_ratings"), "movie_id").limit(count)
     return leaders.selectExpr("row_number() OVER (ORDER BY n_ratings DESC, movie_id) AS rank", "*")
 
@@ -55,6 +61,15 @@ def check_answers(answers: DataFrame, like_threshold: float = LIKE_THRESHOLD) ->
     )
 
 
+def filled_form(
+    survey: DataFrame, user_id: int, answers: Sequence[str], like_threshold: float = LIKE_THRESHOLD
+) -> DataFrame:
+    """One person's checked answers to the first movies of `most_rated_movies`."""
+    typed = F.element_at(F.lit(list(answers)).cast("array<string>"), F.col("rank"))
+    form = {"answer_id": F.col("rank"), "user_id": F.lit(user_id).cast("long"), "answer": typed}
+    return check_answers(survey.where(f"rank <= {len(answers)}").withColumns(form), like_threshold)
+
+
 def settle_questions(checked: DataFrame) -> DataFrame:
     """One row per respondent and movie. The first valid answer settles it; `rating` is null if unseen."""
     first = "min(struct(answer_id, rating, liked)) FILTER (WHERE valid)"

@@ -16,6 +16,7 @@ from tastevote.plans import (
     maintenance,
     predictions,
     recommendations,
+    retraining,
     rivals,
     serving,
     splitting,
@@ -28,6 +29,7 @@ _MODULES = (
     exploration,
     splitting,
     training,
+    retraining,
     serving,
     lookups,
     predictions,

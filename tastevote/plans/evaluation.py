@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.functions.attributes import age_decade, category
+from tastevote.operators.bootstrap import N_RESAMPLES, metric_intervals
 from tastevote.operators.dataset import PAIR, movie_genres
 from tastevote.operators.frames import aggregate
 from tastevote.operators.metrics import (
@@ -48,6 +49,17 @@ def holdout_metrics(spark: SparkSession, data_dir: str, settings: ModelSettings
     return metrics.select("n_test", "n_no_evidence", *METRICS, "auc")
 
 
+def metric_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    confidence: float = 0.95,
+    n_resamples: int = N_RESAMPLES,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Give accuracy, precision, recall and F1 an interval for their dependence on which users were tested."""
+    return metric_intervals(_scored(spark, data_dir, settings), confidence, n_resamples, settings.seed)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, settings: ModelSettings = EVALUATION_SETTINGS) -> DataFrame:
     """Count the test rows by actual and predicted class."""
     return confusion_cells(_scored(spark, data_dir, settings))

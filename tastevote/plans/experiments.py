@@ -17,7 +17,7 @@ from tastevote.operators.metrics import METRICS, classification_metrics, roc_poi
 from tastevote.operators.replay import score_folds
 from tastevote.operators.scoring import Variant, score_pairs, score_variants, with_decay_weights
 from tastevote.operators.splits import hash_split, with_folds, with_holdout_folds
-from tastevote.operators.visitors import most_rated_movies
+from tastevote.operators.visitors import most_rated_movies, rater_counts
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import (
     read_current_ratings,
@@ -52,7 +52,8 @@ def survey_cold_start_evaluation(
 ) -> DataFrame:
     """Show how well surveys of several lengths would predict, by cutting histories down to the surveyed movies."""
     split = read_split(spark, data_dir, settings)
-    survey = [movie.movie_id for movie in sorted(most_rated_movies(split.train, max(lengths)).collect())]
+    most_rated = most_rated_movies(rater_counts(split.train), max(lengths))
+    survey = [movie.movie_id for movie in sorted(most_rated.collect())]
     variants = {length: Variant(settings.smoothing, only_movies=survey[:length]) for length in lengths}
     scored = score_variants(count_votes(split.train), split.test, "survey_length", variants)
     metrics = classification_metrics(scored, {"survey_length": list(variants)})

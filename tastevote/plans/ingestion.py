@@ -6,36 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.functions.ratings import liked
 from tastevote.operators.dataset import wide_dataset
-from tastevote.operators.frames import union_labelled
+from tastevote.operators.frames import aggregate, union_labelled
 from tastevote.operators.ordering import with_ordinals
-from tastevote.plans.inputs import read_rating_data, read_rating_files
+from tastevote.plans.inputs import delivered_lines, read_rating_data, read_rating_files
+from tastevote.reporting import report_rows
 from tastevote.settings import DEFAULT_SETTINGS, ModelSettings
 from tastevote.sources.delimited import (
     LAYOUTS,
     RATING_FILE,
     FileLayout,
     good_rows,
-    parse_lines,
+    parse_files,
     read_lines,
     rejected_lines,
 )
 from tastevote.sources.inference import parse_inferred, profile_fields
 from tastevote.sources.store import publish
 from tastevote.sources.tables import table_path
-from tastevote.workspace import scratch_scope
+from tastevote.workspace import materialize, scratch_scope
 
 
 def load_files(spark: SparkSession, kind: str, input_path: str, output_dir: str | None = None) -> DataFrame:
     """Load raw files of one kind, 'ratings', 'users' or 'movies', into a typed table of that name.
 
-    Every good line gives a row, repeats included. Bad lines go to the table `rejected` and stop nothing.
+    Every good line gives a row, repeats included, and the stored rows keep their order in `line_no`. Bad lines go
+    to the table `rejected` and stop nothing.
     """
-    layout = _layout(kind)
-    parsed = parse_lines(read_lines(spark, input_path, layout, ordered=False), layout)
-    rows = good_rows(parsed).drop("line_id")
-    if kind == "ratings":
-        rows = rows.withColumn("liked", liked())
-    return publish(spark, output_dir, {kind: rows, "rejected": rejected_lines(parsed)}).table(kind)
+    with scratch_scope(spark):
+        parsed = parse_files(spark, input_path, _layout(kind))
+        rows = good_rows(parsed).withColumnRenamed("line_id", "line_no")
+        if kind == "ratings":
+            rows = rows.withColumn("liked", liked())
+        return publish(spark, output_dir, {kind: rows, "rejected": rejected_lines(parsed)}).table(kind).drop("line_no")
+
+
+def load_data_folder(spark: SparkSession, ratings_path: str, users_path: str, movies_path: str, output_dir: str) -> str:
+    """Load all three kinds of raw files into typed tables, at a location that other jobs take as their data folder."""
+    with scratch_scope(spark):
+        data, rejected = read_rating_files(spark, ratings_path, users_path, movies_path)
+        return publish(spark, output_dir, {**vars(data), "rejected": rejected}).location
 
 
 def load_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,10 +71,22 @@ def infer_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(profiles, "source")
 
 
-def load_with_inferred_types(spark: SparkSession, data_dir: str, kind: str = "movies") -> DataFrame:
-    """Read the delivered lines of one kind without a declared schema, with the types that their values suggest."""
+def load_with_inferred_types(
+    spark: SparkSession, data_dir: str, kind: str = "movies", output_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered lines of one kind without a declared schema, with the types that their values suggest.
+
+    Lines of the usual width become `rows`, and others go to `rejected`. `line_counts` accounts for every line.
+    """
     layout = _layout(kind)
-    return parse_inferred(read_lines(spark, table_path(data_dir, layout.line_table), layout), layout.separator)
+    with scratch_scope(spark):
+        lines = read_lines(spark, table_path(data_dir, layout.line_table), layout).drop("line_id")
+        parsed = materialize(parse_inferred(lines, layout.separator))
+        counts = aggregate(parsed, ["status"], n_lines="count(*)")
+        tables = {"rows": good_rows(parsed), "rejected": rejected_lines(parsed), "line_counts": counts}
+        loaded = publish(spark, output_dir, tables)
+    report_rows("Lines", loaded.table("line_counts"))
+    return loaded.table("rows")
 
 
 def number_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +127,7 @@ def build_dataset_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Store the dataset of the rating, user and movie lines delivered to a data folder."""
-    paths = (table_path(data_dir, layout.line_table) for layout in LAYOUTS.values())
-    return assemble_dataset(spark, *paths, output_dir, settings)
+    return assemble_dataset(spark, *delivered_lines(data_dir), output_dir, settings)
 
 
 def _layout(kind: str) -> FileLayout:

@@ -14,16 +14,8 @@ from tastevote.operators.splits import Split, hash_split, temporal_split
 from tastevote.operators.visitors import check_answers
 from tastevote.operators.votes import Votes, count_votes
 from tastevote.settings import LIKE_THRESHOLD, SMOOTHING, ModelSettings
-from tastevote.sources.delimited import (
-    MOVIE_FILE,
-    RATING_FILE,
-    USER_FILE,
-    good_rows,
-    parse_lines,
-    read_lines,
-    rejected_lines,
-)
-from tastevote.sources.tables import read_path, read_table
+from tastevote.sources.delimited import LAYOUTS, good_rows, parse_files, rejected_lines
+from tastevote.sources.tables import read_path, read_table, table_path
 from tastevote.workspace import map_concurrently, materialize
 
 
@@ -36,17 +28,9 @@ def read_rating_files(
     spark: SparkSession, ratings_path: str, users_path: str, movies_path: str
 ) -> tuple[RatingData, DataFrame]:
     """Ratings, users and movies from raw files, and the rejected lines. A later line corrects an earlier one."""
-    files = {
-        "ratings": (ratings_path, RATING_FILE),
-        "users": (users_path, USER_FILE),
-        "movies": (movies_path, MOVIE_FILE),
-    }
-
-    def parse(name: str) -> DataFrame:
-        path, layout = files[name]
-        return materialize(parse_lines(read_lines(spark, path, layout), layout))
-
-    parsed = dict(zip(files, map_concurrently(spark, parse, files)))
+    paths = dict(zip(LAYOUTS, [ratings_path, users_path, movies_path]))
+    tables = map_concurrently(spark, lambda kind: parse_files(spark, paths[kind], LAYOUTS[kind]), paths)
+    parsed = dict(zip(paths, tables))
     data = RatingData(
         ratings=good_rows(parsed["ratings"]).withColumnRenamed("line_id", "line_no"),
         users=last_good_rows(parsed["users"], "user_id"),
@@ -55,6 +39,11 @@ def read_rating_files(
     return data, union_labelled({name: rejected_lines(lines) for name, lines in parsed.items()}, "source")
 
 
+def delivered_lines(data_dir: str) -> list[str]:
+    """Where a data folder keeps the raw lines of ratings, users and movies."""
+    return [table_path(data_dir, layout.line_table) for layout in LAYOUTS.values()]
+
+
 def last_good_rows(parsed: DataFrame, key: str) -> DataFrame:
     """The last good line of each `key`, typed."""
     return latest_per_key(good_rows(parsed), [key], ["line_id"]).drop("line_id")

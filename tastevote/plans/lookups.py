@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tastevote.operators.dataset import with_titles
 from tastevote.operators.ranking import ListRules, for_display, recommend
 from tastevote.operators.scoring import score_pairs
-from tastevote.operators.visitors import check_answers, most_rated_movies
-from tastevote.operators.votes import count_votes
+from tastevote.operators.visitors import filled_form
 from tastevote.operators.witnesses import witnesses
 from tastevote.settings import LIST_LENGTH, MIN_PROBABILITY
-from tastevote.sources.models import Model, load_model
+from tastevote.sources.models import SavedModel, load_model
 from tastevote.workspace import materialize
 
 
@@ -27,7 +26,7 @@ def recommend_for_user(
 ) -> DataFrame:
     """List one known user's best unseen movies."""
     model = load_model(spark, model_dir)
-    history = model.ratings.where(F.col("user_id") == user_id)
+    history = model.ratings_of(spark.sql("SELECT bigint(?) AS user_id", [user_id]))
     if history.isEmpty():
         raise ValueError(f"The model has no ratings of user {user_id}.")
     return _one_list(model, history, length, min_probability)
@@ -42,9 +41,7 @@ def recommend_for_newcomer(
 ) -> DataFrame:
     """List the best movies for someone's answers to `survey_movies`, in order: 1 to 5 stars, or 0 for unseen."""
     model = load_model(spark, model_dir)
-    survey = most_rated_movies(model.training_ratings, len(answers))
-    form = {"user_id": F.expr("0L"), "answer": F.element_at(F.lit(list(answers)), F.col("rank"))}
-    checked = materialize(check_answers(survey.withColumns(form), model.settings.like_threshold))
+    checked = materialize(filled_form(model.survey(len(answers)), 0, answers, model.settings.like_threshold))
     if invalid := checked.where("NOT valid").first():
         raise ValueError(f"Answer {invalid.rank} is {invalid.answer!r}; expected 1 to 5, or 0 for unseen.")
     return _one_list(model, checked.where("status = 'accepted'"), length, min_probability)
@@ -53,7 +50,7 @@ def recommend_for_newcomer(
 def predict_pair(spark: SparkSession, model_dir: str, user_id: int, movie_id: int) -> DataFrame:
     """Predict whether one user will like one movie."""
     model, pair = load_model(spark, model_dir), _pair(spark, user_id, movie_id)
-    scored = score_pairs(count_votes(model.ratings, targets=pair), pair, model.settings.smoothing)
+    scored = score_pairs(model.votes_on(pair), pair, model.settings.smoothing)
     return with_titles(scored, model.titles).select(*scored.columns, "title")
 
 
@@ -67,7 +64,7 @@ def _pair(spark: SparkSession, user_id: int, movie_id: int) -> DataFrame:
     return spark.sql("SELECT bigint(?) AS user_id, bigint(?) AS movie_id", [user_id, movie_id])
 
 
-def _one_list(model: Model, profile: DataFrame, length: int, min_probability: float) -> DataFrame:
+def _one_list(model: SavedModel, profile: DataFrame, length: int, min_probability: float) -> DataFrame:
     rules = ListRules(length, min_probability, model.settings.smoothing)
-    entries = for_display(recommend(count_votes(model.ratings), rules, profile), model.titles)
+    entries = for_display(recommend(model.votes_for(profile), rules), model.titles)
     return entries.drop("user_id").orderBy("rank")

@@ -6,23 +6,25 @@ folder, and train a model on that folder first unless they are given a `model_di
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS, with_titles
-from tastevote.operators.ranking import ListRules, for_display, recommend
+from tastevote.operators.frames import aggregate
+from tastevote.operators.ranking import ListRules, as_arrays, for_display, recommend
 from tastevote.operators.visitors import (
     check_logins,
-    most_rated_movies,
+    filled_form,
     named_users,
     newcomer_ratings,
     unserved_respondents,
 )
-from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_answers, read_split
 from tastevote.plans.training import fit_model
 from tastevote.reporting import report_counts
 from tastevote.settings import DEFAULT_SETTINGS, LIST_LENGTH, MIN_PROBABILITY, SURVEY_LENGTH
-from tastevote.sources.models import Model, load_model
+from tastevote.sources.models import Model, SavedModel, add_survey_ratings, load_model, read_model
 from tastevote.sources.store import publish
 from tastevote.sources.tables import read_path, read_table, table_path
 from tastevote.workspace import materialize, scratch_scope
@@ -42,9 +44,10 @@ def serve_logins(
     """
     model = load_model(spark, model_dir)
     with scratch_scope(spark):
-        logins = materialize(check_logins(read_path(spark, requests_path, "login_requests"), model.users))
-        users = logins.where("status = 'known'").select("user_id").distinct()
-        lists = _titled_lists(model, model.ratings.join(users, "user_id", "left_semi"), length, min_probability)
+        requests = read_path(spark, requests_path, "login_requests")
+        profiles = materialize(model.ratings_of(named_users(requests)))
+        users = profiles.select("user_id").distinct()
+        logins, lists = check_logins(requests, users), _titled_lists(model, profiles, length, min_probability)
         unserved = users.join(lists, "user_id", "left_anti").selectExpr("user_id", "'nothing_qualifies' AS reason")
         tables = {"lists": lists, "refused_logins": logins.where("status != 'known'"), "unserved_users": unserved}
         served = publish(spark, output_dir, tables)
@@ -65,16 +68,16 @@ def serve_newcomers(
     """Store the best movies for every newcomer, judged by their survey answers alone, as `lists`.
 
     Bad answers go to `rejected_answers`, and respondents without a list to `unserved_users` with the reason.
-    Newcomers do not influence one another; `append_survey_ratings` makes them part of the model.
+    Newcomers do not influence one another; `onboard_respondents` makes them part of the model.
     """
     model = load_model(spark, model_dir)
     with scratch_scope(spark):
         answers = read_answers(spark, answers_path, model.settings.like_threshold)
-        survey = most_rated_movies(model.training_ratings, survey_length)
-        profiles = materialize(newcomer_ratings(answers, model.ratings, survey))
+        known = model.ratings_of(answers)
+        profiles = materialize(newcomer_ratings(answers, known, model.survey(survey_length)))
         lists = _titled_lists(model, profiles, length, min_probability)
         without_list = profiles.selectExpr("user_id", "'nothing_qualifies' AS reason").distinct()
-        unserved = unserved_respondents(answers, model.ratings, profiles).unionByName(
+        unserved = unserved_respondents(answers, known, profiles).unionByName(
             without_list.join(lists, "user_id", "left_anti")
         )
         tables = {"lists": lists, "rejected_answers": answers.where("NOT valid"), "unserved_users": unserved}
@@ -84,6 +87,34 @@ def serve_newcomers(
     return served.table("lists")
 
 
+def onboard_respondents(
+    spark: SparkSession, model_dir: str, answers_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep newcomers' survey ratings in a saved model, and serve every respondent from the updated model.
+
+    A respondent's `status` is 'member' if the model was trained on them, 'joined' if their answers are now part of
+    it, or 'no_ratings'. The titled `lists` are stored with the `rejected_answers`. A rerun adds nothing.
+    """
+    model = load_model(spark, model_dir)
+    return _onboard(model, read_answers(spark, answers_path, model.settings.like_threshold), output_dir)
+
+
+def onboard_newcomer(
+    spark: SparkSession, model_dir: str, user_id: int, answers: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Like `onboard_respondents` for one person's answers to `survey_movies`, in order."""
+    model = load_model(spark, model_dir)
+    return _onboard(model, filled_form(model.survey(), user_id, answers, model.settings.like_threshold), output_dir)
+
+
+def onboard_newcomers(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Make the newcomers who answered the survey known users, and list ten movies for every respondent."""
+    model_dir = model_dir or fit_model(spark, data_dir)
+    return onboard_respondents(spark, model_dir, table_path(data_dir, "survey_answers"), output_dir)
+
+
 def recommend_for_logins(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -118,7 +149,7 @@ def survey_movies(
 ) -> DataFrame:
     """Pick the model's most-rated movies, which newcomers are likeliest to have seen."""
     model = _model(spark, data_dir, model_dir)
-    survey = with_titles(most_rated_movies(model.training_ratings, survey_length), model.titles)
+    survey = with_titles(model.survey(survey_length), model.titles)
     return survey.select("rank", "movie_id", "title", "n_ratings")
 
 
@@ -135,6 +166,31 @@ def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Model:
     return Model.from_training(train, read_table(spark, data_dir, "movies"))
 
 
-def _titled_lists(model: Model, profiles: DataFrame, length: int, min_probability: float) -> DataFrame:
+def _onboard(model: SavedModel, answers: DataFrame, output_dir: str | None) -> DataFrame:
+    spark = answers.sparkSession
+    with scratch_scope(spark):
+        answers = materialize(answers)
+        added = materialize(newcomer_ratings(answers, model.ratings_of(answers), model.survey()))
+        if not added.isEmpty():
+            model = read_model(add_survey_ratings(model.snapshot, added))
+        profiles = materialize(model.ratings_of(answers))
+        lists = _titled_lists(model, profiles, LIST_LENGTH, MIN_PROBABILITY)
+        status = "IF(bool_or(source = 'model'), 'member', 'joined')"
+        respondents = (
+            answers.select("user_id")
+            .distinct()
+            .join(aggregate(profiles, ["user_id"], status=status, n_ratings="count(*)"), "user_id", "left")
+            .join(as_arrays(lists), "user_id", "left")
+            .fillna({"status": "no_ratings", "n_ratings": 0})
+            .selectExpr("* EXCEPT (movie_ids)", "coalesce(movie_ids, array()) AS movie_ids")
+        )
+        tables = {"respondents": respondents, "lists": lists, "rejected_answers": answers.where("NOT valid")}
+        served = publish(spark, output_dir, tables)
+    report_counts("Rejected answers", served.table("rejected_answers"), "status")
+    report_counts("Respondents", served.table("respondents"), "status")
+    return served.table("respondents")
+
+
+def _titled_lists(model: SavedModel, profiles: DataFrame, length: int, min_probability: float) -> DataFrame:
     rules = ListRules(length, min_probability, model.settings.smoothing)
-    return materialize(for_display(recommend(count_votes(model.ratings), rules, profiles), model.titles))
+    return materialize(for_display(recommend(model.votes_for(profiles), rules), model.titles))

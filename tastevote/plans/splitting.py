@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS
@@ -12,10 +12,11 @@ from tastevote.operators.frames import union_labelled
 from tastevote.operators.splits import UserHoldout, is_held_out, with_folds, with_user_ordinals
 from tastevote.plans.inputs import read_split
 from tastevote.settings import DEFAULT_SETTINGS, ModelSettings
-from tastevote.sources.rating_sets import export_rating_sets
+from tastevote.sources.delimited import RATING_FILE, read_undecoded_lines
+from tastevote.sources.rating_sets import export_line_sets, export_rating_sets
 from tastevote.sources.store import publish
-from tastevote.sources.tables import read_table
-from tastevote.workspace import map_concurrently, materialize, scratch_scope
+from tastevote.sources.tables import read_table, table_path
+from tastevote.workspace import keep_only_result, map_concurrently, materialize, scratch_scope
 
 N_FOLDS = 5
 # The two customary per-user holdouts: ten ratings of each user, and 100,000 test rows at most.
@@ -38,8 +39,7 @@ def write_five_folds(
 ) -> DataFrame:
     """Cut the stored ratings into consecutive test blocks, and write the sets `u1.base`, `u1.test` and so on."""
     folded = materialize(with_folds(read_table(spark, data_dir, "ratings"), n_folds))
-    is_test = {f"u{fold}": F.expr(f"fold = {fold}") for fold in range(1, n_folds + 1)}
-    publish(spark, output_dir, {"sets": export_rating_sets(folded, is_test)})
+    publish(spark, output_dir, {"sets": export_rating_sets(folded, _fold_tests(n_folds))})
     return folded.select("line_no", *PAIR, "line_position", "fold")
 
 
@@ -51,8 +51,48 @@ def write_user_holdouts(
 ) -> DataFrame:
     """Write a base and a test set for each per-user holdout, and return each row's side in each of them."""
     numbered = materialize(with_user_ordinals(read_table(spark, data_dir, "ratings")))
-    conditions = map_concurrently(spark, lambda holdout: is_held_out(numbered, holdout), holdouts)
-    is_test = {holdout.name: condition for holdout, condition in zip(holdouts, conditions)}
+    is_test = _holdout_tests(numbered, holdouts)
     publish(spark, output_dir, {"sets": export_rating_sets(numbered, is_test)})
-    sides = (F.when(condition, "test").otherwise("base").alias(name) for name, condition in is_test.items())
-    return numbered.select("line_no", *PAIR, "user_ordinal", *sides)
+    return numbered.select("line_no", *PAIR, "user_ordinal", *_sides(is_test))
+
+
+def split_files(
+    spark: SparkSession,
+    rating_paths: Sequence[str],
+    output_dir: str | None = None,
+    n_folds: int = N_FOLDS,
+    holdouts: Sequence[UserHoldout] = STANDARD_HOLDOUTS,
+) -> DataFrame:
+    """Cut raw rating files, read one after the other, into folds and per-user holdouts, and write all their sets.
+
+    Nothing is validated: every line counts and is written unchanged, and its user is its first word, as text.
+    """
+    lines = read_undecoded_lines(spark, rating_paths, RATING_FILE)
+    keyed = lines.selectExpr("line_id AS line_no", "line", r"regexp_extract(line, r'\S+', 0) AS user_id")
+    numbered = keep_only_result(spark, lambda: with_user_ordinals(materialize(with_folds(keyed, n_folds))))
+    is_test = _holdout_tests(numbered, holdouts)
+    publish(spark, output_dir, {"sets": export_line_sets(numbered, _fold_tests(n_folds) | is_test)})
+    return numbered.select(F.col("line_no").alias("line_id"), "line", "fold", *_sides(is_test))
+
+
+def split_rating_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdouts: Sequence[UserHoldout] = STANDARD_HOLDOUTS,
+) -> DataFrame:
+    """Write the five folds and the per-user holdouts of the rating lines delivered to a data folder."""
+    return split_files(spark, [table_path(data_dir, RATING_FILE.line_table)], output_dir, holdouts=holdouts)
+
+
+def _fold_tests(n_folds: int) -> dict[str, Column]:
+    return {f"u{fold}": F.expr(f"fold = {fold}") for fold in range(1, n_folds + 1)}
+
+
+def _holdout_tests(numbered: DataFrame, holdouts: Sequence[UserHoldout]) -> dict[str, Column]:
+    conditions = map_concurrently(numbered.sparkSession, lambda holdout: is_held_out(numbered, holdout), holdouts)
+    return {holdout.name: condition for holdout, condition in zip(holdouts, conditions)}
+
+
+def _sides(is_test: Mapping[str, Column]) -> list[Column]:
+    return [F.when(condition, "test").otherwise("base").alias(name) for name, condition in is_test.items()]

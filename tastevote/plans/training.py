@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS, RatingData
 from tastevote.operators.metrics import METRICS, classification_metrics, confusion_cells, roc_points
 from tastevote.operators.scoring import score_pairs
 from tastevote.operators.splits import sample_rows, sample_users
-from tastevote.operators.visitors import most_rated_movies, newcomer_ratings, unserved_respondents
+from tastevote.operators.visitors import newcomer_ratings, unserved_respondents
 from tastevote.operators.votes import count_votes
-from tastevote.plans.inputs import read_answers, read_rating_data, read_rating_files, read_split, split_dataset
-from tastevote.reporting import report, report_counts
+from tastevote.plans.ingestion import load_data_folder
+from tastevote.plans.inputs import (
+    delivered_lines,
+    read_answers,
+    read_rating_data,
+    read_rating_files,
+    read_split,
+    split_dataset,
+)
+from tastevote.reporting import report_counts, report_rows
 from tastevote.settings import DEFAULT_SETTINGS, EVALUATION_SMOOTHING, ModelSettings
-from tastevote.sources.models import Model, ModelError, add_survey_ratings, load_model, read_model, save_model
-from tastevote.sources.store import open_snapshot, publish
+from tastevote.sources.models import (
+    Model,
+    ModelError,
+    SavedModel,
+    add_survey_ratings,
+    load_model,
+    read_model,
+    save_model,
+)
+from tastevote.sources.store import Snapshot, open_snapshot, publish
 from tastevote.sources.tables import table_path
-from tastevote.workspace import map_concurrently, materialize, scratch_scope
+from tastevote.workspace import map_concurrently, materialize, output_folder, scratch_scope
 
 SAMPLED_USERS = 5
 SAMPLED_ROWS = 300
@@ -35,7 +49,15 @@ def train_model(
 ) -> DataFrame:
     """Build and split the dataset, spot-check on a few test users, and save the training side as the model."""
     with scratch_scope(spark):
-        return _train(read_rating_data(spark, data_dir), model_dir, settings, n_users, {})
+        data = read_rating_data(spark, data_dir)
+        split = split_dataset(data, settings, RATING_COLUMNS)
+        sample = materialize(sample_users(split.test, n_users, settings.seed))
+        metrics = classification_metrics(_score_few(split.train, sample, settings.smoothing)).selectExpr(
+            f"{split.n_train}L AS n_train", f"{split.n_test}L AS n_test", "n_test AS n_evaluated", *METRICS
+        )
+        saved = save_model(Model.from_training(split.train, data.movies, settings), model_dir, {"metrics": metrics})
+    report_rows("Trained model", saved.table("metrics"))
+    return saved.table("metrics")
 
 
 def train_model_from_files(
@@ -47,10 +69,9 @@ def train_model_from_files(
     settings: ModelSettings = DEFAULT_SETTINGS,
     n_users: int = SAMPLED_USERS,
 ) -> DataFrame:
-    """Train like `train_model` from raw delimited files. Bad lines are kept beside the model as `rejected`."""
-    with scratch_scope(spark):
-        data, rejected = read_rating_files(spark, ratings_path, users_path, movies_path)
-        return _train(data, model_dir, settings, n_users, {"rejected": rejected})
+    """Train like `train_model` from raw files. Their typed tables and `rejected` lines go to `<model_dir>/input`."""
+    data_dir = load_data_folder(spark, ratings_path, users_path, movies_path, f"{model_dir}/input")
+    return train_model(spark, data_dir, model_dir, settings, n_users)
 
 
 def fit_model(
@@ -80,8 +101,9 @@ def append_survey_ratings(spark: SparkSession, data_dir: str, model_dir: str | N
     model = read_model(saved)
     with scratch_scope(spark):
         answers = read_answers(spark, table_path(data_dir, "survey_answers"), model.settings.like_threshold)
-        added = materialize(newcomer_ratings(answers, model.ratings, most_rated_movies(model.training_ratings)))
-        skipped = unserved_respondents(answers, model.ratings, added)
+        known = model.ratings_of(answers)
+        added = materialize(newcomer_ratings(answers, known, model.survey()))
+        skipped = unserved_respondents(answers, known, added)
         extended = add_survey_ratings(saved, added, {"skipped_respondents": skipped})
     report_counts("Respondents not added", extended.table("skipped_respondents"), "reason")
     return read_model(extended).titled_ratings()
@@ -99,22 +121,50 @@ def evaluate_saved_model(
 
     The test side is rebuilt from the model's own settings. Without `model_dir`, a model is trained first.
     """
-    model = load_model(spark, model_dir or fit_model(spark, data_dir))
     with scratch_scope(spark):
-        test = read_split(spark, data_dir, model.settings).test
-        sample = materialize(sample_rows(test, n_rows, model.settings.seed))
-        if not model.ratings.join(sample, PAIR, "left_semi").isEmpty():
-            raise ModelError("The model was trained on rows of this test side, so the data has changed. Train again.")
-        scored = materialize(_score_few(model.ratings, sample, smoothing))
-        reports = {
-            "metrics": lambda: classification_metrics(scored, auc_of="log_odds"),
-            "roc_curve": lambda: roc_points(scored),
-            "confusion_matrix": lambda: confusion_cells(scored),
-        }
-        tables = dict(zip(reports, map_concurrently(spark, lambda build: build(), reports.values())))
-        metrics = publish(spark, output_dir, tables).table("metrics").select("tp", "fp", "fn", "tn", *METRICS, "auc")
-    report("Saved model", metrics.first().asDict())
-    return metrics
+        data = read_rating_data(spark, data_dir)
+        if model_dir:
+            model = load_model(spark, model_dir)
+            split = split_dataset(data, model.settings)
+        else:
+            split = split_dataset(data, DEFAULT_SETTINGS, RATING_COLUMNS)
+            model = read_model(save_model(Model.from_training(split.train, data.movies), None))
+        sample = materialize(sample_rows(split.test, n_rows, model.settings.seed))
+        metrics = _evaluate(model, sample, smoothing, output_dir).table("metrics")
+    return metrics.select("tp", "fp", "fn", "tn", *METRICS, "auc")
+
+
+def evaluate_model_from_files(
+    spark: SparkSession,
+    ratings_path: str,
+    users_path: str,
+    movies_path: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    smoothing: float = EVALUATION_SMOOTHING,
+) -> DataFrame:
+    """Test a saved model on all the rows that it held out of raw files, and return the predictions.
+
+    They are stored with `metrics`, `roc_curve` and `confusion_matrix`.
+    """
+    model = load_model(spark, model_dir)
+    with scratch_scope(spark):
+        data, _ = read_rating_files(spark, ratings_path, users_path, movies_path)
+        stored = _evaluate(model, split_dataset(data, model.settings).test, smoothing, output_dir)
+    return stored.table("predictions").select(*PAIR, "liked", "log_odds", "prediction")
+
+
+def train_and_evaluate_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Train on the lines delivered to a data folder, and then evaluate from the saved model and the lines alone."""
+    paths, model_dir = delivered_lines(data_dir), output_folder(spark, model_dir)
+    train_model_from_files(spark, *paths, model_dir, settings)
+    return evaluate_model_from_files(spark, *paths, model_dir, output_dir)
 
 
 def spot_check_users(
@@ -139,18 +189,20 @@ def spot_check_rows(
     return _score_few(split.train, sample, smoothing).select(*_SPOT_CHECK_COLUMNS)
 
 
-def _train(
-    data: RatingData, model_dir: str | None, settings: ModelSettings, n_users: int, reports: Mapping[str, DataFrame]
-) -> DataFrame:
-    split = split_dataset(data, settings, RATING_COLUMNS)
-    sample = materialize(sample_users(split.test, n_users, settings.seed))
-    metrics = classification_metrics(_score_few(split.train, sample, settings.smoothing)).selectExpr(
-        f"{split.train.count()}L AS n_train", f"{split.test.count()}L AS n_test", "n_test AS n_evaluated", *METRICS
-    )
-    model = Model.from_training(split.train, data.movies, settings)
-    metrics = save_model(model, model_dir, {"metrics": metrics, **reports}).table("metrics")
-    report("Trained model", metrics.first().asDict())
-    return metrics
+def _evaluate(model: SavedModel, test: DataFrame, smoothing: float, output_dir: str | None) -> Snapshot:
+    spark, votes = test.sparkSession, model.votes_on(test)
+    if not votes.ratings.join(test, PAIR, "left_semi").isEmpty():
+        raise ModelError("The model was trained on rows of this test side, so the data has changed. Train again.")
+    scored = materialize(score_pairs(votes, test, smoothing))
+    reports = {
+        "metrics": lambda: classification_metrics(scored, auc_of="log_odds"),
+        "roc_curve": lambda: roc_points(scored),
+        "confusion_matrix": lambda: confusion_cells(scored),
+    }
+    tables = dict(zip(reports, map_concurrently(spark, lambda build: build(), reports.values())))
+    stored = publish(spark, output_dir, {"predictions": scored, **tables})
+    report_rows("Saved model", stored.table("metrics"))
+    return stored
 
 
 def _score_few(ratings: DataFrame, pairs: DataFrame, smoothing: float) -> DataFrame:

@@ -86,13 +86,17 @@ def read_lines(
     `location` names raw files (a file, folder or pattern, or several of them to be read one after the
     other), or a table of archived lines if it ends in '.parquet'. Ordering raw files takes an extra scan.
     """
-    if isinstance(location, str) and _is_line_table(location):
-        lines = read_path(spark, location, layout.line_table)
-    elif ordered:
-        lines = _read_in_order(spark, [location] if isinstance(location, str) else location)
-    else:
-        lines = _named_lines(spark.read.text(location, lineSep="\n"))
-    return _decode(lines, layout)
+    return _decode(read_undecoded_lines(spark, location, layout, ordered), layout)
+
+
+def read_undecoded_lines(
+    spark: SparkSession, location: str | Sequence[str], layout: FileLayout, ordered: bool = True
+) -> DataFrame:
+    """Like `read_lines`, with every byte of a line as it was delivered."""
+    locations = [location] if isinstance(location, str) else list(location)
+    if len(locations) == 1 and _is_line_table(locations[0]):
+        return read_path(spark, locations[0], layout.line_table)
+    return _read_in_order(spark, locations) if ordered else _named_lines(spark.read.text(locations, lineSep="\n"))
 
 
 def stream_lines(
@@ -126,14 +130,20 @@ def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
              WHEN size(fields) != {n_fields} THEN concat('expected {n_fields} fields, found ', size(fields))
              {field_checks}
         END"""
+    judged = split_fields(lines, layout.separator).withColumns(typed).withColumn("reason", F.expr(reason))
+    return with_status(judged).drop("fields")
+
+
+def with_status(judged: DataFrame) -> DataFrame:
+    """Add the `status` that follows from each line's `reason`."""
     status = "CASE WHEN reason IS NULL THEN 'good' WHEN reason = 'blank' THEN 'blank' ELSE 'rejected' END"
-    return (
-        split_fields(lines, layout.separator)
-        .withColumns(typed)
-        .withColumn("reason", F.expr(reason))
-        .withColumn("status", F.expr(status))
-        .drop("fields")
-    )
+    return judged.withColumn("status", F.expr(status))
+
+
+def parse_files(spark: SparkSession, location: str | Sequence[str], layout: FileLayout) -> DataFrame:
+    """Read and parse lines once, for callers that want both good and rejected ones. Only the latter keep their text."""
+    parsed = parse_lines(read_lines(spark, location, layout), layout)
+    return materialize(parsed.withColumn("line", F.expr("IF(status = 'rejected', line, NULL)")))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastevote.sources.delimited import split_fields
+from tastevote.sources.delimited import split_fields, with_status
 
 _VALUE_KINDS = ("empty", "integer", "decimal", "text")
 _VALUE_KIND = r"""
@@ -42,16 +42,23 @@ def profile_fields(lines: DataFrame, separator: str) -> DataFrame:
 
 
 def parse_inferred(lines: DataFrame, separator: str, names: Sequence[str] | None = None) -> DataFrame:
-    """The lines of the usual width as a typed table, with the given column names or `field_1` onwards."""
+    """Like `parse_lines`, with inferred types under the given `names` or `field_1` onwards.
+
+    Every line is kept. Those that lack the usual number of fields have the status 'rejected'.
+    """
     types = [field.inferred_type for field in profile_fields(lines, separator).orderBy("field_no").collect()]
     names = names or [f"field_{index + 1}" for index in range(len(types))]
     if len(names) != len(types):
         raise ValueError(f"Got {len(names)} column names for a file with {len(types)} fields.")
     columns = [
-        F.expr(f"try_cast(nullif(fields[{index}], '') AS {sql_type})").alias(name)
+        F.expr(f"try_cast(nullif(get(fields, {index}), '') AS {sql_type})").alias(name)
         for index, (name, sql_type) in enumerate(zip(names, types))
     ]
-    return _non_empty_rows(lines, separator).where(f"width = {len(types)}").select(*columns)
+    reason = f"""
+        CASE WHEN fields = array('') THEN 'blank'
+             WHEN size(fields) != {len(types)} THEN concat('expected {len(types)} fields, found ', size(fields))
+        END AS reason"""
+    return with_status(split_fields(lines, separator).select(*lines.columns, *columns, F.expr(reason)))
 
 
 def _non_empty_rows(lines: DataFrame, separator: str) -> DataFrame:

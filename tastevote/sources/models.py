@@ -1,17 +1,19 @@
-"""Save and load the vote-based model: its training ratings, their titles and its settings."""
+"""Save and load the vote-based model: its ratings, the votes counted from them, titles and settings."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS
-from tastevote.settings import DEFAULT_SETTINGS, ModelSettings
-from tastevote.sources.store import Append, Snapshot, open_snapshot, publish
-from tastevote.workspace import map_concurrently
+from tastevote.operators.visitors import most_rated_movies, rater_counts
+from tastevote.operators.votes import Votes, count_votes, revised_columns, stored_votes
+from tastevote.settings import DEFAULT_SETTINGS, SURVEY_LENGTH, ModelSettings
+from tastevote.sources.store import Append, Change, Snapshot, hash_partition, open_snapshot, publish
+from tastevote.workspace import map_concurrently, materialize
 
 _COLUMN_TYPES = {
     "ratings": {
@@ -23,6 +25,13 @@ _COLUMN_TYPES = {
         "source": "string",
     },
     "titles": {"movie_id": "bigint", "title": "string"},
+    "votes": {
+        "movie_id": "bigint",
+        "history_ids": "array<bigint>",
+        "history_liked": "array<tinyint>",
+        "high": "array<double>",
+        "low": "array<double>",
+    },
 }
 
 
@@ -49,31 +58,62 @@ class Model:
         return self.ratings.select("user_id").distinct()
 
     @property
-    def training_ratings(self) -> DataFrame:
-        """The ratings that the model was trained on."""
-        return self.ratings.where("source = 'model'")
+    def rater_counts(self) -> DataFrame:
+        """How many training ratings each movie has. Newcomers do not count, so they never change the survey."""
+        return rater_counts(self.ratings.where("source = 'model'"))
+
+    def survey(self, length: int = SURVEY_LENGTH) -> DataFrame:
+        """The movies to ask newcomers about."""
+        return most_rated_movies(self.rater_counts, length)
 
     def titled_ratings(self) -> DataFrame:
         """All ratings with their movie's title exactly as in the catalogue."""
         return self.ratings.join(self.titles, "movie_id", "left").select(*RATING_COLUMNS, "title", "source")
 
 
-def save_model(model: Model, model_dir: str | None, reports: Mapping[str, DataFrame] | None = None) -> Snapshot:
-    """Publish a model, and any `reports` on it, in place of the one at `model_dir`."""
-    tables = {"ratings": model.ratings, "titles": model.titles}
-    for name, rows in tables.items():
-        _check_columns(name, rows, "The model")
-    _refuse_repeated_pairs(model.ratings)
-    settings = {"settings": asdict(model.settings)}
-    return publish(model.ratings.sparkSession, model_dir, {**tables, **(reports or {})}, settings)
+@dataclass(frozen=True)
+class SavedModel(Model):
+    """A model that answers from its stored `vote_columns`. Its ratings are partitioned by user."""
+
+    vote_columns: DataFrame
+    snapshot: Snapshot = field(repr=False)
+
+    @property
+    def rater_counts(self) -> DataFrame:
+        is_stored = "rater_counts" in self.snapshot.tables
+        return self.snapshot.table("rater_counts") if is_stored else super().rater_counts
+
+    def ratings_of(self, users: DataFrame) -> DataFrame:
+        """The ratings of the users in the column `user_id`, read from their partitions only."""
+        ids = users.select("user_id").distinct()
+        return self.snapshot.table("ratings", touched_by=users).join(ids, "user_id", "left_semi")
+
+    def votes_for(self, profiles: DataFrame) -> Votes:
+        """The votes with which to make lists for stored or materialized `profiles`: some users' whole histories."""
+        return stored_votes(self.vote_columns, profiles)
+
+    def votes_on(self, pairs: DataFrame) -> Votes:
+        """The votes and histories with which to score some user-movie pairs."""
+        return self.votes_for(self.ratings_of(pairs)).asked_about(pairs)
+
+
+def save_model(model: Model, model_dir: str | None, reports: Mapping[str, Change] | None = None) -> Snapshot:
+    """Count a model's votes, and publish it with them, and any `reports`, in place of the one at `model_dir`."""
+    spark = model.ratings.sparkSession
+    _check_columns("ratings", model.ratings, "The model")
+    _check_columns("titles", model.titles, "The model")
+    votes, _ = map_concurrently(spark, lambda step: step(model.ratings), [count_votes, _refuse_repeated_pairs])
+    ratings = Append(model.ratings, hash_partition(spark, "user_id"))
+    tables = {"votes": votes.columns, "ratings": ratings, "titles": model.titles, "rater_counts": model.rater_counts}
+    return publish(spark, model_dir, {**tables, **(reports or {})}, {"settings": asdict(model.settings)})
 
 
-def load_model(spark: SparkSession, model_dir: str) -> Model:
+def load_model(spark: SparkSession, model_dir: str) -> SavedModel:
     """Read the newest model published at `model_dir`, checking that it is whole."""
     return read_model(open_snapshot(spark, model_dir))
 
 
-def read_model(snapshot: Snapshot) -> Model:
+def read_model(snapshot: Snapshot) -> SavedModel:
     """Read the model of one published version, checking that it is whole."""
     subject = f"The model at {snapshot.location}"
     if snapshot.version == 0:
@@ -83,25 +123,27 @@ def read_model(snapshot: Snapshot) -> Model:
 
     def read(name: str) -> DataFrame:
         try:
-            rows = snapshot.spark.read.parquet(*snapshot.folders(name))
+            rows = snapshot.table(name)
         except (FileNotFoundError, AnalysisException) as error:
             raise ModelError(f"{subject} is incomplete: its {name} are missing.") from error
         _check_columns(name, rows, subject)
         return rows
 
-    ratings, titles = map_concurrently(snapshot.spark, read, _COLUMN_TYPES)
-    return Model(ratings, titles, ModelSettings(**snapshot.properties["settings"]))
+    ratings, titles, votes = map(read, _COLUMN_TYPES)
+    return SavedModel(ratings, titles, ModelSettings(**snapshot.properties["settings"]), votes, snapshot)
 
 
 def add_survey_ratings(
     snapshot: Snapshot, ratings: DataFrame, reports: Mapping[str, DataFrame] | None = None
 ) -> Snapshot:
-    """Publish a saved model with more labelled ratings. Only the new rows are written."""
+    """Publish a saved model with more labelled ratings. Only the votes of their users are counted."""
     rows = ratings.selectExpr(*PAIR, "rating", "CAST(NULL AS BIGINT) AS rated_at", "liked", "'survey' AS source")
     _check_columns("ratings", rows, "The addition")
-    stored = snapshot.table("ratings").join(rows.select("user_id"), "user_id", "left_semi")
-    _refuse_repeated_pairs(stored.unionByName(rows))
-    return snapshot.commit({"ratings": Append(rows), **(reports or {})})
+    model = read_model(snapshot)
+    before = materialize(model.ratings_of(rows))
+    _refuse_repeated_pairs(before.unionByName(rows))
+    votes = revised_columns(model.vote_columns, before, before.unionByName(rows))
+    return snapshot.commit({"ratings": Append(rows), "votes": votes, **(reports or {})})
 
 
 def _check_columns(name: str, rows: DataFrame, subject: str) -> None:

@@ -7,33 +7,39 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastevote.filesystem import FileSystem
 from tastevote.functions.ratings import rating_text
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import partitions_for
 from tastevote.sources.store import Export
-from tastevote.workspace import cached, map_concurrently
 
 
 def export_rating_sets(ratings: DataFrame, is_test: Mapping[str, Column]) -> Export:
     """For each named split, the folders `<name>.base` and `<name>.test` of headerless tab-separated files.
 
-    Read in the order of their names, a folder's files are sorted numerically by user, then movie. The
-    ratings are sorted once, and every set is a filter of that order.
+    Read in the order of their names, a folder's files are sorted numerically by user, then movie.
     """
-    line = F.concat_ws("\t", *PAIR, F.coalesce(rating_text(), F.lit("")), "rated_at").alias("line")
-    flags, sets = [], {}
-    for index, (name, condition) in enumerate(is_test.items()):
-        flags.append(condition.alias(f"test_{index}"))
-        sets |= {f"{name}.base": f"NOT test_{index}", f"{name}.test": f"test_{index}"}
+    line = F.concat_ws("\t", *PAIR, F.coalesce(rating_text(), F.lit("")), "rated_at")
+    return _export(ratings.withColumn("line", line), is_test)
+
+
+def export_line_sets(lines: DataFrame, is_test: Mapping[str, Column]) -> Export:
+    """Like `export_rating_sets` for raw lines, which are written unchanged. Lines without numbers come first."""
+    ids = {name: F.expr(rf"try_cast(split_part(line, '\t', {no}) AS DECIMAL(38))") for no, name in enumerate(PAIR, 1)}
+    return _export(lines.withColumns(ids), is_test)
+
+
+def _export(lines: DataFrame, is_test: Mapping[str, Column]) -> Export:
+    """The lines are shuffled once, and only then copied for each split."""
+    names = [f"{name}.{side}" for name in is_test for side in ("base", "test")]
+    sets = F.array(*(2 * index + condition.cast("int") for index, condition in enumerate(is_test.values())))
 
     def write(folder: str) -> None:
-        order = [*PAIR, "line_no"]
-        in_order = ratings.repartitionByRange(partitions_for(ratings), *order).sortWithinPartitions(*order)
-        with cached(in_order.select(line, *flags)) as lines:
-            map_concurrently(
-                ratings.sparkSession,
-                lambda name: lines.where(sets[name]).select("line").write.text(f"{folder}/{name}"),
-                sets,
-            )
+        order, files = [*PAIR, "line_no"], FileSystem(lines.sparkSession, folder)
+        copies = lines.repartitionByRange(partitions_for(lines), *order).withColumn("set", F.explode(sets))
+        copies.sortWithinPartitions("set", *order).select("set", "line").write.partitionBy("set").text(folder)
+        for index, name in enumerate(names):
+            files.make_folder(f"{folder}/set={index}")
+            files.rename(f"{folder}/set={index}", f"{folder}/{name}")
 
     return Export(write)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.filesystem import FileSystem
 from tastevote.functions.attributes import GENRE_FLAGS
+from tastevote.sources.store import open_snapshot
 
 SCHEMAS = {
     "ratings": "line_no BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT",
@@ -41,8 +42,11 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return read_path(spark, table_path(data_dir, name), name)
+    """Read one table of a data folder, or else the table of that name that a loading job published there."""
+    path = table_path(data_dir, name)
+    if not FileSystem(spark, path).exists(path) and name in (loaded := open_snapshot(spark, data_dir)).tables:
+        return loaded.table(name).select(*(column.split()[0] for column in SCHEMAS[name].split(",")))
+    return read_path(spark, path, name)
 
 
 def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 
 import numpy as np
 import pytest
 
-from tastevote.operators.lookalikes import lookalike_users
+from tastevote.operators.lookalikes import candidate_pairs, lookalike_users
 from tastevote.plans.audience import like_minded_users, user_taste_clusters
+from tastevote.plans.evaluation import metric_confidence_intervals
 from tastevote.plans.exploration import approx_distinct_raters, approx_support_quantiles
 from tastevote.plans.recommendations import approx_recommendations
 from tastevote.plans.sql import statement
@@ -19,8 +21,8 @@ from tests.helpers import labelled, tuples
 
 
 @pytest.fixture(params=["awkward", "sample"])
-def data_dir(request, awkward_dir, data_root):
-    return awkward_dir if request.param == "awkward" else f"{data_root}/sf0.01"
+def data_dir(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else f"{request.getfixturevalue('data_root')}/sf0.01"
 
 
 def assert_finds_lookalikes(found, ratings):
@@ -53,6 +55,14 @@ def test_lookalikes_at_the_threshold_and_in_a_crowd_of_copies(spark):
     assert_finds_lookalikes(tuples(lookalike_users(labelled(spark, ratings))), ratings)
 
 
+def test_a_crowded_bucket_is_spread_over_tasks_and_gives_each_pair_once(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    crowd = spark.range(200).selectExpr("id AS profile", "30L AS size", "array(id % 2, 10L, 11L) AS buckets")
+    found = candidate_pairs(crowd, 0.5, block_size=20).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(tuple(sorted(row[:2])) for row in found) == list(combinations(range(200), 2))
+    assert max(Counter(row.task for row in found).values()) < 0.3 * len(found)
+
+
 def test_distinct_raters_are_within_five_percent(spark, data_dir):
     exact = sql_rows(
         data_dir,
@@ -78,9 +88,39 @@ def test_shortlisted_lists_hold_nine_in_ten_exact_entries(spark, data_dir):
     lists = f"WITH {statement('shared/training_lists')} SELECT user_id, movie_id"
     candidates = {row[:2]: row[2] for row in sql_rows(data_dir, f"{lists}, log_odds FROM candidates")}
     exact = set(sql_rows(data_dir, f"{lists} FROM lists"))
-    found = tuples(approx_recommendations(spark, data_dir, pilot_ratings=300))
+    found = tuples(approx_recommendations(spark, data_dir))
     assert all(log_odds == pytest.approx(candidates[user, movie], abs=2e-9) for user, movie, _, log_odds in found)
     assert len(exact & {row[:2] for row in found}) >= 0.9 * len(exact)
+    for _, entries in groupby(sorted(found, key=lambda row: (row[0], -row[3], row[1])), lambda row: row[0]):
+        ranks = [row[2] for row in entries]
+        assert ranks == list(range(1, 11))[: len(ranks)]
+
+
+def test_a_shortlist_leaves_most_movies_uncounted(spark, data_root, caplog):
+    caplog.set_level("INFO", "tastevote")
+    approx_recommendations(spark, f"{data_root}/sf0.1")
+    n_scored, n_movies = map(int, re.search(r"movies scored (\d+), of (\d+)", caplog.text).groups())
+    assert n_scored < n_movies / 5
+
+
+def test_intervals_match_a_plain_bootstrap(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    cells = ", ".join(f"count(*) FILTER (2 * liked + prediction = {cell})" for cell in range(4))
+    users = np.array(sql_rows(data_dir, f"SELECT {cells} FROM ({statement('holdout_predictions')}) GROUP BY user_id"))
+    rng = np.random.default_rng(1)
+    tn, fp, fn, tp = np.array([users.sum(0), *(rng.choice(users, len(users)).sum(0) for _ in range(10_000))]).T
+    exact = {
+        "accuracy": (tp + tn) / (tp + tn + fp + fn),
+        "precision": tp / (tp + fp),
+        "recall": tp / (tp + fn),
+        "f1": 2 * tp / (2 * tp + fp + fn),
+    }
+    rows = tuples(metric_confidence_intervals(spark, data_dir))
+    assert [row[0] for row in rows] == sorted(exact)
+    for metric, estimate, *interval in rows:
+        low, high = np.quantile(exact[metric][1:], [0.025, 0.975])
+        assert estimate == pytest.approx(exact[metric][0])
+        assert interval == pytest.approx([low, high], abs=(high - low) / 10)
 
 
 def test_taste_clusters_are_tight(spark, data_root, tmp_path):

@@ -1,12 +1,14 @@
 """Reading real delimited files. Every line here is made up, and the broken ones are broken on purpose."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
-from tastevote.plans.ingestion import assemble_dataset, load_files
-from tastevote.plans.training import train_model_from_files
-from tastevote.sources.delimited import LAYOUTS, RATING_FILE, USER_FILE, read_lines
+from tastevote.plans.ingestion import assemble_dataset, load_data_folder, load_files, load_with_inferred_types
+from tastevote.plans.splitting import split_files
+from tastevote.plans.training import evaluate_model_from_files, fit_model, train_model_from_files
+from tastevote.sources.delimited import LAYOUTS, RATING_FILE, USER_FILE, good_rows, read_lines, rejected_lines
 from tastevote.sources.inference import parse_inferred
 from tastevote.sources.models import load_model
 from tastevote.sources.store import open_snapshot
@@ -41,7 +43,33 @@ def test_dataset_and_model_from_raw_files(spark, raw_folders, awkward_dir, tmp_p
 
     sizes = train_model_from_files(spark, *raw_folders.values(), str(tmp_path / "model")).first()
     assert sizes.n_train + sizes.n_test == dataset.count()
-    assert load_model(spark, str(tmp_path / "model")).ratings.count() == sizes.n_train
+    from_files = tuples(load_model(spark, str(tmp_path / "model")).ratings)
+    assert len(from_files) == sizes.n_train
+
+    typed_dir = load_data_folder(spark, *raw_folders.values(), str(tmp_path / "typed"))
+    assert tuples(load_model(spark, fit_model(spark, typed_dir)).ratings) == from_files
+    predictions = evaluate_model_from_files(spark, *raw_folders.values(), str(tmp_path / "model"))
+    assert_matches_sql(predictions, awkward_dir, "train_and_evaluate_from_files")
+
+
+def test_raw_files_split_into_sets_that_load_again(spark, raw_folders, awkward_dir, tmp_path):
+    split_files(spark, [raw_folders["ratings"]], str(tmp_path))
+    (sets,) = open_snapshot(spark, str(tmp_path)).folders("sets")
+    assert_matches_sql(load_files(spark, "ratings", f"{sets}/u2.*"), awkward_dir, "load_ratings")
+
+
+def test_raw_lines_are_split_in_the_given_order_and_written_unchanged(spark, tmp_path):
+    (tmp_path / "z").write_bytes(b"10\t2\t4\t9\r\n\xff broken\n9\t30\t1\t9\n")
+    (tmp_path / "a").write_bytes(b"\n9\t4\t5\t9\n9\t4\t5\t9\n")
+    split_files(spark, [str(tmp_path / "z"), str(tmp_path / "a")], str(tmp_path / "out"), n_folds=2)
+    (sets,) = open_snapshot(spark, str(tmp_path / "out")).folders("sets")
+
+    def written(name):
+        return b"".join(part.read_bytes() for part in sorted(Path(sets, name).glob("part-*")))
+
+    assert written("u1.test") == written("u2.base") == b"\xff broken\n9\t30\t1\t9\n10\t2\t4\t9\r\n"
+    assert written("u2.test") == written("u1.base") == b"\n9\t4\t5\t9\n9\t4\t5\t9\n"
+    assert written("ua.test") == written("ub.base") != written("ua.base") == b""
 
 
 def test_bad_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
@@ -73,8 +101,20 @@ def test_line_order_survives_splitting_and_follows_the_given_files(spark, tmp_pa
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "users").write_text("1|2.5|00420|\n2|3|A1B2C|\nbroken\n\n")
     lines = read_lines(spark, str(tmp_path / "users"), USER_FILE, ordered=False)
-    typed = parse_inferred(lines, "|", ["id", "score", "zip_code", "note"])
+    parsed = parse_inferred(lines, "|", ["id", "score", "zip_code", "note"])
+    assert tuples(rejected_lines(parsed)) == [("users", "broken", "expected 4 fields, found 1")]
+    typed = good_rows(parsed)
     assert typed.dtypes == [("id", "bigint"), ("score", "double"), ("zip_code", "string"), ("note", "string")]
     assert tuples(typed) == [(1, 2.5, "00420", None), (2, 3.0, "A1B2C", None)]
     with pytest.raises(ValueError, match="4 fields"):
         parse_inferred(lines, "|", ["id"])
+
+
+def test_an_inferred_load_accounts_for_every_line(spark, awkward_dir, tmp_path):
+    rows = load_with_inferred_types(spark, awkward_dir, output_dir=str(tmp_path))
+    lines = [line.removesuffix(b"\r") for line in awkward_data.tables()["movie_lines"]["line"].to_pylist()]
+    stored = open_snapshot(spark, str(tmp_path))
+    counts = dict(tuples(stored.table("line_counts")))
+    assert counts["good"] == rows.count() == sum(line.count(b"|") == 23 for line in lines)
+    assert counts["rejected"] == stored.table("rejected").count() and counts.get("blank", 0) == lines.count(b"")
+    assert sum(counts.values()) == len(lines) and len(rows.columns) == 24

@@ -1,6 +1,7 @@
 """Every job with a fixed result agrees with its SQL statement, and every job survives empty input."""
 
 import inspect
+import os
 from itertools import product
 
 import pytest
@@ -12,6 +13,8 @@ from tests.helpers import run_ahead
 
 FOLDER_JOBS = [name for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters]
 FOLDER_JOBS.remove("fit_model")
+FOLDER_JOBS.remove("embed_synopses")
+INPUTS = ["awkward", "sample"] if "TEST_DATA_DIR" in os.environ else ["awkward"]
 
 ROWS_WITHOUT_INPUT = {
     "baseline_comparison": 4,
@@ -25,6 +28,8 @@ ROWS_WITHOUT_INPUT = {
     "holdout_metrics": 1,
     "hybrid_share_sweep": 5,
     "leave_one_out_evaluation": 2,
+    "metric_confidence_intervals": 4,
+    "retrain_and_promote_model": 2,
     "roc_curve": 1,
     "smoothing_sweep": 5,
     "support_filter_comparison": 2,
@@ -36,8 +41,10 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def job_results(request, spark, data_root, awkward_dir, empty_dir):
-    folders = {"sample": f"{data_root}/sf0.001", "awkward": awkward_dir, "empty": empty_dir}
+def job_results(request, spark, awkward_dir, empty_dir):
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    if "sample" in INPUTS:
+        folders["sample"] = f"{request.getfixturevalue('data_root')}/sf0.001"
 
     def compute(data, name):
         return folders[data], jobs()[name](spark, folders[data]).toArrow()
@@ -46,7 +53,7 @@ def job_results(request, spark, data_root, awkward_dir, empty_dir):
         yield results
 
 
-@pytest.mark.parametrize(("data", "name"), list(product(["awkward", "sample"], statement_names())))
+@pytest.mark.parametrize(("data", "name"), list(product(INPUTS, statement_names())))
 def test_job_matches_its_sql(job_results, data, name):
     folder, result = job_results[data, name].result()
     assert len(result) > 0 or data == "sample"

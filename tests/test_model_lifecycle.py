@@ -4,12 +4,16 @@ from dataclasses import replace
 
 import pytest
 
-from tastevote.plans import lookups
-from tastevote.plans.serving import serve_logins, serve_newcomers, survey_movies
+from tastevote.operators import votes
+from tastevote.operators.votes import count_votes, vote_cells
+from tastevote.plans import lookups, streams
+from tastevote.plans.retraining import retrain_and_promote_model
+from tastevote.plans.serving import onboard_newcomer, onboard_newcomers, serve_logins, serve_newcomers, survey_movies
 from tastevote.plans.training import append_survey_ratings, evaluate_saved_model, fit_model
 from tastevote.settings import ModelSettings
 from tastevote.sources.models import Model, ModelError, add_survey_ratings, load_model, save_model
 from tastevote.sources.store import open_snapshot, publish
+from tastevote.workspace import map_concurrently
 from tests.awkward_data import FEED_START, table, write_tables
 from tests.helpers import SMALL_RATINGS, frame, labelled, tuples
 
@@ -42,9 +46,14 @@ def visitors_dir(tmp_path):
     answers = [(index, *answer, FEED_START) for index, answer in enumerate(ANSWERS)]
     logins = [(index, text, FEED_START) for index, text in enumerate(["1", " +01", "6", "99", "x"])]
     tables = {"survey_answers": table("survey_answers", answers), "login_requests": table("login_requests", logins)}
+    tables["score_requests"] = table("score_requests", [(0, 1, 30, FEED_START)])
     return write_tables(tmp_path / "visitors", tables)
 
 
+def assert_votes_match_a_recount(model):
+    assert tuples(vote_cells(model.vote_columns)) == tuples(vote_cells(count_votes(model.ratings).columns))
+
+
 def test_a_model_comes_back_unchanged(spark, model, model_dir):
     save_model(model, model_dir)
     loaded = load_model(spark, model_dir)
@@ -126,6 +135,45 @@ def test_survey_ratings_are_appended_once(spark, model_dir, visitors_dir):
         added = extended.where("source = 'survey'")
         assert tuples(added, "user_id", "movie_id", "rating", "rated_at") == [(100, 10, 5, None), (102, 40, 5, None)]
     assert load_model(spark, model_dir).ratings.count() == len(SMALL_RATINGS) + 2
+    add_survey_ratings(open_snapshot(spark, model_dir), labelled(spark, [(100, 20, 1), (100, 80, 5)]))
+    assert_votes_match_a_recount(load_model(spark, model_dir))
+
+
+def test_serving_counts_no_votes(spark, model_dir, visitors_dir, monkeypatch):
+    monkeypatch.delattr(votes, "_tally")
+    answers = [
+        lambda: serve_logins(spark, model_dir, f"{visitors_dir}/login_requests.parquet"),
+        lambda: serve_newcomers(spark, model_dir, f"{visitors_dir}/survey_answers.parquet"),
+        lambda: lookups.recommend_for_user(spark, model_dir, 1),
+        lambda: lookups.recommend_for_newcomer(spark, model_dir, ["5"]),
+        lambda: lookups.predict_pair(spark, model_dir, 1, 30),
+        lambda: streams.stream_score_requests(spark, visitors_dir, model_dir),
+        lambda: streams.stream_login_recommendations(spark, visitors_dir, model_dir),
+    ]
+    assert all(map_concurrently(spark, lambda answer: answer().count(), answers))
+
+
+def test_one_user_is_read_from_one_partition(spark, model_dir):
+    model = load_model(spark, model_dir)
+    history = model.ratings_of(frame(spark, [(6,)], "user_id BIGINT"))
+    assert tuples(history, "movie_id") == [(70,)] and len(history.inputFiles()) == 1 < len(model.ratings.inputFiles())
+
+
+def test_onboarded_newcomers_can_log_in_and_get_the_same_list(spark, model_dir, visitors_dir):
+    first, again = (tuples(onboard_newcomers(spark, visitors_dir, model_dir)) for _ in range(2))
+    joined = [(100, "joined", 1, [50, 30]), (101, "no_ratings", 0, []), (102, "joined", 1, [])]
+    assert first == again == [(1, "member", 2, [30]), *joined]
+    assert [row.movie_id for row in lookups.recommend_for_user(spark, model_dir, 100).collect()] == [50, 30]
+    assert tuples(onboard_newcomer(spark, model_dir, 200, ["4", "x", "0"])) == [(200, "joined", 1, [50, 30])]
+    assert_votes_match_a_recount(load_model(spark, model_dir))
+
+
+def test_the_better_model_is_served_and_both_stay_available(spark, awkward_dir, tmp_path):
+    results = retrain_and_promote_model(spark, awkward_dir, model_dir=str(tmp_path)).collect()
+    served = tuples(load_model(spark, str(tmp_path)).ratings)
+    for row in results:
+        own = tuples(load_model(spark, str(tmp_path / row.model)).ratings)
+        assert len(own) == row.n_train and (own == served) == row.served
 
 
 def test_evaluation_rebuilds_the_split_from_the_saved_settings(spark, awkward_dir, tmp_path):
