@@ -17,7 +17,7 @@ from tastevote.settings import LIST_LENGTH, MIN_PROBABILITY, MIN_SUPPORT, SURVEY
 from tastevote.sources.delimited import RATING_FILE, stream_lines
 from tastevote.sources.models import load_model
 from tastevote.sources.tables import read_table, stream_table, table_path
-from tastevote.streaming import ingestion, monitoring, serving
+from tastevote.streaming import ingestion, monitoring, online_model, serving
 from tastevote.streaming.runner import DEFAULT_PACE, Pace
 from tastevote.workspace import output_folder
 
@@ -132,7 +132,7 @@ def stream_online_evaluation(
 ) -> DataFrame:
     """Test the model on each day's new ratings before it learns from them."""
     ratings, events = read_table(spark, data_dir, "ratings"), _events(spark, data_dir, pace)
-    return monitoring.track_online_quality(ratings, events, output_folder(spark, output_dir), pace).table("metrics")
+    return online_model.track_online_quality(ratings, events, output_folder(spark, output_dir), pace).table("metrics")
 
 
 def _events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -12,7 +12,7 @@ from tastevote.operators.frames import aggregate, upserted
 from tastevote.operators.merging import invalid_events
 from tastevote.operators.visitors import check_answers, settle_questions, survey_profiles
 from tastevote.sources.delimited import RATING_FILE, good_rows, parse_lines, rejected_lines
-from tastevote.sources.store import Append, Snapshot, Upsert
+from tastevote.sources.store import Append, Snapshot, Upsert, hash_partition
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
 
 LINE_COUNTS = {
@@ -41,10 +41,11 @@ def track_latest_ratings(events: DataFrame, location: str, pace: Pace = DEFAULT_
     """Keep each pair's newest valid event in `ratings`, and the invalid events in `rejected`."""
 
     def handle(state: Snapshot, changed: DataFrame, invalid: DataFrame) -> dict:
-        return {"ratings": Upsert(changed, PAIR), "rejected": _set_aside(invalid)}
+        by_user = hash_partition(state.spark, "user_id")
+        return {"ratings": Upsert(changed, PAIR, by_user), "rejected": _set_aside(invalid)}
 
     latest = "max(struct(rated_at, event_id, rating, liked))"
-    changed = aggregate(distinct_events(valid_ratings(events), pace), PAIR, latest=latest, n_events="count(*)")
+    changed = aggregate(distinct_events(valid_ratings(events)), PAIR, latest=latest, n_events="count(*)")
     streams = {
         "changed": changed.select(
             *PAIR, "latest.rating", "latest.rated_at", "latest.liked", "latest.event_id", "n_events"
@@ -63,11 +64,12 @@ def track_daily_counts(
     """
 
     def handle(state: Snapshot, changed: DataFrame, late: DataFrame) -> dict:
-        return {"daily_counts": Upsert(changed, ["rating_day", "movie_id"]), "late_events": _set_aside(late)}
+        counts = Upsert(changed, ["rating_day", "movie_id"], "unix_date(rating_day)")
+        return {"daily_counts": counts, "late_events": _set_aside(late)}
 
     valid = valid_ratings(events)
     is_late = unix_seconds("arrived_at") - F.col("rated_at") > max_delay_hours * SECONDS_PER_HOUR
-    on_time = distinct_events(valid.where(~is_late), pace).withColumn("rating_day", utc_day("rated_at"))
+    on_time = distinct_events(valid.where(~is_late)).withColumn("rating_day", utc_day("rated_at"))
     streams = {
         "changed": aggregate(on_time, ["rating_day", "movie_id"], n_ratings="count(*)", n_liked="sum(liked)"),
         "late": valid.where(is_late),
@@ -79,19 +81,20 @@ def track_survey_profiles(answers: DataFrame, location: str, pace: Pace = DEFAUL
     """Keep the state of each respondent's `questions`, and their `profiles`."""
 
     def handle(state: Snapshot, changed: DataFrame) -> dict:
-        earlier = state.table_or_empty("questions", changed).join(changed.select("user_id"), "user_id", "left_semi")
-        profiles = survey_profiles(upserted(earlier, changed, PAIR))
-        return {"questions": Upsert(changed, PAIR), "profiles": Upsert(profiles, ["user_id"])}
+        stored = state.table_or_empty("questions", like=changed, touched_by=changed)
+        earlier = stored.join(changed.select("user_id"), "user_id", "left_semi")
+        profiles, by_user = survey_profiles(upserted(earlier, changed, PAIR)), hash_partition(state.spark, "user_id")
+        return {"questions": Upsert(changed, PAIR, by_user), "profiles": Upsert(profiles, ["user_id"], by_user)}
 
-    changed = settle_questions(check_answers(pace.drop_redeliveries(answers, "answer_id", "answered_at")))
+    changed = settle_questions(check_answers(answers.dropDuplicates(["answer_id"])))
     return run_streams({"changed": changed}, handle, location, pace)
 
 
-def distinct_events(events: DataFrame, pace: Pace) -> DataFrame:
+def distinct_events(events: DataFrame) -> DataFrame:
     """A stream of rating events without redeliveries."""
-    return pace.drop_redeliveries(events, "event_id", "arrived_at")
+    return events.dropDuplicates(["event_id"])
 
 
 def _set_aside(events: DataFrame) -> Upsert:
-    """The table's key absorbs redeliveries. State of its own would let a quiet side stream stall the watermark."""
+    """The table's key absorbs redeliveries, so side outputs need no state."""
     return Upsert(events.distinct(), ["event_id"])

@@ -1,29 +1,22 @@
-"""Watch the service through its event feed: growing support, outcomes of requests, and model quality."""
+"""Watch the service through its event feed: growing support, and the outcomes of requests."""
 
 from __future__ import annotations
 
-import datetime
-from itertools import batched
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tastevote.functions.dates import SECONDS_PER_HOUR, unix_seconds
-from tastevote.operators.dataset import PAIR, RATING_COLUMNS, rated_pairs, valid_ratings
-from tastevote.operators.frames import aggregate, union_all, upserted
-from tastevote.operators.metrics import METRICS, classification_metrics
-from tastevote.operators.ordering import latest_per_key, top_per_group
+from tastevote.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, unix_seconds
+from tastevote.operators.dataset import PAIR, rated_pairs, valid_ratings
+from tastevote.operators.frames import aggregate, salted_lookup, upserted
+from tastevote.operators.ordering import top_per_group
 from tastevote.operators.outcomes import first_rating_after
-from tastevote.operators.replay import MAX_PERIODS, score_over_time
-from tastevote.operators.statistics import degrees
 from tastevote.settings import MIN_SUPPORT
-from tastevote.sources.store import Append, Snapshot, Upsert, open_snapshot
-from tastevote.streaming.ingestion import distinct_events
+from tastevote.sources.store import Append, Snapshot, Upsert, hash_partition, open_snapshot
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
 from tastevote.workspace import materialize
 
 _ENTITY = ["kind", "entity_id"]
-_RECENCY = ["rated_at", "is_event", "serial"]
+_BOTH_ENDS = "stack(2, 'user', user_id, movie_id, 'movie', movie_id, user_id) AS (kind, entity_id, partner_id)"
+_BY_DAY = f"at DIV {SECONDS_PER_DAY}"
 
 
 def track_support_milestones(
@@ -35,24 +28,24 @@ def track_support_milestones(
     with a lower id turns up later.
     """
     start = open_snapshot(ratings.sparkSession, location)
-    if "stored_pairs" not in start.tables:
-        pairs = rated_pairs(ratings)
-        start.commit({"stored_pairs": pairs, "stored_counts": degrees(pairs)})
+    by_entity = hash_partition(start.spark, "entity_id")
+    if "stored" not in start.tables:
+        # An entity with enough partners needs no more of them remembered.
+        ends = top_per_group(rated_pairs(ratings).selectExpr(_BOTH_ENDS), _ENTITY, ["partner_id"], min_support)
+        start.commit({"stored": Append(aggregate(ends, _ENTITY, partners="collect_list(partner_id)"), by_entity)})
 
     def handle(state: Snapshot, first_events: DataFrame) -> dict:
-        both_ends = "stack(2, 'user', user_id, movie_id, 'movie', movie_id, user_id) AS (kind, entity_id, partner_id)"
+        ends = first_events.selectExpr(_BOTH_ENDS, "event_id")
         changed = materialize(
-            first_events.join(state.table("stored_pairs"), PAIR, "left_anti")
-            .selectExpr(both_ends, "event_id")
-            .join(state.table("stored_counts"), _ENTITY, "left")
-            .selectExpr(*_ENTITY, "partner_id", "event_id", "coalesce(degree, 0) AS n_stored")
-            .where(f"n_stored < {min_support:d}")
+            salted_lookup(ends, state.table("stored", touched_by=ends), _ENTITY, "partner_id")
+            .where(f"partners IS NULL OR size(partners) < {min_support:d} AND NOT array_contains(partners, partner_id)")
+            .selectExpr(*_ENTITY, "partner_id", "event_id", "bigint(coalesce(array_size(partners), 0)) AS n_stored")
         )
         keys = [*_ENTITY, "partner_id"]
-        touched = changed.select(*_ENTITY).distinct()
-        earlier = state.table_or_empty("additions", changed).join(touched, _ENTITY, "left_semi")
+        nearby = state.table_or_empty("additions", like=changed, touched_by=changed)
+        earlier = nearby.join(changed.select(*_ENTITY).distinct(), _ENTITY, "left_semi")
         milestones = _milestones(upserted(earlier, changed, keys), min_support)
-        return {"additions": Upsert(changed, keys), "milestones": Upsert(milestones, _ENTITY)}
+        return {"additions": Upsert(changed, keys, by_entity), "milestones": Upsert(milestones, _ENTITY, by_entity)}
 
     first_events = aggregate(valid_ratings(events), PAIR, event_id="min(event_id)")
     return run_streams({"first_events": first_events}, handle, location, pace)
@@ -63,22 +56,25 @@ def track_request_outcomes(
 ) -> Snapshot:
     """Keep in `outcomes` the first rating that followed each scoring request, or nulls while there is none.
 
-    Both streams are logged, and a batch matches again only the requests that it can affect. Unlike a
-    watermarked stream join, this loses nothing when one feed runs far behind the other.
+    Both streams are logged by day, and a batch matches again only the requests that it can affect, reading only
+    the days around them. Unlike a watermarked stream join, this loses nothing when one feed runs far behind the other.
     """
     window = within_hours * SECONDS_PER_HOUR
 
+    def days_within(rows: DataFrame, before: int, after: int) -> DataFrame:
+        days = f"sequence((at - {before}) DIV {SECONDS_PER_DAY}, (at + {after}) DIV {SECONDS_PER_DAY})"
+        return rows.selectExpr(f"explode({days}) AS day").selectExpr(f"day * {SECONDS_PER_DAY} AS at")
+
     def handle(state: Snapshot, requests: DataFrame, events: DataFrame) -> dict:
-        affected, candidates = requests, events
-        if "outcomes" in state.tables:
-            times = requests.select("at").unionByName(events.select("at"))
-            first, last = times.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
-            waiting = state.table("requests").where(F.col("at").between(first - window, last))
-            affected = requests.unionByName(waiting.join(events.select(*PAIR).distinct(), PAIR, "left_semi"))
-            nearby = state.table("events").where(F.col("at").between(first - window, last + window))
-            candidates = events.unionByName(nearby)
-        outcomes = first_rating_after(affected, candidates, window)
-        return {"requests": Append(requests), "events": Append(events), "outcomes": Upsert(outcomes, ["request_id"])}
+        waiting = state.table_or_empty("requests", like=requests, touched_by=days_within(events, window, 0))
+        affected = materialize(requests.unionByName(waiting.join(events.select(*PAIR).distinct(), PAIR, "left_semi")))
+        nearby = state.table_or_empty("events", like=events, touched_by=days_within(affected, 0, window))
+        outcomes = first_rating_after(affected, events.unionByName(nearby), window)
+        return {
+            "requests": Append(requests, _BY_DAY),
+            "events": Append(events, _BY_DAY),
+            "outcomes": Upsert(outcomes, ["request_id"], hash_partition(state.spark, "request_id")),
+        }
 
     streams = {
         "requests": requests.select("request_id", *PAIR, unix_seconds("requested_at").alias("at")),
@@ -87,51 +83,7 @@ def track_request_outcomes(
     return run_streams(streams, handle, location, pace)
 
 
-def track_online_quality(ratings: DataFrame, events: DataFrame, location: str, pace: Pace = DEFAULT_PACE) -> Snapshot:
-    """Keep in `metrics` how well each day's events were predicted from everything that arrived before that day.
-
-    The table `model` starts from `ratings` and gains the events with their `arrival_day`; `model_before` reads it
-    as of any day. Events of a past day reopen that day and the later ones, whose metrics are then replaced.
-    """
-    start = open_snapshot(ratings.sparkSession, location)
-    if "model" not in start.tables:
-        start.commit({"model": _model_rows(valid_ratings(ratings), "line_no", "CAST(NULL AS DATE)")})
-
-    def handle(state: Snapshot, arrivals: DataFrame) -> dict:
-        model = state.table("model").unionByName(arrivals)
-        first_day = arrivals.selectExpr("min(arrival_day)").first()[0]
-        open_days = model.where(F.col("arrival_day") >= F.lit(first_day)).select("arrival_day").distinct()
-        passes = list(batched(sorted(row.arrival_day for row in open_days.collect()), MAX_PERIODS))
-        # A batch without events is run as a day without any, which gives an empty table of the right shape.
-        metrics = union_all(_daily_metrics(model, days) for days in passes or [(datetime.date.max,)])
-        return {"model": Append(arrivals), "metrics": Upsert(metrics, ["arrival_day"])}
-
-    arrivals = _model_rows(distinct_events(valid_ratings(events), pace), "event_id", "CAST(arrived_at AS DATE)")
-    return run_streams({"arrivals": arrivals}, handle, location, pace)
-
-
-def model_before(state: Snapshot, day: datetime.date) -> DataFrame:
-    """The ratings of the model kept by `track_online_quality`, once the days before `day` are merged into it."""
-    known = state.table("model").where(F.col("arrival_day").isNull() | (F.col("arrival_day") < day))
-    return latest_per_key(known, PAIR, _RECENCY).select(*RATING_COLUMNS)
-
-
 def _milestones(additions: DataFrame, min_support: int) -> DataFrame:
     totals = aggregate(additions, [*_ENTITY, "n_stored"], n_final="n_stored + count(*)")
     lifting = top_per_group(additions, _ENTITY, ["event_id"], min_support).where(f"n_stored + rank = {min_support:d}")
     return totals.join(lifting.select(*_ENTITY, "event_id"), _ENTITY)
-
-
-def _model_rows(ratings: DataFrame, serial: str, arrival_day: str) -> DataFrame:
-    return ratings.selectExpr(
-        *RATING_COLUMNS, f"{serial} AS serial", f"{arrival_day} AS arrival_day", "arrival_day IS NOT NULL AS is_event"
-    )
-
-
-def _daily_metrics(model: DataFrame, days: tuple[datetime.date, ...]) -> DataFrame:
-    """Test each of `days`, which are all the days with events in their range, in one pass."""
-    day_no = F.coalesce(F.array_position(F.lit(list(days)), F.col("arrival_day")), F.lit(0)).cast("int")
-    rows = model.where(f"arrival_day IS NULL OR arrival_day <= DATE '{days[-1]}'").withColumn("since", day_no)
-    questions = rows.where("since > 0").selectExpr(*PAIR, "liked", "arrival_day", "since - 1 AS period")
-    scored = score_over_time(rows, _RECENCY, questions, len(days))
-    return classification_metrics(scored, ["arrival_day"]).select("arrival_day", "n_test", *METRICS)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastevote.sources.store import Change, Snapshot, open_snapshot
 from tastevote.workspace import materialize, scratch_scope
@@ -15,6 +17,13 @@ from tastevote.workspace import materialize, scratch_scope
 Handler = Callable[..., Mapping[str, Change]]
 
 _BATCH_ID = "batch_id"
+# State lives on disk, in bounded memory, and a batch uploads only what it changed.
+_STATE_DEFAULTS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.boundedMemoryUsage": "true",
+}
+_start_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -22,21 +31,12 @@ class Pace:
     """How a streaming job takes its input.
 
     By default it works through everything that has landed and stops; the next run goes on from there. With
-    an `interval` such as '1 minute' it keeps running. Event ids are remembered for good, so files may land
-    in any order. If they are known to be out of arrival order by no more than `max_disorder`, such as
-    '2 days', ids older than that are forgotten.
+    an `interval` such as '1 minute' it keeps running. Event ids are remembered for good, in RocksDB, so
+    files may land in any order and no event is ever too late.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    max_disorder: str | None = None
-
-    def drop_redeliveries(self, stream: DataFrame, key: str, arrival_time: str) -> DataFrame:
-        """Keep the first copy of each `key`. `arrival_time` is a zoneless UTC timestamp."""
-        if not self.max_disorder:
-            return stream.dropDuplicates([key])
-        timed = stream.selectExpr("*", f"to_timestamp_ltz(concat(CAST({arrival_time} AS STRING), 'Z')) AS _arrival")
-        return timed.withWatermark("_arrival", self.max_disorder).dropDuplicates([key, "_arrival"]).drop("_arrival")
 
 
 DEFAULT_PACE = Pace()
@@ -66,7 +66,7 @@ def run_streams(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = merged.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{location}/checkpoint").start()
+    query = _start(spark, writer.option("checkpointLocation", f"{location}/checkpoint"))
     try:
         query.awaitTermination()
     finally:
@@ -76,3 +76,17 @@ def run_streams(
         # Nothing has landed yet. Readers should still find the tables, empty.
         publish_batch(spark.createDataFrame([], merged.schema), -1)
     return state
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the defaults are set only for that moment."""
+    defaults = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_DEFAULTS.items()}
+    with _start_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -4,44 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tastevote.operators.frames import aggregate
-from tastevote.operators.ranking import ListRules, recommend
+from tastevote.operators.ranking import ListRules, as_arrays, recommend
 from tastevote.operators.scoring import score_pairs
 from tastevote.operators.visitors import check_logins, named_users
-from tastevote.operators.votes import count_votes
-from tastevote.sources.models import Model
+from tastevote.sources.models import SavedModel
 from tastevote.sources.store import Append, Snapshot
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
-from tastevote.workspace import materialize, scratch_scope
+from tastevote.workspace import materialize
 
 
-def answer_score_requests(model: Model, requests: DataFrame, location: str, pace: Pace = DEFAULT_PACE) -> Snapshot:
-    """Append a `probability` and a `prediction` per request to `answers`. Votes are counted once per run."""
-    with scratch_scope(requests.sparkSession):
-        votes = count_votes(model.ratings).materialized()
+def answer_score_requests(model: SavedModel, requests: DataFrame, location: str, pace: Pace = DEFAULT_PACE) -> Snapshot:
+    """Append a `probability` and a `prediction` per request to `answers`.
 
-        def handle(state: Snapshot, requests: DataFrame) -> dict:
-            scored = score_pairs(votes, requests, model.settings.smoothing)
-            return {"answers": Append(scored.select("request_id", "probability", "prediction"))}
+    A batch reads the histories of its users' partitions, and shuffles only the votes on the movies that it names.
+    """
 
-        return run_streams({"requests": requests}, handle, location, pace)
+    def handle(state: Snapshot, requests: DataFrame) -> dict:
+        scored = score_pairs(model.votes_on(requests), requests, model.settings.smoothing)
+        return {"answers": Append(scored.select("request_id", "probability", "prediction"))}
+
+    return run_streams({"requests": requests}, handle, location, pace)
 
 
 def answer_logins(
-    model: Model, logins: DataFrame, location: str, rules: ListRules, pace: Pace = DEFAULT_PACE
+    model: SavedModel, logins: DataFrame, location: str, rules: ListRules, pace: Pace = DEFAULT_PACE
 ) -> Snapshot:
     """Append a `status` and a list of `movie_ids` per login to `answers`. Only users who log in are scored."""
-    with scratch_scope(logins.sparkSession):
-        votes = count_votes(model.ratings).materialized()
-
-        def handle(state: Snapshot, logins: DataFrame) -> dict:
-            profiles = materialize(model.ratings.join(named_users(logins), "user_id", "left_semi"))
-            in_order = "sort_array(collect_list(struct(rank, movie_id))).movie_id"
-            lists = aggregate(recommend(votes, rules, profiles), ["user_id"], movie_ids=in_order)
-            known_users = profiles.select("user_id").distinct().join(lists, "user_id", "left")
-            answers = check_logins(logins, known_users).selectExpr(
-                "request_id", "status", "coalesce(movie_ids, array()) AS movie_ids"
-            )
-            return {"answers": Append(answers)}
-
-        return run_streams({"logins": logins}, handle, location, pace)
+
+    def handle(state: Snapshot, logins: DataFrame) -> dict:
+        profiles = materialize(model.ratings_of(named_users(logins)))
+        lists = as_arrays(recommend(model.votes_for(profiles), rules))
+        known_users = profiles.select("user_id").distinct().join(lists, "user_id", "left")
+        answers = check_logins(logins, known_users).selectExpr(
+            "request_id", "status", "coalesce(movie_ids, array()) AS movie_ids"
+        )
+        return {"answers": Append(answers)}
+
+    return run_streams({"logins": logins}, handle, location, pace)

@@ -1,7 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, the batch boundaries and the restarts."""
 
 import datetime as dt
-import json
 import math
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -11,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tastevote.operators.votes import count_votes, vote_cells
 from tastevote.plans import streams
 from tastevote.plans.catalog import jobs
 from tastevote.plans.training import fit_model
-from tastevote.sources.models import ModelError
+from tastevote.sources.models import ModelError, load_model
 from tastevote.sources.store import Snapshot, open_snapshot
-from tastevote.streaming import monitoring
+from tastevote.streaming import online_model
 from tastevote.streaming.runner import Pace
 from tests import awkward_data
 from tests.awkward_data import FEED_START, table, write_tables
@@ -56,14 +56,14 @@ def wait_for_batch(spark, output_dir, batch_id):
 def resumed_results(request, spark, awkward_dir, tmp_path_factory):
     tables, root, model_dir = awkward_data.tables(), tmp_path_factory.mktemp("feeds"), fit_model(spark, awkward_dir)
 
-    def compute(name):
-        data_dir = write_tables(root / name, {key: rows for key, rows in tables.items() if key not in FEEDS})
+    def compute(name, n_batches):
+        data_dir = write_tables(root / f"{name}-{n_batches}", {key: tables[key] for key in tables.keys() - FEEDS})
         options = {"model_dir": model_dir} if name in MODEL_JOBS else {}
-        for thirds in ([0], [1, 2]):
+        for parts in (range(n_batches // 2), range(n_batches // 2, n_batches)):
             for feed in FEEDS:
-                size = math.ceil(len(tables[feed]) / 3)
-                for third in thirds:
-                    land(data_dir, feed, tables[feed].slice(third * size, size))
+                size = math.ceil(len(tables[feed]) / n_batches)
+                for part in parts:
+                    land(data_dir, feed, tables[feed].slice(part * size, size))
             result = getattr(streams, name)(spark, data_dir, output_dir=f"{data_dir}/out", pace=Pace(1), **options)
         return result, open_snapshot(spark, f"{data_dir}/out")
 
@@ -71,10 +71,11 @@ def resumed_results(request, spark, awkward_dir, tmp_path_factory):
         yield results
 
 
+@pytest.mark.parametrize("n_batches", [3, pytest.param(20, marks=pytest.mark.slow)])
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_restart_change_nothing(resumed_results, awkward_dir, name):
-    result, stored = resumed_results[name,].result()
-    assert stored.properties["batch_id"] == 2
+def test_shuffled_batches_and_a_restart_change_nothing(resumed_results, awkward_dir, name, n_batches):
+    result, stored = resumed_results[name, n_batches].result()
+    assert stored.properties["batch_id"] == n_batches - 1
     assert_matches_sql(result, awkward_dir, name)
 
 
@@ -105,23 +106,41 @@ def test_late_events_go_to_a_side_table(spark, tmp_path):
     assert tuples(open_snapshot(spark, f"{data_dir}/out").table("late_events"), "event_id") == [(2,)]
 
 
-def test_bounded_disorder_moves_a_watermark_and_still_drops_copies(spark, tmp_path):
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
+def test_a_new_event_that_lands_weeks_late_counts_and_copies_do_not(spark, tmp_path, pace):
     repeated = (1, 4.0, 0, 0)
-    for events in ([repeated, (2, None, 0, 0)], [(3, 2.0, 9, 0), repeated], [(4, 5.0, 8, 0), repeated]):
+    for events in ([repeated, (2, None, 0, 0), (3, 2.0, 40, 0)], [(4, 5.0, 1, 0), repeated]):
         land_events(tmp_path, *events)
-        ratings = streams.stream_latest_ratings(spark, str(tmp_path), f"{tmp_path}/out", Pace(max_disorder="2 days"))
+        ratings = streams.stream_latest_ratings(spark, str(tmp_path), f"{tmp_path}/out", pace)
     assert tuples(ratings, "event_id", "n_events") == [(3, 3)]
-    newest_offsets = max((tmp_path / "out/checkpoint/offsets").glob("[0-9]*"))
-    assert json.loads(newest_offsets.read_text().splitlines()[1])["batchWatermarkMs"] == (START + 7 * 86400) * 1000
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_small_batch_reads_only_the_days_that_it_touches(spark, tmp_path):
+    requests = [(day, 1, 10, FEED_START + dt.timedelta(days=day)) for day in (0, 20)]
+    land(tmp_path, "score_requests", table("score_requests", requests))
+    land_events(tmp_path, (1, 4.0, 0, 0))
+    streams.stream_request_outcomes(spark, str(tmp_path), f"{tmp_path}/out")
+    # Both logs of the first day are corrupted on purpose, so that reading them would fail.
+    first_day = list(tmp_path.glob(f"out/data/**/*={START // 86400}/*.parquet"))
+    for path in first_day:
+        path.write_bytes(b"unreadable")
+    land_events(tmp_path, (2, 1.0, 21, 0))
+    outcomes = streams.stream_request_outcomes(spark, str(tmp_path), f"{tmp_path}/out")
+    assert len(first_day) == 2 and tuples(outcomes, "request_id", "event_id") == [(0, 1), (20, 2)]
 
 
 def test_a_long_backlog_is_evaluated_in_several_passes_and_learned(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(monitoring, "MAX_PERIODS", 2)
+    monkeypatch.setattr(online_model, "MAX_PERIODS", 2)
     metrics = streams.stream_online_evaluation(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(metrics, awkward_dir, "stream_online_evaluation")
     stored, columns = open_snapshot(spark, str(tmp_path)), "user_id, movie_id, rating, rated_at, liked"
     for day, expected in ((FEED_START.date(), "kept"), (dt.date(2026, 1, 1), "merged")):
-        assert tuples(monitoring.model_before(stored, day)) == sorted(shared_rows(awkward_dir, expected, columns))
+        assert tuples(online_model.model_before(stored, day)) == sorted(shared_rows(awkward_dir, expected, columns))
+    model, newest_day = load_model(spark, str(tmp_path)), tuples(metrics)[-1][0]
+    assert tuples(model.ratings.drop("source")) == tuples(online_model.model_before(stored, newest_day))
+    assert tuples(vote_cells(model.vote_columns)) == tuples(vote_cells(count_votes(model.ratings).columns))
 
 
 def test_raw_files_are_ingested_as_they_land(spark, tmp_path):
