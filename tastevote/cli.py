@@ -12,7 +12,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -23,15 +23,16 @@ from tastevote.session import create_session
 from tastevote.sources.models import ModelError
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show its result. Returns the exit code."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
+    """Run one of the `offered` jobs, by default the recommender's, and show its result. Returns the exit code."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, conf, n_shown, result_dir = (options.pop(key) for key in ("job", "conf", "show", "save_result"))
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     spark = create_session(f"tastevote {name}", dict(conf))
     try:
-        result = jobs()[name](spark, **options)
+        result = offered[name](spark, **options)
     except (ModelError, AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
@@ -44,11 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own parameters."""
     parser = argparse.ArgumentParser(prog="tastevote", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)

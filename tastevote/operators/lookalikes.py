@@ -83,7 +83,8 @@ def candidate_pairs(signatures: DataFrame, min_similarity: float, block_size: in
         join_lookup(members.select("profile", "band", "bucket"), shared, "bucket", "profile")
         .where("n > 1")
         .join(signatures, "profile")
-        .selectExpr("* EXCEPT (buckets)", "slice(buckets, 1, band) AS earlier", "pmod(hash(profile), n_blocks) AS block")
+        .selectExpr("* EXCEPT (buckets)", "slice(buckets, 1, band) AS earlier")
+        .selectExpr("*", "pmod(hash(profile), n_blocks) AS block")
     )
     left = placed.selectExpr("*", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high")
     right = placed.selectExpr("*", "explode(sequence(0, block)) AS low", "block AS high")

@@ -56,8 +56,8 @@ def encode_self_trained(texts: DataFrame, size: int, seed: int = SEED, passes: i
     the leading singular directions of the TF-IDF matrix. A little of the start is kept, so that even a word that
     occurs nowhere else moves its text. The vocabulary stays a table, and so has no limit.
     """
-    uses = aggregate(texts.select("movie_id", F.explode(words("text")).alias("word")), ["movie_id", "word"], n="count(*)")
-    uses = materialize(uses)
+    occurrences = texts.select("movie_id", F.explode(words("text")).alias("word"))
+    uses = materialize(aggregate(occurrences, ["movie_id", "word"], n="count(*)"))
     n_texts, n_words = uses.selectExpr("count(DISTINCT movie_id)", "count(DISTINCT word)").first()
     rarity = aggregate(uses, ["word"], rarity=f"ln({n_texts + 1} / count(*))")
     weighted = join_lookup(uses, rarity, "word", "movie_id", n_words).selectExpr("*", "(1 + ln(n)) * rarity AS raw")
