@@ -78,7 +78,7 @@ def find_leaks(
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Add whether each row is `contaminated` by `leaks`, by how many items (`n_leaked_items`), and its top `overlap`."""
+    """Add whether each row is `contaminated` according to `leaks`, its `n_leaked_items`, and its top `overlap`."""
     keyed = leaks.withColumn("document", F.struct("doc_id", "text_hash"))
     found = aggregate(keyed, ["document"], n="count(DISTINCT struct(item_id))", overlap="max(overlap)")
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", text_hash()).alias("document"))
@@ -175,9 +175,12 @@ class _Matcher:
             yield from zip(*(values.tolist() for values in (*here, *there, cosines[close])))
 
     def _confirm(self, texts: list[np.ndarray], passages: Passages) -> dict[tuple[int, int], tuple]:
-        leaks = {}
+        leaks, tried = {}, set()
         for row, first_word, item_no, first_item_word, cosine in self._candidates(passages):
             item, start = self.items[item_no], first_word - first_item_word
+            if (row, item_no, start) in tried:
+                continue
+            tried.add((row, item_no, start))
             slack = PASSAGE_WORDS + len(item.words) // 4
             verdict = item.check(texts[row][max(start - slack, 0) : start + len(item.words) + slack].tolist())
             if verdict and verdict > leaks.get((row, item_no), (None, 0.0, False))[1:3]:

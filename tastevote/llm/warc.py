@@ -80,7 +80,8 @@ def write_archive(
                 bundle.finish()
 
     with scratch_scope(spark):
-        return publish(spark, location, {"index": map_records(_with_originals(_captures(pages)), write_bundles, _INDEX)})
+        index = map_records(_with_originals(_captures(pages)), write_bundles, _INDEX)
+        return publish(spark, location, {"index": index})
 
 
 def read_archive(archive: Snapshot, payloads: bool = True) -> DataFrame:

@@ -4,8 +4,6 @@ import random
 import re
 from itertools import combinations
 
-import pytest
-
 from tastevote.llm import near_dedup
 from tastevote.llm.components import MEMBERS, connected_components
 from tastevote.llm.near_dedup import drop_near_duplicates, near_duplicate_groups

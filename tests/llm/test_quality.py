@@ -98,8 +98,8 @@ def test_updates_follow_the_ftrl_rule(spark):
 
 def test_shards_learn_junk_made_of_unseen_words(spark):
     def examples(writer):
-        kinds = [writer.text, lambda n: " ".join(writer.words(1) * n), writer.text, lambda n: " | ".join(writer.words(n))]
-        return [kinds[key % 4](40) for key in range(400)]
+        junk = [text for _ in range(100) for text in (" ".join(writer.words(1) * 40), " | ".join(writer.words(40)))]
+        return [text for bad in junk for text in (writer.text(40), bad)]
 
     labels = frame(spark, [(key, 1 - key % 2) for key in range(400)], LABELS)
     settings = FtrlSettings(max_examples=300, examples_per_shard=60)
@@ -124,4 +124,5 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     weights = train_quality_model(documents(spark, []), frame(spark, [], LABELS))
     assert tuples(score_quality(documents(spark, ["any text"]), weights), "score", "predicted") == [(0.5, 1)]
-    assert score_quality(documents(spark, []), weights).isEmpty() and apply_quality_rules(documents(spark, [])).isEmpty()
+    assert score_quality(documents(spark, []), weights).isEmpty()
+    assert apply_quality_rules(documents(spark, [])).isEmpty()

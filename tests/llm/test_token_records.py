@@ -13,7 +13,13 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from tastevote.llm.queries import encode_documents
-from tastevote.llm.token_records import frame_record, read_record, read_shuffled, read_token_records, write_token_records
+from tastevote.llm.token_records import (
+    frame_record,
+    read_record,
+    read_shuffled,
+    read_token_records,
+    write_token_records,
+)
 from tastevote.llm.tokenization import Encoder
 from tests.helpers import frame, tuples
 from tests.llm.corpus import DOCS, Writer, documents, odd_texts, with_clashing_columns
