@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators import tastes
-from tastevote.operators.lookalikes import lookalike_users
+from tastevote.operators.lookalikes import BAND_WIDTH, lookalike_users
 from tastevote.plans.inputs import read_current_ratings
 from tastevote.reporting import report_rows
 from tastevote.settings import MIN_SUPPORT, SEED, SMOOTHING
@@ -45,7 +45,11 @@ def user_taste_clusters(
 
 
 def like_minded_users(
-    spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_ratings: int = MIN_SUPPORT
+    spark: SparkSession,
+    data_dir: str,
+    min_similarity: float = 0.5,
+    min_ratings: int = MIN_SUPPORT,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
     """Find pairs of active users who rated mostly the same movies the same way, such as second accounts."""
-    return lookalike_users(read_current_ratings(spark, data_dir), min_similarity, min_ratings)
+    return lookalike_users(read_current_ratings(spark, data_dir), min_similarity, min_ratings, band_width=band_width)
