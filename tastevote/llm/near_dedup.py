@@ -4,8 +4,8 @@
 2. Inverted lists of the retained values bring together the sketches that overlap enough to be similar.
 3. Each document is compared with the most central document on its lists. That settles even a huge group of near
    copies in linear work.
-4. Lists that still span several components are compared in full, in tiles of bounded size, once an exact bound has
-   removed the documents that merely share boilerplate. No list is capped.
+4. No list is capped. Those that still span several components are narrowed down by an exact bound on the full sets
+   (Xiao et al., 2008), which removes boilerplate and near misses, and what remains is compared in bounded tiles.
 
 Comparisons first estimate the similarity from the union sketch, and then verify it on the full sets. They return
 only the links that join components, never all pairs.
@@ -16,13 +16,14 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.llm.components import MEMBERS, connected_components
 from tastevote.llm.sketches import SKETCH, Similarity, link_group, shingle_sets, sketch_texts
 from tastevote.llm.text import text_hash, whole_text, with_text_measures
-from tastevote.operators.frames import aggregate, broadcast_if_few, join_lookup, salted_lookup
+from tastevote.operators.frames import aggregate, broadcast_if_few, n_even_pieces, salted_lookup
 from tastevote.operators.ordering import top_per_group
 from tastevote.workspace import keep_only_result, materialize
 
@@ -47,16 +48,12 @@ def near_duplicate_groups(
         texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_hash(), "text")
         sketched = with_text_measures(texts, partial(sketch_texts, similarity=similarity), SKETCH).drop("text")
         sketches = materialize(top_per_group(sketched, ["doc_id"], ["text_hash"], 1).drop("rank"))
-        sets = aggregate(sketches.where("n_shingles > 0"), ["set_digest"], original="min(doc_id)", n="count(*)")
-        copied = join_lookup(sketches, sets.where("n > 1").drop("n"), "set_digest", "doc_id")
-        members = copied.withColumn("original", F.coalesce("original", "doc_id"))
-        linked = _link(members.where("doc_id = original"), texts, similarity, docs_per_block)
-        named = linked.withColumnRenamed("doc_id", "original")
-        return (
-            join_lookup(members.drop("sketch"), named, "original", "doc_id")
-            .selectExpr("doc_id", "text_hash", "n_shingles", "coalesce(component_id, original) AS component_id")
-            .selectExpr("*", "doc_id = component_id AS kept")
-        )
+        originals = materialize(top_per_group(sketches.where("n_shingles > 0"), ["set_digest"], ["doc_id"], 1))
+        labelled = _labelled(originals, _link(originals, texts, similarity, docs_per_block))
+        members = salted_lookup(sketches, labelled.select("set_digest", "component_id"), "set_digest", "doc_id")
+        component = F.coalesce("component_id", "doc_id")
+        kept = (component == F.col("doc_id")).alias("kept")
+        return members.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), kept)
 
     return keep_only_result(docs.sparkSession, group)
 
@@ -71,112 +68,123 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity, docs_per_block: int) -> DataFrame:
     """The component of each distinct set that is linked to one with a lower id."""
-    postings = materialize(_inverted_lists(sketches, similarity))
-    listed = materialize(postings.select("doc_id", "text_hash").distinct())
-    wanted = texts.join(broadcast_if_few(listed, listed.count()), listed.columns, "left_semi")
-    texts = materialize(wanted.select("doc_id", whole_text()).dropDuplicates(["doc_id"]))
+    postings = materialize(_inverted_lists(sketches, "sketch", F.lit(similarity.min_hits())[F.size("sketch")]))
+    listed = materialize(_with_centres(postings))
+    wanted = texts.join(broadcast_if_few(listed.select("doc_id"), listed.count()), "doc_id", "left_semi")
+    texts = materialize(top_per_group(wanted, ["doc_id"], ["text_hash"], 1).select("doc_id", whole_text()))
 
     def compare(tiles: DataFrame) -> DataFrame:
-        groups = tiles.join(texts, "doc_id").groupBy("tile")
+        groups = tiles.join(texts.hint("merge"), "doc_id").groupBy("tile")
         return groups.applyInArrow(lambda group: link_group(group, similarity), MEMBERS)
 
-    components = connected_components(compare(_tiles_around_centres(postings, docs_per_block)))
-    labelled = postings.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    unsettled = materialize(_on_mixed_lists(labelled))
-    if not unsettled.isEmpty():
-        unsettled = materialize(_on_mixed_lists(_within_reach(unsettled, texts, similarity)))
-    if unsettled.isEmpty():
+    components = connected_components(compare(_tiles_around_centres(listed, docs_per_block)))
+    unsettled = materialize(_unsettled(postings, _labelled(listed, components)))
+    open_postings = materialize(_with_partners(_prefix_lists(unsettled, texts, similarity), "size_class"))
+    if not open_postings.count():
         return components
-    return connected_components(components.union(compare(_tiles_of_block_pairs(unsettled, docs_per_block))))
+    return connected_components(components.union(compare(_tiles_of_block_pairs(open_postings, docs_per_block))))
+
 
+def _labelled(docs: DataFrame, components: DataFrame) -> DataFrame:
+    return docs.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
-def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each retained `value` under which a document must be listed.
 
-    Two sketches that have h values in common also share one that is not among the h - 1 most frequent of either.
-    So those are left out, as are values that no other sketch has, and with them goes most boilerplate.
+def _inverted_lists(docs: DataFrame, values: str, min_common: Column) -> DataFrame:
+    """A row for each `value` of the array `values` under which a document must be listed.
+
+    Two arrays that have h values in common share one that is not among the h - 1 most frequent of either. So those
+    are left out, as are values that no other document has, and with them goes most boilerplate. A value's `place`
+    counts from the most frequent. A document's `centrality` is the mean length of its lists.
     """
-    min_hits = F.lit(similarity.min_hits())[F.size("sketch")]
-    values = sketches.select("doc_id", F.explode("sketch").alias("value"))
-    # One pass gives both the length of each shared list and how many values each document has to itself.
-    lists = aggregate(values, ["value"], length="count(*)", owner="min(doc_id)")
-    tagged = lists.selectExpr("length > 1 AS shared", "IF(length > 1, value, owner) AS key", "length")
-    tallies = materialize(aggregate(tagged, ["shared", "key"], n="sum(length)"))
-    private = tallies.where("NOT shared").selectExpr("key AS doc_id", "n AS n_private")
-    hopeful = sketches.join(private, "doc_id", "left").where(F.size("sketch") - F.zeroifnull("n_private") >= min_hits)
-    columns = ["doc_id", "text_hash", "n_shingles"]
-    postings = materialize(hopeful.select(*columns, min_hits.alias("min_hits"), F.explode("sketch").alias("value")))
-    lengths = aggregate(postings, ["value"], length="count(*)").where("length > 1")
-    commonest_first = "PARTITION BY doc_id ORDER BY length DESC, value"
+    uses = docs.select("doc_id", F.explode(values).alias("value"))
+    unshared = aggregate(uses, ["value"], n="count(*)", doc_id="min(doc_id)").where("n = 1")
+    counted = docs.join(aggregate(unshared, ["doc_id"], n_unshared="count(*)").hint("merge"), "doc_id", "left")
+    hopeful = materialize(
+        counted.where(F.size(values) - F.zeroifnull("n_unshared") >= min_common).select(
+            "doc_id", "n_shingles", min_common.alias("min_common"), F.size(values).alias("n_values"), values
+        )
+    )
+    salt = f"pmod(hash(doc_id), {n_even_pieces(docs)}) AS salt"
+    postings = hopeful.selectExpr(f"* EXCEPT ({values})", salt, f"explode({values}) AS value")
+    pieces = aggregate(postings, ["value", "salt"], n="count(*)")
+    lengths = pieces.selectExpr("value", "salt", "sum(n) OVER (PARTITION BY value) AS length").where("length > 1")
     return (
-        join_lookup(postings, lengths, "value", "doc_id")
-        .where("length > 1")
+        postings.join(lengths.hint("merge"), ["value", "salt"])
         .selectExpr(
             "*",
-            f"row_number() OVER ({commonest_first}) AS place",
-            f"sum(length) OVER (PARTITION BY doc_id) / least(n_shingles, {similarity.sketch_size}) AS centrality",
+            "row_number() OVER (PARTITION BY doc_id ORDER BY length DESC, value) AS place",
+            "sum(length) OVER (PARTITION BY doc_id) / n_values AS centrality",
         )
-        .where("place >= min_hits")
-        .select("value", *columns, "centrality")
+        .where("place >= min_common")
+        .select("value", "doc_id", "n_shingles", "place", "centrality")
     )
 
 
-def _tiles_around_centres(postings: DataFrame, docs_per_block: int) -> DataFrame:
-    """Put each document in one tile with its centre. Large followings are split, and small ones share a tile."""
-    most_central = "min(struct(-centrality AS distance, n_shingles, doc_id))"
-    offered = join_lookup(postings, aggregate(postings, ["value"], centre=most_central), "value", "doc_id")
-    chosen = aggregate(offered, ["doc_id"], centre="min(centre).doc_id", load=f"max({_LOAD})")
-    followers = materialize(chosen.where("doc_id != centre"))
-    n_tiles = _n_blocks(followers, docs_per_block / 4)
-    pieces = aggregate(followers, ["centre"], n_pieces=f"ceil(sum(load) * 4 / {docs_per_block})")
-    return (
-        join_lookup(followers, pieces, "centre", "doc_id")
-        .selectExpr("*", f"pmod(xxhash64(centre, pmod(xxhash64(doc_id), n_pieces)), {n_tiles}) AS tile")
-        .selectExpr("tile", "explode(array(doc_id, centre)) AS doc_id")
-        .selectExpr("*", "doc_id AS component_id")
-        .distinct()
-    )
+def _with_centres(postings: DataFrame) -> DataFrame:
+    """Each listed document with its `centre`, the most central document on any of its lists."""
+    leaders = aggregate(postings, ["value"], leader="min(struct(-centrality AS distance, n_shingles, doc_id))")
+    offered = salted_lookup(postings, leaders, "value", "doc_id")
+    return aggregate(offered, ["doc_id", "n_shingles"], centre="min(leader).doc_id")
+
 
+def _tiles_around_centres(listed: DataFrame, docs_per_block: int) -> DataFrame:
+    """Put each document in one tile with its centre."""
+    followers = _in_blocks(listed.where("doc_id != centre"), ["centre"], docs_per_block / 4)
+    tiles = followers.selectExpr("block AS tile", "explode(array(doc_id, centre)) AS doc_id").distinct()
+    return tiles.selectExpr("*", "doc_id AS component_id")
 
-def _on_mixed_lists(postings: DataFrame) -> DataFrame:
-    """The postings of lists with more than one component, each with the size of the `smallest` set on its list."""
-    rows = postings.select("value", "doc_id", "n_shingles", "component_id")
-    lists = aggregate(rows, ["value"], mixed="min(component_id) < max(component_id)", smallest="min(n_shingles)")
-    return join_lookup(rows, lists.where("mixed"), "value", "doc_id").where("mixed")
 
+def _unsettled(postings: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents that share a list with another component, each with the `size_class` of its own."""
+    labelled = postings.select("value", "doc_id").join(docs.select("doc_id", "component_id"), "doc_id")
+    mixed = aggregate(labelled, ["value"], mixed="min(component_id) < max(component_id)").where("mixed")
+    on_mixed = salted_lookup(postings, mixed, "value", "doc_id").where("mixed").select("doc_id").distinct()
+    sizes = aggregate(docs, ["component_id"], size_class="int(log2(count(*)))")
+    return salted_lookup(docs, sizes, "component_id", "doc_id").join(on_mixed, "doc_id")
 
-def _within_reach(postings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop postings that cannot give a link, because too few of their component's shingles occur in any other."""
 
-    def sets(chunk) -> dict:
+def _prefix_lists(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Inverted lists of full sets. A posting's `room` is the size of the largest partner that it can account for.
+
+    Two sets have at most as many shingles in common as the `place` of the rarest one that they share.
+    """
+    percent = similarity.min_percent
+
+    def full_sets(chunk: pa.Array) -> dict:
         return {"shingles": list(shingle_sets(chunk, similarity.shingle_words))}
 
-    members = texts.join(postings.select("doc_id", "component_id").distinct(), "doc_id")
-    held = with_text_measures(members, sets, "shingles ARRAY<BIGINT>")
-    pairs = materialize(held.select("component_id", F.explode("shingles").alias("shingle")).distinct())
-    private = aggregate(pairs, ["shingle"], component_id="min(component_id)", n="count(*)").where("n = 1")
-    balance = pairs.selectExpr("component_id", "1 AS n").union(private.selectExpr("component_id", "-1"))
-    exposed = aggregate(balance, ["component_id"], n_exposed="sum(n)")
-    # The best partner would have all exposed shingles, and as few others as its list allows.
-    common = "least(n_exposed, n_shingles)"
-    reachable = f"100 * {common} >= {similarity.min_percent} * (n_shingles + greatest(smallest - {common}, 0))"
-    return join_lookup(postings, exposed, "component_id", "doc_id").where(reachable)
+    members = texts.join(docs.select("doc_id", "n_shingles"), "doc_id")
+    sets = with_text_measures(members, full_sets, "shingles ARRAY<BIGINT>")
+    postings = _inverted_lists(sets, "shingles", F.expr(f"({percent} * n_shingles + 99) DIV 100"))
+    room = f"place * {100 + percent}L DIV {percent} - n_shingles AS room"
+    return materialize(postings.selectExpr("value", "doc_id", room).join(docs, "doc_id"))
 
 
-def _tiles_of_block_pairs(postings: DataFrame, docs_per_block: int) -> DataFrame:
-    """Hash documents into blocks. Two blocks meet in a tile, to which they send only the documents that need it."""
-    n_blocks = _n_blocks(aggregate(postings, ["doc_id"], load=f"max({_LOAD})"), docs_per_block)
-    placed = postings.selectExpr("*", f"pmod(xxhash64(doc_id), {n_blocks}) AS block")
-    present = aggregate(placed, ["value", "block"], low="min(component_id)", high="max(component_id)")
-    by_list = aggregate(present, ["value"], others="collect_list(struct(block AS other, low, high))")
-    return (
-        salted_lookup(placed, by_list, "value", "doc_id")
-        .selectExpr("doc_id", "component_id", "block", "inline(others)")
-        .where("low != component_id OR high != component_id")
-        .selectExpr(f"least(block, other) * {n_blocks} + greatest(block, other) AS tile", "doc_id", "component_id")
-        .distinct()
-    )
+def _with_partners(postings: DataFrame, part: str) -> DataFrame:
+    """The postings that could link to another component, with the values of `part` where its members may be."""
+    bounds = {"low": "min(component_id)", "high": "max(component_id)", "size": "min(n_shingles)", "room": "max(room)"}
+    summary = f"collect_list(struct({part} AS part, {', '.join(bounds)}))"
+    parts = aggregate(postings, ["value", part], **bounds)
+    lists = aggregate(parts, ["value"], parts=summary, mixed="min(low) < max(high)").where("mixed").drop("mixed")
+    fits = "p -> (p.low != component_id OR p.high != component_id) AND p.size <= room AND n_shingles <= p.room"
+    partners = F.expr(f"filter(parts, {fits}).part")
+    matched = salted_lookup(postings, lists, "value", "doc_id").withColumn("partners", partners)
+    return matched.where("size(partners) > 0").drop("parts")
 
 
-def _n_blocks(docs: DataFrame, load_per_block: float) -> int:
-    return math.ceil((docs.selectExpr("sum(load)").first()[0] or 1) / load_per_block)
+def _tiles_of_block_pairs(postings: DataFrame, docs_per_block: int) -> DataFrame:
+    """Two blocks meet in a tile, to which they send only the documents that may have a partner in the other."""
+    group = ["centre", "size_class"]
+    blocks = _in_blocks(postings.select("doc_id", "n_shingles", *group).distinct(), group, docs_per_block)
+    placed = _with_partners(materialize(postings.join(blocks.select("doc_id", "block"), "doc_id")), "block")
+    visits = aggregate(placed, ["doc_id", "component_id", "block"], others="flatten(collect_set(partners))")
+    tiles = "transform(array_distinct(others), other -> xxhash64(least(block, other), greatest(block, other)))"
+    return visits.selectExpr("doc_id", "component_id", f"explode({tiles}) AS tile")
+
+
+def _in_blocks(docs: DataFrame, group: list[str], capacity: float) -> DataFrame:
+    """Add a `block` that holds about `capacity` documents. Large groups are split, and small ones share a block."""
+    n_blocks = math.ceil((docs.selectExpr(f"sum({_LOAD})").first()[0] or 1) / capacity)
+    pieces = aggregate(docs, group, n_pieces=f"ceil(2 * sum({_LOAD}) / {capacity})")
+    block = f"pmod(xxhash64({', '.join(group)}, pmod(hash(doc_id), n_pieces)), {n_blocks}) AS block"
+    return salted_lookup(docs, pieces, group, "doc_id").selectExpr("*", block)
