@@ -46,7 +46,8 @@ def parse_inferred(lines: DataFrame, separator: str, names: Sequence[str] | None
 
     Every line is kept. Those that lack the usual number of fields have the status 'rejected'.
     """
-    types = [field.inferred_type for field in profile_fields(lines, separator).orderBy("field_no").collect()]
+    fields = profile_fields(lines, separator).orderBy("field_no").collect()
+    types = [field.inferred_type for field in fields] or ["string"]
     names = names or [f"field_{index + 1}" for index in range(len(types))]
     if len(names) != len(types):
         raise ValueError(f"Got {len(names)} column names for a file with {len(types)} fields.")
