@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastevote.functions.scores import smoothed_share
 from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.ranking import DEFAULT_RULES, ListRules, recommend
-from tastevote.operators.votes import Extent, count_within
+from tastevote.operators.votes import Extent, count_measured
 from tastevote.reporting import report
 from tastevote.workspace import map_concurrently, materialize
 
@@ -39,7 +39,7 @@ def recommend_from_shortlist(ratings: DataFrame, rules: ListRules = DEFAULT_RULE
     while True:
         size = min(size, n_movies)
         shortlist, better_half = (best_liked.limit(count).select("movie_id") for count in (size, size // 2))
-        lists = materialize(recommend(count_within(Extent(n_ratings, n_movies, size, shortlist), ratings), rules))
+        lists = materialize(recommend(count_measured(Extent(n_ratings, n_movies, size, shortlist), ratings), rules))
         settled = lists.join(broadcast_if_few(better_half, size), "movie_id", "left_semi")
         if size == n_movies or settled.count() >= recall * n_users * rules.length:
             report("Shortlist", {"movies scored": size, "of": n_movies})

@@ -113,10 +113,10 @@ def count_votes(ratings: DataFrame, weight: str | None = None, targets: DataFram
     the movies in that table get a column, which saves most of the work when few are asked about. The
     ratings are read more than once, so they should be a stored or materialized table.
     """
-    return count_within(Extent.of(ratings, targets), ratings, weight)
+    return count_measured(Extent.of(ratings, targets), ratings, weight)
 
 
-def count_within(extent: Extent, ratings: DataFrame, weight: str | None = None) -> Votes:
+def count_measured(extent: Extent, ratings: DataFrame, weight: str | None = None) -> Votes:
     """Like `count_votes`, for ratings that have been measured already."""
     weights = {"history_weights": weight} if weight else {}
     histories = voter_histories(ratings, extent, **weights)
