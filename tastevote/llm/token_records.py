@@ -54,13 +54,17 @@ def write_token_records(
     """
     spark = docs.sparkSession
     location = output_folder(spark, location)
-    folder, definition = SharedFolder.at(spark, f"{location}/records"), Path(tokenizer_file).read_text("utf-8")
+    folder = SharedFolder.at(spark, f"{location}/records")
+    # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = in_chunks(batches, _CHUNK_BYTES)
         if (first := next(chunks, None)) is None:
             return
-        encoder, written = Encoder(definition, end_id), 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        encoder, written = shared.value["encoder"], 0
         width = encoder.dtype.itemsize
         name, stream = folder.create(".records")
         with stream:

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import string
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_MAX_REMEMBERED_BYTES = 1 << 22
+_MAX_REMEMBERED_PIECES = 1_000_000
+_MAX_REMEMBERED_BYTES = 1 << 24
 _PIECES_PER_CALL = 1024
 
 _OTHER, _SPACE, _BREAK, _LETTER, _SIGN, _WIDE = range(6)
@@ -55,22 +57,25 @@ class Encoder:
         return [data[start:stop].to_pybytes() + self._end for start, stop in pairwise(limits)]
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        unknown = [piece for piece in pieces if piece not in self._remembered]
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            self._learn(unknown[start : start + _PIECES_PER_CALL])
-        return list(map(self._remembered.__getitem__, pieces))
-
-    def _learn(self, pieces: list[bytes]) -> None:
+        known = list(map(self._remembered.get, pieces))
+        unknown = [piece for piece, ids in zip(pieces, known) if ids is None]
+        learned = [ids for some in batched(unknown, _PIECES_PER_CALL) for ids in self._ask_library(some)]
+        # Frequent words turn up early, so a full memory is best left as it is.
+        if self._remembered_bytes < _MAX_REMEMBERED_BYTES:
+            room = _MAX_REMEMBERED_PIECES - len(self._remembered)
+            self._remembered.update(zip(unknown[:room], learned))
+            self._remembered_bytes += sum(map(len, unknown[:room]))
+        fresh = iter(learned)
+        return [ids or next(fresh) for ids in known]
+
+    def _ask_library(self, pieces: Sequence[bytes]) -> list[bytes]:
         """Encode many pieces in one call, and tell their ids apart by the bytes that the tokens stand for."""
         words = [list(map(bytes.decode, pieces))]
         (encoding,) = self._tokenizer.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)
         ids, piece_ends = np.array(encoding.ids, self.dtype), np.cumsum([0, *map(len, pieces)])
         limits = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right") * self.dtype.itemsize
         packed = ids.tobytes()
-        self._remembered.update(zip(pieces, [packed[start:stop] for start, stop in pairwise(limits.tolist())]))
-        self._remembered_bytes += piece_ends[-1]
+        return [packed[start:stop] for start, stop in pairwise(limits.tolist())]
 
 
 def _can_cut(definition: dict) -> bool:
@@ -81,7 +86,7 @@ def _can_cut(definition: dict) -> bool:
         return plain and len(token["content"].split()) == len(_cut(pa.array([token["content"] + "a"]))[0]) == 1
 
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and definition.get("normalizer") is None
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
