@@ -37,11 +37,11 @@ class SharedFolder:
         """Resolve `path` as Spark would. PyArrow knows S3 only by its plain scheme."""
         return cls(re.sub(r"^s3[an]:", "s3:", FileSystem(spark, path).uri(path)))
 
-    def create(self, suffix: str) -> tuple[str, pa.NativeFile]:
-        """The name of a new file and a stream into it. Names sort like the partitions that wrote them."""
+    def create(self, suffix: str, prefix: str = "") -> tuple[str, pa.NativeFile]:
+        """The name of a new file and a stream into it. Names sort by `prefix`, then by partition."""
         files, folder = pyarrow.fs.FileSystem.from_uri(self.uri)
         files.create_dir(folder)
-        name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}{suffix}"
+        name = f"{prefix}{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}{suffix}"
         return name, files.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=_BUFFER_BYTES)
 
     def open(self, name: str) -> pa.NativeFile:

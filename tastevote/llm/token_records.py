@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +45,16 @@ def write_token_records(
     tokenizer_file: str,
     end_id: int,
     location: str | None = None,
-    order_by: Sequence[Column | str] = ("doc_id",),
+    order_by: Sequence[Column | str] | None = ("doc_id",),
 ) -> Snapshot:
     """Encode every whole text, append `end_id`, and write one record per row in ascending `order_by`.
 
-    `tokenizer_file` is needed only where the job is submitted. A null or empty text gives just the end id. Null
-    keys come first, and a null id is stored as such. Ties are ordered by a hash of the text, and repeated rows are
-    each written. Other columns are ignored, and an empty table makes an empty index.
+    Without `order_by`, rows that were read from one folder keep the order of its files, and nothing is shuffled.
+    `tokenizer_file` is needed only where the job is submitted.
+
+    A null or empty text gives just the end id. Null keys come first, and a null id is stored as such. Ties are
+    ordered by a hash of the text, and repeated rows are each written. Other columns are ignored, and an empty table
+    makes an empty index.
     """
     spark = docs.sparkSession
     location = output_folder(spark, location)
@@ -58,17 +62,19 @@ def write_token_records(
     # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = in_chunks(batches, _CHUNK_BYTES)
-        if (first := next(chunks, None)) is None:
-            return
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.filter(pc.equal(batch["run"], run)) for batch in batches for run in batch["run"].unique())
+        for run, own_parts in itertools.groupby(parts, lambda part: part["run"][0].as_py()):
+            yield from write_file(run, in_chunks(own_parts, _CHUNK_BYTES))
+
+    def write_file(run: str, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
         encoder, written = shared.value["encoder"], 0
         width = encoder.dtype.itemsize
-        name, stream = folder.create(".records")
+        name, stream = folder.create(".records", prefix=run)
         with stream:
-            for chunk in itertools.chain([first], chunks):
+            for chunk in chunks:
                 sequences = encoder.encode(chunk["text"])
                 keyed_ids = zip(chunk["doc_id"].to_pylist(), sequences)
                 records = [frame_record(_format_sequence(doc_id, ids, width)) for doc_id, ids in keyed_ids]
@@ -83,10 +89,8 @@ def write_token_records(
                 written += stream.write(b"".join(records))
                 yield pa.record_batch(entries)
 
-    keyed = docs.select(F.struct(*order_by).alias("key"), F.col("doc_id").cast("long"), text_hash(), "text")
-    keys = [F.col("key")[name] for name in keyed.schema["key"].dataType.names]
-    ordered = keyed.orderBy(*keys, "text_hash").select("doc_id", whole_text())
-    return publish(spark, location, {"index": ordered.mapInArrow(write_file, _INDEX)}, {"end_id": end_id})
+    index = _in_runs(docs, order_by).mapInArrow(write_files, _INDEX)
+    return publish(spark, location, {"index": index}, {"end_id": end_id})
 
 
 def read_token_records(records: Snapshot) -> DataFrame:
@@ -146,6 +150,17 @@ def read_record(stream: pa.NativeFile) -> bytes | None:
     return verified(stream.read(*struct.unpack(_LENGTH, verified(length, "length"))), "payload")
 
 
+def _in_runs(docs: DataFrame, order_by: Sequence[Column | str] | None) -> DataFrame:
+    """Rows that are in order within each `run` and partition. Runs follow each other by name."""
+    doc_id = F.col("doc_id").cast("long")
+    if order_by is None:
+        block = "format_string('%s-%016d-', substring_index(input_file_name(), '/', -1), input_file_block_start())"
+        return docs.select(doc_id, whole_text(), F.expr(f"IF(input_file_name() = '', '', {block}) AS run"))
+    keyed = docs.select(F.struct(*order_by).alias("key"), doc_id, text_hash(), "text")
+    keys = [F.col("key")[name] for name in keyed.schema["key"].dataType.names]
+    return keyed.orderBy(*keys, "text_hash").select("doc_id", whole_text(), F.lit("").alias("run"))
+
+
 def _masked_checksum(data: bytes) -> bytes:
     checksum = zlib.crc32(data)
     return struct.pack(_CHECKSUM, ((checksum >> 15 | checksum << 17) + _MASK_DELTA) & 0xFFFFFFFF)
