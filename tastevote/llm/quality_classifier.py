@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.llm.text import in_chunks, whole_text, with_text_measures
+from tastevote.llm.totals import sum_over_tasks
 from tastevote.llm.words import Words, chain, split_off_symbols
 from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.ordering import top_per_group
@@ -60,7 +61,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: FtrlSettin
     id, the one with the lowest hash is used. Without any example, all weights are 0. The result does not depend on
     how the input is partitioned.
     """
-    state = np.zeros((2, (1 << settings.hash_bits) + 1))
+    state = np.zeros((2, (1 << settings.hash_bits) + 1), np.float32)
     with scratch_scope(docs.sparkSession):
         examples = materialize(_sample(docs, labels, settings))
         n_shards = math.ceil(examples.count() / settings.examples_per_shard)
@@ -68,10 +69,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: FtrlSettin
             draw = F.xxhash64(F.lit(settings.seed), F.lit(epoch), "doc_id")
             shards = examples.repartitionById(n_shards, F.pmod(draw, n_shards).cast("int"))
             learn = partial(_learn, start=state, settings=settings)
-            steps = shards.sortWithinPartitions(draw).mapInArrow(learn, "slot BIGINT, z DOUBLE, n DOUBLE")
-            total = aggregate(steps, ["slot"], z="sum(z)", n="sum(n)").toArrow()
-            state[:, total["slot"].to_numpy()] += np.stack([total["z"], total["n"]]) / n_shards
-    return _weights(*state, settings).astype(np.float32)
+            state += sum_over_tasks(shards.sortWithinPartitions(draw), learn, state.shape) / n_shards
+    return _weights(*state, settings)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
@@ -118,9 +117,9 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: FtrlSettings) -> DataF
     return top_per_group(examples, ["doc_id"], ["xxhash64(text)"], 1).select("doc_id", "label", whole_text())
 
 
-def _learn(batches: Iterator[pa.RecordBatch], start: np.ndarray, settings: FtrlSettings) -> Iterator[pa.RecordBatch]:
+def _learn(batches: Iterator[pa.RecordBatch], start: np.ndarray, settings: FtrlSettings) -> np.ndarray:
     """One pass of updates, example by example. Returns how the sums `z` and `n` of FTRL have changed."""
-    z, n = state = start.copy()
+    z, n = state = start.astype(float)
     intercept = len(z) - 1
     for chunk in in_chunks(batches):
         words = split_off_symbols(chunk["text"])
@@ -133,9 +132,7 @@ def _learn(batches: Iterator[pa.RecordBatch], start: np.ndarray, settings: FtrlS
             gradient = (_sigmoid(weights @ values) - label) * values
             n[slots] = grown = own_n + gradient**2
             z[slots] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / settings.alpha * weights
-    change = state - start
-    slots = np.flatnonzero(change.any(axis=0))
-    yield pa.record_batch({"slot": slots, "z": change[0, slots], "n": change[1, slots]})
+    return state - start
 
 
 def _weights(z: np.ndarray, n: np.ndarray, settings: FtrlSettings) -> np.ndarray:
