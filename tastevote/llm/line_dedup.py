@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.llm.text import text_hash
-from tastevote.operators.frames import aggregate, join_lookup
+from tastevote.operators.frames import aggregate, salted_lookup
 from tastevote.workspace import keep_only_result, materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -48,7 +48,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: RunLength = RunLength()) ->
     """
     runs = keep_only_result(docs.sparkSession, lambda: repeated_runs(docs, min_run))
     cuts = aggregate(runs, _DOCUMENT, runs="sort_array(collect_list(struct(first_line, last_line, source_doc_id)))")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash()).join(cuts, _DOCUMENT, "left")
+    # The cuts grow with the corpus, and they compress so well that their files would pass for a small table.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash()).join(cuts.hint("merge"), _DOCUMENT, "left")
     # The outer transform only gives the split text a name, so that it is split once rather than once per run.
     remainder = r"""transform(array(split(row.text, '\n')), lines -> array_join(flatten(zip_with(
         array_prepend(runs.last_line, -1), array_append(runs.first_line, size(lines)),
@@ -75,8 +76,8 @@ def repeated_runs(docs: DataFrame, min_run: RunLength = RunLength()) -> DataFram
     """
     runs = materialize(_extend(_shared(materialize(fingerprints(docs, min_run))), min_run))
     place = "struct(doc_id, text_hash, first_line)"
-    earliest = aggregate(runs, ["run_hash"], earliest=f"min({place})", n="count(*)").where("n > 1")
-    later = join_lookup(runs, earliest, "run_hash", "doc_id, first_line").where(f"{place} > earliest")
+    earliest = materialize(aggregate(runs, ["run_hash"], earliest=f"min({place})", n="count(*)").where("n > 1"))
+    later = salted_lookup(runs, earliest, "run_hash", "doc_id, first_line").where(f"{place} > earliest")
     return _merge_overlapping(later)
 
 
@@ -116,8 +117,8 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 def _shared(positions: DataFrame) -> DataFrame:
     """The positions whose fingerprint occurs at another position too."""
-    repeated = aggregate(positions, ["fingerprint"], n="count(*)").where("n > 1")
-    return join_lookup(positions, repeated, "fingerprint", "doc_id, line_no").where("n > 1")
+    repeated = materialize(aggregate(positions, ["fingerprint"], n="count(*)").where("n > 1"))
+    return salted_lookup(positions, repeated, "fingerprint", "doc_id, line_no").where("n > 1")
 
 
 def _extend(positions: DataFrame, min_run: RunLength) -> DataFrame:
