@@ -15,12 +15,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.filesystem import FileSystem
+from tastevote.housekeeping import Housekeeper
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_housekeeper = Housekeeper()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tastevote-"))
     return context.getCheckpointDir()
@@ -114,10 +116,17 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _write_scratch(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
     scope = _scope_folder.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.parquet(folder)
     if not scope:
         FileSystem(spark, folder).remove_at_exit(folder)
+    # What led up to the table is garbage now. A local JVM runs the tasks too, and would only have to grow again.
+    if not _is_local(spark):
+        _housekeeper.clean_up(spark)
     return spark.read.schema(rows.schema).parquet(folder), folder
