@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.attributes import display_title, genre_names
 from tastevote.functions.ratings import is_valid_rating, liked
-from tastevote.operators.frames import aggregate, partitions_for
+from tastevote.operators.frames import aggregate, join_lookup, only_matched, partitions_for
 from tastevote.operators.ordering import latest_per_key
 from tastevote.settings import DEFAULT_SETTINGS, LIKE_THRESHOLD, MIN_SUPPORT, ModelSettings
 from tastevote.workspace import cached, materialize
@@ -20,6 +20,9 @@ PAIR = ["user_id", "movie_id"]
 LABEL_COLUMNS = (*PAIR, "liked")
 RATING_COLUMNS = (*PAIR, "rating", "rated_at", "liked")
 
+# A movie with its title and link weighs as much as this many narrow rows.
+_MOVIE_WEIGHT = 10
+
 
 @dataclass(frozen=True)
 class RatingData:
@@ -49,10 +52,10 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_valid_rating()).select(*PAIR).distinct()
 
 
-def only_listed(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Drop the ratings of users and movies that their tables do not list."""
+def only_listed(ratings: DataFrame, users: DataFrame, movies: DataFrame, n_movies: int | None = None) -> DataFrame:
+    """Drop the ratings of users and movies that their tables do not list. Giving `n_movies` spares counting them."""
     return (
-        ratings.join(movies.select("movie_id"), "movie_id", "left_semi")
+        only_matched(ratings, movies, "movie_id", "user_id", movies.count() if n_movies is None else n_movies)
         .join(users.select("user_id"), "user_id", "left_semi")
         .select(*ratings.columns)
     )
@@ -68,17 +71,21 @@ def with_user_support(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS user_support")
 
 
-def with_movie_support(ratings: DataFrame, counted: DataFrame) -> DataFrame:
+def with_movie_support(ratings: DataFrame, counted: DataFrame, n_movies: int | None = None) -> DataFrame:
     """Add `movie_support`, the number of the movie's rows in `counted`; null if it has none.
 
-    A popular movie has too many rows for a window. The counts are written out instead, so that Spark sees
-    their true size and can broadcast them rather than shuffle the ratings.
+    A popular movie has too many rows for a window. The counts are broadcast instead, or if they are too many,
+    joined to ratings that are salted by user. `n_movies` bounds their number, where that is known.
     """
-    return ratings.join(materialize(aggregate(counted, ["movie_id"], movie_support="count(*)")), "movie_id", "left")
+    counts = aggregate(counted, ["movie_id"], movie_support="count(*)")
+    return join_lookup(ratings, counts, "movie_id", "user_id", n_movies)
 
 
 def filter_support(
-    ratings: DataFrame, min_user_ratings: int = MIN_SUPPORT, min_movie_ratings: int = MIN_SUPPORT
+    ratings: DataFrame,
+    min_user_ratings: int = MIN_SUPPORT,
+    min_movie_ratings: int = MIN_SUPPORT,
+    n_movies: int | None = None,
 ) -> DataFrame:
     """Drop sparse users and movies, in one pass, from ratings that hold each pair once.
 
@@ -87,26 +94,27 @@ def filter_support(
     """
     counted = materialize(with_user_support(ratings))
     supported = f"user_support >= {min_user_ratings:d} AND movie_support >= {min_movie_ratings:d}"
-    return with_movie_support(counted, counted).where(supported).select(*ratings.columns)
+    return with_movie_support(counted, counted, n_movies).where(supported).select(*ratings.columns)
 
 
-def listed_ratings(data: RatingData, like_threshold: float = LIKE_THRESHOLD) -> DataFrame:
+def listed_ratings(data: RatingData, like_threshold: float = LIKE_THRESHOLD, n_movies: int | None = None) -> DataFrame:
     """The current ratings of listed users on listed movies."""
-    return only_listed(current_ratings(data.ratings, like_threshold), data.users, data.movies)
+    return only_listed(current_ratings(data.ratings, like_threshold), data.users, data.movies, n_movies)
 
 
 def supported_ratings(
     data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS, columns: Sequence[str] = RATING_COLUMNS
 ) -> DataFrame:
     """The rows of the dataset. They pass through a written table, so name only the `columns` that are needed."""
-    listed = listed_ratings(data, settings.like_threshold).select(*columns)
-    return filter_support(listed, settings.min_user_ratings, settings.min_movie_ratings)
+    return _supported(data, settings, columns, data.movies.count())
 
 
 def wide_dataset(data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The dataset with every user and movie field. They are attached last, to keep the shuffles narrow."""
     details = [name for name in (*data.users.columns, *data.movies.columns) if name not in PAIR]
-    joined = supported_ratings(data, settings).join(data.users, "user_id").join(data.movies, "movie_id")
+    n_movies = data.movies.count()
+    with_users = _supported(data, settings, RATING_COLUMNS, n_movies).join(data.users, "user_id")
+    joined = join_lookup(with_users, data.movies, "movie_id", "user_id", _MOVIE_WEIGHT * n_movies)
     return joined.select(*RATING_COLUMNS, *details)
 
 
@@ -119,3 +127,8 @@ def with_titles(rows: DataFrame, movies: DataFrame, key: str = "movie_id", name:
 def movie_genres(movies: DataFrame) -> DataFrame:
     """One row per movie and genre."""
     return movies.select("movie_id", F.explode(genre_names()).alias("genre"))
+
+
+def _supported(data: RatingData, settings: ModelSettings, columns: Sequence[str], n_movies: int) -> DataFrame:
+    listed = listed_ratings(data, settings.like_threshold, n_movies).select(*columns)
+    return filter_support(listed, settings.min_user_ratings, settings.min_movie_ratings, n_movies)

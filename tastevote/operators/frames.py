@@ -102,3 +102,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, n_
     if are_few(lookup, n_rows):
         return rows.join(lookup.hint("broadcast"), key, "left")
     return salted_lookup(rows, lookup, key, spread_by)
+
+
+def only_matched(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, n_rows: int) -> DataFrame:
+    """The rows, with hot keys, whose `key` is among at most `n_rows` of `lookup`: by broadcast, or else salted."""
+    keys = lookup.select(key)
+    if are_few(keys, n_rows):
+        return rows.join(keys.hint("broadcast"), key, "left_semi")
+    marks = keys.distinct().selectExpr(key, "true AS _matched")
+    return salted_lookup(rows, marks, key, spread_by).where("_matched").drop("_matched")

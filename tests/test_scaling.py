@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from tastevote.operators.dataset import current_ratings
-from tastevote.operators.frames import broadcast_if_few, salted_lookup
+from tastevote.operators.dataset import current_ratings, with_movie_support
+from tastevote.operators.frames import broadcast_if_few, only_matched, salted_lookup
 from tastevote.operators.ordering import with_ordinals
 from tastevote.operators.ranking import recommend
 from tastevote.operators.scoring import score_pairs
 from tastevote.operators.votes import count_votes
-from tastevote.plans.exploration import approx_support_quantiles
+from tastevote.plans.exploration import approx_support_quantiles, dataset_drop_report, support_threshold_sweep
+from tastevote.plans.ingestion import build_dataset
 from tastevote.sources.tables import read_table
 from tastevote.workspace import materialize
+from tests.comparison import assert_matches_sql
 from tests.helpers import labelled, pairs, random_ratings, tuples
 
 N_ROWS = 30_000
@@ -83,6 +85,19 @@ def test_lookups_spread_a_hot_user(skewed):
     assert busiest_task_share(salted_lookup(skewed, counts, "user_id", "id")) < 0.25
 
 
+def test_a_hot_movie_is_spread_when_the_catalogue_is_too_large_to_broadcast(skewed, set_conf):
+    set_conf("spark.tastevote.maxBroadcastRows", 100)
+    ratings = skewed.toDF("user_id", "movie_id")
+    assert busiest_task_share(only_matched(ratings, ratings, "movie_id", "user_id", N_ROWS)) < 0.25
+    assert busiest_task_share(with_movie_support(ratings, ratings)) < 0.25
+
+
+@pytest.mark.parametrize("job", [build_dataset, dataset_drop_report, support_threshold_sweep])
+def test_salted_movie_joins_give_the_same_results(spark, awkward_dir, set_conf, job):
+    set_conf("spark.tastevote.maxBroadcastRows", -1)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, job.__name__)
+
+
 def test_a_user_with_a_vast_history_costs_only_the_columns_asked_for(spark):
     vast = spark.range(N_ROWS).selectExpr("1L AS user_id", "id AS movie_id", "1 AS liked")
     ratings = materialize(vast.unionByName(labelled(spark, [(2, 5, 5), (2, 6, 4)]).drop("rating")))
