@@ -1,15 +1,16 @@
 """Find documents that quote or paraphrase benchmark items.
 
 Every passage of the corpus is compared with every passage of the benchmark by cosine in a latent semantic space.
-All pairs above a threshold are candidates, however many there are. A candidate is confirmed on the words themselves,
-by the longest common subsequence of the item and the surrounding text, and by looking for the item's answer there.
+All pairs above a threshold are candidates, however many there are. The words around a short quote can outweigh it in
+that cosine, so every window with a run of an item's words, or with as many of its rare words as any leak must have,
+is a candidate too. A candidate is confirmed on the words themselves, by the longest common subsequence of the item
+and the window, and by looking for the item's answer there. The result is that of checking every window for every item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.functions.arrays import split_rows
+from tastevote.llm.key_index import KeyIndex
 from tastevote.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -26,7 +28,7 @@ from tastevote.llm.latent_space import (
     term_numbers,
 )
 from tastevote.llm.text import in_chunks, text_hash, whole_text
-from tastevote.llm.words import split_normalized
+from tastevote.llm.words import Words, split_normalized, window_hashes
 from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
 from tastevote.operators.ordering import with_hash_slices, with_running_sums
 from tastevote.workspace import materialize
@@ -38,12 +40,13 @@ _COSINES_AT_A_TIME = 1 << 18
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When a candidate, whose cosine is at least `min_cosine`, is a leak.
+    """When a window of text, which is a passage and a quarter of the item longer than it on each side, is a leak.
 
     Its *overlap* is the share of the item's words in the longest common subsequence. That must reach `min_overlap`;
     or `min_overlap_with_answer`, if the answer is there too; or else `min_quote_words` of the item must appear in a
     row. Fewer than `min_words` common words are taken for chance. An item without an answer of its own is answered
     by its last `answer_words` words. The benchmark is searched for in blocks of `block_bytes`, plus at most one item.
+    Passages with a cosine of `min_cosine` are always checked, but a leak need not reach it.
     """
 
     min_cosine: float = 0.55
@@ -119,20 +122,55 @@ class _Item:
 
     def __init__(self, item_id: int | None, words: list[int], answer: list[int], rules: LeakRules) -> None:
         self.item_id, self.words, self.rules = item_id, words, rules
-        self.answer = _spell(answer or words[-rules.answer_words :])
+        self.answer = answer or words[-rules.answer_words :]
+        self.min_common = max(rules.min_words, 1)
+        self.slack = PASSAGE_WORDS + len(words) // 4
+        self.width = len(words) + 2 * self.slack
         self.places: dict[int, int] = {}
         for place, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << place
 
+    def runs(self, size: int) -> np.ndarray:
+        """The hashes of all runs of `size` words in the item and in its answer."""
+        parts = (np.array(part, np.uint64) for part in (self.words, self.answer))
+        return np.concatenate([window_hashes(part, size)[: max(len(part) - size + 1, 0)] for part in parts])
+
+    def rare_words(self, weights: np.ndarray, run_size: int) -> tuple[np.ndarray, int]:
+        """The words with the highest `weights`, and how many of them a leak has at least if it has none of `runs`."""
+        rules, n_words = self.rules, len(self.words)
+        share = rules.min_overlap
+        if len(self.answer) < run_size:
+            share = min(share, rules.min_overlap_with_answer)
+        n_common = next((n for n in range(self.min_common, n_words + 1) if n / n_words >= share), None)
+        if n_common is None:
+            return np.zeros(0, np.int32), 1
+        # A leak lacks at most `n_words - n_common` words. So any number up to `n_common` is safe; a third is fast.
+        n_needed = -(-n_common // 3)
+        rarest = np.argsort(-weights[self.words])[: n_words - n_common + n_needed]
+        return np.array(self.words, np.int32)[rarest], n_needed
+
+    def best_window(self, text: np.ndarray, first: int, last: int, best: tuple) -> tuple:
+        """The verdict and negated start of the best window that starts from `first` to `last`, if it beats `best`.
+
+        No window does better than a stretch of text around it, so most of them are ruled out together.
+        """
+        verdict = self.check(text[first : last + self.width].tolist())
+        if not verdict or (*verdict, -first) <= best:
+            return best
+        if first == last:
+            return *verdict, -first
+        middle = (first + last) // 2
+        return self.best_window(text, middle + 1, last, self.best_window(text, first, middle, best))
+
     def check(self, nearby: list[int]) -> tuple[float, bool] | None:
         """The overlap and whether the answer was found, if the words `nearby` leak this item."""
         rules = self.rules
         n_common = common_subsequence_length(self.places, len(self.words), nearby)
-        if n_common < max(rules.min_words, 1):
+        if n_common < self.min_common:
             return None
         overlap, spelled = n_common / len(self.words), _spell(nearby)
-        answer_found = self.answer in spelled
-        enough = overlap >= (rules.min_overlap_with_answer if answer_found else rules.min_overlap)
+        answer_found = _spell(self.answer) in spelled
+        enough = overlap >= rules.min_overlap or (answer_found and overlap >= rules.min_overlap_with_answer)
         return (overlap, answer_found) if enough or self._is_quoted(spelled, n_common) else None
 
     def _is_quoted(self, spelled: str, n_common: int) -> bool:
@@ -145,11 +183,18 @@ class _Matcher:
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules) -> None:
         self.space, self.rules = space, rules
-        texts, self.passages = self._read(items["text"].combine_chunks())
-        answers, _ = self._read(items["answer"].combine_chunks())
-        rows = zip(items["item_id"].to_pylist(), texts, answers)
-        self.items = [_Item(item_id, text.tolist(), answer.tolist(), rules) for item_id, text, answer in rows]
+        words, terms, self.passages = self._read(items["text"].combine_chunks())
+        answers, answer_terms, _ = self._read(items["answer"].combine_chunks())
+        self.items = [
+            _Item(item_id, _text(words, terms, row).tolist(), _text(answers, answer_terms, row).tolist(), rules)
+            for row, item_id in enumerate(items["item_id"].to_pylist())
+        ]
         self.vectors = space.embed(self.passages, np.arange(len(self.passages.rows)))
+        self.run_size = max(min(rules.min_quote_words, rules.answer_words), 1)
+        widths = [item.width for item in self.items]
+        self.runs = KeyIndex([item.runs(self.run_size) for item in self.items], [1] * len(widths), widths)
+        rare_words, n_needed = zip(*(item.rare_words(space.weights, self.run_size) for item in self.items))
+        self.rare_words = KeyIndex(rare_words, n_needed, widths)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The leaks among documents."""
@@ -159,34 +204,49 @@ class _Matcher:
                 evidence = pa.array(leaks.values(), pa.struct(_EVIDENCE_TYPES)).flatten()
                 yield pa.record_batch([*documents.columns, *evidence], [*documents.column_names, *_EVIDENCE_TYPES])
 
-    def _read(self, texts: pa.Array) -> tuple[list[np.ndarray], Passages]:
+    def _read(self, texts: pa.Array) -> tuple[Words, np.ndarray, Passages]:
         words = split_normalized(texts)
         terms = term_numbers(words, self.space.vocabulary)
-        return [terms[start:stop] for start, stop in pairwise(words.bounds)], Passages.cut(words, terms)
+        return words, terms, Passages.cut(words, terms)
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple]:
-        """The text and first word of each close passage, the same of the benchmark's passage, and their cosine."""
+    def _candidates(self, words: Words, terms: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+        """The text, item, first start and last start of each series of windows to check."""
         for block in split_rows(np.arange(len(passages.rows)), max(self.vectors.shape), _COSINES_AT_A_TIME):
-            cosines = (self.space.embed(passages, block) @ self.vectors.T).ravel()
-            close = np.flatnonzero(cosines >= self.rules.min_cosine)
+            close = np.flatnonzero(self.space.embed(passages, block) @ self.vectors.T >= self.rules.min_cosine)
             found, asked = block[close // len(self.vectors)], close % len(self.vectors)
-            here = passages.texts[found], passages.first_words[found]
-            there = self.passages.texts[asked], self.passages.first_words[asked]
-            yield from zip(*(values.tolist() for values in (*here, *there, cosines[close])))
-
-    def _confirm(self, texts: list[np.ndarray], passages: Passages) -> dict[tuple[int, int], tuple]:
-        leaks, tried = {}, set()
-        for row, first_word, item_no, first_item_word, cosine in self._candidates(passages):
-            item, start = self.items[item_no], first_word - first_item_word
-            if (row, item_no, start) in tried:
-                continue
-            tried.add((row, item_no, start))
-            slack = PASSAGE_WORDS + len(item.words) // 4
-            verdict = item.check(texts[row][max(start - slack, 0) : start + len(item.words) + slack].tolist())
-            if verdict and verdict > leaks.get((row, item_no), (None, 0.0, False))[1:3]:
-                leaks[row, item_no] = item.item_id, *verdict, cosine, first_word
+            shifts = passages.first_words[found] - self.passages.first_words[asked]
+            alignments = passages.texts[found], self.passages.texts[asked], shifts
+            for row, item_no, shift in set(zip(*(values.tolist() for values in alignments))):
+                start = max(shift - self.items[item_no].slack, 0)
+                yield row, item_no, start, start
+        yield from self.runs.search(words, window_hashes(terms.astype(np.uint64), self.run_size))
+        yield from self.rare_words.search(words, terms)
+
+    def _confirm(self, words: Words, terms: np.ndarray, passages: Passages) -> dict[tuple[int, int], tuple]:
+        windows, leaks = {}, {}
+        for row, item_no, first, last in self._candidates(words, terms, passages):
+            best = windows.get((row, item_no), ())
+            if best := self.items[item_no].best_window(_text(words, terms, row), first, last, best):
+                windows[row, item_no] = best
+        for (row, item_no), (*verdict, negated_start) in windows.items():
+            closest = self._closest_passage(passages, row, item_no, -negated_start)
+            leaks[row, item_no] = self.items[item_no].item_id, *verdict, *closest
         return leaks
 
+    def _closest_passage(self, passages: Passages, row: int, item_no: int, start: int) -> tuple[float, int]:
+        """The cosine and first word of the passage most like the item, of those that reach into a window."""
+        first, stop = np.searchsorted(passages.texts, [row, row + 1])
+        reach = [start - PASSAGE_WORDS + 1, start + self.items[item_no].width]
+        inside = first + np.arange(*np.searchsorted(passages.first_words[first:stop], reach))
+        own = self.vectors[slice(*np.searchsorted(self.passages.texts, [item_no, item_no + 1]))]
+        blocks = split_rows(inside, max(own.shape), _COSINES_AT_A_TIME)
+        cosines = np.concatenate([(self.space.embed(passages, block) @ own.T).max(axis=1) for block in blocks])
+        return float(cosines.max()), int(passages.first_words[inside[cosines.argmax()]])
+
+
+def _text(words: Words, terms: np.ndarray, row: int) -> np.ndarray:
+    return terms[words.bounds[row] : words.bounds[row + 1]]
+
 
 def _spell(terms: list[int]) -> str:
     """One character per term, so that a substring search finds runs of words."""

@@ -1,0 +1,54 @@
+"""An inverted index that finds every window of a text with enough keys of an item, such as its rare words."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastevote.llm.words import Words, count_within
+
+_HITS_AT_A_TIME = 1 << 18
+
+
+class KeyIndex:
+    """Item `i` is looked for in windows of `widths[i]` words, of which `n_needed[i]` must have one of `keys[i]`."""
+
+    def __init__(self, keys: Sequence[np.ndarray], n_needed: Sequence[int], widths: Sequence[int]) -> None:
+        keys = list(map(np.unique, keys))
+        self.n_needed, self.widths = np.array(n_needed), np.array(widths)
+        self.owners = np.repeat(np.arange(len(keys)), list(map(len, keys)))
+        self.distinct, self.numbers = np.unique(np.concatenate(keys), return_inverse=True)
+
+    def search(self, words: Words, keys: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text, item, first start and last start of each series of such windows, given a key for each word."""
+        texts = words.owners
+        for items, places in self._hits(keys):
+            closing = np.arange(len(items)) + self.n_needed[items] - 1
+            enough = np.flatnonzero(closing < np.cumsum(np.bincount(items))[items])
+            items, first, last = items[enough], places[enough], places[closing[enough]]
+            close = (texts[first] == texts[last]) & (last - first < self.widths[items])
+            items, first, last = items[close], first[close], last[close]
+            rows = texts[first]
+            lowest = np.maximum(last - words.bounds[rows] - self.widths[items] + 1, 0)
+            highest = first - words.bounds[rows]
+            opens = np.ones(len(rows), bool)
+            opens[1:] = (np.diff(items) != 0) | (np.diff(rows) != 0) | (lowest[1:] > highest[:-1] + 1)
+            series = rows[opens], items[opens], lowest[opens], highest[np.roll(opens, -1)]
+            yield from zip(*(values.tolist() for values in series))
+
+    def _hits(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The items and the places of their keys, sorted by both, for some items at a time."""
+        numbers = pc.index_in(pa.array(keys), pa.array(self.distinct)).fill_null(-1).to_numpy()
+        places = np.flatnonzero(numbers >= 0)
+        places = places[np.argsort(numbers[places])]
+        counts = np.bincount(numbers[places], minlength=len(self.distinct))
+        starts, sizes = (np.cumsum(counts) - counts)[self.numbers], counts[self.numbers]
+        present = np.flatnonzero(sizes)
+        groups = (np.cumsum(np.bincount(self.owners, sizes)) // _HITS_AT_A_TIME)[self.owners[present]]
+        for group in np.split(present, np.flatnonzero(np.diff(groups)) + 1):
+            items = np.repeat(self.owners[group], sizes[group])
+            found = places[np.repeat(starts[group], sizes[group]) + count_within(sizes[group])]
+            yield items, np.sort(items * len(keys) + found) - items * len(keys)

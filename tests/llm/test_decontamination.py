@@ -59,6 +59,52 @@ def test_an_answer_or_a_long_quote_makes_up_for_a_low_overlap(spark):
     assert tuples(leaks, "doc_id", "overlap", "answer_found") == [(1, 0.6, True), (2, 14 / 30, False)]
 
 
+def test_short_items_and_quotes_are_found_among_words_that_outweigh_them(spark):
+    writer = Writer(11)
+    items = [writer.words(count) for count in (8, 10, 15, 60) for _ in range(5)]
+    quotes = [item[20:33] if len(item) == 60 else item for item in items]
+    quotes[10:15] = [["other" if place % 4 == 3 else word for place, word in enumerate(item)] for item in items[10:15]]
+    # Made-up spam around each quote. Its words are in the benchmark too, so they count towards the cosine.
+    spam = ["buy", "now"] * 30
+    docs = documents(spark, [" ".join(spam[key:] + quote + spam) for key, quote in enumerate(quotes)])
+    docs = docs.union(frame(spark, [(-1, writer.text(50_000))], DOCS))
+    benchmark = frame(spark, enumerate([*map(" ".join, items), f"buy now {writer.text(30)}"]), ITEMS)
+    assert tuples(find_leaks(docs, benchmark), "doc_id", "item_id") == [(key, key) for key in range(20)]
+
+
+def test_the_leaks_are_those_of_a_check_of_every_window(spark):
+    rng = np.random.default_rng(5)
+
+    def draw(count):
+        return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), count))
+
+    def verdicts(text, item, answer):
+        width = len(item) + 2 * (32 + len(item) // 4)
+        places = {word: sum(1 << place for place, own in enumerate(item) if own == word) for word in item}
+        for window in (text[start : start + width] for start in range(len(text))):
+            n_common, found = common_subsequence_length(places, len(item), window), (answer or item[-5:]) in window
+            quoted = any(item[start : start + 13] in window for start in range(len(item) - 12))
+            if n_common >= 8 and (quoted or n_common / len(item) >= (0.5 if found else 0.7)):
+                yield n_common / len(item), found
+
+    # Each letter is a word, so that many windows come close to the thresholds by chance.
+    items = [(draw(count), draw(n_answer)) for count in (8, 11, 16, 40) for n_answer in (0, 1, 6)]
+    texts = [
+        draw(rng.integers(90)) + "".join(word + draw(gap) for word in item[rng.integers(len(item)) :]) + answer
+        for item, answer in items
+        for gap in (0, 0, 1, 5, 9)
+    ]
+    expected = [
+        (key, item_id, *max(found))
+        for key, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (found := list(verdicts(text, *item)))
+    ]
+    rows = [(item_id, " ".join(item), " ".join(answer)) for item_id, (item, answer) in enumerate(items)]
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), frame(spark, rows, f"{ITEMS}, answer STRING"))
+    assert len(expected) > 30 and tuples(leaks, "doc_id", "item_id", "overlap", "answer_found") == expected
+
+
 def test_the_randomized_svd_finds_the_leading_directions(spark):
     rng = np.random.default_rng(3)
     queries = pa.array(" ".join(f"t{key % 3}w{word}" for word in rng.integers(0, 20, 30)) for key in range(90))
