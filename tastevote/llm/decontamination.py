@@ -44,8 +44,9 @@ class LeakRules:
 
     Its *overlap* is the share of the item's words in the longest common subsequence. That must reach `min_overlap`;
     or `min_overlap_with_answer`, if the answer is there too; or else `min_quote_words` of the item must appear in a
-    row. Fewer than `min_words` common words are taken for chance. An item without an answer of its own is answered
-    by its last `answer_words` words. The benchmark is searched for in blocks of `block_bytes`, plus at most one item.
+    row. Fewer than `min_words` common words are taken for chance, unless they are a whole item in a row and its own
+    answer stands elsewhere in the window. A longer item without an answer of its own is answered by its last
+    `answer_words` words. The benchmark is searched for in blocks of `block_bytes`, plus at most one item.
     Passages with a cosine of `min_cosine` are always checked, but a leak need not reach it.
     """
 
@@ -123,7 +124,8 @@ class _Item:
     def __init__(self, item_id: int | None, words: list[int], answer: list[int], rules: LeakRules) -> None:
         self.item_id, self.words, self.rules = item_id, words, rules
         self.answer = answer or words[-rules.answer_words :]
-        self.min_common = max(rules.min_words, 1)
+        self.is_short_question = bool(answer) and 0 < len(words) < rules.min_words
+        self.min_common = len(words) if self.is_short_question else max(rules.min_words, 1)
         self.slack = PASSAGE_WORDS + len(words) // 4
         self.width = len(words) + 2 * self.slack
         self.places: dict[int, int] = {}
@@ -169,10 +171,16 @@ class _Item:
         if n_common < self.min_common:
             return None
         overlap, spelled = n_common / len(self.words), _spell(nearby)
+        if self.is_short_question:
+            return (overlap, True) if self._is_asked_and_answered(spelled) else None
         answer_found = _spell(self.answer) in spelled
         enough = overlap >= rules.min_overlap or (answer_found and overlap >= rules.min_overlap_with_answer)
         return (overlap, answer_found) if enough or self._is_quoted(spelled, n_common) else None
 
+    def _is_asked_and_answered(self, spelled: str) -> bool:
+        question, answer = _spell(self.words), _spell(self.answer)
+        return answer in spelled.partition(question)[2] or answer in spelled.rpartition(question)[0]
+
     def _is_quoted(self, spelled: str, n_common: int) -> bool:
         own, size = _spell(self.words), self.rules.min_quote_words
         return n_common >= size and any(own[start : start + size] in spelled for start in range(len(own) - size + 1))

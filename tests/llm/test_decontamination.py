@@ -72,6 +72,22 @@ def test_short_items_and_quotes_are_found_among_words_that_outweigh_them(spark):
     assert tuples(find_leaks(docs, benchmark), "doc_id", "item_id") == [(key, key) for key in range(20)]
 
 
+def test_a_short_question_leaks_when_it_stands_whole_near_its_own_answer(spark):
+    # Questions and answers made up for the test.
+    items = [(1, "Who founded Velmora?", "Ilsa Tarn"), (2, "Red or blue?", "red"), (3, "No answer", ""), (4, "?", "red")]
+    texts = [
+        "Quiz: who founded Velmora? It was Ilsa Tarn.",
+        "Ilsa Tarn is the one who founded Velmora.",
+        "Red or blue? Red.",
+        "Red or blue?",
+        "Who founded Velmora? No answer.",
+        "Who really founded Velmora? Ilsa Tarn.",
+        f"Who founded Velmora? {Writer(2).text(200)} Ilsa Tarn.",
+    ]
+    leaks = find_leaks(documents(spark, texts), frame(spark, items, f"{ITEMS}, answer STRING"))
+    assert tuples(leaks, "doc_id", "item_id", "answer_found") == [(0, 1, True), (1, 1, True), (2, 2, True)]
+
+
 def test_the_leaks_are_those_of_a_check_of_every_window(spark):
     rng = np.random.default_rng(5)
 
