@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastevote.filesystem import FileSystem
 from tastevote.functions.arrays import split_rows
+from tastevote.llm.binary_files import SharedFolder
 from tastevote.llm.key_index import KeyIndex
 from tastevote.llm.latent_space import (
     PASSAGE_WORDS,
@@ -25,13 +29,13 @@ from tastevote.llm.latent_space import (
     Passages,
     SpaceSettings,
     fit_latent_space,
-    term_numbers,
+    hashed_terms,
 )
 from tastevote.llm.text import in_chunks, text_hash, whole_text
 from tastevote.llm.words import Words, split_normalized, window_hashes
 from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
 from tastevote.operators.ordering import with_hash_slices, with_running_sums
-from tastevote.workspace import materialize
+from tastevote.workspace import materialize, new_folder
 
 _EVIDENCE = "item_id BIGINT, overlap DOUBLE, answer_found BOOLEAN, cosine DOUBLE, near_word BIGINT"
 _EVIDENCE_TYPES = {"item_id": "i8", "overlap": "f8", "answer_found": "bool", "cosine": "f8", "near_word": "i8"}
@@ -68,17 +72,38 @@ def find_leaks(
     case, spacing and punctuation. Null and empty texts match nothing, on either side, and neither does an empty
     table. Ids are only carried along, so they may be null; repeated rows give repeated results. Of equally good
     passages the first is reported, and a figure that equals its threshold passes.
+
+    Tasks embed the benchmark into files in the shared folder and read them from there, so PyArrow must reach it.
     """
     texts = docs.select("doc_id", text_hash(), whole_text())
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash BIGINT, {_EVIDENCE}"
 
-    def search(items: pa.Table) -> DataFrame:
-        queries = pa.concat_arrays(items["text"].chunks + items["answer"].chunks)
-        matcher = _Matcher(items, fit_latent_space(docs, queries, space), rules)
-        return materialize(texts.mapInArrow(matcher.scan, schema))
-
-    nothing = docs.sparkSession.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))")
-    return union_all([nothing, *map(search, _blocks(benchmark, rules.block_bytes))])
+    spark, blocks = docs.sparkSession, _blocks(benchmark, rules.block_bytes)
+    nothing = spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))")
+    if blocks.isEmpty():
+        return nothing
+    fitted = fit_latent_space(docs, blocks.selectExpr("explode(array(text, answer)) AS text"), space)
+    path = new_folder(spark, "benchmark")
+    folder = SharedFolder.at(spark, path)
+
+    def store(items: pa.Table) -> pa.Table:
+        embedded = _embed_items(items.sort_by("draw"), fitted)
+        name, stream = folder.create(".arrow")
+        with stream, pa.ipc.new_file(stream, embedded.schema) as writer:
+            writer.write_batch(embedded)
+        return pa.table({"file": [name]})
+
+    def search(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with folder.open(name) as file:
+            matcher = _Matcher(pa.ipc.open_file(file).get_batch(0), fitted, rules)
+        yield from matcher.scan(batches)
+
+    try:
+        files = blocks.groupBy("block").applyInArrow(store, "file STRING").collect()
+        leaks = [materialize(texts.mapInArrow(partial(search, name), schema)) for (name,) in files]
+    finally:
+        FileSystem(spark, path).remove(path)
+    return union_all([nothing, *leaks])
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -108,14 +133,29 @@ def common_subsequence_length(places: dict[int, int], n_words: int, words: list[
     return n_words - (row & everything).bit_count()
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).where("text != ''").distinct()
     sliced = with_hash_slices(items.selectExpr("*", "xxhash64(item_id, text, answer) AS draw"), "draw")
     summed = with_running_sums(sliced, "draw", {"n_bytes": "octet_length(text) + octet_length(answer)"})
-    blocks = materialize(summed.selectExpr(*items.columns, "draw", f"(n_bytes - 1) DIV {block_bytes:d} AS block"))
-    for (number,) in sorted(blocks.select("block").distinct().collect()):
-        yield blocks.where(f"block = {number}").toArrow().sort_by("draw")
+    return materialize(summed.selectExpr(*items.columns, "draw", f"(n_bytes - 1) DIV {block_bytes:d} AS block"))
+
+
+def _embed_items(items: pa.Table, space: LatentSpace) -> pa.RecordBatch:
+    """For each item, the hashes of its words and its answer, and the first words and vectors of its passages."""
+    words, answers = (split_normalized(items[name].combine_chunks()) for name in ("text", "answer"))
+    hashes = words.hashes()
+    passages = Passages.cut(words, hashed_terms(hashes, space.vocabulary))
+    vectors = space.embed(passages, np.arange(len(passages.rows)))
+    bounds = np.searchsorted(passages.texts, np.arange(len(items) + 1))
+    columns = {
+        "item_id": items["item_id"].combine_chunks(),
+        "words": pa.LargeListArray.from_arrays(words.bounds, hashes),
+        "answer": pa.LargeListArray.from_arrays(answers.bounds, answers.hashes()),
+        "first_words": pa.LargeListArray.from_arrays(bounds, passages.first_words),
+        "vectors": pa.LargeListArray.from_arrays(bounds * vectors.shape[1], vectors.ravel()),
+    }
+    return pa.record_batch(columns)
 
 
 class _Item:
@@ -187,21 +227,26 @@ class _Item:
 
 
 class _Matcher:
-    """One block of the benchmark, ready to be searched for in any number of texts."""
+    """One embedded block of the benchmark, ready to be searched for in any number of texts.
+
+    The exact checks number the block's words by their whole hash, as different words can share a term of the space.
+    """
 
-    def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules) -> None:
+    def __init__(self, items: pa.RecordBatch, space: LatentSpace, rules: LeakRules) -> None:
         self.space, self.rules = space, rules
-        words, terms, self.passages = self._read(items["text"].combine_chunks())
-        answers, answer_terms, _ = self._read(items["answer"].combine_chunks())
-        self.items = [
-            _Item(item_id, _text(words, terms, row).tolist(), _text(answers, answer_terms, row).tolist(), rules)
-            for row, item_id in enumerate(items["item_id"].to_pylist())
-        ]
-        self.vectors = space.embed(self.passages, np.arange(len(self.passages.rows)))
+        texts = pa.concat_arrays([items["words"], items["answer"]])
+        vocabulary, numbers = np.unique(texts.flatten().to_numpy(), return_inverse=True)
+        terms = [part.tolist() for part in np.split(numbers + 1, texts.offsets.to_numpy()[1:-1])]
+        self.items = [_Item(*row, rules) for row in zip(items["item_id"].to_pylist(), terms, terms[len(items) :])]
+        self.vocabulary = pa.array(vocabulary)
+        self.owners = items["first_words"].value_parent_indices().to_numpy()
+        self.first_words = items["first_words"].flatten().to_numpy()
+        self.vectors = items["vectors"].flatten().to_numpy().reshape(len(self.owners), -1)
         self.run_size = max(min(rules.min_quote_words, rules.answer_words), 1)
         widths = [item.width for item in self.items]
         self.runs = KeyIndex([item.runs(self.run_size) for item in self.items], [1] * len(widths), widths)
-        rare_words, n_needed = zip(*(item.rare_words(space.weights, self.run_size) for item in self.items))
+        weights = space.weights[np.append(0, hashed_terms(vocabulary, space.vocabulary))]
+        rare_words, n_needed = zip(*(item.rare_words(weights, self.run_size) for item in self.items))
         self.rare_words = KeyIndex(rare_words, n_needed, widths)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,16 +259,17 @@ class _Matcher:
 
     def _read(self, texts: pa.Array) -> tuple[Words, np.ndarray, Passages]:
         words = split_normalized(texts)
-        terms = term_numbers(words, self.space.vocabulary)
-        return words, terms, Passages.cut(words, terms)
+        hashes = words.hashes()
+        terms = pc.index_in(pa.array(hashes), self.vocabulary).fill_null(-1).to_numpy() + 1
+        return words, terms, Passages.cut(words, hashed_terms(hashes, self.space.vocabulary))
 
     def _candidates(self, words: Words, terms: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, first start and last start of each series of windows to check."""
         for block in split_rows(np.arange(len(passages.rows)), max(self.vectors.shape), _COSINES_AT_A_TIME):
             close = np.flatnonzero(self.space.embed(passages, block) @ self.vectors.T >= self.rules.min_cosine)
             found, asked = block[close // len(self.vectors)], close % len(self.vectors)
-            shifts = passages.first_words[found] - self.passages.first_words[asked]
-            alignments = passages.texts[found], self.passages.texts[asked], shifts
+            shifts = passages.first_words[found] - self.first_words[asked]
+            alignments = passages.texts[found], self.owners[asked], shifts
             for row, item_no, shift in set(zip(*(values.tolist() for values in alignments))):
                 start = max(shift - self.items[item_no].slack, 0)
                 yield row, item_no, start, start
@@ -246,7 +292,7 @@ class _Matcher:
         first, stop = np.searchsorted(passages.texts, [row, row + 1])
         reach = [start - PASSAGE_WORDS + 1, start + self.items[item_no].width]
         inside = first + np.arange(*np.searchsorted(passages.first_words[first:stop], reach))
-        own = self.vectors[slice(*np.searchsorted(self.passages.texts, [item_no, item_no + 1]))]
+        own = self.vectors[slice(*np.searchsorted(self.owners, [item_no, item_no + 1]))]
         blocks = split_rows(inside, max(own.shape), _COSINES_AT_A_TIME)
         cosines = np.concatenate([(self.space.embed(passages, block) @ own.T).max(axis=1) for block in blocks])
         return float(cosines.max()), int(passages.first_words[inside[cosines.argmax()]])

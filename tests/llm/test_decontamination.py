@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastevote.llm.decontamination import LeakRules, common_subsequence_length, find_leaks, flag_leaks
-from tastevote.llm.latent_space import SpaceSettings, fit_latent_space, term_numbers
+from tastevote.llm.latent_space import _BUCKETS, SpaceSettings, fit_latent_space, term_numbers
 from tastevote.llm.queries import flag_benchmark_leaks, read_corpus_table
 from tastevote.llm.words import split_normalized
 from tests.helpers import frame, tuples
@@ -121,10 +121,31 @@ def test_the_leaks_are_those_of_a_check_of_every_window(spark):
     assert len(expected) > 30 and tuples(leaks, "doc_id", "item_id", "overlap", "answer_found") == expected
 
 
+def test_the_evidence_does_not_depend_on_the_blocks_of_the_benchmark(spark):
+    writer = Writer(13)
+    items = [writer.text(20) for _ in range(12)]
+    docs = documents(spark, [f"{writer.text(40)} {item} {writer.text(40)}" for item in items])
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    whole, in_blocks = (
+        tuples(find_leaks(docs, benchmark, rules), "doc_id", "item_id", "cosine", "near_word")
+        for rules in (LeakRules(), LeakRules(block_bytes=600))
+    )
+    assert len(whole) == len(items)
+    np.testing.assert_allclose(in_blocks, whole, atol=1e-4)
+
+
+def test_words_that_share_a_term_of_the_space_are_not_taken_for_each_other(spark):
+    words = np.array([f"word{number}" for number in range(5000)])
+    terms = term_numbers(split_normalized(pa.array(words)), np.arange(_BUCKETS))
+    pairs = [words[terms == term][:2] for term in np.flatnonzero(np.bincount(terms) > 1)[:20]]
+    item, lookalike = map(" ".join, zip(*pairs))
+    assert tuples(find_leaks(documents(spark, [item, lookalike]), frame(spark, [(1, item)], ITEMS)), "doc_id") == [(0,)]
+
+
 def test_the_randomized_svd_finds_the_leading_directions(spark):
     rng = np.random.default_rng(3)
     queries = pa.array(" ".join(f"t{key % 3}w{word}" for word in rng.integers(0, 20, 30)) for key in range(90))
-    space = fit_latent_space(documents(spark, []), queries, SpaceSettings(rank=3))
+    space = fit_latent_space(documents(spark, []), documents(spark, queries.to_pylist()), SpaceSettings(rank=3))
     words, matrix = split_normalized(queries), np.zeros((90, len(space.term_vectors)))
     np.add.at(matrix, (words.owners, term_numbers(words, space.vocabulary)), 1)
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).Vh[:3]
