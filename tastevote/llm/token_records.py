@@ -49,7 +49,7 @@ def write_token_records(
 ) -> Snapshot:
     """Encode every whole text, append `end_id`, and write one record per row in ascending `order_by`.
 
-    Without `order_by`, rows that were read from one folder keep the order of its files, and nothing is shuffled.
+    Without `order_by`, rows that were read from one folder keep the order of its part numbers, and nothing is shuffled.
     `tokenizer_file` is needed only where the job is submitted.
 
     A null or empty text gives just the end id. Null keys come first, and a null id is stored as such. Ties are
@@ -154,13 +154,22 @@ def _in_runs(docs: DataFrame, order_by: Sequence[Column | str] | None) -> DataFr
     """Rows that are in order within each `run` and partition. Runs follow each other by name."""
     doc_id = F.col("doc_id").cast("long")
     if order_by is None:
-        block = "format_string('%s-%016d-', substring_index(input_file_name(), '/', -1), input_file_block_start())"
-        return docs.select(doc_id, whole_text(), F.expr(f"IF(input_file_name() = '', '', {block}) AS run"))
+        return docs.select(doc_id, whole_text(), _stored_run().alias("run"))
     keyed = docs.select(F.struct(*order_by).alias("key"), doc_id, text_hash(), "text")
     keys = [F.col("key")[name] for name in keyed.schema["key"].dataType.names]
     return keyed.orderBy(*keys, "text_hash").select("doc_id", whole_text(), F.lit("").alias("run"))
 
 
+def _stored_run() -> Column:
+    """A name that sorts the blocks of a folder's files as they were written.
+
+    Spark numbers its files by task and by a counter within the task, but pads neither number enough to sort as text.
+    """
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    task, counter = (F.lpad(F.regexp_extract(name, number, 1), 10, "0") for number in (r"^part-(\d+)", r"[-.]c(\d+)\."))
+    return F.format_string("%s-%s-%s-%016d-", task, counter, name, F.greatest(F.input_file_block_start(), F.lit(0)))
+
+
 def _masked_checksum(data: bytes) -> bytes:
     checksum = zlib.crc32(data)
     return struct.pack(_CHECKSUM, ((checksum >> 15 | checksum << 17) + _MASK_DELTA) & 0xFFFFFFFF)

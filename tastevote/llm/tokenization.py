@@ -102,6 +102,8 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     kinds = np.frombuffer((b"\0" + data + b"\0\0").translate(_KINDS), np.uint8)
     before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
     cuts = ((here == _SPACE) | (here == _BREAK)) & (after >= _LETTER)
+    # What follows a text's last byte belongs to another text, and must not split its trailing white space.
+    cuts[text_starts[text_starts > 0] - 1] = False
     cuts |= (before == _BREAK) & (here >= _LETTER)
     cuts |= (before == _LETTER) & (here == _SIGN)
     cuts[text_starts] = True

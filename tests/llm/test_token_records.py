@@ -6,8 +6,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
@@ -35,26 +36,50 @@ def both_encoders(path):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=300, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join) | st.text(), min_size=1, max_size=5))
+@example(texts=["\n\n", "."])
+@example(texts=["\n\n", "", "a"])
+@example(texts=["", "a  ", "é"])
 def test_ids_equal_those_of_whole_texts(tokenizer_file, name, texts):
     encoder, library = both_encoders(str(Path(tokenizer_file).with_name(name)))
     ids = [np.frombuffer(packed, encoder.dtype).tolist() for packed in encoder.encode(pa.array(texts))]
     assert ids == [[*library.encode(text, add_special_tokens=False).ids, 2] for text in texts]
 
 
+def library_digests(tokenizer_file, texts):
+    library, start = both_encoders(tokenizer_file)[1], 0
+    for key, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        yield key, start, len(ids), zlib.crc32(ids)
+        start += len(ids)
+
+
 def test_files_hold_all_documents_in_id_order(spark, tokenizer_file, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    writer, library = Writer(8, "bb"), Tokenizer.from_file(tokenizer_file)
+    writer = Writer(8, "bb")
     texts = odd_texts() + [writer.text(count) for count in range(100)]
     documents(spark, texts).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    expected, start = [], 0
-    for key, text in enumerate(texts):
-        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        expected.append((key, start, len(ids), zlib.crc32(ids)))
-        start += len(ids)
-    assert tuples(encode_documents(spark, str(tmp_path), f"{tmp_path}/out")) == expected
+    sequences = encode_documents(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(sequences) == list(library_digests(tokenizer_file, texts))
     assert len(list((tmp_path / "out/records").iterdir())) > 1
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_trailing_blank_lines_do_not_depend_on_the_next_row(spark, tokenizer_file, tmp_path, set_conf, n_partitions):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", n_partitions)
+    texts = [Writer(count).text(count) + ["\n\n", " \n", "\n\n\n", "  "][count % 4] for count in range(40)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(encode_documents(spark, str(tmp_path))) == list(library_digests(tokenizer_file, texts))
+
+
+def test_stored_order_holds_beyond_the_padding_of_file_names(spark, tokenizer_file, tmp_path):
+    numbers = [("00002", "000"), ("10001", "000"), ("99999", "999"), ("99999", "1000"), ("100000", "000")]
+    for key, (task, counter) in enumerate(numbers):
+        pq.write_table(pa.table({"doc_id": [key], "text": ["a"]}), tmp_path / f"part-{task}-c123-c{counter}.parquet")
+    records = write_token_records(spark.read.parquet(str(tmp_path)), tokenizer_file, 2, order_by=None)
+    assert tuples(read_token_records(records), "doc_id", "start") == [(key, 2 * key) for key in range(len(numbers))]
+
+
 def test_shuffled_reads_permute_the_records(spark, tokenizer_file, tmp_path):
     docs = documents(spark, [f"text {key}" for key in range(50)])
     records = write_token_records(docs, tokenizer_file, 70_000, str(tmp_path))
