@@ -16,6 +16,9 @@ JOBS = (
     queries.mix_sources,
     queries.encode_documents,
     queries.archive_pages,
+    queries.audit_sources,
+    queries.compress_embeddings,
+    queries.search_embeddings,
 )
 
 if __name__ == "__main__":

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastevote.llm.decontamination import find_leaks, flag_leaks
+from tastevote.llm.divergence import GROUP, AuditSettings, distinctive_terms, profile_sources, source_divergences
 from tastevote.llm.language_id import identify_languages, train_language_model
 from tastevote.llm.line_dedup import RunLength, remove_repeated_lines
 from tastevote.llm.mixing import Budget, assign_positions, in_training_order, schedules_in_turn
@@ -18,7 +19,10 @@ from tastevote.llm.secret_scan import BASE_RULES, find_secrets
 from tastevote.llm.sketches import Similarity
 from tastevote.llm.text import in_fold, word_count
 from tastevote.llm.token_records import read_token_records, write_token_records
+from tastevote.llm.vector_codes import CodeSettings, compress_vectors, train_quantizer
+from tastevote.llm.vector_search import nearest_neighbours
 from tastevote.llm.warc import read_archive, write_archive
+from tastevote.operators.frames import aggregate, join_lookup
 from tastevote.sources.store import Snapshot
 from tastevote.sources.tables import table_path
 from tastevote.workspace import materialize
@@ -28,6 +32,7 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING, answer STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
 # Weights at the start, middle and end of training, with means of 3, 1 and 2: fading, rising, and rising gently.
@@ -127,3 +132,30 @@ def group_near_duplicates(
 ) -> DataFrame:
     """The group of near duplicates that each document belongs to, and whether it is the one to keep."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), similarity).drop("text_hash")
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str, settings: CodeSettings = CodeSettings()) -> DataFrame:
+    """Every usable vector's code in hexadecimal, with its squared error and that of all vectors with its label."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    quantizer = train_quantizer(vectors, settings)
+    # As a struct, the null label is a key like any other.
+    coded = compress_vectors(vectors, quantizer).selectExpr("vec_id", "code", "error", "struct(label) AS kind")
+    coded = materialize(coded)
+    totals = aggregate(coded, ["kind"], label_error="IF(count(error) = count(*), try_sum(error), NULL)")
+    return join_lookup(coded, totals, "kind", "vec_id").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{quantizer.sha256}' AS codebooks_sha256"
+    )
+
+
+def audit_sources(spark: SparkSession, data_dir: str, settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """For each language and source: how far each other source is from it, and the ten terms that most set it apart."""
+    profiles = profile_sources(read_corpus_table(spark, data_dir, "documents"), settings)
+    figures = ["divergence AS value", "rank"]
+    pairs = source_divergences(profiles).selectExpr(*GROUP, "'pair' AS part", "other_source AS item", *figures)
+    return pairs.unionByName(distinctive_terms(profiles).selectExpr(*GROUP, "'term' AS part", "term AS item", *figures))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, query_step: int = 20, count: int = 20) -> DataFrame:
+    """The `count` vectors with the largest inner product, for each vector whose id is a multiple of `query_step`."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % query_step == 0), vectors, count)

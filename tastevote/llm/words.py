@@ -46,6 +46,13 @@ class Words:
         """The integer that starts at each byte of the data."""
         return np.ndarray(len(self.data) - np.dtype(dtype).itemsize + 1, dtype, self.data, strides=1)
 
+    def strings(self) -> pa.Array:
+        """Each word as it is written."""
+        limits = np.stack([self.starts, self.ends], axis=1).ravel()
+        buffers = [None, pa.py_buffer(np.append(0, limits)), pa.py_buffer(self.data)]
+        gaps_and_words = pa.Array.from_buffers(pa.large_string(), len(limits), buffers)
+        return gaps_and_words.take(np.arange(1, len(limits), 2))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         blocks, lengths = self.at_every_byte("<u8"), self.ends - self.starts
@@ -70,6 +77,12 @@ def split_off_symbols(texts: pa.Array) -> Words:
     return _runs(data, offsets, _BYTE_KINDS)
 
 
+def split_on_bytes(texts: pa.Array, word_bytes: bytes) -> Words:
+    """Runs of the given bytes, which must not include the space, as they are written."""
+    data, offsets = _concatenate(texts)
+    return _runs(data, offsets, bytes(byte in word_bytes for byte in range(256)))
+
+
 def split_normalized(texts: pa.Array, digits: bool = True) -> Words:
     """Lower-case runs of letters, and of digits if asked. All else in the data is turned into spaces."""
     data, offsets = _concatenate(pc.utf8_lower(texts))
