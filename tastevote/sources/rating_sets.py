@@ -17,7 +17,7 @@ from tastevote.sources.store import Export
 def export_rating_sets(ratings: DataFrame, is_test: Mapping[str, Column]) -> Export:
     """For each named split, the folders `<name>.base` and `<name>.test` of headerless tab-separated files.
 
-    Read in the order of their names, a folder's files are sorted numerically by user, then movie.
+    Read in the order of their part numbers, a folder's files are sorted numerically by user, then movie.
     """
     line = F.concat_ws("\t", *PAIR, F.coalesce(rating_text(), F.lit("")), "rated_at")
     return _export(ratings.withColumn("line", line), is_test)
