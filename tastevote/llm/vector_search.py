@@ -158,7 +158,8 @@ class _Heaps:
 def _in_blocks(vectors: DataFrame, block_values: int, at_least: int) -> tuple[DataFrame, int]:
     """The usable rows with their `block`, and the number of blocks. Ids are distinct, so the blocks fill evenly."""
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite() & is_nonzero())
-    usable = usable.select(F.col("vec_id").cast("long"), "embedding")
+    # The alias keeps the two sides of the join apart when both come from one table.
+    usable = usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("embedding"))
     n_values = usable.selectExpr("count(*) * coalesce(max(size(embedding)), 0)").first()[0]
     n_blocks = max(math.ceil(n_values / block_values), at_least)
     distinct = latest_per_key(usable, ["vec_id"], ["embedding"])
