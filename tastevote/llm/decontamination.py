@@ -1,17 +1,16 @@
 """Find documents that quote or paraphrase benchmark items.
 
-Every passage of the corpus is compared with every passage of the benchmark by cosine in a latent semantic space.
-All pairs above a threshold are candidates, however many there are. The words around a short quote can outweigh it in
-that cosine, so every window with a run of an item's words, or with as many of its rare words as any leak must have,
-is a candidate too. A candidate is confirmed on the words themselves, by the longest common subsequence of the item
-and the window, and by looking for the item's answer there. The result is that of checking every window for every item.
+Every passage of the corpus is embedded once in a latent semantic space, and looked up by cosine in a cell index of the
+benchmark's passages. All pairs found above a threshold are candidates, however many there are, and nothing else is.
+The windows of text around a candidate are then checked on the words themselves, by their longest common subsequence
+with the item, and by looking for the item's answer there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.filesystem import FileSystem
-from tastevote.functions.arrays import split_rows
+from tastevote.functions.arrays import positions_by_value
 from tastevote.llm.binary_files import SharedFolder
-from tastevote.llm.key_index import KeyIndex
+from tastevote.llm.cell_index import CellIndex
 from tastevote.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -30,28 +29,36 @@ from tastevote.llm.latent_space import (
     SpaceSettings,
     fit_latent_space,
     hashed_terms,
+    term_numbers,
 )
 from tastevote.llm.text import in_chunks, text_hash, whole_text
-from tastevote.llm.words import Words, split_normalized, window_hashes
-from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
+from tastevote.llm.words import split_normalized
+from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.ordering import with_hash_slices, with_running_sums
 from tastevote.workspace import materialize, new_folder
 
 _EVIDENCE = "item_id BIGINT, overlap DOUBLE, answer_found BOOLEAN, cosine DOUBLE, near_word BIGINT"
 _EVIDENCE_TYPES = {"item_id": "i8", "overlap": "f8", "answer_found": "bool", "cosine": "f8", "near_word": "i8"}
-_COSINES_AT_A_TIME = 1 << 18
+# Passages overlap, so that wherever a quote stands, one of them and one of its item hold mostly the same words.
+_CORPUS_STRIDE, _ITEM_STRIDE = 8, 4
+_WINDOW_MARGIN = 32
+_CHUNK_BYTES = 1 << 20
+_PASSAGES_AT_A_TIME = 1 << 15
+_BLOCKS_HELD = 40
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When a window of text, which is a passage and a quarter of the item longer than it on each side, is a leak.
+    """When a window of text, which is 32 words and a quarter of the item longer than it on each side, is a leak.
 
     Its *overlap* is the share of the item's words in the longest common subsequence. That must reach `min_overlap`;
     or `min_overlap_with_answer`, if the answer is there too; or else `min_quote_words` of the item must appear in a
     row. Fewer than `min_words` common words are taken for chance, unless they are a whole item in a row and its own
     answer stands elsewhere in the window. A longer item without an answer of its own is answered by its last
     `answer_words` words. The benchmark is searched for in blocks of `block_bytes`, plus at most one item.
-    Passages with a cosine of `min_cosine` are always checked, but a leak need not reach it.
+
+    Only windows that reach into a passage with a cosine of `min_cosine` to the item are checked. The index lists each
+    passage of the benchmark in `n_lists` cells; more lists miss fewer such passages, and take longer.
     """
 
     min_cosine: float = 0.55
@@ -61,6 +68,7 @@ class LeakRules:
     min_words: int = 8
     answer_words: int = 5
     block_bytes: int = 1 << 18
+    n_lists: int = 8
 
 
 def find_leaks(
@@ -71,51 +79,68 @@ def find_leaks(
     `benchmark` has an `item_id`, a `text` and optionally an `answer`. Whole texts are compared, without regard to
     case, spacing and punctuation. Null and empty texts match nothing, on either side, and neither does an empty
     table. Ids are only carried along, so they may be null; repeated rows give repeated results. Of equally good
-    passages the first is reported, and a figure that equals its threshold passes.
+    passages the first is reported, and a figure that equals its threshold passes. Other columns are ignored.
 
-    Tasks embed the benchmark into files in the shared folder and read them from there, so PyArrow must reach it.
+    The corpus is read three times, whatever the size of the benchmark: to count its terms, to draw the sample for the
+    SVD, and to search it. A very long text is searched some passages at a time. Tasks embed the benchmark into files
+    in the shared folder and read them from there, so PyArrow must reach it.
     """
     texts = docs.select("doc_id", text_hash(), whole_text())
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash BIGINT, {_EVIDENCE}"
 
     spark, blocks = docs.sparkSession, _blocks(benchmark, rules.block_bytes)
-    nothing = spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))")
     if blocks.isEmpty():
-        return nothing
-    fitted = fit_latent_space(docs, blocks.selectExpr("explode(array(text, answer)) AS text"), space)
+        return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))")
+    fitted = fit_latent_space(docs, blocks.selectExpr("concat_ws(' ', text, answer) AS text"), space)
     path = new_folder(spark, "benchmark")
     folder = SharedFolder.at(spark, path)
 
     def store(items: pa.Table) -> pa.Table:
-        embedded = _embed_items(items.sort_by("draw"), fitted)
+        embedded = _embed_items(items.sort_by("draw"), fitted, rules.n_lists)
         name, stream = folder.create(".arrow")
         with stream, pa.ipc.new_file(stream, embedded.schema) as writer:
             writer.write_batch(embedded)
         return pa.table({"file": [name]})
 
-    def search(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with folder.open(name) as file:
-            matcher = _Matcher(pa.ipc.open_file(file).get_batch(0), fitted, rules)
-        yield from matcher.scan(batches)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def load(name: str) -> _Block:
+            with folder.open(name) as file:
+                return _Block(pa.ipc.open_file(file).get_batch(0), rules)
+
+        def all_blocks() -> Iterator[_Block]:
+            yield from held
+            yield from map(load, names[_BLOCKS_HELD:])
+
+        held = list(map(load, names[:_BLOCKS_HELD]))
+        for chunk in in_chunks(batches, _CHUNK_BYTES):
+            if leaks := _search_texts(chunk["text"], fitted, all_blocks):
+                rows, found = zip(*leaks)
+                documents = chunk.select(["doc_id", "text_hash"]).take(list(rows))
+                evidence = pa.array(found, pa.struct(_EVIDENCE_TYPES)).flatten()
+                yield pa.record_batch([*documents.columns, *evidence], [*documents.column_names, *_EVIDENCE_TYPES])
 
     try:
-        files = blocks.groupBy("block").applyInArrow(store, "file STRING").collect()
-        leaks = [materialize(texts.mapInArrow(partial(search, name), schema)) for (name,) in files]
+        names = [name for (name,) in blocks.groupBy("block").applyInArrow(store, "file STRING").collect()]
+        return materialize(texts.mapInArrow(search, schema))
     finally:
         FileSystem(spark, path).remove(path)
-    return union_all([nothing, *leaks])
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Add whether each row is `contaminated` according to `leaks`, its `n_leaked_items`, and its top `overlap`."""
+    """Add whether each row is `contaminated` according to `leaks`, and its `n_leaked_items`.
+
+    `overlap` and `cosine` are the highest among its leaks, or 0. Input columns with these four names are replaced.
+    """
     keyed = leaks.withColumn("document", F.struct("doc_id", "text_hash"))
-    found = aggregate(keyed, ["document"], n="count(DISTINCT struct(item_id))", overlap="max(overlap)")
+    highest = {name: f"max({name})" for name in ("overlap", "cosine")}
+    found = aggregate(keyed, ["document"], n="count(DISTINCT struct(item_id))", **highest)
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", text_hash()).alias("document"))
     flagged = (
         F.col("row")
         .withField("contaminated", F.col("n").isNotNull())
         .withField("n_leaked_items", F.coalesce("n", F.lit(0)))
         .withField("overlap", F.coalesce("overlap", F.lit(0.0)))
+        .withField("cosine", F.coalesce("cosine", F.lit(0.0)))
     )
     joined = rows.join(broadcast_if_few(found, leaks.count()), "document", "left")
     return joined.select(flagged.alias("row")).select("row.*")
@@ -141,55 +166,44 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(summed.selectExpr(*items.columns, "draw", f"(n_bytes - 1) DIV {block_bytes:d} AS block"))
 
 
-def _embed_items(items: pa.Table, space: LatentSpace) -> pa.RecordBatch:
-    """For each item, the hashes of its words and its answer, and the first words and vectors of its passages."""
+def _embed_items(items: pa.Table, space: LatentSpace, n_lists: int) -> pa.RecordBatch:
+    """For each item, the hashes of its words and its answer, and the indexed vectors of their passages."""
     words, answers = (split_normalized(items[name].combine_chunks()) for name in ("text", "answer"))
-    hashes = words.hashes()
-    passages = Passages.cut(words, hashed_terms(hashes, space.vocabulary))
-    vectors = space.embed(passages, np.arange(len(passages.rows)))
+    answered = split_normalized(pc.binary_join_element_wise(items["text"], items["answer"], " ").combine_chunks())
+    passages = Passages.cut(answered, term_numbers(answered, space.vocabulary), _ITEM_STRIDE)
+    index = CellIndex.build(space.embed(passages.terms), n_lists)
     bounds = np.searchsorted(passages.texts, np.arange(len(items) + 1))
     columns = {
         "item_id": items["item_id"].combine_chunks(),
-        "words": pa.LargeListArray.from_arrays(words.bounds, hashes),
+        "words": pa.LargeListArray.from_arrays(words.bounds, words.hashes()),
         "answer": pa.LargeListArray.from_arrays(answers.bounds, answers.hashes()),
-        "first_words": pa.LargeListArray.from_arrays(bounds, passages.first_words),
-        "vectors": pa.LargeListArray.from_arrays(bounds * vectors.shape[1], vectors.ravel()),
+        "n_passages": np.diff(bounds),
+        "vectors": pa.LargeListArray.from_arrays(bounds * index.vectors.shape[1], index.vectors.ravel()),
+        "cells": pa.LargeListArray.from_arrays(bounds * index.cells.shape[1], index.cells.ravel()),
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(columns, metadata={"centres": index.centres.tobytes().hex()})
 
 
 class _Item:
-    """A benchmark item as term numbers, prepared for the exact checks."""
+    """A benchmark item as word hashes, prepared for the exact checks."""
 
     def __init__(self, item_id: int | None, words: list[int], answer: list[int], rules: LeakRules) -> None:
         self.item_id, self.words, self.rules = item_id, words, rules
         self.answer = answer or words[-rules.answer_words :]
         self.is_short_question = bool(answer) and 0 < len(words) < rules.min_words
         self.min_common = len(words) if self.is_short_question else max(rules.min_words, 1)
-        self.slack = PASSAGE_WORDS + len(words) // 4
-        self.width = len(words) + 2 * self.slack
+        self.width = len(words) + 2 * (_WINDOW_MARGIN + len(words) // 4)
+        self.letters = {word: chr(number) for number, word in enumerate({*words, *answer}, 1)}
         self.places: dict[int, int] = {}
         for place, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << place
 
-    def runs(self, size: int) -> np.ndarray:
-        """The hashes of all runs of `size` words in the item and in its answer."""
-        parts = (np.array(part, np.uint64) for part in (self.words, self.answer))
-        return np.concatenate([window_hashes(part, size)[: max(len(part) - size + 1, 0)] for part in parts])
-
-    def rare_words(self, weights: np.ndarray, run_size: int) -> tuple[np.ndarray, int]:
-        """The words with the highest `weights`, and how many of them a leak has at least if it has none of `runs`."""
-        rules, n_words = self.rules, len(self.words)
-        share = rules.min_overlap
-        if len(self.answer) < run_size:
-            share = min(share, rules.min_overlap_with_answer)
-        n_common = next((n for n in range(self.min_common, n_words + 1) if n / n_words >= share), None)
-        if n_common is None:
-            return np.zeros(0, np.int32), 1
-        # A leak lacks at most `n_words - n_common` words. So any number up to `n_common` is safe; a third is fast.
-        n_needed = -(-n_common // 3)
-        rarest = np.argsort(-weights[self.words])[: n_words - n_common + n_needed]
-        return np.array(self.words, np.int32)[rarest], n_needed
+    def starts_near(self, texts: np.ndarray, first_words: np.ndarray) -> Iterator[tuple[slice, int, int]]:
+        """Group passages, given in order, whose windows adjoin. Each group comes with its first and last start."""
+        firsts, lasts = np.maximum(first_words - self.width + 1, 0), first_words + PASSAGE_WORDS - 1
+        breaks = np.flatnonzero((texts[1:] != texts[:-1]) | (firsts[1:] > lasts[:-1] + 1)) + 1
+        for start, stop in pairwise([0, *breaks.tolist(), len(texts)]):
+            yield slice(start, stop), int(firsts[start]), int(lasts[stop - 1])
 
     def best_window(self, text: np.ndarray, first: int, last: int, best: tuple) -> tuple:
         """The verdict and negated start of the best window that starts from `first` to `last`, if it beats `best`.
@@ -210,98 +224,76 @@ class _Item:
         n_common = common_subsequence_length(self.places, len(self.words), nearby)
         if n_common < self.min_common:
             return None
-        overlap, spelled = n_common / len(self.words), _spell(nearby)
+        overlap, spelled = n_common / len(self.words), self._spell(nearby)
         if self.is_short_question:
             return (overlap, True) if self._is_asked_and_answered(spelled) else None
-        answer_found = _spell(self.answer) in spelled
+        answer_found = self._spell(self.answer) in spelled
         enough = overlap >= rules.min_overlap or (answer_found and overlap >= rules.min_overlap_with_answer)
         return (overlap, answer_found) if enough or self._is_quoted(spelled, n_common) else None
 
     def _is_asked_and_answered(self, spelled: str) -> bool:
-        question, answer = _spell(self.words), _spell(self.answer)
+        question, answer = self._spell(self.words), self._spell(self.answer)
         return answer in spelled.partition(question)[2] or answer in spelled.rpartition(question)[0]
 
     def _is_quoted(self, spelled: str, n_common: int) -> bool:
-        own, size = _spell(self.words), self.rules.min_quote_words
+        own, size = self._spell(self.words), self.rules.min_quote_words
         return n_common >= size and any(own[start : start + size] in spelled for start in range(len(own) - size + 1))
 
+    def _spell(self, words: list[int]) -> str:
+        """One character per word, so that a substring search finds runs of the item's words."""
+        return "".join(map(self.letters.get, words, repeat("\0")))
 
-class _Matcher:
-    """One embedded block of the benchmark, ready to be searched for in any number of texts.
 
-    The exact checks number the block's words by their whole hash, as different words can share a term of the space.
-    """
+class _Block:
+    """One embedded block of the benchmark."""
 
-    def __init__(self, items: pa.RecordBatch, space: LatentSpace, rules: LeakRules) -> None:
-        self.space, self.rules = space, rules
-        texts = pa.concat_arrays([items["words"], items["answer"]])
-        vocabulary, numbers = np.unique(texts.flatten().to_numpy(), return_inverse=True)
-        terms = [part.tolist() for part in np.split(numbers + 1, texts.offsets.to_numpy()[1:-1])]
-        self.items = [_Item(*row, rules) for row in zip(items["item_id"].to_pylist(), terms, terms[len(items) :])]
-        self.vocabulary = pa.array(vocabulary)
-        self.owners = items["first_words"].value_parent_indices().to_numpy()
-        self.first_words = items["first_words"].flatten().to_numpy()
-        self.vectors = items["vectors"].flatten().to_numpy().reshape(len(self.owners), -1)
-        self.run_size = max(min(rules.min_quote_words, rules.answer_words), 1)
-        widths = [item.width for item in self.items]
-        self.runs = KeyIndex([item.runs(self.run_size) for item in self.items], [1] * len(widths), widths)
-        weights = space.weights[np.append(0, hashed_terms(vocabulary, space.vocabulary))]
-        rare_words, n_needed = zip(*(item.rare_words(weights, self.run_size) for item in self.items))
-        self.rare_words = KeyIndex(rare_words, n_needed, widths)
-
-    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The leaks among documents."""
-        for chunk in in_chunks(batches):
-            if leaks := self._confirm(*self._read(chunk["text"])):
-                documents = chunk.select(["doc_id", "text_hash"]).take([row for row, _ in leaks])
-                evidence = pa.array(leaks.values(), pa.struct(_EVIDENCE_TYPES)).flatten()
-                yield pa.record_batch([*documents.columns, *evidence], [*documents.column_names, *_EVIDENCE_TYPES])
+    def __init__(self, items: pa.RecordBatch, rules: LeakRules) -> None:
+        self._items, self._rules = items, rules
+        self._owners = np.repeat(np.arange(len(items)), items["n_passages"].to_numpy())
+        flat = (items[name].flatten().to_numpy() for name in ("vectors", "cells"))
+        vectors, cells = (values.reshape(len(self._owners), -1) for values in flat)
+        centres = np.frombuffer(bytes.fromhex(items.schema.metadata[b"centres"].decode()), np.float32)
+        self._index = CellIndex(vectors, centres.reshape(-1, vectors.shape[1]), cells)
+        self._prepared: dict[int, _Item] = {}
 
-    def _read(self, texts: pa.Array) -> tuple[Words, np.ndarray, Passages]:
-        words = split_normalized(texts)
-        hashes = words.hashes()
-        terms = pc.index_in(pa.array(hashes), self.vocabulary).fill_null(-1).to_numpy() + 1
-        return words, terms, Passages.cut(words, hashed_terms(hashes, self.space.vocabulary))
-
-    def _candidates(self, words: Words, terms: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, first start and last start of each series of windows to check."""
-        for block in split_rows(np.arange(len(passages.rows)), max(self.vectors.shape), _COSINES_AT_A_TIME):
-            close = np.flatnonzero(self.space.embed(passages, block) @ self.vectors.T >= self.rules.min_cosine)
-            found, asked = block[close // len(self.vectors)], close % len(self.vectors)
-            shifts = passages.first_words[found] - self.first_words[asked]
-            alignments = passages.texts[found], self.owners[asked], shifts
-            for row, item_no, shift in set(zip(*(values.tolist() for values in alignments))):
-                start = max(shift - self.items[item_no].slack, 0)
-                yield row, item_no, start, start
-        yield from self.runs.search(words, window_hashes(terms.astype(np.uint64), self.run_size))
-        yield from self.rare_words.search(words, terms)
-
-    def _confirm(self, words: Words, terms: np.ndarray, passages: Passages) -> dict[tuple[int, int], tuple]:
-        windows, leaks = {}, {}
-        for row, item_no, first, last in self._candidates(words, terms, passages):
-            best = windows.get((row, item_no), ())
-            if best := self.items[item_no].best_window(_text(words, terms, row), first, last, best):
-                windows[row, item_no] = best
-        for (row, item_no), (*verdict, negated_start) in windows.items():
-            closest = self._closest_passage(passages, row, item_no, -negated_start)
-            leaks[row, item_no] = self.items[item_no].item_id, *verdict, *closest
-        return leaks
-
-    def _closest_passage(self, passages: Passages, row: int, item_no: int, start: int) -> tuple[float, int]:
-        """The cosine and first word of the passage most like the item, of those that reach into a window."""
-        first, stop = np.searchsorted(passages.texts, [row, row + 1])
-        reach = [start - PASSAGE_WORDS + 1, start + self.items[item_no].width]
-        inside = first + np.arange(*np.searchsorted(passages.first_words[first:stop], reach))
-        own = self.vectors[slice(*np.searchsorted(self.owners, [item_no, item_no + 1]))]
-        blocks = split_rows(inside, max(own.shape), _COSINES_AT_A_TIME)
-        cosines = np.concatenate([(self.space.embed(passages, block) @ own.T).max(axis=1) for block in blocks])
-        return float(cosines.max()), int(passages.first_words[inside[cosines.argmax()]])
-
-
-def _text(words: Words, terms: np.ndarray, row: int) -> np.ndarray:
-    return terms[words.bounds[row] : words.bounds[row + 1]]
-
-
-def _spell(terms: list[int]) -> str:
-    """One character per term, so that a substring search finds runs of words."""
-    return "".join(map(chr, terms))
+    def item(self, number: int) -> _Item:
+        """An item, prepared when it first has a candidate."""
+        if number not in self._prepared:
+            fields = (self._items[name][number].as_py() for name in ("item_id", "words", "answer"))
+            self._prepared[number] = _Item(*fields, self._rules)
+        return self._prepared[number]
+
+    def candidates(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Item numbers, each with the rising numbers of the `vectors` close to one of its passages, and the cosines."""
+        passages, indexed, cosines = self._index.search(vectors, self._rules.min_cosine)
+        for number, pairs in positions_by_value(self._owners[indexed]):
+            yield number, passages[pairs], cosines[pairs]
+
+
+def _search_texts(texts: pa.Array, space: LatentSpace, blocks: Callable[[], Iterable[_Block]]) -> list[tuple]:
+    """The number of the text and the evidence of each leak. A passage is embedded once, for all blocks.
+
+    The exact checks compare whole hashes, as different words can share a term of the space.
+    """
+    words = split_normalized(texts)
+    hashes = words.hashes()
+    passages = Passages.cut(words, hashed_terms(hashes, space.vocabulary), _CORPUS_STRIDE)
+    windows, leaks = {}, {}
+
+    def confirm(item_key: tuple, item: _Item, close: np.ndarray, cosines: np.ndarray) -> None:
+        rows, first_words = passages.texts[close], passages.first_words[close]
+        for group, first, last in item.starts_near(rows, first_words):
+            row = int(rows[group.start])
+            so_far = windows.get((row, item_key), ())
+            best = item.best_window(hashes[words.bounds[row] : words.bounds[row + 1]], first, last, so_far)
+            if best > so_far:
+                closest = group.start + cosines[group].argmax()
+                windows[row, item_key] = best
+                leaks[row, item_key] = item.item_id, *best[:2], float(cosines[closest]), int(first_words[closest])
+
+    for offset in range(0, len(passages.terms), _PASSAGES_AT_A_TIME):
+        vectors = space.embed(passages.terms[offset : offset + _PASSAGES_AT_A_TIME])
+        for block_no, block in enumerate(blocks()):
+            for number, close, cosines in block.candidates(vectors):
+                confirm((block_no, number), block.item(number), offset + close, cosines)
+    return [(row, evidence) for (row, _), evidence in leaks.items()]

@@ -88,21 +88,23 @@ def test_a_short_question_leaks_when_it_stands_whole_near_its_own_answer(spark):
     assert tuples(leaks, "doc_id", "item_id", "answer_found") == [(0, 1, True), (1, 1, True), (2, 2, True)]
 
 
+def verdicts(text, item, answer=""):
+    """Those of every window that leaks the item. Each character is a word."""
+    width = len(item) + 2 * (32 + len(item) // 4)
+    places = {word: sum(1 << place for place, own in enumerate(item) if own == word) for word in item}
+    for window in (text[start : start + width] for start in range(len(text))):
+        n_common, found = common_subsequence_length(places, len(item), window), (answer or item[-5:]) in window
+        quoted = any(item[start : start + 13] in window for start in range(len(item) - 12))
+        if n_common >= 8 and (quoted or n_common / len(item) >= (0.5 if found else 0.7)):
+            yield n_common / len(item), found
+
+
 def test_the_leaks_are_those_of_a_check_of_every_window(spark):
     rng = np.random.default_rng(5)
 
     def draw(count):
         return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), count))
 
-    def verdicts(text, item, answer):
-        width = len(item) + 2 * (32 + len(item) // 4)
-        places = {word: sum(1 << place for place, own in enumerate(item) if own == word) for word in item}
-        for window in (text[start : start + width] for start in range(len(text))):
-            n_common, found = common_subsequence_length(places, len(item), window), (answer or item[-5:]) in window
-            quoted = any(item[start : start + 13] in window for start in range(len(item) - 12))
-            if n_common >= 8 and (quoted or n_common / len(item) >= (0.5 if found else 0.7)):
-                yield n_common / len(item), found
-
     # Each letter is a word, so that many windows come close to the thresholds by chance.
     items = [(draw(count), draw(n_answer)) for count in (8, 11, 16, 40) for n_answer in (0, 1, 6)]
     texts = [
@@ -117,9 +119,56 @@ def test_the_leaks_are_those_of_a_check_of_every_window(spark):
         if (found := list(verdicts(text, *item)))
     ]
     rows = [(item_id, " ".join(item), " ".join(answer)) for item_id, (item, answer) in enumerate(items)]
-    leaks = find_leaks(documents(spark, map(" ".join, texts)), frame(spark, rows, f"{ITEMS}, answer STRING"))
+    docs, benchmark = documents(spark, map(" ".join, texts)), frame(spark, rows, f"{ITEMS}, answer STRING")
+    leaks = find_leaks(docs, benchmark, LeakRules(min_cosine=-1.0, n_lists=1000))
     assert len(expected) > 30 and tuples(leaks, "doc_id", "item_id", "overlap", "answer_found") == expected
 
+    # The usual cosine passes over some subsequences that are strewn across a whole window, but over no quote.
+    pairs = {(key, item_id) for key, item_id, _, _ in expected}
+    quotes = {(key, item_id) for key, item_id in pairs if key // 5 == item_id and key % 5 < 2}
+    assert len(quotes) > 5 and quotes <= set(tuples(find_leaks(docs, benchmark), "doc_id", "item_id")) <= pairs
+
+
+def test_the_cosine_search_alone_recalls_the_hardest_leaks(spark):
+    writer = Writer(17)
+    rng, letters = writer.rng, {word: chr(number) for number, word in enumerate(writer.vocabulary)}
+    kinds = {
+        (8, 15): lambda item: item,
+        (40, 59): lambda item: item[(start := rng.randrange(len(item) - 12)) : start + 13],
+        (12, 20): lambda item: [writer.text(1) if place % 4 == 3 else word for place, word in enumerate(item)],
+    }
+    surroundings = [lambda: writer.words(120), lambda: rng.choices(writer.words(rng.randint(2, 30)), k=120)]
+    items, texts = [], []
+    for lengths, disguise in kinds.items():
+        for around in [make() for make in surroundings for _ in range(100)]:
+            items.append(writer.words(rng.randint(*lengths)))
+            texts.append([*around[: (place := rng.randrange(120))], *disguise(items[-1]), *around[place:]])
+    assert all(any(verdicts(*("".join(map(letters.get, own)) for own in pair))) for pair in zip(texts, items))
+
+    docs = documents(spark, [*map(" ".join, texts), *(writer.text(400) for _ in range(300))])
+    benchmark = frame(spark, enumerate([*map(" ".join, items), *(writer.text(30) for _ in range(600))]), ITEMS)
+    found = tuples(find_leaks(docs, benchmark), "doc_id", "item_id", "cosine")
+    assert np.bincount([key // 100 for key, item_id, _ in found if key == item_id], minlength=6).min() >= 90
+    assert min(cosine for *_, cosine in found) >= LeakRules().min_cosine
+    assert find_leaks(docs, benchmark, LeakRules(min_cosine=2.0)).isEmpty()
+
+
+def test_the_corpus_is_read_equally_often_for_one_block_and_for_twenty(spark):
+    writer, n_read = Writer(19), spark.sparkContext.accumulator(0)
+    items = [writer.text(20) for _ in range(20)]
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs, n_scans = documents(spark, items).mapInArrow(counting, DOCS), []
+    for rules in (LeakRules(), LeakRules(block_bytes=1)):
+        n_read.value = 0
+        assert find_leaks(docs, frame(spark, enumerate(items), ITEMS), rules).count() == len(items)
+        n_scans.append(n_read.value / len(items))
+    assert n_scans == [3, 3]
+
 
 def test_the_evidence_does_not_depend_on_the_blocks_of_the_benchmark(spark):
     writer = Writer(13)
@@ -146,10 +195,10 @@ def test_the_randomized_svd_finds_the_leading_directions(spark):
     rng = np.random.default_rng(3)
     queries = pa.array(" ".join(f"t{key % 3}w{word}" for word in rng.integers(0, 20, 30)) for key in range(90))
     space = fit_latent_space(documents(spark, []), documents(spark, queries.to_pylist()), SpaceSettings(rank=3))
-    words, matrix = split_normalized(queries), np.zeros((90, len(space.term_vectors)))
-    np.add.at(matrix, (words.owners, term_numbers(words, space.vocabulary)), 1)
+    words, matrix = split_normalized(queries), np.zeros((2 * 90, len(space.directions)))
+    matrix[2 * words.owners + np.arange(90 * 30) % 30 // 16, term_numbers(words, space.vocabulary)] = 1
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).Vh[:3]
-    found = space.term_vectors / np.linalg.norm(space.term_vectors, axis=0)
+    found = space.directions / np.linalg.norm(space.directions, axis=0)
     np.testing.assert_allclose(np.linalg.svdvals(exact @ found), 1, atol=1e-3)
 
 
