@@ -7,8 +7,9 @@ join the document's set, largest first, as far as their gain in likelihood is wo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tastevote.llm.text import in_chunks, whole_text, with_text_measures
-from tastevote.llm.words import Words, split_normalized
+from tastevote.llm.words import Words, chain, split_normalized
 from tastevote.operators.frames import aggregate
 
 UNDETERMINED = "und"
 
 _ORDERS = (2, 3, 4)
 _MAX_MODEL_CELLS = 1 << 24
+_CELLS_AT_A_TIME = 1 << 19
+_SLICES_HELD = 64
 # Own counts are blended with the mean of all languages and with a uniform floor, so no n-gram rules a language out.
 _OWN_SHARE, _POOLED_SHARE, _UNIFORM_SHARE = 0.95, 0.04, 0.01
 _SHARES = pa.struct({"lang": pa.string(), "share": pa.float64()})
@@ -46,6 +49,43 @@ class MixtureSettings:
     penalty_per_word: float = 0.1
 
 
+class WordEvidence:
+    """The distinct `words` of some texts, in the order of their `texts`, with their number of `uses` there.
+
+    `score` gives the likelihoods of some words, with a row per language. They are worked through in slices of
+    `slice_words`. The first slices are kept and any others are scored again in each pass, which bounds the memory.
+    """
+
+    def __init__(
+        self, score: Callable, words: np.ndarray, uses: np.ndarray, texts: np.ndarray, slice_words: int
+    ) -> None:
+        self._score, self._words, self._uses, self._slice_words = score, words, uses, slice_words
+        self._texts = np.cumsum(np.diff(texts, prepend=-1) > 0) - 1
+        self._held: dict[int, np.ndarray] = {}
+        self.n_words = np.bincount(self._texts, uses)
+
+    def of_texts(self, chosen: np.ndarray) -> WordEvidence:
+        """The evidence on the texts of a mask."""
+        own = chosen[self._texts]
+        return WordEvidence(self._score, self._words[own], self._uses[own], self._texts[own], self._slice_words)
+
+    def add_up(self, shares: np.ndarray, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum by text over all uses of words. `term` gets their likelihoods by language and under the `shares`."""
+        sums = np.zeros(shares.shape)
+        for number, start in enumerate(range(0, len(self._words), self._slice_words)):
+            own = slice(start, start + self._slice_words)
+            likelihoods = self._held[number] if number in self._held else self._score(self._words[own])
+            if number < _SLICES_HELD:
+                self._held[number] = likelihoods
+            first = self._texts[start]
+            sizes = np.bincount(self._texts[own] - first)
+            texts = slice(first, first + len(sizes))
+            mixed = (likelihoods * np.repeat(shares[:, texts].astype(likelihoods.dtype), sizes, axis=1)).sum(axis=0)
+            terms = term(likelihoods, mixed) * self._uses[own]
+            sums[:, texts] += np.add.reduceat(terms, np.cumsum(sizes) - sizes, axis=-1)
+        return sums
+
+
 def train_language_model(docs: DataFrame, slot_bits: int = 16) -> LanguageModel:
     """Count the n-grams of every whole `text` by its `lang`.
 
@@ -64,7 +104,8 @@ def train_language_model(docs: DataFrame, slot_bits: int = 16) -> LanguageModel:
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
                 for chunk in in_chunks([batch.filter(pc.equal(batch["lang"], lang))]):
-                    slots = np.concatenate(_gram_slots(split_normalized(chunk["text"], digits=False), slot_bits))
+                    grams = split_normalized(chunk["text"], digits=False).at_every_byte("<u4")
+                    slots = np.concatenate(_gram_slots(grams, slot_bits))
                     counts[languages.index(lang)] += np.bincount(slots, minlength=n_slots)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
@@ -88,7 +129,8 @@ def identify_languages(
     `score` is that language's share while all languages are allowed; a tie goes to the first in code point order.
     Texts that are null or have no letter, and all texts if the model has no language, get "und", score 0 and no
     languages. Only the whole text is looked at and every row is judged alone, so other nulls and repeated rows do
-    not matter, and an empty table stays empty.
+    not matter, and an empty table stays empty. Input columns named like the three results are replaced. A very long
+    text is judged by its distinct words and their counts, in memory that does not grow with the number of languages.
     """
     names = np.array([*model.languages, UNDETERMINED])
 
@@ -99,8 +141,8 @@ def identify_languages(
             # A letter that is also a sign, such as µ, makes no word, and leaves all languages tied.
             shares[0], scores[:] = 1, 1 / len(model.languages)
             if (worded := words.counts > 0).any():
-                likelihoods = _word_likelihoods(words, model)
-                shares[:-1, worded], scores[worded] = select_languages(likelihoods, words.counts[worded], settings)
+                evidence = _word_evidence(words, model)
+                shares[:-1, worded], scores[worded] = select_languages(evidence, len(model.languages), settings)
         known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False) & bool(model.languages)
         rows, chosen = np.nonzero((shares * known).T)
         entries = pa.array(zip(names[chosen].tolist(), shares[chosen, rows].tolist()), _SHARES)
@@ -114,58 +156,70 @@ def identify_languages(
 
 
 def select_languages(
-    likelihoods: np.ndarray, counts: np.ndarray, settings: MixtureSettings
+    evidence: WordEvidence, n_languages: int, settings: MixtureSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The shares in each text's best set of languages, and the leader's share among all languages.
-
-    `likelihoods` has a row per language and a column per word, and `counts` says how many words each text has.
-    """
-    n_languages = len(likelihoods)
-    free, ceiling = fit_mixtures(likelihoods, counts, np.ones((n_languages, len(counts))), settings.iterations)
+    """The shares in each text's best set of languages, and the leader's share among all languages."""
+    n_texts = len(evidence.n_words)
+    free, ceiling = fit_mixtures(evidence, np.ones((n_languages, n_texts)), settings.iterations)
     ranks = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
-    penalty = settings.penalty + settings.penalty_per_word * counts
-    shares, best = fit_mixtures(likelihoods, counts, ranks == 0, 0)
+    penalty = settings.penalty + settings.penalty_per_word * evidence.n_words
+    shares, best = fit_mixtures(evidence, ranks == 0, 0)
     for n_further in range(1, n_languages):
         # No set fits better than all languages do, so most texts are settled without another fit.
         hopeful = ceiling - n_further * penalty > best
         if not hopeful.any():
             break
-        texts, own_words = np.flatnonzero(hopeful), likelihoods[:, np.repeat(hopeful, counts)]
+        texts = np.flatnonzero(hopeful)
         start = (free * (ranks <= n_further))[:, texts]
-        mixed, fit = fit_mixtures(own_words, counts[texts], start, settings.iterations)
+        mixed, fit = fit_mixtures(evidence.of_texts(hopeful), start, settings.iterations)
         fit -= n_further * penalty[texts]
         better = fit > best[texts]
         shares[:, texts[better]], best[texts[better]] = mixed[:, better], fit[better]
-    return shares, free[shares.argmax(axis=0), np.arange(len(counts))]
+    return shares, free[shares.argmax(axis=0), np.arange(n_texts)]
 
 
-def fit_mixtures(
-    likelihoods: np.ndarray, counts: np.ndarray, start: np.ndarray, iterations: int
-) -> tuple[np.ndarray, np.ndarray]:
+def fit_mixtures(evidence: WordEvidence, start: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's shares and log-likelihood after expectation-maximization. Shares that `start` at 0 stay there."""
-    firsts, shares = np.cumsum(counts) - counts, start / start.sum(axis=0)
-
-    def mix() -> np.ndarray:
-        weighted = likelihoods * np.repeat(shares.astype(likelihoods.dtype), counts, axis=1)
-        return weighted.sum(axis=0)
-
+    shares = start / start.sum(axis=0)
     for _ in range(iterations):
-        shares = shares * np.add.reduceat(likelihoods / mix(), firsts, axis=1) / counts
+        shares = shares * evidence.add_up(shares, np.divide) / evidence.n_words
         shares[shares < 1e-12] = 0
-    return shares, np.add.reduceat(np.log(mix()), firsts, dtype=float)
+    return shares, evidence.add_up(shares, lambda _, mixed: np.log(mixed, dtype=float))[0]
 
 
-def _word_likelihoods(words: Words, model: LanguageModel) -> np.ndarray:
-    """Relative to each word's likeliest language. The orders describe the same bytes, so their logs are averaged."""
-    table = model.log_probabilities
-    by_byte = sum(table.take(slots, axis=0) for slots in _gram_slots(words, len(table).bit_length() - 1))
-    # A word owns the n-grams from the space before it to its last letter.
-    limits = np.stack([words.starts - 1, words.ends], axis=1).ravel()
-    logs = np.ascontiguousarray(np.add.reduceat(by_byte, limits)[::2].T) / len(_ORDERS)
-    return np.exp(np.maximum(logs - logs.max(axis=0), -30))
+def _word_evidence(words: Words, model: LanguageModel) -> WordEvidence:
+    texts = words.owners
+    _, firsts, uses = np.unique(chain(words.hashes(), texts.view(np.uint64)), return_index=True, return_counts=True)
+    order, slice_words = np.argsort(firsts), max(_CELLS_AT_A_TIME // len(model.languages), 1)
+    score = partial(_word_likelihoods, words, model.log_probabilities)
+    return WordEvidence(score, firsts[order], uses[order].astype(np.float32), texts[firsts[order]], slice_words)
 
 
-def _gram_slots(words: Words, slot_bits: int) -> list[np.ndarray]:
-    """For each order, the slot of the n-gram that starts at each byte. Nothing but spaces gives slot 0."""
-    grams = words.at_every_byte("<u4") ^ np.uint32(0x20202020)
+def _word_likelihoods(words: Words, table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Relative to each word's likeliest language. The orders describe the same bytes, so their logs are averaged.
+
+    A word owns the n-grams that start from the space before it to its last letter. They are looked up a bounded
+    number at a time, as a text without spaces is a single word.
+    """
+    ends, logs = words.ends[chosen], np.zeros((len(chosen), table.shape[1]))
+    stops, step = np.cumsum(ends - words.starts[chosen] + 1), max(_CELLS_AT_A_TIME // table.shape[1], 1)
+    for start in range(0, stops[-1], step):
+        stop = min(start + step, stops[-1])
+        own = slice(np.searchsorted(stops, start, "right"), np.searchsorted(stops, stop) + 1)
+        sizes = np.diff(np.minimum(stops[own], stop), prepend=start)
+        grams = words.at_every_byte("<u4")[np.arange(start, stop) + np.repeat(ends[own] - stops[own], sizes)]
+        by_byte = sum(table.take(slots, axis=0) for slots in _gram_slots(grams, len(table).bit_length() - 1))
+        logs[own] += np.add.reduceat(by_byte, np.cumsum(sizes) - sizes)
+    logs = np.ascontiguousarray(logs.T) / len(_ORDERS)
+    return np.exp(np.maximum(logs - logs.max(axis=0), -30), dtype=np.float32)
+
+
+def _gram_slots(grams: np.ndarray, slot_bits: int) -> list[np.ndarray]:
+    """For each order, the slots of the n-grams that begin some groups of four bytes. Nothing but spaces gives slot 0.
+
+    What follows the end of a word is blanked, so a word has the same n-grams wherever it stands.
+    """
+    grams = grams ^ np.uint32(0x20202020)
+    for bits in (8, 16):
+        grams = np.where(grams & (0xFF << bits), grams, grams & ((1 << bits) - 1))
     return [(grams << (32 - 8 * order) >> (4 - order)) * np.uint32(0x9E3779B1) >> (32 - slot_bits) for order in _ORDERS]

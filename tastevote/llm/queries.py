@@ -120,10 +120,10 @@ def encode_documents(
     return sequence_digests(write_token_records(docs, tokenizer_file or default_tokenizer_file(), END_ID, output_dir))
 
 
-def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_languages(spark: SparkSession, data_dir: str, slot_bits: int = 16) -> DataFrame:
     """The languages of every document, from a model that has not seen a held-out quarter of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
-    model = train_language_model(docs.where(~held_out))
+    model = train_language_model(docs.where(~held_out), slot_bits)
     return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 

@@ -1,12 +1,26 @@
 """Languages and their shares, on invented languages."""
 
+import tracemalloc
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tastevote.llm.language_id import fit_mixtures, identify_languages, train_language_model
+from tastevote.llm import language_id
+from tastevote.llm.language_id import (
+    LanguageModel,
+    MixtureSettings,
+    WordEvidence,
+    fit_mixtures,
+    identify_languages,
+    select_languages,
+    train_language_model,
+)
 from tastevote.llm.queries import detect_languages, read_corpus_table
+from tastevote.llm.words import split_normalized
 from tests.helpers import frame, tuples
 from tests.llm.corpus import DOCS, SYLLABLES, Writer, assert_extras_survive, documents, odd_texts, with_clashing_columns
 
@@ -37,12 +51,75 @@ def test_mixtures_are_recovered_and_stray_words_ignored(spark, model):
 
 def test_expectation_maximization_finds_the_likeliest_shares():
     likelihoods = np.random.default_rng(1).random((2, 300)) ** np.array([[3], [4]])
-    shares, fit = fit_mixtures(likelihoods, np.array([300]), np.ones((2, 1)), 200)
+    evidence = WordEvidence(lambda words: likelihoods[:, words], np.arange(300), np.ones(300), np.zeros(300, int), 70)
+    shares, fit = fit_mixtures(evidence, np.ones((2, 1)), 200)
     grid = np.linspace(0, 1, 2001)
     fits = np.log(np.stack([grid, 1 - grid], axis=1) @ likelihoods).sum(axis=1)
     assert (shares[0, 0], fit[0]) == pytest.approx((grid[fits.argmax()], fits.max()), abs=1e-3)
 
 
+def grams_of(word):
+    padded = b" %b   " % word.encode()
+    return [padded[start : start + order] for order in (2, 3, 4) for start in range(len(padded) - 3)]
+
+
+def plain_mixture(text, counts):
+    """The shares in the best of all sets of languages, from n-grams that are not hashed."""
+
+    def log_likelihoods(word):
+        own = np.array([[counts[lang][gram] / totals[lang] for lang in counts] for gram in grams_of(word)])
+        return np.log(0.95 * own + 0.04 * own.mean(axis=1, keepdims=True) + 0.01 / 2**20).sum(axis=0) / 3
+
+    def fit(subset):
+        own, shares = likelihoods[:, subset], np.full(len(subset), 1 / len(subset))
+        for _ in range(100):
+            shares = (own * shares / (own @ shares)[:, None]).mean(axis=0)
+        penalty = (len(subset) - 1) * (12 + 0.1 * len(own))
+        return np.log(own @ shares).sum() - penalty, dict(zip(np.array(list(counts))[subset], shares))
+
+    totals = {lang: own.total() for lang, own in counts.items()}
+    logs = np.array([log_likelihoods(word) for word in text.split()])
+    likelihoods = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -30))
+    subsets = [list(subset) for size in (1, 2, 3) for subset in combinations(range(3), size)]
+    return max(map(fit, subsets), key=lambda result: result[0])[1]
+
+
+def test_the_chosen_set_is_the_best_of_all_subsets(spark):
+    samples, rng = {lang: Writer(1, lang).text(4000) for lang in SYLLABLES}, np.random.default_rng(4)
+    counts = {lang: Counter(gram for word in text.split() for gram in grams_of(word)) for lang, text in samples.items()}
+    sizes = [size for size in rng.choice([0, 1, 2, 3, 5, 40, 150], (40, 3)).tolist() if any(size)]
+    texts = [" ".join(Writer(sum(size), lang).text(n) for lang, n in zip(SYLLABLES, size)) for size in sizes]
+    roomy = train_language_model(frame(spark, [(text, lang) for lang, text in samples.items()], LABELLED), slot_bits=20)
+    found = [dict(row.languages) for row in identify_languages(documents(spark, texts), roomy).orderBy("doc_id").collect()]
+    assert found == [pytest.approx(plain_mixture(text, counts), abs=1e-3) for text in texts]
+    assert set(map(len, found)) == {1, 2, 3}
+
+
+def test_slices_that_are_scored_again_change_nothing(model, monkeypatch):
+    texts = [f"{Writer(3).text(70)} {Writer(3, 'cc').text(30)}", "", Writer(4, "bb").text(90).replace(" ", ""), "жило"]
+    words = split_normalized(pa.array(texts), digits=False)
+    whole, _ = select_languages(language_id._word_evidence(words, model), 3, MixtureSettings())
+    monkeypatch.setattr(language_id, "_CELLS_AT_A_TIME", 21)
+    monkeypatch.setattr(language_id, "_SLICES_HELD", 2)
+    sliced, _ = select_languages(language_id._word_evidence(words, model), 3, MixtureSettings())
+    np.testing.assert_allclose(sliced, whole, atol=1e-5)
+
+
+def test_twenty_megabytes_with_a_hundred_languages_fit_a_worker(model):
+    unrelated = np.random.default_rng(5).permuted(np.tile(model.log_probabilities, 33)[:, :97], axis=0)
+    hundred = LanguageModel(tuple(map(str, range(100))), np.hstack([model.log_probabilities, unrelated]))
+    text = f"{Writer(6).text(30_000)} " * 70 + f"{Writer(6, 'cc').text(10_000)} " * 70
+    tracemalloc.start()
+    try:
+        evidence = language_id._word_evidence(split_normalized(pa.array([text]), digits=False), hundred)
+        shares, _ = select_languages(evidence, 100, MixtureSettings())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(text.encode()) > 20e6 and peak < 400e6
+    assert shares[:3, 0] == pytest.approx([0.75, 0, 0.25], abs=0.01)
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(odd_texts()), (10, "😀 €"), (11, "µ"), (None, "жило"), (None, "жило")]
     result = identify_languages(with_clashing_columns(frame(spark, rows, DOCS)), model)
