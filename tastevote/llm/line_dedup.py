@@ -45,6 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: RunLength = RunLength()) ->
     """Cut the `repeated_runs` out of `text`, and add `n_removed_lines` and the `removed_runs`.
 
     Every row stays, even if no line is left of it. Null and empty texts, and rows without an id, are unchanged.
+    Input columns named like the two added ones are replaced.
     """
     runs = keep_only_result(docs.sparkSession, lambda: repeated_runs(docs, min_run))
     cuts = aggregate(runs, _DOCUMENT, runs="sort_array(collect_list(struct(first_line, last_line, source_doc_id)))")

@@ -55,7 +55,8 @@ def assign_positions(
 
     Null is a source like any other. Nothing is taken of texts that are null or have no words, nor of sources
     without a schedule. Repeated rows and rows without an id count one by one; those equal in source, id and size
-    are interchangeable. An empty table stays empty. Negative or missing weights are an error.
+    are interchangeable. An empty table stays empty. Negative or missing weights are an error. Input columns named
+    like the four added ones are replaced.
     """
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
     sized = docs.select(F.struct("*").alias("row"), "doc_id", F.expr(_SOURCE_KEY), size.alias("size"))
@@ -83,6 +84,7 @@ def in_training_order(placed: DataFrame, keep_unused: bool = False) -> DataFrame
     """One row for each of the `positions`, with its `epoch` from 0, range-sorted by `position`; ties by `doc_id`.
 
     With `keep_unused`, documents that the mix does not take follow at the end, with neither epoch nor position.
+    Input columns named `epoch` or `position` are replaced.
     """
     explode = F.posexplode_outer if keep_unused else F.posexplode
     copies = placed.drop("epoch", "position").select("*", explode("positions").alias("epoch", "position"))

@@ -77,7 +77,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, min_score: float = MIN_S
     """Add each whole text's `score`, the probability of good quality, and `predicted`: 1 from `min_score` up, else 0.
 
     Only the text is looked at and every row is scored alone, so nulls elsewhere and repeated rows do not matter, and
-    an empty table stays empty. Null and empty texts get the score of the intercept.
+    an empty table stays empty. Null and empty texts get the score of the intercept, and a very long text is scored
+    like any other, by the mean over its words. Input columns named `score` or `predicted` are replaced.
     """
     hash_bits = len(weights).bit_length() - 1
 

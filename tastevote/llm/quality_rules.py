@@ -65,7 +65,8 @@ def apply_quality_rules(docs: DataFrame, bands: CompressionBands = CompressionBa
 
     Every row is judged alone and on its whole text, so ids, ties and repeated rows do not matter, and an empty
     table stays empty. Null and empty texts have zero counts, no ratio and the verdict "empty". A ratio that equals
-    a limit passes.
+    a limit passes, and texts beyond the longest listed length get its band. Input columns named like the added ones
+    are replaced.
     """
 
     def measure(texts: pa.Array) -> dict:

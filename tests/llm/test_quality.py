@@ -3,16 +3,20 @@
 import base64
 import math
 import random
+import re
+import string
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tastevote.llm.quality_classifier import FtrlSettings, feature_slots, score_quality, train_quality_model
-from tastevote.llm.quality_rules import apply_quality_rules
+from tastevote.llm.quality_rules import CompressionBands, apply_quality_rules
 from tastevote.llm.queries import check_quality_rules, classify_quality, read_corpus_table
 from tastevote.llm.words import split_off_symbols
 from tests.helpers import frame, tuples
@@ -41,6 +45,36 @@ def test_counts_match_brute_force(spark):
     assert result.where("kept AND base_failed").isEmpty()
 
 
+def plain_compression(text):
+    def judge(data):
+        ratio, limits = len(zstandard.compress(data, 3)) / len(data), CompressionBands().limits
+        low, high = limits[-1][1:]
+        for shorter, longer in pairwise(limits):
+            if shorter[0] <= len(data) < longer[0]:
+                way = math.log(len(data) / shorter[0], longer[0] / shorter[0])
+                low, high = (first + way * (last - first) for first, last in zip(shorter[1:], longer[1:]))
+        return ratio, "ok" if low <= ratio <= high else "repetitive" if ratio < low else "incompressible"
+
+    if not (data := (text or "").encode()):
+        return None, 0, 0, "empty"
+    ratio, verdict = judge(data)
+    chunks = [data[: start + 1024][-1024:] for start in range(0, len(data), 1024) if len(data) > 1024]
+    odd = [own for _, own in map(judge, chunks) if own != "ok"]
+    if verdict == "ok" and 10 * len(odd) > 3 * len(chunks):
+        verdict = "repetitive" if 2 * odd.count("repetitive") >= len(odd) else "incompressible"
+    return ratio, len(chunks), len(odd), verdict
+
+
+def test_compression_verdicts_match_a_plain_version(spark):
+    writer, rng = Writer(6), random.Random(6)
+    makers = [writer.text, lambda size: "buy now " * size, lambda size: base64.b85encode(rng.randbytes(5 * size)).decode()]
+    mixes = (rng.choices(makers, [3, 1, 1], k=rng.randint(1, 4)) for _ in range(200))
+    texts = odd_texts() + [" ".join(make(rng.choice([3, 30, 300, 900])) for make in mix) for mix in mixes]
+    columns = ["doc_id", "compression_ratio", "n_chunks", "n_odd_chunks", "compression_verdict"]
+    results = [row[1:] for row in tuples(apply_quality_rules(documents(spark, texts)), *columns)]
+    assert results == list(map(plain_compression, texts)) and len({row[-1] for row in results}) == 4
+
+
 def test_bands_keep_prose_and_reject_both_extremes(spark):
     writer, noise = Writer(5), base64.encodebytes(random.Random(5).randbytes(6000)).decode()
     counter = " ".join(f"page {number} of the catalogue" for number in range(400))
@@ -96,6 +130,48 @@ def test_updates_follow_the_ftrl_rule(spark):
     assert np.count_nonzero(weights) == len(values)
 
 
+def plain_features(text):
+    """Spelled out rather than hashed."""
+
+    def kind(char):
+        return [char in own for own in (string.ascii_uppercase, string.digits, string.punctuation)]
+
+    words = [None, None, *re.findall(r"[A-Za-z0-9\x80-\U0010FFFF]+|[^A-Za-z0-9\x80-\U0010FFFF \t-\r]+", text or "")]
+    shapes = [None, None]
+    shapes += [(word in words[at : at + 2], *kind(word[0]), *kind(word[-1])) for at, word in enumerate(words[2:])]
+    grams = Counter(
+        (name, *values[end - size : end])
+        for end in range(3, len(words) + 1)
+        for name, values, size in (("word", words, 1), ("word", words, 2), ("shape", shapes, 2), ("shape", shapes, 3))
+    )
+    return {gram: uses / (len(words) - 2) for gram, uses in grams.items()} | {"intercept": 1.0}
+
+
+def test_scores_match_a_plain_classifier_without_hashing(spark):
+    settings, rng = FtrlSettings(hash_bits=20, epochs=2), random.Random(8)
+    pieces = ["take ", "Mino ", "ru, ", "été\n", "42 ", "### ", "BUY ", "x9|"]
+    texts = ["".join(rng.choices(pieces[:5] if key % 2 else pieces[2:], k=rng.randint(1, 30))) for key in range(60)]
+    labels, z, n = frame(spark, [(key, key % 2) for key in range(40)], LABELS), Counter(), Counter()
+
+    def weight(gram):
+        shrunk = math.copysign(max(abs(z[gram]) - settings.l1, 0), -z[gram])
+        return shrunk / ((settings.beta + math.sqrt(n[gram])) / settings.alpha + settings.l2)
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(gram) * value for gram, value in plain_features(text).items())))
+
+    for epoch in range(settings.epochs):
+        for key, label in labels.orderBy(F.xxhash64(F.lit(settings.seed), F.lit(epoch), "doc_id")).collect():
+            error = score(texts[key]) - label
+            for gram, value in plain_features(texts[key]).items():
+                grown = n[gram] + (error * value) ** 2
+                z[gram] += error * value - (math.sqrt(grown) - math.sqrt(n[gram])) / settings.alpha * weight(gram)
+                n[gram] = grown
+    docs = documents(spark, [*texts, None, "unseen words"])
+    scored = score_quality(docs, train_quality_model(docs, labels, settings)).collect()
+    assert [row.score for row in scored] == pytest.approx([score(row.text) for row in scored], abs=1e-5)
+
+
 def test_shards_learn_junk_made_of_unseen_words(spark):
     def examples(writer):
         junk = [text for _ in range(100) for text in (" ".join(writer.words(1) * 40), " | ".join(writer.words(40)))]
