@@ -2,7 +2,7 @@
 
 Spark deletes a job's shuffle files and broadcasts only once the coordinating JVM has collected their handles, which
 can take half an hour. That JVM also keeps the heap and the native memory of its busiest moment, and both count
-against the limit of its container.
+against the limit of its container. Set `spark.tastevote.housekeeping` to false to leave that JVM alone.
 """
 
 from __future__ import annotations

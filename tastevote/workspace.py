@@ -127,6 +127,6 @@ def _write_scratch(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, str
     if not scope:
         FileSystem(spark, folder).remove_at_exit(folder)
     # What led up to the table is garbage now. A local JVM runs the tasks too, and would only have to grow again.
-    if not _is_local(spark):
+    if not _is_local(spark) and spark.conf.get("spark.tastevote.housekeeping", "true").lower() == "true":
         _housekeeper.clean_up(spark)
     return spark.read.schema(rows.schema).parquet(folder), folder

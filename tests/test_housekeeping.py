@@ -27,3 +27,11 @@ def test_only_a_cluster_cleans_up_after_a_written_table(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     assert workspace.materialize(spark.range(3)).count() == 3
     housekeeper.clean_up.assert_called_once_with(spark)
+
+
+def test_a_setting_turns_the_clean_up_off(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(workspace, "_housekeeper", housekeeper := Mock())
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    set_conf("spark.tastevote.housekeeping", False)
+    workspace.materialize(spark.range(3))
+    housekeeper.clean_up.assert_not_called()
