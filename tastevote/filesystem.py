@@ -22,11 +22,12 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
-    def list_names(self, folder: str) -> list[str]:
+    def list_names(self, folder: str, only_folders: bool = False) -> list[str]:
         """Names of the entries in `folder`; none if it is missing."""
         if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))]
+        entries = self._hadoop.listStatus(self._path(folder))
+        return [entry.getPath().getName() for entry in entries if not only_folders or entry.isDirectory()]
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -26,6 +26,12 @@ def occurs_in(lists: pa.ChunkedArray, values: pa.ChunkedArray) -> np.ndarray:
     return pc.is_in(pc.list_flatten(lists), values).to_numpy()
 
 
+def places_in(sorted_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Where each of `ids` stands among some `sorted_ids`, or -1."""
+    places = np.minimum(np.searchsorted(sorted_ids, ids), len(sorted_ids) - 1)
+    return np.where(sorted_ids[places] == ids, places, -1)
+
+
 def positions_by_value(values: np.ndarray, keep: np.ndarray | None = None) -> Iterator[tuple]:
     """Each distinct value, rising, with the positions that hold it. The mask `keep` limits the positions."""
     positions = np.arange(len(values)) if keep is None else np.flatnonzero(keep)
@@ -127,6 +133,5 @@ def best_in_rows(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 
 def exclude(scores: np.ndarray, column_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> None:
     """Set the score of each (row, id) to -inf, where the sorted `column_ids` have that id."""
-    columns = np.minimum(np.searchsorted(column_ids, ids), len(column_ids) - 1)
-    present = column_ids[columns] == ids
-    scores[rows[present], columns[present]] = -np.inf
+    columns = places_in(column_ids, ids)
+    scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf

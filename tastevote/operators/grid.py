@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,25 @@ _MAX_TASKS = 1 << 17
 _TREE_WIDTH = 32
 
 
+class Strips(NamedTuple):
+    """How movies are dealt to `count` strips: by their hash, or to the strip that `packing` gives their hash slot."""
+
+    count: int
+    packing: tuple[int, ...] = ()
+
+
 @dataclass(frozen=True)
 class Grid:
     """`strips` by `shards` tasks."""
 
     strips: int
     shards: int
+    packing: tuple[int, ...] = ()
+
+    @classmethod
+    def over(cls, spark: SparkSession, strips: Strips, streamed_values: int) -> Grid:
+        """Like `sized`, for strips that have been laid out already."""
+        return replace(cls.sized(spark, strips.count, streamed_values), packing=strips.packing)
 
     @classmethod
     def sized(cls, spark: SparkSession, min_strips: float, streamed_values: int) -> Grid:
@@ -50,9 +64,11 @@ class Grid:
         shards_for_cores = min(cores // strips, streamed_values // _MIN_VALUES_PER_SHARD)
         return cls(strips, max(shards_for_size, shards_for_cores, 2 if strips == 1 else 1))
 
-    def strip_of(self, movie_id: str = "movie_id") -> str:
-        """SQL for the strip of a movie."""
-        return f"pmod(hash({movie_id}), {self.strips})"
+    def strip_of(self) -> str:
+        """SQL for the strip of a `movie_id`."""
+        if not self.packing:
+            return slot_of(self.strips)
+        return f"CAST(split('{','.join(map(str, self.packing))}', ',') AS ARRAY<INT>)[{slot_of(len(self.packing))}]"
 
     def scatter(self, rows: DataFrame, shard_key: str, strips: str | None = None) -> DataFrame:
         """Add `shard` and `strip`, with a copy of each row for every strip in the SQL array `strips`."""
@@ -95,12 +111,15 @@ class Grid:
         compute: Callable[[pa.Table, pa.Table], Iterable[Rows]],
         schema: str,
         condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
+        strips: str | None = None,
     ) -> DataFrame:
         """Call `compute` with each strip of `movies`, sorted by `movie_id`, and each chunk sent to it.
 
-        With `condense`, a task keeps a running summary of its results, and emits only that.
+        With `condense`, a task keeps a running summary of its results, and emits only that. With the SQL array
+        `strips`, a row of `movies` is held in those strips rather than in its own.
         """
-        held = self._copy_to_shards(movies).selectExpr("strip", "shard", "held", f"{_blank_row(scattered)} AS streamed")
+        copies = self._copy_to_shards(movies, f"explode({strips})" if strips else self.strip_of())
+        held = copies.selectExpr("strip", "shard", "held", f"{_blank_row(scattered)} AS streamed")
         streamed = scattered.selectExpr("strip", "shard", f"{_blank_row(movies)} AS held", "struct(*) AS streamed")
         cells = self._into_cells(held.union(streamed))
         output, chunk_bytes = _arrow_schema(schema), _size(movies.sparkSession, "bytesPerChunk")
@@ -118,9 +137,9 @@ class Grid:
         held_first = cells["held.movie_id"].asc_nulls_last()
         return _map_in_arrow(cells.select("held", "streamed").sortWithinPartitions(held_first), run, schema)
 
-    def _copy_to_shards(self, movies: DataFrame) -> DataFrame:
+    def _copy_to_shards(self, movies: DataFrame, strip: str) -> DataFrame:
         """A copy of each row for every shard, made in a tree so that no task writes more than a few."""
-        copies = movies.selectExpr(f"{self.strip_of()} AS strip", "0 AS shard", "struct(*) AS held")
+        copies = movies.selectExpr(f"{strip} AS strip", "0 AS shard", "struct(*) AS held")
         n_copies = 1
         while n_copies < self.shards:
             if n_copies > 1:
@@ -144,19 +163,23 @@ class Grid:
 
 
 def combine_in_place(
-    movies: DataFrame, few: pa.Table, width: int, compute: Callable[[pa.Table, pa.Table], Iterable[Rows]], schema: str
+    movies: DataFrame, few: pa.Table, compute: Callable[[pa.Table, pa.Table], Iterable[Rows]], schema: str
 ) -> DataFrame:
-    """Like `Grid.combine` for one small chunk, which travels to where `movies` lie. Strips have `width` movies."""
+    """Like `Grid.combine` for one small chunk, which travels to where `movies` lie. Each chunk of those is a strip."""
     output, chunk_bytes = _arrow_schema(schema), _size(movies.sparkSession, "bytesPerChunk")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _chunks(batches, chunk_bytes):
-            for start in range(0, len(table), width):
-                yield from _to_batches(compute(table.slice(start, width).sort_by("movie_id"), few), output)
+            yield from _to_batches(compute(table.sort_by("movie_id"), few), output)
 
     return _map_in_arrow(movies, run, schema)
 
 
+def slot_of(n_slots: int) -> str:
+    """SQL for the hash slot of a `movie_id`."""
+    return f"pmod(hash(movie_id), {n_slots})"
+
+
 def strip_capacity(spark: SparkSession) -> int:
     """How many values of the held matrix one task may keep in memory."""
     return _size(spark, "valuesPerStrip")

@@ -1,7 +1,8 @@
 """Exact top lists over every user and every movie that they have not rated.
 
-Each task scores its users against its strip of movies as a dense block and emits only the leaders of the
-block; a window then picks the overall leaders. The full user-by-movie matrix never exists as rows.
+Each task searches its strip of movies for its users and emits only the leaders; a window then picks the overall
+leaders. The full user-by-movie matrix never exists as rows. Short lists are found by `pruning`, which works out few of
+the scores. Long lists, lists per genre and audiences need most scores, and take them from dense blocks.
 """
 
 from __future__ import annotations
@@ -9,38 +10,46 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tastevote.functions.arrays import best_in_rows, exclude, flatten, owners, positions_by_value, split_rows
+from tastevote.functions.arrays import best_in_rows, exclude, flatten, owners, places_in, positions_by_value, split_rows
 from tastevote.functions.attributes import genre_names
 from tastevote.functions.scores import percentage, probability, rounded, smoothed_share
 from tastevote.operators.dataset import with_titles
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Rows, combine_in_place, strip_capacity
 from tastevote.operators.ordering import top_per_group
+from tastevote.operators.pruning import BLOCK_MOVIES, TopSearch
 from tastevote.operators.votes import Votes, collect_histories, opinion_matrix, vote_cells
 from tastevote.settings import LIST_LENGTH, MIN_PROBABILITY, SCORE_DECIMALS, SMOOTHING, check_smoothing
 from tastevote.workspace import materialize
 
 SCORES_PER_BLOCK = 1 << 17
+LIKE_SHARE_SMOOTHING = 2.0
 
 # A block must hold many more users than an audience does, or picking its leaders would discard little.
 _SCORES_PER_AUDIENCE_BLOCK = 1 << 21
 _FEW_HISTORY_ENTRIES = 50_000
+_N_FAVOURITES = 2 * BLOCK_MOVIES
+# Finding the favourites takes a job of its own, which pays once the scores have this many strips' worth of terms.
+_TERMS_WORTH_FAVOURITES = 64
 _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, log_odds DOUBLE"
 _BEST_MOVIE_FIRST = ["log_odds DESC", "movie_id"]
 
 
 @dataclass(frozen=True)
 class ListRules:
-    """How long a list may be, and how sure the model must be of each entry."""
+    """How long a list may be, and how sure the model must be of each entry: as a probability, and in log-odds."""
 
     length: int = LIST_LENGTH
     min_probability: float = MIN_PROBABILITY
     smoothing: float = SMOOTHING
+    min_score: float = -math.inf
 
     def __post_init__(self) -> None:
         check_smoothing(self.smoothing)
@@ -52,7 +61,7 @@ class ListRules:
     @property
     def min_log_odds(self) -> float:
         odds = self.min_probability / (1 - self.min_probability)
-        return math.log(odds) if odds else -math.inf
+        return max(math.log(odds) if odds else -math.inf, self.min_score)
 
 
 DEFAULT_RULES = ListRules()
@@ -84,7 +93,11 @@ def recommend(votes: Votes, rules: ListRules = DEFAULT_RULES, profiles: DataFram
     def pick(block: _Block) -> Iterator[Rows]:
         yield block.rows(*best_in_rows(block.log_odds, rules.length))
 
-    leaders = _map_blocks(votes, profiles, rules, pick, _SCORE_SCHEMA)
+    if rules.length > _N_FAVOURITES:
+        leaders = _map_blocks(votes, profiles, rules, pick, _SCORE_SCHEMA)
+    else:
+        search = partial(_search_strip, rules=rules, capacity=strip_capacity(votes.columns.sparkSession))
+        leaders = _map_strips(votes, profiles, search, _SCORE_SCHEMA, with_favourites=True)
     lists = top_per_group(leaders, ["user_id"], _BEST_MOVIE_FIRST, rules.length)
     return lists.withColumn("probability", probability())
 
@@ -166,33 +179,86 @@ def _map_blocks(
     block_size: int = SCORES_PER_BLOCK,
     condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
 ) -> DataFrame:
+    capacity = strip_capacity(votes.columns.sparkSession)
+
+    def compute(columns: pa.Table, users: pa.Table) -> Iterator[Rows]:
+        for block in _score_blocks(columns, users, rules, block_size, capacity):
+            yield from pick(block)
+
+    return _map_strips(votes, profiles, compute, schema, condense)
+
+
+def _map_strips(
+    votes: Votes,
+    profiles: DataFrame | None,
+    compute: Callable[[pa.Table, pa.Table], Iterable[Rows]],
+    schema: str,
+    condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
+    with_favourites: bool = False,
+) -> DataFrame:
+    """With favourites, every strip of a large job also holds the best-liked movies; `home` names their own."""
     if profiles is None:
         histories, n_entries = votes.histories, votes.extent.n_ratings
     else:
         histories, n_entries = collect_histories(profiles), profiles.count()
 
-    def compute(columns: pa.Table, users: pa.Table) -> Iterator[Rows]:
-        for block in _score_blocks(columns, users, rules, block_size):
-            yield from pick(block)
-
     if votes.is_stored and 0 < n_entries <= _FEW_HISTORY_ENTRIES:
         # A few logins should not cost a shuffle of the whole vote table.
-        few = histories.toArrow().combine_chunks()
-        width = max(strip_capacity(histories.sparkSession) // opinion_matrix(few).n_codes, 1)
-        return combine_in_place(votes.columns, few, width, compute, schema)
-    grid = votes.extent.grid_for_entries(n_entries)
-    return grid.combine(votes.columns, grid.scatter(histories, "user_id"), compute, schema, condense)
-
-
-def _score_blocks(columns: pa.Table, users: pa.Table, rules: ListRules, block_size: int) -> Iterator[_Block]:
-    histories = opinion_matrix(users)
-    terms = np.log((flatten(columns["high"]) + rules.smoothing) / (flatten(columns["low"]) + rules.smoothing))
-    terms_by_opinion = opinion_matrix(columns, like=histories).dense_transpose(terms)
-    weights = flatten(users["history_weights"]) if "history_weights" in users.column_names else None
+        return combine_in_place(votes.columns, histories.toArrow().combine_chunks(), compute, schema)
+    grid, columns, strips = votes.extent.grid_for_entries(n_entries), votes.columns, None
+    is_large = n_entries * votes.extent.n_targets > _TERMS_WORTH_FAVOURITES * strip_capacity(columns.sparkSession)
+    if with_favourites and is_large:
+        is_favourite = F.col("movie_id").isin(_favourites(votes))
+        columns = columns.withColumns({"home": F.expr(grid.strip_of()), "is_favourite": is_favourite})
+        strips = f"IF(is_favourite, sequence(0, {grid.strips - 1}), array(home))"
+    return grid.combine(columns, grid.scatter(histories, "user_id"), compute, schema, condense, strips)
+
+
+def _favourites(votes: Votes) -> list[int]:
+    """Movies that lead most lists, and so give high floors. At worst they take as much room as a strip's own."""
+    extent = votes.extent
+    if votes.is_stored:
+        # A column's highest counts are those of the movie's own raters.
+        movies = votes.columns.selectExpr("movie_id", "array_max(high) AS n_liked", "n_liked + array_max(low) AS n")
+    else:
+        movies = extent.answerable(aggregate(votes.ratings, ["movie_id"], n_liked="sum(liked)", n="count(*)"))
+    count = min(_N_FAVOURITES, strip_capacity(movies.sparkSession) // (2 * extent.n_movies))
+    best_liked = movies.orderBy(F.desc(smoothed_share("n_liked", "n", LIKE_SHARE_SMOOTHING)), "movie_id")
+    return [movie_id for (movie_id,) in best_liked.select("movie_id").take(count)]
+
+
+def _search_strip(columns: pa.Table, users: pa.Table, rules: ListRules, capacity: int) -> Iterator[Rows]:
+    histories, movie_ids, user_ids = opinion_matrix(users), columns["movie_id"].to_numpy(), users["user_id"].to_numpy()
+    seen = places_in(movie_ids, histories.vocabulary.to_numpy())[histories.codes >> 1]
+    listed = np.ones(len(columns), bool)
+    if "home" in columns.column_names:
+        listed = columns["home"].to_numpy() == users["strip"][0].as_py()
+    search = TopSearch(histories, _history_weights(users), rules.length, rules.min_log_odds)
+    found = search.run(opinion_matrix(columns, like=histories), _terms(columns, rules), seen, listed, capacity)
+    for rows, movies, log_odds in found:
+        yield {"user_id": user_ids[rows], "movie_id": movie_ids[movies], "log_odds": log_odds}
+
+
+def _score_blocks(
+    strip: pa.Table, users: pa.Table, rules: ListRules, block_size: int, capacity: int
+) -> Iterator[_Block]:
+    histories, weights = opinion_matrix(users), _history_weights(users)
     user_ids, seen_ids = users["user_id"].to_numpy(), flatten(users["history_ids"])
-    for rows in split_rows(np.argsort(user_ids), len(columns), block_size):
-        log_odds = histories.multiply(rows, terms_by_opinion, weights).round(SCORE_DECIMALS)
-        log_odds[log_odds < rules.min_log_odds] = -np.inf
-        entries, row = histories.entries(rows)
-        exclude(log_odds, columns["movie_id"].to_numpy(), row, seen_ids[entries])
-        yield _Block(user_ids[rows], columns, log_odds)
+    # A strip of sparse columns can be too wide to be made dense at once.
+    for part in split_rows(np.arange(len(strip)), histories.n_codes, capacity):
+        columns = strip.slice(part[0], len(part))
+        terms_by_opinion = opinion_matrix(columns, like=histories).dense_transpose(_terms(columns, rules))
+        for rows in split_rows(np.argsort(user_ids), len(columns), block_size):
+            log_odds = histories.multiply(rows, terms_by_opinion, weights).round(SCORE_DECIMALS)
+            log_odds[log_odds < rules.min_log_odds] = -np.inf
+            entries, row = histories.entries(rows)
+            exclude(log_odds, columns["movie_id"].to_numpy(), row, seen_ids[entries])
+            yield _Block(user_ids[rows], columns, log_odds)
+
+
+def _terms(columns: pa.Table, rules: ListRules) -> np.ndarray:
+    return np.log((flatten(columns["high"]) + rules.smoothing) / (flatten(columns["low"]) + rules.smoothing))
+
+
+def _history_weights(users: pa.Table) -> np.ndarray | None:
+    return flatten(users["history_weights"]) if "history_weights" in users.column_names else None

@@ -90,8 +90,7 @@ def _score_spans(
     check_smoothing(smoothing)
     if not 1 <= n_periods <= MAX_PERIODS:
         raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods, got {n_periods}")
-    counted = union_all(rows.select("movie_id") for rows in (spans, background) if rows is not None)
-    extent = Extent.of(counted, questions)
+    extent = Extent.of(spans, questions, background)
     grid, histories = extent.grid, voter_histories(spans, extent, since="tinyint(since)", until="tinyint(until)")
     tally, merge = partial(_tally_changes, n_periods=n_periods), partial(merge_columns, n_tags=2 * n_periods)
     changes = grid.reduce(scatter_voters(histories, grid), tally, merge, COLUMN_SCHEMA)

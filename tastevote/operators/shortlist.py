@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.scores import smoothed_share
 from tastevote.operators.frames import aggregate, broadcast_if_few
-from tastevote.operators.ranking import DEFAULT_RULES, ListRules, recommend
+from tastevote.operators.ranking import DEFAULT_RULES, LIKE_SHARE_SMOOTHING, ListRules, recommend
 from tastevote.operators.votes import Extent, count_measured
 from tastevote.reporting import report
 from tastevote.workspace import map_concurrently, materialize
@@ -19,7 +19,6 @@ from tastevote.workspace import map_concurrently, materialize
 RECALL = 0.92
 
 _MOVIES_PER_LIST_ENTRY = 12
-_LIKE_SHARE_SMOOTHING = 2.0
 _GROWTH = 4
 
 
@@ -34,12 +33,13 @@ def recommend_from_shortlist(ratings: DataFrame, rules: ListRules = DEFAULT_RULE
         lambda: ratings.selectExpr("count(*)", "count(DISTINCT user_id)").first(),
     ]
     movies, (n_ratings, n_users) = map_concurrently(ratings.sparkSession, lambda step: step(), steps)
-    best_liked = movies.orderBy(F.desc(smoothed_share("n_liked", "n", _LIKE_SHARE_SMOOTHING)), "movie_id")
+    best_liked = movies.orderBy(F.desc(smoothed_share("n_liked", "n", LIKE_SHARE_SMOOTHING)), "movie_id")
     n_movies, size = movies.count(), _MOVIES_PER_LIST_ENTRY * rules.length
     while True:
         size = min(size, n_movies)
         shortlist, better_half = (best_liked.limit(count).select("movie_id") for count in (size, size // 2))
-        lists = materialize(recommend(count_measured(Extent(n_ratings, n_movies, size, shortlist), ratings), rules))
+        extent = Extent(n_ratings, n_movies, size, shortlist, ratings)
+        lists = materialize(recommend(count_measured(extent, ratings), rules))
         settled = lists.join(broadcast_if_few(better_half, size), "movie_id", "left_semi")
         if size == n_movies or settled.count() >= recall * n_users * rules.length:
             report("Shortlist", {"movies scored": size, "of": n_movies})

@@ -10,10 +10,12 @@ The table is kept as one sparse *column* per target movie: parallel arrays `hist
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame
 
 from tastevote.functions.arrays import SparseRows, flatten, owners, positions_by_value
 from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
-from tastevote.operators.grid import Grid, Rows, strip_capacity
+from tastevote.operators.grid import Grid, Rows, Strips, strip_capacity
+from tastevote.operators.packing import estimated_cells, pack_strips, stored_cells
 from tastevote.workspace import map_concurrently, materialize
 
 CELL = ["history_movie_id", "history_liked", "movie_id"]
@@ -39,27 +42,49 @@ _MIN_STRIPS = 2
 _MIN_STRIP_WIDTH = 128
 _FEW_SHARDS = 4
 _NO_STRIP = -1
+# Sorting a term costs about as much as clearing and scanning this many codes.
+_CODES_PER_SORTED_TERM = 16
 
 
 @dataclass(frozen=True)
 class Extent:
-    """The size of a set of ratings, and the `targets`: those of its movies that get a vote column."""
+    """The size of a vote table and of the ratings around it. The `targets` are the movies that get a column.
+
+    The columns are counted from `ratings`, or taken from `stored` ones, or are the sum of both.
+    """
 
     n_ratings: int
     n_movies: int
     n_targets: int
     targets: DataFrame
+    ratings: DataFrame | None = None
+    stored: DataFrame | None = None
 
     @classmethod
-    def of(cls, ratings: DataFrame, wanted: DataFrame | None = None) -> Extent:
-        """Measure `ratings`. All their movies are targets, or only those that occur in `wanted`."""
-        movies = aggregate(ratings, ["movie_id"], n="count(*)")
+    def of(cls, ratings: DataFrame, wanted: DataFrame | None = None, stored: DataFrame | None = None) -> Extent:
+        """Measure `ratings` and any `stored` columns. All their movies are targets, or only those in `wanted`."""
+        counted = ratings.selectExpr("movie_id", "0L AS n_cells")
+        counted = counted if stored is None else counted.unionByName(stored_cells(stored))
+        movies = aggregate(counted, ["movie_id"], n="count(*)", n_cells="max(n_cells)")
         if wanted is None:
             movies = movies.selectExpr("*", "true AS is_target")
         else:
             movies = movies.join(wanted.selectExpr("movie_id", "true AS is_target").distinct(), "movie_id", "left")
-        totals = movies.selectExpr("coalesce(sum(n), 0)", "count(*)", "count(is_target)").first()
-        return cls(*totals, movies.where("is_target").select("movie_id"))
+        totals = movies.selectExpr("coalesce(sum(n), 0)", _n_movies("n_cells"), "count(is_target)").first()
+        return cls(*totals, movies.where("is_target").select("movie_id"), ratings, stored)
+
+    @cached_property
+    def strips(self) -> Strips:
+        """Strips that fit in memory. Unless a few would do even if no cell were empty, they are packed by size."""
+        spark = self.targets.sparkSession
+        preferred = min(_PREFERRED_STRIPS, spark.sparkContext.defaultParallelism, self.n_targets / _MIN_STRIP_WIDTH)
+        at_least, capacity = math.ceil(max(preferred, _MIN_STRIPS)), strip_capacity(spark)
+        if (if_dense := math.ceil(2 * self.n_movies * self.n_targets / capacity)) <= _PREFERRED_STRIPS:
+            return Strips(max(if_dense, at_least))
+        sources = (estimated_cells, self.ratings), (stored_cells, self.stored)
+        sizes = self.answerable(union_all(measure(rows) for measure, rows in sources if rows is not None))
+        sizes = aggregate(sizes, ["movie_id"], n_cells=f"least(sum(n_cells), {2 * self.n_movies})")
+        return pack_strips(sizes, capacity, at_least)
 
     @cached_property
     def grid(self) -> Grid:
@@ -67,11 +92,8 @@ class Extent:
         return self.grid_for_entries(self.n_ratings)
 
     def grid_for_entries(self, n_history_entries: int) -> Grid:
-        """A grid for histories of that total length, whose strips fit in memory even if no cell is empty."""
-        spark = self.targets.sparkSession
-        needed = 2 * self.n_movies * self.n_targets / strip_capacity(spark)
-        preferred = min(_PREFERRED_STRIPS, spark.sparkContext.defaultParallelism, self.n_targets / _MIN_STRIP_WIDTH)
-        return Grid.sized(spark, max(needed, preferred, _MIN_STRIPS), n_history_entries)
+        """A grid for histories of that total length."""
+        return Grid.over(self.targets.sparkSession, self.strips, n_history_entries)
 
     def grid_for_questions(self, questions: DataFrame) -> Grid:
         """A grid for the askers' histories. Every shard needs a copy of the votes, so few askers get few shards."""
@@ -94,11 +116,6 @@ class Votes:
     extent: Extent
     is_stored: bool = False
 
-    def asked_about(self, questions: DataFrame) -> Votes:
-        """Only the columns of the movies in `questions`, so that no others are shuffled."""
-        movies = self.extent.answerable(questions).select("movie_id").distinct()
-        return replace(self, columns=replace(self.extent, targets=movies).answerable(self.columns))
-
     def materialized(self) -> Votes:
         """Count now and keep the result, for callers that score more than once."""
         parts = [self.histories, self.columns, self.extent.targets]
@@ -123,10 +140,12 @@ def count_measured(extent: Extent, ratings: DataFrame, weight: str | None = None
     return Votes(ratings, histories.drop("history_strips"), _tally(histories, extent.grid), extent)
 
 
-def stored_votes(columns: DataFrame, ratings: DataFrame) -> Votes:
-    """Stored vote columns, ready to score the users whose whole histories are `ratings`. No vote is counted."""
-    n_ratings, n_movies = map_concurrently(ratings.sparkSession, lambda rows: rows.count(), [ratings, columns])
-    extent = Extent(n_ratings, n_movies, n_movies, columns.select("movie_id"))
+def stored_votes(columns: DataFrame, ratings: DataFrame, is_selection: bool = False) -> Votes:
+    """Stored vote columns, all or a selection, ready to score the users whose whole histories are `ratings`."""
+    n_movies = _n_movies("size(history_liked)") if is_selection else "count(*)"
+    steps = [ratings.count, columns.selectExpr(n_movies, "count(*)").first]
+    n_ratings, sizes = map_concurrently(ratings.sparkSession, lambda step: step(), steps)
+    extent = Extent(n_ratings, *sizes, columns.select("movie_id"), stored=columns)
     return Votes(ratings, collect_histories(ratings), columns, extent, is_stored=True)
 
 
@@ -136,11 +155,20 @@ def vote_changes(old_ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
     return vote_cells(changes).where("n_high != 0 OR n_low != 0")
 
 
-def revised_columns(columns: DataFrame, old_ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
-    """Stored vote columns after some users' whole histories go from old to new. Only those users are counted."""
-    extent = Extent.of(union_all(rows.select("movie_id") for rows in (columns, old_ratings, new_ratings)))
-    parts = columns.unionByName(_column_changes(old_ratings, new_ratings, extent))
-    return extent.grid.merge(parts, merge_columns, COLUMN_SCHEMA).where("size(history_ids) > 0")
+def revised_columns(
+    columns: DataFrame, old_ratings: DataFrame, new_ratings: DataFrame, targets: DataFrame | None = None
+) -> DataFrame:
+    """Stored vote columns after some users' whole histories go from old to new. Only those users are counted.
+
+    `columns` must include those of all movies in the histories, or else of all that are among `targets`.
+    """
+    either = union_all(rows.select("user_id", "movie_id", "liked") for rows in (old_ratings, new_ratings))
+    steps = [
+        lambda: _column_changes(old_ratings, new_ratings, Extent.of(either, targets)),
+        lambda: Extent.of(either, targets, stored=columns),
+    ]
+    changes, extent = map_concurrently(columns.sparkSession, lambda step: step(), steps)
+    return extent.grid.merge(columns.unionByName(changes), merge_columns, COLUMN_SCHEMA).where("size(history_ids) > 0")
 
 
 def vote_cells(columns: DataFrame) -> DataFrame:
@@ -217,12 +245,18 @@ def column_counts(columns: pa.Table) -> dict[str, np.ndarray]:
 
 def sum_into_column(movie_id: int, matrix: SparseRows, blocks: Iterable[Terms]) -> Rows:
     """One vote column, from blocks of terms that are addressed by the codes of `matrix`."""
-    sums = defaultdict(lambda: np.zeros(matrix.n_codes))
-    for codes, terms in blocks:
+    blocks, own_codes = iter(blocks), None
+    leading = list(islice(blocks, 2))
+    if len(leading) == 1 and len(leading[0][0]) * _CODES_PER_SORTED_TERM < matrix.n_codes:
+        # A short column is summed over its own codes, so that its cost does not grow with the catalogue.
+        own_codes, renumbered = np.unique(leading[0][0], return_inverse=True)
+        leading = [(renumbered, leading[0][1])]
+    sums = defaultdict(lambda: np.zeros(matrix.n_codes if own_codes is None else len(own_codes)))
+    for codes, terms in chain(leading, blocks):
         for name, values in terms.items():
             np.add.at(sums[name], codes, values.astype(np.float64, copy=False))
     used = np.flatnonzero(np.logical_or.reduce([values != 0 for values in sums.values()]))
-    history_ids, tags = matrix.decode(used)
+    history_ids, tags = matrix.decode(used if own_codes is None else own_codes[used])
     counts = {name: [values[used]] for name, values in sums.items()}
     return {"movie_id": [movie_id], "history_ids": [history_ids], "history_liked": [tags], **counts}
 
@@ -248,6 +282,11 @@ def tally_strip(histories: pa.Table, matrix: SparseRows, terms_of: Callable[...,
         yield sum_into_column(movie_id, matrix, (terms_of(entries, votes[vote]) for votes, entries, vote in blocks))
 
 
+def _n_movies(n_cells: str) -> str:
+    """A SQL aggregate over one row per movie. A few stored columns can speak of many more movies than have a row."""
+    return f"greatest(count(*), ceil(max({n_cells}) / 2))"
+
+
 def _column_changes(old_ratings: DataFrame, new_ratings: DataFrame, extent: Extent) -> DataFrame:
     withdrawn = voter_histories(old_ratings, extent, history_weights="-1Y")
     cast = voter_histories(new_ratings, extent, history_weights="1Y")

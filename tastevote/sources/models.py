@@ -9,12 +9,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS
+from tastevote.operators.frames import aggregate, union_all
 from tastevote.operators.visitors import most_rated_movies, rater_counts
 from tastevote.operators.votes import Votes, count_votes, revised_columns, stored_votes
 from tastevote.settings import DEFAULT_SETTINGS, SURVEY_LENGTH, ModelSettings
-from tastevote.sources.store import Append, Change, Snapshot, hash_partition, open_snapshot, publish
+from tastevote.sources.store import (
+    Append,
+    Change,
+    Rewrite,
+    Snapshot,
+    hash_partition,
+    open_snapshot,
+    publish,
+    sized_partition,
+)
 from tastevote.workspace import map_concurrently, materialize
 
+_MIN_VOTE_PARTITIONS = 16
+_VOTE_PARTITIONS_PER_STRIP = 2
 _COLUMN_TYPES = {
     "ratings": {
         "user_id": "bigint",
@@ -57,15 +69,24 @@ class Model:
         """The ids of the users that the model knows."""
         return self.ratings.select("user_id").distinct()
 
+    @property
+    def training_ratings(self) -> DataFrame:
+        """The ratings without those that newcomers added."""
+        return self.ratings.where("source = 'model'")
+
     @property
     def rater_counts(self) -> DataFrame:
         """How many training ratings each movie has. Newcomers do not count, so they never change the survey."""
-        return rater_counts(self.ratings.where("source = 'model'"))
+        return rater_counts(self.training_ratings)
 
     def survey(self, length: int = SURVEY_LENGTH) -> DataFrame:
         """The movies to ask newcomers about."""
         return most_rated_movies(self.rater_counts, length)
 
+    def ratings_of(self, users: DataFrame) -> DataFrame:
+        """The ratings of the users in the column `user_id`."""
+        return self.ratings.join(users.select("user_id").distinct(), "user_id", "left_semi")
+
     def titled_ratings(self) -> DataFrame:
         """All ratings with their movie's title exactly as in the catalogue."""
         return self.ratings.join(self.titles, "movie_id", "left").select(*RATING_COLUMNS, "title", "source")
@@ -73,7 +94,10 @@ class Model:
 
 @dataclass(frozen=True)
 class SavedModel(Model):
-    """A model that answers from its stored `vote_columns`. Its ratings are partitioned by user."""
+    """A model that answers from its stored `vote_columns`.
+
+    Its ratings are sorted by user and its votes partitioned by movie, so a question reads little more than it is about.
+    """
 
     vote_columns: DataFrame
     snapshot: Snapshot = field(repr=False)
@@ -83,10 +107,26 @@ class SavedModel(Model):
         is_stored = "rater_counts" in self.snapshot.tables
         return self.snapshot.table("rater_counts") if is_stored else super().rater_counts
 
+    @property
+    def calibration(self) -> DataFrame:
+        """The steps that turn the model's scores into calibrated probabilities."""
+        if "calibration" not in self.snapshot.tables:
+            raise ModelError(f"The model at {self.snapshot.location} is not calibrated. Run calibrate_saved_model.")
+        return self.snapshot.table("calibration")
+
+    def survey(self, length: int = SURVEY_LENGTH) -> DataFrame:
+        """The first movies of a survey that was stored with the model, or else the most-rated ones."""
+        if "survey" not in self.snapshot.tables:
+            return super().survey(length)
+        return self.snapshot.table("survey").where(f"rank <= {length:d}").select("rank", "movie_id", "n_ratings")
+
     def ratings_of(self, users: DataFrame) -> DataFrame:
-        """The ratings of the users in the column `user_id`, read from their partitions only."""
-        ids = users.select("user_id").distinct()
-        return self.snapshot.table("ratings", touched_by=users).join(ids, "user_id", "left_semi")
+        """The ratings of the users in the column `user_id`."""
+        return self.snapshot.lookup("ratings", "user_id", users)
+
+    def columns_of(self, movies: DataFrame) -> DataFrame:
+        """The vote columns of the movies in the column `movie_id`."""
+        return self.snapshot.lookup("votes", "movie_id", movies)
 
     def votes_for(self, profiles: DataFrame) -> Votes:
         """The votes with which to make lists for stored or materialized `profiles`: some users' whole histories."""
@@ -94,7 +134,16 @@ class SavedModel(Model):
 
     def votes_on(self, pairs: DataFrame) -> Votes:
         """The votes and histories with which to score some user-movie pairs."""
-        return self.votes_for(self.ratings_of(pairs)).asked_about(pairs)
+        readers = [self.columns_of, self.ratings_of]
+        columns, ratings = map_concurrently(pairs.sparkSession, lambda read: read(pairs), readers)
+        return stored_votes(columns, ratings, is_selection=True)
+
+    def votes_on_test(self, test: DataFrame) -> Votes:
+        """Like `votes_on` for rows that the model is supposed to have held out."""
+        votes = self.votes_on(test)
+        if not votes.ratings.join(test, PAIR, "left_semi").isEmpty():
+            raise ModelError("The model was trained on rows of this test side, so the data has changed. Train again.")
+        return votes
 
 
 def save_model(model: Model, model_dir: str | None, reports: Mapping[str, Change] | None = None) -> Snapshot:
@@ -103,8 +152,12 @@ def save_model(model: Model, model_dir: str | None, reports: Mapping[str, Change
     _check_columns("ratings", model.ratings, "The model")
     _check_columns("titles", model.titles, "The model")
     votes, _ = map_concurrently(spark, lambda step: step(model.ratings), [count_votes, _refuse_repeated_pairs])
-    ratings = Append(model.ratings, hash_partition(spark, "user_id"))
-    tables = {"votes": votes.columns, "ratings": ratings, "titles": model.titles, "rater_counts": model.rater_counts}
+    tables = {
+        "votes": vote_table(votes),
+        "ratings": Append(model.ratings, sized_partition(spark, "user_id", votes.extent.n_ratings), "user_id"),
+        "titles": model.titles,
+        "rater_counts": model.rater_counts,
+    }
     return publish(spark, model_dir, {**tables, **(reports or {})}, {"settings": asdict(model.settings)})
 
 
@@ -136,16 +189,59 @@ def read_model(snapshot: Snapshot) -> SavedModel:
 def add_survey_ratings(
     snapshot: Snapshot, ratings: DataFrame, reports: Mapping[str, DataFrame] | None = None
 ) -> Snapshot:
-    """Publish a saved model with more labelled ratings. Only the votes of their users are counted."""
+    """Publish a saved model with more labelled ratings.
+
+    Only the votes of their users are counted, and only the partitions of those users' movies are written anew.
+    """
     rows = ratings.selectExpr(*PAIR, "rating", "CAST(NULL AS BIGINT) AS rated_at", "liked", "'survey' AS source")
     _check_columns("ratings", rows, "The addition")
     model = read_model(snapshot)
     before = materialize(model.ratings_of(rows))
     _refuse_repeated_pairs(before.unionByName(rows))
-    votes = revised_columns(model.vote_columns, before, before.unionByName(rows))
+    votes = vote_revision(before, before.unionByName(rows))
     return snapshot.commit({"ratings": Append(rows), "votes": votes, **(reports or {})})
 
 
+def erase_users(snapshot: Snapshot, keep: DataFrame) -> Snapshot:
+    """Publish a saved model without any trace of the users whose `user_id` is not in `keep`.
+
+    Their rows leave every table that has that column, and their votes are withdrawn, all in one version. So whatever
+    stops or repeats a run, no vote is withdrawn twice. `erased_counts` has each affected movie's `n_erased` ratings.
+    """
+    model = read_model(snapshot)
+    tables = {name: snapshot.table(name) for name, entry in snapshot.tables.items() if "schema" in entry}
+    personal = {name: rows for name, rows in tables.items() if "user_id" in rows.columns}
+    named = union_all(rows.select("user_id") for rows in personal.values()).dropna().distinct()
+    closed = materialize(named.join(keep.select("user_id"), "user_id", "left_anti"))
+    erased = materialize(model.ratings_of(closed))
+
+    def without_closed(rows: DataFrame) -> DataFrame:
+        return rows.join(closed, "user_id", "left_anti").select(*rows.columns)
+
+    lost = rater_counts(erased.where("source = 'model'")).selectExpr("movie_id", "-n_ratings AS n_ratings")
+    counts = aggregate(model.rater_counts.unionByName(lost), ["movie_id"], n_ratings="sum(n_ratings)")
+    changes = {
+        **{name: Rewrite(rows.join(closed, "user_id", "left_semi"), without_closed) for name, rows in personal.items()},
+        "votes": vote_revision(erased, erased.limit(0)),
+        "rater_counts": counts.where("n_ratings > 0"),
+        "titles": model.titles.join(counts.where("n_ratings > 0"), "movie_id", "left_semi"),
+        "erased_counts": aggregate(erased, ["movie_id"], n_erased="count(*)"),
+    }
+    return snapshot.commit(changes)
+
+
+def vote_table(votes: Votes) -> Append:
+    """How to store counted votes: in partitions by movie that are each a fraction of a strip."""
+    n_partitions = max(_VOTE_PARTITIONS_PER_STRIP * votes.extent.strips.count, _MIN_VOTE_PARTITIONS)
+    return Append(votes.columns, hash_partition("movie_id", n_partitions), "movie_id")
+
+
+def vote_revision(old_ratings: DataFrame, new_ratings: DataFrame) -> Rewrite:
+    """How stored votes change when some users' whole histories, stored or materialized, go from old to new."""
+    touched = old_ratings.select("movie_id").union(new_ratings.select("movie_id"))
+    return Rewrite(touched, lambda columns: revised_columns(columns, old_ratings, new_ratings))
+
+
 def _check_columns(name: str, rows: DataFrame, subject: str) -> None:
     if dict(rows.dtypes) != _COLUMN_TYPES[name]:
         raise ModelError(f"{subject} has {name} with columns {dict(rows.dtypes)}; expected {_COLUMN_TYPES[name]}.")

@@ -4,13 +4,15 @@ A run writes its rows to new folders under `<location>/data` and then adds one n
 `<location>/versions`, which says what folders make up each table. Readers follow the highest manifest.
 So a stopped run leaves the earlier output readable, a rerun replaces it, and nothing is ever overwritten.
 
-A table that grows by small additions can be partitioned, by day or by a hash of its key. Then an addition reads,
-writes and compacts only the partitions that it touches.
+A table can be partitioned, by day or by a hash of its key, so that a change writes only the partitions that it
+touches. It can also be sorted by an id, so that a lookup reads only the pages that hold its ids. Reads are narrowed by
+plain filters, which Spark turns into partition pruning and Parquet's data skipping.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections import Counter
@@ -27,29 +29,48 @@ from tastevote.filesystem import FileSystem
 from tastevote.operators.frames import upserted
 from tastevote.operators.ordering import latest_per_key
 from tastevote.reporting import log
+from tastevote.sources.skipping import few_keys, is_among, writer_options
 from tastevote.workspace import map_concurrently, output_folder
 
 _MANIFEST_NAME = re.compile(r"[0-9]{10}\.json")
 _VERSION = "_version"
 _PARTITION = "_partition"
 _COMPACT_AFTER = 16
+_ROWS_PER_BUCKET = 1 << 26
+_MAX_BUCKETS = 1 << 12
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to a table. The `partition`, SQL for an integer, is fixed when the table is first written."""
+    """Add `rows` to a table.
+
+    The first write fixes its layout: a `partition`, SQL for an integer, and an integer column to be `sorted_by`.
+    """
 
     rows: DataFrame
     partition: str | None = None
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or replace `rows` by `keys`, which must determine any `partition`. Only these rows are written."""
+    """Insert or replace `rows` by `keys`, which must determine the table's layout. Only these rows are written."""
 
     rows: DataFrame
     keys: Sequence[str]
     partition: str | None = None
+    sorted_by: str | None = None
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Replace the partitions into which `touched_by` falls by what `revise` makes of their rows.
+
+    The files of all other partitions stay as they are. A table without partitions is rewritten whole.
+    """
+
+    touched_by: DataFrame
+    revise: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -60,18 +81,28 @@ class Export:
 
 
 # A plain DataFrame replaces the table.
-Change = DataFrame | Append | Upsert | Export
+Change = DataFrame | Append | Upsert | Rewrite | Export
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables and properties of one published version. Version 0 is the empty location."""
+    """The tables and properties of one published version. Version 0 is the empty location.
+
+    `own_folders` are those that were written by the commits which led to this object.
+    """
 
     spark: SparkSession
     location: str
     version: int = 0
     tables: Mapping[str, dict] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
+    own_folders: frozenset[str] = frozenset()
+    _scans: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @property
+    def used_folders(self) -> set[str]:
+        """The folders of all tables, relative to the location."""
+        return {folder for entry in self.tables.values() for folder in entry["folders"]}
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files."""
@@ -81,24 +112,30 @@ class Snapshot:
 
     def table(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
         """The rows of a table in this version, or only those in the partitions into which `touched_by` falls."""
-        folders, entry = self.folders(name), self.tables[name]
-        if "schema" not in entry:
-            raise ValueError(f"'{name}' is not a table. Its files are in {folders[0]}.")
-        if touched_by is not None and entry.get("partition"):
-            wanted = {str(value) for (value,) in touched_by.selectExpr(entry["partition"]).distinct().collect()}
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not (keys := entry["keys"]):
-            return self._read(name, folders)
-        oldest = set({_partition_of(folder): folder for folder in reversed(folders)}.values())
-        rows = self._read(name, sorted(oldest))
-        if updates := [folder for folder in folders if folder not in oldest]:
-            rows = upserted(rows, latest_per_key(self._read(name, updates), keys, [_VERSION]), keys)
-        return rows.drop(_VERSION)
+        if touched_by is None or not self.tables.get(name, {}).get("partition"):
+            return self._current_rows(name, lambda rows: rows)
+        wanted = is_among(_PARTITION, self._partitions_of(name, touched_by))
+        return self._current_rows(name, lambda rows: rows.where(wanted))
+
+    def lookup(self, name: str, key: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table whose integer column `key`, which must determine any partition, occurs in `wanted`.
+
+        Up to `spark.tastevote.maxLookupKeys` keys are pushed into the scan. More are joined to the whole table.
+        """
+        keys, partition = wanted.select(key).dropna(), self.tables.get(name, {}).get("partition")
+        if (found := few_keys(keys.selectExpr(key, f"{partition or 0} AS {_PARTITION}"))) is None:
+            return self._current_rows(name, lambda rows: rows.join(keys.distinct(), key, "left_semi")[rows.columns])
+        conditions = [is_among(column, (row[column] for row in found)) for column in (key, _PARTITION)]
+        return self._current_rows(name, lambda rows: rows.where(" AND ".join(conditions[: 2 if partition else 1])))
 
     def table_or_empty(self, name: str, like: DataFrame, touched_by: DataFrame | None = None) -> DataFrame:
         """Like `table`, but no rows with the columns of `like` if it has not been published yet."""
         return self.table(name, touched_by) if name in self.tables else like.limit(0)
 
+    def lookup_or_empty(self, name: str, key: str, wanted: DataFrame) -> DataFrame:
+        """Like `lookup`, but no rows with the columns of `wanted` if the table has not been published yet."""
+        return self.lookup(name, key, wanted) if name in self.tables else wanted.limit(0)
+
     def commit(self, changes: Mapping[str, Change], properties: Mapping[str, Any] | None = None) -> Snapshot:
         """Publish the next version. Tables and properties that are not mentioned carry over."""
         version, run = self.version + 1, uuid.uuid4().hex[:12]
@@ -112,42 +149,76 @@ class Snapshot:
         files.create_text(draft, json.dumps(manifest))
         files.rename(draft, f"{self.location}/versions/{version:010d}.json")
         log.info("Published %s as version %d of %s", ", ".join(changes), version, self.location)
-        return Snapshot(self.spark, self.location, version, **manifest)
+        written = {folder for entry in entries for folder in entry["folders"]} - self.used_folders
+        return Snapshot(self.spark, self.location, version, **manifest, own_folders=self.own_folders | written)
+
+    def _current_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        folders, entry = self.folders(name), self.tables[name]
+        if "schema" not in entry:
+            raise ValueError(f"'{name}' is not a table. Its files are in {folders[0]}.")
+        if not (keys := entry["keys"]):
+            return narrow(self._read(name, folders)).drop(_PARTITION)
+        oldest = set({_partition_of(folder): folder for folder in reversed(folders)}.values())
+        rows = narrow(self._read(name, sorted(oldest)))
+        if updates := [folder for folder in folders if folder not in oldest]:
+            rows = upserted(rows, latest_per_key(narrow(self._read(name, updates)), keys, [_VERSION]), keys)
+        return rows.drop(_VERSION, _PARTITION)
 
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        """A scan lists its files when it is made, so a long-lived snapshot makes each only once."""
+        schema, reader = StructType.fromJson(self.tables[name]["schema"]), self.spark.read
+        if self.tables[name].get("partition"):
+            schema.add(_PARTITION, "long")
+            reader = reader.options(basePath=self.location, ignoreInvalidPartitionPaths=True)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(part.dataType).alias(part.name) for part in schema))
-        return self.spark.read.schema(schema).parquet(*paths)
+        if tuple(paths) not in self._scans:
+            self._scans[tuple(paths)] = reader.schema(schema).parquet(*paths)
+        return self._scans[tuple(paths)]
+
+    def _partitions_of(self, name: str, rows: DataFrame) -> set[int | None]:
+        if not (partition := self.tables[name].get("partition")):
+            return {None}
+        return {value for (value,) in rows.selectExpr(partition).distinct().collect()}
 
     def _apply(self, name: str, change: Change, run: str) -> dict:
-        entry, folder = self.tables.get(name, {}), self._new_folder(name, 0, run)
+        entry, folder = self.tables.get(name), self._new_folder(name, 0, run)
         if isinstance(change, Export):
             change.write(f"{self.location}/{folder}")
             return {"folders": [folder]}
         if isinstance(change, DataFrame):
-            entry, change = {}, Append(change)
-        keys = list(change.keys) if isinstance(change, Upsert) else entry.get("keys", [])
-        rows = change.rows.withColumn(_VERSION, F.lit(self.version + 1)) if keys else change.rows
-        partition = entry.get("partition") if entry else change.partition and f"coalesce({change.partition}, -1)"
-        folders = (self._compacted(name, run) if entry else []) + self._write(rows, folder, partition)
-        return {"folders": folders, "schema": rows.schema.jsonValue(), "keys": keys, "partition": partition}
-
-    def _write(self, rows: DataFrame, folder: str, partition: str | None) -> list[str]:
-        path = f"{self.location}/{folder}"
+            entry, change = None, Append(change)
+        if isinstance(change, Rewrite):
+            touched = self._partitions_of(name, change.touched_by)
+            kept = [folder for folder in entry["folders"] if _partition_of(folder) not in touched]
+            wanted = "true" if None in touched else is_among(_PARTITION, touched)
+            rows = change.revise(self._current_rows(name, lambda stored: stored.where(wanted)))
+        else:
+            rows, kept = change.rows, self._compacted(name, run) if entry else []
+            partition = change.partition and f"coalesce({change.partition}, -1)"
+            entry = entry or {"keys": [], "partition": partition, "sorted_by": change.sorted_by}
+        keys = list(change.keys) if isinstance(change, Upsert) else entry["keys"]
+        rows = rows.withColumn(_VERSION, F.lit(self.version + 1)) if keys else rows
+        folders = kept + self._write(rows, folder, entry)
+        return {**entry, "folders": folders, "schema": rows.schema.jsonValue(), "keys": keys}
+
+    def _write(self, rows: DataFrame, folder: str, entry: Mapping) -> list[str]:
+        path, partition, key = f"{self.location}/{folder}", entry.get("partition"), entry.get("sorted_by")
+        options = writer_options(key) if key else {}
         if not partition:
-            rows.write.parquet(path)
+            (rows.orderBy(key) if key else rows).write.options(**options).parquet(path)
             return [folder]
         spread = rows.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION)
-        spread.write.partitionBy(_PARTITION).parquet(path)
-        return [f"{folder}/{name}" for name in FileSystem(self.spark, path).list_names(path) if _partition_of(name)]
+        spread = spread.sortWithinPartitions(_PARTITION, key) if key else spread
+        spread.write.options(**options).partitionBy(_PARTITION).parquet(path)
+        return [f"{folder}/{name}" for name in FileSystem(self.spark, path).list_names(path) if _PARTITION in name]
 
     def _compacted(self, name: str, run: str) -> list[str]:
         """Merge a partition's folders of one level into one of the next, whenever there are enough of them.
 
         So the number of folders, and how often a row is rewritten, grow with the logarithm of the number of additions.
         """
-        folders, keys, partition = (self.tables[name].get(part) for part in ("folders", "keys", "partition"))
+        folders, keys = self.tables[name]["folders"], self.tables[name]["keys"]
         for level in count():
             peers = [folder for folder in folders if f"/level-{level}/" in folder]
             n_peers = Counter(map(_partition_of, peers))
@@ -156,16 +227,22 @@ class Snapshot:
             rows = self._read(name, [f"{self.location}/{folder}" for folder in sorted(due)])
             merged = latest_per_key(rows, keys, [_VERSION]) if keys else rows
             folders = [folder for folder in folders if folder not in due]
-            folders += self._write(merged, self._new_folder(name, level + 1, run), partition)
+            folders += self._write(merged, self._new_folder(name, level + 1, run), self.tables[name])
 
     def _new_folder(self, name: str, level: int, run: str) -> str:
         return f"data/{name}/level-{level}/{self.version + 1}-{run}"
 
 
-def hash_partition(spark: SparkSession, id_column: str) -> str:
-    """A `partition` for tables that are looked up by an id: `spark.tastevote.storeBuckets`, or one bucket per core."""
-    n_buckets = spark.conf.get("spark.tastevote.storeBuckets", None) or spark.sparkContext.defaultParallelism
-    return f"pmod(xxhash64(bigint({id_column})), {int(n_buckets)})"
+def hash_partition(id_column: str, n_buckets: float) -> str | None:
+    """A `partition` by the hash of an id, into at most 4,096 buckets. A single bucket needs none."""
+    n_buckets = min(math.ceil(n_buckets), _MAX_BUCKETS)
+    return f"pmod(xxhash64(bigint({id_column})), {n_buckets})" if n_buckets > 1 else None
+
+
+def sized_partition(spark: SparkSession, id_column: str, n_rows: int) -> str | None:
+    """A `partition` with `spark.tastevote.rowsPerBucket` rows each, so that a lookup opens few of many files."""
+    per_bucket = int(spark.conf.get("spark.tastevote.rowsPerBucket", str(_ROWS_PER_BUCKET)))
+    return hash_partition(id_column, n_rows / per_bucket)
 
 
 def open_snapshot(spark: SparkSession, location: str) -> Snapshot:
@@ -200,5 +277,6 @@ def republish(inner: Snapshot, location: str, reports: Mapping[str, Change]) ->
     return Snapshot(inner.spark, location, version, tables, inner.properties).commit(reports)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]
+def _partition_of(folder: str) -> int | None:
+    value = folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]
+    return int(value) if value else None

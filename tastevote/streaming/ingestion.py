@@ -12,7 +12,7 @@ from tastevote.operators.frames import aggregate, upserted
 from tastevote.operators.merging import invalid_events
 from tastevote.operators.visitors import check_answers, settle_questions, survey_profiles
 from tastevote.sources.delimited import RATING_FILE, good_rows, parse_lines, rejected_lines
-from tastevote.sources.store import Append, Snapshot, Upsert, hash_partition
+from tastevote.sources.store import Append, Snapshot, Upsert
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
 
 LINE_COUNTS = {
@@ -41,8 +41,7 @@ def track_latest_ratings(events: DataFrame, location: str, pace: Pace = DEFAULT_
     """Keep each pair's newest valid event in `ratings`, and the invalid events in `rejected`."""
 
     def handle(state: Snapshot, changed: DataFrame, invalid: DataFrame) -> dict:
-        by_user = hash_partition(state.spark, "user_id")
-        return {"ratings": Upsert(changed, PAIR, by_user), "rejected": _set_aside(invalid)}
+        return {"ratings": Upsert(changed, PAIR, sorted_by="user_id"), "rejected": _set_aside(invalid)}
 
     latest = "max(struct(rated_at, event_id, rating, liked))"
     changed = aggregate(distinct_events(valid_ratings(events)), PAIR, latest=latest, n_events="count(*)")
@@ -78,13 +77,14 @@ def track_daily_counts(
 
 
 def track_survey_profiles(answers: DataFrame, location: str, pace: Pace = DEFAULT_PACE) -> Snapshot:
-    """Keep the state of each respondent's `questions`, and their `profiles`."""
+    """Keep the state of each respondent's `questions`, and their `profiles`. A batch looks up only its respondents."""
 
     def handle(state: Snapshot, changed: DataFrame) -> dict:
-        stored = state.table_or_empty("questions", like=changed, touched_by=changed)
-        earlier = stored.join(changed.select("user_id"), "user_id", "left_semi")
-        profiles, by_user = survey_profiles(upserted(earlier, changed, PAIR)), hash_partition(state.spark, "user_id")
-        return {"questions": Upsert(changed, PAIR, by_user), "profiles": Upsert(profiles, ["user_id"], by_user)}
+        profiles = survey_profiles(upserted(state.lookup_or_empty("questions", "user_id", changed), changed, PAIR))
+        return {
+            "questions": Upsert(changed, PAIR, sorted_by="user_id"),
+            "profiles": Upsert(profiles, ["user_id"], sorted_by="user_id"),
+        }
 
     changed = settle_questions(check_answers(answers.dropDuplicates(["answer_id"])))
     return run_streams({"changed": changed}, handle, location, pace)

@@ -10,7 +10,7 @@ from tastevote.operators.frames import aggregate, salted_lookup, upserted
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.outcomes import first_rating_after
 from tastevote.settings import MIN_SUPPORT
-from tastevote.sources.store import Append, Snapshot, Upsert, hash_partition, open_snapshot
+from tastevote.sources.store import Append, Snapshot, Upsert, open_snapshot
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
 from tastevote.workspace import materialize
 
@@ -25,27 +25,30 @@ def track_support_milestones(
     """Keep in `milestones` the event that lifts each user and movie to `min_support` rated pairs.
 
     The first run records the pairs of `ratings` as the starting point. A milestone is revised if an event
-    with a lower id turns up later.
+    with a lower id turns up later. A batch looks up only the users and movies of its own events.
     """
     start = open_snapshot(ratings.sparkSession, location)
-    by_entity = hash_partition(start.spark, "entity_id")
     if "stored" not in start.tables:
         # An entity with enough partners needs no more of them remembered.
         ends = top_per_group(rated_pairs(ratings).selectExpr(_BOTH_ENDS), _ENTITY, ["partner_id"], min_support)
-        start.commit({"stored": Append(aggregate(ends, _ENTITY, partners="collect_list(partner_id)"), by_entity)})
+        partners = aggregate(ends, _ENTITY, partners="collect_list(partner_id)")
+        start.commit({"stored": Append(partners, sorted_by="entity_id")})
 
     def handle(state: Snapshot, first_events: DataFrame) -> dict:
         ends = first_events.selectExpr(_BOTH_ENDS, "event_id")
         changed = materialize(
-            salted_lookup(ends, state.table("stored", touched_by=ends), _ENTITY, "partner_id")
+            salted_lookup(ends, state.lookup("stored", "entity_id", ends), _ENTITY, "partner_id")
             .where(f"partners IS NULL OR size(partners) < {min_support:d} AND NOT array_contains(partners, partner_id)")
             .selectExpr(*_ENTITY, "partner_id", "event_id", "bigint(coalesce(array_size(partners), 0)) AS n_stored")
         )
         keys = [*_ENTITY, "partner_id"]
-        nearby = state.table_or_empty("additions", like=changed, touched_by=changed)
+        nearby = state.lookup_or_empty("additions", "entity_id", changed)
         earlier = nearby.join(changed.select(*_ENTITY).distinct(), _ENTITY, "left_semi")
         milestones = _milestones(upserted(earlier, changed, keys), min_support)
-        return {"additions": Upsert(changed, keys, by_entity), "milestones": Upsert(milestones, _ENTITY, by_entity)}
+        return {
+            "additions": Upsert(changed, keys, sorted_by="entity_id"),
+            "milestones": Upsert(milestones, _ENTITY, sorted_by="entity_id"),
+        }
 
     first_events = aggregate(valid_ratings(events), PAIR, event_id="min(event_id)")
     return run_streams({"first_events": first_events}, handle, location, pace)
@@ -73,7 +76,7 @@ def track_request_outcomes(
         return {
             "requests": Append(requests, _BY_DAY),
             "events": Append(events, _BY_DAY),
-            "outcomes": Upsert(outcomes, ["request_id"], hash_partition(state.spark, "request_id")),
+            "outcomes": Upsert(outcomes, ["request_id"], sorted_by="request_id"),
         }
 
     streams = {

@@ -16,8 +16,8 @@ from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.replay import MAX_PERIODS, score_over_time
 from tastevote.operators.votes import count_votes, revised_columns
 from tastevote.settings import DEFAULT_SETTINGS
-from tastevote.sources.models import read_model
-from tastevote.sources.store import Append, Snapshot, Upsert, hash_partition, open_snapshot
+from tastevote.sources.models import read_model, vote_revision, vote_table
+from tastevote.sources.store import Append, Snapshot, Upsert, open_snapshot
 from tastevote.streaming.ingestion import distinct_events
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
 from tastevote.workspace import map_concurrently, materialize, scratch_scope
@@ -31,7 +31,8 @@ def track_online_quality(ratings: DataFrame, events: DataFrame, location: str, p
 
     `location` also holds a model, without titles, that the serving jobs can load. It starts from `ratings`, and a
     day is merged into it once an event of a later day has come. Events of a past day reopen that day and the later
-    ones, whose metrics are then replaced. A batch counts only the votes of users with an event on an open day.
+    ones, whose metrics are then replaced. A batch looks up only the users with an event on an open day and the votes
+    on those events' movies. Stored votes change only when a day is merged.
     """
     start = open_snapshot(ratings.sparkSession, location)
     if "history" not in start.tables:
@@ -47,12 +48,11 @@ def model_before(state: Snapshot, day: datetime.date) -> DataFrame:
 
 
 def _store_first_model(start: Snapshot, rows: DataFrame) -> None:
-    by_user = hash_partition(start.spark, "user_id")
     tables = {
-        "history": Append(rows, by_user),
-        "ratings": Upsert(rows.selectExpr(*_AS_MODEL), PAIR, by_user),
+        "history": Append(rows, sorted_by="user_id"),
+        "ratings": Upsert(rows.selectExpr(*_AS_MODEL), PAIR, sorted_by="user_id"),
         "titles": rows.selectExpr("movie_id", "'' AS title").limit(0),
-        "votes": count_votes(rows).columns,
+        "votes": vote_table(count_votes(rows)),
     }
     start.commit(tables, {"settings": asdict(DEFAULT_SETTINGS)})
 
@@ -63,9 +63,10 @@ def _test_and_learn(state: Snapshot, arrivals: DataFrame) -> dict:
     open_days = state.spark.sql("SELECT explode(?) AS arrival_day", [days])
     active = state.table_or_empty("visits", like=visits, touched_by=open_days).unionByName(visits)
     users = materialize(active.select("user_id").distinct())
-    known = state.table("history", touched_by=users).join(users, "user_id", "left_semi").unionByName(arrivals)
+    known = state.lookup("history", "user_id", users).unionByName(arrivals)
     history, merged = map_concurrently(state.spark, materialize, [known, model.ratings_of(users)])
-    other_votes = materialize(revised_columns(model.vote_columns, merged, merged.limit(0)))
+    asked = history.where(F.col("arrival_day") >= days[0])
+    other_votes = materialize(revised_columns(model.columns_of(asked), merged, merged.limit(0), targets=asked))
 
     metrics = union_all(_daily_metrics(history, other_votes, some_days) for some_days in batched(days, MAX_PERIODS))
     changes = {
@@ -76,7 +77,7 @@ def _test_and_learn(state: Snapshot, arrivals: DataFrame) -> dict:
     if len(days) > 1:
         learned = materialize(_latest_before(history, days[-1]))
         changes["ratings"] = Upsert(learned.where(F.col("arrival_day") >= days[0]).selectExpr(*_AS_MODEL), PAIR)
-        changes["votes"] = revised_columns(other_votes, learned.limit(0), learned)
+        changes["votes"] = vote_revision(merged, learned)
     return changes
 
 

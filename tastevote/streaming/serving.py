@@ -16,7 +16,7 @@ from tastevote.workspace import materialize
 def answer_score_requests(model: SavedModel, requests: DataFrame, location: str, pace: Pace = DEFAULT_PACE) -> Snapshot:
     """Append a `probability` and a `prediction` per request to `answers`.
 
-    A batch reads the histories of its users' partitions, and shuffles only the votes on the movies that it names.
+    A batch looks up only the histories of its users and the votes on the movies that it names.
     """
 
     def handle(state: Snapshot, requests: DataFrame) -> dict:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def corrupt(files: Iterable[Path]) -> int:
+    """Spoil files on purpose, so that reading any of them fails. Returns how many there were."""
+    return len([path.write_bytes(b"unreadable") for path in files])
+
+
 def random_ratings(seed: int, n_users: int = 40, n_movies: int = 24) -> list[tuple]:
     """Ratings with extreme ids, one user who rated everything and one movie that everyone rated."""
     rng = random.Random(seed)

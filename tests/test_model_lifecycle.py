@@ -1,7 +1,9 @@
 """Saving, loading, serving from and extending a model."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tastevote.operators import votes
@@ -15,7 +17,7 @@ from tastevote.sources.models import Model, ModelError, add_survey_ratings, load
 from tastevote.sources.store import open_snapshot, publish
 from tastevote.workspace import map_concurrently
 from tests.awkward_data import FEED_START, table, write_tables
-from tests.helpers import SMALL_RATINGS, frame, labelled, tuples
+from tests.helpers import SMALL_RATINGS, corrupt, frame, labelled, random_ratings, tuples
 
 # Made-up answers, as (respondent, movie, text) in the order of typing.
 ANSWERS = [
@@ -153,10 +155,29 @@ def test_serving_counts_no_votes(spark, model_dir, visitors_dir, monkeypatch):
     assert all(map_concurrently(spark, lambda answer: answer().count(), answers))
 
 
-def test_one_user_is_read_from_one_partition(spark, model_dir):
-    model = load_model(spark, model_dir)
-    history = model.ratings_of(frame(spark, [(6,)], "user_id BIGINT"))
-    assert tuples(history, "movie_id") == [(70,)] and len(history.inputFiles()) == 1 < len(model.ratings.inputFiles())
+def files_without(model_dir, name, column, value):
+    files = Path(model_dir, "data", name).rglob("*.parquet")
+    return [path for path in files if value not in pq.read_table(path, partitioning=None)[column].to_pylist()]
+
+
+def test_one_pair_is_read_from_one_partition_of_each_table(spark, model, tmp_path, set_conf):
+    set_conf("spark.tastevote.rowsPerBucket", 2)
+    model_dir = save_model(model, str(tmp_path)).location
+    assert corrupt(files_without(model_dir, "ratings", "user_id", 1)) > 1
+    assert corrupt(files_without(model_dir, "votes", "movie_id", 30)) > 1
+    assert tuples(lookups.predict_pair(spark, model_dir, 1, 30), "probability") == [(0.65625,)]
+
+
+def test_an_append_rewrites_only_the_votes_that_it_touches(spark, model, tmp_path):
+    ratings = labelled(spark, random_ratings(1, n_movies=100)).selectExpr("*", "0L AS rated_at")
+    before = save_model(Model.from_training(ratings, model.titles), str(tmp_path))
+    old_files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    after = add_survey_ratings(before, labelled(spark, [(500, 1, 5), (500, 2, 1)]))
+    old, new = set(before.folders("votes")), set(after.folders("votes"))
+    assert len(old) == len(new) == 16 and 1 <= len(new - old) <= 2
+    assert old_files == {path: path.stat().st_mtime_ns for path in old_files}
+    assert len(set(tmp_path.glob("data/votes/**/*.parquet")) - old_files.keys()) == len(new - old)
+    assert_votes_match_a_recount(load_model(spark, str(tmp_path)))
 
 
 def test_onboarded_newcomers_can_log_in_and_get_the_same_list(spark, model_dir, visitors_dir):

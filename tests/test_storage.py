@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tastevote.sources import store
 from tastevote.sources.store import Append, Upsert, open_snapshot, publish
 from tastevote.workspace import fixed_point, map_concurrently, materialize, scratch_scope, shared_folder
-from tests.helpers import frame, tuples
+from tests.helpers import corrupt, frame, tuples
 
 
 def stored_file(rows):
@@ -62,8 +62,8 @@ def test_small_changes_read_and_compact_only_their_partition(spark, tmp_path, mo
         others = others or {folder for folder in state.folders("latest") if not folder.endswith("=1")}
     assert tuples(state.table("latest")) == [(key, 8 if key == 5 else 0) for key in range(8)]
     assert state.table("log").count() == 16 and len(state.folders("log")) == len(state.folders("latest")) == 5
-    touched = state.table("latest", touched_by=rows)
-    assert tuples(touched) == [(1, 0), (5, 8)] and all("=1/" in file for file in touched.inputFiles())
+    assert corrupt(tmp_path.glob("data/**/*=[023]/*.parquet")) >= 6
+    assert tuples(state.table("latest", touched_by=rows)) == [(1, 0), (5, 8)]
     assert others < set(state.folders("latest")) and state.table("log", touched_by=rows.limit(0)).isEmpty()
 
 
