@@ -7,7 +7,9 @@ from collections.abc import Callable
 
 from tastevote.plans import (
     audience,
+    calibrating,
     content,
+    erasure,
     evaluation,
     experiments,
     exploration,
@@ -30,6 +32,7 @@ _MODULES = (
     splitting,
     training,
     retraining,
+    calibrating,
     serving,
     lookups,
     predictions,
@@ -37,6 +40,7 @@ _MODULES = (
     evaluation,
     experiments,
     maintenance,
+    erasure,
     audience,
     content,
     rivals,

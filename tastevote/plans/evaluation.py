@@ -8,8 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.functions.attributes import age_decade, category
+from tastevote.functions.scores import rounded
 from tastevote.operators.bootstrap import N_RESAMPLES, metric_intervals
 from tastevote.operators.dataset import PAIR, movie_genres
+from tastevote.operators.delong import compare_aucs
 from tastevote.operators.frames import aggregate
 from tastevote.operators.metrics import (
     METRICS,
@@ -22,6 +24,7 @@ from tastevote.operators.metrics import (
     roc_points,
 )
 from tastevote.operators.ranking import ListRules, recommend
+from tastevote.operators.scoring import Variant, sum_evidence
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_split, score_test_side
 from tastevote.reporting import report_rows
@@ -60,6 +63,20 @@ def metric_confidence_intervals(
     return metric_intervals(_scored(spark, data_dir, settings), confidence, n_resamples, settings.seed)
 
 
+def paired_auc_difference(
+    spark: SparkSession,
+    data_dir: str,
+    evaluated_smoothing: float = EVALUATION_SMOOTHING,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Tell whether the served smoothing and another one really differ in AUC, with a paired 95% interval."""
+    split = read_split(spark, data_dir, settings)
+    terms = {"served": Variant(settings.smoothing).log_odds, "evaluated": Variant(evaluated_smoothing).log_odds}
+    scored = sum_evidence(count_votes(split.train), split.test, terms)
+    compared = compare_aucs(scored.withColumns({name: rounded(name) for name in terms}), *terms)
+    return compared.withColumnsRenamed({"auc_first": "auc_served", "auc_second": "auc_evaluated"})
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, settings: ModelSettings = EVALUATION_SETTINGS) -> DataFrame:
     """Count the test rows by actual and predicted class."""
     return confusion_cells(_scored(spark, data_dir, settings))

@@ -6,15 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastevote.operators.dataset import LABEL_COLUMNS, RatingData, current_ratings, supported_ratings
+from tastevote.operators.dataset import LABEL_COLUMNS, RATING_COLUMNS, RatingData, current_ratings, supported_ratings
 from tastevote.operators.frames import union_labelled
 from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.scoring import score_pairs
 from tastevote.operators.splits import Split, hash_split, temporal_split
 from tastevote.operators.visitors import check_answers
 from tastevote.operators.votes import Votes, count_votes
-from tastevote.settings import LIKE_THRESHOLD, SMOOTHING, ModelSettings
+from tastevote.settings import DEFAULT_SETTINGS, LIKE_THRESHOLD, SMOOTHING, ModelSettings
 from tastevote.sources.delimited import LAYOUTS, good_rows, parse_files, rejected_lines
+from tastevote.sources.models import Model, SavedModel, load_model, read_model, save_model
+from tastevote.sources.store import open_snapshot
 from tastevote.sources.tables import read_path, read_table, table_path
 from tastevote.workspace import map_concurrently, materialize
 
@@ -77,6 +79,18 @@ def read_split(
     return split_dataset(read_rating_data(spark, data_dir), settings, columns)
 
 
+def model_and_split(
+    spark: SparkSession, data_dir: str, model_dir: str | None, train_if_missing: bool = False
+) -> tuple[SavedModel, Split]:
+    """A saved model, and the split of a data folder under its settings. Without `model_dir`, a model is trained."""
+    data = read_rating_data(spark, data_dir)
+    if model_dir and not (train_if_missing and open_snapshot(spark, model_dir).version == 0):
+        model = load_model(spark, model_dir)
+        return model, split_dataset(data, model.settings)
+    split = split_dataset(data, DEFAULT_SETTINGS, RATING_COLUMNS)
+    return read_model(save_model(Model.from_training(split.train, data.movies), model_dir)), split
+
+
 def read_temporal_split(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Split:
     """The older and the newest ratings of the dataset in a data folder."""
     ratings = supported_ratings(read_rating_data(spark, data_dir), settings, [*LABEL_COLUMNS, "rated_at", "line_no"])

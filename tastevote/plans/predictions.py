@@ -1,10 +1,12 @@
-"""Answer and explain scoring requests from all current ratings."""
+"""Answer and explain scoring requests from all current ratings, or from a model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import PAIR, with_titles
+from tastevote.operators.frames import salted_lookup
+from tastevote.operators.rater_index import closest_raters, index_raters
 from tastevote.operators.scoring import (
     list_evidence,
     score_likelihoods,
@@ -13,8 +15,9 @@ from tastevote.operators.scoring import (
     with_decay_weights,
 )
 from tastevote.operators.votes import count_votes, votes_from_cells
-from tastevote.plans.inputs import read_all_votes, read_current_ratings
-from tastevote.settings import EVALUATION_SMOOTHING, HALF_LIFE_DAYS, SMOOTHING
+from tastevote.plans.inputs import read_all_votes, read_current_ratings, read_split
+from tastevote.settings import DEFAULT_SETTINGS, EVALUATION_SMOOTHING, HALF_LIFE_DAYS, SMOOTHING
+from tastevote.sources.models import load_model
 from tastevote.sources.store import open_snapshot
 from tastevote.sources.tables import read_table
 from tastevote.workspace import materialize
@@ -69,3 +72,17 @@ def explain_predictions(
     titled = with_titles(reasons, read_table(spark, data_dir, "movies"), "history_movie_id", "history_title")
     history_movie = ["history_movie_id", "history_title", "history_liked"]
     return titled.select(*PAIR, "rank", *history_movie, "n_high", "n_low", "weight")
+
+
+def strongest_witnesses(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n_witnesses: int = 5
+) -> DataFrame:
+    """Name for each request the raters of its movie who agree most with the asking user, and how they voted.
+
+    Only the ratings of the model count: the saved one, or else the training side.
+    """
+    ratings = load_model(spark, model_dir).ratings if model_dir else read_split(spark, data_dir, DEFAULT_SETTINGS).train
+    requests = read_table(spark, data_dir, "score_requests").select("request_id", *PAIR)
+    found = closest_raters(index_raters(ratings), requests, n_witnesses)
+    answers = salted_lookup(requests, found, PAIR, "request_id").where("rank IS NOT NULL")
+    return answers.select("request_id", "rank", *PAIR, "witness_id", "n_shared", "n_agree", "witness_liked")

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastevote.operators.coverage import Audience
 from tastevote.operators.dataset import PAIR, RATING_COLUMNS, with_titles
-from tastevote.operators.frames import aggregate
+from tastevote.operators.frames import aggregate, union_labelled
 from tastevote.operators.ranking import ListRules, as_arrays, for_display, recommend
 from tastevote.operators.visitors import (
     check_logins,
@@ -29,6 +30,8 @@ from tastevote.sources.store import publish
 from tastevote.sources.tables import read_path, read_table, table_path
 from tastevote.workspace import materialize, scratch_scope
 
+_SURVEY_COLUMNS = ["rank", "movie_id", "title", "n_ratings", "n_new", "coverage"]
+
 
 def serve_logins(
     spark: SparkSession,
@@ -140,19 +143,48 @@ def validate_logins(spark: SparkSession, data_dir: str, model_dir: str | None =
 def login_histories(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show what the model knows about each user who logged in: the ratings that their list is based on."""
     model = _model(spark, data_dir, model_dir)
-    histories = model.ratings.join(named_users(read_table(spark, data_dir, "login_requests")), "user_id", "left_semi")
+    histories = model.ratings_of(named_users(read_table(spark, data_dir, "login_requests")))
     return with_titles(histories, model.titles).select(*PAIR, "title", "rating", "liked")
 
 
 def survey_movies(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, survey_length: int = SURVEY_LENGTH
 ) -> DataFrame:
-    """Pick the model's most-rated movies, which newcomers are likeliest to have seen."""
+    """Pick the model's most-rated movies, which newcomers are likeliest to have seen, or show its adopted survey."""
     model = _model(spark, data_dir, model_dir)
     survey = with_titles(model.survey(survey_length), model.titles)
     return survey.select("rank", "movie_id", "title", "n_ratings")
 
 
+def design_survey(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, survey_length: int = SURVEY_LENGTH
+) -> DataFrame:
+    """Compare two surveys by the share of the model's users who have seen at least one of their movies.
+
+    The `strategy` 'most_rated' takes the movies with the most raters, and 'coverage' takes in turn the movie that
+    adds the most users. `adopt_survey` puts the latter to use.
+    """
+    model = _model(spark, data_dir, model_dir)
+    audience = Audience.of(model.training_ratings)
+    surveys = {"most_rated": audience.most_rated(survey_length), "coverage": audience.widest_cover(survey_length)}
+    turns = union_labelled({strategy: audience.reach(picks) for strategy, picks in surveys.items()}, "strategy")
+    return with_titles(turns, model.titles).select("strategy", *_SURVEY_COLUMNS)
+
+
+def adopt_survey(
+    spark: SparkSession, model_dir: str, survey_length: int = SURVEY_LENGTH, required: Sequence[int] = ()
+) -> DataFrame:
+    """Store with a model the survey that covers the most users, starting with any `required` movies.
+
+    From then on, newcomers are asked about these movies rather than the most-rated ones.
+    """
+    model = load_model(spark, model_dir)
+    with scratch_scope(spark):
+        audience = Audience.of(model.training_ratings)
+        stored = model.snapshot.commit({"survey": audience.reach(audience.widest_cover(survey_length, required))})
+    return with_titles(stored.table("survey"), model.titles).select(*_SURVEY_COLUMNS).orderBy("rank")
+
+
 def validate_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each typed survey answer whether it is a rating, means unseen, or has to be asked again."""
     answers = read_answers(spark, table_path(data_dir, "survey_answers"))

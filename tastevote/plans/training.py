@@ -13,6 +13,7 @@ from tastevote.operators.votes import count_votes
 from tastevote.plans.ingestion import load_data_folder
 from tastevote.plans.inputs import (
     delivered_lines,
+    model_and_split,
     read_answers,
     read_rating_data,
     read_rating_files,
@@ -21,15 +22,7 @@ from tastevote.plans.inputs import (
 )
 from tastevote.reporting import report_counts, report_rows
 from tastevote.settings import DEFAULT_SETTINGS, EVALUATION_SMOOTHING, ModelSettings
-from tastevote.sources.models import (
-    Model,
-    ModelError,
-    SavedModel,
-    add_survey_ratings,
-    load_model,
-    read_model,
-    save_model,
-)
+from tastevote.sources.models import Model, SavedModel, add_survey_ratings, load_model, read_model, save_model
 from tastevote.sources.store import Snapshot, open_snapshot, publish
 from tastevote.sources.tables import table_path
 from tastevote.workspace import map_concurrently, materialize, output_folder, scratch_scope
@@ -122,13 +115,7 @@ def evaluate_saved_model(
     The test side is rebuilt from the model's own settings. Without `model_dir`, a model is trained first.
     """
     with scratch_scope(spark):
-        data = read_rating_data(spark, data_dir)
-        if model_dir:
-            model = load_model(spark, model_dir)
-            split = split_dataset(data, model.settings)
-        else:
-            split = split_dataset(data, DEFAULT_SETTINGS, RATING_COLUMNS)
-            model = read_model(save_model(Model.from_training(split.train, data.movies), None))
+        model, split = model_and_split(spark, data_dir, model_dir)
         sample = materialize(sample_rows(split.test, n_rows, model.settings.seed))
         metrics = _evaluate(model, sample, smoothing, output_dir).table("metrics")
     return metrics.select("tp", "fp", "fn", "tn", *METRICS, "auc")
@@ -190,10 +177,7 @@ def spot_check_rows(
 
 
 def _evaluate(model: SavedModel, test: DataFrame, smoothing: float, output_dir: str | None) -> Snapshot:
-    spark, votes = test.sparkSession, model.votes_on(test)
-    if not votes.ratings.join(test, PAIR, "left_semi").isEmpty():
-        raise ModelError("The model was trained on rows of this test side, so the data has changed. Train again.")
-    scored = materialize(score_pairs(votes, test, smoothing))
+    spark, scored = test.sparkSession, materialize(score_pairs(model.votes_on_test(test), test, smoothing))
     reports = {
         "metrics": lambda: classification_metrics(scored, auc_of="log_odds"),
         "roc_curve": lambda: roc_points(scored),

@@ -29,6 +29,7 @@ ROWS_WITHOUT_INPUT = {
     "hybrid_share_sweep": 5,
     "leave_one_out_evaluation": 2,
     "metric_confidence_intervals": 4,
+    "paired_auc_difference": 1,
     "retrain_and_promote_model": 2,
     "roc_curve": 1,
     "smoothing_sweep": 5,
