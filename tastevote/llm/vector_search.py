@@ -15,7 +15,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastevote.functions.arrays import split_rows
@@ -26,6 +26,8 @@ _INT8_LIMIT = 127
 _TILE_QUERIES = 128
 _TILE_CANDIDATES = 1024
 _VALUES_AT_A_TIME = 1 << 18
+# Beyond this many pairs of blocks, a task takes several, one after the other.
+_MAX_TASKS = 1 << 17
 # Covers the rounding of doubles in the bounds, and in the exact scores that they are held against.
 _ROUNDING = 1e-9
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -86,15 +88,17 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, bl
     offered = offered.selectExpr("*", f"explode(sequence(0, {n_asked_blocks - 1})) AS partner")
     n_cells = n_asked_blocks * n_offered_blocks
 
-    def in_cells(rows: DataFrame, cell: str) -> DataFrame:
-        numbered = rows.selectExpr("vec_id", "embedding", f"int({cell}) AS cell")
-        return numbered.repartitionById(n_cells, "cell").groupBy("cell")
+    def in_cells(rows: DataFrame, cell: str) -> GroupedData:
+        numbered = rows.selectExpr("vec_id", "embedding", f"{cell} AS cell")
+        if n_cells > _MAX_TASKS:
+            return numbered.repartition(_MAX_TASKS, "cell").groupBy("cell")
+        return numbered.withColumn("cell", F.col("cell").cast("int")).repartitionById(n_cells, "cell").groupBy("cell")
 
     def join_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
         return pa.Table.from_batches(search_block(left, right, count), _NEIGHBOURS)
 
     cells = in_cells(asked, f"block * {n_offered_blocks} + partner").cogroup(
-        in_cells(offered, f"partner * {n_offered_blocks} + block")
+        in_cells(offered, f"partner * {n_offered_blocks}L + block")
     )
     leaders = cells.applyInArrow(join_blocks, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     ranked = top_per_group(leaders, ["query_id"], ["score DESC", "vec_id"], count)

@@ -74,7 +74,8 @@ def test_short_items_and_quotes_are_found_among_words_that_outweigh_them(spark):
 
 def test_a_short_question_leaks_when_it_stands_whole_near_its_own_answer(spark):
     # Questions and answers made up for the test.
-    items = [(1, "Who founded Velmora?", "Ilsa Tarn"), (2, "Red or blue?", "red"), (3, "No answer", ""), (4, "?", "red")]
+    items = [(1, "Who founded Velmora?", "Ilsa Tarn"), (2, "Red or blue?", "red")]
+    items += [(3, "No answer", ""), (4, "?", "red")]
     texts = [
         "Quiz: who founded Velmora? It was Ilsa Tarn.",
         "Ilsa Tarn is the one who founded Velmora.",

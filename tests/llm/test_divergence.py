@@ -64,7 +64,8 @@ def test_odd_rows_in_many_blocks_and_tiles(spark, tmp_path, no_broadcasts):
     writer, sources = Writer(4), [None, "", "é", "z", "～", "😀", "big", "big", "big"]
     rows = [(f"{writer.text(60)} ÜNÏ İx A1b_C", "aa", sources[key % 9]) for key in range(90)]
     rows += [(text, "aa", "odd") for text in odd_texts()]
-    rows += [(None, "aa", "silent"), ("12 !", "aa", "mute"), ("too rare", None, "a"), ("rare", "", "b"), ("", "cc", "a")]
+    rows += [(None, "aa", "silent"), ("12 !", "aa", "mute")]
+    rows += [("too rare", None, "a"), ("rare", "", "b"), ("", "cc", "a")]
     rows += [("tied equal same", "bb", "copies")] * 10 + [("other", "bb", None)] * 10
     frame(spark, rows, DOCS).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     audit = audit_sources(spark, str(tmp_path), AuditSettings(block_terms=100, tile_sources=4))

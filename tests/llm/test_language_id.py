@@ -90,13 +90,13 @@ def test_the_chosen_set_is_the_best_of_all_subsets(spark):
     sizes = [size for size in rng.choice([0, 1, 2, 3, 5, 40, 150], (40, 3)).tolist() if any(size)]
     texts = [" ".join(Writer(sum(size), lang).text(n) for lang, n in zip(SYLLABLES, size)) for size in sizes]
     roomy = train_language_model(frame(spark, [(text, lang) for lang, text in samples.items()], LABELLED), slot_bits=20)
-    found = [dict(row.languages) for row in identify_languages(documents(spark, texts), roomy).orderBy("doc_id").collect()]
+    found = [dict(own) for _, own in tuples(identify_languages(documents(spark, texts), roomy), "doc_id", "languages")]
     assert found == [pytest.approx(plain_mixture(text, counts), abs=1e-3) for text in texts]
     assert set(map(len, found)) == {1, 2, 3}
 
 
 def test_slices_that_are_scored_again_change_nothing(model, monkeypatch):
-    texts = [f"{Writer(3).text(70)} {Writer(3, 'cc').text(30)}", "", Writer(4, "bb").text(90).replace(" ", ""), "жило"]
+    texts = [f"{Writer(3).text(70)} {Writer(3, 'cc').text(30)}", "", Writer(4, "bb").text(90).replace(" ", ""), "a"]
     words = split_normalized(pa.array(texts), digits=False)
     whole, _ = select_languages(language_id._word_evidence(words, model), 3, MixtureSettings())
     monkeypatch.setattr(language_id, "_CELLS_AT_A_TIME", 21)

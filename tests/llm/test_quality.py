@@ -67,7 +67,7 @@ def plain_compression(text):
 
 def test_compression_verdicts_match_a_plain_version(spark):
     writer, rng = Writer(6), random.Random(6)
-    makers = [writer.text, lambda size: "buy now " * size, lambda size: base64.b85encode(rng.randbytes(5 * size)).decode()]
+    makers = [writer.text, lambda n: "buy now " * n, lambda n: base64.b85encode(rng.randbytes(5 * n)).decode()]
     mixes = (rng.choices(makers, [3, 1, 1], k=rng.randint(1, 4)) for _ in range(200))
     texts = odd_texts() + [" ".join(make(rng.choice([3, 30, 300, 900])) for make in mix) for mix in mixes]
     columns = ["doc_id", "compression_ratio", "n_chunks", "n_odd_chunks", "compression_verdict"]

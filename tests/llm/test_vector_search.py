@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tastevote.llm import vector_search
 from tastevote.llm.queries import read_corpus_table, search_embeddings
 from tastevote.llm.vector_search import QuantizedVectors, nearest_neighbours, search_block, surviving_pairs
 from tests.helpers import frame, tuples
@@ -35,7 +36,7 @@ def test_estimates_stay_within_their_margins(width):
     quantized = QuantizedVectors.of(np.arange(200), vectors)
     for tile in quantized.tiles(7):
         products, margins = quantized.estimate(tile)
-        assert quantized.codes.dtype == np.int8 and (np.abs(products - vectors @ tile.exact.T) <= margins[:, None]).all()
+        assert tile.codes.dtype == np.int8 and (np.abs(products - vectors @ tile.exact.T) <= margins[:, None]).all()
 
 
 def test_under_a_twentieth_of_a_first_tile_is_recomputed():
@@ -61,8 +62,9 @@ def test_the_sample_has_full_recall(spark, sample_dir):
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
 
 
-@pytest.mark.parametrize("count", [3, 500])
-def test_odd_rows_in_many_blocks(spark, count):
+@pytest.mark.parametrize(("count", "max_tasks"), [(3, 5), (500, 100)])
+def test_odd_rows_in_many_blocks(spark, monkeypatch, count, max_tasks):
+    monkeypatch.setattr(vector_search, "_MAX_TASKS", max_tasks)
     usable = list(enumerate(random_vectors(4, 80, 6).tolist() + [[1.0] * 6] * 30))
     usable += [(-(2**63), [1.0] * 6), (2**63 - 1, [2.0**127] * 6), (200, [2.0**-140]), (201, [-1.0] * 9)]
     unusable = [*enumerate([None, [], [0.0, -0.0], [1.0, None], [math.nan], [math.inf]], 300), (None, [1.0])]
