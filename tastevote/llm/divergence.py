@@ -52,7 +52,7 @@ class AuditSettings:
 
     min_docs: int = 10
     smoothing: int = 2
-    block_terms: int = 1 << 15
+    block_terms: int = 1 << 12
     tile_sources: int = 64
 
     def __post_init__(self) -> None:
@@ -66,7 +66,8 @@ class SourceProfiles:
 
     `groups` has a row per group, with the share `p_absent` of a term that it lacks and the `n_blocks` of its
     language. `cells` has a row per group and kept term that occurs in it, with the group's share `p`, the language's
-    share `q`, and the term's `block` and `position`. `blocks` gives each block's `n_terms`.
+    share `q`, the term's `block`, and its `usage`. In the order of that, terms that lean on the same source stand
+    together, and those with the same count in every source side by side. `blocks` gives each block's `n_terms`.
     """
 
     groups: DataFrame
@@ -104,36 +105,43 @@ def profile_sources(docs: DataFrame, settings: AuditSettings = AuditSettings())
 
     A term is a run of ASCII letters and characters beyond ASCII, in which only A to Z are put in lower case.
     """
-    counts = materialize(_count_terms(docs))
-    vocabulary = materialize(
-        aggregate(
-            counts.where("term IS NOT NULL"),
-            ["lang", "term"],
-            total="sum(n)",
-            n_docs="sum(n_docs)",
-            n_sources="count(*)",
-            peak="max(n)",
-            leader="max_by(xxhash64(source), n)",
-            pattern="bit_xor(xxhash64(source, n))",
-        ).where(f"n_docs >= {settings.min_docs:d}")
+    by_term, by_lang = "OVER (PARTITION BY lang, term)", "OVER (PARTITION BY lang)"
+    traits = {
+        "leader": "max_by(hash(source), n)",
+        "n_sources": "count(*)",
+        "total": "sum(n)",
+        "peak": "max(n)",
+        "pattern": "bit_xor(hash(source, n))",
+    }
+    kept = materialize(
+        _count_terms(docs)
+        .selectExpr(
+            "* EXCEPT (n_docs)",
+            f"struct({', '.join(f'{sql} {by_term} AS {name}' for name, sql in traits.items())}) AS usage",
+            f"source = min(source) {by_term} AND term IS NOT NULL AS is_first_use",
+            f"sum(n_docs) {by_term} >= {settings.min_docs:d} OR term IS NULL AS is_kept",
+        )
+        .where("is_kept")
     )
-    langs = aggregate(vocabulary, ["lang"], n_terms="count(*)", lang_total="sum(total)")
-    langs = materialize(langs.selectExpr("*", f"(n_terms - 1) DIV {settings.block_terms:d} + 1 AS n_blocks"))
-    placed = materialize(_reordered(join_lookup(vocabulary, langs, "lang", "term", langs.count()), settings))
-
-    kept = materialize(counts.drop("n_docs").join(placed.hint("merge"), ["lang", "term"]))
     groups = materialize(
-        counts.where("term IS NULL")
-        .select(*GROUP)
-        .join(aggregate(kept, GROUP, total="sum(n)"), GROUP, "left")
-        .join(langs.drop("lang_total"), "lang", "left")
-        .fillna({"total": 0, "n_terms": 0, "n_blocks": 1})
+        aggregate(kept, GROUP, total="sum(n)", n_first_uses="count_if(is_first_use)")
+        .selectExpr(*GROUP, "total", f"sum(total) {by_lang} AS lang_total", f"sum(n_first_uses) {by_lang} AS n_terms")
+        .selectExpr("*", f"greatest(n_terms - 1, 0) DIV {settings.block_terms:d} + 1 AS n_blocks")
         .selectExpr("*", f"{_share('0', 'total', settings)} AS p_absent")
     )
-    totals = groups.selectExpr("struct(lang, source) AS group", "total", "n_terms")
-    cells = join_lookup(kept.selectExpr("*", "struct(lang, source) AS group"), totals, "group", "term", groups.count())
-    cells = cells.selectExpr(*GROUP, "term", "block", "position", f"{_share('n', 'total', settings)} AS p", "q")
-    return SourceProfiles(groups, cells, aggregate(placed, ["lang", "block"], n_terms="count(*)"), settings)
+    uses, totals = (rows.selectExpr("*", "struct(lang, source) AS group") for rows in (kept, groups))
+    uses = join_lookup(uses.where("term IS NOT NULL"), totals.drop(*GROUP), "group", "term", groups.count())
+    cells = uses.selectExpr(
+        *GROUP,
+        "term",
+        "usage",
+        "is_first_use",
+        "pmod(xxhash64(term), n_blocks) AS block",
+        f"{_share('n', 'total', settings)} AS p",
+        f"{_share('usage.total', 'lang_total', settings)} AS q",
+    )
+    blocks = aggregate(cells.where("is_first_use"), ["lang", "block"], n_terms="count(*)")
+    return SourceProfiles(groups, cells.drop("is_first_use"), blocks, settings)
 
 
 def run_length_columns(profiles: SourceProfiles) -> DataFrame:
@@ -145,8 +153,9 @@ def run_length_columns(profiles: SourceProfiles) -> DataFrame:
         encoded = zip(*(Runs.encode(*column) for column in columns))
         return pa.StructArray.from_arrays([pa.array(part, pa.list_(pa.int32())) for part in encoded], Runs._fields)
 
-    keys = [*GROUP, "block"]
-    filled = aggregate(profiles.cells, keys, cells="sort_array(collect_list(struct(position, p)))")
+    keys, position = [*GROUP, "block"], "dense_rank() OVER (PARTITION BY lang, block ORDER BY usage, term) - 1"
+    placed = profiles.cells.selectExpr(*keys, "p", f"{position} AS position")
+    filled = aggregate(placed, keys, cells="sort_array(collect_list(struct(position, p)))")
     columns = (
         profiles.groups.selectExpr(*GROUP, "p_absent", "explode(sequence(0, n_blocks - 1)) AS block")
         .join(profiles.blocks, ["lang", "block"], "left")
@@ -193,18 +202,6 @@ def _share(count: str, total: str, settings: AuditSettings) -> str:
     return f"1 + {smoothed} * {_PARTS} DIV greatest({total} + {settings.smoothing:d} * n_terms, 1)"
 
 
-def _reordered(vocabulary: DataFrame, settings: AuditSettings) -> DataFrame:
-    """Terms that lean on the same source stand together, and those with the same count in every source side by side."""
-    order = "leader, n_sources, total, peak, pattern, term"
-    return vocabulary.selectExpr("*", "pmod(xxhash64(term), n_blocks) AS block").selectExpr(
-        "lang",
-        "term",
-        "block",
-        f"row_number() OVER (PARTITION BY lang, block ORDER BY {order}) - 1 AS position",
-        f"{_share('total', 'lang_total', settings)} AS q",
-    )
-
-
 def _count_terms(docs: DataFrame) -> DataFrame:
     """Each group's `n` and `n_docs` per term, and a row with a null term that vouches for the group itself."""
 
@@ -218,7 +215,8 @@ def _count_terms(docs: DataFrame) -> DataFrame:
         yield from _added_up(held) if held else ()
 
     partial = docs.select(*map(whole_text, [*GROUP, "text"])).mapInArrow(count, _COUNTS)
-    return aggregate(partial, [*GROUP, "term"], n="sum(n)", n_docs="sum(n_docs)")
+    # The tasks have added up their own counts, and this one shuffle also brings a term's sources together.
+    return aggregate(partial.repartition("lang", "term"), [*GROUP, "term"], n="sum(n)", n_docs="sum(n_docs)")
 
 
 def _count_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
