@@ -22,6 +22,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below `path`."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def list_names(self, folder: str, only_folders: bool = False) -> list[str]:
         """Names of the entries in `folder`; none if it is missing."""
         if not self.exists(folder):

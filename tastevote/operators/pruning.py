@@ -22,8 +22,7 @@ import numpy as np
 from tastevote.functions.arrays import SparseRows, split_rows
 from tastevote.settings import SCORE_DECIMALS
 
-BLOCK_MOVIES = 32
-
+_BLOCK_MOVIES = 32
 _LARGEST_UNITS = 127
 _CEILINGS_AT_A_TIME = 1 << 21
 _ENTRIES_AT_A_TIME = 1 << 17
@@ -53,34 +52,30 @@ class TopSearch:
         """Users, movies and exact scores that include every user's best. Of equal scores the lower movie wins.
 
         `columns` has a row per movie, coded like the histories, and `terms` a value per entry. `seen` gives for each
-        history entry the row of its movie, or -1. Movies that are not `listed` only raise the floors. No table of
+        code the row of its movie, or -1. Movies that are not `listed` only raise the floors. No table of
         more than about `capacity` terms is made.
         """
         popularity = np.bincount(self._histories.codes, self._weights, columns.n_codes)
         owners = np.repeat(np.arange(len(listed)), columns.lengths)
         promise = np.bincount(owners, terms * popularity[columns.codes], len(listed))
         for movies in _panels(np.argsort(-promise, kind="stable"), columns, capacity):
-            panel, places = _Panel(columns, terms, movies), np.full(len(listed) + 1, len(movies))
-            places[movies] = np.arange(len(movies))
+            panel = _Panel(columns, terms, movies, seen)
             for group in panel.groups(self._histories, self._weights):
-                entries, row = self._histories.entries(group.users)
-                barred = np.zeros((len(group.users), len(movies) + 1), bool)
-                barred[row, places[seen[entries]]] = True
-                rows, place = self._shortlist(panel, group, barred)
+                rows, place = self._shortlist(panel, group)
                 wanted = listed[movies[place]]
                 rows, place = rows[wanted], place[wanted]
                 self.work.update(pairs=len(group.users) * len(movies), scored=len(rows))
                 yield self._leaders(group.users[rows], movies[place], panel.scores(group, rows, place))
 
-    def _shortlist(self, panel: _Panel, group: _Group, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _shortlist(self, panel: _Panel, group: _Group) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the group and places in the panel whose ceilings reach the floors, which rise along the way."""
         everyone, floors = np.arange(len(group.users)), self._floors[group.users]
         reach, slack = panel.unit * group.add_up(everyone, panel.highest), panel.unit * group.total_weights
-        hopefuls = [(everyone[:0], everyone[:0], floors[:0])]
+        barred, hopefuls = panel.seen_by(group), [(everyone[:0], everyone[:0], floors[:0])]
         for block, units in enumerate(panel.units):
             if not len(rows := np.flatnonzero(reach[:, block] >= floors)):
                 continue
-            sums, first = group.add_up(rows, units), block * BLOCK_MOVIES
+            sums, first = group.add_up(rows, units), block * _BLOCK_MOVIES
             self.work["bounded"] += sums.size
             rising = panel.unit * sums.max(axis=1) >= floors[rows]
             rows, ceilings = rows[rising], panel.unit * sums[rising]
@@ -124,7 +119,7 @@ class _Group:
         safe = np.promote_types(units.dtype, np.min_scalar_type(-1 - length * (_LARGEST_UNITS + 1)))
         sums = []
         for own in split_rows(rows, length * units.shape[1], _CACHED_VALUES):
-            terms = units.take(self.codes[own].T, axis=0)
+            terms = units.take(self.codes.take(own, axis=0).T, axis=0)
             if self.weights is None:
                 sums.append(terms.sum(axis=0, dtype=safe))
             else:
@@ -133,22 +128,28 @@ class _Group:
 
 
 class _Panel:
-    """The terms of some movies as a table: a row of zeros, and a row for each opinion that bears on any of them.
+    """The terms of some movies as a table. The opinions that bear on any of them are numbered from 1; 0 adds nothing.
 
-    `units` has each block of the table in multiples of `unit`, rounded up, and `highest` each block's row maxima.
+    `units` has each block's terms by opinion, rounded up to multiples of `unit`, and `highest` their maxima by block.
     """
 
-    def __init__(self, columns: SparseRows, terms: np.ndarray, movies: np.ndarray) -> None:
-        entries, place = columns.entries(movies)
-        self._bears = np.zeros(columns.n_codes, bool)
-        self._bears[codes := columns.codes[entries]] = True
-        self._terms = np.zeros((self._bears.sum() + 1, len(movies)))
-        self._terms[np.cumsum(self._bears)[codes], place] = terms[entries]
+    def __init__(self, columns: SparseRows, terms: np.ndarray, movies: np.ndarray, seen: np.ndarray) -> None:
+        places = np.full(len(columns.lengths) + 1, -1)
+        places[movies] = np.arange(len(movies))
+        spans = list(map(slice, columns.starts[movies], (columns.starts + columns.lengths)[movies]))
+        self._bears = places[seen] >= 0
+        for span in spans:
+            self._bears[columns.codes[span]] = True
+        self._seen_places, numbers = np.append(-1, places[seen][self._bears]), np.cumsum(self._bears)
+        self._terms = np.zeros((len(movies), len(self._seen_places)))
+        for own_terms, span in zip(self._terms, spans):
+            own_terms[numbers[columns.codes[span]]] = terms[span]
 
         self.unit = max(self._terms.max(), -self._terms.min()) / _LARGEST_UNITS or 1.0
-        blocks = np.split(self._terms, range(BLOCK_MOVIES, len(movies), BLOCK_MOVIES), axis=1)
-        self.units = [np.ceil(block / self.unit).astype(np.int16) for block in blocks]
-        self.highest = np.stack([block.max(axis=1) for block in self.units], axis=1)
+        blocks = np.split(self._terms, range(_BLOCK_MOVIES, len(movies), _BLOCK_MOVIES))
+        rounded = [np.ceil(block / self.unit).astype(np.int16) for block in blocks]
+        self.units = [np.ascontiguousarray(block.T) for block in rounded]
+        self.highest = np.stack([block.max(axis=0) for block in rounded], axis=1)
 
     def groups(self, histories: SparseRows, weights: np.ndarray | None) -> Iterator[_Group]:
         """All users, with only those of their opinions that bear on the panel."""
@@ -160,16 +161,23 @@ class _Panel:
         waiting = np.argsort(-lengths, kind="stable")
         while len(waiting):
             steps = np.arange(max(lengths[waiting[0]], 1))
-            size = max(min(_ENTRIES_AT_A_TIME // len(steps), _CEILINGS_AT_A_TIME // self._terms.shape[1]), 1)
+            size = max(min(_ENTRIES_AT_A_TIME // len(steps), _CEILINGS_AT_A_TIME // len(self._terms)), 1)
             users, waiting = waiting[:size], waiting[size:]
             entries = np.where(steps < lengths[users, None], starts[users, None] + steps, -1)
             yield _Group(users, codes[entries], None if weights is None else weights[entries])
 
+    def seen_by(self, group: _Group) -> np.ndarray:
+        """For each user and movie, whether the user has rated it."""
+        places = self._seen_places.take(group.codes.ravel())
+        entries, seen = np.flatnonzero(places >= 0), np.zeros((len(group.users), len(self._terms)), bool)
+        seen[entries // group.codes.shape[1], places[entries]] = True
+        return seen
+
     def scores(self, group: _Group, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The exact score of each pair, summed in the order of the history."""
         scores = np.zeros(len(rows))
         for pairs in split_rows(np.arange(len(rows)), group.codes.shape[1], _CACHED_VALUES):
-            terms = self._terms.take(group.codes[rows[pairs]] * self._terms.shape[1] + places[pairs, None])
+            terms = self._terms.take(group.codes[rows[pairs]] + self._terms.shape[1] * places[pairs, None])
             weighted = terms if group.weights is None else terms * group.weights[rows[pairs]]
             scores[pairs] += weighted.cumsum(axis=1)[:, -1]
         return scores.round(SCORE_DECIMALS)

@@ -24,7 +24,7 @@ from tastevote.operators.dataset import with_titles
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Rows, combine_in_place, strip_capacity
 from tastevote.operators.ordering import top_per_group
-from tastevote.operators.pruning import BLOCK_MOVIES, TopSearch
+from tastevote.operators.pruning import TopSearch
 from tastevote.operators.votes import Votes, collect_histories, opinion_matrix, vote_cells
 from tastevote.settings import LIST_LENGTH, MIN_PROBABILITY, SCORE_DECIMALS, SMOOTHING, check_smoothing
 from tastevote.workspace import materialize
@@ -35,7 +35,7 @@ LIKE_SHARE_SMOOTHING = 2.0
 # A block must hold many more users than an audience does, or picking its leaders would discard little.
 _SCORES_PER_AUDIENCE_BLOCK = 1 << 21
 _FEW_HISTORY_ENTRIES = 50_000
-_N_FAVOURITES = 2 * BLOCK_MOVIES
+_N_FAVOURITES = 64
 # Finding the favourites takes a job of its own, which pays once the scores have this many strips' worth of terms.
 _TERMS_WORTH_FAVOURITES = 64
 _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, log_odds DOUBLE"
@@ -229,12 +229,13 @@ def _favourites(votes: Votes) -> list[int]:
 
 def _search_strip(columns: pa.Table, users: pa.Table, rules: ListRules, capacity: int) -> Iterator[Rows]:
     histories, movie_ids, user_ids = opinion_matrix(users), columns["movie_id"].to_numpy(), users["user_id"].to_numpy()
-    seen = places_in(movie_ids, histories.vocabulary.to_numpy())[histories.codes >> 1]
+    seen = places_in(movie_ids, histories.vocabulary.to_numpy())
+    seen = np.append(seen, -1).repeat(histories.n_tags)
     listed = np.ones(len(columns), bool)
     if "home" in columns.column_names:
         listed = columns["home"].to_numpy() == users["strip"][0].as_py()
     search = TopSearch(histories, _history_weights(users), rules.length, rules.min_log_odds)
-    found = search.run(opinion_matrix(columns, like=histories), _terms(columns, rules), seen, listed, capacity)
+    found = search.run(opinion_matrix(columns, like=histories), _terms(columns, rules), seen, listed, 2 * capacity)
     for rows, movies, log_odds in found:
         yield {"user_id": user_ids[rows], "movie_id": movie_ids[movies], "log_odds": log_odds}
 

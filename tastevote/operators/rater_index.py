@@ -30,6 +30,7 @@ from tastevote.workspace import map_concurrently, materialize
 _WORD_BITS = 64
 # The size of the bitmaps that Spark builds.
 _MAX_BUCKET_USERS = 32_768
+_MIN_BUCKETS = 4
 _WORDS_AT_A_TIME = 1 << 14
 _LEADERS = "user_id BIGINT, movie_id BIGINT, user_no BIGINT, n_shared BIGINT, n_agree BIGINT, witness_liked INT"
 
@@ -51,13 +52,14 @@ class RaterIndex:
 def index_raters(ratings: DataFrame) -> RaterIndex:
     """Index stored or materialized labelled ratings that hold each user-movie pair once.
 
-    A bucket has as many users as let the bitmaps of the whole catalogue fit in a task.
+    A bucket has as many users as let the bitmaps of the whole catalogue fit in a task. Few users are split too.
     """
     spark, ratings = ratings.sparkSession, ratings.select(*LABEL_COLUMNS)
     steps = [lambda: Extent.of(ratings), lambda: materialize(collect_histories(ratings))]
     extent, histories = map_concurrently(spark, lambda step: step(), steps)
-    n_words = max(strip_capacity(spark) // max(2 * extent.n_movies, 1), 1)
-    size = min(_WORD_BITS * n_words, _MAX_BUCKET_USERS)
+    n_users = histories.count()
+    n_words = min(strip_capacity(spark) // max(2 * extent.n_movies, 1), math.ceil(n_users / _MIN_BUCKETS / _WORD_BITS))
+    size = min(_WORD_BITS * max(n_words, 1), _MAX_BUCKET_USERS)
     numbered = with_ordinals(histories, "user_id", ordinal=[]).selectExpr(*histories.columns, "ordinal - 1 AS user_no")
     users = materialize(numbered)
 
@@ -67,12 +69,12 @@ def index_raters(ratings: DataFrame) -> RaterIndex:
     # A bucket is brought together first, or every task would start a bitmap for every movie and bucket.
     bits = (
         users.selectExpr("*", f"int(user_no DIV {size}) AS bucket")
-        .repartition("bucket")
+        .repartitionById(n_users // size + 1, "bucket")
         .selectExpr("bucket", f"user_no % {size} AS bit", "inline(arrays_zip(history_ids, history_liked))")
         .toDF("bucket", "bit", "movie_id", "liked")
     )
     bitmaps = aggregate(bits, ["bucket", "movie_id"], dislikers=bitmap(0), likers=bitmap(1))
-    return RaterIndex(bitmaps, users, users.count(), size, extent)
+    return RaterIndex(bitmaps, users, n_users, size, extent)
 
 
 def closest_raters(index: RaterIndex, pairs: DataFrame, count: int) -> DataFrame:

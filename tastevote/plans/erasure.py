@@ -11,7 +11,7 @@ from tastevote.operators.votes import vote_cells
 from tastevote.plans.inputs import read_current_ratings
 from tastevote.reporting import log
 from tastevote.settings import ModelSettings
-from tastevote.sources.cleanup import discard_own_leftovers, superseded_folders
+from tastevote.sources.cleanup import discard_own_leftovers, nested_locations, superseded_folders
 from tastevote.sources.models import Model, SavedModel, erase_users, load_model, read_model, save_model
 from tastevote.sources.store import open_snapshot
 from tastevote.sources.tables import read_path, read_table
@@ -54,6 +54,8 @@ def _erase(model: SavedModel, open_accounts: DataFrame) -> DataFrame:
     discard_own_leftovers(erased)
     if leftovers := superseded_folders(erased):
         log.warning("%d folders of earlier runs may still hold erased ratings; see list_superseded.", len(leftovers))
+    for location in nested_locations(erased):
+        log.warning("%s is published separately, and was not erased from.", location)
 
     remaining = read_model(erased)
     cells = {"n_cells": "count(*)", "n_high": "sum(n_high)", "n_low": "sum(n_low)"}

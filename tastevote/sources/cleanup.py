@@ -9,27 +9,45 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from tastevote.filesystem import FileSystem
-from tastevote.sources.store import Snapshot
+from tastevote.sources.store import Snapshot, open_snapshot
 
 
 def superseded_folders(current: Snapshot) -> list[str]:
-    """The largest folders of a location's data of which its `current` version uses nothing.
+    """The largest folders of a location's data that hold something, but nothing that is in use.
 
     A run that has not published yet is writing to such folders too.
     """
-    files, used = FileSystem(current.spark, current.location), current.used_folders
-    parents = {folder.rsplit("/", depth)[0] for folder in used for depth in range(1, folder.count("/") + 1)}
+    files, used = FileSystem(current.spark, current.location), _in_use(current)
+    parents = _parents(used)
 
     def unused(parent: str) -> Iterator[str]:
         for name in files.list_names(f"{current.location}/{parent}", only_folders=True):
             if (folder := f"{parent}/{name}") not in used:
                 yield from unused(folder) if folder in parents else [f"{current.location}/{folder}"]
 
-    return sorted(unused("data"))
+    return sorted(filter(files.size, unused("data")))
+
+
+def nested_locations(current: Snapshot) -> list[str]:
+    """The folders of a location that are published locations themselves, like the two models of a retraining."""
+    files = FileSystem(current.spark, current.location)
+    folders = (f"{current.location}/{name}" for name in files.list_names(current.location, only_folders=True))
+    return sorted(folder for folder in folders if files.exists(f"{folder}/versions"))
 
 
 def discard_own_leftovers(current: Snapshot) -> None:
-    """Remove the folders that this run wrote on its way to the `current` version, and that the version does not use."""
+    """Remove the folders that this run wrote on its way to the `current` version, and that are not in use."""
     files = FileSystem(current.spark, current.location)
-    for folder in current.own_folders - current.used_folders:
+    for folder in current.own_folders - _in_use(current):
         files.remove(f"{current.location}/{folder}")
+
+
+def _in_use(current: Snapshot) -> set[str]:
+    """By the current version, or by that of the location around it, which may have republished an earlier one."""
+    outer, _, name = current.location.rstrip("/").rpartition("/")
+    borrowed = open_snapshot(current.spark, outer or ".").used_folders
+    return current.used_folders | {path.partition("/")[2] for path in borrowed if path.startswith(f"{name}/")}
+
+
+def _parents(folders: set[str]) -> set[str]:
+    return {folder.rsplit("/", depth)[0] for folder in folders for depth in range(1, folder.count("/") + 1)}

@@ -39,10 +39,10 @@ def data_dir(tmp_path):
 
 
 @pytest.mark.parametrize("rows_per_bucket", [3, 1000])
-def test_no_file_of_a_new_store_holds_an_erased_rating(spark, data_dir, tmp_path, set_conf, rows_per_bucket):
+def test_no_file_of_a_new_store_holds_an_erased_rating(spark, data_dir, tmp_path, set_conf, caplog, rows_per_bucket):
     set_conf("spark.tastevote.rowsPerBucket", rows_per_bucket)
     movies = erase_closed_accounts(spark, data_dir, str(tmp_path / "store"))
-    assert (70, 1, 0, 0, 0, 0) in tuples(movies)
+    assert (70, 1, 0, 0, 0, 0) in tuples(movies) and "may still hold" not in caplog.text
     assert users_in_files((tmp_path / "store").rglob("*.parquet")) == set(OPEN)
 
 
@@ -75,3 +75,10 @@ def test_a_folder_that_is_no_store_lists_nothing(spark, tmp_path):
     (tmp_path / "data" / "notes").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="Nothing has been published"):
         list_superseded(spark, str(tmp_path))
+
+
+def test_folders_that_an_outer_location_serves_are_not_listed(spark, tmp_path):
+    first = store.publish(spark, f"{tmp_path}/inner", {"ids": spark.range(1)})
+    store.republish(first, str(tmp_path), {})
+    second, _ = (store.publish(spark, first.location, {"ids": spark.range(1)}) for _ in range(2))
+    assert tuples(list_superseded(spark, first.location)) == [tuple(second.folders("ids"))]

@@ -21,7 +21,7 @@ def search(table, histories, weights, count, min_score, capacity, listed):
     columns = SparseRows(pa.chunked_array([[np.flatnonzero(column) for column in table.T]]), like=asked)
     top = TopSearch(asked, None if weights is None else np.concatenate(weights), count, min_score)
     lists = [[] for _ in histories]
-    for found in top.run(columns, table.T[table.T != 0], np.concatenate(histories), listed, capacity):
+    for found in top.run(columns, table.T[table.T != 0], np.append(asked.vocabulary, -1), listed, capacity):
         for user, movie, score in zip(*found):
             lists[user].append((-score, movie))
     return [sorted(own)[:count] for own in lists], top.work
