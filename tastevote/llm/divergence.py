@@ -181,10 +181,10 @@ def source_divergences(profiles: SourceProfiles) -> DataFrame:
     )
     schema = "lang STRING, one STRING, other STRING, divergence BIGINT"
     parts = meetings.groupBy("lang", "block", "low", "high").applyInArrow(_compare_tiles, schema)
-    pairs = aggregate(parts, ["lang", "one", "other"], divergence="sum(divergence)")
-    both_ways = pairs.selectExpr("lang", "stack(2, one, other, other, one) AS (source, other_source)", "divergence")
+    both_ways = parts.selectExpr("lang", "stack(2, one, other, other, one) AS (source, other_source)", "divergence")
     rank = "row_number() OVER (PARTITION BY lang, source ORDER BY divergence DESC, other_source)"
-    return both_ways.selectExpr("*", f"{rank} AS rank")
+    pairs = aggregate(both_ways, [*GROUP, "other_source"], divergence="sum(divergence)")
+    return pairs.selectExpr("*", f"{rank} AS rank")
 
 
 def distinctive_terms(profiles: SourceProfiles, count: int = 10) -> DataFrame:

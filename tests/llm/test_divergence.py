@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tastevote.llm import divergence
 from tastevote.llm.divergence import AuditSettings, Runs, profile_sources, run_length_columns, source_divergences
 from tastevote.llm.queries import audit_sources, read_corpus_table
+from tastevote.workspace import materialize
 from tests.helpers import frame, tuples
 from tests.llm.corpus import Writer, odd_texts, with_clashing_columns
 
@@ -73,6 +75,16 @@ def test_odd_rows_in_many_blocks_and_tiles(spark, tmp_path, no_broadcasts):
     assert [kind for _, kind in audit.dtypes] == ["string"] * 4 + ["bigint", "int"]
 
 
+def test_blocks_add_up_in_whatever_order_their_sources_arrive(spark, monkeypatch):
+    writer = Writer(6)
+    rows = [(writer.text(80), "aa", str(key % 6)) for key in range(120)]
+    profiles = profile_sources(frame(spark, rows, DOCS), AuditSettings(block_terms=20))
+    shuffled = materialize(run_length_columns(profiles).orderBy(F.xxhash64("source", "block")))
+    monkeypatch.setattr(divergence, "run_length_columns", lambda _: shuffled)
+    expected = sorted((lang, source, *entry) for lang, source, part, *entry in plain_audit(rows) if part == "pair")
+    assert tuples(source_divergences(profiles)) == expected
+
+
 def test_terms_with_equal_counts_form_one_run(spark):
     words = Writer(5).vocabulary[:900]
     docs = frame(spark, [(" ".join(words[key::3]), "aa", str(key)) for key in range(3)] * 10, DOCS)
