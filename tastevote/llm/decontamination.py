@@ -68,7 +68,7 @@ class LeakRules:
     min_words: int = 8
     answer_words: int = 5
     block_bytes: int = 1 << 18
-    n_lists: int = 8
+    n_lists: int = 32
 
 
 def find_leaks(
