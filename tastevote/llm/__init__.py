@@ -1,5 +1,6 @@
 """Prepare a text corpus for training language models: filter, deduplicate, decontaminate, mix and encode it.
 
-The operators take DataFrames of documents with a `doc_id` and a `text`, and `queries` applies them to a data
-folder. Operators that add columns replace input columns of the same names and pass all others through.
+The operators take DataFrames of documents with a `doc_id` and a `text`, or of their vectors with a `vec_id` and an
+`embedding`, and `queries` applies them to a data folder. Operators that add columns replace input columns of the same
+names and pass all others through.
 """
