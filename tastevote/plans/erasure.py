@@ -35,8 +35,9 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str, store_dir: str | N
 def erase_accounts(spark: SparkSession, store_dir: str, users_path: str) -> DataFrame:
     """Erase from a saved model the ratings and votes of everyone who is not in the users table.
 
-    The model then equals one built without them; a rerun changes nothing. The result has a row per movie, with its
-    `n_erased` ratings and what remains of it. Files of earlier runs are not deleted: see `list_superseded`.
+    The ratings and votes then equal those of a model built without them, and a rerun changes nothing. A calibration or
+    survey stays as it is. The result has a row per movie, with its `n_erased` ratings and what remains of it. Files of
+    earlier runs are not deleted: see `list_superseded`.
     """
     return _erase(load_model(spark, store_dir), read_path(spark, users_path, "users"))
 

@@ -203,7 +203,7 @@ def add_survey_ratings(
 
 
 def erase_users(snapshot: Snapshot, keep: DataFrame) -> Snapshot:
-    """Publish a saved model without any trace of the users whose `user_id` is not in `keep`.
+    """Publish a saved model without the users whose `user_id` is not in `keep`.
 
     Their rows leave every table that has that column, and their votes are withdrawn, all in one version. So whatever
     stops or repeats a run, no vote is withdrawn twice. `erased_counts` has each affected movie's `n_erased` ratings.
@@ -220,11 +220,12 @@ def erase_users(snapshot: Snapshot, keep: DataFrame) -> Snapshot:
 
     lost = rater_counts(erased.where("source = 'model'")).selectExpr("movie_id", "-n_ratings AS n_ratings")
     counts = aggregate(model.rater_counts.unionByName(lost), ["movie_id"], n_ratings="sum(n_ratings)")
+    counts = counts.where("n_ratings > 0")
     changes = {
         **{name: Rewrite(rows.join(closed, "user_id", "left_semi"), without_closed) for name, rows in personal.items()},
         "votes": vote_revision(erased, erased.limit(0)),
-        "rater_counts": counts.where("n_ratings > 0"),
-        "titles": model.titles.join(counts.where("n_ratings > 0"), "movie_id", "left_semi"),
+        **({"rater_counts": counts} if "rater_counts" in tables else {}),
+        "titles": model.titles.join(counts, "movie_id", "left_semi"),
         "erased_counts": aggregate(erased, ["movie_id"], n_erased="count(*)"),
     }
     return snapshot.commit(changes)
