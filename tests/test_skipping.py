@@ -85,7 +85,9 @@ def test_a_batch_of_answers_reads_under_a_tenth_of_the_questions(spark, tmp_path
     data_dir = write_tables(tmp_path, {"survey_answers": answers})
     profiles, n_bytes = bytes_read(spark, lambda: streams.stream_survey_profiles(spark, data_dir, locations.pop()))
     assert tuples(profiles, "n_rejected", "liked_movies") == [(3, [5])] * len(USERS)
-    assert n_bytes < 0.1 * stored_bytes(stored.location, "questions")
+    # A stateful stream reads megabytes for its own upkeep, even if nothing has been stored yet.
+    _, upkeep = bytes_read(spark, lambda: streams.stream_survey_profiles(spark, data_dir))
+    assert n_bytes - upkeep < 0.1 * stored_bytes(stored.location, "questions")
 
 
 @pytest.mark.parametrize("max_keys", [2, 1000])
