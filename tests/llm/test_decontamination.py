@@ -124,9 +124,10 @@ def test_the_leaks_are_those_of_a_check_of_every_window(spark):
     leaks = find_leaks(docs, benchmark, LeakRules(min_cosine=-1.0, n_lists=1000))
     assert len(expected) > 30 and tuples(leaks, "doc_id", "item_id", "overlap", "answer_found") == expected
 
-    # The usual cosine passes over some subsequences that are strewn across a whole window, but over no quote.
+    # The usual cosine passes over some subsequences that are strewn across a window, but over no eight words in a row.
     pairs = {(key, item_id) for key, item_id, _, _ in expected}
-    quotes = {(key, item_id) for key, item_id in pairs if key // 5 == item_id and key % 5 < 2}
+    runs = [[item[start : start + 8] for start in range(len(item) - 7)] for item, _ in items]
+    quotes = {(key, item_id) for key, item_id in pairs if any(run in texts[key] for run in runs[item_id])}
     assert len(quotes) > 5 and quotes <= set(tuples(find_leaks(docs, benchmark), "doc_id", "item_id")) <= pairs
 
 
