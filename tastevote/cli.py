@@ -51,7 +51,8 @@ def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.Argu
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_parameters(command, job)
         command.add_argument("--conf", type=_assignment, action="append", default=[], help="Spark setting, key=value")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")

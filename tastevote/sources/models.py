@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tastevote.operators.dataset import PAIR, RATING_COLUMNS
+from tastevote.operators.dataset import LABEL_COLUMNS, PAIR, RATING_COLUMNS
 from tastevote.operators.frames import aggregate, union_all
 from tastevote.operators.visitors import most_rated_movies, rater_counts
 from tastevote.operators.votes import Votes, count_votes, revised_columns, stored_votes
@@ -133,9 +133,9 @@ class SavedModel(Model):
         return stored_votes(self.vote_columns, profiles)
 
     def votes_on(self, pairs: DataFrame) -> Votes:
-        """The votes and histories with which to score some user-movie pairs."""
-        readers = [self.columns_of, self.ratings_of]
-        columns, ratings = map_concurrently(pairs.sparkSession, lambda read: read(pairs), readers)
+        """The votes and histories with which to score some user-movie pairs. The histories are read only once."""
+        steps = [lambda: self.columns_of(pairs), lambda: materialize(self.ratings_of(pairs).select(*LABEL_COLUMNS))]
+        columns, ratings = map_concurrently(pairs.sparkSession, lambda step: step(), steps)
         return stored_votes(columns, ratings, is_selection=True)
 
     def votes_on_test(self, test: DataFrame) -> Votes:
