@@ -105,6 +105,18 @@ def test_lookups_see_the_newest_rows_of_any_keys(spark, tmp_path, set_conf, max_
     assert state.lookup("latest", "key", wanted.where("key IS NULL")).isEmpty()
 
 
+def test_skipped_pages_keep_the_long_arrays_of_a_row_together(spark, tmp_path):
+    rows = spark.range(300).selectExpr(
+        "id",
+        "sequence(id, id + pmod(hash(id), 6000)) AS wide",
+        "transform(wide, value -> tinyint(value % 2)) AS narrow",
+    )
+    state = publish(spark, str(tmp_path), {"columns": Append(rows, "id % 2", "id")})
+    wanted, digest = spark.range(3, 300, 17), "xxhash64(id, wide, narrow)"
+    found = state.lookup("columns", "id", wanted)
+    assert tuples(found.selectExpr(digest)) == tuples(rows.join(wanted, "id").selectExpr(digest))
+
+
 def test_a_vast_table_gets_buckets_of_which_a_lookup_opens_its_own(spark, tmp_path, set_conf):
     assert sized_partition(spark, "id", 10**7) is None and sized_partition(spark, "id", 10**13).endswith(" 4096)")
     set_conf("spark.tastevote.rowsPerBucket", 100)
