@@ -25,7 +25,7 @@ from tastevote.functions.arrays import SparseRows, flatten, owners, positions_by
 from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
 from tastevote.operators.grid import Grid, Rows, Strips, strip_capacity
 from tastevote.operators.packing import estimated_cells, pack_strips, stored_cells
-from tastevote.workspace import map_concurrently, materialize
+from tastevote.workspace import map_concurrently, materialize_wide
 
 CELL = ["history_movie_id", "history_liked", "movie_id"]
 COLUMN_SCHEMA = (
@@ -119,7 +119,7 @@ class Votes:
     def materialized(self) -> Votes:
         """Count now and keep the result, for callers that score more than once."""
         parts = [self.histories, self.columns, self.extent.targets]
-        histories, columns, targets = map_concurrently(self.ratings.sparkSession, materialize, parts)
+        histories, columns, targets = map_concurrently(self.ratings.sparkSession, materialize_wide, parts)
         return Votes(self.ratings, histories, columns, replace(self.extent, targets=targets))
 
 

@@ -20,7 +20,7 @@ from tastevote.sources.models import read_model, vote_revision, vote_table
 from tastevote.sources.store import Append, Snapshot, Upsert, open_snapshot
 from tastevote.streaming.ingestion import distinct_events
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
-from tastevote.workspace import map_concurrently, materialize, scratch_scope
+from tastevote.workspace import map_concurrently, materialize, materialize_wide, scratch_scope
 
 _RECENCY = ["rated_at", "is_event", "serial"]
 _AS_MODEL = [*RATING_COLUMNS, "'model' AS source"]
@@ -66,7 +66,7 @@ def _test_and_learn(state: Snapshot, arrivals: DataFrame) -> dict:
     known = state.lookup("history", "user_id", users).unionByName(arrivals)
     history, merged = map_concurrently(state.spark, materialize, [known, model.ratings_of(users)])
     asked = history.where(F.col("arrival_day") >= days[0])
-    other_votes = materialize(revised_columns(model.columns_of(asked), merged, merged.limit(0), targets=asked))
+    other_votes = materialize_wide(revised_columns(model.columns_of(asked), merged, merged.limit(0), targets=asked))
 
     metrics = union_all(_daily_metrics(history, other_votes, some_days) for some_days in batched(days, MAX_PERIODS))
     changes = {

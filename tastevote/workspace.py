@@ -21,6 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 1}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _housekeeper = Housekeeper()
 
@@ -56,6 +57,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _write_scratch(rows, spark or rows.sparkSession)[0]
 
 
+def materialize_wide(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that hold long arrays or blobs.
+
+    Spark reads up to 4,096 rows of a row group at once, whatever their size, so these are written in small groups.
+    """
+    return _write_scratch(rows, rows.sparkSession, **_SMALL_ROW_GROUPS)[0]
+
+
 def fixed_point(step: Callable[[DataFrame], DataFrame], start: DataFrame, progress: str) -> DataFrame:
     """Apply `step` until the table stops changing, keeping only the newest state on disk.
 
@@ -120,10 +129,10 @@ def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
-def _write_scratch(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
+def _write_scratch(rows: DataFrame, spark: SparkSession, **options: object) -> tuple[DataFrame, str]:
     scope = _scope_folder.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     if not scope:
         FileSystem(spark, folder).remove_at_exit(folder)
     # What led up to the table is garbage now. A local JVM runs the tasks too, and would only have to grow again.
