@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -78,6 +79,15 @@ class Grid:
             f"explode({strips or f'sequence(0, {self.strips - 1})'}) AS strip",
         )
 
+    def in_parts(self, spark: SparkSession) -> Grid:
+        """A grid of one strip whose shards are equal *parts* of ours, enough to keep every core busy."""
+        return Grid(1, self.shards * math.ceil(spark.sparkContext.defaultParallelism / self.shards))
+
+    def scatter_parts(self, rows: DataFrame) -> DataFrame:
+        """Like `scatter`, for rows that name their `part`."""
+        strip = f"explode(sequence(0, {self.strips - 1})) AS strip"
+        return rows.selectExpr("*", f"part % {self.shards} AS shard", strip)
+
     def reduce(
         self,
         scattered: DataFrame,
@@ -175,6 +185,11 @@ def combine_in_place(
     return _map_in_arrow(movies, run, schema)
 
 
+def chunker(spark: SparkSession) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Table]]:
+    """A function for tasks, which gathers batches into chunks as large as the grid's own."""
+    return partial(_chunks, chunk_bytes=_size(spark, "bytesPerChunk"))
+
+
 def slot_of(n_slots: int) -> str:
     """SQL for the hash slot of a `movie_id`."""
     return f"pmod(hash(movie_id), {n_slots})"

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -33,39 +34,65 @@ _TOLERANCE = 10.0 ** (2 - SCORE_DECIMALS)
 Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Candidates(NamedTuple):
+    """`columns` has a row per movie, coded like the histories, and `terms` a value per entry.
+
+    `seen` gives for each code the row of its movie, or -1.
+    """
+
+    columns: SparseRows
+    terms: np.ndarray
+    seen: np.ndarray
+
+
 class TopSearch:
     """The search of some users for their `count` best movies with at least `min_score`.
 
-    `histories` has their opinions, with any non-negative `weights`. `work` counts the user-movie `pairs` that were
-    searched, how many of them got a ceiling of their own (`bounded`), and how many were `scored`.
+    `histories` has their opinions, with any non-negative `weights`. `min_score` is one for all or one per user, such as
+    the `floors` of an earlier search. `work` counts the user-movie `pairs` that were searched, how many of them got a
+    ceiling of their own (`bounded`), and how many were `scored`.
     """
 
-    def __init__(self, histories: SparseRows, weights: np.ndarray | None, count: int, min_score: float) -> None:
-        self._histories, self._weights, self._count, self._min_score = histories, weights, count, min_score
+    def __init__(
+        self, histories: SparseRows, weights: np.ndarray | None, count: int, min_score: float | np.ndarray
+    ) -> None:
+        self._histories, self._weights, self._count = histories, weights, count
+        self._min_scores = np.broadcast_to(min_score, len(histories.lengths))
         self._assured = np.full((len(histories.lengths), count), -np.inf)
-        self._floors = np.full(len(histories.lengths), min_score - _TOLERANCE)
+        self._floors = self._min_scores - _TOLERANCE
         self.work: Counter[str] = Counter()
 
-    def run(
-        self, columns: SparseRows, terms: np.ndarray, seen: np.ndarray, listed: np.ndarray, capacity: int
-    ) -> Iterator[Scores]:
+    @property
+    def floors(self) -> np.ndarray:
+        """A score that every entry of each user's list reaches, whatever other movies there are."""
+        return np.maximum(self._floors, self._min_scores)
+
+    def run(self, candidates: Candidates, capacity: int) -> Iterator[Scores]:
         """Users, movies and exact scores that include every user's best. Of equal scores the lower movie wins.
 
-        `columns` has a row per movie, coded like the histories, and `terms` a value per entry. `seen` gives for each
-        code the row of its movie, or -1. Movies that are not `listed` only raise the floors. No table of
-        more than about `capacity` terms is made.
+        No table of more than about `capacity` terms is made.
         """
+        for movies, panel, group in self._meetings(candidates, capacity):
+            rows, places = self._shortlist(panel, group)
+            self.work["scored"] += len(rows)
+            yield self._leaders(group.users[rows], movies[places], panel.scores(group, rows, places))
+
+    def raise_floors(self, candidates: Candidates, capacity: int) -> None:
+        """Like `run`, but without scoring any movie. No movie may be offered twice to one search."""
+        for _, panel, group in self._meetings(candidates, capacity):
+            self._shortlist(panel, group)
+
+    def _meetings(self, candidates: Candidates, capacity: int) -> Iterator[tuple[np.ndarray, _Panel, _Group]]:
+        """Each panel with its movies, the most promising first, and each group of users."""
+        columns, terms, seen = candidates
         popularity = np.bincount(self._histories.codes, self._weights, columns.n_codes)
-        owners = np.repeat(np.arange(len(listed)), columns.lengths)
-        promise = np.bincount(owners, terms * popularity[columns.codes], len(listed))
+        running = np.append(0, np.cumsum(terms * popularity[columns.codes]))
+        promise = running[columns.starts + columns.lengths] - running[columns.starts]
         for movies in _panels(np.argsort(-promise, kind="stable"), columns, capacity):
             panel = _Panel(columns, terms, movies, seen)
             for group in panel.groups(self._histories, self._weights):
-                rows, place = self._shortlist(panel, group)
-                wanted = listed[movies[place]]
-                rows, place = rows[wanted], place[wanted]
-                self.work.update(pairs=len(group.users) * len(movies), scored=len(rows))
-                yield self._leaders(group.users[rows], movies[place], panel.scores(group, rows, place))
+                self.work["pairs"] += len(group.users) * len(movies)
+                yield movies, panel, group
 
     def _shortlist(self, panel: _Panel, group: _Group) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the group and places in the panel whose ceilings reach the floors, which rise along the way."""
@@ -80,21 +107,22 @@ class TopSearch:
             rising = panel.unit * sums.max(axis=1) >= floors[rows]
             rows, ceilings = rows[rising], panel.unit * sums[rising]
             np.putmask(ceilings, barred[rows, first : first + units.shape[1]], -np.inf)
-            floors[rows] = self._raise_floors(group.users[rows], ceilings - slack[rows, None])
+            floors[rows] = self._assure(group.users[rows], ceilings - slack[rows, None])
             row, place = np.divmod(np.flatnonzero(ceilings >= floors[rows, None]), units.shape[1])
             hopefuls.append((rows[row], first + place, ceilings[row, place]))
         rows, places, ceilings = map(np.concatenate, zip(*hopefuls))
         kept = (ceilings >= floors[rows]) & (ceilings > -np.inf)
         return rows[kept], places[kept]
 
-    def _raise_floors(self, users: np.ndarray, assured: np.ndarray) -> np.ndarray:
+    def _assure(self, users: np.ndarray, assured: np.ndarray) -> np.ndarray:
         best = np.sort(np.hstack([self._assured[users], assured]), axis=1)[:, -self._count :]
-        self._assured[users], self._floors[users] = best, np.maximum(best[:, 0], self._min_score) - _TOLERANCE
+        self._assured[users] = best
+        self._floors[users] = np.maximum(best[:, 0], self._min_scores[users]) - _TOLERANCE
         return self._floors[users]
 
     def _leaders(self, users: np.ndarray, movies: np.ndarray, scores: np.ndarray) -> Scores:
         """Cut long runs of ties, so that a user sends on at most twice the length of a list."""
-        kept = scores >= self._min_score
+        kept = scores >= self._min_scores[users]
         crowded = np.flatnonzero(np.bincount(users)[users] > 2 * self._count)
         order = crowded[np.lexsort([movies[crowded], -scores[crowded], users[crowded]])]
         kept[order[np.arange(len(order)) - np.searchsorted(users[order], users[order]) >= self._count]] = False

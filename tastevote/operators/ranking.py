@@ -3,6 +3,9 @@
 Each task searches its strip of movies for its users and emits only the leaders; a window then picks the overall
 leaders. The full user-by-movie matrix never exists as rows. Short lists are found by `pruning`, which works out few of
 the scores. Long lists, lists per genre and audiences need most scores, and take them from dense blocks.
+
+A large job first searches only the *favourites*, the best-liked movies, which lead most lists. That gives each user a
+floor close to the score of their last entry. It travels with the history, so every strip prunes by it from the start.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +24,15 @@ from pyspark.sql import functions as F
 from tastevote.functions.arrays import best_in_rows, exclude, flatten, owners, places_in, positions_by_value, split_rows
 from tastevote.functions.attributes import genre_names
 from tastevote.functions.scores import percentage, probability, rounded, smoothed_share
+from tastevote.operators.bundles import BUNDLE_SCHEMA, bundled, unbundled
 from tastevote.operators.dataset import with_titles
 from tastevote.operators.frames import aggregate
-from tastevote.operators.grid import Rows, combine_in_place, strip_capacity
+from tastevote.operators.grid import Grid, Rows, chunker, combine_in_place, strip_capacity
 from tastevote.operators.ordering import top_per_group
-from tastevote.operators.pruning import TopSearch
+from tastevote.operators.pruning import Candidates, TopSearch
 from tastevote.operators.votes import Votes, collect_histories, opinion_matrix, vote_cells
 from tastevote.settings import LIST_LENGTH, MIN_PROBABILITY, SCORE_DECIMALS, SMOOTHING, check_smoothing
-from tastevote.workspace import materialize
+from tastevote.workspace import materialize, materialize_wide
 
 SCORES_PER_BLOCK = 1 << 17
 LIKE_SHARE_SMOOTHING = 2.0
@@ -35,9 +40,10 @@ LIKE_SHARE_SMOOTHING = 2.0
 # A block must hold many more users than an audience does, or picking its leaders would discard little.
 _SCORES_PER_AUDIENCE_BLOCK = 1 << 21
 _FEW_HISTORY_ENTRIES = 50_000
-_N_FAVOURITES = 64
-# Finding the favourites takes a job of its own, which pays once the scores have this many strips' worth of terms.
-_TERMS_WORTH_FAVOURITES = 64
+_LONGEST_PRUNED_LIST = 64
+_N_FAVOURITES = 128
+# Finding floors takes jobs of its own, which pay once the histories have this many entries.
+_ENTRIES_WORTH_FLOORS = 1 << 21
 _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, log_odds DOUBLE"
 _BEST_MOVIE_FIRST = ["log_odds DESC", "movie_id"]
 
@@ -93,11 +99,10 @@ def recommend(votes: Votes, rules: ListRules = DEFAULT_RULES, profiles: DataFram
     def pick(block: _Block) -> Iterator[Rows]:
         yield block.rows(*best_in_rows(block.log_odds, rules.length))
 
-    if rules.length > _N_FAVOURITES:
+    if rules.length > _LONGEST_PRUNED_LIST:
         leaders = _map_blocks(votes, profiles, rules, pick, _SCORE_SCHEMA)
     else:
-        search = partial(_search_strip, rules=rules, capacity=strip_capacity(votes.columns.sparkSession))
-        leaders = _map_strips(votes, profiles, search, _SCORE_SCHEMA, with_favourites=True)
+        leaders = _pruned_leaders(votes, *_histories(votes, profiles), rules)
     lists = top_per_group(leaders, ["user_id"], _BEST_MOVIE_FIRST, rules.length)
     return lists.withColumn("probability", probability())
 
@@ -185,61 +190,88 @@ def _map_blocks(
         for block in _score_blocks(columns, users, rules, block_size, capacity):
             yield from pick(block)
 
-    return _map_strips(votes, profiles, compute, schema, condense)
+    return _map_strips(votes, *_histories(votes, profiles), compute, schema, condense)
+
+
+def _histories(votes: Votes, profiles: DataFrame | None) -> tuple[DataFrame, int]:
+    """The histories to make lists for, and how many entries they have."""
+    if profiles is None:
+        return votes.histories, votes.extent.n_ratings
+    return collect_histories(profiles), profiles.count()
 
 
 def _map_strips(
     votes: Votes,
-    profiles: DataFrame | None,
+    histories: DataFrame,
+    n_entries: int,
     compute: Callable[[pa.Table, pa.Table], Iterable[Rows]],
     schema: str,
     condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
-    with_favourites: bool = False,
 ) -> DataFrame:
-    """With favourites, every strip of a large job also holds the best-liked movies; `home` names their own."""
-    if profiles is None:
-        histories, n_entries = votes.histories, votes.extent.n_ratings
-    else:
-        histories, n_entries = collect_histories(profiles), profiles.count()
-
     if votes.is_stored and 0 < n_entries <= _FEW_HISTORY_ENTRIES:
         # A few logins should not cost a shuffle of the whole vote table.
         return combine_in_place(votes.columns, histories.toArrow().combine_chunks(), compute, schema)
-    grid, columns, strips = votes.extent.grid_for_entries(n_entries), votes.columns, None
-    is_large = n_entries * votes.extent.n_targets > _TERMS_WORTH_FAVOURITES * strip_capacity(columns.sparkSession)
-    if with_favourites and is_large:
-        is_favourite = F.col("movie_id").isin(_favourites(votes))
-        columns = columns.withColumns({"home": F.expr(grid.strip_of()), "is_favourite": is_favourite})
-        strips = f"IF(is_favourite, sequence(0, {grid.strips - 1}), array(home))"
-    return grid.combine(columns, grid.scatter(histories, "user_id"), compute, schema, condense, strips)
-
-
-def _favourites(votes: Votes) -> list[int]:
-    """Movies that lead most lists, and so give high floors. At worst they take as much room as a strip's own."""
-    extent = votes.extent
-    if votes.is_stored:
-        # A column's highest counts are those of the movie's own raters.
-        movies = votes.columns.selectExpr("movie_id", "array_max(high) AS n_liked", "n_liked + array_max(low) AS n")
-    else:
-        movies = extent.answerable(aggregate(votes.ratings, ["movie_id"], n_liked="sum(liked)", n="count(*)"))
-    count = min(_N_FAVOURITES, strip_capacity(movies.sparkSession) // (2 * extent.n_movies))
-    best_liked = movies.orderBy(F.desc(smoothed_share("n_liked", "n", LIKE_SHARE_SMOOTHING)), "movie_id")
-    return [movie_id for (movie_id,) in best_liked.select("movie_id").take(count)]
+    grid = votes.extent.grid_for_entries(n_entries)
+    return grid.combine(votes.columns, grid.scatter(histories, "user_id"), compute, schema, condense)
+
+
+def _pruned_leaders(votes: Votes, histories: DataFrame, n_entries: int, rules: ListRules) -> DataFrame:
+    """Scored movies that include every user's list."""
+    spark = histories.sparkSession
+    search = partial(_search_strip, rules=rules, capacity=strip_capacity(spark))
+    if n_entries < _ENTRIES_WORTH_FLOORS:
+        return _map_strips(votes, histories, n_entries, search, _SCORE_SCHEMA)
+
+    grid, in_chunks = votes.extent.grid_for_entries(n_entries), chunker(spark)
+    columns = votes.columns if votes.is_stored else materialize_wide(votes.columns)
+
+    def search_bundles(strip: pa.Table, bundles: pa.Table) -> Iterator[Rows]:
+        for users in in_chunks(unbundled(bundles)):
+            yield from search(strip, users)
+
+    floored = _with_floors(_favourites(columns), histories, grid.in_parts(spark), rules)
+    return grid.combine(columns, grid.scatter_parts(floored), search_bundles, _SCORE_SCHEMA)
+
+
+def _favourites(columns: DataFrame) -> DataFrame:
+    """The stored columns of the best-liked movies, as many as fit into a strip, and at least one."""
+    # A column's highest counts are those of the movie's own raters.
+    like_share = smoothed_share("array_max(high)", "array_max(high) + array_max(low)", LIKE_SHARE_SMOOTHING)
+    movies = columns.select("movie_id", F.size("high").alias("n_cells"), like_share.alias("like_share"))
+    best = movies.orderBy(F.desc("like_share"), "movie_id").take(_N_FAVOURITES)
+    capacity = strip_capacity(columns.sparkSession)
+    n_fitting = sum(n_cells <= capacity for n_cells in accumulate(movie.n_cells for movie in best))
+    return columns.where(F.col("movie_id").isin([movie.movie_id for movie in best[: max(n_fitting, 1)]]))
+
+
+def _with_floors(favourites: DataFrame, histories: DataFrame, parts: Grid, rules: ListRules) -> DataFrame:
+    """The histories in bundles, each with the `floor` that the favourites give it."""
+    capacity, kept = strip_capacity(histories.sparkSession), histories.columns
+
+    def add_floors(columns: pa.Table, users: pa.Table) -> Iterator[Rows]:
+        search, candidates = _start_search(columns, users, rules)
+        search.raise_floors(candidates, 2 * capacity)
+        return bundled(users.select(kept).append_column("floor", [search.floors]), users["shard"][0].as_py())
+
+    return parts.combine(favourites, parts.scatter(histories, "user_id"), add_floors, BUNDLE_SCHEMA)
 
 
 def _search_strip(columns: pa.Table, users: pa.Table, rules: ListRules, capacity: int) -> Iterator[Rows]:
-    histories, movie_ids, user_ids = opinion_matrix(users), columns["movie_id"].to_numpy(), users["user_id"].to_numpy()
-    seen = places_in(movie_ids, histories.vocabulary.to_numpy())
-    seen = np.append(seen, -1).repeat(histories.n_tags)
-    listed = np.ones(len(columns), bool)
-    if "home" in columns.column_names:
-        listed = columns["home"].to_numpy() == users["strip"][0].as_py()
-    search = TopSearch(histories, _history_weights(users), rules.length, rules.min_log_odds)
-    found = search.run(opinion_matrix(columns, like=histories), _terms(columns, rules), seen, listed, 2 * capacity)
-    for rows, movies, log_odds in found:
+    movie_ids, user_ids = columns["movie_id"].to_numpy(), users["user_id"].to_numpy()
+    search, candidates = _start_search(columns, users, rules)
+    for rows, movies, log_odds in search.run(candidates, 2 * capacity):
         yield {"user_id": user_ids[rows], "movie_id": movie_ids[movies], "log_odds": log_odds}
 
 
+def _start_search(columns: pa.Table, users: pa.Table, rules: ListRules) -> tuple[TopSearch, Candidates]:
+    histories = opinion_matrix(users)
+    seen = places_in(columns["movie_id"].to_numpy(), histories.vocabulary.to_numpy())
+    seen = np.append(seen, -1).repeat(histories.n_tags)
+    min_score = users["floor"].to_numpy() if "floor" in users.column_names else rules.min_log_odds
+    search = TopSearch(histories, _history_weights(users), rules.length, min_score)
+    return search, Candidates(opinion_matrix(columns, like=histories), _terms(columns, rules), seen)
+
+
 def _score_blocks(
     strip: pa.Table, users: pa.Table, rules: ListRules, block_size: int, capacity: int
 ) -> Iterator[_Block]:

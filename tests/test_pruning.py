@@ -6,24 +6,36 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastevote.functions.arrays import SparseRows
+from tastevote.functions.arrays import SparseRows, places_in
 from tastevote.operators import ranking
-from tastevote.operators.pruning import TopSearch
+from tastevote.operators.bundles import bundled, unbundled
+from tastevote.operators.grid import Grid
+from tastevote.operators.pruning import Candidates, TopSearch
 from tastevote.operators.ranking import ListRules, recommend
 from tastevote.operators.votes import count_votes, stored_votes
 from tastevote.workspace import materialize
 from tests.helpers import labelled, random_ratings, tuples
 
 
-def search(table, histories, weights, count, min_score, capacity, listed):
+def search(table, histories, weights, count, min_score, capacity, favourites=None, strip=None):
     """`table` has a row per history movie and a column per target. Returns each user's list, and the work done."""
     asked = SparseRows(pa.chunked_array([histories], pa.list_(pa.int64())))
-    columns = SparseRows(pa.chunked_array([[np.flatnonzero(column) for column in table.T]]), like=asked)
-    top = TopSearch(asked, None if weights is None else np.concatenate(weights), count, min_score)
-    lists = [[] for _ in histories]
-    for found in top.run(columns, table.T[table.T != 0], np.append(asked.vocabulary, -1), listed, capacity):
+    weights = None if weights is None else np.concatenate(weights)
+
+    def candidates(movies):
+        terms = table.T[movies]
+        columns = SparseRows(pa.chunked_array([[np.flatnonzero(column) for column in terms]]), like=asked)
+        return Candidates(columns, terms[terms != 0], np.append(places_in(movies, asked.vocabulary.to_numpy()), -1))
+
+    if favourites is not None:
+        first = TopSearch(asked, weights, count, min_score)
+        first.raise_floors(candidates(favourites), capacity)
+        min_score = first.floors
+    strip = np.arange(len(table)) if strip is None else strip
+    top, lists = TopSearch(asked, weights, count, min_score), [[] for _ in histories]
+    for found in top.run(candidates(strip), capacity):
         for user, movie, score in zip(*found):
-            lists[user].append((-score, movie))
+            lists[user].append((-score, strip[movie]))
     return [sorted(own)[:count] for own in lists], top.work
 
 
@@ -33,7 +45,7 @@ def plain_list(table, history, weights, count, min_score):
     return sorted(unseen)[:count]
 
 
-@settings(deadline=None, database=None, max_examples=150)
+@settings(deadline=None, database=None, max_examples=300)
 @given(
     seed=st.integers(0, 10**6),
     n_movies=st.sampled_from([1, 5, 70, 300]),
@@ -43,15 +55,18 @@ def plain_list(table, history, weights, count, min_score):
     count=st.sampled_from([1, 10, 64]),
     min_score=st.sampled_from([-np.inf, 0.0, 0.12]),
     capacity=st.sampled_from([500, 10**6]),
+    n_favourites=st.sampled_from([0, 0, 40, 300]),
 )
-def test_pruned_lists_equal_those_of_all_scores(seed, n_movies, density, tied, weighted, count, min_score, capacity):
+def test_pruned_lists_equal_those_of_all_scores(
+    seed, n_movies, density, tied, weighted, count, min_score, capacity, n_favourites
+):
     rng, shape = np.random.default_rng(seed), (n_movies, n_movies)
     table = rng.choice(np.log([1 / 11, 11, 11, 11]), shape) if tied else rng.normal(rng.normal(size=n_movies), 1, shape)
     table *= rng.random(shape) < density
     histories = [np.sort(rng.permutation(n_movies)[:length]) for length in (1, 2, 3, 20, 40, 290, 300)]
     weights = [rng.random(len(own)) ** 8 if weighted else np.ones(len(own)) for own in histories]
-    everything = np.ones(n_movies, bool)
-    lists, _ = search(table, histories, weights if weighted else None, count, min_score, capacity, everything)
+    favourites = np.sort(rng.permutation(n_movies)[:n_favourites]) if n_favourites else None
+    lists, _ = search(table, histories, weights if weighted else None, count, min_score, capacity, favourites)
     assert lists == [plain_list(table, *own, count, min_score) for own in zip(histories, weights)]
 
 
@@ -59,23 +74,49 @@ def test_most_blocks_are_skipped_and_hardly_any_pair_is_scored():
     rng = np.random.default_rng(1)
     table = rng.normal(rng.normal(size=1000), 0.3, (1000, 1000))
     histories = [np.sort(rng.permutation(1000)[:40]) for _ in range(200)]
-    _, work = search(table, histories, None, 10, 0.12, 10**7, np.ones(1000, bool))
+    _, work = search(table, histories, None, 10, 0.12, 10**7)
     assert work["pairs"] == 200 * 1000 and work["bounded"] < 0.15 * work["pairs"] and work["scored"] < 200 * 15
 
 
 def test_movies_of_other_strips_raise_the_floor_but_are_not_listed():
     table = np.tile(np.arange(1.0, 101), (100, 1))
-    lists, work = search(table, [np.array([0, 99])], None, 3, 0.0, 10**6, np.arange(100) < 97)
+    lists, work = search(table, [np.array([0, 99])], None, 3, 0.0, 10**6, np.arange(90, 100), np.arange(97))
     assert lists[0][0] == (-2 * 97, 96) and work["scored"] <= 2
 
 
 @pytest.mark.parametrize("source", ["counted", "weighted", "stored"])
-def test_favourites_in_every_strip_change_no_list(spark, set_conf, monkeypatch, source):
+def test_floors_from_the_favourites_change_no_list(spark, set_conf, monkeypatch, source):
     ratings = materialize(labelled(spark, random_ratings(8, 60, 150)).selectExpr("*", "1 / (3 + movie_id % 2) AS w"))
     set_conf("spark.tastevote.valuesPerStrip", 8000)
     votes = count_votes(ratings, weight="w" if source == "weighted" else None).materialized()
     votes = stored_votes(votes.columns, ratings) if source == "stored" else votes
     from_all_scores = tuples(recommend(votes, ListRules(150)).where("rank <= 10"))
-    monkeypatch.setattr(ranking, "_TERMS_WORTH_FAVOURITES", 0)
-    monkeypatch.setattr(ranking, "_FEW_HISTORY_ENTRIES", 0)
-    assert len(ranking._favourites(votes)) > 10 and tuples(recommend(votes)) == from_all_scores
+    monkeypatch.setattr(ranking, "_ENTRIES_WORTH_FLOORS", 0)
+    set_conf("spark.tastevote.valuesPerShard", 1000)
+    assert votes.extent.grid_for_entries(votes.extent.n_ratings).shards > 1
+    assert 10 < ranking._favourites(votes.columns).count() < 100 and tuples(recommend(votes)) == from_all_scores
+
+
+def test_a_user_reaches_the_same_shard_however_the_bundles_are_cut(spark, set_conf):
+    votes, grid = count_votes(materialize(labelled(spark, random_ratings(3)))).materialized(), Grid(1, 3)
+
+    def shards():
+        floored = ranking._with_floors(votes.columns, votes.histories, grid.in_parts(spark), ListRules())
+        rows = grid.scatter_parts(floored).toArrow()
+        users = (batch["user_id"].to_pylist() for batch in unbundled(rows))
+        return sorted((user, shard) for own, shard in zip(users, rows["shard"].to_pylist()) for user in own), len(rows)
+
+    together, n_large = shards()
+    set_conf("spark.tastevote.bytesPerChunk", 1)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    apart, n_small = shards()
+    assert together == apart and n_large < n_small == len(apart) == 40
+
+
+def test_bundles_are_small_and_give_their_rows_back():
+    rng = np.random.default_rng(2)
+    movies = rng.integers(2**62, size=500)
+    rows = pa.table({"user_id": range(9000), "history_ids": [np.unique(rng.choice(movies, 40)) for _ in range(9000)]})
+    bundles = pa.concat_tables(pa.table(row) for row in bundled(rows, 7))
+    assert pa.Table.from_batches(unbundled(bundles)).equals(rows)
+    assert bundles["part"].to_pylist() == [7] * 3 and bundles.nbytes < rows.nbytes / 3
