@@ -149,6 +149,25 @@ def stored_votes(columns: DataFrame, ratings: DataFrame, is_selection: bool = Fa
     return Votes(ratings, collect_histories(ratings), columns, extent, is_stored=True)
 
 
+def mirrored_votes(votes: Votes, own_columns: DataFrame, n_own: int) -> Votes:
+    """Stored `votes` cut down to the opinions on `n_own` movies, and made from those movies' `own_columns` alone.
+
+    The users who hold one opinion on movie A and another on movie B are counted in the columns of both. So the
+    columns of a history's movies, turned over, hold all that the history adds to the score of any movie.
+    """
+    cells = own_columns.selectExpr("movie_id AS own_id", "inline(arrays_zip(history_ids, history_liked, high, low))")
+    sides = "stack(2, 1Y, high, 0Y, low) AS (own_liked, n)"
+    turned = cells.selectExpr("history_ids AS movie_id", "history_liked AS liked", "own_id", sides).where("n > 0")
+    # A movie on which these opinions have no bearing is still a candidate, and gets an empty column.
+    by_movie = turned.unionByName(votes.extent.targets, allowMissingColumns=True).repartition("movie_id")
+    sums = aggregate(by_movie, ["movie_id", "own_id", "own_liked"], high="sum(n * liked)", low="sum(n - n * liked)")
+    entries = "collect_list(IF(own_id IS NULL, NULL, struct(own_id, own_liked, high, low)))"
+    columns = aggregate(sums, ["movie_id"], entries=entries).selectExpr(
+        "movie_id", "entries.own_id AS history_ids", "entries.own_liked AS history_liked", "entries.high", "entries.low"
+    )
+    return replace(votes, columns=columns, extent=replace(votes.extent, n_movies=n_own, stored=columns))
+
+
 def vote_changes(old_ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
     """How the cells of the vote table move when some users' whole histories go from old to new."""
     changes = _column_changes(old_ratings, new_ratings, Extent.of(new_ratings))

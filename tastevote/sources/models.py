@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastevote.operators.dataset import LABEL_COLUMNS, PAIR, RATING_COLUMNS
 from tastevote.operators.frames import aggregate, union_all
 from tastevote.operators.visitors import most_rated_movies, rater_counts
-from tastevote.operators.votes import Votes, count_votes, revised_columns, stored_votes
+from tastevote.operators.votes import Votes, count_votes, mirrored_votes, revised_columns, stored_votes
 from tastevote.settings import DEFAULT_SETTINGS, SURVEY_LENGTH, ModelSettings
 from tastevote.sources.store import (
     Append,
@@ -27,6 +27,8 @@ from tastevote.workspace import map_concurrently, materialize
 
 _MIN_VOTE_PARTITIONS = 16
 _VOTE_PARTITIONS_PER_STRIP = 2
+# Turning a column over costs several times as much as reading it, so it pays only for a small share of the movies.
+_MIRRORED_SHARE = 0.1
 _COLUMN_TYPES = {
     "ratings": {
         "user_id": "bigint",
@@ -129,8 +131,15 @@ class SavedModel(Model):
         return self.snapshot.lookup("votes", "movie_id", movies)
 
     def votes_for(self, profiles: DataFrame) -> Votes:
-        """The votes with which to make lists for stored or materialized `profiles`: some users' whole histories."""
-        return stored_votes(self.vote_columns, profiles)
+        """The votes with which to make lists for stored or materialized `profiles`: some users' whole histories.
+
+        If those name only a small share of the movies, no column but those movies' own is read.
+        """
+        steps = [lambda: stored_votes(self.vote_columns, profiles), profiles.select("movie_id").distinct().count]
+        votes, n_rated = map_concurrently(profiles.sparkSession, lambda step: step(), steps)
+        if n_rated > _MIRRORED_SHARE * votes.extent.n_targets:
+            return votes
+        return mirrored_votes(votes, self.columns_of(profiles), n_rated)
 
     def votes_on(self, pairs: DataFrame) -> Votes:
         """The votes and histories with which to score some user-movie pairs. The histories are read only once."""
@@ -232,9 +241,9 @@ def erase_users(snapshot: Snapshot, keep: DataFrame) -> Snapshot:
 
 
 def vote_table(votes: Votes) -> Append:
-    """How to store counted votes: in partitions by movie that are each a fraction of a strip."""
+    """How to store counted votes: in partitions by movie that are each a fraction of a strip, a column to a page."""
     n_partitions = max(_VOTE_PARTITIONS_PER_STRIP * votes.extent.strips.count, _MIN_VOTE_PARTITIONS)
-    return Append(votes.columns, hash_partition("movie_id", n_partitions), "movie_id")
+    return Append(votes.columns, hash_partition("movie_id", n_partitions), "movie_id", page_rows=1)
 
 
 def vote_revision(old_ratings: DataFrame, new_ratings: DataFrame) -> Rewrite:

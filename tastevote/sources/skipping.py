@@ -13,9 +13,10 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 
+PAGE_ROWS = 1000
+
 _ROW_GROUP_BYTES = 1 << 22
 _PAGE_BYTES = 1 << 16
-_PAGE_ROWS = 1000
 _FILE_ROWS = 1 << 24
 _BLOOM_FILTER_BYTES = _ROW_GROUP_BYTES // 64
 _MAX_LOOKUP_KEYS = 20_000
@@ -24,13 +25,16 @@ _EXACT_LIST_LENGTH = 10
 _MAX_LISTS = 32
 
 
-def writer_options(key: str) -> dict[str, object]:
-    """How to write rows that are sorted by `key`."""
+def writer_options(key: str, page_rows: int) -> dict[str, object]:
+    """How to write rows that are sorted by `key`.
+
+    A lookup reads all the `page_rows` rows that share a page of keys with a wanted one, so wide rows need fewer.
+    """
     return {
         "maxRecordsPerFile": _FILE_ROWS,
         "parquet.block.size": _ROW_GROUP_BYTES,
         "parquet.page.size": _PAGE_BYTES,
-        "parquet.page.row.count.limit": _PAGE_ROWS,
+        "parquet.page.row.count.limit": page_rows,
         "parquet.page.size.row.check.min": 1,
         # Parquet writes no Bloom filter for a column that has a dictionary.
         f"parquet.enable.dictionary#{key}": False,

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastevote.filesystem import FileSystem
-from tastevote.operators.frames import upserted
+from tastevote.operators.frames import broadcast_if_few, upserted
 from tastevote.operators.ordering import latest_per_key
 from tastevote.reporting import log
-from tastevote.sources.skipping import few_keys, is_among, writer_options
+from tastevote.sources.skipping import PAGE_ROWS, few_keys, is_among, writer_options
 from tastevote.workspace import map_concurrently, output_folder
 
 _MANIFEST_NAME = re.compile(r"[0-9]{10}\.json")
@@ -44,12 +44,14 @@ _MAX_BUCKETS = 1 << 12
 class Append:
     """Add `rows` to a table.
 
-    The first write fixes its layout: a `partition`, SQL for an integer, and an integer column to be `sorted_by`.
+    The first write fixes its layout: a `partition`, SQL for an integer, and an integer column to be `sorted_by`,
+    which a lookup narrows down to pages of `page_rows` rows.
     """
 
     rows: DataFrame
     partition: str | None = None
     sorted_by: str | None = None
+    page_rows: int = PAGE_ROWS
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,7 @@ class Upsert:
     keys: Sequence[str]
     partition: str | None = None
     sorted_by: str | None = None
+    page_rows: int = PAGE_ROWS
 
 
 @dataclass(frozen=True)
@@ -120,11 +123,13 @@ class Snapshot:
     def lookup(self, name: str, key: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table whose integer column `key`, which must determine any partition, occurs in `wanted`.
 
-        Up to `spark.tastevote.maxLookupKeys` keys are pushed into the scan. More are joined to the whole table.
+        Up to `spark.tastevote.maxLookupKeys` keys are pushed into the scan. More are joined to the whole table,
+        which is shuffled only if they are too many to broadcast.
         """
         keys, partition = wanted.select(key).dropna(), self.tables.get(name, {}).get("partition")
         if (found := few_keys(keys.selectExpr(key, f"{partition or 0} AS {_PARTITION}"))) is None:
-            return self._current_rows(name, lambda rows: rows.join(keys.distinct(), key, "left_semi")[rows.columns])
+            keys = broadcast_if_few(keys.distinct(), keys.distinct().count())
+            return self._current_rows(name, lambda rows: rows.join(keys, key, "left_semi")[rows.columns])
         conditions = [is_among(column, (row[column] for row in found)) for column in (key, _PARTITION)]
         return self._current_rows(name, lambda rows: rows.where(" AND ".join(conditions[: 2 if partition else 1])))
 
@@ -196,7 +201,8 @@ class Snapshot:
         else:
             rows, kept = change.rows, self._compacted(name, run) if entry else []
             partition = change.partition and f"coalesce({change.partition}, -1)"
-            entry = entry or {"keys": [], "partition": partition, "sorted_by": change.sorted_by}
+            layout = {"partition": partition, "sorted_by": change.sorted_by, "page_rows": change.page_rows}
+            entry = entry or {"keys": [], **layout}
         keys = list(change.keys) if isinstance(change, Upsert) else entry["keys"]
         rows = rows.withColumn(_VERSION, F.lit(self.version + 1)) if keys else rows
         folders = kept + self._write(rows, folder, entry)
@@ -204,7 +210,7 @@ class Snapshot:
 
     def _write(self, rows: DataFrame, folder: str, entry: Mapping) -> list[str]:
         path, partition, key = f"{self.location}/{folder}", entry.get("partition"), entry.get("sorted_by")
-        options = writer_options(key) if key else {}
+        options = writer_options(key, entry.get("page_rows", PAGE_ROWS)) if key else {}
         if not partition:
             (rows.orderBy(key) if key else rows).write.options(**options).parquet(path)
             return [folder]
