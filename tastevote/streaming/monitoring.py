@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 
 from tastevote.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, unix_seconds
 from tastevote.operators.dataset import PAIR, rated_pairs, valid_ratings
-from tastevote.operators.frames import aggregate, salted_lookup, upserted
+from tastevote.operators.frames import aggregate, union_labelled
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.outcomes import first_rating_after
 from tastevote.settings import MIN_SUPPORT
-from tastevote.sources.store import Append, Snapshot, Upsert, open_snapshot
+from tastevote.sources.store import Append, Snapshot, Upsert, open_snapshot, sized_partition
 from tastevote.streaming.runner import DEFAULT_PACE, Pace, run_streams
 from tastevote.workspace import materialize
 
 _ENTITY = ["kind", "entity_id"]
 _BOTH_ENDS = "stack(2, 'user', user_id, movie_id, 'movie', movie_id, user_id) AS (kind, entity_id, partner_id)"
 _BY_DAY = f"at DIV {SECONDS_PER_DAY}"
+_SUPPORT_PAGE_ROWS = 100
 
 
 def track_support_milestones(
@@ -25,33 +26,36 @@ def track_support_milestones(
     """Keep in `milestones` the event that lifts each user and movie to `min_support` rated pairs.
 
     The first run records the pairs of `ratings` as the starting point. A milestone is revised if an event
-    with a lower id turns up later. A batch looks up only the users and movies of its own events.
+    with a lower id turns up later.
+
+    Spark's keyed state tells which pairs are new. `support` has one row per user and movie, with a count and no more
+    than its `min_support` earliest partners. A batch looks up just that row for each user and movie of its events, so
+    a movie that has gathered millions of ratings costs it no more than any other.
     """
     start = open_snapshot(ratings.sparkSession, location)
-    if "stored" not in start.tables:
-        # An entity with enough partners needs no more of them remembered.
-        ends = top_per_group(rated_pairs(ratings).selectExpr(_BOTH_ENDS), _ENTITY, ["partner_id"], min_support)
-        partners = aggregate(ends, _ENTITY, partners="collect_list(partner_id)")
-        start.commit({"stored": Append(partners, sorted_by="entity_id")})
-
-    def handle(state: Snapshot, first_events: DataFrame) -> dict:
-        ends = first_events.selectExpr(_BOTH_ENDS, "event_id")
-        changed = materialize(
-            salted_lookup(ends, state.lookup("stored", "entity_id", ends), _ENTITY, "partner_id")
-            .where(f"partners IS NULL OR size(partners) < {min_support:d} AND NOT array_contains(partners, partner_id)")
-            .selectExpr(*_ENTITY, "partner_id", "event_id", "bigint(coalesce(array_size(partners), 0)) AS n_stored")
+    if "support" not in start.tables:
+        stored = _earliest(rated_pairs(ratings).selectExpr(_BOTH_ENDS, "bigint(NULL) AS event_id"), min_support)
+        rows = stored.selectExpr("*", "0L AS n_added")
+        start.commit({"support": support_table(rows, ratings.count())})
+
+    def handle(state: Snapshot, arrivals: DataFrame) -> dict:
+        ends = arrivals.selectExpr(_BOTH_ENDS, "event_id", "is_first")
+        known = state.lookup("support", "entity_id", ends).join(ends.select(*_ENTITY).distinct(), _ENTITY, "left_semi")
+        support = materialize(_grown_support(materialize(known), ends, min_support))
+        milestones = support.where(f"size(earliest) = {min_support:d}").selectExpr(
+            *_ENTITY, "n_stored", "n_stored + n_added AS n_final", "element_at(earliest, -1).event_id AS event_id"
         )
-        keys = [*_ENTITY, "partner_id"]
-        nearby = state.lookup_or_empty("additions", "entity_id", changed)
-        earlier = nearby.join(changed.select(*_ENTITY).distinct(), _ENTITY, "left_semi")
-        milestones = _milestones(upserted(earlier, changed, keys), min_support)
-        return {
-            "additions": Upsert(changed, keys, sorted_by="entity_id"),
-            "milestones": Upsert(milestones, _ENTITY, sorted_by="entity_id"),
-        }
+        return {"support": Upsert(support, _ENTITY), "milestones": Upsert(milestones, _ENTITY, sorted_by="entity_id")}
+
+    valid = valid_ratings(events).select(*PAIR, "event_id")
+    arrivals = union_labelled({False: valid, True: valid.dropDuplicates(PAIR)}, "is_first")
+    return run_streams({"arrivals": arrivals}, handle, location, pace)
+
 
-    first_events = aggregate(valid_ratings(events), PAIR, event_id="min(event_id)")
-    return run_streams({"first_events": first_events}, handle, location, pace)
+def support_table(rows: DataFrame, n_ratings: int) -> Upsert:
+    """How to store the first rows of `support`, which stand for up to `n_ratings` ratings."""
+    buckets = sized_partition(rows.sparkSession, "entity_id", n_ratings)
+    return Upsert(rows, _ENTITY, buckets, "entity_id", _SUPPORT_PAGE_ROWS)
 
 
 def track_request_outcomes(
@@ -86,7 +90,25 @@ def track_request_outcomes(
     return run_streams(streams, handle, location, pace)
 
 
-def _milestones(additions: DataFrame, min_support: int) -> DataFrame:
-    totals = aggregate(additions, [*_ENTITY, "n_stored"], n_final="n_stored + count(*)")
-    lifting = top_per_group(additions, _ENTITY, ["event_id"], min_support).where(f"n_stored + rank = {min_support:d}")
-    return totals.join(lifting.select(*_ENTITY, "event_id"), _ENTITY)
+def _earliest(partners: DataFrame, min_support: int) -> DataFrame:
+    """Each entity's `earliest` partners by `event_id`. The `n_stored` that came with no event are first."""
+    leading = top_per_group(partners, _ENTITY, ["event_id NULLS FIRST", "partner_id"], min_support)
+    earliest = "sort_array(collect_list(struct(event_id, partner_id)))"
+    return aggregate(leading, _ENTITY, n_stored="count_if(event_id IS NULL)", earliest=earliest)
+
+
+def _grown_support(known: DataFrame, ends: DataFrame, min_support: int) -> DataFrame:
+    """The rows of `support` after more events, for the entities that started below `min_support`.
+
+    A partner that has dropped out of the earliest can only return by an event that is lower than all its former ones.
+    """
+    remembered = known.selectExpr(*_ENTITY, "n_added AS n_before", "inline(earliest)", "false AS is_first")
+    partners = aggregate(
+        remembered.unionByName(ends.selectExpr("*", "0L AS n_before")),
+        [*_ENTITY, "partner_id"],
+        event_id="IF(count(event_id) = count(*), min(event_id), NULL)",
+        is_first="bool_or(is_first)",
+        n_before="max(n_before)",
+    )
+    totals = aggregate(partners, _ENTITY, n_added="max(n_before) + count_if(is_first AND event_id IS NOT NULL)")
+    return _earliest(partners, min_support).where(f"n_stored < {min_support:d}").join(totals, _ENTITY)

@@ -3,15 +3,23 @@
 import random
 import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+from tastevote.operators import ranking
+from tastevote.operators.ranking import ListRules, recommend
+from tastevote.operators.votes import count_votes, mirrored_votes, stored_votes, vote_cells
 from tastevote.plans import streams
-from tastevote.sources.models import Model, load_model, save_model
+from tastevote.settings import DEFAULT_SETTINGS
+from tastevote.sources.models import Model, SavedModel, load_model, save_model, vote_table
 from tastevote.sources.store import Append, Rewrite, Upsert, open_snapshot, publish, sized_partition
+from tastevote.streaming.monitoring import support_table
+from tastevote.workspace import materialize_wide
 from tests.awkward_data import FEED_START, table, write_tables
-from tests.helpers import corrupt, frame, tuples
+from tests.helpers import corrupt, frame, labelled, random_ratings, tuples
 
 N_USERS, N_RATED = 800_000, 20
 USERS = random.Random(1).sample(range(0, 7 * N_USERS, 7), 100)
@@ -90,6 +98,65 @@ def test_a_batch_of_answers_reads_under_a_tenth_of_the_questions(spark, tmp_path
     assert n_bytes - upkeep < 0.1 * stored_bytes(stored.location, "questions")
 
 
+def test_a_batch_of_events_reads_under_a_tenth_of_the_support(spark, tmp_path):
+    partner = "named_struct('event_id', bigint(NULL), 'partner_id', xxhash64(id, no))"
+    support = spark.range(2 * N_USERS).selectExpr(
+        "'user' AS kind",
+        "id AS entity_id",
+        "19L AS n_stored",
+        f"transform(sequence(1, 19), no -> {partner}) AS earliest",
+        "0L AS n_added",
+    )
+    stored = publish(spark, None, {"support": support_table(support, 19 * 2 * N_USERS)})
+    locations = [str(shutil.copytree(stored.location, tmp_path / "copy")), stored.location]
+    events = table("rating_events", [(user, user // 4, 5, 4.0, 0, FEED_START) for user in USERS])
+    data_dir = write_tables(tmp_path, {"rating_events": events, "ratings": table("ratings", [])})
+    found, n_bytes = bytes_read(spark, lambda: streams.stream_support_milestones(spark, data_dir, locations.pop()))
+    lifted = [("user", user // 4, 19, 20, user) for user in sorted(USERS)]
+    assert tuples(found) == [("movie", 5, 0, len(USERS), sorted(USERS)[19]), *lifted]
+    assert n_bytes < 0.1 * stored_bytes(stored.location, "support")
+
+
+def test_a_list_for_one_user_reads_under_a_tenth_of_the_votes(spark):
+    def counts(liked):
+        own = f"2 * id + {liked}"
+        return f"transform(opinions, other -> double(pmod(hash(least(other, {own}), greatest(other, {own})), 1 << 30)))"
+
+    columns = spark.range(2000).selectExpr("id", "sequence(0L, 3999L) AS opinions").selectExpr(
+        "id AS movie_id",
+        "transform(opinions, other -> other DIV 2) AS history_ids",
+        "transform(opinions, other -> tinyint(other % 2)) AS history_liked",
+        f"{counts(1)} AS high",
+        f"{counts(0)} AS low",
+    )
+    profile = labelled(spark, [(1, movie, movie % 5 + 1) for movie in range(3, 2000, 101)])
+    stored = publish(spark, None, {"votes": vote_table(stored_votes(columns, profile))})
+    model = SavedModel(profile, profile.limit(0), DEFAULT_SETTINGS, stored.table("votes"), stored)
+    found, n_bytes = bytes_read(spark, lambda: tuples(recommend(model.votes_for(profile))))
+    assert found == tuples(recommend(stored_votes(model.vote_columns, profile))) and len(found) == 10
+    assert n_bytes < 0.1 * stored_bytes(stored.location, "votes")
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_mirrored_votes_give_the_same_cells_and_lists(spark, monkeypatch, is_large):
+    # Movie 999 shares no rater with the others, and the model does not know movie 888.
+    columns = count_votes(labelled(spark, [*random_ratings(5), (777, 999, 5)])).materialized().columns
+    profiles = labelled(spark, [(1, 3, 5), (1, -(2**63), 1), (2, 3, 2), (2, 888, 4), (3, 888, 1)])
+    whole, own = stored_votes(columns, profiles), f"IN (3, {-(2**63)}L, 888)"
+    mirrored, rules = mirrored_votes(whole, columns.where(f"movie_id {own}"), 3), ListRules(30, min_probability=0)
+    assert tuples(vote_cells(mirrored.columns)) == tuples(vote_cells(columns).where(f"history_movie_id {own}"))
+    expected = tuples(recommend(whole, rules))
+    monkeypatch.setattr(ranking, "_ENTRIES_WORTH_FLOORS", 0 if is_large else 100)
+    assert tuples(recommend(mirrored, rules)) == expected and len(expected) == 23 + 24 + 25
+
+
+def test_wide_rows_are_kept_in_small_row_groups(spark):
+    rows = spark.range(0, 200, 1, 1).selectExpr("transform(sequence(1, 8000), no -> xxhash64(id, no)) AS cells")
+    (file,) = materialize_wide(rows).inputFiles()
+    layout = pq.read_metadata(urlparse(file).path)
+    assert layout.num_rows == 200 and max(layout.row_group(no).num_rows for no in range(layout.num_row_groups)) < 20
+
+
 @pytest.mark.parametrize("max_keys", [2, 1000])
 @pytest.mark.parametrize("partition", [None, "pmod(key, 3)"])
 def test_lookups_see_the_newest_rows_of_any_keys(spark, tmp_path, set_conf, max_keys, partition):

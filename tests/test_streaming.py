@@ -131,6 +131,21 @@ def test_a_small_batch_reads_only_the_days_that_it_touches(spark, tmp_path):
     assert len(first_day) == 2 and tuples(outcomes, "request_id", "event_id") == [(0, 1), (20, 2)]
 
 
+def test_a_hot_movie_keeps_one_short_row_whose_milestone_late_events_revise(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"ratings": table("ratings", [(1, 0, 10, 4.0, START)])})
+
+    def milestones_after(*events):
+        rows = [(event_id, user, 10, 4.0, START, FEED_START) for event_id, user in events]
+        land(data_dir, "rating_events", table("rating_events", rows))
+        return tuples(streams.stream_support_milestones(spark, data_dir, f"{data_dir}/out", min_support=3))
+
+    assert milestones_after(*((100 + user, user) for user in range(2000))) == [("movie", 10, 1, 2000, 102)]
+    # The stored rater again, a rater who is no longer among the earliest, a redelivery, and a new rater.
+    assert milestones_after((1, 0), (2, 1500), (107, 7), (9000, 2000)) == [("movie", 10, 1, 2001, 101)]
+    movies = open_snapshot(spark, f"{data_dir}/out").table("support").where("kind = 'movie'")
+    assert tuples(movies, "earliest.partner_id") == [([0, 1500, 1],)]
+
+
 def test_a_long_backlog_is_evaluated_in_several_passes_and_learned(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(online_model, "MAX_PERIODS", 2)
     metrics = streams.stream_online_evaluation(spark, awkward_dir, str(tmp_path))
