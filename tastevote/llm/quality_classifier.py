@@ -12,23 +12,25 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastevote.functions.arrays import flatten
 from tastevote.llm.text import in_chunks, whole_text, with_text_measures
 from tastevote.llm.totals import sum_over_tasks
 from tastevote.llm.words import Words, chain, split_off_symbols
 from tastevote.operators.frames import aggregate, broadcast_if_few
 from tastevote.operators.ordering import top_per_group
 from tastevote.settings import SEED
-from tastevote.workspace import materialize, scratch_scope
+from tastevote.workspace import cached, materialize, scratch_scope
 
 MIN_SCORE = 0.3
 
+_EXAMPLES = "doc_id BIGINT, label DOUBLE, n_words BIGINT, slots ARRAY<INT>, counts ARRAY<INT>"
 _CHARACTERS = (string.ascii_uppercase, string.digits, string.punctuation)
 _CHARACTER_CLASS = np.array(
     [next((no for no, own in enumerate(_CHARACTERS, 1) if chr(byte) in own), 0) for byte in range(256)], np.uint64
@@ -39,8 +41,9 @@ _CHARACTER_CLASS = np.array(
 class FtrlSettings:
     """The model has 2^`hash_bits` weights, and is fitted on a seeded sample of at most `max_examples` documents.
 
-    `alpha` and `beta` set the per-weight learning rates, and `l1` and `l2` the regularization. In each of `epochs`,
-    shards of about `examples_per_shard` run their updates side by side, and Spark averages the changes.
+    `alpha` and `beta` set the per-weight learning rates, and `l1` and `l2` the regularization. The sample is dealt into
+    shards of about `examples_per_shard`, whose features are extracted once. In each of `epochs`, the shards run their
+    updates side by side in a new order, and Spark averages the changes.
     """
 
     hash_bits: int = 18
@@ -65,11 +68,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: FtrlSettin
     with scratch_scope(docs.sparkSession):
         examples = materialize(_sample(docs, labels, settings))
         n_shards = math.ceil(examples.count() / settings.examples_per_shard)
-        for epoch in range(settings.epochs if n_shards else 0):
-            draw = F.xxhash64(F.lit(settings.seed), F.lit(epoch), "doc_id")
-            shards = examples.repartitionById(n_shards, F.pmod(draw, n_shards).cast("int"))
-            learn = partial(_learn, start=state, settings=settings)
-            state += sum_over_tasks(shards.sortWithinPartitions(draw), learn, state.shape) / n_shards
+        if not n_shards:
+            return _weights(*state, settings)
+        dealt = examples.repartitionById(n_shards, F.pmod(_draw(0, settings), n_shards).cast("int"))
+        with cached(dealt.mapInArrow(partial(_count_features, hash_bits=settings.hash_bits), _EXAMPLES)) as shards:
+            for epoch in range(settings.epochs):
+                ordered = shards.sortWithinPartitions(_draw(epoch, settings))
+                learn = partial(_learn, start=state, settings=settings)
+                state += sum_over_tasks(ordered, learn, state.shape) / n_shards
     return _weights(*state, settings)
 
 
@@ -115,19 +121,35 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: FtrlSettings) -> DataF
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id").limit(settings.max_examples)
     examples = docs.select("doc_id", "text").join(broadcast_if_few(chosen, settings.max_examples), "doc_id")
-    return top_per_group(examples, ["doc_id"], ["xxhash64(text)"], 1).select("doc_id", "label", whole_text())
+    distinct = top_per_group(examples, ["doc_id"], ["xxhash64(text)"], 1)
+    return distinct.select(F.col("doc_id").cast("long"), "label", whole_text())
+
+
+def _draw(epoch: int, settings: FtrlSettings) -> Column:
+    return F.xxhash64(F.lit(settings.seed), F.lit(epoch), "doc_id")
+
+
+def _count_features(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the distinct slots of its features and their counts."""
+    for chunk in in_chunks(batches):
+        words = split_off_symbols(chunk["text"])
+        features = feature_slots(words, hash_bits).astype(np.int32)
+        found = [np.unique(features[:, first:last], return_counts=True) for first, last in pairwise(words.bounds)]
+        slots, counts = (pa.array([own.astype(np.int32) for own in side]) for side in zip(*found))
+        sparse = {"n_words": words.counts.astype(np.int64), "slots": slots, "counts": counts}
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], **sparse})
 
 
 def _learn(batches: Iterator[pa.RecordBatch], start: np.ndarray, settings: FtrlSettings) -> np.ndarray:
     """One pass of updates, example by example. Returns how the sums `z` and `n` of FTRL have changed."""
     z, n = state = start.astype(float)
     intercept = len(z) - 1
-    for chunk in in_chunks(batches):
-        words = split_off_symbols(chunk["text"])
-        features = feature_slots(words, settings.hash_bits).astype(np.int32)
-        for label, (first, last) in zip(chunk["label"].to_pylist(), pairwise(words.bounds)):
-            slots, counts = np.unique(features[:, first:last], return_counts=True)
-            slots, values = np.append(slots, intercept), np.append(counts / max(last - first, 1), 1.0)
+    for batch in batches:
+        all_slots, all_counts = flatten(batch["slots"]), flatten(batch["counts"])
+        bounds = pairwise(accumulate(batch["slots"].value_lengths().to_pylist(), initial=0))
+        for label, n_words, (first, last) in zip(batch["label"].to_pylist(), batch["n_words"].to_pylist(), bounds):
+            slots = np.append(all_slots[first:last], intercept)
+            values = np.append(all_counts[first:last] / max(n_words, 1), 1.0)
             own_z, own_n = z[slots], n[slots]
             weights = _weights(own_z, own_n, settings)
             gradient = (_sigmoid(weights @ values) - label) * values
