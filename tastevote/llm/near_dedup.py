@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tastevote.llm.components import MEMBERS, connected_components
 from tastevote.llm.sketches import SKETCH, Similarity, link_group, shingle_sets, sketch_texts
 from tastevote.llm.text import text_hash, whole_text, with_text_measures
-from tastevote.operators.frames import aggregate, broadcast_if_few, n_even_pieces, salted_lookup
+from tastevote.operators.frames import aggregate, are_few, broadcast_if_few, n_even_pieces, salted_lookup
 from tastevote.operators.ordering import top_per_group
 from tastevote.workspace import keep_only_result, materialize
 
@@ -59,11 +59,23 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each of the `near_duplicate_groups`, with all its columns, and every row without an id."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id")
-    rows = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("row"), "doc_id", text_hash())
-    survivors = top_per_group(rows, ["doc_id"], ["text_hash"], 1).join(kept, "doc_id", "left_semi")
-    return survivors.select("row.*").unionByName(docs.where("doc_id IS NULL"))
+    """Keep one row of each of the `near_duplicate_groups`, with all its columns, and every row without an id.
+
+    While the ids that go or repeat are few enough to broadcast, only the texts of repeated ids are shuffled. Beyond
+    that, all texts are, once.
+    """
+    dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash())
+    named = rows.where("doc_id IS NOT NULL")
+    repeated = materialize(aggregate(named, ["doc_id"], n="count(*)").where("n > 1").select("doc_id"))
+    if are_few(docs, dropped.count() + repeated.count()):
+        dropped, repeated = dropped.hint("broadcast"), repeated.hint("broadcast")
+        settled = rows.join(repeated, "doc_id", "left_anti").join(dropped, "doc_id", "left_anti")
+        contested = rows.join(repeated, "doc_id", "left_semi")
+    else:
+        settled, contested = rows.where("doc_id IS NULL"), named
+    winners = top_per_group(contested, ["doc_id"], ["text_hash"], 1).join(dropped, "doc_id", "left_anti")
+    return settled.select("row.*").unionByName(winners.select("row.*"))
 
 
 def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity, docs_per_block: int) -> DataFrame:

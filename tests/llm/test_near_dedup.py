@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from tastevote.llm import near_dedup
 from tastevote.llm.components import MEMBERS, connected_components
 from tastevote.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -82,9 +84,12 @@ def test_components_span_tasks(spark):
     assert tuples(found) == sorted((node, low) for node, low in lowest.items() if low < node)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [1000, -1])
+def test_odd_rows(spark, set_conf, max_broadcast_rows):
+    set_conf("spark.tastevote.maxBroadcastRows", max_broadcast_rows)
     texts = odd_texts()
     rows = [*enumerate(texts), (10, f"{texts[-1]} more"), (11, None), *[(12, "a b"), (None, "a b")] * 2, (13, "A B")]
+    rows += [(15, "a  b")] * 2
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, [*rows, (14, "c"), (14, "d")], DOCS)))
     assert [key for (key,) in tuples(kept, "doc_id")] == [None, None, *range(len(texts)), 11, 12, 14]
     assert_extras_survive(kept)
