@@ -22,7 +22,7 @@ from tastevote.settings import SEED
 from tastevote.workspace import materialize
 
 # Stands for the source in joins: it is never null, and it sorts by code point with the null source last.
-_SOURCE_KEY = "coalesce(concat('0', source), '1') AS source_key"
+SOURCE_KEY = "coalesce(concat('0', source), '1') AS source_key"
 
 
 @dataclass(frozen=True)
@@ -45,13 +45,19 @@ def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
 
 
 def assign_positions(
-    docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), size: Column | None = None, seed: int = SEED
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget: Budget = Budget(),
+    size: Column | None = None,
+    seed: int = SEED,
+    draw: Column | None = None,
 ) -> DataFrame:
     """Add each document's `size`, its source's `source_size` and `target`, and its `positions` in training.
 
     `schedules` has a `source` and its `weights`. Sizes are word counts unless `size` is given. A source is read in
-    a seeded order, and from the top again if need be. A document gets one position between 0 and 1 each time it is
-    taken. Documents are taken whole, however long, so a source misses its target by at most half a document.
+    a seeded order, or in that of the 64-bit hash `draw`, and from the top again if need be. A document gets one
+    position between 0 and 1 each time it is taken. Documents are taken whole, however long, so a source misses its
+    target by at most half a document.
 
     Null is a source like any other. Nothing is taken of texts that are null or have no words, nor of sources
     without a schedule. Repeated rows and rows without an id count one by one; those equal in source, id and size
@@ -59,8 +65,10 @@ def assign_positions(
     like the four added ones are replaced.
     """
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
-    sized = docs.select(F.struct("*").alias("row"), "doc_id", F.expr(_SOURCE_KEY), size.alias("size"))
-    rows = with_hash_slices(sized.selectExpr("*", f"xxhash64({seed:d}L, doc_id, size) AS draw"), "draw")
+    given = F.lit(draw).cast("long").alias("draw")
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", F.expr(SOURCE_KEY), size.alias("size"), given)
+    drawn = sized.withColumn("draw", F.expr(f"coalesce(draw, xxhash64({seed:d}L, doc_id, size))"))
+    rows = with_hash_slices(drawn, "draw")
 
     # A source is summed in slices, so no task holds more than a small part of it.
     keys = ["source_key", SLICE]
@@ -103,7 +111,7 @@ def _integrated(schedules: DataFrame) -> DataFrame:
         'slope', try_divide((own.last - own.first) * size(sides), weight))"""
     side = "named_struct('first', weights[i - 1], 'last', coalesce(get(weights, i), weights[0]))"
     return (
-        aggregate(schedules.selectExpr(_SOURCE_KEY, "weights"), ["source_key"], weights=f"max({checked})")
+        aggregate(schedules.selectExpr(SOURCE_KEY, "weights"), ["source_key"], weights=f"max({checked})")
         .selectExpr("*", f"transform(sequence(1, greatest(size(weights) - 1, 1)), i -> {side}) AS sides")
         .selectExpr("*", f"{area.format('sides')} AS weight")
         .selectExpr("source_key", "weight", f"transform(sides, (own, i) -> {segment}) AS segments")
