@@ -12,7 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastevote.functions.attributes import age_decade, category, genre_names
+from tastevote.functions.attributes import age_decade, category
+from tastevote.operators.dataset import with_genres
 from tastevote.operators.factorization import Factors
 from tastevote.operators.frames import aggregate
 from tastevote.workspace import materialize
@@ -59,11 +60,8 @@ def with_traits(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFr
     """Add the user's `traits` and the movie's `genres`. Each also holds 'any', which stands for the other alone."""
     described = {"gender": category("gender"), "occupation": category("occupation"), "age": age_decade()}
     traits = F.array(F.lit("any"), *(F.concat(F.lit(f"{name}="), value) for name, value in described.items()))
-    genres = movies.select("movie_id", genre_names().alias("genres"))
-    matched = pairs.join(users, "user_id", "left").join(genres, "movie_id", "left")
-    return matched.select(
-        *pairs.columns, traits.alias("traits"), F.expr("concat(array('any'), coalesce(genres, array())) AS genres")
-    )
+    matched = with_genres(pairs, movies).join(users, "user_id", "left")
+    return matched.select(*pairs.columns, traits.alias("traits"), F.expr("concat(array('any'), genres) AS genres"))
 
 
 def trait_features(described: DataFrame) -> DataFrame:

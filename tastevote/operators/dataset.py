@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.attributes import display_title, genre_names
 from tastevote.functions.ratings import is_valid_rating, liked
-from tastevote.operators.frames import aggregate, join_lookup, only_matched, partitions_for
+from tastevote.operators.frames import aggregate, are_few, join_lookup, only_matched, partitions_for
 from tastevote.operators.ordering import latest_per_key
 from tastevote.settings import DEFAULT_SETTINGS, LIKE_THRESHOLD, MIN_SUPPORT, ModelSettings
 from tastevote.workspace import cached, materialize
@@ -118,15 +118,32 @@ def wide_dataset(data: RatingData, settings: ModelSettings = DEFAULT_SETTINGS) -
     return joined.select(*RATING_COLUMNS, *details)
 
 
+def with_movie_details(rows: DataFrame, details: DataFrame, key: str = "movie_id", weight: int = 1) -> DataFrame:
+    """Left-join stored `details`, which have one row per movie, each as large as `weight` narrow rows.
+
+    A small catalogue is broadcast. With a larger one, the rows of a popular movie are spread by their other ids.
+    Salting reads the rows twice, so they are written out first.
+    """
+    n_rows = weight * details.count()
+    ids = ", ".join(name for name in rows.columns if name.endswith("_id"))
+    return join_lookup(rows if are_few(details, n_rows) else materialize(rows), details, key, ids, n_rows)
+
+
 def with_titles(rows: DataFrame, movies: DataFrame, key: str = "movie_id", name: str = "title") -> DataFrame:
     """Add the display title of the movie in column `key`."""
     titles = movies.selectExpr(f"movie_id AS {key}", f"title AS {name}")
-    return rows.join(titles, key, "left").withColumn(name, display_title(name, key))
+    return with_movie_details(rows, titles, key).withColumn(name, display_title(name, key))
+
+
+def with_genres(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the names of the movie's `genres`; none if it is unlisted."""
+    matched = with_movie_details(rows, movies.select("movie_id", genre_names().alias("genres")))
+    return matched.withColumn("genres", F.expr("coalesce(genres, array())"))
 
 
-def movie_genres(movies: DataFrame) -> DataFrame:
-    """One row per movie and genre."""
-    return movies.select("movie_id", F.explode(genre_names()).alias("genre"))
+def per_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each row once for each `genre` of its movie."""
+    return with_genres(rows, movies).selectExpr("* EXCEPT (genres)", "explode(genres) AS genre")
 
 
 def _supported(data: RatingData, settings: ModelSettings, columns: Sequence[str], n_movies: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastevote.functions.arrays import flatten, owners
 from tastevote.functions.vectors import dot, elementwise
-from tastevote.operators.dataset import PAIR, cached_by_user
+from tastevote.operators.dataset import PAIR, cached_by_user, with_movie_details
 from tastevote.operators.frames import aggregate, join_lookup
 from tastevote.operators.nearest import nearest_by_vector
 from tastevote.operators.splits import hash_split
@@ -58,10 +58,9 @@ class Factors:
     def with_vectors(self, pairs: DataFrame) -> DataFrame:
         """Add `user_vector` and `movie_vector`. Ids that were not in training get zeros."""
         vector_or_zeros = F.expr(f"coalesce(vector, array_repeat(0D, {self.settings.rank:d}))")
-        for kind, vectors in (("user", self.users), ("movie", self.movies)):
-            matched = pairs.join(vectors, f"{kind}_id", "left")
-            pairs = matched.select(*pairs.columns, vector_or_zeros.alias(f"{kind}_vector"))
-        return pairs
+        rows = pairs.join(self.users, "user_id", "left").select(*pairs.columns, vector_or_zeros.alias("user_vector"))
+        matched = with_movie_details(rows, self.movies, weight=self.settings.rank // 4 + 1)
+        return matched.select(*rows.columns, vector_or_zeros.alias("movie_vector"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a `predicted_rating` from 1 to 5."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastevote.functions.attributes import display_title
 from tastevote.functions.dates import utc_day, utc_month
 from tastevote.functions.ratings import is_valid_rating, liked
-from tastevote.operators.dataset import PAIR, RatingData, movie_genres, with_movie_support, with_user_support
+from tastevote.operators.dataset import PAIR, RatingData, per_genre, with_movie_support, with_user_support
 from tastevote.operators.frames import aggregate, union_labelled, with_all_groups
 from tastevote.settings import DEFAULT_SETTINGS, MIN_SUPPORT, ModelSettings
 from tastevote.workspace import materialize
@@ -171,9 +171,9 @@ def monthly_trends(ratings: DataFrame) -> DataFrame:
 
 def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre and month: the number of valid ratings and a mergeable HyperLogLog sketch of the raters."""
-    dated = ratings.where(is_valid_rating()).withColumn("rating_month", utc_month("rated_at"))
+    dated = ratings.where(is_valid_rating()).select(*PAIR, utc_month("rated_at").alias("rating_month"))
     return aggregate(
-        dated.join(movie_genres(movies), "movie_id"),
+        per_genre(dated, movies),
         ["genre", "rating_month"],
         n_ratings="count(*)",
         raters=f"hll_sketch_agg(user_id, {_SKETCH_BITS})",

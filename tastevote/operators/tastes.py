@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastevote.functions.attributes import GENRE_FLAGS, category
 from tastevote.functions.scores import rounded, smoothed_share
 from tastevote.functions.vectors import cosine, elementwise
-from tastevote.operators.dataset import movie_genres
+from tastevote.operators.dataset import per_genre
 from tastevote.operators.frames import aggregate
 from tastevote.reporting import report
 from tastevote.settings import MIN_SUPPORT, SEED, SMOOTHING
@@ -101,5 +101,5 @@ def cluster_summaries(clustered: DataFrame) -> DataFrame:
 
 
 def _user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    by_genre = ratings.join(movie_genres(movies), "movie_id")
+    by_genre = per_genre(ratings, movies)
     return aggregate(by_genre, ["user_id", "genre"], n_ratings="count(*)", n_liked="sum(liked)", stars="sum(rating)")

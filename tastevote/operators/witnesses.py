@@ -1,28 +1,29 @@
 """Name the people behind a prediction.
 
 Scoring needs only their counts. Listing them gives a row per pair and rater of its movie, so this is meant for
-looking into a few pairs, however many raters those have.
+looking into a few pairs, however many raters those have. The askers go to the ratings by broadcast if they are few,
+and else salted, so the raters of a popular movie never meet in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tastevote.operators.dataset import PAIR
-from tastevote.operators.frames import aggregate
+from tastevote.operators.dataset import LABEL_COLUMNS, PAIR
+from tastevote.operators.frames import aggregate, join_lookup
 
 
 def other_raters(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each distinct pair, every other user who rated its movie: `rater_id`, and whether the `rater_liked` it."""
     raters = ratings.selectExpr("movie_id", "user_id AS rater_id", "liked AS rater_liked")
-    return pairs.select(*PAIR).distinct().join(raters, "movie_id").where("rater_id != user_id")
+    return join_lookup(raters, pairs.select(*PAIR).distinct(), "movie_id", "rater_id").where("rater_id != user_id")
 
 
 def shared_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """For each of `users` and each `rater_id`: how many movies both rated, and on how many their labels agree."""
-    histories = ratings.join(users.select("user_id"), "user_id", "left_semi")
+    histories = ratings.select(*LABEL_COLUMNS).join(users.select("user_id"), "user_id", "left_semi")
     others = ratings.selectExpr("movie_id", "user_id AS rater_id", "liked AS other_liked")
-    lined_up = histories.join(others, "movie_id").where("rater_id != user_id")
+    lined_up = join_lookup(others, histories, "movie_id", "rater_id").where("rater_id != user_id")
     return aggregate(lined_up, ["user_id", "rater_id"], n_shared="count(*)", n_agree="count_if(liked = other_liked)")
 
 

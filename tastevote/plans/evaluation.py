@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastevote.functions.attributes import age_decade, category
 from tastevote.functions.scores import rounded
 from tastevote.operators.bootstrap import N_RESAMPLES, metric_intervals
-from tastevote.operators.dataset import PAIR, movie_genres
+from tastevote.operators.dataset import PAIR, with_genres
 from tastevote.operators.delong import compare_aucs
 from tastevote.operators.frames import aggregate
 from tastevote.operators.metrics import (
@@ -116,8 +116,8 @@ def metrics_by_user_segment(
 
 def metrics_by_genre(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Measure quality per genre of the predicted movie; 'none' stands for movies without a genre."""
-    genres = movie_genres(read_table(spark, data_dir, "movies"))
-    by_genre = _scored(spark, data_dir, settings).join(genres, "movie_id", "left").fillna({"genre": "none"})
+    scored = with_genres(_scored(spark, data_dir, settings), read_table(spark, data_dir, "movies"))
+    by_genre = scored.selectExpr("*", "explode_outer(genres) AS genre").fillna({"genre": "none"})
     return classification_metrics(by_genre, ["genre"]).select("genre", "n_test", *METRICS)
 
 

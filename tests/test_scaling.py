@@ -4,20 +4,34 @@ import re
 
 import pytest
 
-from tastevote.operators.dataset import current_ratings, with_movie_support
+from tastevote.operators.dataset import current_ratings, with_movie_support, with_titles
 from tastevote.operators.frames import broadcast_if_few, only_matched, salted_lookup
 from tastevote.operators.ordering import with_ordinals
 from tastevote.operators.ranking import recommend
 from tastevote.operators.scoring import score_pairs
 from tastevote.operators.votes import count_votes
+from tastevote.operators.witnesses import other_raters
+from tastevote.plans.audience import user_genre_profiles
+from tastevote.plans.evaluation import metrics_by_genre
 from tastevote.plans.exploration import approx_support_quantiles, dataset_drop_report, support_threshold_sweep
 from tastevote.plans.ingestion import build_dataset
+from tastevote.plans.recommendations import related_movies
+from tastevote.plans.serving import recommend_for_logins
 from tastevote.sources.tables import read_table
 from tastevote.workspace import materialize
 from tests.comparison import assert_matches_sql
 from tests.helpers import labelled, pairs, random_ratings, tuples
 
 N_ROWS = 30_000
+JOBS_WITH_MOVIE_JOINS = (
+    build_dataset,
+    dataset_drop_report,
+    support_threshold_sweep,
+    user_genre_profiles,
+    metrics_by_genre,
+    related_movies,
+    recommend_for_logins,
+)
 
 
 @pytest.fixture
@@ -90,9 +104,12 @@ def test_a_hot_movie_is_spread_when_the_catalogue_is_too_large_to_broadcast(skew
     ratings = skewed.toDF("user_id", "movie_id")
     assert busiest_task_share(only_matched(ratings, ratings, "movie_id", "user_id", N_ROWS)) < 0.25
     assert busiest_task_share(with_movie_support(ratings, ratings)) < 0.25
+    assert busiest_task_share(with_titles(ratings, skewed.selectExpr("id AS movie_id", "'a' AS title"))) < 0.25
+    raters = other_raters(ratings.selectExpr("*", "1 AS liked"), skewed.selectExpr("-1L AS user_id", "id AS movie_id"))
+    assert raters.count() == N_ROWS and busiest_task_share(raters) < 0.25
 
 
-@pytest.mark.parametrize("job", [build_dataset, dataset_drop_report, support_threshold_sweep])
+@pytest.mark.parametrize("job", JOBS_WITH_MOVIE_JOINS)
 def test_salted_movie_joins_give_the_same_results(spark, awkward_dir, set_conf, job):
     set_conf("spark.tastevote.maxBroadcastRows", -1)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, job.__name__)
