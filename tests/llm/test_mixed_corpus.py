@@ -31,6 +31,8 @@ def mixed(docs, **options):
 
 @pytest.mark.parametrize(("n_copies", "max_broadcast_rows"), [(0, 1000), (0, -1), (300, 1000)])
 def test_the_order_is_that_of_all_positions(spark, docs, set_conf, n_copies, max_broadcast_rows):
+    set_conf("spark.sql.shuffle.partitions", 19)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.tastevote.maxBroadcastRows", max_broadcast_rows)
     docs = docs.union(spark.range(n_copies).selectExpr("-1L", "'the same row'", "'a'"))
