@@ -81,9 +81,9 @@ def find_leaks(
     table. Ids are only carried along, so they may be null; repeated rows give repeated results. Of equally good
     passages the first is reported, and a figure that equals its threshold passes. Other columns are ignored.
 
-    The corpus is read three times, whatever the size of the benchmark: to count its terms, to draw the sample for the
-    SVD, and to search it. A very long text is searched some passages at a time. Tasks embed the benchmark into files
-    in the shared folder and read them from there, so PyArrow must reach it.
+    The corpus is read twice, whatever the size of the benchmark: to store its terms for the SVD, and to search it. A
+    very long text is searched some passages at a time. Tasks embed the benchmark into files in the shared folder and
+    read them from there, so PyArrow must reach it.
     """
     texts = docs.select("doc_id", text_hash(), whole_text())
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash BIGINT, {_EVIDENCE}"

@@ -19,20 +19,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastevote.functions.arrays import split_rows
-from tastevote.llm.text import in_chunks, whole_text
+from tastevote.functions.arrays import positions_by_value, split_rows
+from tastevote.llm.text import chunk_slices, in_chunks, whole_text
 from tastevote.llm.totals import sum_over_tasks
 from tastevote.llm.words import Words, count_within, split_normalized
 from tastevote.operators.frames import aggregate
 from tastevote.settings import SEED
-from tastevote.workspace import materialize, scratch_scope
+from tastevote.workspace import materialize_wide, scratch_scope
 
 PASSAGE_WORDS = 16
 
 _BUCKETS = 1 << 15
 _OVERSAMPLING = 16
-_SAMPLE_SHARDS = 8
-_DENSE_VALUES = 1 << 20
+_STORED_TERM = np.dtype("<u2")
+_BLOCK_TERMS = 1 << 19
 _CACHED_VALUES = 1 << 15
 
 
@@ -40,13 +40,12 @@ _CACHED_VALUES = 1 << 15
 class SpaceSettings:
     """The space has `rank` dimensions. Word weights count the whole corpus, and every passage is projected.
 
-    The directions are fitted on the queries and on a seeded sample of documents with about `sample_passages`
-    passages, which together get `corpus_weight` times the weight of the queries.
+    The directions are fitted on the queries and on all passages of the corpus, which together get `corpus_weight`
+    times the weight of the queries.
     """
 
     rank: int = 128
     power_iterations: int = 1
-    sample_passages: int = 20_000
     corpus_weight: float = 0.5
     seed: int = SEED
 
@@ -102,10 +101,7 @@ class LatentSpace:
         """
         vectors = np.empty((len(terms), self.directions.shape[1]), np.float32)
         for rows in split_rows(np.arange(len(terms)), vectors.shape[1], _CACHED_VALUES):
-            first, *others = np.maximum(terms[rows], 0).T.astype(np.intp, order="C")
-            sums = self.term_vectors.take(first, axis=0)
-            for column in others:
-                sums += self.term_vectors.take(column, axis=0)
+            sums = _sum_of_rows(self.term_vectors, np.maximum(terms[rows], 0))
             vectors[rows] = _unit_rows(sums, self._typical_square * (terms[rows] < 0).sum(axis=1, dtype=np.float32))
         return vectors
 
@@ -123,69 +119,101 @@ def hashed_terms(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
 
 
 def fit_latent_space(docs: DataFrame, queries: DataFrame, settings: SpaceSettings = SpaceSettings()) -> LatentSpace:
-    """The space in which to compare the passages of `docs` with those of `queries`. Both have a `text`."""
-    spark = docs.sparkSession
-    n_query_passages, *uses = _passage_frequencies(queries, np.arange(_BUCKETS))
+    """The space in which to compare the passages of `docs` with those of `queries`. Both have a `text`.
+
+    The corpus is split into words once. Every step of the SVD then reads the stored terms of all its passages.
+    """
+    n_query_passages, *uses = _passage_frequencies(_passage_terms(queries, np.arange(_BUCKETS)), _BUCKETS)
     vocabulary = np.flatnonzero(uses)
-    n_passages, *frequencies = _passage_frequencies(docs, vocabulary)
-    weights = np.array([0, *np.log((n_passages + 2) / (np.array(frequencies) + 1))], np.float32)
-
-    row_weight = settings.corpus_weight * n_query_passages / max(min(n_passages, settings.sample_passages), 1)
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), max(n_passages, 1))
-    sample = docs.where(draw < settings.sample_passages).select(whole_text()).distinct()
-    asked = queries.select(whole_text(), F.lit(1.0).alias("weight"))
-    with scratch_scope(spark):
-        rows = materialize(sample.withColumn("weight", F.lit(row_weight)).union(asked).repartition(_SAMPLE_SHARDS))
+    with scratch_scope(docs.sparkSession):
+        corpus, asked = (materialize_wide(_passage_terms(texts, vocabulary)) for texts in (docs, queries))
+        n_passages, *frequencies = _passage_frequencies(corpus, len(vocabulary))
+        weights = np.array([0, *np.log((n_passages + 2) / (np.array(frequencies) + 1))], np.float32)
+
+        row_weight = settings.corpus_weight * n_query_passages / max(n_passages, 1)
+        rows = corpus.withColumn("weight", F.lit(row_weight)).union(asked.withColumn("weight", F.lit(1.0)))
         shape = len(weights), settings.rank + _OVERSAMPLING
         image = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         for _ in range(settings.power_iterations + 2):
             basis = _orthonormal_basis(image)
-            image = _apply_gram_matrix(rows, vocabulary, weights, basis)
+            image = _apply_gram_matrix(rows, weights, basis)
     _, rotation = np.linalg.eigh(basis.T @ image)
     directions = basis @ rotation[:, ::-1][:, : settings.rank]
     return LatentSpace(vocabulary, weights, directions.astype(np.float32))
 
 
-def _passage_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> list[int]:
-    """The number of passages in the corpus, and then the number that hold each term."""
+def _passage_terms(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """The `terms` of all passages, many to a row, at two bytes each. Words outside the vocabulary become 0."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words = split_normalized(chunk["text"])
             terms = Passages.cut(words, term_numbers(words, vocabulary)).terms
-            counts += np.bincount(terms[terms > 0], minlength=len(counts))
-            counts[0] += len(terms)
+            yield pa.record_batch({"terms": [np.maximum(terms, 0).astype(_STORED_TERM).tobytes()]})
+
+    return docs.select(whole_text()).mapInArrow(cut, "terms BINARY")
+
+
+def _stored_terms(row: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(row.as_buffer(), _STORED_TERM).reshape(-1, PASSAGE_WORDS)
+
+
+def _passage_frequencies(passages: DataFrame, n_terms: int) -> list[int]:
+    """The number of passages, and then the number that hold each term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_terms + 1, np.int64)
+        for batch in batches:
+            for terms in map(_stored_terms, batch["terms"]):
+                counts += np.bincount(terms[terms > 0], minlength=len(counts))
+                counts[0] += len(terms)
         yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = docs.select(whole_text()).mapInArrow(count, "term BIGINT, n BIGINT")
+    partial = passages.mapInArrow(count, "term BIGINT, n BIGINT")
     totals = aggregate(partial, ["term"], n="sum(n)").toArrow()
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
+    counts = np.zeros(n_terms + 1, np.int64)
     counts[totals["term"].to_numpy()] = totals["n"].to_numpy()
     return counts.tolist()
 
 
-def _apply_gram_matrix(rows: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _apply_gram_matrix(rows: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Aᵀ·A·basis for the TF-IDF matrix A. Each task multiplies its own passages, and Spark adds up the products."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        product = np.zeros(basis.shape)
-        for chunk in in_chunks(batches):
-            words = split_normalized(chunk["text"])
-            passages = Passages.cut(words, term_numbers(words, vocabulary))
-            row_weights = chunk["weight"].to_numpy().astype(np.float32)[passages.texts]
-            for block in split_rows(np.arange(len(row_weights)), len(weights), _DENSE_VALUES):
-                held = np.maximum(passages.terms[block], 0)
-                terms, columns = np.unique(held, return_inverse=True)
-                matrix = np.zeros((len(block), len(terms)), np.float32)
-                np.add.at(matrix, (np.arange(len(block))[:, None], columns), weights[held])
-                matrix = _unit_rows(matrix)
-                product[terms] += matrix.T @ (row_weights[block, None] * (matrix @ basis[terms]))
-        return product
+        product, weighted = np.zeros(basis.shape), weights[:, None] * basis
+        for terms, row_weights in _passage_blocks(batches):
+            # The rows of A have unit length, and each is used twice.
+            scales = row_weights / np.maximum((weights**2)[terms].sum(axis=1), 1e-24)
+            images = np.empty((len(terms), basis.shape[1]), np.float32)
+            for block in split_rows(np.arange(len(terms)), basis.shape[1], _CACHED_VALUES):
+                images[block] = scales[block, None] * _sum_of_rows(weighted, terms[block])
+            for term, places in positions_by_value(terms.ravel(), terms.ravel() > 0):
+                product[term] += images.take(places // PASSAGE_WORDS, axis=0).sum(axis=0)
+        return weights[:, None] * product
 
     return sum_over_tasks(rows, multiply, basis.shape)
 
 
+def _passage_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The terms and the weights of a bounded number of stored passages at a time."""
+    for batch in batches:
+        for rows in chunk_slices(batch["terms"], _BLOCK_TERMS * _STORED_TERM.itemsize):
+            parts = list(map(_stored_terms, batch["terms"][rows]))
+            terms = np.concatenate(parts)
+            weights = batch["weight"][rows].to_numpy().astype(np.float32).repeat(list(map(len, parts)))
+            for block in split_rows(np.arange(len(terms)), PASSAGE_WORDS, 2 * _BLOCK_TERMS):
+                yield terms[block], weights[block]
+
+
+def _sum_of_rows(matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """For each passage, the sum of the rows of its `terms`."""
+    first, *others = terms.T.astype(np.intp, order="C")
+    sums = matrix.take(first, axis=0)
+    for column in others:
+        sums += matrix.take(column, axis=0)
+    return sums
+
+
 def _orthonormal_basis(matrix: np.ndarray) -> np.ndarray:
     """Spans the columns of a tall matrix, with zeros for dependent ones. Unlike QR, it makes no large copies."""
     blocks = (matrix[start : start + 256].astype(float) for start in range(0, len(matrix), 256))

@@ -169,7 +169,7 @@ def test_the_corpus_is_read_equally_often_for_one_block_and_for_twenty(spark):
         n_read.value = 0
         assert find_leaks(docs, frame(spark, enumerate(items), ITEMS), rules).count() == len(items)
         n_scans.append(n_read.value / len(items))
-    assert n_scans == [3, 3]
+    assert n_scans == [2, 2]
 
 
 def test_the_evidence_does_not_depend_on_the_blocks_of_the_benchmark(spark):
@@ -204,6 +204,17 @@ def test_the_randomized_svd_finds_the_leading_directions(spark):
     np.testing.assert_allclose(np.linalg.svdvals(exact @ found), 1, atol=1e-3)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    topics = [f"left{key} right{key}" for key in range(12)]
+    filler = spark.range(100, 100_100).selectExpr("id AS doc_id", "'filler' AS text")
+    docs = documents(spark, topics).select("doc_id", "text").union(filler)
+    queries = documents(spark, " ".join(topics).split())
+    space = fit_latent_space(docs, queries, SpaceSettings(rank=len(topics), corpus_weight=1e5))
+    # Only one document ties the two words of each topic together.
+    left, right = term_numbers(split_normalized(pa.array(topics)), space.vocabulary).reshape(-1, 2).T
+    np.testing.assert_allclose((space.directions[left] * space.directions[right]).sum(axis=1), 0.5, atol=1e-3)
+
+
 def test_the_sample_is_flagged_like_by_a_search_for_every_item(spark, sample_dir):
     items = [text.lower() for (text,) in tuples(read_corpus_table(spark, sample_dir, "benchmark"), "text")]
     texts = tuples(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
