@@ -44,7 +44,7 @@ class SparseRows:
     """Lists of keys as the rows of a sparse matrix.
 
     Every key, together with its small integer tag if there are tags, gets a dense code. Matrices that
-    are coded `like` one another share their codes; keys that the other one lacks get spare codes.
+    are coded `like` one another, or by one `vocabulary`, share their codes; keys that it lacks get spare codes.
     """
 
     def __init__(
@@ -53,9 +53,10 @@ class SparseRows:
         tags: pa.ChunkedArray | None = None,
         n_tags: int = 1,
         like: SparseRows | None = None,
+        vocabulary: pa.Array | None = None,
     ) -> None:
-        flat_keys = pc.list_flatten(keys)
-        self.vocabulary = pc.unique(flat_keys) if like is None else like.vocabulary
+        flat_keys, known = pc.list_flatten(keys), vocabulary if like is None else like.vocabulary
+        self.vocabulary = pc.unique(flat_keys) if known is None else known
         self.n_tags = n_tags
         self.n_codes = (len(self.vocabulary) + 1) * n_tags
         key_codes = pc.index_in(flat_keys, self.vocabulary).fill_null(len(self.vocabulary))

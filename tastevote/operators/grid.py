@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastevote.operators.columns import PACKED_SCHEMA, Cells, packed_row, plain_row
+
 # Output rows, given as one array or list per column.
 Rows = Mapping[str, object]
+# Turns all chunks of a task into one summary per movie.
+Fold = Callable[[Iterator[pa.Table]], Iterable[tuple[int, Cells]]]
 
 # Session settings that size the grid, and their defaults.
 _SIZES = {
@@ -88,31 +92,24 @@ class Grid:
         strip = f"explode(sequence(0, {self.strips - 1})) AS strip"
         return rows.selectExpr("*", f"part % {self.shards} AS shard", strip)
 
-    def reduce(
-        self,
-        scattered: DataFrame,
-        summarize: Callable[[pa.Table], Iterable[Rows]],
-        merge: Callable[[pa.Table], Iterable[Rows]],
-        schema: str,
-    ) -> DataFrame:
-        """Reduce scattered rows to one summary per `movie_id`.
+    def reduce(self, scattered: DataFrame, summarize: Fold, merge: Fold, schema: str) -> DataFrame:
+        """Reduce scattered rows to one summary per `movie_id`, as arrays or in `PACKED_SCHEMA`.
 
-        `summarize` turns a chunk of rows into summaries, and `merge` adds up summaries of the same movie.
+        `summarize` turns chunks of rows into summaries, and `merge` adds up packed summaries of the same movie.
         Shards are merged in a tree, so no task reads the output of more than a few others.
         """
-        summaries, grid = self._fold(scattered, summarize, merge, schema), self
-        while grid.shards > 1:
-            grid = Grid(self.strips, math.ceil(grid.shards / _TREE_WIDTH))
-            placed = summaries.selectExpr(
-                "*", f"{self.strip_of()} AS strip", f"spark_partition_id() % {grid.shards} AS shard"
-            )
-            summaries = grid._fold(placed, merge, merge, schema)
-        return summaries
-
-    def merge(self, summaries: DataFrame, merge: Callable[[pa.Table], Iterable[Rows]], schema: str) -> DataFrame:
+        if self.shards == 1:
+            return _fold(self._into_cells(scattered), summarize, schema)
+        fewer = replace(self, shards=math.ceil(self.shards / _TREE_WIDTH))
+        placed = _fold(self._into_cells(scattered), summarize, PACKED_SCHEMA).selectExpr(
+            "*", f"{self.strip_of()} AS strip", f"spark_partition_id() % {fewer.shards} AS shard"
+        )
+        return fewer.reduce(placed, merge, merge, schema)
+
+    def merge(self, summaries: DataFrame, merge: Fold, schema: str) -> DataFrame:
         """Add up a few summaries per `movie_id`."""
         placed = summaries.selectExpr("*", f"{self.strip_of()} AS strip", "0 AS shard")
-        return Grid(self.strips, 1)._fold(placed, merge, merge, schema)
+        return _fold(Grid(self.strips, 1)._into_cells(placed), merge, schema)
 
     def combine(
         self,
@@ -142,7 +139,7 @@ class Grid:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results = compute_all(batches)
-            return _summed(_chunks(results, chunk_bytes), condense, condense, output) if condense else results
+            return _condensed(_chunks(results, chunk_bytes), condense, output) if condense else results
 
         held_first = cells["held.movie_id"].asc_nulls_last()
         return _map_in_arrow(cells.select("held", "streamed").sortWithinPartitions(held_first), run, schema)
@@ -163,13 +160,17 @@ class Grid:
         numbered = rows.selectExpr("*", f"strip * {self.shards} + shard AS cell")
         return numbered.repartitionById(self.strips * self.shards, "cell")
 
-    def _fold(self, rows: DataFrame, summarize: Callable, merge: Callable, schema: str) -> DataFrame:
-        output, chunk_bytes = _arrow_schema(schema), _size(rows.sparkSession, "bytesPerChunk")
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(_chunks(batches, chunk_bytes), summarize, merge, output)
+def pack_columns(columns: DataFrame) -> DataFrame:
+    """Rows of a `movie_id` and parallel arrays as rows of `PACKED_SCHEMA`."""
+    names = [name for name in columns.columns if name != "movie_id"]
+
+    def one_by_one(chunks: Iterator[pa.Table]) -> Iterator[tuple[int, Cells]]:
+        for chunk in chunks:
+            for row, movie_id in enumerate(chunk["movie_id"].to_pylist()):
+                yield movie_id, {name: chunk[name][row].values.to_numpy() for name in names}
 
-        return _map_in_arrow(self._into_cells(rows), run, schema)
+    return _fold(columns, one_by_one, PACKED_SCHEMA)
 
 
 def combine_in_place(
@@ -205,6 +206,16 @@ def _size(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(key, None) or _SIZES[key])
 
 
+def _fold(rows: DataFrame, fold: Fold, schema: str) -> DataFrame:
+    output, in_chunks = _arrow_schema(schema), chunker(rows.sparkSession)
+    to_row = packed_row if schema == PACKED_SCHEMA else plain_row
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _to_batches((to_row(*summary) for summary in fold(in_chunks(batches))), output)
+
+    return _map_in_arrow(rows, run, schema)
+
+
 def _map_in_arrow(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
     """`mapInArrow` that gathers small results into batches of a modest size."""
 
@@ -245,11 +256,11 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(pending).combine_chunks()
 
 
-def _summed(chunks: Iterable[pa.Table], summarize: Callable, merge: Callable, schema: pa.Schema) -> Iterator:
+def _condensed(chunks: Iterable[pa.Table], condense: Callable, schema: pa.Schema) -> Iterator:
     total: list[pa.RecordBatch] = []
     for chunk in chunks:
-        part = list(_to_batches(summarize(chunk), schema))
-        total = list(_to_batches(merge(pa.Table.from_batches(total + part)), schema)) if total else part
+        part = list(_to_batches(condense(chunk), schema))
+        total = list(_to_batches(condense(pa.Table.from_batches(total + part)), schema)) if total else part
     yield from total
 
 

@@ -2,29 +2,30 @@
 
 Counting the votes anew for every *period* of the sequence would repeat nearly all the work. Instead each rating
 carries the span of periods in which it counts, the vote columns record how their counts change from one period
-to the next, and a running sum restores any period's counts.
+to the next, and a running sum restores any period's counts. Such columns are long, so they stay packed throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastevote.functions.arrays import flatten, owners
+from tastevote.functions.arrays import SparseRows, flatten, owners
+from tastevote.operators.columns import PACKED_SCHEMA, Cells, Terms
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate, union_all
-from tastevote.operators.grid import Rows
+from tastevote.operators.grid import Rows, pack_columns
 from tastevote.operators.ordering import latest_per_key
 from tastevote.operators.scoring import questions_by_movie, with_verdict
 from tastevote.operators.votes import (
-    COLUMN_SCHEMA,
     Extent,
-    Terms,
+    TermsOf,
     ballots,
     merge_columns,
     opinion_matrix,
@@ -38,6 +39,8 @@ from tastevote.workspace import materialize
 # A column entry's one-byte tag holds both its label and its period, as label * n_periods + period.
 MAX_PERIODS = 64
 
+# A span takes up room in a shard for its rating, its start and its end.
+_VALUES_PER_SPAN = 3
 _SCORE_SCHEMA = "user_id BIGINT, movie_id BIGINT, period INT, n_evidence DOUBLE, log_odds DOUBLE"
 
 
@@ -76,8 +79,9 @@ def score_folds(ratings: DataFrame, n_folds: int, smoothing: float = SMOOTHING)
         n_periods = min(n_folds - n_before, MAX_PERIODS)
         period = f"fold - {n_before + 1}"
         rows = ratings.selectExpr("*", f"IF({period} BETWEEN 0 AND {n_periods - 1}, {period}, NULL) AS period")
-        around_fold = f"stack(2, 0, coalesce(period, {n_periods}), period + 1, {n_periods}) AS (since, until)"
-        spans = rows.selectExpr(*PAIR, "liked", around_fold).where("since < until")
+        since = f"IF(period < {n_periods - 1}, period + 1, 0) AS since"
+        until = f"IF(period IS NULL OR (period = 0 AND {n_periods} > 1), {n_periods}, period) AS until"
+        spans = rows.selectExpr(*PAIR, "liked", since, until).where("since != until")
         return _score_spans(spans, rows.where("period IS NOT NULL"), n_periods, smoothing).drop("period")
 
     return union_all(map(one_pass, range(0, n_folds, MAX_PERIODS)))
@@ -86,33 +90,58 @@ def score_folds(ratings: DataFrame, n_folds: int, smoothing: float = SMOOTHING)
 def _score_spans(
     spans: DataFrame, questions: DataFrame, n_periods: int, smoothing: float, background: DataFrame | None = None
 ) -> DataFrame:
-    """`spans` are labelled ratings that count from period `since` up to, but not including, `until`."""
+    """`spans` are labelled ratings that count from period `since` up to, but not including, `until`.
+
+    A span that starts after its end wraps around: it goes on from the last period to the first.
+    """
     check_smoothing(smoothing)
     if not 1 <= n_periods <= MAX_PERIODS:
         raise ValueError(f"One pass takes 1 to {MAX_PERIODS} periods, got {n_periods}")
     extent = Extent.of(spans, questions, background)
-    grid, histories = extent.grid, voter_histories(spans, extent, since="tinyint(since)", until="tinyint(until)")
+    grid = extent.grid_for_entries(_VALUES_PER_SPAN * extent.n_ratings)
+    histories = voter_histories(spans, extent, since="tinyint(since)", until="tinyint(until)")
     tally, merge = partial(_tally_changes, n_periods=n_periods), partial(merge_columns, n_tags=2 * n_periods)
-    changes = grid.reduce(scatter_voters(histories, grid), tally, merge, COLUMN_SCHEMA)
+    changes = grid.reduce(scatter_voters(histories, grid), tally, merge, PACKED_SCHEMA)
     if background is not None:
         from_the_start = F.expr(f"transform(history_liked, label -> tinyint(label * {n_periods}))")
         constant = extent.answerable(background).withColumn("history_liked", from_the_start)
-        changes = grid.merge(changes.unionByName(constant), merge, COLUMN_SCHEMA)
+        changes = grid.merge(changes.unionByName(pack_columns(constant)), merge, PACKED_SCHEMA)
 
+    # Each strip gets only the questions on its own movies.
+    placed = extent.answerable(questions).selectExpr(*PAIR, "period", f"{grid.strip_of()} AS strip")
     asked = aggregate(
-        extent.answerable(questions),
-        ["user_id"],
-        targets="collect_set(struct(movie_id, period))",
-        strips=f"collect_set({grid.strip_of()})",
-    ).selectExpr("user_id", "targets.movie_id AS target_ids", "targets.period AS target_periods", "strips")
+        placed.repartition("user_id"), ["user_id", "strip"], targets="collect_set(struct(movie_id, period))"
+    ).selectExpr(
+        "user_id", "targets.movie_id AS target_ids", "targets.period AS target_periods", "array(strip) AS strips"
+    )
     askers = grid.scatter(asked.join(histories, "user_id"), "user_id", "strips").drop("strips", "history_strips")
     scores = grid.combine(changes, askers, partial(_score, n_periods=n_periods, smoothing=smoothing), _SCORE_SCHEMA)
     return with_verdict(questions.join(scores, [*PAIR, "period"], "left").fillna(0.0, ["n_evidence", "log_odds"]))
 
 
-def _tally_changes(histories: pa.Table, n_periods: int) -> Iterator[Rows]:
+def _unwrapped(histories: pa.Table, n_periods: int) -> pa.Table:
+    """The histories with two entries in place of each one whose span wraps around."""
+    wraps = flatten(histories["since"]) > flatten(histories["until"])
+    if not wraps.any():
+        return histories
+    columns, wrapped = dict(zip(histories.column_names, histories.columns)), np.flatnonzero(wraps)
+    names = columns.keys() & {"history_ids", "history_liked", "history_strips", "since", "until"}
+    entries = {name: flatten(columns[name]).repeat(1 + wraps) for name in names}
+    firsts = wrapped + np.arange(len(wrapped))
+    entries["since"][firsts], entries["until"][firsts + 1] = 0, n_periods
+    offsets = np.append(0, np.cumsum(pc.list_value_length(columns["since"]).to_numpy()))
+    offsets += np.searchsorted(wrapped, offsets)
+    return pa.table(columns | {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()})
+
+
+def _tally_changes(chunks: Iterable[pa.Table], n_periods: int) -> Iterator[tuple[int, Cells]]:
+    histories = (_unwrapped(chunk, n_periods) for chunk in chunks)
+    return tally_strip(histories, partial(_change_terms, n_periods=n_periods), 2 * n_periods)
+
+
+def _change_terms(histories: pa.Table, matrix: SparseRows, n_periods: int) -> TermsOf:
     """Two ratings of a user cast a vote from when both count, and withdraw it when either ends."""
-    matrix, ballot = opinion_matrix(histories, n_tags=2 * n_periods), ballots(histories)
+    ballot = ballots(histories)
     first_codes = matrix.codes + flatten(histories["history_liked"]) * (n_periods - 1)
     since, until = flatten(histories["since"]), flatten(histories["until"])
 
@@ -124,17 +153,17 @@ def _tally_changes(histories: pa.Table, n_periods: int) -> Iterator[Rows]:
         terms = {name: np.concatenate([values, -values[withdrawn]]) for name, values in cast.items()}
         return np.concatenate([codes + start, (codes + stop)[withdrawn]]), terms
 
-    return tally_strip(histories, matrix, terms_of)
+    return terms_of
 
 
 def _score(changes: pa.Table, askers: pa.Table, n_periods: int, smoothing: float) -> Iterator[Rows]:
+    askers = _unwrapped(askers, n_periods)
     histories, own_ballots = opinion_matrix(askers), ballots(askers)
-    table = opinion_matrix(changes, like=histories, n_tags=2 * n_periods)
     history_ids, since, until = (flatten(askers[name]) for name in ("history_ids", "since", "until"))
     user_ids, asked_by = askers["user_id"].to_numpy(), owners(askers["target_ids"])
     periods = flatten(askers["target_periods"])
 
-    for movie_id, steps, all_questions in questions_by_movie(changes, askers, table):
+    for movie_id, steps, all_questions in questions_by_movie(changes, askers, histories, 2 * n_periods):
         column = {name: values.reshape(-1, n_periods).cumsum(axis=1).ravel() for name, values in steps.items()}
         for questions, entries, question in histories.entries_in_blocks(all_questions, asked_by):
             period = periods[questions][question]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tastevote.functions.arrays import SparseRows, flatten, occurs_in, owners, positions_by_value
 from tastevote.functions.dates import SECONDS_PER_DAY
 from tastevote.functions.scores import decision, probability, rounded, vote_weight
+from tastevote.operators.columns import column_parts
 from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate, salted_lookup
 from tastevote.operators.grid import Rows
@@ -199,13 +200,16 @@ def _map_evidence(votes: Votes, pairs: DataFrame, emit: Callable[[Evidence], Row
     return grid.combine(votes.columns, askers, compute, schema)
 
 
-def questions_by_movie(columns: pa.Table, askers: pa.Table, table: SparseRows) -> Iterator[tuple]:
+def questions_by_movie(strip: pa.Table, askers: pa.Table, histories: SparseRows, n_tags: int = 2) -> Iterator[tuple]:
     """Each movie of the strip that is asked about: its id, its counts by code, and where it is in `target_ids`."""
-    counts = column_counts(columns)
-    movie_ids, targets = columns["movie_id"].to_numpy(), askers["target_ids"]
-    for movie_id, questions in positions_by_value(flatten(targets), occurs_in(targets, columns["movie_id"])):
-        row = np.searchsorted(movie_ids, movie_id)
-        yield movie_id, {name: table.dense_row(row, values) for name, values in counts.items()}, questions
+    targets = askers["target_ids"]
+    asked = dict(positions_by_value(flatten(targets), occurs_in(targets, strip["movie_id"])))
+    for columns in column_parts(strip):
+        table, counts = opinion_matrix(columns, histories, n_tags), column_counts(columns)
+        for row, movie_id in enumerate(columns["movie_id"].to_pylist()):
+            if movie_id in asked:
+                column = {name: table.dense_row(row, values) for name, values in counts.items()}
+                yield movie_id, column, asked.pop(movie_id)
 
 
 def _look_up(columns: pa.Table, askers: pa.Table) -> Iterator[Evidence]:
@@ -214,7 +218,7 @@ def _look_up(columns: pa.Table, askers: pa.Table) -> Iterator[Evidence]:
     history_ids = flatten(askers["history_ids"])
     weights = flatten(askers["history_weights"]) if "history_weights" in askers.column_names else None
 
-    for movie_id, column, all_questions in questions_by_movie(columns, askers, opinion_matrix(columns, histories)):
+    for movie_id, column, all_questions in questions_by_movie(columns, askers, histories):
         n_voters = _voters(column)
         for questions, entries, asker in histories.entries_in_blocks(all_questions, asked_by):
             codes, ids = histories.codes[entries].astype(np.intp), history_ids[entries]

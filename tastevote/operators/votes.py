@@ -11,19 +11,18 @@ The table is kept as one sparse *column* per target movie: parallel arrays `hist
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import chain, islice
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastevote.functions.arrays import SparseRows, flatten, owners, positions_by_value
+from tastevote.operators.columns import Cells, ColumnSums, Terms, column_parts
 from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
-from tastevote.operators.grid import Grid, Rows, Strips, strip_capacity
+from tastevote.operators.grid import Grid, Strips, strip_capacity
 from tastevote.operators.packing import estimated_cells, pack_strips, stored_cells
 from tastevote.workspace import map_concurrently, materialize_wide
 
@@ -33,8 +32,8 @@ COLUMN_SCHEMA = (
     "high ARRAY<DOUBLE>, low ARRAY<DOUBLE>"
 )
 
-# Codes of column entries, and by the name of each count what to add to it at those codes.
-Terms = tuple[np.ndarray, dict[str, np.ndarray]]
+# Given the flat positions of some history entries, and for each that of its owner's vote on a movie: what they add.
+TermsOf = Callable[[np.ndarray, np.ndarray], Terms]
 
 # Up to this many, a further strip is cheaper than a further shard: histories are smaller than vote columns.
 _PREFERRED_STRIPS = 8
@@ -42,8 +41,6 @@ _MIN_STRIPS = 2
 _MIN_STRIP_WIDTH = 128
 _FEW_SHARDS = 4
 _NO_STRIP = -1
-# Sorting a term costs about as much as clearing and scanning this many codes.
-_CODES_PER_SORTED_TERM = 16
 
 
 @dataclass(frozen=True)
@@ -235,6 +232,8 @@ def voter_histories(ratings: DataFrame, extent: Extent, **extra: str) -> DataFra
     if extent.n_targets < extent.n_movies:
         targets = broadcast_if_few(extent.targets.selectExpr("movie_id", "true AS is_target"), extent.n_targets)
         ratings, strip = ratings.join(targets, "movie_id", "left"), f"IF(is_target, {strip}, {_NO_STRIP})"
+    if extent.grid.strips <= np.iinfo(np.int8).max:
+        strip = f"tinyint({strip})"
     return collect_histories(ratings, history_strips=strip, **extra)
 
 
@@ -262,43 +261,36 @@ def column_counts(columns: pa.Table) -> dict[str, np.ndarray]:
     return {name: flatten(columns[name]) for name in ("high", "low", "voters") if name in columns.column_names}
 
 
-def sum_into_column(movie_id: int, matrix: SparseRows, blocks: Iterable[Terms]) -> Rows:
-    """One vote column, from blocks of terms that are addressed by the codes of `matrix`."""
-    blocks, own_codes = iter(blocks), None
-    leading = list(islice(blocks, 2))
-    if len(leading) == 1 and len(leading[0][0]) * _CODES_PER_SORTED_TERM < matrix.n_codes:
-        # A short column is summed over its own codes, so that its cost does not grow with the catalogue.
-        own_codes, renumbered = np.unique(leading[0][0], return_inverse=True)
-        leading = [(renumbered, leading[0][1])]
-    sums = defaultdict(lambda: np.zeros(matrix.n_codes if own_codes is None else len(own_codes)))
-    for codes, terms in chain(leading, blocks):
-        for name, values in terms.items():
-            np.add.at(sums[name], codes, values.astype(np.float64, copy=False))
-    used = np.flatnonzero(np.logical_or.reduce([values != 0 for values in sums.values()]))
-    history_ids, tags = matrix.decode(used if own_codes is None else own_codes[used])
-    counts = {name: [values[used]] for name, values in sums.items()}
-    return {"movie_id": [movie_id], "history_ids": [history_ids], "history_liked": [tags], **counts}
-
-
-def merge_columns(columns: pa.Table, n_tags: int = 2) -> Iterator[Rows]:
-    """Add up the partial vote columns of each movie."""
-    matrix, counts = opinion_matrix(columns, n_tags=n_tags), column_counts(columns)
-    for movie_id, rows in positions_by_value(columns["movie_id"].to_numpy()):
-        entries, _ = matrix.entries(rows)
-        terms = {name: values[entries] for name, values in counts.items()}
-        yield sum_into_column(movie_id, matrix, [(matrix.codes[entries], terms)])
-
-
-def tally_strip(histories: pa.Table, matrix: SparseRows, terms_of: Callable[..., Terms]) -> Iterator[Rows]:
-    """The columns of a chunk's strip. A movie's column is a sum over the histories of its raters.
-
-    `terms_of` gets the flat positions of some history entries, and for each that of its owner's vote on the movie.
-    """
-    raters = owners(histories["history_ids"])
-    in_strip = flatten(histories["history_strips"]) == histories["strip"][0].as_py()
-    for movie_id, all_votes in positions_by_value(flatten(histories["history_ids"]), in_strip):
-        blocks = matrix.entries_in_blocks(all_votes, raters)
-        yield sum_into_column(movie_id, matrix, (terms_of(entries, votes[vote]) for votes, entries, vote in blocks))
+def merge_columns(chunks: Iterable[pa.Table], n_tags: int = 2) -> Iterator[tuple[int, Cells]]:
+    """Add up the partial vote columns of each movie, which may be packed."""
+    sums = ColumnSums(n_tags)
+    for chunk in chunks:
+        for columns in column_parts(chunk):
+            matrix, counts = sums.coded(columns), column_counts(columns)
+            for movie_id, rows in positions_by_value(columns["movie_id"].to_numpy()):
+                entries, _ = matrix.entries(rows)
+                terms = {name: values[entries] for name, values in counts.items()}
+                sums.add(movie_id, [(matrix.codes[entries], terms)])
+    return sums.drain()
+
+
+def tally_strip(
+    chunks: Iterable[pa.Table], terms_in: Callable[[pa.Table, SparseRows], TermsOf], n_tags: int = 2
+) -> Iterator[tuple[int, Cells]]:
+    """The columns of the strip that chunks of histories were sent to. Each is a sum over its raters' histories."""
+    sums = ColumnSums(n_tags)
+
+    def add(histories: pa.Table) -> None:
+        matrix, raters = sums.coded(histories), owners(histories["history_ids"])
+        terms_of = terms_in(histories, matrix)
+        in_strip = flatten(histories["history_strips"]) == histories["strip"][0].as_py()
+        for movie_id, all_votes in positions_by_value(flatten(histories["history_ids"]), in_strip):
+            blocks = matrix.entries_in_blocks(all_votes, raters)
+            sums.add(movie_id, (terms_of(entries, votes[vote]) for votes, entries, vote in blocks))
+
+    for chunk in chunks:
+        add(chunk)
+    return sums.drain()
 
 
 def _n_movies(n_cells: str) -> str:
@@ -315,13 +307,14 @@ def _column_changes(old_ratings: DataFrame, new_ratings: DataFrame, extent: Exte
 def _tally(histories: DataFrame, grid: Grid) -> DataFrame:
     # A weighted sum cannot tell whether anyone voted, so weighted columns also count their voters.
     schema = COLUMN_SCHEMA + (", voters ARRAY<DOUBLE>" if "history_weights" in histories.columns else "")
-    return grid.reduce(scatter_voters(histories, grid), _tally_chunk, merge_columns, schema)
+    tally = partial(tally_strip, terms_in=_vote_terms)
+    return grid.reduce(scatter_voters(histories, grid), tally, merge_columns, schema)
 
 
-def _tally_chunk(histories: pa.Table) -> Iterator[Rows]:
-    matrix, ballot = opinion_matrix(histories), ballots(histories)
+def _vote_terms(histories: pa.Table, matrix: SparseRows) -> TermsOf:
+    ballot = ballots(histories)
 
     def terms_of(entries: np.ndarray, votes: np.ndarray) -> Terms:
         return matrix.codes[entries], {name: values[votes] for name, values in ballot.items()}
 
-    return tally_strip(histories, matrix, terms_of)
+    return terms_of
