@@ -32,8 +32,9 @@ Fold = Callable[[Iterator[pa.Table]], Iterable[tuple[int, Cells]]]
 _SIZES = {
     "spark.tastevote.valuesPerStrip": 1 << 22,
     "spark.tastevote.valuesPerShard": 1 << 25,
-    "spark.tastevote.bytesPerChunk": 1 << 25,
+    "spark.tastevote.bytesPerChunk": 1 << 24,
 }
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 1 << 20
 _MIN_VALUES_PER_SHARD = 1 << 14
 # Beyond this many tasks, shards grow longer instead. They are streamed, so that costs time but no memory.
@@ -217,11 +218,18 @@ def _fold(rows: DataFrame, fold: Fold, schema: str) -> DataFrame:
 
 
 def _map_in_arrow(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` that gathers small results into batches of a modest size."""
+    """`mapInArrow` with batches of a modest size in both directions, unless the session has chosen a size.
+
+    Spark reads the setting only when the job runs, so it has to stay set.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
 
     def rebatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _chunks(run(batches), _ARROW_BATCH_BYTES):
             yield from table.to_batches()
+        # Workers outlive their tasks, and an idle one would keep the memory of its busiest moment.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(rebatched, schema)
 

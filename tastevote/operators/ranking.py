@@ -18,6 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tastevote.functions.arrays import best_in_rows, exclude, flatten, owners, p
 from tastevote.functions.attributes import genre_names
 from tastevote.functions.scores import percentage, probability, rounded, smoothed_share
 from tastevote.operators.bundles import BUNDLE_SCHEMA, bundled, unbundled
+from tastevote.operators.columns import column_parts
 from tastevote.operators.dataset import with_titles
 from tastevote.operators.frames import aggregate
 from tastevote.operators.grid import Grid, Rows, chunker, combine_in_place, strip_capacity
@@ -290,7 +292,12 @@ def _score_blocks(
 
 
 def _terms(columns: pa.Table, rules: ListRules) -> np.ndarray:
-    return np.log((flatten(columns["high"]) + rules.smoothing) / (flatten(columns["low"]) + rules.smoothing))
+    terms, n_done = np.empty(pc.list_value_length(columns["high"]).to_numpy().sum()), 0
+    for part in column_parts(columns):
+        odds = (flatten(part["high"]) + rules.smoothing) / (flatten(part["low"]) + rules.smoothing)
+        np.log(odds, out=terms[n_done : n_done + len(odds)])
+        n_done += len(odds)
+    return terms
 
 
 def _history_weights(users: pa.Table) -> np.ndarray | None:

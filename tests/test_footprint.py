@@ -55,3 +55,19 @@ def test_summing_a_strip_takes_less_memory_than_one_plain_copy_of_it():
             assert np.array_equal(cells["high"], 3 * full_column(8000)["high"])
 
     assert peak_bytes(merge) < strip.nbytes / 2
+
+
+def test_ranking_makes_only_one_array_of_terms_for_a_strip():
+    strip = pa.concat_tables(pa.table(columns.plain_row(movie, full_column(8000))) for movie in range(400))
+    assert peak_bytes(lambda: ranking._terms(strip, ranking.ListRules(smoothing=2.0))) < 1.5 * strip["high"].nbytes
+
+
+def test_long_rows_reach_a_task_in_small_batches_in_any_session(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = session.range(0, 200, 1, 1).selectExpr("sequence(id, id + 10000) AS history_ids")
+
+    def sizes(batches):
+        return (pa.record_batch({"n": [batch.nbytes]}) for batch in batches)
+
+    assert max(tuples(grid._map_in_arrow(rows, sizes, "n BIGINT"))) < (1 << 21,)
