@@ -25,12 +25,14 @@ from tastevote.operators.frames import aggregate, salted_lookup
 from tastevote.operators.grid import Rows
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.votes import Votes, ballots, column_counts, opinion_matrix
-from tastevote.settings import EVALUATION_SMOOTHING, SMOOTHING, check_smoothing
+from tastevote.settings import EVALUATION_SMOOTHING, SCORE_DECIMALS, SMOOTHING, check_smoothing
 
 _EVIDENCE_SCHEMA = (
     "user_id BIGINT, movie_id BIGINT, history_movie_id BIGINT, history_liked INT, "
     "n_shared BIGINT, n_agree BIGINT, n_high BIGINT, n_low BIGINT"
 )
+# Covers the rounding of weights, under which a slightly lower one can tie.
+_TIE_TOLERANCE = 10.0 ** (2 - SCORE_DECIMALS)
 
 
 @dataclass
@@ -142,16 +144,16 @@ def sum_evidence(votes: Votes, pairs: DataFrame, terms: Mapping[str, Term]) -> D
     return pairs.join(sums, PAIR, "left").fillna(0.0, list(terms))
 
 
-def list_evidence(votes: Votes, pairs: DataFrame) -> DataFrame:
+def list_evidence(votes: Votes, pairs: DataFrame, keep: Term | None = None) -> DataFrame:
     """One row per distinct pair and history movie that some other user rated together with the target.
 
     `n_shared` counts those users, `n_agree` the witnesses among them, and `n_high` and `n_low` the
-    witnesses who liked and disliked the target.
+    witnesses who liked and disliked the target. With `keep`, only the entries that it marks become rows.
     """
 
     def itemize(found: Evidence) -> Rows:
         n_shared = found.n_agree + found.n_disagree
-        shared = np.flatnonzero(n_shared)
+        shared = np.flatnonzero(n_shared * keep(found) if keep else n_shared)
         counts = {"n_shared": n_shared, "n_agree": found.n_agree, "n_high": found.high, "n_low": found.low}
         return {
             "user_id": found.user_ids[found.asker[shared]],
@@ -164,6 +166,25 @@ def list_evidence(votes: Votes, pairs: DataFrame) -> DataFrame:
     return _map_evidence(votes, pairs, itemize, _EVIDENCE_SCHEMA)
 
 
+def contenders(count: int, smoothing: float = SMOOTHING, only_in_favour: bool = False) -> Term:
+    """Marks all that `strongest_evidence` could choose under the same arguments, so that no task sorts the rest."""
+
+    def keep(found: Evidence) -> np.ndarray:
+        high, low = np.trunc(found.high), np.trunc(found.low)
+        eligible = high > low if only_in_favour else found.n_agree > 0
+        strengths = np.where(eligible, np.abs(np.log((high + smoothing) / (low + smoothing))), -1.0)
+        remaining, bars = strengths.copy(), np.full(len(found.user_ids), np.inf)
+        for _ in range(min(count, np.bincount(found.asker).max(initial=0))):
+            bars.fill(-1.0)
+            np.maximum.at(bars, found.asker, remaining)
+            best = np.flatnonzero(remaining == bars[found.asker])
+            remaining[best[np.diff(found.asker[best], prepend=-1) != 0]] = -1.0
+        return eligible & (strengths >= bars[found.asker] - _TIE_TOLERANCE)
+
+    check_smoothing(smoothing)
+    return keep
+
+
 def strongest_evidence(
     evidence: DataFrame, count: int, smoothing: float = SMOOTHING, only_in_favour: bool = False
 ) -> DataFrame:

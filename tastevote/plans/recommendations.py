@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastevote.operators.dataset import LABEL_COLUMNS, PAIR, with_titles
 from tastevote.operators.ranking import ListRules, best_audiences, follow_up_movies, recommend, recommend_per_genre
-from tastevote.operators.scoring import list_evidence, strongest_evidence, with_decay_weights
+from tastevote.operators.scoring import contenders, list_evidence, strongest_evidence, with_decay_weights
 from tastevote.operators.shortlist import RECALL, recommend_from_shortlist
 from tastevote.operators.votes import count_votes
 from tastevote.plans.inputs import read_all_votes, read_split
@@ -72,7 +72,8 @@ def explain_recommendations(
     """Give each list entry its "because you liked...": the history movie that speaks most strongly for it."""
     votes = count_votes(read_split(spark, data_dir, settings).train).materialized()
     lists = materialize(recommend(votes, ListRules(length, min_probability, settings.smoothing)))
-    reasons = strongest_evidence(list_evidence(votes, lists), 1, settings.smoothing, only_in_favour=True)
+    evidence = list_evidence(votes, lists, contenders(1, settings.smoothing, only_in_favour=True))
+    reasons = strongest_evidence(evidence, 1, settings.smoothing, only_in_favour=True)
     explained = lists.join(reasons.drop("rank").hint("merge"), PAIR, "left")
     titled = with_titles(explained, read_table(spark, data_dir, "movies"), "history_movie_id", "history_title")
     return titled.select("user_id", "rank", "movie_id", "history_movie_id", "history_title", "history_liked", "weight")

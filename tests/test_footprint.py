@@ -71,3 +71,14 @@ def test_long_rows_reach_a_task_in_small_batches_in_any_session(spark):
         return (pa.record_batch({"n": [batch.nbytes]}) for batch in batches)
 
     assert max(tuples(grid._map_in_arrow(rows, sizes, "n BIGINT"))) < (1 << 21,)
+
+
+def test_only_contenders_for_the_strongest_evidence_leave_a_task(spark):
+    ratings = materialize(labelled(spark, random_ratings(5, n_movies=60)))
+    counted = votes.count_votes(ratings).materialized()
+    everything = materialize(scoring.list_evidence(counted, ratings))
+    for choice in [(1, 0.1, True), (3, 0.1, False)]:
+        few = materialize(scoring.list_evidence(counted, ratings, scoring.contenders(*choice)))
+        assert few.count() < everything.count() / 2
+        expected = tuples(scoring.strongest_evidence(everything, *choice))
+        assert tuples(scoring.strongest_evidence(few, *choice)) == expected
