@@ -17,6 +17,8 @@ from tastevote.workspace import materialize
 BAND_WIDTH = 4
 PROFILES_PER_BLOCK = 256
 
+_PARITY_WORDS = 8
+
 
 def lookalike_users(
     ratings: DataFrame,
@@ -72,28 +74,33 @@ def lookalike_users(
 
 
 def candidate_pairs(signatures: DataFrame, min_similarity: float, block_size: int = PROFILES_PER_BLOCK) -> DataFrame:
-    """The pairs of profiles of a similar `size` that share one of their `buckets`, each from the first such band.
+    """The pairs of profiles of a similar `size` that share one of their `buckets`, once each.
 
-    A large bucket is cut into blocks, and each pair of its blocks is joined on its own.
+    A large bucket is cut into blocks, and each pair of its blocks is joined on its own. If profiles have a `parity`,
+    pairs that it proves too unlike are dropped within that join, so strangers are never shuffled.
     """
     members = signatures.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
     shared = aggregate(members, ["bucket"], n="count(*)", n_blocks=f"ceil(count(*) / {block_size:d})").where("n > 1")
-    # Only members of shared buckets fetch their earlier bands, so that the many others stay narrow.
+    # Only members of shared buckets fetch their other columns, so that the many others stay narrow.
     placed = materialize(
-        join_lookup(members.select("profile", "band", "bucket"), shared, "bucket", "profile")
+        join_lookup(members.select("profile", "bucket"), shared, "bucket", "profile")
         .where("n > 1")
-        .join(signatures, "profile")
-        .selectExpr("* EXCEPT (buckets)", "slice(buckets, 1, band) AS earlier")
+        .join(signatures.drop("buckets"), "profile")
         .selectExpr("*", "pmod(hash(profile), n_blocks) AS block")
     )
+    # Each opinion that only one of two profiles holds flips one bit, so no more bits than that can differ.
+    flipped = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(_PARITY_WORDS))
+    most_unshared = f"ceil((a.size + b.size) * {(1 - min_similarity) / (1 + min_similarity)}D)"
     left = placed.selectExpr("*", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high")
     right = placed.selectExpr("*", "explode(sequence(0, block)) AS low", "block AS high")
     return (
         left.alias("a")
         .join(right.alias("b").hint("merge"), ["bucket", "low", "high"])
-        .where("(low < high OR a.profile < b.profile) AND NOT arrays_overlap(a.earlier, b.earlier)")
+        .where("low < high OR a.profile < b.profile")
         .where(f"least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
-        .selectExpr("a.profile", "b.profile AS other_profile")
+        .where(f"{flipped} <= {most_unshared}" if "parity" in signatures.columns else "true")
+        .selectExpr("least(a.profile, b.profile) AS profile", "greatest(a.profile, b.profile) AS other_profile")
+        .distinct()
     )
 
 
@@ -105,13 +112,14 @@ def _signatures(profiles: DataFrame, min_similarity: float, recall: float, band_
         for batch in batches:
             tokens = SparseRows(batch["tokens"])
             buckets = np.stack([_band_signature(tokens, band_keys) for band_keys in keys], axis=1)
-            yield batch.select(["profile", "size"]).append_column("buckets", pa.array(list(buckets)))
+            signed = batch.select(["profile", "size"]).append_column("buckets", pa.array(list(buckets)))
+            yield signed.append_column("parity", pa.array(list(_parity(tokens))))
 
     tokens = "concat(transform(likes, id -> xxhash64(id, 1)), transform(dislikes, id -> xxhash64(id, 0)))"
     return materialize(
         profiles.repartition(shuffle_partitions(profiles), "profile")
         .selectExpr("profile", "size", f"{tokens} AS tokens")
-        .mapInArrow(sign, "profile BIGINT, size BIGINT, buckets ARRAY<BIGINT>")
+        .mapInArrow(sign, "profile BIGINT, size BIGINT, buckets ARRAY<BIGINT>, parity ARRAY<BIGINT>")
     )
 
 
@@ -124,6 +132,15 @@ def _band_signature(tokens: SparseRows, keys: np.ndarray) -> np.ndarray:
     return signature.view(np.int64)
 
 
+def _parity(tokens: SparseRows) -> np.ndarray:
+    """For each row, a bitmap in which each of its tokens has flipped one bit."""
+    words, bits = np.divmod(tokens.vocabulary.to_numpy() % (64 * _PARITY_WORDS), 64)
+    rows = np.repeat(np.arange(len(tokens.lengths)), tokens.lengths)
+    parity = np.zeros((len(tokens.lengths), _PARITY_WORDS), np.int64)
+    np.bitwise_xor.at(parity, (rows, words[tokens.codes]), (1 << bits)[tokens.codes])
+    return parity
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer, a well-scattered permutation of 64-bit integers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

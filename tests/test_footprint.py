@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from tastevote.operators import columns, grid, ranking, replay, scoring, votes
+from tastevote.operators import columns, grid, lookalikes, ranking, replay, scoring, votes
 from tastevote.workspace import materialize
 from tests.helpers import labelled, random_ratings, tuples
 
@@ -82,3 +82,11 @@ def test_only_contenders_for_the_strongest_evidence_leave_a_task(spark):
         assert few.count() < everything.count() / 2
         expected = tuples(scoring.strongest_evidence(everything, *choice))
         assert tuples(scoring.strongest_evidence(few, *choice)) == expected
+
+
+def test_strangers_who_share_a_few_hits_are_not_proposed_as_lookalikes(spark):
+    likes = "concat(sequence(0L, 7L), sequence(100 * (id % 299 + 1), 100 * (id % 299 + 1) + 15)) AS likes"
+    profiles = spark.range(300).selectExpr("id AS profile", "25L AS size", likes, "array(-1L) AS dislikes")
+    signatures = lookalikes._signatures(profiles, 0.5, 0.98, lookalikes.BAND_WIDTH, 42)
+    assert lookalikes.candidate_pairs(signatures.drop("parity"), 0.5).count() > 1000
+    assert tuples(lookalikes.candidate_pairs(signatures, 0.5)) == [(0, 299)]
