@@ -16,6 +16,7 @@ ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << ROW_COUNTER_BITS) - 1})"
 
 _MAX_BROADCAST_ROWS = 500_000
 _ROWS_PER_PARTITION = 10_000_000
+_ROWS_PER_SORT = 1_000_000
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
@@ -61,6 +62,11 @@ def partitions_for(stored: DataFrame) -> int:
     return max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // _ROWS_PER_PARTITION)
 
 
+def spread_for_sorting(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by `keys`, so finely that each task sorts a bounded share of about `n_rows` rows."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_SORT + 1), *keys)
+
+
 def n_even_pieces(rows: DataFrame) -> int:
     """Into how many pieces to cut a group, so that hashing them loads all shuffle partitions about equally."""
     return 4 * shuffle_partitions(rows)

@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastevote.functions.arrays import best_in_rows, exclude, flatten, owners, places_in, positions_by_value, split_rows
-from tastevote.functions.attributes import genre_names
+from tastevote.functions.attributes import GENRES, genre_names
 from tastevote.functions.scores import percentage, probability, rounded, smoothed_share
 from tastevote.operators.bundles import BUNDLE_SCHEMA, bundled, unbundled
 from tastevote.operators.columns import column_parts
 from tastevote.operators.dataset import with_titles
-from tastevote.operators.frames import aggregate
+from tastevote.operators.frames import aggregate, spread_for_sorting
 from tastevote.operators.grid import Grid, Rows, chunker, combine_in_place, strip_capacity
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.pruning import Candidates, TopSearch
@@ -132,6 +132,9 @@ def recommend_per_genre(votes: Votes, movies: DataFrame, rules: ListRules) -> Da
 
     columns = votes.columns.join(movies.select("movie_id", genre_names().alias("genres")), "movie_id")
     leaders = _map_blocks(replace(votes, columns=columns), None, rules, pick, f"{_SCORE_SCHEMA}, genre STRING")
+    # A task's leaders are cut to length already, so sorting them ahead of the shuffle would drop next to nothing.
+    n_users = votes.ratings.select(F.approx_count_distinct("user_id")).first()[0]
+    leaders = spread_for_sorting(leaders, ["user_id"], n_users * len(GENRES) * rules.length * votes.extent.strips.count)
     lists = top_per_group(leaders, ["user_id", "genre"], _BEST_MOVIE_FIRST, rules.length)
     return lists.withColumn("probability", probability())
 

@@ -5,7 +5,8 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from tastevote.operators import columns, grid, lookalikes, ranking, replay, scoring, votes
+from tastevote.operators import columns, frames, grid, lookalikes, ranking, replay, scoring, votes
+from tastevote.plans.recommendations import recommend_by_genre
 from tastevote.workspace import materialize
 from tests.helpers import labelled, random_ratings, tuples
 
@@ -90,3 +91,11 @@ def test_strangers_who_share_a_few_hits_are_not_proposed_as_lookalikes(spark):
     signatures = lookalikes._signatures(profiles, 0.5, 0.98, lookalikes.BAND_WIDTH, 42)
     assert lookalikes.candidate_pairs(signatures.drop("parity"), 0.5).count() > 1000
     assert tuples(lookalikes.candidate_pairs(signatures, 0.5)) == [(0, 299)]
+
+
+def test_genre_lists_are_sorted_once_in_tasks_of_bounded_size(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(frames, "_ROWS_PER_SORT", 100)
+    lists = recommend_by_genre(spark, awkward_dir)
+    lists.explain()
+    assert capsys.readouterr().out.count("Sort [user_id") == 1
+    assert max(n for _, n in lists.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()) < 300
