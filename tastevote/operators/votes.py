@@ -41,6 +41,8 @@ _MIN_STRIPS = 2
 _MIN_STRIP_WIDTH = 128
 _FEW_SHARDS = 4
 _NO_STRIP = -1
+# Weights do not compress, so a weighted rating takes up as much of a shard as this many plain ones.
+_VALUES_PER_WEIGHTED_RATING = 3
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,8 @@ def count_measured(extent: Extent, ratings: DataFrame, weight: str | None = None
     """Like `count_votes`, for ratings that have been measured already."""
     weights = {"history_weights": weight} if weight else {}
     histories = voter_histories(ratings, extent, **weights)
-    return Votes(ratings, histories.drop("history_strips"), _tally(histories, extent.grid), extent)
+    grid = extent.grid_for_entries(_VALUES_PER_WEIGHTED_RATING * extent.n_ratings) if weight else extent.grid
+    return Votes(ratings, histories.drop("history_strips"), _tally(histories, grid), extent)
 
 
 def stored_votes(columns: DataFrame, ratings: DataFrame, is_selection: bool = False) -> Votes:

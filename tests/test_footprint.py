@@ -99,3 +99,12 @@ def test_genre_lists_are_sorted_once_in_tasks_of_bounded_size(spark, awkward_dir
     lists.explain()
     assert capsys.readouterr().out.count("Sort [user_id") == 1
     assert max(n for _, n in lists.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()) < 300
+
+
+def test_weighted_ratings_are_counted_in_shorter_shards(spark, set_conf, monkeypatch):
+    ratings, n_shards = materialize(labelled(spark, random_ratings(6))), []
+    set_conf("spark.tastevote.valuesPerShard", ratings.count())
+    monkeypatch.setattr(votes, "_tally", lambda histories, layout: n_shards.append(layout.shards))
+    votes.count_votes(ratings)
+    votes.count_votes(ratings, weight="rating")
+    assert n_shards == [1, 3]
