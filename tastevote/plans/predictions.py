@@ -8,6 +8,7 @@ from tastevote.operators.dataset import PAIR, with_titles
 from tastevote.operators.frames import salted_lookup
 from tastevote.operators.rater_index import closest_raters, index_raters
 from tastevote.operators.scoring import (
+    contenders,
     list_evidence,
     score_likelihoods,
     score_pairs,
@@ -68,7 +69,9 @@ def explain_predictions(
     spark: SparkSession, data_dir: str, n_reasons: int = 3, smoothing: float = SMOOTHING
 ) -> DataFrame:
     """Name the history movies that push each requested prediction hardest, in either direction."""
-    reasons = strongest_evidence(evidence_counts(spark, data_dir), n_reasons, smoothing)
+    requests = read_table(spark, data_dir, "score_requests")
+    evidence = list_evidence(read_all_votes(spark, data_dir, requests), requests, contenders(n_reasons, smoothing))
+    reasons = strongest_evidence(evidence, n_reasons, smoothing)
     titled = with_titles(reasons, read_table(spark, data_dir, "movies"), "history_movie_id", "history_title")
     history_movie = ["history_movie_id", "history_title", "history_liked"]
     return titled.select(*PAIR, "rank", *history_movie, "n_high", "n_low", "weight")

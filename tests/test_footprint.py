@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tastevote.operators import columns, frames, grid, lookalikes, ranking, replay, scoring, votes
+from tastevote.plans import predictions
 from tastevote.plans.recommendations import recommend_by_genre
 from tastevote.workspace import materialize
 from tests.helpers import labelled, random_ratings, tuples
@@ -108,3 +109,15 @@ def test_weighted_ratings_are_counted_in_shorter_shards(spark, set_conf, monkeyp
     votes.count_votes(ratings)
     votes.count_votes(ratings, weight="rating")
     assert n_shards == [1, 3]
+
+
+def test_explaining_predictions_sorts_a_small_part_of_the_evidence(spark, awkward_dir, monkeypatch):
+    n_sorted = []
+
+    def strongest(evidence, *choice):
+        n_sorted.append(evidence.count())
+        return scoring.strongest_evidence(evidence, *choice)
+
+    monkeypatch.setattr(predictions, "strongest_evidence", strongest)
+    predictions.explain_predictions(spark, awkward_dir)
+    assert 0 < n_sorted[0] < predictions.evidence_counts(spark, awkward_dir).count() / 2
