@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tastevote.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, unix_seconds
 from tastevote.operators.dataset import PAIR, rated_pairs, valid_ratings
-from tastevote.operators.frames import aggregate, union_labelled
+from tastevote.operators.frames import aggregate, spread_for_sorting, union_labelled
 from tastevote.operators.ordering import top_per_group
 from tastevote.operators.outcomes import first_rating_after
 from tastevote.settings import MIN_SUPPORT
@@ -34,9 +34,9 @@ def track_support_milestones(
     """
     start = open_snapshot(ratings.sparkSession, location)
     if "support" not in start.tables:
-        stored = _earliest(rated_pairs(ratings).selectExpr(_BOTH_ENDS, "bigint(NULL) AS event_id"), min_support)
-        rows = stored.selectExpr("*", "0L AS n_added")
-        start.commit({"support": support_table(rows, ratings.count())})
+        n_ratings = ratings.count()
+        rows = _earliest(_stored_ends(ratings, n_ratings), min_support).selectExpr("*", "0L AS n_added")
+        start.commit({"support": support_table(rows, n_ratings)})
 
     def handle(state: Snapshot, arrivals: DataFrame) -> dict:
         ends = arrivals.selectExpr(_BOTH_ENDS, "event_id", "is_first")
@@ -90,6 +90,12 @@ def track_request_outcomes(
     return run_streams(streams, handle, location, pace)
 
 
+def _stored_ends(ratings: DataFrame, n_ratings: int) -> DataFrame:
+    """Both ends of every rated pair, in partitions that a task can sort."""
+    spread = spread_for_sorting(ratings, PAIR, 2 * n_ratings)
+    return rated_pairs(spread).selectExpr(_BOTH_ENDS, "bigint(NULL) AS event_id")
+
+
 def _earliest(partners: DataFrame, min_support: int) -> DataFrame:
     """Each entity's `earliest` partners by `event_id`. The `n_stored` that came with no event are first."""
     leading = top_per_group(partners, _ENTITY, ["event_id NULLS FIRST", "partner_id"], min_support)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from tastevote.operators import columns, frames, grid, lookalikes, ranking, replay, scoring, votes
 from tastevote.plans import predictions
 from tastevote.plans.recommendations import recommend_by_genre
+from tastevote.streaming import monitoring
 from tastevote.workspace import materialize
 from tests.helpers import labelled, random_ratings, tuples
 
@@ -121,3 +122,11 @@ def test_explaining_predictions_sorts_a_small_part_of_the_evidence(spark, awkwar
     monkeypatch.setattr(predictions, "strongest_evidence", strongest)
     predictions.explain_predictions(spark, awkward_dir)
     assert 0 < n_sorted[0] < predictions.evidence_counts(spark, awkward_dir).count() / 2
+
+
+def test_the_starting_support_is_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_ROWS_PER_SORT", 500)
+    ratings = spark.range(10_000).selectExpr("id AS user_id", "id % 2 AS movie_id", "5D AS rating")
+    ends = materialize(monitoring._stored_ends(ratings, 10_000).selectExpr("*", "spark_partition_id() AS task"))
+    sizes = [n for _, n in ends.groupBy("task").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 750
