@@ -22,15 +22,19 @@ Terms = tuple[np.ndarray, dict[str, np.ndarray]]
 _CELLS_AT_A_TIME = 1 << 18
 # Sorting a term costs about as much as clearing and scanning this many codes.
 _CODES_PER_SORTED_TERM = 16
+_CELLS_WORTH_COMPRESSING = 1 << 12
 
 
 class ColumnSums:
-    """Running sums of vote columns. Each is brought up to date on its own, so a strip is never held twice."""
+    """Running sums of vote columns. Each is brought up to date on its own, so a strip is never held twice.
+
+    Long columns are kept compressed in between. With many tags they have far more cells than a strip is sized for.
+    """
 
     def __init__(self, n_tags: int = 2) -> None:
         self.vocabulary = pa.array([], pa.int64())
         self._n_tags = n_tags
-        self._totals: dict[int, Terms] = {}
+        self._totals: dict[int, Terms | bytes] = {}
 
     def coded(self, rows: pa.Table) -> SparseRows:
         """Histories or vote columns as a sparse matrix, whose codes agree with those of all earlier calls."""
@@ -44,7 +48,7 @@ class ColumnSums:
         leading = list(islice(blocks, 2))
         is_all = len(leading) == 1
         if movie_id in self._totals:
-            leading.insert(0, self._totals[movie_id])
+            leading.insert(0, self._take(movie_id))
         if is_all and sum(len(codes) for codes, _ in leading) * _CODES_PER_SORTED_TERM < n_codes:
             # A short column is summed over its own codes, so that its cost does not grow with the catalogue.
             own_codes = np.unique(np.concatenate([codes for codes, _ in leading]))
@@ -55,16 +59,29 @@ class ColumnSums:
                 np.add.at(sums[name], codes, values.astype(np.float64, copy=False))
         used = np.flatnonzero(np.logical_or.reduce([values != 0 for values in sums.values()]))
         codes = (used if own_codes is None else own_codes[used]).astype(np.min_scalar_type(n_codes))
-        self._totals[movie_id] = codes, {name: _narrowed(values[used]) for name, values in sums.items()}
+        self._keep(movie_id, codes, {name: _narrowed(values[used]) for name, values in sums.items()})
 
     def drain(self) -> Iterator[tuple[int, Cells]]:
         """Hand over the column of each movie, and forget it."""
         for movie_id in sorted(self._totals):
-            codes, counts = self._totals.pop(movie_id)
+            codes, counts = self._take(movie_id)
             keys, tags = np.divmod(codes, self._n_tags)
             opinions = {"history_ids": self.vocabulary.to_numpy()[keys], "history_liked": tags.astype(np.int8)}
             yield movie_id, opinions | {name: values.astype(np.float64) for name, values in counts.items()}
 
+    def _keep(self, movie_id: int, codes: np.ndarray, counts: dict[str, np.ndarray]) -> None:
+        if len(codes) < _CELLS_WORTH_COMPRESSING:
+            self._totals[movie_id] = codes, counts
+        else:
+            self._totals[movie_id] = _compressed({"gaps": _narrowed(np.diff(codes, prepend=0)), **counts})
+
+    def _take(self, movie_id: int) -> Terms:
+        if not isinstance(kept := self._totals.pop(movie_id), bytes):
+            return kept
+        batch = _decompressed(kept)
+        counts = {name: batch[name].to_numpy() for name in batch.column_names}
+        return counts.pop("gaps").cumsum(dtype=np.int64), counts
+
 
 def plain_row(movie_id: int, cells: Cells) -> dict[str, list]:
     """A column as one row of arrays."""
@@ -73,11 +90,8 @@ def plain_row(movie_id: int, cells: Cells) -> dict[str, list]:
 
 def packed_row(movie_id: int, cells: Cells) -> dict[str, list]:
     """A column as one row of `PACKED_SCHEMA`, without loss."""
-    batch = pa.record_batch({name: _narrowed(cells[name]) for name in sorted(cells)})
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return {"movie_id": [movie_id], "n_cells": [len(batch)], "packed": [sink.getvalue().to_pybytes()]}
+    packed = _compressed({name: _narrowed(cells[name]) for name in sorted(cells)})
+    return {"movie_id": [movie_id], "n_cells": [len(cells["history_ids"])], "packed": [packed]}
 
 
 def column_parts(columns: pa.Table) -> Iterator[pa.Table]:
@@ -89,9 +103,19 @@ def column_parts(columns: pa.Table) -> Iterator[pa.Table]:
         yield _unpacked(columns[start:stop]) if is_packed else columns[start:stop]
 
 
+def _compressed(cells: Cells) -> bytes:
+    batch, options = pa.record_batch(cells), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _decompressed(packed: bytes | pa.Buffer) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def _unpacked(rows: pa.Table) -> pa.Table:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    batches = [pa.ipc.open_stream(own.as_buffer(), options=options).read_next_batch() for own in rows["packed"]]
+    batches = [_decompressed(own.as_buffer()) for own in rows["packed"]]
     offsets = np.append(0, np.cumsum(rows["n_cells"].to_numpy()))
 
     def lists(name: str) -> pa.ListArray:

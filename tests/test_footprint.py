@@ -130,3 +130,16 @@ def test_the_starting_support_is_sorted_in_tasks_of_bounded_size(spark, monkeypa
     ends = materialize(monitoring._stored_ends(ratings, 10_000).selectExpr("*", "spark_partition_id() AS task"))
     sizes = [n for _, n in ends.groupBy("task").count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 750
+
+
+def test_the_sums_of_many_days_take_under_two_bytes_a_cell():
+    ids, tags = np.divmod(np.arange(28_000), 56)
+    column = full_column(len(ids)) | {"history_ids": ids, "history_liked": tags.astype(np.int8)}
+
+    def merge():
+        chunks = (pa.table(columns.plain_row(row % 200, column)) for row in range(400))
+        for _, cells in votes.merge_columns(chunks, n_tags=56):
+            assert np.array_equal(cells["history_ids"], ids) and np.array_equal(cells["history_liked"], tags)
+            assert all(np.array_equal(cells[name], 2 * column[name]) for name in ("high", "low"))
+
+    assert peak_bytes(merge) < 2 * 200 * len(ids)
