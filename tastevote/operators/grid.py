@@ -120,11 +120,13 @@ class Grid:
         schema: str,
         condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
         strips: str | None = None,
+        packed: bool = False,
     ) -> DataFrame:
         """Call `compute` with each strip of `movies`, sorted by `movie_id`, and each chunk sent to it.
 
         With `condense`, a task keeps a running summary of its results, and emits only that. With the SQL array
-        `strips`, a row of `movies` is held in those strips rather than in its own.
+        `strips`, a row of `movies` is held in those strips rather than in its own. With `packed`, `movies` are
+        plain vote columns, which a task turns into rows of `PACKED_SCHEMA` as they arrive.
         """
         copies = self._copy_to_shards(movies, f"explode({strips})" if strips else self.strip_of())
         held = copies.selectExpr("strip", "shard", "held", f"{_blank_row(scattered)} AS streamed")
@@ -134,7 +136,7 @@ class Grid:
 
         def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strip: list[pa.RecordBatch] = []
-            for chunk in _chunks(_set_aside_held(batches, strip), chunk_bytes):
+            for chunk in _chunks(_set_aside_held(batches, strip, packed), chunk_bytes):
                 results = compute(pa.Table.from_batches(strip), chunk) if strip else ()
                 yield from _to_batches(results, output)
 
@@ -164,14 +166,7 @@ class Grid:
 
 def pack_columns(columns: DataFrame) -> DataFrame:
     """Rows of a `movie_id` and parallel arrays as rows of `PACKED_SCHEMA`."""
-    names = [name for name in columns.columns if name != "movie_id"]
-
-    def one_by_one(chunks: Iterator[pa.Table]) -> Iterator[tuple[int, Cells]]:
-        for chunk in chunks:
-            for row, movie_id in enumerate(chunk["movie_id"].to_pylist()):
-                yield movie_id, {name: chunk[name][row].values.to_numpy() for name in names}
-
-    return _fold(columns, one_by_one, PACKED_SCHEMA)
+    return _fold(columns, _one_by_one, PACKED_SCHEMA)
 
 
 def combine_in_place(
@@ -207,6 +202,17 @@ def _size(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(key, None) or _SIZES[key])
 
 
+def _one_by_one(chunks: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[tuple[int, Cells]]:
+    for chunk in chunks:
+        arrays = {name: chunk[name] for name in chunk.column_names if name != "movie_id"}
+        for row, movie_id in enumerate(chunk["movie_id"].to_pylist()):
+            yield movie_id, {name: lists[row].values.to_numpy() for name, lists in arrays.items()}
+
+
+def _packed_batch(columns: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.concat_batches([pa.record_batch(packed_row(*column)) for column in _one_by_one([columns])])
+
+
 def _fold(rows: DataFrame, fold: Fold, schema: str) -> DataFrame:
     output, in_chunks = _arrow_schema(schema), chunker(rows.sparkSession)
     to_row = packed_row if schema == PACKED_SCHEMA else plain_row
@@ -272,11 +278,12 @@ def _condensed(chunks: Iterable[pa.Table], condense: Callable, schema: pa.Schema
     yield from total
 
 
-def _set_aside_held(batches: Iterable[pa.RecordBatch], held: list) -> Iterator[pa.RecordBatch]:
+def _set_aside_held(batches: Iterable[pa.RecordBatch], held: list, packed: bool) -> Iterator[pa.RecordBatch]:
     """Collect a cell's leading held rows in `held`, and pass on the streamed rows that follow."""
     for batch in batches:
         n_held = len(batch) - batch["held"].field("movie_id").null_count
         if n_held:
-            held.append(pa.RecordBatch.from_struct_array(batch["held"][:n_held]))
+            rows = pa.RecordBatch.from_struct_array(batch["held"][:n_held])
+            held.append(_packed_batch(rows) if packed else rows)
         if n_held < len(batch):
             yield pa.RecordBatch.from_struct_array(batch["streamed"][n_held:])

@@ -218,7 +218,7 @@ def _map_evidence(votes: Votes, pairs: DataFrame, emit: Callable[[Evidence], Row
     def compute(columns: pa.Table, chunk: pa.Table) -> Iterable[Rows]:
         return map(emit, _look_up(columns, chunk))
 
-    return grid.combine(votes.columns, askers, compute, schema)
+    return grid.combine(votes.columns, askers, compute, schema, packed=True)
 
 
 def questions_by_movie(strip: pa.Table, askers: pa.Table, histories: SparseRows, n_tags: int = 2) -> Iterator[tuple]:

@@ -143,3 +143,27 @@ def test_the_sums_of_many_days_take_under_two_bytes_a_cell():
             assert all(np.array_equal(cells[name], 2 * column[name]) for name in ("high", "low"))
 
     assert peak_bytes(merge) < 2 * 200 * len(ids)
+
+
+def votes_in_tight_tasks(spark, monkeypatch):
+    """Dense votes. A task fails if its strip of them takes over a quarter of the bytes of plain arrays."""
+    rows = [(user, movie, 1 + (user * movie + user) % 5) for user in range(8) for movie in range(400)]
+    counted = votes.count_votes(materialize(labelled(spark, rows))).materialized()
+    limit, combine = counted.columns.toArrow().nbytes / counted.extent.strips.count / 4, grid.Grid.combine
+
+    def tight(layout, movies, scattered, compute, *more, **options):
+        def checked(strip, chunk):
+            if strip.nbytes > limit:
+                raise ValueError(f"The strip takes {strip.nbytes} bytes")
+            return compute(strip, chunk)
+
+        return combine(layout, movies, scattered, checked, *more, **options)
+
+    monkeypatch.setattr(grid.Grid, "combine", tight)
+    return counted
+
+
+def test_scoring_holds_its_strip_packed(spark, monkeypatch):
+    counted = votes_in_tight_tasks(spark, monkeypatch)
+    scored = scoring.score_pairs(counted, counted.ratings.where("user_id = 1"))
+    assert tuples(scored, "n_evidence") == [(400,)] * 400
