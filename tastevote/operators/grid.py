@@ -264,10 +264,17 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
         pending.append(batch)
         size += batch.get_total_buffer_size()
         if size >= chunk_bytes:
-            yield pa.Table.from_batches(pending).combine_chunks()
-            pending, size = [], 0
+            yield _drained(pending)
+            size = 0
     if pending:
-        yield pa.Table.from_batches(pending).combine_chunks()
+        yield _drained(pending)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.Table:
+    """One contiguous copy of the batches. The list is emptied, so that they are not held beside it."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    return table
 
 
 def _condensed(chunks: Iterable[pa.Table], condense: Callable, schema: pa.Schema) -> Iterator:

@@ -167,3 +167,12 @@ def test_scoring_holds_its_strip_packed(spark, monkeypatch):
     counted = votes_in_tight_tasks(spark, monkeypatch)
     scored = scoring.score_pairs(counted, counted.ratings.where("user_id = 1"))
     assert tuples(scored, "n_evidence") == [(400,)] * 400
+
+
+def test_a_chunk_is_held_once_while_it_is_worked_on():
+    batches = (pa.record_batch({"id": pa.repeat(step, 1 << 13)}) for step in range(40))
+    before, n_rows = pa.total_allocated_bytes(), 0
+    for chunk in grid._chunks(batches, 1 << 20):
+        assert pa.total_allocated_bytes() - before < 1.25 * chunk.nbytes
+        n_rows += len(chunk)
+    assert n_rows == 40 << 13
