@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,15 @@ class SparseRows:
         self.lengths = pc.list_value_length(keys).to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
+    @staticmethod
+    def stacked(parts: Sequence[SparseRows]) -> SparseRows:
+        """The rows of matrices that share their codes, one matrix after the other."""
+        whole = copy(parts[0])
+        whole.codes = np.concatenate([part.codes for part in parts])
+        whole.lengths = np.concatenate([part.lengths for part in parts])
+        whole.starts = np.cumsum(whole.lengths) - whole.lengths
+        return whole
+
     def decode(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys and tags behind `codes`."""
         key_codes, tags = np.divmod(codes, self.n_tags)

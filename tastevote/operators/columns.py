@@ -94,11 +94,16 @@ def packed_row(movie_id: int, cells: Cells) -> dict[str, list]:
     return {"movie_id": [movie_id], "n_cells": [len(cells["history_ids"])], "packed": [packed]}
 
 
+def column_lengths(columns: pa.Table) -> np.ndarray:
+    """The number of cells of each plain or packed column."""
+    is_packed = "packed" in columns.column_names
+    return (columns["n_cells"] if is_packed else pc.list_value_length(columns["history_ids"])).to_numpy()
+
+
 def column_parts(columns: pa.Table) -> Iterator[pa.Table]:
     """Plain or packed columns as rows of arrays, in their order and a bounded number of cells at a time."""
     is_packed = "packed" in columns.column_names
-    n_cells = columns["n_cells"] if is_packed else pc.list_value_length(columns["history_ids"])
-    part_no = np.cumsum(n_cells.to_numpy()) // _CELLS_AT_A_TIME
+    part_no = np.cumsum(column_lengths(columns)) // _CELLS_AT_A_TIME
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(part_no)) + 1).tolist(), len(columns)]):
         yield _unpacked(columns[start:stop]) if is_packed else columns[start:stop]
 

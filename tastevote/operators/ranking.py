@@ -18,15 +18,23 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastevote.functions.arrays import best_in_rows, exclude, flatten, owners, places_in, positions_by_value, split_rows
+from tastevote.functions.arrays import (
+    SparseRows,
+    best_in_rows,
+    exclude,
+    flatten,
+    owners,
+    places_in,
+    positions_by_value,
+    split_rows,
+)
 from tastevote.functions.attributes import GENRES, genre_names
 from tastevote.functions.scores import percentage, probability, rounded, smoothed_share
 from tastevote.operators.bundles import BUNDLE_SCHEMA, bundled, unbundled
-from tastevote.operators.columns import column_parts
+from tastevote.operators.columns import column_lengths, column_parts
 from tastevote.operators.dataset import with_titles
 from tastevote.operators.frames import aggregate, spread_for_sorting
 from tastevote.operators.grid import Grid, Rows, chunker, combine_in_place, strip_capacity
@@ -212,12 +220,13 @@ def _map_strips(
     compute: Callable[[pa.Table, pa.Table], Iterable[Rows]],
     schema: str,
     condense: Callable[[pa.Table], Iterable[Rows]] | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     if votes.is_stored and 0 < n_entries <= _FEW_HISTORY_ENTRIES:
         # A few logins should not cost a shuffle of the whole vote table.
         return combine_in_place(votes.columns, histories.toArrow().combine_chunks(), compute, schema)
     grid = votes.extent.grid_for_entries(n_entries)
-    return grid.combine(votes.columns, grid.scatter(histories, "user_id"), compute, schema, condense)
+    return grid.combine(votes.columns, grid.scatter(histories, "user_id"), compute, schema, condense, packed=packed)
 
 
 def _pruned_leaders(votes: Votes, histories: DataFrame, n_entries: int, rules: ListRules) -> DataFrame:
@@ -225,7 +234,7 @@ def _pruned_leaders(votes: Votes, histories: DataFrame, n_entries: int, rules: L
     spark = histories.sparkSession
     search = partial(_search_strip, rules=rules, capacity=strip_capacity(spark))
     if n_entries < _ENTRIES_WORTH_FLOORS:
-        return _map_strips(votes, histories, n_entries, search, _SCORE_SCHEMA)
+        return _map_strips(votes, histories, n_entries, search, _SCORE_SCHEMA, packed=True)
 
     grid, in_chunks = votes.extent.grid_for_entries(n_entries), chunker(spark)
     columns = votes.columns if votes.is_stored else materialize_wide(votes.columns)
@@ -235,7 +244,7 @@ def _pruned_leaders(votes: Votes, histories: DataFrame, n_entries: int, rules: L
             yield from search(strip, users)
 
     floored = _with_floors(_favourites(columns), histories, grid.in_parts(spark), rules)
-    return grid.combine(columns, grid.scatter_parts(floored), search_bundles, _SCORE_SCHEMA)
+    return grid.combine(columns, grid.scatter_parts(floored), search_bundles, _SCORE_SCHEMA, packed=True)
 
 
 def _favourites(columns: DataFrame) -> DataFrame:
@@ -258,7 +267,7 @@ def _with_floors(favourites: DataFrame, histories: DataFrame, parts: Grid, rules
         search.raise_floors(candidates, 2 * capacity)
         return bundled(users.select(kept).append_column("floor", [search.floors]), users["shard"][0].as_py())
 
-    return parts.combine(favourites, parts.scatter(histories, "user_id"), add_floors, BUNDLE_SCHEMA)
+    return parts.combine(favourites, parts.scatter(histories, "user_id"), add_floors, BUNDLE_SCHEMA, packed=True)
 
 
 def _search_strip(columns: pa.Table, users: pa.Table, rules: ListRules, capacity: int) -> Iterator[Rows]:
@@ -274,7 +283,8 @@ def _start_search(columns: pa.Table, users: pa.Table, rules: ListRules) -> tuple
     seen = np.append(seen, -1).repeat(histories.n_tags)
     min_score = users["floor"].to_numpy() if "floor" in users.column_names else rules.min_log_odds
     search = TopSearch(histories, _history_weights(users), rules.length, min_score)
-    return search, Candidates(opinion_matrix(columns, like=histories), _terms(columns, rules), seen)
+    opinions = SparseRows.stacked([opinion_matrix(part, like=histories) for part in column_parts(columns)])
+    return search, Candidates(opinions, _terms(columns, rules), seen)
 
 
 def _score_blocks(
@@ -295,7 +305,7 @@ def _score_blocks(
 
 
 def _terms(columns: pa.Table, rules: ListRules) -> np.ndarray:
-    terms, n_done = np.empty(pc.list_value_length(columns["high"]).to_numpy().sum()), 0
+    terms, n_done = np.empty(column_lengths(columns).sum()), 0
     for part in column_parts(columns):
         odds = (flatten(part["high"]) + rules.smoothing) / (flatten(part["low"]) + rules.smoothing)
         np.log(odds, out=terms[n_done : n_done + len(odds)])

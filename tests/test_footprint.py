@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tastevote.operators import columns, frames, grid, lookalikes, ranking, replay, scoring, votes
 from tastevote.plans import predictions
@@ -176,3 +177,13 @@ def test_a_chunk_is_held_once_while_it_is_worked_on():
         assert pa.total_allocated_bytes() - before < 1.25 * chunk.nbytes
         n_rows += len(chunk)
     assert n_rows == 40 << 13
+
+
+@pytest.mark.parametrize("entries_worth_floors", [1, 1 << 21])
+def test_lists_are_searched_in_packed_strips(spark, monkeypatch, entries_worth_floors):
+    monkeypatch.setattr(ranking, "_ENTRIES_WORTH_FLOORS", entries_worth_floors)
+    counted, newcomers = votes_in_tight_tasks(spark, monkeypatch), labelled(spark, [(100, 1, 5), (101, 2, 5)])
+    lists = tuples(ranking.recommend(counted, profiles=newcomers))
+    monkeypatch.undo()
+    unpruned = ranking.recommend(counted, ranking.ListRules(length=400), newcomers)
+    assert len(lists) == 20 and lists == tuples(unpruned.where("rank <= 10"))
