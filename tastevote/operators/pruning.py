@@ -86,8 +86,8 @@ class TopSearch:
         """Each panel with its movies, the most promising first, and each group of users."""
         columns, terms, seen = candidates
         popularity = np.bincount(self._histories.codes, self._weights, columns.n_codes)
-        running = np.append(0, np.cumsum(terms * popularity[columns.codes]))
-        promise = running[columns.starts + columns.lengths] - running[columns.starts]
+        spans = map(slice, columns.starts, columns.starts + columns.lengths)
+        promise = np.array([(terms[span] * popularity[columns.codes[span]]).sum() for span in spans])
         for movies in _panels(np.argsort(-promise, kind="stable"), columns, capacity):
             panel = _Panel(columns, terms, movies, seen)
             for group in panel.groups(self._histories, self._weights):
@@ -175,9 +175,8 @@ class _Panel:
 
         self.unit = max(self._terms.max(), -self._terms.min()) / _LARGEST_UNITS or 1.0
         blocks = np.split(self._terms, range(_BLOCK_MOVIES, len(movies), _BLOCK_MOVIES))
-        rounded = [np.ceil(block / self.unit).astype(np.int16) for block in blocks]
-        self.units = [np.ascontiguousarray(block.T) for block in rounded]
-        self.highest = np.stack([block.max(axis=0) for block in rounded], axis=1)
+        self.units = [np.ceil(block / self.unit).T.astype(np.int16, order="C") for block in blocks]
+        self.highest = np.stack([block.max(axis=1) for block in self.units], axis=1)
 
     def groups(self, histories: SparseRows, weights: np.ndarray | None) -> Iterator[_Group]:
         """All users, with only those of their opinions that bear on the panel."""

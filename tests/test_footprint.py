@@ -187,3 +187,10 @@ def test_lists_are_searched_in_packed_strips(spark, monkeypatch, entries_worth_f
     monkeypatch.undo()
     unpruned = ranking.recommend(counted, ranking.ListRules(length=400), newcomers)
     assert len(lists) == 20 and lists == tuples(unpruned.where("rank <= 10"))
+
+
+def test_a_search_makes_no_array_as_long_as_its_strip():
+    strip = pa.concat_tables(pa.table(columns.plain_row(movie, full_column(8000))) for movie in range(400))
+    users = pa.table({"history_ids": [[1, 2]], "history_liked": [np.ones(2, np.int8)]})
+    search, candidates = ranking._start_search(strip, users, ranking.ListRules(smoothing=2.0))
+    assert peak_bytes(lambda: list(search.run(candidates, 1 << 23))) < candidates.terms.nbytes / 4
