@@ -100,14 +100,19 @@ def closest_raters(index: RaterIndex, pairs: DataFrame, count: int) -> DataFrame
 def add_bitmaps(bitmaps: np.ndarray, chosen: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each list of `chosen` bitmaps, how many of them have each bit set: a bitmap per binary digit, lowest first.
 
-    The lists are given by their `starts` and `lengths` in `chosen`, the longest first.
+    The lists are given by their `starts` and `lengths` in `chosen`, the longest first. Each digit takes its carries two
+    at a time and passes one on, so a bitmap costs one addition on average however many digits there are.
     """
     digits = np.zeros((int(lengths[0]).bit_length(), len(starts), bitmaps.shape[1]), np.uint64)
+    waiting: dict[int, np.ndarray] = {}
     for step, n_active in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-        carry = bitmaps[chosen[starts[:n_active] + step]]
-        for digit in digits[: (step + 1).bit_length(), :n_active]:
-            digit ^= carry
-            carry &= ~digit
+        place, carry = 0, bitmaps.take(chosen[starts[:n_active] + step], axis=0)
+        while place in waiting:
+            place, carry = place + 1, _add_two(digits[place], waiting.pop(place), carry)
+        waiting[place] = carry
+    carry = np.zeros_like(bitmaps[:0])
+    for place, digit in enumerate(digits):
+        carry = _add_two(digit, waiting[place], carry) if place in waiting else _add_two(digit, carry, carry[:0])
     return digits
 
 
@@ -130,6 +135,16 @@ def highest_counts(digits: np.ndarray, eligible: np.ndarray, count: int) -> tupl
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _add_two(digit: np.ndarray, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Add two runs of bitmaps to the leading rows of `digit`, and return the carries. `longer` is overwritten."""
+    rows, n_both = digit[: len(longer)], len(shorter)
+    carry = rows & longer
+    rows ^= longer
+    carry[:n_both] |= np.bitwise_and(rows[:n_both], shorter, out=longer[:n_both])
+    rows[:n_both] ^= shorter
+    return carry
+
+
 def _search_bucket(movies: pa.Table, askers: pa.Table, count: int, bucket_users: int) -> Iterator[Rows]:
     # A movie's dislikers and likers are neighbouring rows. The last two are empty, for movies without a rater here.
     packed = [own for both in zip(movies["dislikers"].to_pylist(), movies["likers"].to_pylist()) for own in both]

@@ -66,3 +66,18 @@ def test_witnesses_equal_a_comparison_of_all_users(spark, set_conf, capacity, co
 def test_a_saved_model_names_the_same_witnesses(spark, awkward_dir):
     found = strongest_witnesses(spark, awkward_dir, fit_model(spark, awkward_dir))
     assert_matches_sql(found, awkward_dir, "strongest_witnesses")
+
+
+def test_a_long_list_costs_a_few_operations_per_bitmap():
+    operations = []
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, out=(None,)):
+            operations.append(ufunc)
+            target = None if out[0] is None else np.asarray(out[0])
+            return ufunc(*map(np.asarray, inputs), out=target).view(Counted)
+
+    bitmaps = np.ones((1, 1), np.uint64).view(Counted)
+    digits = add_bitmaps(bitmaps, np.zeros(1000, int), np.array([0]), np.array([1000]))
+    assert sum(int(digit) << place for place, digit in enumerate(digits.ravel())) == 1000
+    assert 1000 < len(operations) < 6 * 1000
