@@ -267,13 +267,16 @@ def column_counts(columns: pa.Table) -> dict[str, np.ndarray]:
 def merge_columns(chunks: Iterable[pa.Table], n_tags: int = 2) -> Iterator[tuple[int, Cells]]:
     """Add up the partial vote columns of each movie, which may be packed."""
     sums = ColumnSums(n_tags)
-    for chunk in chunks:
+
+    def add(chunk: pa.Table) -> None:
         for columns in column_parts(chunk):
             matrix, counts = sums.coded(columns), column_counts(columns)
             for movie_id, rows in positions_by_value(columns["movie_id"].to_numpy()):
                 entries, _ = matrix.entries(rows)
                 terms = {name: values[entries] for name, values in counts.items()}
                 sums.add(movie_id, [(matrix.codes[entries], terms)])
+
+    _one_at_a_time(chunks, add)
     return sums.drain()
 
 
@@ -291,9 +294,16 @@ def tally_strip(
             blocks = matrix.entries_in_blocks(all_votes, raters)
             sums.add(movie_id, (terms_of(entries, votes[vote]) for votes, entries, vote in blocks))
 
+    _one_at_a_time(chunks, add)
+    return sums.drain()
+
+
+def _one_at_a_time(chunks: Iterable[pa.Table], add: Callable[[pa.Table], None]) -> None:
+    """Add each chunk, and give its memory back before the next is gathered."""
     for chunk in chunks:
         add(chunk)
-    return sums.drain()
+        del chunk
+        pa.default_memory_pool().release_unused()
 
 
 def _n_movies(n_cells: str) -> str:

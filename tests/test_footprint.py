@@ -1,6 +1,7 @@
 """Tasks hold and pass on little, however much streams through them."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -194,3 +195,27 @@ def test_a_search_makes_no_array_as_long_as_its_strip():
     users = pa.table({"history_ids": [[1, 2]], "history_liked": [np.ones(2, np.int8)]})
     search, candidates = ranking._start_search(strip, users, ranking.ListRules(smoothing=2.0))
     assert peak_bytes(lambda: list(search.run(candidates, 1 << 23))) < candidates.terms.nbytes / 4
+
+
+def lone_chunks(rows):
+    """Three chunks of the same rows. Asking for one fails while the one before is still held."""
+    for _ in range(3):
+        pending = [pa.table(rows)]
+        handed_out = weakref.ref(pending[0])
+        yield pending.pop()
+        assert handed_out() is None
+
+
+def long_histories(n_users, **constants):
+    """Users who like the odd ones of 100 movies. Only their vote on movie 1 belongs to the strip."""
+    ids = np.arange(100)
+    arrays = {"history_ids": ids, "history_liked": np.int8(ids % 2), "history_strips": np.int8(ids != 1)}
+    arrays |= {name: np.full(len(ids), value) for name, value in constants.items()}
+    return {"strip": [0] * n_users, **{name: [values] * n_users for name, values in arrays.items()}}
+
+
+def test_counting_and_merging_let_go_of_a_chunk_before_the_next():
+    counted = dict(votes.tally_strip(lone_chunks(long_histories(2)), votes._vote_terms))
+    assert list(counted) == [1] and counted[1]["high"].tolist() == [6] * 100
+    merged = dict(votes.merge_columns(lone_chunks(columns.plain_row(1, counted[1]))))
+    assert merged[1]["high"].tolist() == [18] * 100
