@@ -24,7 +24,7 @@ from tastevote.operators.dataset import PAIR
 from tastevote.operators.frames import aggregate, salted_lookup
 from tastevote.operators.grid import Rows
 from tastevote.operators.ordering import top_per_group
-from tastevote.operators.votes import Votes, ballots, column_counts, opinion_matrix
+from tastevote.operators.votes import Votes, ballots_on_demand, column_counts, opinion_matrix
 from tastevote.settings import EVALUATION_SMOOTHING, SCORE_DECIMALS, SMOOTHING, check_smoothing
 
 _EVIDENCE_SCHEMA = (
@@ -234,7 +234,7 @@ def questions_by_movie(strip: pa.Table, askers: pa.Table, histories: SparseRows,
 
 
 def _look_up(columns: pa.Table, askers: pa.Table) -> Iterator[Evidence]:
-    histories, own_ballots = opinion_matrix(askers), ballots(askers)
+    histories, ballots_at = opinion_matrix(askers), ballots_on_demand(askers)
     user_ids, asked_by = askers["user_id"].to_numpy(), owners(askers["target_ids"])
     history_ids = flatten(askers["history_ids"])
     weights = flatten(askers["history_weights"]) if "history_weights" in askers.column_names else None
@@ -244,8 +244,9 @@ def _look_up(columns: pa.Table, askers: pa.Table) -> Iterator[Evidence]:
         for questions, entries, asker in histories.entries_in_blocks(all_questions, asked_by):
             codes, ids = histories.codes[entries].astype(np.intp), history_ids[entries]
             own, others = np.flatnonzero(ids == movie_id), {}
+            own_ballots = ballots_at(entries[own])
             for name, counts in column.items():
-                own_vote = np.bincount(asker[own], own_ballots[name][entries[own]], len(questions))
+                own_vote = np.bincount(asker[own], own_ballots[name], len(questions))
                 others[name] = counts[codes] - own_vote[asker]
             yield Evidence(
                 movie_id=movie_id,

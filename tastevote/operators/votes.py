@@ -252,11 +252,22 @@ def opinion_matrix(rows: pa.Table, like: SparseRows | None = None, n_tags: int =
 
 def ballots(histories: pa.Table) -> dict[str, np.ndarray]:
     """What each history entry adds to the counts of the vote column of its movie."""
-    liked = flatten(histories["history_liked"])
-    if "history_weights" not in histories.column_names:
-        return {"high": liked, "low": 1 - liked}
-    weights = flatten(histories["history_weights"])
-    return {"high": liked * weights, "low": (1 - liked) * weights, "voters": np.ones_like(liked)}
+    return ballots_on_demand(histories)(slice(None))
+
+
+def ballots_on_demand(histories: pa.Table) -> Callable[[np.ndarray | slice], dict[str, np.ndarray]]:
+    """The `ballots` at some flat positions. With weights, those of a whole chunk are about as large as the chunk."""
+    labels = flatten(histories["history_liked"])
+    all_weights = flatten(histories["history_weights"]) if "history_weights" in histories.column_names else None
+
+    def ballots_at(positions: np.ndarray | slice) -> dict[str, np.ndarray]:
+        liked = labels[positions]
+        if all_weights is None:
+            return {"high": liked, "low": 1 - liked}
+        weights = all_weights[positions]
+        return {"high": liked * weights, "low": (1 - liked) * weights, "voters": np.ones_like(liked)}
+
+    return ballots_at
 
 
 def column_counts(columns: pa.Table) -> dict[str, np.ndarray]:
@@ -325,9 +336,9 @@ def _tally(histories: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _vote_terms(histories: pa.Table, matrix: SparseRows) -> TermsOf:
-    ballot = ballots(histories)
+    ballots_at = ballots_on_demand(histories)
 
     def terms_of(entries: np.ndarray, votes: np.ndarray) -> Terms:
-        return matrix.codes[entries], {name: values[votes] for name, values in ballot.items()}
+        return matrix.codes[entries], ballots_at(votes)
 
     return terms_of

@@ -219,3 +219,17 @@ def test_counting_and_merging_let_go_of_a_chunk_before_the_next():
     assert list(counted) == [1] and counted[1]["high"].tolist() == [6] * 100
     merged = dict(votes.merge_columns(lone_chunks(columns.plain_row(1, counted[1]))))
     assert merged[1]["high"].tolist() == [18] * 100
+
+
+def test_weights_add_no_arrays_as_long_as_a_chunk():
+    def count_and_score(weight, **constants):
+        questions = {"user_id": np.arange(10_000), "target_ids": [[1]] * 10_000}
+        chunk = pa.table(long_histories(10_000, **constants) | questions)
+
+        def run():
+            strip = pa.table(columns.packed_row(*next(votes.tally_strip([chunk], votes._vote_terms))))
+            assert {high for found in scoring._look_up(strip, chunk) for high in set(found.high)} == {9999 * weight}
+
+        return peak_bytes(run)
+
+    assert count_and_score(0.5, history_weights=0.5) < 1.25 * count_and_score(1)
