@@ -20,6 +20,7 @@ from tastevote.functions.arrays import flatten, owners
 from tastevote.functions.vectors import dot, elementwise
 from tastevote.operators.dataset import PAIR, cached_by_user, with_movie_details
 from tastevote.operators.frames import aggregate, join_lookup
+from tastevote.operators.grid import keep_batches_small
 from tastevote.operators.nearest import nearest_by_vector
 from tastevote.operators.splits import hash_split
 from tastevote.settings import LIST_LENGTH, MAX_RATING, MIN_RATING, SEED
@@ -27,6 +28,7 @@ from tastevote.workspace import map_concurrently, materialize
 
 # The predicted ratings that may serve as the line between dislike and like.
 _CUTOFFS = tuple(step / 20 for step in range(20, 101))
+_SUMS_AT_A_TIME = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,7 @@ def factorize_each(ratings: DataFrame, candidates: Sequence[FactorSettings]) ->
         users, movies = (ratings.selectExpr(key, "array(rating) AS vector") for key in ("user_id", "movie_id"))
         return [Factors(users, movies, (MIN_RATING + MAX_RATING) / 2, settings) for settings in candidates]
 
+    keep_batches_small(spark)
     with cached_by_user(ratings.selectExpr(*PAIR, f"rating - {mean!r}D AS residual")) as residuals:
         movies = materialize(aggregate(residuals, ["movie_id"], n_raters="count(*)", offset="avg(residual)"))
         n_movies = movies.count()
@@ -144,12 +147,22 @@ def _solve_users(settings: FactorSettings, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _movie_terms(settings: FactorSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Solve each user, and sum what they add to the equations of their movies."""
+    """Solve each user, and sum what they add to the equations of their movies, a bounded number of sums at a time."""
+    held_ids, held = np.empty(0, np.int64), 0.0
     for users in batches:
         movie_ids, movie_nos = np.unique(flatten(users["movie_id"]), return_inverse=True)
         raters = _user_vectors(users, settings)[owners(users["movie_id"])]
         sums = _normal_sums(movie_nos, raters, flatten(users["residual"]))
-        yield pa.record_batch({"movie_id": movie_ids, "sums": list(sums)})
+        all_ids = np.union1d(held_ids, movie_ids)
+        totals = np.zeros((len(all_ids), sums.shape[1]))
+        totals[np.searchsorted(all_ids, held_ids)] = held
+        totals[np.searchsorted(all_ids, movie_ids)] += sums
+        held_ids, held = all_ids, totals
+        if held.size >= _SUMS_AT_A_TIME:
+            yield pa.record_batch({"movie_id": held_ids, "sums": list(held)})
+            held_ids, held = held_ids[:0], 0.0
+    if len(held_ids):
+        yield pa.record_batch({"movie_id": held_ids, "sums": list(held)})
 
 
 def _solve_movies(settings: FactorSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

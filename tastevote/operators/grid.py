@@ -187,6 +187,15 @@ def chunker(spark: SparkSession) -> Callable[[Iterable[pa.RecordBatch]], Iterato
     return partial(_chunks, chunk_bytes=_size(spark, "bytesPerChunk"))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have rows reach Python tasks in batches of a modest size, unless the session has chosen a size.
+
+    Spark reads the setting only when a job runs, so it has to stay set.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+
+
 def slot_of(n_slots: int) -> str:
     """SQL for the hash slot of a `movie_id`."""
     return f"pmod(hash(movie_id), {n_slots})"
@@ -224,12 +233,8 @@ def _fold(rows: DataFrame, fold: Fold, schema: str) -> DataFrame:
 
 
 def _map_in_arrow(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` with batches of a modest size in both directions, unless the session has chosen a size.
-
-    Spark reads the setting only when the job runs, so it has to stay set.
-    """
-    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+    """`mapInArrow` with batches of a modest size in both directions."""
+    keep_batches_small(rows.sparkSession)
 
     def rebatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _chunks(run(batches), _ARROW_BATCH_BYTES):

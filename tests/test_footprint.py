@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastevote.operators import columns, frames, grid, lookalikes, ranking, replay, scoring, votes
+from tastevote.operators import columns, factorization, frames, grid, lookalikes, ranking, replay, scoring, votes
 from tastevote.plans import predictions
 from tastevote.plans.recommendations import recommend_by_genre
 from tastevote.streaming import monitoring
@@ -233,3 +233,32 @@ def test_weights_add_no_arrays_as_long_as_a_chunk():
         return peak_bytes(run)
 
     assert count_and_score(0.5, history_weights=0.5) < 1.25 * count_and_score(1)
+
+
+def test_factors_are_learned_from_small_batches_in_any_session(spark, monkeypatch):
+    session, movie_terms = spark.newSession(), factorization._movie_terms
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+    def small(batch):
+        if batch.nbytes > 1 << 21:
+            raise ValueError(f"A batch takes {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(factorization, "_movie_terms", lambda settings, rows: movie_terms(settings, map(small, rows)))
+    n_users = 500 * spark.sparkContext.defaultParallelism
+    values = "id DIV 100 AS user_id", "id % 100 AS movie_id", "1D + id % 3 AS rating"
+    settings = factorization.FactorSettings(iterations=1)
+    assert factorization.factorize(session.range(100 * n_users).selectExpr(*values), settings).users.count() == n_users
+
+
+@pytest.mark.parametrize(("sums_at_a_time", "n_batches"), [(1 << 19, 1), (30, 4), (1, 10)])
+def test_the_equations_of_movies_do_not_depend_on_batches(monkeypatch, sums_at_a_time, n_batches):
+    draw, settings = np.random.default_rng(0).random, factorization.FactorSettings(rank=2)
+    rated = [[user + 2, user, user + 1] for user in range(10)]
+    users = pa.record_batch({"movie_id": rated, "residual": list(draw((10, 3))), "vectors": list(draw((10, 6)))})
+    (whole,) = factorization._movie_terms(settings, [users])
+    monkeypatch.setattr(factorization, "_SUMS_AT_A_TIME", sums_at_a_time)
+    parts, totals = list(factorization._movie_terms(settings, pa.table(users).to_batches(1))), np.zeros((12, 6))
+    for part in parts:
+        totals[part["movie_id"].to_numpy()] += part["sums"].to_pylist()
+    assert len(parts) == n_batches and np.allclose(totals, whole["sums"].to_pylist(), rtol=0, atol=1e-14)
