@@ -137,8 +137,10 @@ class Grid:
         def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strip: list[pa.RecordBatch] = []
             for chunk in _chunks(_set_aside_held(batches, strip, packed), chunk_bytes):
-                results = compute(pa.Table.from_batches(strip), chunk) if strip else ()
-                yield from _to_batches(results, output)
+                yield from _to_batches(compute(pa.Table.from_batches(strip), chunk) if strip else (), output)
+                # Gathering the next chunk takes room for two, so this one has to go first.
+                del chunk
+                pa.default_memory_pool().release_unused()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results = compute_all(batches)

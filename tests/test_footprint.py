@@ -262,3 +262,21 @@ def test_the_equations_of_movies_do_not_depend_on_batches(monkeypatch, sums_at_a
     for part in parts:
         totals[part["movie_id"].to_numpy()] += part["sums"].to_pylist()
     assert len(parts) == n_batches and np.allclose(totals, whole["sums"].to_pylist(), rtol=0, atol=1e-14)
+
+
+def test_scoring_lets_go_of_a_chunk_before_the_next(spark, set_conf, monkeypatch):
+    set_conf("spark.tastevote.bytesPerChunk", 1)
+    monkeypatch.setattr(grid, "_map_in_arrow", lambda rows, run, schema: run)
+    layout, seen = grid.Grid(1, 1), []
+
+    def compute(strip, chunk):
+        seen.append(weakref.ref(chunk))
+        yield {"n": [len(strip) * len(chunk)]}
+
+    def batches():
+        for movie_id in (1, None, None, None):
+            yield pa.record_batch({"held": [{"movie_id": movie_id}], "streamed": [{"id": 7}]})
+            assert all(chunk() is None for chunk in seen)
+
+    run = layout.combine(spark.range(1).toDF("movie_id"), layout.scatter(spark.range(1), "id"), compute, "n BIGINT")
+    assert [batch["n"].to_pylist() for batch in run(batches())] == [[1]] * 3
