@@ -135,7 +135,8 @@ def _unwrapped(histories: pa.Table, n_periods: int) -> pa.Table:
 
 
 def _tally_changes(chunks: Iterable[pa.Table], n_periods: int) -> Iterator[tuple[int, Cells]]:
-    histories = (_unwrapped(chunk, n_periods) for chunk in chunks)
+    # A generator expression would hold on to each chunk while the next is gathered.
+    histories = map(partial(_unwrapped, n_periods=n_periods), chunks)
     return tally_strip(histories, partial(_change_terms, n_periods=n_periods), 2 * n_periods)
 
 

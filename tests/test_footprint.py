@@ -280,3 +280,9 @@ def test_scoring_lets_go_of_a_chunk_before_the_next(spark, set_conf, monkeypatch
 
     run = layout.combine(spark.range(1).toDF("movie_id"), layout.scatter(spark.range(1), "id"), compute, "n BIGINT")
     assert [batch["n"].to_pylist() for batch in run(batches())] == [[1]] * 3
+
+
+@pytest.mark.parametrize(("since", "until", "changes"), [(0, 1, [6, -6]), (2, 1, [6, -6, 6])])
+def test_counting_by_period_lets_go_of_a_chunk_before_the_next(since, until, changes):
+    chunks = lone_chunks(long_histories(2, since=np.int8(since), until=np.int8(until)))
+    assert dict(replay._tally_changes(chunks, 3))[1]["high"].tolist() == changes * 100
