@@ -79,6 +79,10 @@ class SparseRows:
         key_codes, tags = np.divmod(codes, self.n_tags)
         return self.vocabulary.to_numpy()[key_codes], tags.astype(np.int8)
 
+    def rows_of(self, positions: np.ndarray) -> np.ndarray:
+        """The row that holds each of some flat positions."""
+        return np.searchsorted(self.starts, positions, side="right") - 1
+
     def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat positions of all entries of `rows`, and for each the index into `rows` of its row."""
         lengths = self.lengths[rows]

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastevote.functions.arrays import SparseRows, flatten, owners, positions_by_value
+from tastevote.functions.arrays import SparseRows, flatten, positions_by_value
 from tastevote.operators.columns import Cells, ColumnSums, Terms, column_parts
 from tastevote.operators.frames import aggregate, broadcast_if_few, union_all
 from tastevote.operators.grid import Grid, Strips, strip_capacity
@@ -298,12 +298,12 @@ def tally_strip(
     sums = ColumnSums(n_tags)
 
     def add(histories: pa.Table) -> None:
-        matrix, raters = sums.coded(histories), owners(histories["history_ids"])
+        matrix = sums.coded(histories)
         terms_of = terms_in(histories, matrix)
         in_strip = flatten(histories["history_strips"]) == histories["strip"][0].as_py()
         for movie_id, all_votes in positions_by_value(flatten(histories["history_ids"]), in_strip):
-            blocks = matrix.entries_in_blocks(all_votes, raters)
-            sums.add(movie_id, (terms_of(entries, votes[vote]) for votes, entries, vote in blocks))
+            blocks = matrix.entries_in_blocks(np.arange(len(all_votes)), matrix.rows_of(all_votes))
+            sums.add(movie_id, (terms_of(entries, all_votes[block][vote]) for block, entries, vote in blocks))
 
     _one_at_a_time(chunks, add)
     return sums.drain()

@@ -286,3 +286,18 @@ def test_scoring_lets_go_of_a_chunk_before_the_next(spark, set_conf, monkeypatch
 def test_counting_by_period_lets_go_of_a_chunk_before_the_next(since, until, changes):
     chunks = lone_chunks(long_histories(2, since=np.int8(since), until=np.int8(until)))
     assert dict(replay._tally_changes(chunks, 3))[1]["high"].tolist() == changes * 100
+
+
+def test_counting_finds_the_raters_of_its_own_votes_only():
+    rows, held = long_histories(1000), []
+    for name in ("history_ids", "history_liked", "history_strips"):
+        rows[name][::3] = [rows[name][0][:0]] * 334
+    chunk = pa.table(rows)
+    before = pa.total_allocated_bytes()
+
+    def terms_in(histories, matrix):
+        held.append(pa.total_allocated_bytes() - before)
+        return votes._vote_terms(histories, matrix)
+
+    assert dict(votes.tally_strip([chunk], terms_in))[1]["high"].tolist() == [666] * 100
+    assert held[0] < chunk.nbytes / 10
