@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CACHE_SIZED_BLOCK = 1 << 15
+# Every look-up hashes the vocabulary anew, so a block of keys is at least this many times as long.
+_KEYS_PER_KNOWN_KEY = 16
 
 
 def flatten(lists: pa.ChunkedArray) -> np.ndarray:
@@ -60,8 +62,11 @@ class SparseRows:
         self.vocabulary = pc.unique(flat_keys) if known is None else known
         self.n_tags = n_tags
         self.n_codes = (len(self.vocabulary) + 1) * n_tags
-        key_codes = pc.index_in(flat_keys, self.vocabulary).fill_null(len(self.vocabulary))
-        self.codes = key_codes.to_numpy() * n_tags + (0 if tags is None else flatten(tags))
+        self.codes = np.zeros(len(flat_keys), np.int32) if tags is None else flatten(tags).astype(np.int32)
+        step = max(_CACHE_SIZED_BLOCK, _KEYS_PER_KNOWN_KEY * len(self.vocabulary))
+        for start in range(0, len(flat_keys), step):
+            key_codes = pc.index_in(flat_keys[start : start + step], self.vocabulary).fill_null(len(self.vocabulary))
+            self.codes[start : start + step] += key_codes.to_numpy() * n_tags
         self.lengths = pc.list_value_length(keys).to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
 

@@ -301,3 +301,16 @@ def test_counting_finds_the_raters_of_its_own_votes_only():
 
     assert dict(votes.tally_strip([chunk], terms_in))[1]["high"].tolist() == [666] * 100
     assert held[0] < chunk.nbytes / 10
+
+
+def test_histories_are_coded_without_copies_of_their_codes():
+    chunk = pa.table(long_histories(10_000))
+    known = votes.opinion_matrix(pa.table(columns.plain_row(1, full_column(6))))
+    default = pa.default_memory_pool()
+    pa.set_memory_pool(counting := pa.proxy_memory_pool(default))
+    try:
+        codes = votes.opinion_matrix(chunk, known).codes
+    finally:
+        pa.set_memory_pool(default)
+    assert np.array_equal(codes, np.tile(2 * np.minimum(np.arange(100), 3) + np.arange(100) % 2, 10_000))
+    assert counting.max_memory() + peak_bytes(lambda: votes.opinion_matrix(chunk, known)) < 1.25 * codes.nbytes
